@@ -15,7 +15,8 @@ labelled AS (
     FROM slots
 )
 SELECT plant_location, grain, period, count(value) AS readings, coalesce(fsum(value), 0) AS total,
-       first(value ORDER BY ts, reading_id) AS first_reading, last(value ORDER BY ts, reading_id) AS last_reading
+       first(value ORDER BY ts, reading_id) AS first_reading,
+       first(value ORDER BY ts DESC NULLS LAST, reading_id DESC) AS last_reading
 FROM labelled
 LEFT JOIN (SELECT *, date_trunc('hour', ts) AS slot FROM {READINGS} WHERE value IS NOT NULL) USING (plant_location, slot)
 GROUP BY ALL
