@@ -30,7 +30,9 @@ def span_micros(span: str | timedelta) -> int:
 def epoch_micros(column: ColumnLike) -> Column:
     """Microseconds from the start of 1970 to a date or wall-clock time."""
     elapsed = as_column(column).cast("timestamp_ntz") - F.expr(_EPOCH)
-    return (elapsed.cast("decimal(18,6)") * MICROS["second"]).cast("long")
+    seconds = elapsed.cast("long")
+    fraction = elapsed - F.expr("INTERVAL 1 SECOND") * seconds
+    return seconds * MICROS["second"] + (fraction * MICROS["second"]).cast("long")
 
 
 def from_epoch(column: ColumnLike, unit: str = "microsecond") -> Column:

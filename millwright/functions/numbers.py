@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from millwright.columns import ColumnLike, as_column
 
 UNSIGNED_DECIMAL = r"(?:\d+\.?\d*|\.\d+)"
-EXACT_TYPE = "decimal(38,15)"
 
 
 def whole_number(column: ColumnLike, dtype: str = "bigint") -> Column:
@@ -94,11 +93,12 @@ def snap_to_zero(column: ColumnLike, tolerance: float) -> Column:
 
 
 def exact_sum(column: ColumnLike) -> Column:
-    """An aggregate sum, kept to 15 decimals, that does not depend on the order in which rows are added.
+    """An aggregate sum, kept to 12 decimals, that does not depend on the order in which rows are added.
 
-    Use it where the total is ranked, compared for equality or fed to a fit. Groups too large in value for a decimal
-    fall back to the floating-point sum.
+    Use it where the total is ranked, compared for equality or fed to a fit. Units, millionths and the rest are summed
+    apart, as whole numbers, which doubles add without error up to 2^53; that is much faster than a decimal sum.
     """
     value = as_column(column)
-    exact = value.try_cast(EXACT_TYPE)
-    return F.coalesce(F.when(F.max(F.abs(value)) < 1e22, F.try_sum(exact).cast("double")), F.sum(value))
+    millionths = F.nanvl(value - F.rint(value), F.lit(0.0)) * 1e6
+    rest = (millionths - F.rint(millionths)) * 1e6
+    return F.sum(F.rint(value)) + (F.sum(F.rint(millionths)) + F.sum(F.rint(rest)) / 1e6) / 1e6

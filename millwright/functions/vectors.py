@@ -54,6 +54,12 @@ def from_matrix(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(np.arange(rows + 1, dtype=np.int32) * width, np.ravel(matrix))
 
 
+def sparse_entries(indices: pa.Array, values: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The row number, index and value of every entry of some sparse vectors, given as two Arrow columns of arrays."""
+    rows = np.repeat(np.arange(len(indices)), indices.value_lengths().to_numpy())
+    return rows, indices.flatten().to_numpy().astype(np.int64, copy=False), values.flatten().to_numpy()
+
+
 def elementwise(function: Callable[..., np.ndarray], *columns: ColumnLike) -> Column:
     """Apply a NumPy function to batches of numeric columns. Nulls go in as NaN, and NaN comes out as null."""
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millwright.columns import desc
-from millwright.functions.vectors import dot
+from millwright.functions.vectors import dot, sparse_entries
 from millwright.ml.features import normalize_rows
 from millwright.ml.splits import training_layout
 from millwright.ml.text_models import count_vectorize, tfidf_vectorize
@@ -57,8 +57,7 @@ def _nonnegative_fit(gram: np.ndarray, products: np.ndarray, start: np.ndarray,
 
 def _factor_sums(batch: pa.RecordBatch, topics: np.ndarray) -> np.ndarray:
     """Fit a batch of texts to the topics, and give their share of the sums from which the topics are refitted."""
-    texts = np.repeat(np.arange(batch.num_rows), batch[0].value_lengths().to_numpy())
-    terms, weights = batch[0].flatten().to_numpy(), batch[1].flatten().to_numpy()
+    texts, terms, weights = sparse_entries(batch[0], batch[1])
     overlaps = np.array([np.bincount(texts, topic[terms] * weights, batch.num_rows) for topic in topics], float)
     mixes = _nonnegative_fit(topics @ topics.T, overlaps, np.zeros_like(overlaps))
     return np.hstack([mixes @ mixes.T, [np.bincount(terms, mix[texts] * weights, topics.shape[1]) for mix in mixes]])

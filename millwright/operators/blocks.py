@@ -19,6 +19,7 @@ from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, DateType, FractionalType, StringType, TimestampNTZType, TimestampType
 
 from millwright.columns import (
     ColumnLike,
@@ -31,6 +32,8 @@ from millwright.columns import (
     sort_columns,
     sort_keys,
 )
+from millwright.functions.conditional import present
+from millwright.functions.dates import epoch_micros
 from millwright.functions.nested import array_literal
 from millwright.operators.lookup import attach
 from millwright.runtime import setting, task_count
@@ -38,6 +41,7 @@ from millwright.runtime import setting, task_count
 MAX_BLOCKS = 16_384
 _BLOCKS_PER_TASK = 4
 _SAMPLES_PER_BLOCK = 16
+_GROUP = "_cut_group"
 _BLOCK = "_block"
 _BORROWED = "_borrowed"
 
@@ -98,8 +102,9 @@ class Blocks:
         so ``pin`` it first if it is costly to compute or may differ between reads.
         """
         keys, order = as_list(by), sort_keys(order_by)
-        block = _block_number(df, keys, order)
-        return cls(df if block is None else df.withColumn(_BLOCK, block), keys, order, block is not None)
+        place = _place(df, keys, order)
+        cuts = _sample_cuts(df.select(place.alias("place")))
+        return cls(_with_block_number(df, place, cuts) if cuts else df, keys, order, bool(cuts))
 
     def add(self, **columns: Running | Sliding) -> "Blocks":
         """Add ordered figures, all with one shuffle. A later call may build on them."""
@@ -125,7 +130,7 @@ class Blocks:
 
     def frame(self) -> DataFrame:
         """The rows with all that was added."""
-        return self.rows.drop(_BLOCK)
+        return self.rows.drop(_GROUP, _BLOCK)
 
     def _window(self, order: list[SortKey]) -> WindowSpec:
         return Window.partitionBy(*self.by, *[_BLOCK] * self.is_cut).orderBy(*sort_columns(order))
@@ -138,12 +143,11 @@ class Blocks:
     def _carries(self, rows: DataFrame, running: dict[str, Running]) -> DataFrame:
         """For each block of a cut group, what the group's other blocks contribute to its running figures."""
         totals = (
-            rows.withColumn("_is_cut", F.col(_BLOCK) > 0)
-            .where("_is_cut")
-            .groupBy("_is_cut", *self.by, _BLOCK)
+            rows.where(present(_GROUP))
+            .groupBy(_GROUP, *self.by, _BLOCK)
             .agg(*[_AGGREGATES[spec.function](f"_own_{name}").alias(f"_own_{name}") for name, spec in running.items()])
         )
-        blocks = Window.partitionBy("_is_cut", *self.by)
+        blocks = Window.partitionBy(_GROUP, *self.by)
         earlier = blocks.orderBy(_BLOCK).rowsBetween(Window.unboundedPreceding, -1)
         later = blocks.orderBy(F.desc(_BLOCK)).rowsBetween(Window.unboundedPreceding, -1)
 
@@ -159,7 +163,7 @@ class Blocks:
         """Copies of the ``count`` rows at one edge of each block, for every block that their frames can reach."""
         from_edge = F.row_number().over(self._window(reversed_order(self.order) if direction > 0 else self.order))
         return (
-            self.rows.where(F.col(_BLOCK) > 0)
+            self.rows.where(present(_GROUP))
             .withColumn("_from_edge", from_edge)
             .where(F.col("_from_edge") <= count)
             .withColumn("_hops", F.explode(F.sequence(F.lit(1), count + 1 - F.col("_from_edge"))))
@@ -168,49 +172,57 @@ class Blocks:
         )
 
 
-def _block_number(df: DataFrame, by: list[str], order: list[SortKey]) -> Column | None:
-    """An expression for a row's block, which is 0 in groups that stay whole; None if all of them do."""
-    group = F.xxhash64(F.lit(0), *[part for key in by for part in (F.col(key), F.isnull(key))])
-    dtypes = dict(df.dtypes)
-    values = [F.unix_micros(key.name) if dtypes[key.name] == "timestamp" else F.col(key.name) for key in order]
-    keys = [SortKey("group"), *[replace(key, name=f"key_{i}") for i, key in enumerate(order)]]
-    keyed = df.select(*[value.alias(key.name) for value, key in zip([group, *values], keys)])
-    cuts = _sample_cuts(keyed, keys)
-    if not cuts:
-        return None
-    bounds = [
-        array_literal(texts, "string").cast(f"array<{dtype}>") for texts, (_, dtype) in zip(zip(*cuts), keyed.dtypes)
-    ]
-
-    def is_past(cut: Column) -> Column:
-        past = F.lit(False)
-        for value, bound, key in reversed(list(zip([group, *values], bounds, keys))):
-            limit = F.get(bound, cut)
-            beyond = value < limit if key.descending else value > limit
-            by_null = value.isNotNull() & limit.isNull() if key.nulls_first else value.isNull() & limit.isNotNull()
-            past = F.when(value.eqNullSafe(limit), past).otherwise(beyond | by_null)
-        return (cut < len(cuts)) & past
-
-    halving_steps = F.lit([1 << bit for bit in reversed(range(len(cuts).bit_length()))])
-    cuts_passed = F.aggregate(halving_steps, F.lit(0), lambda n, step: F.when(is_past(n + step - 1), n + step).otherwise(n))
-    return F.when(group.isin(sorted({int(cut[0]) for cut in cuts})), cuts_passed + 1).otherwise(0)
-
-
-def _sample_cuts(keyed: DataFrame, keys: list[SortKey]) -> list[tuple]:
-    """The sorted keys, as text, of the rows that end a block. The sample's size is set by the cluster, not the data."""
-    spark = keyed.sparkSession
-    total = keyed.count()
+def _ascending(value: Column, dtype: DataType, descending: bool) -> Column:
+    """A stand-in for a value that rises along its sort order and survives a round trip through text."""
+    if isinstance(dtype, TimestampType):
+        value = F.unix_micros(value)
+    if not descending:
+        return value
+    if isinstance(dtype, StringType):
+        return F.concat(F.translate(F.hex(value), "0123456789ABCDEF", "FEDCBA9876543210"), F.lit("Z"))
+    if isinstance(dtype, (DateType, TimestampNTZType)):
+        return -epoch_micros(value)
+    return -value if isinstance(dtype, FractionalType) else F.bitwise_not(value.cast("long"))
+
+
+def _place(df: DataFrame, by: list[str], order: list[SortKey]) -> Column:
+    """A struct whose natural order is that of the rows: a hash of the ``group``, then the sort keys."""
+    fields = [F.xxhash64(F.lit(0), *[part for key in by for part in (F.col(key), F.isnull(key))]).alias("group")]
+    for i, key in enumerate(order):
+        value, dtype = F.col(key.name), df.schema[key.name].dataType
+        tier = F.when(value.isNull(), -2 if key.nulls_first else 2)
+        if key.descending and isinstance(dtype, FractionalType):
+            tier = tier.when(F.isnan(value), -1)
+        fields += [tier.otherwise(0).alias(f"tier_{i}"), _ascending(value, dtype, key.descending).alias(f"key_{i}")]
+    return F.struct(*fields)
+
+
+def _sample_cuts(places: DataFrame) -> list[dict[str, str]]:
+    """The sorted places, as text, of the rows that end a block. The sample's size is set by the cluster, not the data."""
+    spark, total = places.sparkSession, places.count()
     most_blocks = min(_BLOCKS_PER_TASK * task_count(spark), MAX_BLOCKS)
-    block_rows = max(setting(spark, "minBlockRows", 4_096), math.ceil(total / most_blocks))
+    block_rows = max(setting(spark, "minBlockRows", 32_768), math.ceil(total / most_blocks))
     if total <= block_rows:
         return []
-    step = min(_SAMPLES_PER_BLOCK, block_rows)
-    sample = (
-        keyed.sample(step / block_rows, seed=0)
-        .orderBy(*sort_columns(keys))
-        .limit(2 * step * most_blocks)
-        .select(*[F.col(key.name).cast("string") for key in keys])
-        .collect()
-    )
-    ends = [tuple(row) for _, rows in groupby(sample, lambda row: row[0]) for row in list(rows)[step - 1 : -1 : step]]
-    return list(dict.fromkeys(ends))
+    step, names = min(_SAMPLES_PER_BLOCK, block_rows), places.schema["place"].dataType.names
+    sample = places.sample(step / block_rows, seed=0).orderBy("place").limit(2 * step * most_blocks)
+    texts = sample.select(*[F.col("place")[name].cast("string") for name in names]).collect()
+    ends = [tuple(row) for _, rows in groupby(texts, lambda row: row[0]) for row in list(rows)[step - 1 : -1 : step]]
+    return [dict(zip(names, end)) for end in dict.fromkeys(ends)]
+
+
+def _with_block_number(df: DataFrame, place: Column, cuts: list[dict[str, str]]) -> DataFrame:
+    """Mark the rows of cut groups with their group's hash, and count the cuts before each by binary search.
+
+    The search is unrolled into one projection per step, which compiles, whereas a lambda function is interpreted.
+    """
+    cut_groups = ", ".join(sorted({f"{cut['group']}L" for cut in cuts}))
+    rows = df.withColumn("_place", place)
+    place_type = rows.schema["_place"].dataType
+    as_text = ", ".join(f"{name}: string" for name in place_type.names)
+    bounds, passed = array_literal(cuts, f"struct<{as_text}>").cast(f"array<{place_type.simpleString()}>"), F.col(_BLOCK)
+    rows = rows.withColumns({_GROUP: F.expr(f"IF(_place.group IN ({cut_groups}), _place.group, NULL)"), _BLOCK: F.lit(0)})
+    for step in (1 << bit for bit in reversed(range(len(cuts).bit_length()))):
+        is_past = present(_GROUP) & (F.col("_place") > F.get(bounds, passed + (step - 1)))
+        rows = rows.withColumn(_BLOCK, F.when(is_past, passed + step).otherwise(passed))
+    return rows.drop("_place")

@@ -44,11 +44,12 @@ def quantile_columns(df: DataFrame, column: str, by: Names = (), **probs: float)
     return quantiles(df, column, list(probs.values()), by).groupBy(*as_list(by)).agg(*picked)
 
 
-def select_quantile(df: DataFrame, column: ColumnLike, prob: float) -> float | None:
+def select_quantile(df: DataFrame, column: ColumnLike, prob: float, near: tuple[float, float] | None = None) -> float | None:
     """One exact quantile of a whole column, as a number, found without sorting or shuffling the rows.
 
     A sketch brackets the wanted rank, which narrows the candidates about 150 times per pass, until few enough
-    different values remain to fetch. This suits iterative fits that need a median at every step.
+    different values remain to fetch. An iterative fit that needs a median at every step can pass the range in
+    which it expects it as ``near``, which saves a pass if the guess is good.
     """
     limit = setting(df.sparkSession, "selectionValues", 20_000)
     values = df.select(as_column(column).cast("double").alias("value")).where(F.col("value").isNotNull())
@@ -57,7 +58,7 @@ def select_quantile(df: DataFrame, column: ColumnLike, prob: float) -> float | N
     candidates, share = values, prob
     while True:
         sketch = F.percentile_approx(value, [max(share - margin, 0.0), min(share + margin, 1.0)], _SKETCH_ACCURACY)
-        bracket = candidates.agg(sketch).collect()[0][0]
+        bracket, near = near or candidates.agg(sketch).collect()[0][0], None
         if bracket is None:
             return None
         low, high = bracket

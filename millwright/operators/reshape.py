@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from millwright.columns import Names, as_list, desc, quoted
-from millwright.functions.conditional import present
 from millwright.operators.aggregates import AGGREGATES, group_aggregate
 from millwright.operators.joins import join_cross
 from millwright.operators.lookup import attach
@@ -115,7 +114,7 @@ def explode(df: DataFrame, column: str, sep: str | None = None, keep_empty: bool
 def regex_extract_all(df: DataFrame, column: str, pattern: str, group: int = 0) -> DataFrame:
     """One row per ``match`` of a pattern, with its ``match_no`` from 0."""
     matches = F.regexp_extract_all(column, F.lit(pattern), group)
-    return df.where(present(column)).select("*", F.posexplode(matches).alias("match_no", "match"))
+    return df.select("*", F.posexplode(matches).alias("match_no", "match"))
 
 
 def flatten_nested(df: DataFrame, sep: str = "_", keep_empty: bool = False) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from millwright.columns import ColumnLike, Names, as_list
 from millwright.functions.nested import bind
 from millwright.operators.pairs import co_occurring
+from millwright.runtime import pin
 
 # The standard genetic code: one amino acid per codon, with bases in the order T, C, A, G. A star is a stop codon.
 GENETIC_CODE = "FFLLSSSSYY**CC*WLLLLPPPPHHQQRRRRIIIMTTTTNNKKSSRRVVVVAAAADDEEGGGG"
@@ -114,7 +115,7 @@ def sequence_pair_scores(df: DataFrame, family: Names, member: str, sequence: st
 def kmer_matches(df: DataFrame, family: Names, member: str, sequence: str, k: int) -> DataFrame:
     """For two members of a family, the number of ``matches``: pairs of positions that start the same ``k`` bases."""
     kmers = F.explode(F.regexp_extract_all(sequence, F.lit(f"(?=(.{{{k}}}))"), 1)).alias("_kmer")
-    counts = df.select(*as_list(family), member, kmers).groupBy(*as_list(family), "_kmer", member).count()
+    counts = pin(df.select(*as_list(family), member, kmers).groupBy(*as_list(family), "_kmer", member).count())
     a, b = F.col("a"), F.col("b")
     return (
         co_occurring(counts, [*as_list(family), "_kmer"], member)

@@ -1,17 +1,21 @@
 """Large matrices: dense ones as one array per row, sparse ones as three columns of row, column and value."""
 
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millwright.columns import Names, as_list
+from millwright.columns import Names, as_list, desc
 from millwright.functions.hashing import uniform
 from millwright.functions.nested import array_literal
-from millwright.functions.vectors import array_sum, rowwise, to_matrix
+from millwright.functions.numbers import exact_sum
+from millwright.functions.vectors import array_sum, rowwise, sparse_entries, to_matrix
 from millwright.operators.aggregates import AGGREGATES
+from millwright.operators.sorting import top_k
 from millwright.operators.stats.moments import sum_over_batches
-from millwright.runtime import pin, task_count
+from millwright.runtime import local_frame, pin, setting
 
 _MAX_STEPS = 50
 
@@ -49,43 +53,93 @@ def _times_thin(entries: DataFrame, thin: DataFrame, inner: str, outer: str, wid
 
 def _orthonormalizer(gram: np.ndarray) -> np.ndarray:
     values, vectors = np.linalg.eigh(gram)
-    kept = values > 1e-13 * max(values.max(), 0)
+    kept = values > 1e-13 * values.max(initial=0)
     return vectors[:, kept] / np.sqrt(values[kept])
 
 
+def _ritz(gram: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """From the Gram matrix of a basis Q beside Z = AᵀAQ: singular values, their vectors in terms of Q, and the next basis in terms of Z."""
+    width = len(gram) // 2
+    to_unit = _orthonormalizer(gram[:width, :width])
+    squares, rotation = np.linalg.eigh(to_unit.T @ gram[:width, width:] @ to_unit)
+    leading = [i for i in np.argsort(-squares)[:k] if squares[i] > 1e-11 * squares.max()]
+    return np.sqrt(squares[leading]), to_unit @ rotation[:, leading], _orthonormalizer(gram[width:, width:])
+
+
+def _settled(previous: np.ndarray, values: np.ndarray, tolerance: float) -> bool:
+    return not len(values) or len(values) == len(previous) and np.allclose(previous, values, tolerance, 0)
+
+
 def _gram(batch: pa.RecordBatch) -> np.ndarray:
     rows = to_matrix(batch[0])
     return rows.T @ rows
 
 
-def truncated_svd(matrix: DataFrame, k: int, tolerance: float = 1e-3, seed: int = 0) -> DataFrame:
-    """The ``k`` leading right singular vectors of a sparse matrix, or fewer if its rank is lower.
+def _normal_product(batch: pa.RecordBatch, basis: np.ndarray) -> np.ndarray:
+    """A batch of sparse rows' share of AᵀAQ, with Q and the result transposed."""
+    rows, columns, values = sparse_entries(batch[0], batch[1])
+    images = (np.bincount(rows, values * vector[columns]) for vector in basis)
+    return np.array([np.bincount(columns, values * image[rows], basis.shape[1]) for image in images])
 
-    Rows hold the ``component`` from 1, the matrix column, the ``singular_value`` and the ``loading``. The method is
-    subspace iteration with Rayleigh-Ritz extraction, until no singular value moves by more than ``tolerance``. The
-    subspace is a table like the matrix itself, so neither the number of rows nor that of columns is limited.
-    """
-    entries = pin(matrix.toDF("row", "column", "value").repartition(task_count(matrix.sparkSession), "row"))
-    width = 2 * k + 10
+
+def _solve_heavy_columns(entries: DataFrame, heavy: DataFrame, k: int, tolerance: float, seed: int) -> tuple:
+    """Subspace iteration on a bounded set of columns, with the basis in memory: the basis, values and directions."""
+    masses = np.array([row.mass for row in heavy.orderBy("number").collect()])
+    lists = entries.join(heavy, "column").groupBy("row").agg(F.collect_list(F.struct("number", "value")).alias("list"))
+    rows = pin(lists.select("list.number", "list.value"))
     # Starting from noise scaled by each column's weight saves about one step.
-    noise = F.transform(F.sequence(F.lit(1), F.lit(width)), lambda i: (uniform("column", i, seed=seed) - 0.5) * F.col("mass"))
-    basis = pin(entries.groupBy("column").agg(F.sum(F.pow("value", 2)).alias("mass")).select("column", noise.alias("q")))
-    values = np.zeros(k)
+    image, values = np.random.default_rng(seed).normal(size=(len(masses), 2 * k + 10)) * masses[:, None], np.zeros(0)
+    for _ in range(_MAX_STEPS):
+        basis = np.linalg.qr(image)[0]
+        image = sum_over_batches(rows, partial(_normal_product, basis=basis.T.copy()), basis.size).reshape(-1, len(basis)).T
+        both = np.hstack([basis, image])
+        previous, (values, directions, _) = values, _ritz(both.T @ both, k)
+        if _settled(previous, values, tolerance):
+            break
+    return basis, values, directions
+
+
+def _solve_all_columns(entries: DataFrame, basis: DataFrame, width: int, k: int, tolerance: float) -> tuple:
+    """The same iteration with the basis as a table of ``column`` and ``q``, for any number of columns."""
+    values = np.zeros(0)
     for _ in range(_MAX_STEPS):
         image = _times_thin(entries, _times_thin(entries, basis, "column", "row", width), "row", "column", width)
         both = pin(basis.join(image.toDF("column", "z"), "column"))
         gram = sum_over_batches(both.select(F.concat("q", "z")), _gram, 4 * width * width).reshape(2 * width, 2 * width)
-        to_unit = _orthonormalizer(gram[:width, :width])
-        squares, rotation = np.linalg.eigh(to_unit.T @ gram[:width, width:] @ to_unit)
-        leading = [i for i in np.argsort(-squares)[:k] if squares[i] > 1e-11 * squares.max()]
-        previous, values = values, np.sqrt(squares[leading])
-        if not leading or (len(values) == len(previous) and (np.abs(values - previous) <= tolerance * values).all()):
+        previous, (values, directions, to_next) = values, _ritz(gram, k)
+        if _settled(previous, values, tolerance):
             break
-        to_next = _orthonormalizer(gram[width:, width:])
         basis = both.select("column", rowwise(lambda z, by=to_next: z @ by, "z", "array<double>").alias("q"))
         width = to_next.shape[1]
-    directions = to_unit @ rotation[:, leading]
-    loadings = both.select("column", F.posexplode(rowwise(lambda q: q @ directions, "q", "array<double>")).alias("at", "loading"))
+    return both, values, directions
+
+
+def truncated_svd(matrix: DataFrame, k: int, tolerance: float = 1e-3, seed: int = 0) -> DataFrame:
+    """The ``k`` leading right singular vectors of a sparse matrix, or fewer if its rank is lower.
+
+    Rows hold the ``component`` from 1, the matrix column, the ``singular_value`` and the ``loading``. The method is
+    subspace iteration with Rayleigh-Ritz extraction, until no singular value moves by more than ``tolerance``. It runs
+    first on the heaviest columns, where a step is one pass with no shuffle. If there are more columns than fit in
+    memory, it goes on from there over all of them with joins.
+    """
+    spark, limit = matrix.sparkSession, setting(matrix.sparkSession, "svdColumnsInMemory", 100_000)
+    entries = pin(matrix.toDF("row", "column", "value"))
+    masses = entries.groupBy("column").agg(exact_sum(F.pow("value", 2)).alias("mass"))
+    heaviest = top_k(masses, [desc("mass"), "column"], limit + 1).collect()
+    column = f"column {entries.dtypes[1][1]}"
+    numbered = [(*row, number) for number, row in enumerate(heaviest[:limit])]
+    start, values, directions = np.zeros((0, 0)), np.zeros(0), np.zeros((0, 0))
+    if heaviest:
+        heavy = local_frame(spark, numbered, f"{column}, mass double, number int")
+        start, values, directions = _solve_heavy_columns(entries, heavy, k, tolerance, seed)
+    basis = local_frame(spark, zip((row.column for row in heaviest), start.tolist()), f"{column}, q array<double>")
+    if len(heaviest) > limit:
+        width = 2 * k + 10
+        noise = F.transform(F.sequence(F.lit(1), F.lit(width)), lambda i: 1e-4 * (uniform("column", i, seed=seed) - 0.5))
+        extended = F.transform(noise, lambda small, i: F.coalesce(F.get("q", i), small)).alias("q")
+        basis = pin(masses.join(basis, "column", "left").select("column", extended))
+        basis, values, directions = _solve_all_columns(entries, basis, width, k, tolerance)
+    loadings = basis.select("column", F.posexplode(rowwise(lambda q: q @ directions, "q", "array<double>")).alias("at", "loading"))
     return loadings.select(
         (F.col("at") + 1).alias("component"),
         F.col("column").alias(matrix.columns[1]),

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millwright.columns import desc
-from millwright.functions.vectors import from_matrix
+from millwright.functions.vectors import from_matrix, sparse_entries
 from millwright.operators.sorting import top_k_per_group
 from millwright.operators.windows import row_number
 from millwright.runtime import pin, task_count
@@ -19,18 +19,12 @@ _HASHES = 4
 _TERMS_AT_ONCE = 2_048
 
 
-def _entries(terms: pa.Array, weights: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The row number, term and weight of every entry of a batch of sparse vectors."""
-    rows = np.repeat(np.arange(len(terms)), terms.value_lengths().to_numpy())
-    return rows, terms.flatten().to_numpy(), weights.flatten().to_numpy()
-
-
 def _min_hashes(count: int, seed: int):
     """A function that draws ``count`` terms from each vector, each with a chance equal to its squared weight."""
     multipliers = np.random.default_rng(seed).integers(2**63, size=count, dtype=np.uint64) * 2 + 1
 
     def draw(terms: pa.Array, weights: pa.Array) -> pa.Array:
-        rows, term, weight = _entries(terms, weights)
+        rows, term, weight = sparse_entries(terms, weights)
         starts, drawn = np.searchsorted(rows, np.arange(len(terms))), np.empty((len(terms), count), np.int64)
         for i, multiplier in enumerate(multipliers):
             arrival = -np.log(((term.view(np.uint64) * multiplier >> 11) + 0.5) / 2**53) / np.square(weight)
@@ -43,7 +37,7 @@ def _min_hashes(count: int, seed: int):
 
 def _compare_block(block: pa.Table, k: int) -> pa.Table:
     block = block.sort_by("id").combine_chunks()
-    rows, term, weight = _entries(block["terms"].chunk(0), block["weights"].chunk(0))
+    rows, term, weight = sparse_entries(block["terms"].chunk(0), block["weights"].chunk(0))
     _, column, uses = np.unique(term, return_inverse=True, return_counts=True)
     column = np.where(uses > 1, np.cumsum(uses > 1) - 1, -1)[column]
     cosines = np.zeros((len(block), len(block)))
@@ -63,7 +57,7 @@ def _compare_block(block: pa.Table, k: int) -> pa.Table:
 
 
 def similar_texts(
-    weights: DataFrame, key: str, k: int, orderings: int = 8, block_rows: int = 1_024, seed: int = 0
+    weights: DataFrame, key: str, k: int, orderings: int = 4, block_rows: int = 512, seed: int = 0
 ) -> DataFrame:
     """Up to ``k`` rows per text: a ``neighbor``, their true ``cosine`` and its ``position``.
 

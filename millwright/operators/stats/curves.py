@@ -159,10 +159,11 @@ def huber_line(df: DataFrame, x: str, y: str, tuning: float = 1.345) -> tuple[fl
     centre, unit = float(found.mean[0]), float(found.std[0])
     z = (F.col(x) - centre) / unit
     line = np.array([found.mean[1], start[1][0] * unit])
+    expected = None
     for step_no in range(_MAX_STEPS):
-        coefs = array_literal(line, "double")
-        residual = F.col(y) - coefs[0] - coefs[1] * z
-        limit = tuning * select_quantile(rows, F.abs(residual), 0.5) / 0.6745
+        residual = F.col(y) - float(line[0]) - float(line[1]) * z
+        median = select_quantile(rows, F.abs(residual), 0.5, expected)
+        limit = tuning * median / 0.6745
         if limit <= 1e-12 * found.std[1]:
             break
         inside = F.abs(residual) <= limit
@@ -173,8 +174,10 @@ def huber_line(df: DataFrame, x: str, y: str, tuning: float = 1.345) -> tuple[fl
         use_newton = 0 < step_no < _NEWTON_STEPS and np.linalg.cond(np.reshape(newton, (2, 2))) < 1e4
         step = np.linalg.lstsq(np.reshape(newton if use_newton else reweighted, (2, 2)), gradient)[0]
         line += step
-        if np.abs(step).max() <= 1e-10 * (limit + np.abs(line).max()):
+        moved = float(np.abs(step).sum())
+        if moved <= 1e-8 * limit:
             break
+        expected = (median - 2 * moved, median + 2 * moved) if moved < 0.003 * median else None
     return float(line[0] - line[1] * centre / unit), float(line[1] / unit)
 
 

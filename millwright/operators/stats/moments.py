@@ -7,10 +7,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType, StructType
 
 from millwright.columns import ColumnLike, as_column
-from millwright.functions.vectors import to_matrix
-from millwright.runtime import collect_bounded
+from millwright.functions.vectors import from_matrix, to_matrix
+from millwright.runtime import collect_bounded, setting, task_count
 
 MAX_MOMENT_GROUPS = 10_000
 _COLLINEAR = 1e-13
@@ -99,18 +100,22 @@ def table_moments(df: DataFrame, columns: Sequence[ColumnLike]) -> Moments:
 
 
 def sum_over_batches(df: DataFrame, contribution: Callable[[pa.RecordBatch], np.ndarray], size: int) -> np.ndarray:
-    """Add up a vector of fixed ``size`` that NumPy computes from each batch of rows, such as a gradient."""
+    """Add up a vector of fixed ``size`` that NumPy computes from each batch of rows, such as a gradient.
+
+    Each task sums its own batches. Those sums are fetched if together they are small, and else added up by a shuffle.
+    """
 
     def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = sum((np.ravel(contribution(batch)) for batch in batches if batch.num_rows), np.zeros(size))
-        filled = np.flatnonzero(total)
-        yield pa.record_batch({"entry": filled, "value": total[filled]})
+        yield pa.record_batch({"total": from_matrix(total[None])})
 
+    tasks = task_count(df.sparkSession)
     inputs = df.toDF(*[f"input_{i}" for i in range(len(df.columns))])
-    sums = inputs.mapInArrow(partial, "entry long, value double").groupBy("entry").sum("value").toArrow()
-    total = np.zeros(size)
-    total[sums[0].to_numpy()] = sums[1].to_numpy()
-    return total
+    partials = inputs.coalesce(tasks).mapInArrow(partial, StructType().add("total", ArrayType(DoubleType())))
+    if tasks * size <= setting(df.sparkSession, "fetchedPartialValues", 4_000_000):
+        return to_matrix(partials.toArrow()[0]).reshape(-1, size).sum(0)
+    sums = partials.select(F.posexplode("total")).where("col <> 0").groupBy("pos").sum("col").toArrow()
+    return np.bincount(sums[0].to_numpy(), sums[1].to_numpy(), size).astype(float)
 
 
 def vector_moments(df: DataFrame, vector: str) -> Moments | None:

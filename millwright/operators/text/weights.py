@@ -5,9 +5,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from millwright.columns import ColumnLike
-from millwright.functions.text import token_counts
-from millwright.runtime import pin
+from millwright.columns import ColumnLike, as_column
+from millwright.runtime import pin, task_count
 
 
 @dataclass(frozen=True)
@@ -33,7 +32,10 @@ class TfIdf:
         count = 1 + F.log("term_count") if sublinear else F.col("term_count")
         raw = count * (F.log((1 + self.texts) / (1 + F.col("df"))) + 1)
         weight = raw / F.sqrt(F.sum(raw * raw).over(Window.partitionBy(key)))
-        counts = df.select(key, F.inline(token_counts(tokens))).join(self.frequencies, "term")
+        # Whole texts are shuffled by key once; counting their terms and scaling their weights then stay in place.
+        texts = df.select(key, as_column(tokens).alias("_tokens")).repartition(task_count(df.sparkSession), key)
+        terms = texts.select(key, F.explode("_tokens").alias("term"))
+        counts = terms.groupBy(key, "term").agg(F.count("*").cast("int").alias("term_count")).join(self.frequencies, "term")
         return counts.select(key, "term", "term_count", "df", weight.alias("weight"))
 
 

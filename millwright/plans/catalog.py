@@ -33,11 +33,16 @@ JOBS = {
         warranty.claims_database_copy,
         warranty.component_cost_pareto,
         warranty.claim_cost_waterfall,
+        warranty.dealer_cost_scorecard,
+        warranty.companion_replacements,
+        warranty.claim_audit_sample,
         reliability.weibull_plot_positions,
         reliability.weibull_rank_regression,
         reliability.weibull_mle,
         reliability.kaplan_meier,
         reliability.crow_amsaa_forecast,
+        reliability.model_life_curves,
+        reliability.component_median_ranks,
         landing.serious_complaints_export,
         landing.shipments_to_parquet,
         landing.flatten_build_records,
@@ -58,9 +63,11 @@ JOBS = {
         citations.citation_crosstab_margins,
         citations.plate_turnover,
         citations.citation_hotspots,
+        citations.citation_hour_table,
         payroll.teacher_pay_report,
         payroll.staff_pay_corrections,
         payroll.staff_pay_ranks,
+        payroll.district_pay_by_job,
         trips.trip_hourly_profile,
         trips.route_flows,
         trips.holiday_ridership,
@@ -72,6 +79,9 @@ JOBS = {
         trips.duration_rank_tests,
         trips.bootstrap_mean_interval,
         trips.permutation_test,
+        trips.duration_normality,
+        trips.bike_first_last_trips,
+        trips.station_laplacian,
         readings.readings_resample,
         readings.readings_gap_fill,
         readings.readings_asof_grid,
@@ -88,6 +98,7 @@ JOBS = {
         forecasts.forecast_backtest,
         forecasts.polynomial_trend,
         forecasts.load_shape_hierarchy,
+        forecasts.meter_daily_changes,
         claim_statistics.claim_amount_summary,
         claim_statistics.claim_amount_outliers,
         claim_statistics.claim_approx_summary,
@@ -102,6 +113,10 @@ JOBS = {
         claim_statistics.mileage_local_trend,
         claim_statistics.claim_amount_regressors,
         claim_statistics.learning_curve,
+        claim_statistics.claim_measures_by_model,
+        claim_statistics.component_amount_anova,
+        claim_statistics.mileage_rate_by_model,
+        claim_statistics.claim_formula_regression,
         claim_features.claim_feature_table,
         claim_features.feature_scores,
         claim_features.recursive_feature_elimination,
@@ -109,6 +124,7 @@ JOBS = {
         claim_features.smote_safety_claims,
         claim_features.stratified_split_folds,
         claim_features.best_split_scores,
+        claim_features.impute_hours_by_neighbors,
         claim_models.classifier_comparison,
         claim_models.ensemble_vote_stack,
         claim_models.symptom_class_scoring,
@@ -116,6 +132,7 @@ JOBS = {
         claim_models.safety_roc_cutoff,
         claim_models.claim_isolation_anomalies,
         claim_models.claim_density_anomalies,
+        claim_models.claim_amount_trees,
         texts.word_count,
         texts.complaint_text_clean,
         texts.review_top_bigrams,
@@ -127,6 +144,9 @@ JOBS = {
         texts.anagram_groups,
         texts.lexicon_sentiment,
         texts.entity_counts,
+        texts.page_headlines,
+        texts.review_term_dispersion,
+        texts.feed_mentions,
         text_models.safety_complaint_triage,
         text_models.review_sentiment_search,
         text_models.document_multilabel,
@@ -138,6 +158,7 @@ JOBS = {
         vectors.embedding_pca,
         vectors.cluster_count_selection,
         vectors.knn_vote,
+        vectors.embedding_label_means,
         recommendations.item_similarity,
         recommendations.similar_members,
         recommendations.recommend_neighbors,
@@ -145,6 +166,7 @@ JOBS = {
         genomes.sequence_composition,
         genomes.sequence_peptides,
         genomes.sequence_pair_scores,
+        genomes.sequence_kmer_matches,
         streams.stream_readings_ingest,
         streams.stream_running_stats,
         streams.stream_reading_windows,

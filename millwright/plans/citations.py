@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millwright.functions.conditional import present
-from millwright.functions.dates import parse_date
+from millwright.functions.dates import date_parts, parse_date, parse_datetime
 from millwright.functions.numbers import decimal_number
 from millwright.functions.strings import zero_pad
 from millwright.ml.dbscan import dbscan
@@ -16,7 +16,7 @@ from millwright.operators.cleaning import clean_by_null_tier, collapse_rare, ded
 from millwright.operators.joins import Dimension, enrich, join_semi, normalize_to_star
 from millwright.operators.lookup import attach
 from millwright.operators.quality import profile
-from millwright.operators.reshape import margins
+from millwright.operators.reshape import crosstab, margins
 from millwright.operators.sets import turnover
 from millwright.operators.stats.significance import brown_forsythe, welch_t_test
 from millwright.operators.timeseries.holidays import working_days
@@ -28,6 +28,7 @@ from millwright.sources.stored import JobOutput
 from millwright.sources.tables import landed_files, read_table
 
 MAIN_PLATE_TYPES = ("PAS", "COM")
+DAY_NAMES = ["Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday"]
 
 # Public holidays that fall on working days, by month of the year.
 DAYS_OFF = {1: 1, 2: 1, 5: 1, 7: 1, 9: 1, 10: 1, 11: 3, 12: 2}
@@ -197,3 +198,10 @@ def citation_hotspots(spark: SparkSession, data_dir: str, metres: float = 200, m
     position = ["pos_x", "pos_y"]
     placed = read_table(spark, data_dir, "citations", "summons_number", *position).where(present(*position))
     return dbscan(pin(dedupe(placed, "summons_number", position)), "summons_number", position, metres, min_tickets)
+
+
+def citation_hour_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When tickets are written: for each day of the week, the share of its tickets in every hour."""
+    written = parse_datetime(F.format_string("%s %sM", "issue_date", "violation_time"), "MM/dd/yyyy hhmma")
+    times = read_table(spark, data_dir, "citations").select(*date_parts(written, ["hour", "day_name"]))
+    return crosstab(times, "hour", "day_name", "column", {day: day.lower() for day in DAY_NAMES})

@@ -127,3 +127,12 @@ SELECT a AS summons_number,
        min(root) AS cluster_id
 FROM near LEFT JOIN reached USING (b) GROUP BY a
 """
+
+CITATION_HOUR_TABLE = """
+WITH written AS (SELECT try_strptime(issue_date || ' ' || violation_time || 'M', '%m/%d/%Y %I%M%p') AS t FROM citations),
+tickets AS (SELECT *, isodow(t) AS d, 1 / count(*) OVER (PARTITION BY isodow(t)) AS s FROM written WHERE t IS NOT NULL)
+SELECT hour(t)::INT AS hour, sum(if(d = 1, s, 0)) AS monday, sum(if(d = 2, s, 0)) AS tuesday,
+       sum(if(d = 3, s, 0)) AS wednesday, sum(if(d = 4, s, 0)) AS thursday, sum(if(d = 5, s, 0)) AS friday,
+       sum(if(d = 6, s, 0)) AS saturday, sum(if(d = 7, s, 0)) AS sunday
+FROM tickets GROUP BY 1
+"""

@@ -7,7 +7,7 @@ from millwright.functions.conditional import present
 from millwright.functions.vectors import double_array
 from millwright.ml.balancing import smote
 from millwright.ml.features import CategoryEncoder, Scaler, polynomial_features
-from millwright.ml.imputation import impute_by_regression
+from millwright.ml.imputation import impute_by_neighbors, impute_by_regression
 from millwright.ml.selection import eliminate_features, select_univariate, split_scores
 from millwright.ml.splits import train_test_split
 from millwright.plans.inputs import (
@@ -85,3 +85,10 @@ def stratified_split_folds(spark: SparkSession, data_dir: str, test_share: float
 def best_split_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each feature, the threshold that best separates claim amounts, as a regression tree would choose it."""
     return split_scores(pin(measured_claims(spark, data_dir)), AMOUNT_FEATURES, AMOUNT)
+
+
+def impute_hours_by_neighbors(spark: SparkSession, data_dir: str, neighbors: int = 5) -> DataFrame:
+    """Fill missing labor hours with the mean of the claims that are nearest in labor and handling cost."""
+    costs = ["labor_cost_usd", "handling_cost_usd"]
+    claims = pin(distinct_claims(spark, data_dir, *costs, "labor_hours").withColumn("was_missing", F.isnull("labor_hours")))
+    return impute_by_neighbors(claims, "clm_sk", "labor_hours", costs, neighbors).drop(*costs)

@@ -37,3 +37,15 @@ splits AS (
 SELECT feature, threshold, (n_left * std_left + n_right * std_right) / (n_left + n_right) AS score, n_left, n_right
 FROM splits WHERE n_right > 0 QUALIFY row_number() OVER (PARTITION BY feature ORDER BY score, threshold) = 1
 """
+
+IMPUTE_HOURS_BY_NEIGHBORS = f"""
+WITH placed AS (
+    SELECT clm_sk, labor_hours AS h, labor_cost_usd AS x, handling_cost_usd AS y FROM {CLAIMS} WHERE x + y IS NOT NULL
+),
+nearest AS (
+    SELECT a.clm_sk, b.h FROM placed a, placed b WHERE a.h IS NULL AND b.h IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY a.clm_sk ORDER BY sqrt(pow(a.x - b.x, 2) + pow(a.y - b.y, 2)), b.clm_sk) <= 5
+)
+SELECT clm_sk, coalesce(max(c.labor_hours), avg(h)) AS labor_hours, max(c.labor_hours) IS NULL AS was_missing
+FROM {CLAIMS} c LEFT JOIN nearest USING (clm_sk) GROUP BY clm_sk
+"""

@@ -16,12 +16,14 @@ from millwright.ml.ensembles import AdaBoost, stack, vote
 from millwright.ml.features import column_pipeline
 from millwright.ml.gaussians import Discriminant
 from millwright.ml.linear import baseline
-from millwright.ml.metrics import classification_report, confusion_matrix, roc, roc_area
+from millwright.ml.metrics import classification_report, confusion_matrix, regression_metrics, roc, roc_area
 from millwright.ml.splits import assign_folds, random_split, training_layout
 from millwright.ml.validation import cross_validate
 from millwright.operators.aggregates import group_aggregate
+from millwright.operators.sets import union_all
 from millwright.plans.inputs import (
     AMOUNT,
+    AMOUNT_FEATURES,
     MEASURES,
     SAFETY_FLAG,
     is_older_claim,
@@ -29,7 +31,7 @@ from millwright.plans.inputs import (
     measured_claims,
     reviewed_claims,
 )
-from millwright.runtime import pin, spread
+from millwright.runtime import concurrently, pin, spread
 from millwright.sources.stored import JobOutput
 from millwright.sources.tables import distinct_claims
 
@@ -155,3 +157,18 @@ def claim_density_anomalies(spark: SparkSession, data_dir: str, share: float = 0
     """Flag the claims whose combination of vehicle age and labor time is rarest, by kernel density."""
     columns = ["days_to_fail", "labor_hours"]
     return density_anomalies(pin(distinct_claims(spark, data_dir, *columns).where(present(*columns))), "clm_sk", *columns, share)
+
+
+def claim_amount_trees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train a tree, a forest and boosted trees for the amount on older claims, and score them on newer ones."""
+    claims = estimators.with_features(pin(measured_claims(spark, data_dir, "ro_dt")), AMOUNT_FEATURES, AMOUNT)
+    train, test = training_layout(claims.where(is_older_claim()), "clm_sk"), claims.where(~is_older_claim())
+    shared = {"regression": True, "minInstancesPerNode": 20}
+    trees = {
+        "decision_tree": estimators.decision_tree(**shared),
+        "random_forest": estimators.random_forest(trees=20, **shared),
+        "gradient_boosting": estimators.gradient_boosting(stages=10, stepSize=0.3, **shared),
+    }
+    models = concurrently(spark, lambda estimator: estimator.fit(train), trees.values())
+    predictions = union_all({name: model.transform(test) for name, model in zip(trees, models)}, "model")
+    return regression_metrics(predictions, AMOUNT, "prediction", "model").select("model", "n", "mae", "rmse", "r2")

@@ -10,14 +10,14 @@ from millwright.functions.conditional import present
 from millwright.ml import validation
 from millwright.ml.linear import penalized_regression
 from millwright.ml.metrics import regression_metrics
-from millwright.operators.aggregates import box_stats, group_aggregate, shape_aggregates
+from millwright.operators.aggregates import box_stats, describe, group_aggregate, shape_aggregates
 from millwright.operators.quantiles import quantile_columns
 from millwright.operators.sorting import top_k_per_group
 from millwright.operators.stats import regression
 from millwright.operators.stats.curves import power_law_fit, smooth_trend
 from millwright.operators.stats.descriptive import correlation, ecdf, mean_interval
 from millwright.operators.stats.moments import table_moments
-from millwright.operators.stats.significance import binomial_test, chi_square_test, with_omnibus_test
+from millwright.operators.stats.significance import anova, binomial_test, chi_square_test, with_omnibus_test
 from millwright.plans.inputs import (
     AMOUNT,
     AMOUNT_FEATURES,
@@ -155,3 +155,24 @@ def learning_curve(spark: SparkSession, data_dir: str, steps: int = 20) -> DataF
     shares = [Fraction(1, 10) + Fraction(9, 10) * Fraction(step, steps - 1) for step in range(steps)]
     pool, test = claims.where(is_older_claim()), claims.where(~is_older_claim())
     return validation.learning_curve(pool, test, ["ro_dt", "clm_sk"], AMOUNT_FEATURES, AMOUNT, shares)
+
+
+def claim_measures_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The count, mean, spread and exact quartiles of every claim measure for each model."""
+    return describe(pin(claims_by_model(spark, data_dir, *MEASURES)), MEASURES, "mdl_nm")
+
+
+def component_amount_anova(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each component, test whether its repairs cost more on some models than on others."""
+    return anova(claims_by_model(spark, data_dir, "fail_part_no", AMOUNT), AMOUNT, "mdl_nm", by="fail_part_no")
+
+
+def mileage_rate_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many miles a day each model is driven, as the slope of a line, to turn mileage limits into ages."""
+    claims = claims_by_model(spark, data_dir, "days_to_fail", "miles_to_fail")
+    return regression.linear_trend(claims.where(F.col("miles_to_fail") < UNKNOWN_MILES), "days_to_fail", "miles_to_fail", "mdl_nm")
+
+
+def claim_formula_regression(spark: SparkSession, data_dir: str, formula: str = f"{AMOUNT} ~ labor_hours + mdl_nm") -> DataFrame:
+    """Fit any R-style formula over the claim measures and the model; by default, what each model adds to a claim."""
+    return regression.ols_formula(pin(claims_by_model(spark, data_dir, *MEASURES)), formula)

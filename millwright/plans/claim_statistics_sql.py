@@ -1,6 +1,6 @@
 """The claim statistics that SQL can state, as DuckDB SQL."""
 
-from millwright.plans.inputs_sql import CLAIMS, MEASURE_LIST, VEHICLES
+from millwright.plans.inputs_sql import CLAIMS, MEASURE_LIST, MEASURED_CLAIMS, VEHICLES
 
 CLAIM_AMOUNT_OUTLIERS = f"""
 WITH amounts AS (
@@ -45,3 +45,17 @@ SELECT mdl_nm, miles_to_fail, count(*) AS claim_qty, ecdf, greatest(ecdf - reach
        least(ecdf + reach, 1) AS band_high
 FROM shares GROUP BY ALL
 """
+
+CLAIM_MEASURES_BY_MODEL = f"""
+SELECT mdl_nm, column_name, count(*) AS n, avg(x) AS mean, stddev_samp(x) AS std, min(x) AS min, max(x) AS max,
+       quantile_cont(x, 0.25) AS p25, median(x) AS p50, quantile_cont(x, 0.75) AS p75
+FROM (SELECT * FROM {MEASURED_CLAIMS} JOIN {VEHICLES} USING (vin_sk)) UNPIVOT (x FOR column_name IN ({MEASURE_LIST}))
+GROUP BY 1, 2
+"""
+
+MILEAGE_RATE_BY_MODEL = f"""
+SELECT mdl_nm, count(*) AS n, regr_slope(y, x) AS slope, regr_intercept(y, x) AS intercept, regr_r2(y, x) AS r2,
+       sqrt(var_pop(y) * (1 - r2) / (n - 2) / var_pop(x)) AS std_error
+FROM (SELECT mdl_nm, days_to_fail AS x, miles_to_fail AS y FROM {CLAIMS} JOIN {VEHICLES} USING (vin_sk))
+WHERE x IS NOT NULL AND y < 999999 GROUP BY mdl_nm
+"""

@@ -14,11 +14,13 @@ from millwright.ml.clustering import hierarchical_clusters
 from millwright.operators.aggregates import group_aggregate
 from millwright.operators.sets import union_all
 from millwright.operators.stats.curves import polyfit, polynomial_value
+from millwright.operators.stats.descriptive import zscore_outliers
 from millwright.operators.timeseries.arima import arima_forecast, arima_select, autoregressive_forecast
 from millwright.operators.timeseries.backtest import backtest, seasonal_naive
 from millwright.operators.timeseries.diagnostics import adf_test, correlogram, decompose
 from millwright.operators.timeseries.series import series_points, to_series
 from millwright.operators.timeseries.smoothing import smooth_holt, smooth_holt_winters, smooth_simple
+from millwright.operators.windows import diff
 from millwright.plans.inputs import daily_meter_series
 from millwright.runtime import pin
 from millwright.sources.tables import distinct_claims, read_table
@@ -105,3 +107,10 @@ def load_shape_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
     shares = bind(array_sum("means"), lambda total: F.transform("means", lambda mean: mean / total))
     meters = group_aggregate(days, "meter_id", means=means).where(array_sum("means") > 0)
     return hierarchical_clusters(pin(meters.select("meter_id", shares.alias("profile"))), "profile", [2, 3, 4])
+
+
+def meter_daily_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each meter's daily use against the same weekday a week before, with how unusual that change is for the meter."""
+    days = series_points(daily_meter_series(spark, data_dir, WEEK + 1)).select("meter_id", _reading_date(), "observed")
+    changes = diff(pin(days), "observed", "meter_id", "reading_date", periods=WEEK, name="weekly_change")
+    return zscore_outliers(changes, "weekly_change", "meter_id")

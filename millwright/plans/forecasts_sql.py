@@ -28,3 +28,15 @@ SELECT meter_id, n::INT AS days, a - b * middle + c2 * (middle * middle - (n * n
        b - 2 * c2 * middle AS c1, c2, r2, c0 + c1 * (n + 7) + c2 * (n + 7) * (n + 7) AS week_ahead
 FROM fits
 """
+
+METER_DAILY_CHANGES = f"""
+WITH changes AS (
+    SELECT meter_id, reading_date, y AS observed, y - lag(y, 7) OVER (PARTITION BY meter_id ORDER BY t) AS weekly_change
+    FROM {DAILY_METER_SERIES} WHERE n > 7
+),
+scored AS (
+    SELECT *, (weekly_change - avg(weekly_change) OVER w) / nullif(stddev_samp(weekly_change) OVER w, 0) AS z
+    FROM changes WINDOW w AS (PARTITION BY meter_id)
+)
+SELECT *, coalesce(abs(z) > 3, false) AS is_outlier FROM scored
+"""

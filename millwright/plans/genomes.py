@@ -24,3 +24,8 @@ def sequence_peptides(spark: SparkSession, data_dir: str, longer_than: int = 20)
 def sequence_pair_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How alike the related sequences of each file are, by Hamming distance and by global alignment."""
     return sequences.sequence_pair_scores(_sequences(spark, data_dir), "file_id", "seq_no", "sequence")
+
+
+def sequence_kmer_matches(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """How many stretches of ``k`` bases two sequences of a file have in common: the points of their dot plot."""
+    return sequences.kmer_matches(_sequences(spark, data_dir), "file_id", "seq_no", "sequence", k)

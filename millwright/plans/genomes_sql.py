@@ -40,3 +40,9 @@ SELECT file_id, seq_no, strand,
 FROM (SELECT file_id, seq_no, strand, unnest(pieces) AS peptide, generate_subscripts(pieces, 1) AS i FROM proteins)
 WHERE length(peptide) > 20
 """
+
+SEQUENCE_KMER_MATCHES = f"""
+WITH kmers AS (SELECT file_id, seq_no, unnest([s[i:i + 9] FOR i IN range(1, length(s) - 8)]) AS kmer FROM {FASTA_RECORDS})
+SELECT file_id, a.seq_no AS seq_no_a, b.seq_no AS seq_no_b, count(*) AS matches
+FROM kmers a JOIN kmers b USING (file_id, kmer) WHERE a.seq_no < b.seq_no GROUP BY ALL
+"""

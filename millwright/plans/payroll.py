@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from millwright.columns import desc
 from millwright.functions.conditional import map_values, present
-from millwright.functions.numbers import exact_sum
+from millwright.functions.numbers import clip, exact_sum
 from millwright.operators.aggregates import bin_quantile, group_aggregate
+from millwright.operators.reshape import pivot_table
 from millwright.operators.selection import delete_where, update_where
 from millwright.operators.sorting import ranked_report
 from millwright.operators.windows import group_transform, rank_of_value, value_ranks
@@ -63,12 +64,13 @@ def staff_pay_corrections(spark: SparkSession, data_dir: str, output: str | None
     """
     table = JobOutput(spark, output).table("payroll")
     rows = delete_where(table.read() if table.parts() else read_table(spark, data_dir, "staff_pay"), "days_worked = 0")
+    mean_pay = clip(F.try_divide(exact_sum("pay_amount"), F.count("pay_amount")), F.min("pay_amount"), F.max("pay_amount"))
     corrected = update_where(rows, "hours_worked_per_day = 0", hours_worked_per_day=None).withColumns(
         {
             "last_name": F.upper(F.trim("last_name")),
             "first_name": F.upper(F.trim("first_name")),
             "job_group": map_values("job_description", JOB_GROUPS),
-            "above_mean": F.col("pay_amount") > rows.agg(F.try_divide(exact_sum("pay_amount"), F.count("pay_amount"))).scalar(),
+            "above_mean": F.col("pay_amount") > rows.agg(mean_pay).scalar(),
         }
     )
     shown = ["pay_id", "last_name", "first_name", "job_group", "days_worked", "hours_worked_per_day", "pay_amount", "above_mean"]
@@ -93,3 +95,10 @@ def staff_pay_ranks(spark: SparkSession, data_dir: str, min_staff: int = 5) -> D
         "pay_quartile",
         "pay_raise",
     )
+
+
+def district_pay_by_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each district's mean pay in every year, with one column per job group."""
+    jobs = read_table(spark, data_dir, "staff_pay").withColumn("job_group", map_values("job_description", JOB_GROUPS))
+    groups = list(dict.fromkeys(JOB_GROUPS.values()))
+    return pivot_table(jobs.where(present("district_name")), ["district_name", "salary_year"], "job_group", "pay_amount", names=groups)

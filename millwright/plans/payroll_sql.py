@@ -41,3 +41,11 @@ WINDOW district AS (PARTITION BY salary_year, district_name),
        by_pay AS (PARTITION BY salary_year, district_name ORDER BY pay DESC)
 QUALIFY count(*) OVER district >= 5
 """
+
+DISTRICT_PAY_BY_JOB = """
+SELECT district_name, salary_year,
+       avg(pay_amount) FILTER (job_description IN ('Teacher Assignment', 'Classroom Aide')) AS teaching,
+       avg(pay_amount) FILTER (job_description IN ('Bus Operator', 'Custodian')) AS support,
+       avg(pay_amount) FILTER (job_description = 'Principal') AS leadership
+FROM staff_pay WHERE district_name IS NOT NULL GROUP BY ALL
+"""

@@ -89,3 +89,15 @@ def crow_amsaa_forecast(spark: SparkSession, data_dir: str, months: int = 180) -
     counts = observed.join(group_aggregate(since_start, [*MODEL_YEAR, "t"], qty=F.sum("count")), [*MODEL_YEAR, "t"], "left")
     running = counts.withColumn("cum_claims", F.sum(F.zeroifnull("qty")).over(Window.partitionBy(*MODEL_YEAR).orderBy("t")))
     return survival.crow_amsaa(pin(running), "t", "cum_claims", MODEL_YEAR, months)
+
+
+def model_life_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each model's maximum-likelihood Weibull curve: the share with a claim after one to five years, and B10 and B50."""
+    fits = weibull.weibull_mle(vehicle_lives(spark, data_dir), "dtf", "failed", "mdl_nm", min_failure_times=3)
+    return weibull.weibull_curve(fits, times=[365 * years for years in range(1, 6)], probabilities=[0.1, 0.5])
+
+
+def component_median_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plotting positions of the reported ages at failure of each component, for a first look before any fit."""
+    failures = distinct_claims(spark, data_dir, "fail_part_no", "days_to_fail").where(present("fail_part_no", "days_to_fail"))
+    return weibull.median_ranks(pin(failures), "days_to_fail", "fail_part_no", "clm_sk")

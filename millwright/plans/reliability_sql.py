@@ -67,3 +67,13 @@ fits AS (
 SELECT mdl_yr, mdl_nm, t::INT AS t, actual, lambda_hat * pow(t, beta) AS forecast, beta, lambda_hat
 FROM fits CROSS JOIN range(1, 181) horizon(t) LEFT JOIN counts USING (mdl_yr, mdl_nm, t)
 """
+
+COMPONENT_MEDIAN_RANKS = f"""
+SELECT *, (rank - 0.3::DOUBLE) / (units + 0.4::DOUBLE) AS median_rank
+FROM (
+    SELECT clm_sk, fail_part_no, days_to_fail,
+           row_number() OVER (PARTITION BY fail_part_no ORDER BY days_to_fail, clm_sk) AS rank,
+           count(*) OVER (PARTITION BY fail_part_no) AS units
+    FROM {CLAIMS} WHERE fail_part_no IS NOT NULL AND days_to_fail IS NOT NULL
+)
+"""

@@ -6,13 +6,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millwright.columns import desc
+from millwright.functions.nested import json_path
 from millwright.functions.strings import split_lines
 from millwright.functions.text import remove_stopwords, strip_punctuation, tokenize
-from millwright.operators.aggregates import group_aggregate
+from millwright.operators.aggregates import group_aggregate, value_counts
+from millwright.operators.reshape import regex_extract_all
 from millwright.operators.sorting import top_k_per_group
 from millwright.operators.text import counts, tagging
 from millwright.operators.text.normalize import Steps, normalize_corpus
-from millwright.operators.text.pages import html_links, html_tables, html_to_text
+from millwright.operators.text.pages import html_links, html_select, html_tables, html_to_text
 from millwright.operators.text.weights import tfidf
 from millwright.operators.windows import rank
 from millwright.plans.inputs import complaint_terms, review_words
@@ -42,6 +44,16 @@ CONTRACTIONS = {
 WORD_FORMS = {"boxes": "box", "cookies": "cookie", "chips": "chip", "cats": "cat", "tried": "try", "ordered": "order"}
 FUNCTION_WORDS = ["a", "am", "and", "are", "for", "i", "in", "is", "it", "of", "the", "this", "to"]
 
+# The default sentiment lexicon.
+LEXICON = {
+    **dict.fromkeys(["great", "delicious", "excellent", "perfect", "love"], 3),
+    **dict.fromkeys(["good", "recommend"], 2),
+    "fresh": 1,
+    **dict.fromkeys(["bland", "waste"], -1),
+    **dict.fromkeys(["stale", "disappointing"], -2),
+    **dict.fromkeys(["awful", "bad", "terrible", "hate"], -3),
+}
+
 WORDS_PER_CSV_FILE = 20_000_000
 
 
@@ -121,21 +133,6 @@ def anagram_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.anagram_groups(spread(read_table(spark, data_dir, "documents", "text")), tokenize("text", "letters"))
 
 
-# The default sentiment lexicon: words by their score.
-LEXICON = {
-    word: score
-    for score, words in {
-        3: "great delicious excellent perfect love",
-        2: "good recommend",
-        1: "fresh",
-        -1: "bland waste",
-        -2: "stale disappointing",
-        -3: "awful bad terrible hate",
-    }.items()
-    for word in words.split()
-}
-
-
 def lexicon_sentiment(spark: SparkSession, data_dir: str, lexicon: Mapping[str, float] = LEXICON) -> DataFrame:
     """Score each review with a word list, and show where the scoring words stand."""
     reviews = spread(read_table(spark, data_dir, "reviews", "review_id", "text"))
@@ -152,3 +149,22 @@ def entity_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     spans = tagging.entity_spans(landed_files(spark, data_dir, "tagged_news"), F.transform(split_lines("body"), _tagged_token))
     mentions = pin(group_aggregate(spans, ["entity_name", "entity_type"], mentions=F.count("*")))
     return rank(mentions, "mentions", method="min", descending=True, name="mention_rank")
+
+
+def page_headlines(spark: SparkSession, data_dir: str, tag: str = "h1", **attributes: str) -> DataFrame:
+    """The headlines of the stored web pages, or the texts of any other elements given by tag and attributes."""
+    pages = spread(read_table(spark, data_dir, "pages", "page_id", "html"))
+    return html_select(pages, "html", tag, attributes).drop("attributes")
+
+
+def review_term_dispersion(spark: SparkSession, data_dir: str, terms: Collection[str] = ("great", "stale", "recommend")) -> DataFrame:
+    """Where in each review some chosen words stand, as the data behind a dispersion plot."""
+    reviews = spread(read_table(spark, data_dir, "reviews", "review_id", "text"))
+    return counts.term_offsets(reviews, tokenize("text"), terms).drop("text")
+
+
+def feed_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The accounts and hashtags named in the captured feed, with their counts and shares."""
+    messages = spread(read_table(spark, data_dir, "feed_lines")).select(F.lower(json_path("line", "$.text")).alias("text"))
+    mentions = regex_extract_all(messages, "text", r"[@#]\w+").withColumnRenamed("match", "mention")
+    return value_counts(mentions, "mention")

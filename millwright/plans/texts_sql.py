@@ -73,3 +73,15 @@ entities AS (
 SELECT entity_name, entity_type, count(*) AS mentions, rank() OVER (ORDER BY count(*) DESC) AS mention_rank
 FROM entities GROUP BY 1, 2
 """
+
+REVIEW_TERM_DISPERSION = f"""
+SELECT review_id, (i - 1)::INT AS "offset", term
+FROM (SELECT review_id, unnest(w) AS term, generate_subscripts(w, 1) AS i FROM (SELECT *, {WORDS} AS w FROM reviews))
+WHERE term IN ('great', 'stale', 'recommend')
+"""
+
+FEED_MENTIONS = r"""
+SELECT mention, count(*) AS qty, count(*) / sum(count(*)) OVER () AS share
+FROM (SELECT unnest(regexp_extract_all(lower(try_cast(line AS JSON) ->> 'text'), '[@#]\w+')) AS mention FROM feed_lines)
+GROUP BY mention
+"""

@@ -8,11 +8,12 @@ from millwright.functions.numbers import snap_to_zero
 from millwright.ml.decomposition import pca
 from millwright.ml.gaussians import gaussian_mixture
 from millwright.ml.mean_shift import group_compactness
-from millwright.operators.aggregates import group_aggregate, histogram
+from millwright.operators.aggregates import group_aggregate, group_nth, histogram
 from millwright.operators.similarity import graphs
+from millwright.operators.similarity.matrices import matrix_multiply
 from millwright.operators.stats import resampling
 from millwright.operators.stats.descriptive import kde, qq_points
-from millwright.operators.stats.significance import rank_tests
+from millwright.operators.stats.significance import ks_test, normality_omnibus, rank_tests
 from millwright.operators.timeseries.holidays import tag_holidays
 from millwright.operators.timeseries.periods import fill_calendar, seasonal_profile
 from millwright.operators.windows import rolling_gaussian
@@ -118,3 +119,25 @@ def permutation_test(spark: SparkSession, data_dir: str, shuffles: int = 10_000,
     trips = _timed_trips(spark, data_dir, "gender")
     test = resampling.permutation_test(trips, "trip_id", "tripduration", "gender", ("Female", "Male"), shuffles, seed)
     return test.withColumnsRenamed({"n_a": "n_female", "n_b": "n_male"})
+
+
+def duration_normality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each rider type's ride lengths are normal on a logarithmic scale, by the omnibus and Lilliefors statistics."""
+    logs = pin(_timed_trips(spark, data_dir, "usertype").select("usertype", F.log("tripduration").alias("log_seconds")))
+    distances = ks_test(logs, "log_seconds", by="usertype").drop("n")
+    return normality_omnibus(logs, "log_seconds", "usertype").join(distances, "usertype")
+
+
+def bike_first_last_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each bike's first and last ride, which show when it entered service and where it was last seen."""
+    trips = pin(distinct_trips(spark, data_dir, "bikeid", "starttime", *ROUTE).where(present("bikeid")))
+    return group_nth(trips, "bikeid", ["starttime", "trip_id"], [0, -1])
+
+
+def station_laplacian(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ride-weighted graph Laplacian of the stations, from their incidence matrix, as input to network analysis."""
+    routes = distinct_trips(spark, data_dir, *ROUTE).where("from_station_id <> to_station_id").groupBy(*ROUTE).count()
+    ends = F.stack(F.lit(2), F.col(ROUTE[0]), F.lit(-1), F.col(ROUTE[1]), F.lit(1)).alias("station", "sign")
+    incidence = pin(routes.select(F.struct(*ROUTE).alias("route"), "count", ends))
+    weighted = incidence.select("route", "station", F.col("sign") * F.col("count"))
+    return matrix_multiply(incidence.select("station", "route", "sign"), weighted).toDF("station_a", "station_b", "entry")

@@ -74,3 +74,17 @@ curves AS (
 )
 SELECT usertype, g::INT AS grid_minute, h AS bandwidth, if(height < 1e-12, 0, height) AS density FROM curves
 """
+
+BIKE_FIRST_LAST_TRIPS = f"""
+SELECT trip_id, bikeid, starttime, from_station_id, to_station_id FROM {TRIPS} WHERE bikeid IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY bikeid ORDER BY starttime, trip_id) IN (1, count(*) OVER (PARTITION BY bikeid))
+"""
+
+STATION_LAPLACIAN = f"""
+WITH links AS (
+    SELECT unnest([from_station_id, to_station_id]) AS a, unnest([to_station_id, from_station_id]) AS b
+    FROM {TRIPS} WHERE from_station_id <> to_station_id
+)
+SELECT a AS station_a, b AS station_b, -count(*) AS entry FROM links GROUP BY a, b
+UNION ALL SELECT a, a, count(*) FROM links GROUP BY a
+"""

@@ -9,6 +9,7 @@ from millwright.ml.clustering import kmeans
 from millwright.ml.decomposition import pca
 from millwright.ml.metrics import cluster_quality
 from millwright.ml.neighbors import knn_predict
+from millwright.operators.similarity.matrices import column_reduce
 from millwright.runtime import local_frame, pin
 from millwright.sources.tables import read_table
 
@@ -41,3 +42,8 @@ def knn_vote(spark: SparkSession, data_dir: str, neighbors: int = 5) -> DataFram
     """Classify each vector by the labels of its exact nearest neighbours."""
     vectors = usable_embeddings(spark, data_dir)
     return knn_predict(vectors, vectors, "vec_id", "embedding", "label", neighbors)
+
+
+def embedding_label_means(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mean vector of each label, which can stand for its class."""
+    return column_reduce(usable_embeddings(spark, data_dir), "embedding", "mean", "label")

@@ -1,10 +1,18 @@
-"""The nearest-neighbour vote as DuckDB SQL, by comparing all pairs."""
+"""The jobs on embeddings that SQL can state, as DuckDB SQL."""
 
-KNN_VOTE = """
-WITH vectors AS (
+_VECTORS = """(
     SELECT vec_id, embedding::DOUBLE[] AS v, label FROM embeddings
     WHERE len(embedding) = 64 AND len([x FOR x IN embedding IF isfinite(x)]) = 64
-),
+)"""
+
+EMBEDDING_LABEL_MEANS = f"""
+WITH entries AS (SELECT label, unnest(v) AS x, generate_subscripts(v, 1) AS i FROM {_VECTORS})
+SELECT label, list(mean ORDER BY i) AS embedding
+FROM (SELECT label, i, avg(x) AS mean FROM entries GROUP BY ALL) GROUP BY label
+"""
+
+KNN_VOTE = f"""
+WITH vectors AS {_VECTORS},
 nearest AS (
     SELECT a.vec_id, b.vec_id AS other, b.label, list_distance(a.v, b.v) AS distance
     FROM vectors a JOIN vectors b ON a.vec_id <> b.vec_id AND b.label IS NOT NULL

@@ -126,3 +126,17 @@ FROM yearly, range(1, 6) steps(i)
 """
 
 CLAIMS_DATABASE_COPY = "SELECT DISTINCT clm_sk, dealer_no, ro_dt, usd_remb_clm_amt, contdesc FROM claims"
+
+DEALER_COST_SCORECARD = f"""
+SELECT dealer_no, count(*) AS n, avg(amount) AS mean,
+       mean - 1.959963984540054 * stddev_samp(amount) / sqrt(n) AS ci_low, 2 * mean - ci_low AS ci_high,
+       first(clm_sk ORDER BY amount DESC, clm_sk) AS largest_clm_sk, max(amount) AS largest_amt,
+       list_sum(max(amount, 5)) / sum(amount) AS top_share
+FROM (SELECT *, usd_remb_clm_amt AS amount FROM {CLAIMS}) WHERE amount > 0 GROUP BY dealer_no
+"""
+
+COMPANION_REPLACEMENTS = f"""
+SELECT fail_part_no, shrt_part_no, count(*) AS claim_qty, sum(granted)::BIGINT AS granted_qty
+FROM (SELECT clm_sk, shrt_part_no, sum(adj_part_qty) AS granted FROM replacements WHERE adj_part_qty > 0 GROUP BY ALL)
+JOIN {CLAIMS} USING (clm_sk) WHERE shrt_part_no <> fail_part_no GROUP BY ALL
+"""

@@ -34,8 +34,8 @@ def delimited_rows(files: DataFrame, sep: str = ",", quoting: bool = False) -> D
     Header names are trimmed and lower-cased, and spaces within them become underscores.
     """
     lines = files.withColumn("_lines", split_lines("body")).drop("body")
-    names = split_fields(F.get("_lines", 0), sep, quoting)
-    header = F.transform(names, lambda name: F.translate(F.lower(strip(name)), " \ufeff", "_"))
+    names = split_fields(F.ltrim(F.get("_lines", 0), F.lit("\N{BYTE ORDER MARK}")), sep, quoting)
+    header = F.transform(names, lambda name: F.translate(F.lower(strip(name)), " ", "_"))
     return (
         lines.withColumn("header", header)
         .withColumn("_line", F.explode(F.slice("_lines", 2, F.array_size("_lines"))))

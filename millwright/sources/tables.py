@@ -8,6 +8,47 @@ from pyspark.sql import functions as F
 from millwright.columns import quoted
 from millwright.runtime import spread
 
+SCHEMAS = {
+    "vehicle_models": """
+        mto_sk long, mdl_yr int, fctry_cd string, mdl_nm string, dest_cd string, trim_nm string, cylinders int,
+        horsepower double, weight double, mpg double""",
+    "vehicles": "vin_sk long, vin string, mto_sk long, af_off_dt date, rtl_sls_dt date, state_cd string",
+    "claims": """
+        clm_sk long, clm_no string, vin_sk long, dealer_no string, ro_dt date, load_ts timestamp_ntz,
+        fail_part_no string, camp_cd string, subl_01_cd string, subl_02_cd string, days_to_fail int, miles_to_fail int,
+        part_cost_usd string, labor_hours double, labor_cost_usd double, handling_cost_usd double,
+        usd_remb_clm_amt double, contdesc string, text_cluster_family string, symp_class_nm string, final_target int""",
+    "replacements": """
+        clm_sk long, repl_part_no string, shrt_part_no string, repl_part_qty int, adj_part_qty int,
+        vhcl_dest_cd string""",
+    "build_records": "record_id long, doc string",
+    "plant_readings": """
+        reading_id long, meter_id long, plant_location string, ts timestamp_ntz, received_ts timestamp_ntz,
+        value double""",
+    "citations": """
+        summons_number long, fiscal_year int, plate_id string, registration_state string, plate_type string,
+        issue_date string, violation_time string, violation_code int, violation_description string,
+        violation_county string, street_name string, intersecting_street string, vehicle_body_type string,
+        vehicle_make string, vehicle_color string, vehicle_year int, pos_x int, pos_y int""",
+    "trips": """
+        trip_id long, starttime timestamp_ntz, stoptime timestamp_ntz, bikeid string, tripduration double,
+        from_station_id string, to_station_id string, usertype string, gender string, birthyear int""",
+    "staff_pay": """
+        pay_id long, employee_id long, salary_year int, last_name string, first_name string, district_name string,
+        county string, job_description string, days_worked int, hours_worked_per_day double, pay_amount double""",
+    "reviews": """
+        review_id long, product_id long, user_id long, score double, helpfulness string, review_time timestamp_ntz,
+        summary string, text string""",
+    "feed_lines": "line_id long, received_ts timestamp_ntz, line string",
+    "landed_files": """
+        file_id long, folder string, file_name string, fetched_ts timestamp_ntz, body string, packed binary""",
+    "events": "event_id long, ts timestamp_ntz, user_id long, event_type string, value double, props string",
+    "documents": "doc_id long, text string, lang string, source string, n_chars long",
+    "labels": "doc_id long, quality int, toxic int",
+    "pages": "page_id long, url string, html string",
+    "embeddings": "vec_id long, embedding array<float>, label int",
+}
+
 
 def nan_to_null(df: DataFrame) -> DataFrame:
     """Turn NaN into null in all floating-point columns, so that there is one kind of missing value."""
@@ -15,15 +56,20 @@ def nan_to_null(df: DataFrame) -> DataFrame:
     return df.withColumns({name: F.expr(f"nanvl({quoted(name)}, CAST(NULL AS {dtype}))") for name, dtype in floats})
 
 
-def read_parquet(spark: SparkSession, path: str, columns: Sequence[str] = ()) -> DataFrame:
-    """Scan a Parquet file, folder or glob, with NaN read as null."""
-    df = spark.read.parquet(path)
+def read_parquet(spark: SparkSession, path: str, columns: Sequence[str] = (), schema: str | None = None) -> DataFrame:
+    """Scan a Parquet file, folder or glob, with NaN read as null. Without a schema, the files' own applies."""
+    df = spark.read.load(path, "parquet", schema)
     return nan_to_null(df.select(*columns) if columns else df)
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """Where a table lies, as a file or as a folder of files."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str, *columns: str) -> DataFrame:
-    """The table ``<data_dir>/<name>.parquet``, or some of its columns."""
-    return read_parquet(spark, f"{data_dir}/{name}.parquet", columns)
+    """A table under its declared schema, or some of its columns."""
+    return read_parquet(spark, table_path(data_dir, name), columns, SCHEMAS[name])
 
 
 def distinct_claims(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:

@@ -85,6 +85,26 @@ def mean_shift_labels(points: np.ndarray, radius: float) -> np.ndarray:
     return distances(points, np.array(kept)).argmin(1)
 
 
+def isolation_scores(points: np.ndarray, trees: int) -> np.ndarray:
+    random, lengths = np.random.default_rng(0), np.zeros(len(points))
+
+    def mean_depth(n: int) -> float:
+        return 2 * sum(1 / i for i in range(1, n)) - 2 * (n - 1) / n
+
+    def descend(sample: np.ndarray, arriving: np.ndarray, depth: int) -> None:
+        if depth == 8 or (sample == sample[0]).all():
+            lengths[arriving] += depth + mean_depth(len(sample))
+            return
+        axis = random.integers(points.shape[1])
+        cut = random.uniform(sample[:, axis].min(), sample[:, axis].max())
+        for side in (np.less_equal, np.greater):
+            descend(sample[side(sample[:, axis], cut)], arriving[side(points[arriving, axis], cut)], depth + 1)
+
+    for _ in range(trees):
+        descend(random.choice(points, 256, replace=False), np.arange(len(points)), 0)
+    return 2 ** (-lengths / trees / mean_depth(256))
+
+
 def ward_clusters(points: np.ndarray, k: int) -> list[list[int]]:
     clusters = [[i] for i in range(len(points))]
     while len(clusters) > k:

@@ -7,9 +7,10 @@ import pandas as pd
 import pytest
 from pytest import approx
 
-from millwright.plans import citations, claim_features, claim_statistics, reliability
+from millwright.plans import citations, claim_features, claim_statistics, reliability, warranty
 from millwright.plans.inputs import AMOUNT, AMOUNT_FEATURES, MEASURES
 from millwright.plans.inputs_sql import CLAIMS, ISSUE_DATE, VEHICLES
+from millwright.plans.reliability_sql import VEHICLE_LIVES
 from tests.brute_force import anova_f, binomial_tail, distances, gamma_tail, r2, t_tails, with_intercept
 from tests.support import assert_same_rows
 
@@ -242,3 +243,35 @@ def test_vehicle_age_tests(run, db):
     t, dof = (a.mean() - b.mean()) / math.sqrt(noise.sum()), noise.sum() ** 2 / (noise**2 / [len(a) - 1, len(b) - 1]).sum()
     expected = len(a), len(b), a.mean(), b.mean(), f, t_tails(math.sqrt(f), len(a) + len(b) - 2), t, dof, t_tails(t, dof)
     assert_same_rows(run(citations.vehicle_age_tests), [expected])
+
+
+def test_model_life_curves(run, db):
+    result, lives = run(reliability.model_life_curves), db.sql(f"FROM {VEHICLE_LIVES}").df().groupby("mdl_nm")
+    assert len(result) == 7 * lives.ngroups and result.converged.all()
+    for row in result.itertuples():
+        units = lives.get_group(row.mdl_nm)
+        ages = units.dtf / row.scale
+        assert (ages**row.shape).sum() == approx(units.failed.sum())
+        assert row.failures / row.shape + np.log(ages[units.failed]).sum() == approx(ages**row.shape @ np.log(ages))
+        assert row.probability == approx(1 - math.exp(-((row.time / row.scale) ** row.shape)))
+
+
+def test_component_amount_anova(run, claims):
+    expected = []
+    for part, rows in claims.dropna(subset=[AMOUNT, "mdl_nm"]).groupby("fail_part_no"):
+        groups = [amounts.to_numpy() for _, amounts in rows.groupby("mdl_nm")[AMOUNT]]
+        expected.append((part, len(groups) - 1, len(rows) - len(groups), anova_f(groups) if 1 < len(groups) < len(rows) else None))
+    assert_same_rows(run(claim_statistics.component_amount_anova).drop(columns="p_value"), expected, rel=1e-7)
+
+
+def test_claim_formula_regression(run, measured):
+    rows = measured.dropna(subset="mdl_nm")
+    design = pd.get_dummies(rows[["labor_hours", "mdl_nm"]], drop_first=True, dtype=float)
+    expected = zip(["intercept", *design], np.linalg.lstsq(with_intercept(design), rows[AMOUNT])[0])
+    assert_same_rows(run(claim_statistics.claim_formula_regression)[["term", "coef"]], expected, rel=1e-7)
+
+
+def test_claim_audit_sample(run, claims):
+    drawn = run(warranty.claim_audit_sample).clm_sk
+    assert drawn.nunique() == len(drawn) == math.ceil(len(claims) / 50) and drawn.isin(claims.clm_sk).all()
+    assert drawn.mean() == approx(claims.clm_sk.mean(), abs=4 * claims.clm_sk.std() / math.sqrt(len(drawn)))

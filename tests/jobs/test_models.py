@@ -10,7 +10,7 @@ from pytest import approx
 from millwright.ml.estimators import batch_score
 from millwright.plans import claim_models, recommendations, text_models, vectors
 from millwright.plans.inputs import REVIEW_STOP_WORDS
-from millwright.plans.inputs_sql import MEASURED_CLAIMS
+from millwright.plans.inputs_sql import MEASURE_LIST, MEASURED_CLAIMS
 from millwright.plans.recommendations_sql import LATEST_RATINGS
 from millwright.sources.stored import JobOutput
 from tests.brute_force import auc, distances, tfidf_matrix, words
@@ -70,6 +70,23 @@ def test_symptom_class_scoring(run, complaints, results):
     assert_same_rows(run(claim_models.score_symptoms, output=results.root), result)
 
 
+def test_claim_isolation_anomalies(run, db):
+    measures = db.sql(f"SELECT clm_sk, {MEASURE_LIST} FROM {MEASURED_CLAIMS}").df().set_index("clm_sk")
+    result = run(claim_models.claim_isolation_anomalies).sort_values(["anomaly_score", "clm_sk"], ascending=[False, True])
+    assert result.flagged.tolist() == [10 * i < len(measures) for i in range(len(measures))]
+    extreme = measures.index[((measures - measures.mean()).abs() > 5 * measures.std()).any(axis=1)]
+    assert result.anomaly_score.between(0, 1).all() and result.flagged[result.clm_sk.isin(extreme)].mean() >= 0.7
+
+
+def test_claim_density_anomalies(run, db):
+    points = db.sql("SELECT DISTINCT clm_sk, days_to_fail, labor_hours FROM claims").df().dropna().set_index("clm_sk").astype(float)
+    standard = (points - points.mean()) / points.std(ddof=0)
+    result = run(claim_models.claim_density_anomalies).sort_values(["density", "clm_sk"])
+    assert result.flagged.tolist() == [20 * i < len(points) for i in range(len(points))]
+    exact = np.exp(-(distances(standard.loc[result.clm_sk[::50]].to_numpy(), standard.to_numpy()) ** 2) / 2).mean(1) / (2 * np.pi)
+    assert result.density[::50].tolist() == approx(exact, rel=0.02)
+
+
 def test_safety_complaint_triage(run, complaints, results):
     result = run(text_models.safety_complaint_triage, output=results.root)
     test = _held_out(result, 0.5, 0.05)
@@ -187,3 +204,8 @@ def test_recommend_factors(run, db):
     unseen = ~test.user_id.isin(train.user_id) | ~test.product_id.isin(train.product_id)
     assert result.predicted.between(1, 5).all() and np.allclose(test.predicted[unseen], train.rating.mean())
     assert error_ratio(train) <= 0.8 and (len(result) < 10_000 or error_ratio(test) < 1), (error_ratio(train), error_ratio(test))
+
+
+def test_claim_amount_trees_beat_the_mean_on_newer_claims(run):
+    result = run(claim_models.claim_amount_trees)
+    assert len(result) == 3 and (result.r2 > 0.1).all(), result

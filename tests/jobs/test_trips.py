@@ -90,3 +90,12 @@ def test_permutation_test(run, timed):
     p = np.mean([random.permutation(pooled)[: len(a)].sum() >= a.sum() for _ in range(20_000)])
     (row,) = run(trips.permutation_test).itertuples(index=False)
     assert row[:4] == approx((len(a), len(b), a.mean() - b.mean(), 10_000)) and row.p_value == approx(p, abs=0.025)
+
+
+def test_duration_normality(run, timed):
+    expected = []
+    for rider, seconds in timed[timed.tripduration > 0].groupby("usertype").tripduration:
+        x, n = np.log(np.sort(seconds)), len(seconds)
+        z, normal = (x - x.mean()) / x.std(), np.array([NormalDist(x.mean(), x.std(ddof=1)).cdf(v) for v in x])
+        expected.append((rider, n, np.mean(z**3), np.mean(z**4) - 3, np.abs(normal - (np.arange(n) + 0.5) / n).max() + 0.5 / n))
+    assert_same_rows(run(trips.duration_normality).drop(columns=["k2", "k2_p"]), expected)
