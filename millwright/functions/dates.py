@@ -62,7 +62,7 @@ def parse_datetime(column: ColumnLike, formats: str | Sequence[str] = (), unit:
 
 
 def format_datetime(column: ColumnLike, pattern: str) -> Column:
-    """Text in a Spark date pattern, or the period label ``year`` (2024), ``quarter`` (2024Q1) or ``month`` (2024-03)."""
+    """Text in a Spark date pattern, or the label of a ``year`` (2024), ``quarter`` (2024Q1) or ``month`` (2024-03)."""
     periods = {"year": "yyyy", "quarter": "yyyy'Q'Q", "month": "yyyy-MM"}
     if pattern in periods:
         return F.date_format(F.to_date(column), periods[pattern])

@@ -23,15 +23,18 @@ def flag_leading_share(df: DataFrame, order_by: Order, share: float) -> DataFram
     """Mark exactly this share of the rows, rounded up, as ``flagged``: the first in the given order."""
     exact = Fraction(share).limit_denominator(1_000_000)
     rows = Blocks.of(pin(df), (), order_by).add(_row=position(), _rows=group_size()).frame()
-    return rows.withColumn("flagged", (F.col("_row") - 1) * exact.denominator < F.col("_rows") * exact.numerator).drop("_row", "_rows")
+    return (
+        rows.withColumn("flagged", (F.col("_row") - 1) * exact.denominator < F.col("_rows") * exact.numerator)
+        .drop("_row", "_rows")
+    )
 
 
 def kernel_density(df: DataFrame, x: str, y: str, bandwidth: float = 1.0) -> DataFrame:
     """Add each row's Gaussian kernel ``density`` among all rows, on two standardized columns.
 
     Summing over all pairs is replaced by linear binning: every row shares its weight among the four nearest nodes of a
-    fine, sparse grid, the grid is blurred one axis at a time, and rows read it back by interpolation. The cost is linear
-    in the rows, and the error is well under 1% wherever the density matters.
+    fine, sparse grid, the grid is blurred one axis at a time, and rows read it back by interpolation. The cost is
+    linear in the rows, and the error is well under 1% wherever the density matters.
     """
     found = table_moments(df, [x, y])
     scales = found.inverse_std * _GRID_STEPS_PER_BANDWIDTH / bandwidth
@@ -44,7 +47,12 @@ def kernel_density(df: DataFrame, x: str, y: str, bandwidth: float = 1.0) -> Dat
         return F.abs(1 - F.col("_u") - a) * F.abs(1 - F.col("_v") - b)
 
     i, j, a, b, mass = map(F.col, ("_i", "_j", "a", "b", "mass"))
-    grid = placed.select("_i", "_j", "_u", "_v", steps).groupBy(i + a, j + b).agg(F.sum(share(a, b))).toDF("_i", "_j", "mass")
+    grid = (
+        placed.select("_i", "_j", "_u", "_v", steps)
+        .groupBy(i + a, j + b)
+        .agg(F.sum(share(a, b)))
+        .toDF("_i", "_j", "mass")
+    )
     reach = _KERNEL_REACH * _GRID_STEPS_PER_BANDWIDTH
     kernel = F.exp(-F.pow(a / _GRID_STEPS_PER_BANDWIDTH, 2) / 2)
     for moved in ((i + a, j), (i, j + a)):
@@ -57,7 +65,9 @@ def kernel_density(df: DataFrame, x: str, y: str, bandwidth: float = 1.0) -> Dat
     return placed.join(cells, ["_i", "_j"]).select(*df.columns, density.alias("density"))
 
 
-def density_anomalies(df: DataFrame, key: str, x: str, y: str, share: float = 0.05, bandwidth: float = 1.0) -> DataFrame:
+def density_anomalies(
+    df: DataFrame, key: str, x: str, y: str, share: float = 0.05, bandwidth: float = 1.0
+) -> DataFrame:
     """Each ``key``'s ``density``, with the rarest ``share`` of the rows ``flagged``; ties go to the smallest key."""
     return flag_leading_share(kernel_density(df, x, y, bandwidth).select(key, "density"), ["density", key], share)
 
@@ -85,11 +95,13 @@ def _grow_tree(sample: np.ndarray, depth: int, random: np.random.Generator) -> d
     return {"feature": feature, "threshold": threshold, "length": length}
 
 
-def isolation_scores(df: DataFrame, key: str, vector: str, trees: int = 100, sample_size: int = 256, seed: int = 0) -> DataFrame:
+def isolation_scores(
+    df: DataFrame, key: str, vector: str, trees: int = 100, sample_size: int = 256, seed: int = 0
+) -> DataFrame:
     """Add the ``anomaly_score`` of an isolation forest (Liu, Ting and Zhou, 2008): higher for rows isolated sooner.
 
-    Each tree is grown in a task from its own random sample, as the method prescribes. The forest, whose size is fixed by
-    ``trees`` and ``sample_size``, then scores every row.
+    Each tree is grown in a task from its own random sample, as the method prescribes. The forest, whose size is fixed
+    by ``trees`` and ``sample_size``, then scores every row.
     """
     total = max(df.count(), 1)
     size = min(sample_size, total)
@@ -109,8 +121,16 @@ def isolation_scores(df: DataFrame, key: str, vector: str, trees: int = 100, sam
         return pa.table({"tree": [number], **{name: [values] for name, values in tree.items()}})
 
     schema = "tree long, feature array<long>, threshold array<double>, length array<double>"
-    grown = drawn.repartition(task_count(df.sparkSession), "tree").groupBy("tree").applyInArrow(grow, schema).toArrow().sort_by("tree")
-    forest = list(zip(to_matrix(grown["feature"]).astype(np.int64), to_matrix(grown["threshold"]), to_matrix(grown["length"])))
+    grown = (
+        drawn.repartition(task_count(df.sparkSession), "tree")
+        .groupBy("tree")
+        .applyInArrow(grow, schema)
+        .toArrow()
+        .sort_by("tree")
+    )
+    forest = list(
+        zip(to_matrix(grown["feature"]).astype(np.int64), to_matrix(grown["threshold"]), to_matrix(grown["length"]))
+    )
 
     def score(rows: np.ndarray) -> np.ndarray:
         cells, starts, lengths = rows.ravel(), np.arange(len(rows)) * rows.shape[1], np.zeros(len(rows))

@@ -16,7 +16,9 @@ def balanced_copies(df: DataFrame, key: Names, label: str, method: str = "over",
     ``method`` is ``over`` or ``under``. Models that take weights can use the column as it is.
     """
     extreme = {"over": F.max, "under": F.min}[method]
-    rows = shuffled(df, key, label, seed).withColumn("_target", df.groupBy(label).count().agg(extreme("count")).scalar())
+    rows = shuffled(df, key, label, seed).withColumn(
+        "_target", df.groupBy(label).count().agg(extreme("count")).scalar()
+    )
     copies = F.expr("_target DIV group_size + IF(draw_no < _target % group_size, 1, 0)")
     return rows.withColumn("copies", copies).drop("_target", "draw_no", "group_size")
 

@@ -27,7 +27,9 @@ def kmeans(df: DataFrame, key: Names, vector: str, ks: Sequence[int], seed: int
     rows = training_layout(df.withColumn("_features", array_to_vector(vector)), key, count)
 
     def fit(k: int):
-        return KMeans(k=k, seed=seed, maxIter=max_steps, featuresCol="_features", predictionCol=f"_cluster_{k}").fit(rows)
+        return (
+            KMeans(k=k, seed=seed, maxIter=max_steps, featuresCol="_features", predictionCol=f"_cluster_{k}").fit(rows)
+        )
 
     for model in concurrently(df.sparkSession, fit, ks):
         rows = model.transform(rows)
@@ -36,7 +38,7 @@ def kmeans(df: DataFrame, key: Names, vector: str, ks: Sequence[int], seed: int
 
 
 def ward_levels(centres: np.ndarray, sizes: np.ndarray, ks: Sequence[int]) -> dict[int, np.ndarray]:
-    """Ward linkage of a few weighted points: for each ``k``, their labels from 0 once at most that many clusters remain."""
+    """Ward linkage of a few weighted points: for each ``k``, their labels from 0 in at most that many clusters."""
     centres, sizes, labels = centres.copy(), sizes.astype(float), np.arange(len(sizes))
 
     def merge_costs(i: int) -> np.ndarray:

@@ -23,7 +23,9 @@ class PrincipalComponents:
 
     def project(self, vector: ColumnLike) -> Column:
         """The array of a vector's scores on the components."""
-        return F.array(*[dot(vector, array_literal(axis, "double")) - float(axis @ self.mean) for axis in self.loadings])
+        return F.array(
+            *[dot(vector, array_literal(axis, "double")) - float(axis @ self.mean) for axis in self.loadings]
+        )
 
 
 def pca(df: DataFrame, vector: str, k: int, min_rows: int = 1) -> PrincipalComponents | None:

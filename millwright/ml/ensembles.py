@@ -29,7 +29,9 @@ def _margins(x: np.ndarray, stumps: Sequence[dict]) -> np.ndarray:
 def _class_weight_histogram(batch: pa.RecordBatch, thresholds: np.ndarray, stumps: Sequence[dict]) -> np.ndarray:
     x, y = to_matrix(batch[0]), batch[1].to_numpy().astype(int)
     weights = np.exp((1 - 2 * y) * _margins(x, stumps))
-    return np.array([np.bincount(2 * np.searchsorted(t, v) + y, weights, 2 * len(t) + 2) for t, v in zip(thresholds, x.T)])
+    return np.array(
+        [np.bincount(2 * np.searchsorted(t, v) + y, weights, 2 * len(t) + 2) for t, v in zip(thresholds, x.T)]
+    )
 
 
 class StumpsModel(Transformer):
@@ -41,10 +43,21 @@ class StumpsModel(Transformer):
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         stumps = array_literal(self.stumps, "struct<feature: int, threshold: double, below: double, above: double>")
-        total = F.aggregate(stumps, F.lit(0.0), lambda so_far, s: so_far + F.when(F.col("_x")[s.feature] <= s.threshold, s.below).otherwise(s.above))
+        total = F.aggregate(
+            stumps,
+            F.lit(0.0),
+            lambda so_far, s: so_far + F.when(F.col("_x")[s.feature] <= s.threshold, s.below).otherwise(s.above),
+        )
         margin = F.col("_margin")
-        results = {"rawPrediction": array_to_vector(F.array(-margin, margin)), "prediction": (margin > 0).cast("double")}
-        return dataset.withColumn("_x", vector_to_array("features")).withColumn("_margin", total).withColumns(results).drop("_x", "_margin")
+        results = {
+            "rawPrediction": array_to_vector(F.array(-margin, margin)), "prediction": (margin > 0).cast("double")
+        }
+        return (
+            dataset.withColumn("_x", vector_to_array("features"))
+            .withColumn("_margin", total)
+            .withColumns(results)
+            .drop("_x", "_margin")
+        )
 
 
 class AdaBoost(Estimator):
@@ -70,7 +83,9 @@ class AdaBoost(Estimator):
             above = np.cumsum(weights[:, ::-1], 1)[:, -2::-1] + 0.5
             loss = np.sqrt(below.prod(2)) + np.sqrt(above.prod(2))
             best = np.unravel_index(np.round(loss / loss.max(), 12).argmin(), loss.shape)
-            votes = {name: math.log(side[best][1] / side[best][0]) / 2 for name, side in (("below", below), ("above", above))}
+            votes = {
+                name: math.log(side[best][1] / side[best][0]) / 2 for name, side in (("below", below), ("above", above))
+            }
             stumps.append({"feature": int(best[0]), "threshold": thresholds[best], **votes})
         return StumpsModel(stumps)
 
@@ -84,7 +99,9 @@ def vote(probabilities: Sequence[ColumnLike], mode: str = "soft", weights: Seque
     return (2 * linear_combination(ballots, weights) > sum(weights)).cast("int")
 
 
-def stack(train: DataFrame, df: DataFrame, models: Mapping[str, Estimator], blender: Estimator, folds: int) -> DataFrame:
+def stack(
+    train: DataFrame, df: DataFrame, models: Mapping[str, Estimator], blender: Estimator, folds: int
+) -> DataFrame:
     """Add each base model's chance of class 1 under its name, and the blender's as ``stacked``.
 
     The blender learns from predictions for the held-out ``fold``s of ``train``, so it sees how the base models do on
@@ -95,7 +112,9 @@ def stack(train: DataFrame, df: DataFrame, models: Mapping[str, Estimator], blen
         if estimator is not None:
             return estimator.fit(train)
         held_out = out_of_fold(train, models, folds)
-        return blender.fit(with_features(held_out, [f"{name}.score" for name in models]).select("features", "label").checkpoint())
+        return blender.fit(
+            with_features(held_out, [f"{name}.score" for name in models]).select("features", "label").checkpoint()
+        )
 
     blend, *fitted = concurrently(df.sparkSession, learn, [None, *models.values()])
     for name, model in zip(models, fitted):

@@ -34,11 +34,13 @@ def with_score(df: DataFrame, model: Transformer, name: str = "score") -> DataFr
     scored = model.transform(df)
     source = next((column for column in ("probability", "rawPrediction") if column in scored.columns), None)
     score = F.zeroifnull(F.get(vector_to_array(source), 1)) if source else F.col("prediction")
-    return scored.select(*df.columns, F.struct(score.alias("score"), F.col("prediction").alias("prediction", metadata={})).alias(name))
+    return scored.select(
+        *df.columns, F.struct(score.alias("score"), F.col("prediction").alias("prediction", metadata={})).alias(name)
+    )
 
 
 def logistic_regression(penalty: str | None = None, c: float = 1.0, rows: float = 1, **params) -> LogisticRegression:
-    """Binary or multiclass. ``c`` is the inverse strength of an ``l1`` or ``l2`` penalty against the loss of ``rows`` rows."""
+    """Binary or multiclass. An ``l1`` or ``l2`` penalty has strength ``1 / c`` against the loss of ``rows`` rows."""
     if penalty is None:
         return LogisticRegression(**params)
     mix = {"l1": 1.0, "l2": 0.0}[penalty]
@@ -62,7 +64,9 @@ def decision_tree(depth: int = 5, regression: bool = False, seed: int = 0, **par
 
 def random_forest(trees: int = 30, depth: int = 6, regression: bool = False, seed: int = 0, **params) -> Estimator:
     """A random forest; with ``featureSubsetStrategy="all"``, plain bagged trees."""
-    return (RandomForestRegressor if regression else RandomForestClassifier)(numTrees=trees, maxDepth=depth, seed=seed, **params)
+    return (RandomForestRegressor if regression else RandomForestClassifier)(
+        numTrees=trees, maxDepth=depth, seed=seed, **params
+    )
 
 
 def gradient_boosting(stages: int = 20, depth: int = 3, regression: bool = False, seed: int = 0, **params) -> Estimator:

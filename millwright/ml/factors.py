@@ -41,10 +41,20 @@ def recommend_factors(
         sides[side] = pin(row_number(offsets, (), side, f"_{side}_no"))
         rest = rest.join(sides[side], side).withColumn("rest", F.col("rest") - F.col(f"_{side}_offset"))
     numbers, blocks = [f"_{user}_no", f"_{item}_no"], max(math.ceil(count / _RATINGS_PER_BLOCK), 2)
-    trainer = ALS(rank=rank, regParam=regularization, maxIter=steps, seed=seed, userCol=numbers[0], itemCol=numbers[1], ratingCol="rest")
+    trainer = ALS(
+        rank=rank,
+        regParam=regularization,
+        maxIter=steps,
+        seed=seed,
+        userCol=numbers[0],
+        itemCol=numbers[1],
+        ratingCol="rest",
+    )
     model = trainer.setNumBlocks(blocks).fit(training_layout(rest.select(*numbers, "rest"), numbers, count))
     scored = df
     for side, factors in ((user, model.userFactors), (item, model.itemFactors)):
-        scored = scored.join(sides[side].join(factors.toDF(f"_{side}_no", f"_{side}_factors"), f"_{side}_no"), side, "left")
+        scored = scored.join(
+            sides[side].join(factors.toDF(f"_{side}_no", f"_{side}_factors"), f"_{side}_no"), side, "left"
+        )
     learned = F.col(f"_{user}_offset") + F.col(f"_{item}_offset") + dot(f"_{user}_factors", f"_{item}_factors")
     return scored.select(*df.columns, (mean + F.zeroifnull(learned)).alias("predicted"))

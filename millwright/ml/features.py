@@ -45,7 +45,9 @@ class Scaler:
     @classmethod
     def fit(cls, df: DataFrame, columns: Sequence[str], fill_median: bool = False) -> "Scaler":
         """Learn exact statistics. With ``fill_median``, nulls take the median first, here and when transforming."""
-        long = df.select(*[F.col(name).cast("double") for name in columns]).unpivot([], list(columns), "column_name", "value")
+        long = df.select(*[F.col(name).cast("double") for name in columns]).unpivot(
+            [], list(columns), "column_name", "value"
+        )
         if fill_median:
             long = attach(long, pin(quantile_columns(long, "value", "column_name", fill=0.5)), "column_name")
         else:
@@ -53,7 +55,9 @@ class Scaler:
         filled = long.withColumn("value", F.coalesce("value", "fill"))
         plain = {"mean": F.avg("value"), "std": F.stddev_pop("value"), "low": F.min("value"), "high": F.max("value")}
         quartiles = quantile_columns(filled, "value", "column_name", q1=0.25, median=0.5, q3=0.75)
-        return cls(pin(group_aggregate(filled, "column_name", fill=F.max("fill"), **plain).join(quartiles, "column_name")))
+        return cls(
+            pin(group_aggregate(filled, "column_name", fill=F.max("fill"), **plain).join(quartiles, "column_name"))
+        )
 
     def transform(self, df: DataFrame, **outputs: tuple[str, str]) -> DataFrame:
         """Add named ``(column, method)`` results: ``filled``, ``standard``, ``minmax`` or ``robust``.
@@ -85,9 +89,13 @@ class CategoryEncoder:
     @classmethod
     def fit(cls, df: DataFrame, column: str, first_seen_by: str | None = None, min_count: int = 1) -> "CategoryEncoder":
         """Number the levels in sorted order, or as first seen along a column. Rarer ones count as unseen."""
-        seen = group_aggregate(df.where(present(column)), column, _first=F.min(first_seen_by or column), _qty=F.count("*"))
+        seen = group_aggregate(
+            df.where(present(column)), column, _first=F.min(first_seen_by or column), _qty=F.count("*")
+        )
         numbered = row_number(pin(seen.where(F.col("_qty") >= min_count)), (), ["_first", column])
-        return cls(pin(numbered.select(F.col(column).alias("level"), (F.col("row_number") - 1).cast("int").alias("code"))))
+        return cls(
+            pin(numbered.select(F.col(column).alias("level"), (F.col("row_number") - 1).cast("int").alias("code")))
+        )
 
     def encode(self, df: DataFrame, column: str, name: str) -> DataFrame:
         """Add the code of a column; null for null and unseen values."""
@@ -109,7 +117,9 @@ class CategoryEncoder:
 def polynomial_features(columns: Sequence[ColumnLike], degree: int = 2) -> Column:
     """An array of all powers and interactions up to a degree: ``[a, b, a*a, a*b, b*b]`` for two columns."""
     values = [as_column(column).cast("double") for column in columns]
-    return F.array(*[reduce(mul, terms) for d in range(1, degree + 1) for terms in combinations_with_replacement(values, d)])
+    return F.array(
+        *[reduce(mul, terms) for d in range(1, degree + 1) for terms in combinations_with_replacement(values, d)]
+    )
 
 
 def normalize_rows(vector: ColumnLike, p: float = 2.0) -> Column:
@@ -127,8 +137,8 @@ def column_pipeline(
 ) -> Pipeline:
     """A pipeline that prepares each kind of column, joins them into ``features`` and runs the ``then`` stages.
 
-    Numbers are filled with their mean and standardized. Categories are indexed, with a level for null and unseen values,
-    and made into indicators unless ``one_hot`` is off, as suits trees. Text becomes TF-IDF weights.
+    Numbers are filled with their mean and standardized. Categories are indexed, with a level for null and unseen
+    values, and made into indicators unless ``one_hot`` is off, as suits trees. Text becomes TF-IDF weights.
     """
     stages, parts = [], []
     if numeric:
@@ -141,13 +151,21 @@ def column_pipeline(
         parts.append("_scaled")
     if categorical:
         codes, flags = ([f"_{name}_{kind}" for name in categorical] for kind in ("code", "flags"))
-        stages.append(StringIndexer(inputCols=list(categorical), outputCols=codes, handleInvalid="keep", stringOrderType="alphabetAsc"))
+        stages.append(
+            StringIndexer(
+                inputCols=list(categorical), outputCols=codes, handleInvalid="keep", stringOrderType="alphabetAsc"
+            )
+        )
         stages += [OneHotEncoder(inputCols=codes, outputCols=flags)] * one_hot
         parts += flags if one_hot else codes
     for name in text:
         stages += [
-            SQLTransformer(statement=f"SELECT *, coalesce({quoted(name)}, '') AS {quoted(f'_{name}_text')} FROM __THIS__"),
-            RegexTokenizer(inputCol=f"_{name}_text", outputCol=f"_{name}_terms", pattern=TOKEN_PATTERNS["term"], gaps=False),
+            SQLTransformer(
+                statement=f"SELECT *, coalesce({quoted(name)}, '') AS {quoted(f'_{name}_text')} FROM __THIS__"
+            ),
+            RegexTokenizer(
+                inputCol=f"_{name}_text", outputCol=f"_{name}_terms", pattern=TOKEN_PATTERNS["term"], gaps=False
+            ),
             CountVectorizer(inputCol=f"_{name}_terms", outputCol=f"_{name}_counts"),
             IDF(inputCol=f"_{name}_counts", outputCol=f"_{name}_weights"),
         ]

@@ -37,7 +37,9 @@ class Gaussians:
         ]
 
         def evaluate(rows: np.ndarray) -> np.ndarray:
-            return np.column_stack([peak - np.square(np.einsum("ij,nj->ni", w, rows - mean)).sum(1) / 2 for peak, mean, w in parts])
+            return np.column_stack(
+                [peak - np.square(np.einsum("ij,nj->ni", w, rows - mean)).sum(1) / 2 for peak, mean, w in parts]
+            )
 
         return rowwise(evaluate, vector, "array<double>")
 
@@ -59,8 +61,15 @@ class DiscriminantModel(Transformer):
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         posteriors = bind(_log_sum_exp("_joint"), lambda total: F.transform("_joint", lambda joint: joint - total))
-        results = {"rawPrediction": array_to_vector(posteriors), "prediction": array_literal(self.classes, "double")[_arg_max("_joint")]}
-        return dataset.withColumn("_joint", self.gaussians.log_joint(vector_to_array("features"))).withColumns(results).drop("_joint")
+        results = {
+            "rawPrediction": array_to_vector(posteriors),
+            "prediction": array_literal(self.classes, "double")[_arg_max("_joint")],
+        }
+        return (
+            dataset.withColumn("_joint", self.gaussians.log_joint(vector_to_array("features")))
+            .withColumns(results)
+            .drop("_joint")
+        )
 
 
 class Discriminant(Estimator):
@@ -72,20 +81,26 @@ class Discriminant(Estimator):
 
     def _fit(self, dataset: DataFrame) -> DiscriminantModel:
         rows = dataset.select(vector_to_array("features").alias("x"), "label")
-        found = dict(sorted(grouped_moments(rows, [F.col("x")[i] for i in range(len(rows.first().x))], ["label"]).items()))
+        found = dict(
+            sorted(grouped_moments(rows, [F.col("x")[i] for i in range(len(rows.first().x))], ["label"]).items())
+        )
         n = sum(part.n for part in found.values())
         within = sum(part.scatter for part in found.values()) / max(n - len(found), 1)
         ridge = np.diag(np.where(np.diag(within) > 0, np.diag(within), 1)) * 1e-9
-        covariances = [(within if self.pooled else part.scatter / max(part.n - 1, 1)) + ridge for part in found.values()]
-        gaussians = Gaussians([part.n / n for part in found.values()], [part.mean for part in found.values()], covariances)
+        covariances = [
+            (within if self.pooled else part.scatter / max(part.n - 1, 1)) + ridge for part in found.values()
+        ]
+        gaussians = Gaussians(
+            [part.n / n for part in found.values()], [part.mean for part in found.values()], covariances
+        )
         return DiscriminantModel([label for (label,) in found], gaussians)
 
 
 def gaussian_mixture(df: DataFrame, key: Names, vector: str, k: int, seed: int = 0) -> DataFrame:
-    """Add the likeliest of ``k`` full-covariance components as ``cluster``, its ``probability`` and the ``log_density``.
+    """Add the likeliest of ``k`` fitted Gaussians as ``cluster``, its ``probability`` and the ``log_density``.
 
-    MLlib lets a component collapse onto repeated points. The points that it learns from are therefore jittered very
-    slightly, which has the effect of a floor under the variances.
+    Covariances are full. MLlib lets a component collapse onto repeated points. The points that it learns from are
+    therefore jittered very slightly, which has the effect of a floor under the variances.
     """
     reach = math.sqrt(12 * _VARIANCE_FLOOR)
     jittered = F.transform(vector, lambda x, i: x + reach * (uniform(*as_list(key), i, seed=seed) - 0.5))
@@ -95,9 +110,15 @@ def gaussian_mixture(df: DataFrame, key: Names, vector: str, k: int, seed: int =
         model = GaussianMixture(k=k, seed=seed, tol=1e-3 * count).fit(training)
         components = [(w, g.mean.toArray(), g.cov.toArray()) for w, g in zip(model.weights, model.gaussians)]
     else:
-        components = [(1 / count, np.array(row[0]), np.zeros((len(row[0]),) * 2)) for row in sorted(df.select(vector).collect())]
+        components = [
+            (1 / count, np.array(row[0]), np.zeros((len(row[0]),) * 2)) for row in sorted(df.select(vector).collect())
+        ]
     floored = [(c + c.T) / 2 + _VARIANCE_FLOOR * np.eye(len(c)) for _, _, c in components]
     mixture = Gaussians([c[0] for c in components], [c[1] for c in components], floored)
     scored = df.withColumn("_joint", mixture.log_joint(vector)).withColumn("_total", _log_sum_exp("_joint"))
-    results = {"cluster": _arg_max("_joint"), "probability": F.exp(F.array_max("_joint") - F.col("_total")), "log_density": F.col("_total")}
+    results = {
+        "cluster": _arg_max("_joint"),
+        "probability": F.exp(F.array_max("_joint") - F.col("_total")),
+        "log_density": F.col("_total"),
+    }
     return scored.withColumns(results).drop("_joint", "_total")

@@ -40,7 +40,9 @@ def impute_by_regression(df: DataFrame, columns: Sequence[str], sweeps: int = 10
     filled = {}
     for column, name in enumerate(columns):
         weights = F.get(array_literal([rows[column].tolist() for rows in current.values()], "array<double>"), which)
-        filled[name] = F.coalesce(F.col(name).cast("double"), add_up(weights[i] * v for i, v in enumerate([*values, 1.0])))
+        filled[name] = F.coalesce(
+            F.col(name).cast("double"), add_up(weights[i] * v for i, v in enumerate([*values, 1.0]))
+        )
     return df.withColumns({**filled, "imputed": add_up(gaps)})
 
 

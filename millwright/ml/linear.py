@@ -28,7 +28,9 @@ class LinearModel:
         return linear_combination(features, self.coefs, self.intercept)
 
 
-def baseline(train: DataFrame, df: DataFrame, label: str, strategy: str = "mean", by: Names = (), per: str | None = None) -> DataFrame:
+def baseline(
+    train: DataFrame, df: DataFrame, label: str, strategy: str = "mean", by: Names = (), per: str | None = None
+) -> DataFrame:
     """Add the simplest ``predicted`` value: the training ``mean``, the ``most_frequent`` class, or a ``rate`` per unit.
 
     With ``by``, it is that of the row's group, falling back on all training rows for null and unseen groups.

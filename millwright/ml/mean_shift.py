@@ -71,7 +71,7 @@ def _climb(x: np.ndarray, y: np.ndarray, qty: np.ndarray, radius: float) -> np.n
 
 
 def _climb_in_spark(points: DataFrame, keys: list[str], radius: float, tile_rows: int) -> DataFrame:
-    """The same as ``_climb`` for groups of any size. A path meets the points of its own strip of x and the next ones."""
+    """``_climb`` for groups of any size. A path meets the points of its own strip of x and the next ones."""
 
     def partial_sums(paths: pa.Table, tile: pa.Table) -> pa.Table:
         sum_discs = _disc_summer(*[tile[name].to_numpy() for name in ("x", "y", "qty")], radius)
@@ -85,9 +85,13 @@ def _climb_in_spark(points: DataFrame, keys: list[str], radius: float, tile_rows
     paths, modes = points.select(*place), []
     for step in range(1, _MAX_STEPS + 1):
         visits = paths.withColumn("strip", F.explode(F.sequence(strip - 1, strip + 1)))
-        sums = cogroup_in_tiles(visits, tiles, [*keys, "strip"], (tile_rows // 4 + 1, 8 * tile_rows), partial_sums, schema)
+        sums = cogroup_in_tiles(
+            visits, tiles, [*keys, "strip"], (tile_rows // 4 + 1, 8 * tile_rows), partial_sums, schema
+        )
         moved = group_aggregate(sums, place, support=F.sum("support"), **means)
-        arrived = (F.hypot(F.col("new_x") - F.col("x"), F.col("new_y") - F.col("y")) <= _SLACK) | F.lit(step == _MAX_STEPS)
+        arrived = (
+            (F.hypot(F.col("new_x") - F.col("x"), F.col("new_y") - F.col("y")) <= _SLACK) | F.lit(step == _MAX_STEPS)
+        )
         position = [F.round(f"new_{axis}", 10).alias(axis) for axis in "xy"]
         moved = pin(moved.select(*keys, *position, F.when(arrived, F.col("support")).alias("support")).distinct())
         modes.append(moved.where("support IS NOT NULL"))
@@ -118,13 +122,19 @@ def mean_shift(points: DataFrame, by: Names, radius: float) -> DataFrame:
         return group[keys].head(1).assign(_modes=[_strongest_modes(modes, radius)])
 
     def from_modes(group: pd.DataFrame) -> pd.DataFrame:
-        return group[keys].head(1).assign(_modes=[_strongest_modes(group[["x", "y", "support"]].to_numpy(float), radius)])
+        return group[keys].head(1).assign(
+            _modes=[_strongest_modes(group[["x", "y", "support"]].to_numpy(float), radius)]
+        )
 
     small, large = sized.where("NOT _large"), sized.where("_large")
     centres = small.repartition(task_count(spark), *keys).groupBy(*keys).applyInPandas(from_points, schema)
     if not large.isEmpty():
-        centres = centres.unionByName(_climb_in_spark(large, keys, radius, limit).groupBy(*keys).applyInPandas(from_modes, schema))
-    gaps = F.transform("_modes", lambda mode, i: F.struct(F.hypot(mode[0] - F.col("x"), mode[1] - F.col("y")), i.alias("cluster")))
+        centres = centres.unionByName(
+            _climb_in_spark(large, keys, radius, limit).groupBy(*keys).applyInPandas(from_modes, schema)
+        )
+    gaps = F.transform(
+        "_modes", lambda mode, i: F.struct(F.hypot(mode[0] - F.col("x"), mode[1] - F.col("y")), i.alias("cluster"))
+    )
     return sized.join(pin(centres), keys).select(*points.columns, F.array_min(gaps)["cluster"].alias("cluster"))
 
 
@@ -145,7 +155,9 @@ def group_compactness(
         mean, mean_square = (F.sum(qty * F.pow(axis, power)) / F.sum(qty) for power in (1, 2))
         return F.when(F.min(axis) < F.max(axis), mean_square - mean * mean).otherwise(0.0)
 
-    clusters = group_aggregate(clustered, [*keys, "row_qty", "cluster"], size=F.sum(qty), variance=F.greatest(variance("x"), variance("y")))
+    clusters = group_aggregate(
+        clustered, [*keys, "row_qty", "cluster"], size=F.sum(qty), variance=F.greatest(variance("x"), variance("y"))
+    )
     dominant = (F.col("size") >= min_rows) & (F.col("size") / F.col("row_qty") >= min_share)
     compactness = F.when(dominant, F.try_divide(F.lit(radius), F.sqrt("variance"))).otherwise(0.0)
     return dedupe(clusters, keys, [desc("size"), "cluster"]).select(*keys, "row_qty", compactness.alias("compactness"))

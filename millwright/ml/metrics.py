@@ -21,9 +21,10 @@ def confusion_matrix(df: DataFrame, label: str, prediction: str, by: Names = ())
 
 
 def classification_report(confusion: DataFrame, label: str, prediction: str, by: Names = ()) -> DataFrame:
-    """From a confusion matrix, each class's counts, ``class_precision``, ``class_recall`` and ``f1``; 0 where undefined.
+    """From a confusion matrix, each class's counts, ``class_precision``, ``class_recall`` and ``f1``.
 
-    Every row also has the overall ``accuracy`` and the ``mean_recall`` of the classes that truly occur.
+    Undefined figures are 0. Every row also has the overall ``accuracy`` and the ``mean_recall`` of the classes that
+    truly occur.
     """
     qty, nothing = F.col("qty"), F.lit(0).cast("long")
     correct = F.when(F.col(label) == F.col(prediction), qty).otherwise(nothing)
@@ -38,7 +39,9 @@ def classification_report(confusion: DataFrame, label: str, prediction: str, by:
         f1=ratio_or_zero(2 * F.sum("correct_qty"), F.sum("support") + F.sum("predicted_qty")),
     )
     mean_recall = F.avg(F.when(F.col("support") > 0, F.col("class_recall")))
-    return group_transform(classes, by, accuracy=ratio_or_zero(F.sum("correct_qty"), F.sum("support")), mean_recall=mean_recall)
+    return group_transform(
+        classes, by, accuracy=ratio_or_zero(F.sum("correct_qty"), F.sum("support")), mean_recall=mean_recall
+    )
 
 
 def log_loss(probability_of_truth: ColumnLike) -> Column:
@@ -47,7 +50,7 @@ def log_loss(probability_of_truth: ColumnLike) -> Column:
 
 
 def _roc_counts(df: DataFrame, label: str, score: str, by: Names) -> DataFrame:
-    """Per threshold, where both classes occur: its own ``ones`` and ``zeros``, those at or above it, and all of them."""
+    """Per threshold, where both classes occur: its ``ones`` and ``zeros``, those from it up, and their totals."""
     rows = df.where(present(score)).withColumn("threshold", F.col(score))
     classes = {"ones": F.count_if(F.col(label) == 1), "zeros": F.count_if(F.col(label) == 0)}
     blocks = Blocks.of(pin(group_aggregate(rows, [*as_list(by), "threshold"], **classes)), by, desc("threshold")).add(
@@ -69,17 +72,19 @@ def roc_area(df: DataFrame, label: str, score: str, by: Names = ()) -> DataFrame
 
 
 def roc(df: DataFrame, label: str, score: str, by: Names = ()) -> DataFrame:
-    """The ROC curve of a 0/1 label: ``tpr`` and ``fpr`` at each ``threshold`` and the ``auc``, where both classes occur.
+    """The ROC curve of a 0/1 label: ``tpr`` and ``fpr`` at each ``threshold`` and the ``auc``.
 
-    ``is_cutoff`` marks the threshold at which sensitivity is closest to specificity, in exact arithmetic, ties going to
-    the highest.
+    Both classes must occur. ``is_cutoff`` marks the threshold at which sensitivity is closest to specificity, in exact
+    arithmetic, ties going to the highest.
     """
     tp, fp, positives, negatives = map(F.col, ("tp", "fp", "positives", "negatives"))
     imbalance = F.abs(tp.cast("decimal(16,0)") * negatives - (negatives - fp).cast("decimal(16,0)") * positives)
     best = F.max(F.struct(-imbalance, "threshold"))["threshold"]
     curve = group_transform(pin(_roc_counts(df, label, score, by)), by, auc=_area(), _cutoff=best)
     is_cutoff = (F.col("threshold") == F.col("_cutoff")).alias("is_cutoff")
-    return curve.select(*as_list(by), "threshold", (tp / positives).alias("tpr"), (fp / negatives).alias("fpr"), "auc", is_cutoff)
+    return curve.select(
+        *as_list(by), "threshold", (tp / positives).alias("tpr"), (fp / negatives).alias("fpr"), "auc", is_cutoff
+    )
 
 
 def optimal_cutoff(df: DataFrame, label: str, score: str, by: Names = ()) -> DataFrame:
@@ -108,7 +113,11 @@ def regression_metrics(df: DataFrame, label: str, prediction: ColumnLike, by: Na
     )
     if not worst:
         return figures
-    return attach(figures, group_aggregate(top_k_per_group(rows, by, desc("_error"), worst, "_row"), by, worst_mae=F.avg(error)), by)
+    return attach(
+        figures,
+        group_aggregate(top_k_per_group(rows, by, desc("_error"), worst, "_row"), by, worst_mae=F.avg(error)),
+        by,
+    )
 
 
 def adjusted_rand(df: DataFrame, cluster: str, truth: str, by: Names = ()) -> DataFrame:
@@ -117,10 +126,16 @@ def adjusted_rand(df: DataFrame, cluster: str, truth: str, by: Names = ()) -> Da
     cells = df.where(present(cluster, truth)).groupBy(*keys, cluster, truth).count()
     sets = [[*keys, *kept] for kept in ([cluster, truth], [cluster], [truth], [])]
     size = F.sum("count").cast("double")
-    pairs = cells.groupingSets(sets, *keys, cluster, truth).agg(F.grouping_id().alias("level"), (size * (size - 1) / 2).alias("pairs"))
+    pairs = cells.groupingSets(sets, *keys, cluster, truth).agg(
+        F.grouping_id().alias("level"), (size * (size - 1) / 2).alias("pairs")
+    )
     both, clustered, true, every = (F.sum(F.when(F.col("level") == level, F.col("pairs"))) for level in range(4))
     by_chance = F.try_divide(clustered * true, every)
-    return group_aggregate(pairs, keys, adjusted_rand=F.coalesce(F.try_divide(both - by_chance, (clustered + true) / 2 - by_chance), F.lit(1.0)))
+    return group_aggregate(
+        pairs,
+        keys,
+        adjusted_rand=F.coalesce(F.try_divide(both - by_chance, (clustered + true) / 2 - by_chance), F.lit(1.0)),
+    )
 
 
 def cluster_quality(df: DataFrame, vector: str, cluster: str, truth: str | None = None, by: Names = ()) -> DataFrame:
@@ -130,7 +145,9 @@ def cluster_quality(df: DataFrame, vector: str, cluster: str, truth: str | None
     """
     keys = as_list(by)
     entries = df.select(*keys, cluster, F.posexplode(vector).alias("at", "value"))
-    axes = group_aggregate(entries, [*keys, cluster, "at"], size=F.count("*"), mean=F.avg("value"), variance=F.var_pop("value"))
+    axes = group_aggregate(
+        entries, [*keys, cluster, "at"], size=F.count("*"), mean=F.avg("value"), variance=F.var_pop("value")
+    )
     centre = F.sort_array(F.collect_list(F.struct("at", "mean")))["mean"]
     clusters = group_aggregate(axes, [*keys, cluster], size=F.max("size"), centre=centre, variance=F.sum("variance"))
     listed = F.collect_list(F.struct(F.col(cluster).alias("id"), "size", "centre", "variance"))
@@ -139,9 +156,14 @@ def cluster_quality(df: DataFrame, vector: str, cluster: str, truth: str | None
     def reach(c: Column) -> Column:
         mean_square = squared_distance(vector, c["centre"]) + c["variance"]
         own = c["id"] == F.col(cluster)
-        return F.struct(F.when(own, F.try_divide(mean_square * c["size"], c["size"] - 1)).alias("own"), F.when(~own, mean_square).alias("other"))
+        return F.struct(
+            F.when(own, F.try_divide(mean_square * c["size"], c["size"] - 1)).alias("own"),
+            F.when(~own, mean_square).alias("other"),
+        )
 
     a, b = F.array_min("_reach.own"), F.array_min("_reach.other")
     rows = attach(df, summary, keys).withColumn("_reach", F.transform("_clusters", reach))
-    scores = group_aggregate(rows, keys, wcss=F.max("wcss"), silhouette_sq=F.avg(ratio_or_zero(b - a, F.greatest(a, b))))
+    scores = group_aggregate(
+        rows, keys, wcss=F.max("wcss"), silhouette_sq=F.avg(ratio_or_zero(b - a, F.greatest(a, b)))
+    )
     return attach(scores, adjusted_rand(df, cluster, truth, keys), keys) if truth else scores

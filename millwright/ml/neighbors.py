@@ -17,13 +17,19 @@ def knn_predict(
     ``regression``. A row is never its own neighbour, and rows without a label are nobody's.
     """
     labelled = train.where(present(label))
-    found = nearest_neighbors(queries, labelled, key, vector, k).join(labelled.select(key, label).toDF("neighbor", "label"), "neighbor")
-    nearest = found.groupBy(key).agg(F.sort_array(F.collect_list(F.struct("position", "neighbor", "distance", "label"))).alias("nearest"))
+    found = nearest_neighbors(queries, labelled, key, vector, k).join(
+        labelled.select(key, label).toDF("neighbor", "label"), "neighbor"
+    )
+    nearest = found.groupBy(key).agg(
+        F.sort_array(F.collect_list(F.struct("position", "neighbor", "distance", "label"))).alias("nearest")
+    )
     labels, count = F.col("nearest.label"), F.size("nearest")
     if regression:
         verdict = [(array_sum(labels) / count).alias("predicted")]
     else:
-        tallies = F.transform(labels, lambda own: F.struct(F.size(F.array_remove(labels, own)).alias("against"), own.alias("label")))
+        tallies = F.transform(
+            labels, lambda own: F.struct(F.size(F.array_remove(labels, own)).alias("against"), own.alias("label"))
+        )
         winner = F.array_min(tallies)
         verdict = [winner["label"].alias("predicted"), (count - winner["against"]).alias("votes")]
     mean_distance = (array_sum("nearest.distance") / count).alias("mean_distance")

@@ -27,10 +27,10 @@ def _long_form(df: DataFrame, features: Sequence[str], label: str) -> DataFrame:
 
 
 def select_univariate(df: DataFrame, features: Sequence[str], label: str, k: int, score: str = "f_stat") -> DataFrame:
-    """Score each complete ``feature`` against a class, give it a ``position`` by ``score`` and mark ``k`` as ``selected``.
+    """Score each complete ``feature`` against a class, with a ``position``; the first ``k`` are ``selected``.
 
-    The scores are the ANOVA ``f_stat`` with its ``f_p``, and ``chi2``, which treats values as counts and is null for a
-    feature with a negative value.
+    ``score`` picks the one to rank by: the ANOVA ``f_stat`` with its ``f_p``, or ``chi2``, which treats values as
+    counts and is null for a feature with a negative value.
     """
     n, mean, overall = F.col("n"), F.col("mean"), F.col("overall")
     figures = {"n": F.count("*"), "mean": F.avg("value"), "variance": F.var_pop("value"), "low": F.min("value")}
@@ -44,7 +44,9 @@ def select_univariate(df: DataFrame, features: Sequence[str], label: str, k: int
         dof_between=groups - 1,
         dof_within=F.sum(n - 1),
     )
-    every = local_frame(df.sparkSession, [(name,) for name in features], "feature string").join(scores, "feature", "left")
+    every = local_frame(df.sparkSession, [(name,) for name in features], "feature string").join(
+        scores, "feature", "left"
+    )
     ranked = top_k_per_group(every, (), [desc(score), "feature"], len(features))
     f_p = f_p_value("f_stat", "dof_between", "dof_within").alias("f_p")
     return ranked.select("feature", "f_stat", f_p, "chi2", "position", (F.col("position") <= k).alias("selected"))
@@ -53,12 +55,14 @@ def select_univariate(df: DataFrame, features: Sequence[str], label: str, k: int
 def eliminate_features(df: DataFrame, features: Sequence[str], label: str, keep: int, c: float = 1.0) -> DataFrame:
     """Drop the weakest standardized feature of a logistic regression and refit, until ``keep`` remain.
 
-    ``ranking`` is 1 for those and highest for the first dropped; ``coef`` is from the last fit that held the ``feature``.
-    There are no rows unless the 0/1 label takes both values.
+    ``ranking`` is 1 for those and highest for the first dropped; ``coef`` is from the last fit that held the
+    ``feature``. There are no rows unless the 0/1 label takes both values.
     """
     found, results = table_moments(df, [*features, label]), []
     if 0 < (rate := found.mean[-1]) < 1:
-        standard = {name: (F.col(name) - float(m)) * float(s) for name, m, s in zip(features, found.mean, found.inverse_std)}
+        standard = {
+            name: (F.col(name) - float(m)) * float(s) for name, m, s in zip(features, found.mean, found.inverse_std)
+        }
         remaining, model = list(features), LinearModel(math.log(rate / (1 - rate)), np.zeros(len(features)))
         while True:
             model = logistic_newton(df, [standard[name] for name in remaining], label, c, start=model)
@@ -71,15 +75,21 @@ def eliminate_features(df: DataFrame, features: Sequence[str], label: str, keep:
     return local_frame(df.sparkSession, results, "feature string, ranking int, coef double")
 
 
-def select_by_model(df: DataFrame, features: Sequence[str], label: str, trees: Estimator, k: int | None = None) -> DataFrame:
+def select_by_model(
+    df: DataFrame, features: Sequence[str], label: str, trees: Estimator, k: int | None = None
+) -> DataFrame:
     """Each ``feature``'s ``importance`` to a tree model; the best ``k``, or all from the mean up, are ``selected``."""
     importances = trees.fit(with_features(df, features, label)).featureImportances.toArray()
     cut = importances.mean() if k is None else np.sort(importances)[-k]
-    return local_frame(df.sparkSession, zip(features, importances, importances >= cut), "feature string, importance double, selected boolean")
+    return local_frame(
+        df.sparkSession,
+        zip(features, importances, importances >= cut),
+        "feature string, importance double, selected boolean",
+    )
 
 
 def split_scores(df: DataFrame, features: Sequence[str], target: str) -> DataFrame:
-    """Each complete ``feature``'s best ``threshold`` for a regression tree, with its ``score``, ``n_left`` and ``n_right``.
+    """Each complete ``feature``'s best ``threshold`` for a tree, with its ``score``, ``n_left`` and ``n_right``.
 
     The score is the size-weighted population deviation of the target on both sides. Every value but the largest is
     tried, from running sums over the different values; ties go to the smallest.
@@ -91,7 +101,10 @@ def split_scores(df: DataFrame, features: Sequence[str], target: str) -> DataFra
     left = {f"left_{part}": Running("sum", part) for part in parts}
     onward = {f"right_{part}": Running("sum", part, Reach.ONWARD) for part in parts}
     sides = Blocks.of(values, "feature", "value").add(**left, **onward).frame()
-    sides = sides.withColumns({f"right_{part}": F.col(f"right_{part}") - F.col(part) for part in parts}).where("right_qty > 0")
+    sides = (
+        sides.withColumns({f"right_{part}": F.col(f"right_{part}") - F.col(part) for part in parts})
+        .where("right_qty > 0")
+    )
 
     def weighted_deviation(side: str):
         qty, total, squares = (F.col(f"{side}_{part}") for part in parts)

@@ -24,7 +24,12 @@ MAX_VOCABULARY = 1 << 18
 
 
 def count_vectorize(
-    train: DataFrame, tokens: str, size: int = MAX_VOCABULARY, min_count: int = 1, binary: bool = False, output: str = "features"
+    train: DataFrame,
+    tokens: str,
+    size: int = MAX_VOCABULARY,
+    min_count: int = 1,
+    binary: bool = False,
+    output: str = "features",
 ) -> CountVectorizerModel:
     """A bag of words over the ``size`` commonest training tokens, ties going to the first in code point order."""
     counts = word_count(train, tokens).where(F.col("occurrences") >= min_count)
@@ -56,7 +61,10 @@ class TermBayes:
     def fit(cls, weights: DataFrame, examples: DataFrame, key: str, label: str, smoothing: float = 1.0) -> "TermBayes":
         """Learn from rows of ``key``, ``term`` and ``weight``, and ``examples`` that each count ``copies`` times."""
         sizes = dict(examples.groupBy(label).sum("copies").collect())
-        masses = {f"mass_{c}": F.sum(F.when(F.col(label) == c, F.col("weight") * F.col("copies")).otherwise(0)) + smoothing for c in (0, 1)}
+        masses = {
+            f"mass_{c}": F.sum(F.when(F.col(label) == c, F.col("weight") * F.col("copies")).otherwise(0)) + smoothing
+            for c in (0, 1)
+        }
         terms = pin(group_aggregate(weights.join(examples, key), "term", **masses))
         total_0, total_1 = terms.agg(*map(F.sum, masses)).first()
         log_odds = F.log(F.col("mass_1") / F.lit(total_1)) - F.log(F.col("mass_0") / F.lit(total_0))
@@ -64,7 +72,9 @@ class TermBayes:
 
     def score(self, df: DataFrame, weights: DataFrame, key: str) -> DataFrame:
         """Add each row's ``probability`` of class 1. Terms that were not learned play no role."""
-        sums = group_aggregate(weights.join(self.evidence, "term"), key, _odds=F.sum(F.col("weight") * F.col("log_odds")))
+        sums = group_aggregate(
+            weights.join(self.evidence, "term"), key, _odds=F.sum(F.col("weight") * F.col("log_odds"))
+        )
         probability = 1 / (1 + F.exp(-self.prior_log_odds - F.zeroifnull("_odds")))
         return df.join(sums, key, "left").withColumn("probability", probability).drop("_odds")
 
@@ -75,7 +85,14 @@ class TermBayes:
 
 
 def classify_multilabel(
-    train: DataFrame, df: DataFrame, key: str, tokens: str, labels: Sequence[str], vocabulary: int = 20_000, c: float = 1.0, steps: int = 20
+    train: DataFrame,
+    df: DataFrame,
+    key: str,
+    tokens: str,
+    labels: Sequence[str],
+    vocabulary: int = 20_000,
+    c: float = 1.0,
+    steps: int = 20,
 ) -> DataFrame:
     """Add ``<label>_margin`` for each 0/1 label, from linear support vector classifiers on shared TF-IDF features."""
     vectorizer = tfidf_vectorize(train, tokens, vocabulary)
@@ -102,10 +119,16 @@ def cluster_texts(df: DataFrame, key: str, tokens: str, k: int, seed: int = 0) -
         assigned = KMeans(k=k, seed=seed, maxIter=50, tol=1e-3, predictionCol="cluster").fit(rows).transform(rows)
     members = pin(assigned.select(key, "cluster"))
     entries = pin(tfidf(df, key, tokens).select(key, "term", "weight").join(members, key))
-    sums = group_aggregate(entries, ["cluster", "term"], total=F.sum("weight")).join(members.groupBy("cluster").count(), "cluster")
+    sums = group_aggregate(entries, ["cluster", "term"], total=F.sum("weight")).join(
+        members.groupBy("cluster").count(), "cluster"
+    )
     means = pin(sums.select("cluster", "term", (F.col("total") / F.col("count")).alias("mean_weight")))
     weight, mean = F.col("weight"), F.col("mean_weight")
-    overlaps = group_aggregate(entries.join(means, ["cluster", "term"]), [key, "cluster"], _own=F.sum(weight * (weight - 2 * mean)))
+    overlaps = group_aggregate(
+        entries.join(means, ["cluster", "term"]), [key, "cluster"], _own=F.sum(weight * (weight - 2 * mean))
+    )
     square = F.col("_own") + F.col("_length")
     distances = overlaps.join(group_aggregate(means, "cluster", _length=F.sum(mean * mean)), "cluster")
-    return distances.select(key, "cluster", F.when(square > 1e-13, F.sqrt(square)).otherwise(0.0).alias("distance")), means
+    return (
+        distances.select(key, "cluster", F.when(square > 1e-13, F.sqrt(square)).otherwise(0.0).alias("distance")), means
+    )

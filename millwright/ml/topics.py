@@ -36,7 +36,9 @@ def _top_terms(df: DataFrame, topics: np.ndarray, vocabulary: Sequence[str], cou
     return local_frame(df.sparkSession, rows, "topic int, position int, term string, weight double")
 
 
-def topics_lda(df: DataFrame, key: str, tokens: str, k: int, terms: int = 20, vocabulary: int = 50_000, seed: int = 0) -> DataFrame:
+def topics_lda(
+    df: DataFrame, key: str, tokens: str, k: int, terms: int = 20, vocabulary: int = 50_000, seed: int = 0
+) -> DataFrame:
     """Latent Dirichlet allocation by online variational Bayes. A weight is the term's probability in its topic."""
     counter, topics = count_vectorize(df, tokens, vocabulary), np.zeros((0, 0))
     if count := df.count():
@@ -64,7 +66,14 @@ def _factor_sums(batch: pa.RecordBatch, topics: np.ndarray) -> np.ndarray:
 
 
 def topics_nmf(
-    df: DataFrame, key: str, tokens: str, k: int, terms: int = 20, vocabulary: int = 50_000, max_steps: int = 30, seed: int = 0
+    df: DataFrame,
+    key: str,
+    tokens: str,
+    k: int,
+    terms: int = 20,
+    vocabulary: int = 50_000,
+    max_steps: int = 30,
+    seed: int = 0,
 ) -> DataFrame:
     """Non-negative factors of the TF-IDF matrix, by alternating least squares. Each topic has length 1.
 
@@ -87,21 +96,34 @@ def topics_nmf(
 
 
 def word2vec(
-    df: DataFrame, key: str, tokens: str, size: int = 50, window: int = 5, min_count: int = 5, vocabulary: int = 500_000, seed: int = 0
+    df: DataFrame,
+    key: str,
+    tokens: str,
+    size: int = 50,
+    window: int = 5,
+    min_count: int = 5,
+    vocabulary: int = 500_000,
+    seed: int = 0,
 ) -> DataFrame:
     """Skip-gram vectors of length 1, as rows of ``word`` and ``vector``.
 
     MLlib keeps all vectors in memory, so ``min_count`` is raised as far as needed to stay within ``vocabulary`` words.
     """
-    leading = top_k(word_count(df, tokens).where(F.col("occurrences") >= min_count), desc("occurrences"), vocabulary + 1)
+    leading = top_k(
+        word_count(df, tokens).where(F.col("occurrences") >= min_count), desc("occurrences"), vocabulary + 1
+    )
     words, rarest, uses = leading.agg(F.count("*"), F.min("occurrences"), F.sum("occurrences")).first()
     if words < 2:
         return local_frame(df.sparkSession, [], "word string, vector array<double>")
     tasks = min(math.ceil(uses / _TOKENS_PER_EMBEDDING_TASK), task_count(df.sparkSession))
     threshold = rarest + 1 if words > vocabulary else min_count
-    trainer = Word2Vec(inputCol=tokens, vectorSize=size, windowSize=window, minCount=threshold, numPartitions=tasks, seed=seed)
+    trainer = Word2Vec(
+        inputCol=tokens, vectorSize=size, windowSize=window, minCount=threshold, numPartitions=tasks, seed=seed
+    )
     vectors = trainer.fit(training_layout(df.select(key, tokens), key)).getVectors()
-    return vectors.withColumn("vector", vector_to_array("vector")).select("word", normalize_rows("vector").alias("vector"))
+    return vectors.withColumn("vector", vector_to_array("vector")).select(
+        "word", normalize_rows("vector").alias("vector")
+    )
 
 
 def analogies(vectors: DataFrame, questions: Sequence[tuple[str, str, str]], k: int = 1) -> DataFrame:
@@ -111,5 +133,7 @@ def analogies(vectors: DataFrame, questions: Sequence[tuple[str, str, str]], k:
         asked = asked.join(vectors.toDF(role, f"vector_{role}"), role)
     target = F.zip_with(F.zip_with("vector_b", "vector_a", lambda b, a: b - a), "vector_c", lambda step, c: step + c)
     answers = join_cross(vectors, asked.select("a", "b", "c", normalize_rows(target).alias("target")))
-    scored = answers.where("word NOT IN (a, b, c)").select("a", "b", "c", "word", dot("vector", "target").alias("similarity"))
+    scored = answers.where("word NOT IN (a, b, c)").select(
+        "a", "b", "c", "word", dot("vector", "target").alias("similarity")
+    )
     return top_k_per_group(scored, ["a", "b", "c"], [desc("similarity"), "word"], k)

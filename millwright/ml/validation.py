@@ -22,7 +22,14 @@ from millwright.runtime import concurrently, local_frame
 def out_of_fold(df: DataFrame, models: Mapping[str, Estimator], folds: int) -> DataFrame:
     """Add, under each model's name, its ``score`` and ``prediction`` after training on the other ``fold``s only."""
     fits = list(product(models, range(folds)))
-    fitted = dict(zip(fits, concurrently(df.sparkSession, lambda fit: models[fit[0]].copy().fit(df.where(F.col("fold") != fit[1])), fits)))
+    fitted = dict(
+        zip(
+            fits,
+            concurrently(
+                df.sparkSession, lambda fit: models[fit[0]].copy().fit(df.where(F.col("fold") != fit[1])), fits
+            ),
+        )
+    )
 
     def held_out(fold: int) -> DataFrame:
         rows = df.where(F.col("fold") == fold)
@@ -36,7 +43,9 @@ def out_of_fold(df: DataFrame, models: Mapping[str, Estimator], folds: int) -> D
 def cross_validate(df: DataFrame, models: Mapping[str, Estimator], folds: int) -> DataFrame:
     """``out_of_fold`` in long form: one row per input row and ``model``, with its ``score`` and ``prediction``."""
     kept = [name for name in df.columns if name != "features"]
-    return out_of_fold(df, models, folds).unpivot(kept, list(models), "model", "result").select("model", *kept, "result.*")
+    return (
+        out_of_fold(df, models, folds).unpivot(kept, list(models), "model", "result").select("model", *kept, "result.*")
+    )
 
 
 class Search(NamedTuple):

@@ -72,7 +72,7 @@ def value_counts(df: DataFrame, column: str, dropna: bool = True) -> DataFrame:
 
 
 def describe(df: DataFrame, columns: Names, by: Names = (), percentiles: Sequence[int] = (25, 50, 75)) -> DataFrame:
-    """Per group and ``column_name``: ``n``, ``mean``, ``std``, ``min``, ``max`` and exact percentiles such as ``p25``."""
+    """Per group and ``column_name``: ``n``, ``mean``, ``std``, ``min``, ``max`` and exact ``p25`` and so on."""
     names, keys = as_list(columns), [*as_list(by), "column_name"]
     numeric = df.select(*as_list(by), *[F.col(name).cast("double") for name in names])
     long = numeric.unpivot(as_list(by), names, "column_name", "value")
@@ -118,14 +118,17 @@ def group_nth(df: DataFrame, by: Names, order_by: Order, positions: Sequence[int
 def top_n_share(df: DataFrame, by: Names, value: str, n: int) -> DataFrame:
     """Each group's ``total``, the ``top_total`` of its ``n`` largest values, and their ratio ``top_share``."""
     largest = top_k_per_group(df.select(*as_list(by), value), by, desc(value), n)
-    totals = attach(group_aggregate(df, by, total=F.sum(value)), group_aggregate(largest, by, top_total=F.sum(value)), by)
+    totals = attach(
+        group_aggregate(df, by, total=F.sum(value)), group_aggregate(largest, by, top_total=F.sum(value)), by
+    )
     return totals.withColumn("top_share", F.try_divide("top_total", "total"))
 
 
 def row_aggregate(df: DataFrame, columns: Sequence[str], function: str) -> DataFrame:
     """Work across the columns of each row, skipping nulls.
 
-    ``sum``, ``mean``, ``min`` and ``max`` add a column ``row_<function>``. ``cumsum`` and ``percent`` replace the columns.
+    ``sum``, ``mean``, ``min`` and ``max`` add a column ``row_<function>``. ``cumsum`` and ``percent`` replace the
+    columns.
     """
     values = [F.zeroifnull(name) for name in columns]
     if function == "cumsum":

@@ -198,7 +198,7 @@ def _place(df: DataFrame, by: list[str], order: list[SortKey]) -> Column:
 
 
 def _sample_cuts(places: DataFrame) -> list[dict[str, str]]:
-    """The sorted places, as text, of the rows that end a block. The sample's size is set by the cluster, not the data."""
+    """The sorted places, as text, of the rows that end a block. The sample does not grow with the data."""
     spark, total = places.sparkSession, places.count()
     most_blocks = min(_BLOCKS_PER_TASK * task_count(spark), MAX_BLOCKS)
     block_rows = max(setting(spark, "minBlockRows", 32_768), math.ceil(total / most_blocks))
@@ -220,8 +220,12 @@ def _with_block_number(df: DataFrame, place: Column, cuts: list[dict[str, str]])
     rows = df.withColumn("_place", place)
     place_type = rows.schema["_place"].dataType
     as_text = ", ".join(f"{name}: string" for name in place_type.names)
-    bounds, passed = array_literal(cuts, f"struct<{as_text}>").cast(f"array<{place_type.simpleString()}>"), F.col(_BLOCK)
-    rows = rows.withColumns({_GROUP: F.expr(f"IF(_place.group IN ({cut_groups}), _place.group, NULL)"), _BLOCK: F.lit(0)})
+    bounds, passed = (
+        array_literal(cuts, f"struct<{as_text}>").cast(f"array<{place_type.simpleString()}>"), F.col(_BLOCK)
+    )
+    rows = rows.withColumns(
+        {_GROUP: F.expr(f"IF(_place.group IN ({cut_groups}), _place.group, NULL)"), _BLOCK: F.lit(0)}
+    )
     for step in (1 << bit for bit in reversed(range(len(cuts).bit_length()))):
         is_past = present(_GROUP) & (F.col("_place") > F.get(bounds, passed + (step - 1)))
         rows = rows.withColumn(_BLOCK, F.when(is_past, passed + step).otherwise(passed))

@@ -34,7 +34,9 @@ def find_duplicates(df: DataFrame, keys: Names, order_by: Order | None = None) -
     return row_number(df, keys, order_by, "_row").withColumn("is_duplicate", F.col("_row") > 1).drop("_row")
 
 
-def zero_repeated_amounts(df: DataFrame, key: Names, order_by: Order, amounts: Names, name: str = "row_num") -> DataFrame:
+def zero_repeated_amounts(
+    df: DataFrame, key: Names, order_by: Order, amounts: Names, name: str = "row_num"
+) -> DataFrame:
     """Number a header's detail rows and keep its amounts on the first only, so that sums count them once."""
     first = F.col(name) == 1
     kept = {amount: F.when(first, F.col(amount)).otherwise(0) for amount in as_list(amounts)}
@@ -58,7 +60,9 @@ def commonest(df: DataFrame, column: str, by: Names = (), name: str = "mode") ->
     return dedupe(counts, keys, [desc("count"), column]).select(*keys, F.col(column).alias(name))
 
 
-def fill_nulls(df: DataFrame, values: Mapping[str, object] | None = None, by: Names = (), **strategies: str) -> DataFrame:
+def fill_nulls(
+    df: DataFrame, values: Mapping[str, object] | None = None, by: Names = (), **strategies: str
+) -> DataFrame:
     """Fill columns with constant ``values``, or with their group's ``mean``, ``median`` or ``mode``."""
     statistics = {
         "mean": lambda column: df.groupBy(*as_list(by)).agg(F.avg(column).alias("_fill")),
@@ -148,4 +152,6 @@ def collapse_rare(
         return df.withColumn(column, F.when(~value.isin(list(keep)), other).otherwise(value))
     counts = (df if counted_on is None else counted_on).groupBy(column).agg(F.count("*").alias("_seen"))
     marked = attach(df, pin(counts.where(F.col("_seen") >= min_count)), column)
-    return marked.withColumn(column, F.when(value.isNotNull() & F.isnull("_seen"), other).otherwise(value)).drop("_seen")
+    return (
+        marked.withColumn(column, F.when(value.isNotNull() & F.isnull("_seen"), other).otherwise(value)).drop("_seen")
+    )

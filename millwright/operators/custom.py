@@ -27,7 +27,9 @@ def apply_vectorized(columns: Iterable[ColumnLike], function: Callable[..., pd.S
     return F.pandas_udf(run, dtype)(*as_list(columns))
 
 
-def map_partitions(df: DataFrame, function: Callable[[pd.DataFrame], pd.DataFrame], schema: StructType | str) -> DataFrame:
+def map_partitions(
+    df: DataFrame, function: Callable[[pd.DataFrame], pd.DataFrame], schema: StructType | str
+) -> DataFrame:
     """Call a function on each batch of rows, as a pandas frame."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

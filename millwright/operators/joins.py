@@ -61,7 +61,9 @@ def join_cross(df: DataFrame, *domains: DataFrame) -> DataFrame:
     for domain in domains:
         members = F.collect_list(F.struct(*map(quoted, domain.columns)))
         too_many = F.raise_error(f"A domain has more than {MAX_DOMAIN_ROWS} rows.")
-        checked = domain.limit(MAX_DOMAIN_ROWS + 1).agg(F.when(F.count("*") > MAX_DOMAIN_ROWS, too_many).otherwise(members))
+        checked = domain.limit(MAX_DOMAIN_ROWS + 1).agg(
+            F.when(F.count("*") > MAX_DOMAIN_ROWS, too_many).otherwise(members)
+        )
         df = df.withColumn("_domain", checked.scalar()).select("*", F.inline("_domain")).drop("_domain")
     return df
 
@@ -100,10 +102,14 @@ def aligned_arithmetic(
         return F.coalesce(F.col(name), F.lit(fill))
 
     shared = [name for name in a.columns if name in b.columns and name not in keys]
-    return join_full(a, b, keys).select(*keys, *[op(side(f"{name}_x"), side(f"{name}_y")).alias(name) for name in shared])
+    return join_full(a, b, keys).select(
+        *keys, *[op(side(f"{name}_x"), side(f"{name}_y")).alias(name) for name in shared]
+    )
 
 
-def asof_grid(df: DataFrame, ts: str, by: Names, step: str | timedelta, tie_break: Names = (), carry: bool = True) -> DataFrame:
+def asof_grid(
+    df: DataFrame, ts: str, by: Names, step: str | timedelta, tie_break: Names = (), carry: bool = True
+) -> DataFrame:
     """For every ``tick`` of a regular grid within a group's time span, the latest row at or before it.
 
     Among rows of equal time the greatest ``tie_break`` wins. Without ``carry``, only a row exactly on the tick counts.

@@ -7,11 +7,11 @@ from millwright.columns import Names, as_list, quoted
 
 
 def attach(df: DataFrame, figures: DataFrame, by: Names = (), how: str = "left") -> DataFrame:
-    """Add the columns of ``figures``, which has one row per group, to the rows of ``df``. Null is a group like any other.
+    """Add the columns of ``figures``, which has one row per group, to the rows of ``df``.
 
     This is how the library avoids whole-group windows: the figures come from an aggregation that combines on the map
-    side, and Spark either broadcasts them or splits a hot key of the join. Without ``by`` they are a single row,
-    passed as a scalar subquery.
+    side, and Spark either broadcasts them or splits a hot key of the join. Null is a group like any other. Without
+    ``by`` the figures are a single row, passed as a scalar subquery.
     """
     keys = as_list(by)
     if not keys:

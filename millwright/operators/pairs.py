@@ -14,10 +14,10 @@ from millwright.runtime import pin, setting, task_count
 
 
 def co_occurring(df: DataFrame, key: Names, item: str, tile_size: int | None = None) -> DataFrame:
-    """Rows of ``key`` and two structs ``a`` and ``b`` of the other columns, once per pair, with ``a``'s item the smaller.
+    """Rows of ``key`` and two structs ``a`` and ``b`` of the other columns, once per pair.
 
-    Items must be unique within a key. Aggregate the result at once, so that pairs are combined in the task that makes
-    them and never shuffled one by one.
+    Items must be unique within a key, and ``a``'s is the smaller. Aggregate the result at once, so that pairs are
+    combined in the task that makes them and never shuffled one by one.
 
     A self-join would make all pairs of a hot key in one task. Here a key with many items is cut into tiles of about
     ``tile_size``, and the pairs of tiles are dealt out over the cluster. Nothing is capped or left out.
@@ -73,8 +73,12 @@ def cogroup_in_tiles(
             .repartition(task_count(left.sparkSession), *keys, "_left_shard", "_right_shard")
         )
 
-    shards = pin(shard_counts(left, tile_rows[0], "_left_shard").join(shard_counts(right, tile_rows[1], "_right_shard"), keys))
+    shards = pin(
+        shard_counts(left, tile_rows[0], "_left_shard").join(shard_counts(right, tile_rows[1], "_right_shard"), keys)
+    )
     sides = tiled(left, "_left_shard", "_right_shard"), tiled(right, "_right_shard", "_left_shard")
     left_tiles, right_tiles = (side.toDF(*side.columns).groupBy(*keys, "_left_shard", "_right_shard") for side in sides)
     nothing = to_arrow_schema(StructType.fromDDL(schema) if isinstance(schema, str) else schema).empty_table()
-    return left_tiles.cogroup(right_tiles).applyInArrow(lambda a, b: work(a, b) if len(a) and len(b) else nothing, schema)
+    return left_tiles.cogroup(right_tiles).applyInArrow(
+        lambda a, b: work(a, b) if len(a) and len(b) else nothing, schema
+    )

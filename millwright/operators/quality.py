@@ -133,4 +133,6 @@ def expect(df: DataFrame, rules: Mapping[str, RowRule | KeyRule]) -> DataFrame:
 def check_keys(df: DataFrame, key: Names, parents: Mapping[str, DataFrame] | None = None) -> DataFrame:
     """The usual tests of a warehouse table: its key is filled and unique, and each foreign key is in its parent."""
     rules = {f"{column}_not_null": not_null(column) for column in as_list(key)} | {"key_unique": unique(key)}
-    return expect(df, rules | {f"{column}_known": references(column, parent) for column, parent in (parents or {}).items()})
+    return expect(
+        df, rules | {f"{column}_known": references(column, parent) for column, parent in (parents or {}).items()}
+    )

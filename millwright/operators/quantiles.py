@@ -44,7 +44,9 @@ def quantile_columns(df: DataFrame, column: str, by: Names = (), **probs: float)
     return quantiles(df, column, list(probs.values()), by).groupBy(*as_list(by)).agg(*picked)
 
 
-def select_quantile(df: DataFrame, column: ColumnLike, prob: float, near: tuple[float, float] | None = None) -> float | None:
+def select_quantile(
+    df: DataFrame, column: ColumnLike, prob: float, near: tuple[float, float] | None = None
+) -> float | None:
     """One exact quantile of a whole column, as a number, found without sorting or shuffling the rows.
 
     A sketch brackets the wanted rank, which narrows the candidates about 150 times per pass, until few enough

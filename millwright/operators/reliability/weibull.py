@@ -60,7 +60,7 @@ def adjusted_ranks(df: DataFrame, time: str, failed: str, by: Names, tie_break:
 def weibull_rank_regression(
     df: DataFrame, time: str, failed: str, by: Names, tie_break: Order, min_failure_times: int = 3
 ) -> DataFrame:
-    """Each group's ``units``, ``failures``, ``shape``, ``scale`` and ``r2``, by regressing log age on the plot's axis."""
+    """Each group's ``units``, ``failures``, ``shape``, ``scale`` and ``r2``, by regressing log age on rank."""
     points = adjusted_ranks(df, time, failed, by, tie_break).where(failed)
     x, y = F.log(-F.log1p(-F.col("median_rank"))), F.log(time)
     fits = group_aggregate(
@@ -90,7 +90,9 @@ def weibull_mle(df: DataFrame, time: str, failed: str, by: Names = (), min_failu
     to the group's greatest, so that their powers cannot overflow.
     """
     keys = as_list(by)
-    ages = pin(group_aggregate(df.where(F.col(time) > 0), [*keys, time], _units=F.count("*"), _failed=F.count_if(failed)))
+    ages = pin(
+        group_aggregate(df.where(F.col(time) > 0), [*keys, time], _units=F.count("*"), _failed=F.count_if(failed))
+    )
     groups = group_aggregate(
         ages,
         keys,
@@ -122,7 +124,9 @@ def _fit_age_counts(ages: np.ndarray, units: np.ndarray, mean_log_failure: float
     log_ages, shape = np.log(ages / oldest), 1.0
     for _ in range(_MAX_STEPS):
         power = units * np.exp(shape * log_ages)
-        step = _newton_step(shape, mean_log_failure - math.log(oldest), power.sum(), power @ log_ages, power @ log_ages**2)
+        step = _newton_step(
+            shape, mean_log_failure - math.log(oldest), power.sum(), power @ log_ages, power @ log_ages**2
+        )
         if abs(step - shape) <= _TOLERANCE * shape:
             return shape, oldest * (power.sum() / failures) ** (1 / shape)
         shape = min(max(step, shape / 4), shape * 4)
@@ -134,9 +138,9 @@ def fleet_weibull_mle(
 ) -> DataFrame:
     """``weibull_mle`` for many failure modes that all threaten one fleet, without pairing every unit with every mode.
 
-    ``fleet`` has each unit's present ``age``. ``failures`` has a unit's first failure of each ``mode``, with its ``time``
-    and the unit's ``age``. Both are whole days, so their histograms are bounded by the calendar. A mode's suspensions
-    are the fleet's histogram less the units that failed in that mode.
+    ``fleet`` has each unit's present ``age``. ``failures`` has a unit's first failure of each ``mode``, with its
+    ``time`` and the unit's ``age``. Both are whole days, so their histograms are bounded by the calendar. A mode's
+    suspensions are the fleet's histogram less the units that failed in that mode.
     """
     counted = collect_bounded(fleet.groupBy(age).count(), _DAYS_IN_CALENDAR, "different ages")
     fleet_ages = pd.Series({row[0]: row[1] for row in counted}, dtype="int64")
@@ -176,7 +180,7 @@ def failure_density(time: ColumnLike) -> Column:
 
 
 def weibull_curve(fits: DataFrame, times: Sequence[float] = (), probabilities: Sequence[float] = ()) -> DataFrame:
-    """Points of each fitted curve, as ``time``, ``probability`` and ``density``, at given ages and given shares failed."""
+    """Points of each fitted curve, as ``time``, ``probability`` and ``density``, at given ages and shares."""
     ages = [F.lit(float(time)) for time in times] + [life_at_probability(F.lit(p)) for p in probabilities]
     points = fits.withColumn("time", F.explode(F.array(*ages)))
     return points.withColumns({"probability": failure_probability("time"), "density": failure_density("time")})

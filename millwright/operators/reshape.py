@@ -20,7 +20,9 @@ def melt(df: DataFrame, ids: Names, columns: Names = (), variable: str = "variab
     return df.unpivot(as_list(ids), [quoted(name) for name in as_list(columns)] or None, variable, value)
 
 
-def _spread_values(df: DataFrame, index: Names, column: str, cell: Column, names: Sequence | Mapping | None) -> DataFrame:
+def _spread_values(
+    df: DataFrame, index: Names, column: str, cell: Column, names: Sequence | Mapping | None
+) -> DataFrame:
     keys = as_list(index)
     wide = df.groupBy(*keys).pivot(column, None if names is None else list(names)).agg(cell)
     return wide.toDF(*keys, *names.values()) if isinstance(names, Mapping) else wide
@@ -29,8 +31,8 @@ def _spread_values(df: DataFrame, index: Names, column: str, cell: Column, names
 def pivot(df: DataFrame, index: Names, column: str, value: str, names: Sequence | Mapping | None = None) -> DataFrame:
     """Long to wide without aggregating: two rows for one cell fail the job.
 
-    ``names`` lists the values that become columns, or maps them to column names. Without it Spark finds them in an extra
-    pass, up to ``spark.sql.pivotMaxValues``.
+    ``names`` lists the values that become columns, or maps them to column names. Without it Spark finds them in an
+    extra pass, up to ``spark.sql.pivotMaxValues``.
     """
     only = F.when(F.count("*") > 1, F.raise_error("Two rows fall into one cell of the pivot.")).otherwise(F.min(value))
     cells = df.groupBy(*as_list(index), column).agg(only.alias(value))
@@ -52,7 +54,9 @@ def pivot_table(
     return wide if fill is None else wide.fillna(fill, [quoted(name) for name in cells])
 
 
-def crosstab(df: DataFrame, row: str, column: str, normalize: str | None = None, names: Sequence | None = None) -> DataFrame:
+def crosstab(
+    df: DataFrame, row: str, column: str, normalize: str | None = None, names: Sequence | None = None
+) -> DataFrame:
     """Two-way counts with one column per value, or their shares of each ``row``, each ``column`` or ``all``."""
     cells = pin(group_aggregate(df, [row, column], dropna=True, qty=F.count("*")))
     if normalize:
@@ -73,7 +77,9 @@ def margins(
 
     ``level`` names the kind of each result row, which tells a total apart from a real value equal to ``label``.
     """
-    cube = df.cube(row, column).agg(F.grouping_id().alias("_totalled"), *[a.alias(name) for name, a in aggregates.items()])
+    cube = df.cube(row, column).agg(
+        F.grouping_id().alias("_totalled"), *[a.alias(name) for name, a in aggregates.items()]
+    )
     totalled = F.col("_totalled").cast("int")
     return cube.select(
         F.lit(list(levels))[totalled].alias("level"),
@@ -120,7 +126,8 @@ def regex_extract_all(df: DataFrame, column: str, pattern: str, group: int = 0)
 def flatten_nested(df: DataFrame, sep: str = "_", keep_empty: bool = False) -> DataFrame:
     """Turn struct fields into columns named by their path, and arrays into rows, at any depth.
 
-    Sibling arrays multiply within their own record, with no join. An empty array drops its record unless ``keep_empty``.
+    Sibling arrays multiply within their own record, with no join. An empty array drops its record unless
+    ``keep_empty``.
     """
 
     def leaves(column: Column, name: str, dtype) -> list[Column]:

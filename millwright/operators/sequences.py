@@ -54,7 +54,9 @@ def sequence_composition(
     columns = {"seq_length": length, **bases, "other_qty": length - sum(bases.values())}
     columns["gc_percent"] = F.try_divide(100.0 * (bases["g_qty"] + bases["c_qty"]), length)
     for name, motif in (motifs or {}).items():
-        columns[f"{name}_qty"] = F.regexp_count(sequence, F.lit(rf"(?=\Q{motif}\E)" if overlapping else rf"\Q{motif}\E"))
+        columns[f"{name}_qty"] = F.regexp_count(
+            sequence, F.lit(rf"(?=\Q{motif}\E)" if overlapping else rf"\Q{motif}\E")
+        )
         columns[f"{name}_first"] = F.instr(sequence, motif) - 1
     return df.withColumns(columns)
 
@@ -80,9 +82,11 @@ def sequence_translate(df: DataFrame, sequence: str, min_length: int = 1) -> Dat
 
 
 def _compare(a: str, b: str) -> tuple[int, int]:
-    """Hamming distance and longest common subsequence; the latter by the bit-vector method of Crochemore et al. (2001)."""
+    """Hamming distance and longest common subsequence, the latter by bit vectors (Crochemore et al., 2001)."""
     first, second = (np.frombuffer(text.encode("utf-32-le"), np.uint32) for text in (a, b))
-    masks = {symbol: int.from_bytes(np.packbits(first == ord(symbol), bitorder="little"), "little") for symbol in set(b)}
+    masks = {
+        symbol: int.from_bytes(np.packbits(first == ord(symbol), bitorder="little"), "little") for symbol in set(b)
+    }
     row = everything = (1 << len(a)) - 1
     for symbol in b:
         matched = row & masks[symbol]

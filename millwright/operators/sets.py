@@ -42,7 +42,9 @@ def turnover(df: DataFrame, member: str, period: str, by: Names = ()) -> DataFra
     """
     keys = as_list(by)
     sightings = df.withColumn("_age", F.explode(F.lit([0, 1]))).withColumn(period, F.col(period) + F.col("_age"))
-    seen = sightings.groupBy(*keys, period, member).agg((F.min("_age") == 0).alias("now"), (F.max("_age") == 1).alias("before"))
+    seen = sightings.groupBy(*keys, period, member).agg(
+        (F.min("_age") == 0).alias("now"), (F.max("_age") == 1).alias("before")
+    )
     now, before = F.col("now"), F.col("before")
     return seen.groupBy(*keys, period).agg(
         F.count_if(now & before).alias("returning"),

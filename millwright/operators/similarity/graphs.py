@@ -15,11 +15,13 @@ from millwright.operators.windows import group_transform
 from millwright.runtime import pin, setting
 
 
-def neighbor_label_counts(adjacency: DataFrame, node: str, label: str, neighbors: str, counted: Mapping[str, str]) -> DataFrame:
+def neighbor_label_counts(
+    adjacency: DataFrame, node: str, label: str, neighbors: str, counted: Mapping[str, str]
+) -> DataFrame:
     """Every node with its smallest ``label``, and how often it is listed on the rows that carry each counted label.
 
-    ``counted`` maps output columns to labels. Self-loops do not count. A label travels along its row's edges, so a single
-    aggregation does the work and a very popular node is counted on the map side.
+    ``counted`` maps output columns to labels. Self-loops do not count. A label travels along its row's edges, so a
+    single aggregation does the work and a very popular node is counted on the map side.
     """
     listed = F.filter(neighbors, lambda other: other != F.col(node))
     sightings = adjacency.select(label, F.posexplode(F.concat(F.array(node), listed)).alias("_slot", node))
@@ -30,9 +32,13 @@ def neighbor_label_counts(adjacency: DataFrame, node: str, label: str, neighbors
 
 def route_flows(trips: DataFrame, origin: str, destination: str, **extra: Column) -> DataFrame:
     """Each direction's ``trip_qty`` and ``extra`` aggregates, and the ``two_way_qty``, in which a loop counts once."""
-    flows = group_aggregate(trips.where(present(origin, destination)), [origin, destination], trip_qty=F.count("*"), **extra)
+    flows = group_aggregate(
+        trips.where(present(origin, destination)), [origin, destination], trip_qty=F.count("*"), **extra
+    )
     either_way = Window.partitionBy(F.least(origin, destination), F.greatest(origin, destination))
-    return flows.select(origin, destination, "trip_qty", F.sum("trip_qty").over(either_way).alias("two_way_qty"), *extra)
+    return flows.select(
+        origin, destination, "trip_qty", F.sum("trip_qty").over(either_way).alias("two_way_qty"), *extra
+    )
 
 
 def _label_small_graph(edges: pd.DataFrame) -> pd.DataFrame:
@@ -54,7 +60,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
 
     def simplified(pairs: DataFrame) -> DataFrame:
-        ordered = pairs.toDF("a", "b").where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+        ordered = pairs.toDF("a", "b").where("a <> b").select(
+            F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
+        )
         return pin(ordered.distinct())
 
     graph, merges = simplified(edges), []
@@ -64,11 +72,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
         linked = graph.select(F.explode(F.array("a", "b")).alias("node"), "a", "b")
         lowest = F.least(*[F.struct(row_hash(end, seed=step).alias("lot"), F.col(end).alias("node")) for end in "ab"])
         merges.append(pin(group_aggregate(linked, "node", into=F.min(lowest)["node"])))
-        graph = simplified(graph.join(merges[-1].toDF("a", "new_a"), "a").join(merges[-1].toDF("b", "new_b"), "b").select("new_a", "new_b"))
+        graph = simplified(
+            graph.join(merges[-1].toDF("a", "new_a"), "a")
+            .join(merges[-1].toDF("b", "new_b"), "b")
+            .select("new_a", "new_b")
+        )
     labels = graph.groupBy().applyInPandas(_label_small_graph, graph.toDF("node", "component").schema)
     for merge in reversed(merges):
         resolved = merge.join(labels.toDF("into", "component"), "into", "left")
         labels = pin(resolved.select("node", F.coalesce("component", "into").alias("component")))
     if not merges:
         return labels
-    return group_transform(labels, "component", smallest=F.min("node")).select("node", F.col("smallest").alias("component"))
+    return group_transform(labels, "component", smallest=F.min("node")).select(
+        "node", F.col("smallest").alias("component")
+    )

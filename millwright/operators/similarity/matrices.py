@@ -36,7 +36,9 @@ def block_reduce(df: DataFrame, row_number: str, vector: str, height: int, width
     """The sums of blocks of ``height`` rows and ``width`` columns, as a smaller matrix. Rows count from 0."""
     starts = F.sequence(F.lit(1), F.size(vector), F.lit(width))
     narrowed = F.transform(starts, lambda start: array_sum(F.slice(vector, start, width))).alias(vector)
-    return column_reduce(df.select(F.floor(F.col(row_number) / height).alias(row_number), narrowed), vector, "sum", row_number)
+    return column_reduce(
+        df.select(F.floor(F.col(row_number) / height).alias(row_number), narrowed), vector, "sum", row_number
+    )
 
 
 def matrix_multiply(a: DataFrame, b: DataFrame) -> DataFrame:
@@ -58,7 +60,10 @@ def _orthonormalizer(gram: np.ndarray) -> np.ndarray:
 
 
 def _ritz(gram: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """From the Gram matrix of a basis Q beside Z = AᵀAQ: singular values, their vectors in terms of Q, and the next basis in terms of Z."""
+    """Read the Gram matrix of a basis Q set beside Z = AᵀAQ.
+
+    Gives the singular values, their vectors in terms of Q, and the next basis in terms of Z.
+    """
     width = len(gram) // 2
     to_unit = _orthonormalizer(gram[:width, :width])
     squares, rotation = np.linalg.eigh(to_unit.T @ gram[:width, width:] @ to_unit)
@@ -91,7 +96,9 @@ def _solve_heavy_columns(entries: DataFrame, heavy: DataFrame, k: int, tolerance
     image, values = np.random.default_rng(seed).normal(size=(len(masses), 2 * k + 10)) * masses[:, None], np.zeros(0)
     for _ in range(_MAX_STEPS):
         basis = np.linalg.qr(image)[0]
-        image = sum_over_batches(rows, partial(_normal_product, basis=basis.T.copy()), basis.size).reshape(-1, len(basis)).T
+        image = (
+            sum_over_batches(rows, partial(_normal_product, basis=basis.T.copy()), basis.size).reshape(-1, len(basis)).T
+        )
         both = np.hstack([basis, image])
         previous, (values, directions, _) = values, _ritz(both.T @ both, k)
         if _settled(previous, values, tolerance):
@@ -135,11 +142,15 @@ def truncated_svd(matrix: DataFrame, k: int, tolerance: float = 1e-3, seed: int
     basis = local_frame(spark, zip((row.column for row in heaviest), start.tolist()), f"{column}, q array<double>")
     if len(heaviest) > limit:
         width = 2 * k + 10
-        noise = F.transform(F.sequence(F.lit(1), F.lit(width)), lambda i: 1e-4 * (uniform("column", i, seed=seed) - 0.5))
+        noise = F.transform(
+            F.sequence(F.lit(1), F.lit(width)), lambda i: 1e-4 * (uniform("column", i, seed=seed) - 0.5)
+        )
         extended = F.transform(noise, lambda small, i: F.coalesce(F.get("q", i), small)).alias("q")
         basis = pin(masses.join(basis, "column", "left").select("column", extended))
         basis, values, directions = _solve_all_columns(entries, basis, width, k, tolerance)
-    loadings = basis.select("column", F.posexplode(rowwise(lambda q: q @ directions, "q", "array<double>")).alias("at", "loading"))
+    loadings = basis.select(
+        "column", F.posexplode(rowwise(lambda q: q @ directions, "q", "array<double>")).alias("at", "loading")
+    )
     return loadings.select(
         (F.col("at") + 1).alias("component"),
         F.col("column").alias(matrix.columns[1]),

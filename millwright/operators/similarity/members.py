@@ -36,7 +36,9 @@ def _candidates(memberships: DataFrame, k: int) -> DataFrame:
             break
         leaders = top_k_per_group(holders, "groups", ["size", "member"], k + 1).select("groups", holder.alias("b"))
         pairs.append(holders.join(leaders, "groups").select(holder.alias("a"), "b"))
-        further = holders.join(memberships.select("member", "group"), "member").where(F.col("group") > F.array_max("groups"))
+        further = holders.join(memberships.select("member", "group"), "member").where(
+            F.col("group") > F.array_max("groups")
+        )
         holders = further.select(F.array_append("groups", F.col("group")).alias("groups"), "member", "size")
     direct = co_occurring(union_all([*settled, holders]), "groups", "member")
     pairs.append(direct.select(F.stack(F.lit(2), "a", "b", "b", "a").alias("a", "b")))
@@ -44,7 +46,7 @@ def _candidates(memberships: DataFrame, k: int) -> DataFrame:
 
 
 def similar_members(df: DataFrame, member: str, group: str, k: int, group_count: int | None = None) -> DataFrame:
-    """Each member's ``k`` best partners: ``position``, ``other_id``, the groups ``shared`` and their correlation ``phi``.
+    """Each member's ``k`` best partners: ``position``, ``other_id``, the groups ``shared`` and ``phi``.
 
     The input has one row per membership. ``group_count`` is the length of the 0/1 vectors, by default the number of
     groups found. Partners must share a group, and ties go to the smallest id.
@@ -67,6 +69,8 @@ def similar_members(df: DataFrame, member: str, group: str, k: int, group_count:
         .agg(F.count("*").alias("shared"))
     )
     a, b = F.col("size").cast("double"), F.col("other_size").cast("double")
-    scored = shared.withColumn("phi", F.round((total * F.col("shared") - a * b) / F.sqrt(a * (total - a) * b * (total - b)), DECIMALS))
+    scored = shared.withColumn(
+        "phi", F.round((total * F.col("shared") - a * b) / F.sqrt(a * (total - a) * b * (total - b)), DECIMALS)
+    )
     best = top_k_per_group(scored, "member", [desc("phi"), "other_id"], k)
     return best.select(F.col("member").alias(member), "position", "other_id", "shared", "phi")

@@ -68,7 +68,7 @@ def _cells_within_reach(pivots: np.ndarray):
 def nearest_neighbors(
     queries: DataFrame, references: DataFrame, key: str, vector: str, k: int, exclude_self: bool = True
 ) -> DataFrame:
-    """Rows of a query's ``key``, a ``neighbor``'s key, their Euclidean ``distance`` and its ``position`` from 1 to ``k``.
+    """Rows of a query's ``key``, a ``neighbor``'s key, their Euclidean ``distance`` and its ``position`` up to ``k``.
 
     Ties go to the smallest key. With ``exclude_self``, a reference with the query's own key is passed over.
     """
@@ -110,4 +110,6 @@ def vector_similarity(df: DataFrame, key: str, vector: str, k: int, metric: str
     if metric == "cosine":
         unit = bind(F.sqrt(dot(vector, vector)), lambda length: F.transform(vector, lambda x: F.try_divide(x, length)))
         rows = rows.where(dot(vector, vector) > 0).withColumn(vector, unit)
-    return nearest_neighbors(rows, rows, key, vector, k).select(key, "position", "neighbor", similarity.alias("similarity"))
+    return nearest_neighbors(rows, rows, key, vector, k).select(
+        key, "position", "neighbor", similarity.alias("similarity")
+    )

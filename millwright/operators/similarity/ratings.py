@@ -38,7 +38,10 @@ def item_similarity(
     pairs = (
         co_occurring(deviations, user, item)
         .groupBy(F.col("a")[item].alias("_a"), F.col("b")[item].alias("_b"))
-        .agg(F.when(varies, F.round(correlation, DECIMALS)).otherwise(0.0).alias("similarity"), F.count("*").alias("n_common"))
+        .agg(
+            F.when(varies, F.round(correlation, DECIMALS)).otherwise(0.0).alias("similarity"),
+            F.count("*").alias("n_common"),
+        )
     )
     neighbors = _both_directions(pin(pairs.where(F.col("n_common") >= min_common)), item)
     order = [desc("similarity"), desc("other_id")]
@@ -48,7 +51,7 @@ def item_similarity(
 
 
 def cosine_neighbors(ratings: DataFrame, subject: str, over: str, rating: str, k: int) -> DataFrame:
-    """Each subject's ``k`` most similar ``other_id``s, by the positive cosine ``similarity`` of their rating vectors."""
+    """Each subject's ``k`` most similar ``other_id``s, by the positive cosine ``similarity`` of their ratings."""
     lengths = group_aggregate(ratings, subject, length=F.sqrt(F.sum(F.col(rating) * F.col(rating))))
     pairs = (
         co_occurring(ratings.select(over, subject, rating), over, subject)
@@ -56,7 +59,11 @@ def cosine_neighbors(ratings: DataFrame, subject: str, over: str, rating: str, k
         .agg(F.sum(F.col("a")[rating] * F.col("b")[rating]).alias("product"))
         .join(lengths.toDF("_a", "length_a"), "_a")
         .join(lengths.toDF("_b", "length_b"), "_b")
-        .select("_a", "_b", F.round(F.try_divide("product", F.col("length_a") * F.col("length_b")), DECIMALS).alias("similarity"))
+        .select(
+            "_a",
+            "_b",
+            F.round(F.try_divide("product", F.col("length_a") * F.col("length_b")), DECIMALS).alias("similarity"),
+        )
     )
     neighbors = _both_directions(pairs.where("similarity > 0"), subject)
     return top_k_per_group(neighbors, subject, [desc("similarity"), "other_id"], k).drop("position")
@@ -72,9 +79,13 @@ def recommend_neighbors(
     """
     given = ratings.select(user, item, rating)
     if mode == "item":
-        votes = given.join(cosine_neighbors(given, item, user, rating, neighbors), item).withColumn(item, F.col("other_id"))
+        votes = (
+            given.join(cosine_neighbors(given, item, user, rating, neighbors), item).withColumn(item, F.col("other_id"))
+        )
     else:
-        votes = cosine_neighbors(given, user, item, rating, neighbors).join(given.withColumnRenamed(user, "other_id"), "other_id")
+        votes = cosine_neighbors(given, user, item, rating, neighbors).join(
+            given.withColumnRenamed(user, "other_id"), "other_id"
+        )
     weighted_mean = F.sum(F.col("similarity") * F.col(rating)) / F.sum("similarity")
     predictions = group_aggregate(votes, [user, item], predicted=F.round(weighted_mean, DECIMALS))
     return top_k_per_group(predictions.join(given, [user, item], "left_anti"), user, [desc("predicted"), item], k)

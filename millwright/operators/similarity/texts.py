@@ -66,11 +66,15 @@ def similar_texts(
     """
     # A term that no other text holds adds nothing to any cosine.
     entry = F.struct(F.xxhash64("term").alias("term"), F.col("weight"))
-    shared = weights.where("df > 1").groupBy(F.col(key).alias("id")).agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+    shared = weights.where("df > 1").groupBy(F.col(key).alias("id")).agg(
+        F.sort_array(F.collect_list(entry)).alias("entries")
+    )
     rounded = F.transform("entries.weight", lambda weight: F.rint(weight * 1e9))
     is_whole = F.aggregate("entries.weight", F.lit(0.0), lambda total, weight: total + weight * weight) > 1 - 1e-9
     wording = F.xxhash64("entries.term", rounded, F.when(~is_whole, F.col("id")))
-    vectors = pin(shared.select("id", "entries.term", "entries.weight", wording).toDF("id", "terms", "weights", "wording"))
+    vectors = pin(
+        shared.select("id", "entries.term", "entries.weight", wording).toDF("id", "terms", "weights", "wording")
+    )
     searched = pin(top_k_per_group(vectors, "wording", "id", k + 1, "copy_no"))
     first_copies = searched.where(F.col("copy_no") <= k).select("wording", F.col("id").alias("neighbor"))
     last_searched = searched.where(F.col("copy_no") > k).select("wording", F.col("id").alias("last_id"))
@@ -80,7 +84,9 @@ def similar_texts(
     signatures = pin(
         searched.select("id", _min_hashes(orderings * _HASHES, seed)("terms", "weights").alias("drawn"))
         .withColumn("ordering", F.explode(F.sequence(F.lit(0), F.lit(orderings - 1))))
-        .select("id", "ordering", *[F.col("drawn")[F.col("ordering") * _HASHES + i].alias(h) for i, h in enumerate(hashes)])
+        .select(
+            "id", "ordering", *[F.col("drawn")[F.col("ordering") * _HASHES + i].alias(h) for i, h in enumerate(hashes)]
+        )
     )
     from_search = (
         row_number(signatures, "ordering", [*hashes, "id"])
@@ -88,7 +94,9 @@ def similar_texts(
         .join(searched.select("id", "terms", "weights"), "id")
         .repartition(task_count(weights.sparkSession), "ordering", "block")
         .groupBy("ordering", "block")
-        .applyInArrow(lambda block: _compare_block(block, k), "id {0}, neighbor {0}, cosine double".format(vectors.dtypes[0][1]))
+        .applyInArrow(
+            lambda block: _compare_block(block, k), "id {0}, neighbor {0}, cosine double".format(vectors.dtypes[0][1])
+        )
         .groupBy("id", "neighbor")
         .agg(F.least(F.max("cosine"), F.lit(1.0)).alias("cosine"))
     )

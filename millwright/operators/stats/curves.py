@@ -35,7 +35,9 @@ def polyfit(df: DataFrame, x: str, y: str, degree: int, by: Names = ()) -> DataF
     ranged = group_transform(df.where(present(x, y)), by, _low=F.min(x), _high=F.max(x), _base=F.min(y))
     scaled = F.zeroifnull(F.try_divide(2.0 * F.col(x) - F.col("_low") - F.col("_high"), F.col("_high") - F.col("_low")))
     rise = (F.col(y) - F.col("_base")).cast("double")
-    sums = [F.sum(F.pow(scaled, k)) for k in range(2 * degree + 1)] + [F.sum(rise * F.pow(scaled, k)) for k in range(terms)]
+    sums = [F.sum(F.pow(scaled, k)) for k in range(2 * degree + 1)] + [
+        F.sum(rise * F.pow(scaled, k)) for k in range(terms)
+    ]
     figures = F.array(F.min("_low"), F.min("_high"), F.min("_base"), F.sum(rise * rise), *sums).cast("array<double>")
 
     def solve(low: float, high: float, base: float, squares: float, *sums: float) -> list[float]:
@@ -47,7 +49,9 @@ def polyfit(df: DataFrame, x: str, y: str, degree: int, by: Names = ()) -> DataF
         return [r2, *np.pad(plain, (0, terms - len(plain))) + base * np.eye(1, terms)[0]]
 
     groups = group_aggregate(ranged, by, n=F.count("*"), _figures=figures).where(F.col("n") > degree)
-    fits = groups.withColumn("_fit", rowwise(lambda rows: np.array([solve(*row) for row in rows]), "_figures", "array<double>"))
+    fits = groups.withColumn(
+        "_fit", rowwise(lambda rows: np.array([solve(*row) for row in rows]), "_figures", "array<double>")
+    )
     r2 = F.nanvl(F.col("_fit")[0], F.lit(None).cast("double"))
     return fits.select(*as_list(by), "n", F.slice("_fit", 2, terms).alias("coefs"), r2.alias("r2"))
 
@@ -136,14 +140,18 @@ def local_trend(df: DataFrame, x: str, y: str, grid: Sequence[float], share: Fra
     """The ``local_fit`` at each grid ``point``: a line through its nearest ``share`` of rows, with tricube weights."""
     sums = group_aggregate(df.where(present(x, y)), x, _rows=F.count("*"), _sum=F.sum(F.col(y).cast("double")))
     offset = F.col(x) - F.col("point")
-    around = pin(sums).withColumn("point", F.explode(array_literal(grid, "double"))).withColumn("_distance", F.abs(offset))
+    around = (
+        pin(sums).withColumn("point", F.explode(array_literal(grid, "double"))).withColumn("_distance", F.abs(offset))
+    )
     placed = value_ranks(around, "_distance", "point", weight="_rows")
     enough = placed.where(F.col("upto") * share.denominator >= F.col("n") * share.numerator)
     near = around.join(group_aggregate(enough, "point", _reach=F.min("_distance")), "point").where("_distance < _reach")
     weight = F.pow(1 - F.pow(F.col("_distance") / F.col("_reach"), 3), 3)
     s0, s1, s2 = (F.sum(weight * F.col("_rows") * F.pow(offset, k)) for k in range(3))
     t0, t1 = (F.sum(weight * F.col("_sum") * F.pow(offset, k)) for k in range(2))
-    return group_aggregate(near, "point", local_fit=F.when(F.count("*") > 1, F.try_divide(s2 * t0 - s1 * t1, s0 * s2 - s1 * s1)))
+    return group_aggregate(
+        near, "point", local_fit=F.when(F.count("*") > 1, F.try_divide(s2 * t0 - s1 * t1, s0 * s2 - s1 * s1))
+    )
 
 
 def huber_line(df: DataFrame, x: str, y: str, tuning: float = 1.345) -> tuple[float, float] | None:

@@ -22,7 +22,7 @@ from millwright.runtime import pin
 
 
 def mean_interval(level: float = 0.95, normal: bool = False) -> dict[str, Column]:
-    """On rows with ``n``, ``mean`` and ``std``: the mean's ``std_error`` and its t or normal ``ci_low`` and ``ci_high``."""
+    """On rows with ``n``, ``mean`` and ``std``: ``std_error`` and the t or normal ``ci_low`` and ``ci_high``."""
     error = F.try_divide("std", F.sqrt("n"))
     reach = error * (NormalDist().inv_cdf((1 + level) / 2) if normal else t_critical(level, F.col("n") - 1))
     return {"std_error": error, "ci_low": F.col("mean") - reach, "ci_high": F.col("mean") + reach}
@@ -74,7 +74,10 @@ def top_correlated(df: DataFrame, target: str, features: Sequence[str], k: int =
 
 
 def ecdf(df: DataFrame, column: str, by: Names = (), alpha: float = 0.05) -> DataFrame:
-    """Each different value's ``qty`` and ``ecdf``, within the Dvoretzky-Kiefer-Wolfowitz ``band_low`` and ``band_high``."""
+    """Each different value's ``qty`` and ``ecdf``, with a confidence band from ``band_low`` to ``band_high``.
+
+    The band is Dvoretzky, Kiefer and Wolfowitz's, and holds for the whole curve at once.
+    """
     share, reach = F.col("upto") / F.col("n"), F.sqrt(math.log(2 / alpha) / (2 * F.col("n")))
     return value_ranks(df, column, by).select(
         *as_list(by),
@@ -130,7 +133,7 @@ def fit_distribution(df: DataFrame, column: str, families: Sequence[str], by: Na
 
 
 def qq_points(df: DataFrame, column: str, families: Sequence[str], probs: Sequence[float], by: Names = ()) -> DataFrame:
-    """The exact ``sample_q`` against the ``fitted_q`` of normal, lognormal, gamma or rayleigh fits, at each ``prob``."""
+    """The exact ``sample_q`` against the ``fitted_q`` of normal, lognormal, gamma or rayleigh fits, by ``prob``."""
     prob, first, second = F.col("prob"), F.col("param1"), F.col("param2")
     normal = first + second * normal_quantile(prob)
     fitted = {

@@ -45,7 +45,9 @@ def ols(
         return local_frame(df.sparkSession, [], _OLS_SCHEMA)
     inverse, means = stable_inverse(found.scatter[:-1, :-1]), found.mean[:-1]
     coefs = np.append(*fit)
-    errors = np.sqrt(found.squared_error(*fit) / dof * np.append(1 / found.n + means @ inverse @ means, np.diag(inverse)))
+    errors = np.sqrt(
+        found.squared_error(*fit) / dof * np.append(1 / found.n + means @ inverse @ means, np.diag(inverse))
+    )
     t = np.divide(coefs, errors, out=np.full_like(coefs, np.nan), where=errors > 0)
     p, reach = t_tails(t, dof), t_threshold(1 - level, dof) * errors
     figures = zip(coefs, errors, t, np.where(p < SMALLEST_P_VALUE, 0.0, p), coefs - reach, coefs + reach)
@@ -78,12 +80,16 @@ def regression_outliers(df: DataFrame, target: str, features: Sequence[str], alp
     centred = [F.col(name) - float(mean) for name, mean in zip(features, found.mean)]
     whitening = np.linalg.cholesky(stable_inverse(found.scatter[:-1, :-1])).T
     leverage = 1 / found.n + add_up(F.pow(linear_combination(centred, weights), 2) for weights in whitening)
-    scored = rows.withColumns({"residual": F.col(target) - linear_combination(features, fit[1], fit[0]), "leverage": leverage})
+    scored = rows.withColumns(
+        {"residual": F.col(target) - linear_combination(features, fit[1], fit[0]), "leverage": leverage}
+    )
     residual, rest = F.col("residual"), 1 - F.col("leverage")
     variance = (float(found.squared_error(*fit)) * rest - residual * residual) / dof
     student = F.when((variance > 0) & (rest > 1e-12), residual / F.sqrt(variance))
     threshold = float(t_threshold(alpha / found.n, dof))
-    return scored.withColumn("student_resid", student).withColumn("outlier", is_true(F.abs("student_resid") > threshold))
+    return scored.withColumn("student_resid", student).withColumn(
+        "outlier", is_true(F.abs("student_resid") > threshold)
+    )
 
 
 def _inflation(cosines: np.ndarray, column: int, others: list[int]) -> float:

@@ -60,7 +60,9 @@ def bootstrap_ci(
         .groupBy("_group", "replicate")
         .agg(F.try_divide(exact_sum("total"), F.sum("size")).alias("resampled"))
     )
-    limits = {"ci_low": F.percentile("resampled", (1 - level) / 2), "ci_high": F.percentile("resampled", (1 + level) / 2)}
+    limits = {
+        "ci_low": F.percentile("resampled", (1 - level) / 2), "ci_high": F.percentile("resampled", (1 + level) / 2)
+    }
     spread = group_aggregate(means, "_group", std_error=F.stddev_samp("resampled"), **limits)
     return groups.join(spread, "_group").drop("_group", "_blocks")
 
@@ -102,12 +104,16 @@ def permutation_test(
     spark, schema = df.sparkSession, "n_a long, n_b long, mean_diff double, shuffles int, p_value double"
     rows = pin(df.where(present(column) & F.col(group).isin(list(levels))).select(*as_list(key), column, group))
     a, b = (F.when(F.col(group) == level, F.col(column)) for level in levels)
-    n_a, n_b, sum_a, sum_b, size = rows.agg(F.count(a), F.count(b), exact_sum(a), exact_sum(b), F.max(F.abs(column))).first()
+    n_a, n_b, sum_a, sum_b, size = (
+        rows.agg(F.count(a), F.count(b), exact_sum(a), exact_sum(b), F.max(F.abs(column))).first()
+    )
     if not (n_a and n_b):
         return local_frame(spark, [(n_a, n_b, None, shuffles, None)], schema)
     n, centre = n_a + n_b, (sum_a + sum_b) / (n_a + n_b)
     block_count = min(math.ceil(n / _SHUFFLE_BLOCK_ROWS), math.isqrt(n) // 4 + 1, _MAX_SHUFFLE_BLOCKS)
-    blocks = rows.select(hash_bucket(block_count, *as_list(key), seed=seed).alias("block"), F.col(column).alias("value"))
+    blocks = rows.select(
+        hash_bucket(block_count, *as_list(key), seed=seed).alias("block"), F.col(column).alias("value")
+    )
     sizes = np.zeros(block_count + 1, np.int64)
     for number, count in blocks.groupBy("block").count().collect():
         sizes[number + 1] = count
@@ -124,7 +130,11 @@ def permutation_test(
             totals[served] = sums[cuts[served] + taken[served]] - sums[cuts[served]]
         return pd.DataFrame({"shuffle": np.arange(shuffles), "total": totals})
 
-    shares = blocks.repartition(task_count(spark), "block").groupBy("block").applyInPandas(deal, "shuffle long, total double")
+    shares = (
+        blocks.repartition(task_count(spark), "block")
+        .groupBy("block")
+        .applyInPandas(deal, "shuffle long, total double")
+    )
     # The difference of means grows with the first group's sum, so comparing sums is enough. Ties count.
     observed = sum_a - n_a * centre - 1e-12 * size * math.sqrt(n)
     reached = shares.groupBy("shuffle").agg(F.sum("total").alias("total")).where(F.col("total") >= observed).count()

@@ -43,7 +43,7 @@ def _kurtosis_score(n: Column, excess: Column) -> Column:
 
 
 def with_omnibus_test(shapes: DataFrame) -> DataFrame:
-    """Add D'Agostino and Pearson's ``k2`` and ``k2_p`` to rows with ``n``, ``skewness`` and ``kurtosis``; n must be 20."""
+    """Add D'Agostino and Pearson's ``k2`` and ``k2_p`` to rows of ``moments``; null for fewer than 20 values."""
     n = F.col("n").cast("double")
     k2 = F.pow(_skewness_score(n, F.col("skewness")), 2) + F.pow(_kurtosis_score(n, F.col("kurtosis")), 2)
     tested = shapes.withColumn("k2", F.when(n >= 20, k2))
@@ -58,8 +58,9 @@ def normality_omnibus(df: DataFrame, column: str, by: Names = ()) -> DataFrame:
 def rank_tests(df: DataFrame, column: str, group: str, levels: tuple, by: Names = ()) -> DataFrame:
     """Compare two ``levels`` without assuming a distribution, wherever both occur.
 
-    Gives their sizes ``n_a`` and ``n_b``, the Mann-Whitney ``u_stat`` of the first, its tie-corrected ``z`` and two-sided
-    ``p_value``, and the Kolmogorov-Smirnov ``ks_stat``. All come from one ordered pass over the different values.
+    Gives their sizes ``n_a`` and ``n_b``, the Mann-Whitney ``u_stat`` of the first, its tie-corrected ``z`` and
+    two-sided ``p_value``, and the Kolmogorov-Smirnov ``ks_stat``. All come from one ordered pass over the different
+    values.
     """
     keys = as_list(by)
     rows = df.where(present(column) & F.col(group).isin(list(levels)))
@@ -88,7 +89,7 @@ def rank_sum_test(df: DataFrame, column: str, group: str, levels: tuple, by: Nam
 
 
 def ks_test(df: DataFrame, column: str, group: str | None = None, levels: tuple = (), by: Names = ()) -> DataFrame:
-    """The Kolmogorov-Smirnov ``ks_stat`` between two ``levels`` or, without a group, to a fitted normal (Lilliefors)."""
+    """The Kolmogorov-Smirnov ``ks_stat`` between two ``levels`` or, without a group, to a fitted normal."""
     if group:
         return rank_tests(df, column, group, levels, by).select(*as_list(by), "n_a", "n_b", "ks_stat")
     fitted = group_aggregate(df, by, _mean=F.avg(column), _std=F.stddev_samp(column))
@@ -102,7 +103,8 @@ def ks_test(df: DataFrame, column: str, group: str | None = None, levels: tuple
 def welch_t_test(df: DataFrame, column: str, group: str, levels: tuple, by: Names = ()) -> DataFrame:
     """Test the first level's mean against the second's with unequal variances.
 
-    Gives ``n_a``, ``n_b``, ``mean_a``, ``mean_b``, ``t_stat``, the Welch-Satterthwaite ``dof`` and a two-sided ``p_value``.
+    Gives ``n_a``, ``n_b``, ``mean_a``, ``mean_b``, ``t_stat``, the Welch-Satterthwaite ``dof`` and a two-sided
+    ``p_value``.
     """
     a, b = (F.when(F.col(group) == level, F.col(column)) for level in levels)
     noise_a, noise_b = (F.try_divide(F.var_samp(side), F.count(side)) for side in (a, b))
@@ -153,13 +155,17 @@ def chi_square_test(df: DataFrame, a: str, b: str) -> DataFrame:
     cells = pin(group_aggregate(df, [a, b], dropna=True, observed=F.count("*")))
     rows, columns = (group_aggregate(cells, key, **{f"_{key}_total": F.sum("observed")}) for key in (a, b))
     dof = ((F.count_distinct(a) - 1) * (F.count_distinct(b) - 1)).cast("int")
-    grid = attach(attach(join_cross(rows, columns), cells, [a, b]), group_aggregate(cells, (), _n=F.sum("observed"), dof=dof))
+    grid = attach(
+        attach(join_cross(rows, columns), cells, [a, b]), group_aggregate(cells, (), _n=F.sum("observed"), dof=dof)
+    )
     expected = F.col(f"_{a}_total").cast("double") * F.col(f"_{b}_total") / F.col("_n")
     table = pin(grid.select(a, b, F.zeroifnull("observed").alias("observed"), expected.alias("expected"), "dof"))
     gap = F.abs(F.col("observed") - F.col("expected"))
     corrected = F.when(F.col("dof") == 1, F.greatest(gap - 0.5, F.lit(0.0))).otherwise(gap)
     tested = group_transform(table, (), chi2=F.sum(corrected * corrected / F.col("expected")))
-    return tested.select(a, b, "observed", "expected", "chi2", "dof", chi_square_p_value("chi2", "dof").alias("p_value"))
+    return tested.select(
+        a, b, "observed", "expected", "chi2", "dof", chi_square_p_value("chi2", "dof").alias("p_value")
+    )
 
 
 def binomial_test(df: DataFrame, success: Column, by: Names = (), rate: float | None = None) -> DataFrame:
@@ -168,5 +174,7 @@ def binomial_test(df: DataFrame, success: Column, by: Names = (), rate: float |
     The ``base_rate`` is given, or else that of all groups together.
     """
     counts = pin(group_aggregate(df, by, n=F.count(success), successes=F.count_if(success)))
-    rated = group_transform(counts, (), base_rate=F.try_divide(F.sum("successes"), F.sum("n")) if rate is None else F.lit(rate))
+    rated = group_transform(
+        counts, (), base_rate=F.try_divide(F.sum("successes"), F.sum("n")) if rate is None else F.lit(rate)
+    )
     return rated.withColumn("p_value", binomial_p_value("successes", "n", "base_rate"))

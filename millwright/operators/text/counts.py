@@ -45,9 +45,9 @@ def term_offsets(df: DataFrame, tokens: ColumnLike, terms: Iterable[str]) -> Dat
 def cooccurrence(df: DataFrame, tokens: Column) -> DataFrame:
     """The upper triangle of the term-by-term matrix XᵀX, where X holds the term counts of each text.
 
-    ``weight`` is the entry of ``term_a`` and ``term_b``; ``share_a`` and ``share_b`` divide it by their diagonal entries.
-    Texts with the same words are multiplied out once. Each is cut into bands of terms that go to different tasks, so a
-    very long text is shared out too, and products are summed where they are made.
+    ``weight`` is the entry of ``term_a`` and ``term_b``; ``share_a`` and ``share_b`` divide it by their diagonal
+    entries. Texts with the same words are multiplied out once. Each is cut into bands of terms that go to different
+    tasks, so a very long text is shared out too, and products are summed where they are made.
     """
     band = setting(df.sparkSession, "pairTileSize", 256)
     a, b = F.col("a"), F.col("b")

@@ -18,7 +18,10 @@ def base_forms(
 
     def base(token: Column) -> Column:
         rules = [
-            (token.endswith(old) & (F.length(token) >= len(old) + min_stem), F.concat(F.left(token, F.length(token) - len(old)), F.lit(new)))
+            (
+                token.endswith(old) & (F.length(token) >= len(old) + min_stem),
+                F.concat(F.left(token, F.length(token) - len(old)), F.lit(new)),
+            )
             for old, new in (suffix_rules or {}).items()
         ]
         return F.coalesce(map_values(token, dictionary), case_when(rules, token))

@@ -54,7 +54,9 @@ def html_links(df: DataFrame, page: str) -> DataFrame:
     """Add the targets of a page's links as ``hrefs`` and their texts as ``anchors``, in page order."""
     visible = F.regexp_replace(F.coalesce(page, F.lit("")), _HIDDEN, "")
     links = F.filter(F.regexp_extract_all(visible, F.lit(_LINK), 0), lambda link: link.rlike(_HREF))
-    hrefs = F.transform("_links", lambda link: F.regexp_replace(regex_group(link, _HREF), r"""(?s)\A(["'])(.*)\1\z""", "$2"))
+    hrefs = F.transform(
+        "_links", lambda link: F.regexp_replace(regex_group(link, _HREF), r"""(?s)\A(["'])(.*)\1\z""", "$2")
+    )
     anchors = _decode_each(F.transform("_links", lambda link: F.regexp_replace(link, _TAG, " ")))
     listed = df.withColumn("_links", links).withColumns({"hrefs": _decode_each(hrefs), "anchors": anchors})
     return listed.withColumn("anchors", F.transform("anchors", _single_spaced)).drop("_links")
@@ -62,7 +64,9 @@ def html_links(df: DataFrame, page: str) -> DataFrame:
 
 def _attributes(tag_body: str) -> dict[str, str]:
     pairs = re.findall(rf"([^\s=/]+)(?:\s*=\s*({_VALUE}))?", tag_body)
-    return {name.lower(): html.unescape(value[1:-1] if value[:1] in "\"'" else value) for name, value in reversed(pairs)}
+    return {
+        name.lower(): html.unescape(value[1:-1] if value[:1] in "\"'" else value) for name, value in reversed(pairs)
+    }
 
 
 def _plain(markup: str) -> str:
@@ -146,7 +150,7 @@ def html_table_rows(df: DataFrame, page: str) -> DataFrame:
 
 
 def html_tables(df: DataFrame, page: str) -> DataFrame:
-    """One row per cell: ``table_no``, ``row_no`` and ``col_no`` from 1, and single-spaced ``header`` and ``cell_text``."""
+    """One row per cell: ``table_no``, ``row_no`` and ``col_no`` from 1, its ``header`` and ``cell_text``."""
 
     def tidy(field: str) -> Column:
         return F.trim(F.regexp_replace(F.col("_cell")[field], r"(?U)\s+", " "))

@@ -20,7 +20,9 @@ class TfIdf:
     def fit(cls, df: DataFrame, tokens: ColumnLike, min_df: int = 1, max_df: float = 1.0) -> "TfIdf":
         """Learn the terms found in at least ``min_df`` texts and in at most the share ``max_df`` of them."""
         texts = df.count()
-        counts = df.select(F.explode(F.array_distinct(tokens)).alias("term")).groupBy("term").agg(F.count("*").alias("df"))
+        counts = (
+            df.select(F.explode(F.array_distinct(tokens)).alias("term")).groupBy("term").agg(F.count("*").alias("df"))
+        )
         return cls(texts, pin(counts.where(F.col("df").between(min_df, max_df * texts))))
 
     def transform(self, df: DataFrame, key: str, tokens: ColumnLike, sublinear: bool = False) -> DataFrame:
@@ -35,7 +37,9 @@ class TfIdf:
         # Whole texts are shuffled by key once; counting their terms and scaling their weights then stay in place.
         texts = df.select(key, as_column(tokens).alias("_tokens")).repartition(task_count(df.sparkSession), key)
         terms = texts.select(key, F.explode("_tokens").alias("term"))
-        counts = terms.groupBy(key, "term").agg(F.count("*").cast("int").alias("term_count")).join(self.frequencies, "term")
+        counts = (
+            terms.groupBy(key, "term").agg(F.count("*").cast("int").alias("term_count")).join(self.frequencies, "term")
+        )
         return counts.select(key, "term", "term_count", "df", weight.alias("weight"))
 
 

@@ -70,12 +70,18 @@ class _Model:
         filtered = _divide(_divide(w, ma, 1), seasonal_ma, self.period)
         without_ar = _multiply(filtered, -seasonal_ar, self.period)
         errors = _multiply(without_ar, -ar, 1)
-        bases = [without_ar, _divide(errors, ma, 1), _multiply(filtered, -ar, 1), _divide(errors, seasonal_ma, self.period)]
+        bases = [
+            without_ar, _divide(errors, ma, 1), _multiply(filtered, -ar, 1), _divide(errors, seasonal_ma, self.period)
+        ]
         slopes = np.zeros((w.shape[1], len(coefs), len(w)))
-        lags = [(b, k * s) for b, n, s in zip(bases, self.sizes, (1, 1, self.period, self.period)) for k in range(1, n + 1)]
+        lags = [
+            (b, k * s) for b, n, s in zip(bases, self.sizes, (1, 1, self.period, self.period)) for k in range(1, n + 1)
+        ]
         for row, (base, lag) in enumerate(lags):
             slopes[:, row, lag:] = (base[:-lag] * free[row]).T
-        curvature = np.nan_to_num(slopes @ slopes.transpose(0, 2, 1)) * (1 + damping[:, None, None] * np.eye(len(coefs)))
+        curvature = np.nan_to_num(slopes @ slopes.transpose(0, 2, 1)) * (
+            1 + damping[:, None, None] * np.eye(len(coefs))
+        )
         return (np.linalg.pinv(curvature, hermitian=True) @ (slopes @ errors.T[:, :, None]))[:, :, 0].T * free
 
     def descend(self, w: np.ndarray, coefs: np.ndarray, free: np.ndarray) -> np.ndarray:
@@ -122,7 +128,9 @@ def _polynomial(coefs: Sequence[float], spacing: int) -> np.ndarray:
     return dense
 
 
-def _differenced(batch: list[np.ndarray], d: int, seasonal_d: int, period: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _differenced(
+    batch: list[np.ndarray], d: int, seasonal_d: int, period: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The differenced series as right-aligned columns, their lengths, and the differencing polynomial."""
     polynomial = reduce(np.convolve, [_polynomial([-1], 1)] * d + [_polynomial([-1], period)] * seasonal_d, np.ones(1))
     changes = [np.convolve(np.append(y, 0), polynomial)[len(polynomial) - 1 : len(y)] for y in batch]
@@ -175,7 +183,9 @@ def arima_forecast(
         errors = model.errors(w, coefs)
         return [project(y, w[:, i], errors[:, i], coefs[:, i], lengths[i], differencing) for i, y in enumerate(batch)]
 
-    return map_series(series, fit, "step int, forecast double, lo double, hi double, coefs array<double>, sigma2 double")
+    return map_series(
+        series, fit, "step int, forecast double, lo double, hi double, coefs array<double>, sigma2 double"
+    )
 
 
 def arima_select(
@@ -183,7 +193,8 @@ def arima_select(
 ) -> DataFrame:
     """Fit every order, (p, q) or (p, q, P, Q), to every series that varies after differencing, and rank them by AIC.
 
-    Rows hold the order, the differenced length ``m``, the four kinds of coefficients, ``sse``, ``aic`` and ``aic_rank``.
+    Rows hold the order, the differenced length ``m``, the four kinds of coefficients, ``sse``, ``aic`` and
+    ``aic_rank``.
     """
     sizes = np.array([(*order, 0, 0)[:4] for order in orders])
     model = _Model(tuple(sizes.max(0)), period)
@@ -208,8 +219,12 @@ def arima_select(
         ]
 
     terms = ", ".join(f"{name} array<double>" for name in ("ar", "ma", "seasonal_ar", "seasonal_ma"))
-    fits = map_series(series, fit, f"p int, q int, seasonal_p int, seasonal_q int, m int, {terms}, sse double, aic double")
-    ranking = Window.partitionBy(*series_keys(series)).orderBy(F.asc_nulls_last("aic"), "p", "q", "seasonal_p", "seasonal_q")
+    fits = map_series(
+        series, fit, f"p int, q int, seasonal_p int, seasonal_q int, m int, {terms}, sse double, aic double"
+    )
+    ranking = Window.partitionBy(*series_keys(series)).orderBy(
+        F.asc_nulls_last("aic"), "p", "q", "seasonal_p", "seasonal_q"
+    )
     return fits.withColumn("aic_rank", F.when(F.col("aic").isNotNull(), F.row_number().over(ranking)))
 
 

@@ -25,7 +25,9 @@ def backtest(series: DataFrame, holdout: int, methods: Mapping[str, Forecaster])
     ``mape`` leaves out actual values of 0.
     """
     keys = series_keys(series)
-    parts = {"_held": F.slice("y", -holdout, holdout), "y": F.slice("y", 1, F.greatest(F.size("y") - holdout, F.lit(0)))}
+    parts = {
+        "_held": F.slice("y", -holdout, holdout), "y": F.slice("y", 1, F.greatest(F.size("y") - holdout, F.lit(0)))
+    }
     training = series.where(F.size("y") > holdout).withColumns(parts)
     actual = F.get("_held", F.col("step") - 1).alias("actual")
     forecasts = {name: method(training, holdout).select(*keys, actual, "forecast") for name, method in methods.items()}

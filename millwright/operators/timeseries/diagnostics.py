@@ -45,7 +45,7 @@ def _durbin_levinson(correlations: np.ndarray) -> np.ndarray:
 
 
 def correlogram(series: DataFrame, lags: int) -> DataFrame:
-    """Per non-constant series and ``lag``: ``acf``, ``pacf``, ``ljung_box`` with its ``p_value``, and ``durbin_watson``."""
+    """Per varying series and ``lag``: ``acf``, ``pacf``, ``ljung_box`` with its ``p_value``, and ``durbin_watson``."""
     z, n = F.col("_z"), F.size("_z")
 
     def overlap(lag):
@@ -53,7 +53,9 @@ def correlogram(series: DataFrame, lags: int) -> DataFrame:
 
     centred = bind(array_sum("y") / F.size("y"), lambda mean: F.transform("y", lambda value: value - mean))
     every_lag = F.sequence(F.lit(1), F.lit(lags))
-    correlations = bind(dot(z, z), lambda total: F.transform(every_lag, lambda k: F.try_divide(dot(*overlap(k)), total)))
+    correlations = bind(
+        dot(z, z), lambda total: F.transform(every_lag, lambda k: F.try_divide(dot(*overlap(k)), total))
+    )
     weighted_squares = F.transform(F.slice("_acf", 1, F.col("lag")), lambda r, i: r * r / (F.col("_n") - i - 1))
     return (
         series.where((F.size("y") > lags) & (F.array_min("y") < F.array_max("y")))

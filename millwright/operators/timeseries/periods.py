@@ -57,7 +57,12 @@ def _midnight(day: Column) -> Column:
 
 
 def fill_calendar(
-    df: DataFrame, ts: str, freq: str, by: Names = (), fill: Mapping[str, object] | None = None, shared_span: bool = False
+    df: DataFrame,
+    ts: str,
+    freq: str,
+    by: Names = (),
+    fill: Mapping[str, object] | None = None,
+    shared_span: bool = False,
 ) -> DataFrame:
     """Insert the missing periods of a table that has one row per group and period; new rows take ``fill`` or null.
 

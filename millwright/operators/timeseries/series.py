@@ -25,11 +25,13 @@ _SERIES_PER_BATCH = 128
 BatchFit = Callable[[list[np.ndarray]], Sequence[Sequence[tuple]]]
 
 
-def to_series(df: DataFrame, by: Names, ts: str, total: Column, freq: str = "day", span: DataFrame | None = None) -> DataFrame:
+def to_series(
+    df: DataFrame, by: Names, ts: str, total: Column, freq: str = "day", span: DataFrame | None = None
+) -> DataFrame:
     """One row per group: ``y`` holds the aggregate ``total`` of every period, 0 where there is none.
 
-    ``first_period`` and ``last_period`` label its ends. They are the group's own, or those of ``span``, a single row with
-    a first and a last time; a group with no rows in that span is all zeros.
+    ``first_period`` and ``last_period`` label its ends. They are the group's own, or those of ``span``, a single row
+    with a first and a last time; a group with no rows in that span is all zeros.
     """
     keys, periods = as_list(by), frequency(freq)
     first, last = F.col("_first"), F.col("_last")
@@ -44,7 +46,10 @@ def to_series(df: DataFrame, by: Names, ts: str, total: Column, freq: str = "day
     if span is None:
         points = points.withColumns({"_first": F.array_min("_points.number"), "_last": F.array_max("_points.number")})
     else:
-        points = attach(points, span.select(*map(periods.number, span.columns)).toDF("_first", "_last")).where(present(first))
+        points = (
+            attach(points, span.select(*map(periods.number, span.columns)).toDF("_first", "_last"))
+            .where(present(first))
+        )
         points = points.withColumn("_points", F.filter("_points", lambda point: point["number"].between(first, last)))
 
     def zeros_before(number: Column, index: Column) -> Column:

@@ -25,7 +25,9 @@ def lagged(column: str, n: int = 1, default: object = None) -> Sliding:
     return Sliding(lambda window: F.lag(column, n, default).over(window), max(n, 0), max(-n, 0))
 
 
-def moving(column: str, n: int, function: str = "mean", min_periods: int | None = None, center: bool = False) -> Sliding:
+def moving(
+    column: str, n: int, function: str = "mean", min_periods: int | None = None, center: bool = False
+) -> Sliding:
     """A statistic of ``n`` rows ending at, or centred on, this one; null with fewer than ``min_periods`` values."""
     before, after = (n // 2, (n - 1) // 2) if center else (n - 1, 0)
 
@@ -59,7 +61,9 @@ def diff(
     """The change over ``periods`` rows, taken ``times`` times over."""
 
     def build(window: WindowSpec) -> Column:
-        return add_up((-1) ** k * math.comb(times, k) * F.lag(column, k * periods).over(window) for k in range(times + 1))
+        return add_up(
+            (-1) ** k * math.comb(times, k) * F.lag(column, k * periods).over(window) for k in range(times + 1)
+        )
 
     return _with(df, by, order_by, name, Sliding(build, max(periods * times, 0), max(-periods * times, 0)))
 
@@ -118,7 +122,9 @@ def rolling_gaussian(
     return _with(df, by, order_by, name, Sliding(build, before, after))
 
 
-def rolling_time(df: DataFrame, column: str, by: Names, order_by: Order, span: str | timedelta, **outputs: str) -> DataFrame:
+def rolling_time(
+    df: DataFrame, column: str, by: Names, order_by: Order, span: str | timedelta, **outputs: str
+) -> DataFrame:
     """Statistics of the rows up to this one whose time is less than ``span`` before its own.
 
     ``order_by`` starts with the time column, and rows without a time are left out. ``outputs`` maps each new column to
@@ -138,8 +144,12 @@ def rolling_time(df: DataFrame, column: str, by: Names, order_by: Order, span: s
         .withColumn("_at", F.col("_at") + F.col("_expiry") * F.lit(width).cast("long"))
         .withColumn("_period", F.col("_at") - F.pmod("_at", width))
     )
-    parts = {"count": ("sum", F.col(column).isNotNull().cast("long"))} | {f: (f, F.col(column)) for f in ("sum", "min", "max")}
-    needed = {part for function in outputs.values() for part in (("sum", "count") if function == "mean" else (function,))}
+    parts = {"count": ("sum", F.col(column).isNotNull().cast("long"))} | {
+        f: (f, F.col(column)) for f in ("sum", "min", "max")
+    }
+    needed = {
+        part for function in outputs.values() for part in (("sum", "count") if function == "mean" else (function,))
+    }
     halves = {}
     for part in sorted(needed):
         function, value = parts[part]
@@ -157,7 +167,9 @@ def rolling_time(df: DataFrame, column: str, by: Names, order_by: Order, span: s
     return blocks.add(**halves).frame().where(~marker).select(*df.columns, *results)
 
 
-def value_ranks(df: DataFrame, column: str, by: Names = (), descending: bool = False, weight: str | None = None) -> DataFrame:
+def value_ranks(
+    df: DataFrame, column: str, by: Names = (), descending: bool = False, weight: str | None = None
+) -> DataFrame:
     """One row per group and different non-null value, placed within its group.
 
     ``qty`` counts the value's rows (or sums their ``weight``), ``upto`` those up to and including it, and ``n`` the

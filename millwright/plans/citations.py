@@ -58,7 +58,11 @@ def _issue_date() -> Column:
 
 
 def citations_clean_publish(
-    spark: SparkSession, data_dir: str, after: str = "2014-01-01", through: str = "2017-12-31", output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    after: str = "2014-01-01",
+    through: str = "2017-12-31",
+    output: str | None = None,
 ) -> DataFrame:
     """Clean the stacked extracts by how empty each column is, and publish them by month as ``citations``.
 
@@ -108,7 +112,9 @@ def citations_latest_merge(
     ).drop("extract")
     table = JobOutput(spark, output).table("summonses")
     extracts = F.sort_array(F.array_distinct(F.flatten(F.collect_list("extracts"))))
-    merged = table.replace(group_aggregate(table.read(incoming.schema).union(incoming), "summons_number", **latest, extracts=extracts))
+    merged = table.replace(
+        group_aggregate(table.read(incoming.schema).union(incoming), "summons_number", **latest, extracts=extracts)
+    )
     versions = F.aggregate("extracts.versions", F.lit(0).cast("long"), lambda total, qty: total + qty)
     return merged.select("summons_number", *latest, versions.alias("versions"))
 
@@ -123,8 +129,12 @@ def citation_monthly_trend(
     calendar = F.sequence(F.to_date(F.lit(first)), F.to_date(F.lit(last)), F.expr("INTERVAL 1 MONTH"))
     months = spark.tvf.explode(calendar).toDF("month").withColumn("month_year", F.date_format("month", "yyyyMM"))
     days = read_table(spark, data_dir, "citations").groupBy("issue_date").count()
-    tickets = group_aggregate(days.withColumn("month", F.trunc(_issue_date(), "month")), "month", citation_qty=F.sum("count"))
-    stations = delimited_rows(landed_files(spark, data_dir, "weather").select("body")).withColumn("month_year", named_field("monthyear"))
+    tickets = group_aggregate(
+        days.withColumn("month", F.trunc(_issue_date(), "month")), "month", citation_qty=F.sum("count")
+    )
+    stations = delimited_rows(landed_files(spark, data_dir, "weather").select("body")).withColumn(
+        "month_year", named_field("monthyear")
+    )
     weather = group_aggregate(stations, "month_year", mean_temp=F.avg(decimal_number(named_field("temp"))))
     monthly = pin(months.join(tickets, "month", "left").join(weather, "month_year", "left").fillna(0, ["citation_qty"]))
     ordered = Blocks.of(monthly, (), "month").add(previous=lagged("citation_qty"), moving_avg=moving("citation_qty", 3))
@@ -150,8 +160,12 @@ def vehicle_age_tests(spark: SparkSession, data_dir: str, newest_year: int = 201
     tickets = read_table(spark, data_dir, "citations").where(
         F.col("plate_type").isin(*MAIN_PLATE_TYPES) & F.col("vehicle_year").between(1, newest_year)
     )
-    ages = pin(tickets.select("plate_type", (F.year(_issue_date()) - F.col("vehicle_year")).alias("age")).where("age >= 0"))
-    spreads = brown_forsythe(ages, "age", "plate_type").select(F.col("f_stat").alias("bf_f"), F.col("p_value").alias("bf_p"))
+    ages = pin(
+        tickets.select("plate_type", (F.year(_issue_date()) - F.col("vehicle_year")).alias("age")).where("age >= 0")
+    )
+    spreads = brown_forsythe(ages, "age", "plate_type").select(
+        F.col("f_stat").alias("bf_f"), F.col("p_value").alias("bf_p")
+    )
     sizes, welch = ["n_pas", "n_com", "mean_pas", "mean_com"], ["welch_t", "welch_df", "welch_p"]
     means = welch_t_test(ages, "age", "plate_type", MAIN_PLATE_TYPES).toDF(*sizes, *welch)
     return attach(means, spreads).select(*sizes, *spreads.columns, *welch)
@@ -161,7 +175,9 @@ def citations_to_star(spark: SparkSession, data_dir: str, output: str | None = N
     """Publish the tickets as the tables ``fact``, ``vehicle`` and ``place``, and return them joined up again."""
     attributes = [name for columns in DIMENSIONS.values() for name in columns]
     code = zero_pad("violation_code", 3).alias("violation_code")
-    fact, dimensions = normalize_to_star(read_table(spark, data_dir, "citations").select("summons_number", code, *attributes), DIMENSIONS)
+    fact, dimensions = normalize_to_star(
+        read_table(spark, data_dir, "citations").select("summons_number", code, *attributes), DIMENSIONS
+    )
     results = JobOutput(spark, output)
     stored = [Dimension(results.publish(key.removesuffix("_key"), table), key) for key, table in dimensions.items()]
     return enrich(results.publish("fact", fact), stored).select(*fact.columns, *attributes)
@@ -188,7 +204,9 @@ def citation_crosstab_margins(spark: SparkSession, data_dir: str) -> DataFrame:
 def plate_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each year's ticketed plates with those of the year before, by state: returning, new and gone."""
     tickets = read_table(spark, data_dir, "citations", "registration_state", "fiscal_year", "plate_id")
-    changes = turnover(tickets.where(present("registration_state", "plate_id")), "plate_id", "fiscal_year", "registration_state")
+    changes = turnover(
+        tickets.where(present("registration_state", "plate_id")), "plate_id", "fiscal_year", "registration_state"
+    )
     counts = [F.col(kind).alias(f"{kind}_plates") for kind in ("returning", "new", "gone", "all")]
     return join_semi(changes, tickets, "fiscal_year").select("registration_state", "fiscal_year", *counts)
 

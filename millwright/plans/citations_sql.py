@@ -21,13 +21,15 @@ top_color AS (
 cleaned AS (
     SELECT map(list(column_name), list(CASE
         WHEN empty >= 0.5 THEN NULL
-        WHEN column_name = 'vehicle_color' THEN CASE WHEN cell IS NULL THEN (FROM top_color) WHEN seen = 1 THEN 'Other' ELSE cell END
+        WHEN column_name = 'vehicle_color' THEN CASE WHEN cell IS NULL THEN (FROM top_color) WHEN seen = 1 THEN 'Other'
+            ELSE cell END
         WHEN column_name = 'plate_type' THEN if(cell IN ('PAS', 'COM'), cell, 'Other')
         ELSE coalesce(cell, 'Unknown') END)) AS r
     FROM cells GROUP BY row_no HAVING NOT bool_or(cell IS NULL AND empty < 0.05 AND column_name <> 'vehicle_color')
 ),
 dated AS (SELECT r, try_strptime(r['issue_date'], '%m/%d/%Y')::DATE AS issue_date FROM cleaned)
-SELECT r['summons_number']::BIGINT AS summons_number, r['plate_id'] AS plate_id, r['plate_type'] AS plate_type, issue_date,
+SELECT r['summons_number']::BIGINT AS summons_number, r['plate_id'] AS plate_id, r['plate_type'] AS plate_type,
+       issue_date,
        strftime(issue_date, '%Y%m') AS month_year, r['violation_description'] AS violation_description,
        r['violation_county'] AS violation_county, r['intersecting_street'] AS intersecting_street,
        r['vehicle_make'] AS vehicle_make, r['vehicle_color'] AS vehicle_color,
@@ -38,7 +40,8 @@ FROM dated WHERE issue_date > DATE '2014-01-01' AND issue_date <= DATE '2017-12-
 CITATIONS_COLUMN_PROFILE = f"""
 WITH numbered AS (SELECT 0 AS row_no, * FROM citations),
 counts AS (SELECT column_name, cell, count(*) AS qty FROM {_CELLS} GROUP BY ALL)
-SELECT column_name, CASE column_type WHEN 'VARCHAR' THEN 'string' WHEN 'INTEGER' THEN 'int' ELSE 'bigint' END AS data_type,
+SELECT column_name, CASE column_type WHEN 'VARCHAR' THEN 'string' WHEN 'INTEGER' THEN 'int'
+       ELSE 'bigint' END AS data_type,
        sum(if(cell IS NULL, qty, 0))::BIGINT AS null_count, 100 * null_count / sum(qty) AS null_pct,
        count(cell) AS distinct_count, first(cell ORDER BY cell IS NULL, qty DESC, cell) AS top_value,
        max(if(cell IS NULL, 0, qty)) AS top_count
@@ -66,16 +69,19 @@ weather AS (
     FROM {file_lines("weather")} GROUP BY 1
 ),
 monthly AS (
-    SELECT *, coalesce(qty, 0) AS citation_qty FROM calendar LEFT JOIN tickets USING (month_year) LEFT JOIN weather USING (month_year)
+    SELECT *, coalesce(qty, 0) AS citation_qty
+    FROM calendar LEFT JOIN tickets USING (month_year) LEFT JOIN weather USING (month_year)
 )
 SELECT month_year, citation_qty, citation_qty / nullif(lag(citation_qty) OVER w, 0) - 1 AS pct_change,
-       (citation_qty + lag(citation_qty) OVER w + lag(citation_qty, 2) OVER w) / 3 AS moving_avg, working_days, mean_temp,
+       (citation_qty + lag(citation_qty) OVER w + lag(citation_qty, 2) OVER w) / 3 AS moving_avg, working_days,
+       mean_temp,
        (SELECT nullif(corr(citation_qty, mean_temp), 'NaN') FROM monthly) AS temp_corr
 FROM monthly WINDOW w AS (ORDER BY month_year)
 """
 
 CITATIONS_TO_STAR = """
-SELECT summons_number, lpad(violation_code::VARCHAR, greatest(3, length(violation_code::VARCHAR))::INT, '0') AS violation_code,
+SELECT summons_number, lpad(violation_code::VARCHAR, greatest(3, length(violation_code::VARCHAR))::INT, '0')
+       AS violation_code,
        dense_rank() OVER (ORDER BY vehicle_make, vehicle_body_type, vehicle_color) AS vehicle_key,
        dense_rank() OVER (ORDER BY violation_county, street_name) AS place_key,
        vehicle_make, vehicle_body_type, vehicle_color, violation_county, street_name
@@ -101,9 +107,11 @@ WITH plates AS (
     WHERE registration_state IS NOT NULL AND plate_id IS NOT NULL
 )
 SELECT registration_state, fiscal_year, count(*) FILTER (a.seen AND b.seen) AS returning_plates,
-       count(*) FILTER (b.seen IS NULL) AS new_plates, count(*) FILTER (a.seen IS NULL) AS gone_plates, count(*) AS all_plates
+       count(*) FILTER (b.seen IS NULL) AS new_plates, count(*) FILTER (a.seen IS NULL) AS gone_plates,
+       count(*) AS all_plates
 FROM plates a
-FULL JOIN (SELECT * REPLACE (fiscal_year + 1 AS fiscal_year) FROM plates) b USING (registration_state, fiscal_year, plate_id)
+FULL JOIN (SELECT * REPLACE (fiscal_year + 1 AS fiscal_year)
+    FROM plates) b USING (registration_state, fiscal_year, plate_id)
 WHERE fiscal_year IN (SELECT fiscal_year FROM citations) GROUP BY ALL
 """
 
@@ -129,7 +137,8 @@ FROM near LEFT JOIN reached USING (b) GROUP BY a
 """
 
 CITATION_HOUR_TABLE = """
-WITH written AS (SELECT try_strptime(issue_date || ' ' || violation_time || 'M', '%m/%d/%Y %I%M%p') AS t FROM citations),
+WITH written AS (SELECT try_strptime(issue_date || ' ' || violation_time || 'M', '%m/%d/%Y %I%M%p') AS t
+    FROM citations),
 tickets AS (SELECT *, isodow(t) AS d, 1 / count(*) OVER (PARTITION BY isodow(t)) AS s FROM written WHERE t IS NOT NULL)
 SELECT hour(t)::INT AS hour, sum(if(d = 1, s, 0)) AS monday, sum(if(d = 2, s, 0)) AS tuesday,
        sum(if(d = 3, s, 0)) AS wednesday, sum(if(d = 4, s, 0)) AS thursday, sum(if(d = 5, s, 0)) AS friday,

@@ -41,7 +41,10 @@ def code_claims(claims: DataFrame, results: JobOutput) -> DataFrame:
 
 
 def claim_feature_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Learn scaling and category codes from older claims, save them as ``statistics`` and ``levels``, and code all claims."""
+    """Learn scaling and category codes from older claims, and code all claims with them.
+
+    What was learned is saved as ``statistics`` and ``levels``.
+    """
     claims = pin(distinct_claims(spark, data_dir, "ro_dt", "miles_to_fail", "labor_hours", "text_cluster_family"))
     train, results = claims.where(is_older_claim()), JobOutput(spark, output)
     results.publish("statistics", Scaler.fit(train, ["miles_to_fail", "labor_hours"], fill_median=True).statistics)
@@ -57,26 +60,35 @@ def feature_scores(spark: SparkSession, data_dir: str, keep: int = 4) -> DataFra
 
 def recursive_feature_elimination(spark: SparkSession, data_dir: str, keep: int = 3) -> DataFrame:
     """Choose the measures that a safety classifier needs most, by dropping the weakest in turn."""
-    return eliminate_features(pin(reviewed_claims(spark, data_dir)), MEASURES, SAFETY_FLAG, keep).withColumnRenamed("feature", "measure")
+    return (
+        eliminate_features(pin(reviewed_claims(spark, data_dir)), MEASURES, SAFETY_FLAG, keep)
+        .withColumnRenamed("feature", "measure")
+    )
 
 
 def impute_claim_measures(spark: SparkSession, data_dir: str, sweeps: int = 10) -> DataFrame:
     """Fill missing ages, mileages and labor figures by regressing each on the others in turn."""
     columns = ["days_to_fail", "miles_to_fail", "labor_hours", "labor_cost_usd"]
-    claims = distinct_claims(spark, data_dir, *columns).withColumn("miles_to_fail", F.nullif("miles_to_fail", F.lit(UNKNOWN_MILES)))
+    claims = distinct_claims(spark, data_dir, *columns).withColumn(
+        "miles_to_fail", F.nullif("miles_to_fail", F.lit(UNKNOWN_MILES))
+    )
     return impute_by_regression(pin(claims), columns, sweeps)
 
 
 def smote_safety_claims(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """Synthetic safety claims, placed between near neighbours, in the number that balances the two classes."""
-    claims = pin(reviewed_claims(spark, data_dir).select("clm_sk", SAFETY_FLAG, double_array(*MEASURES).alias("features")))
+    claims = pin(
+        reviewed_claims(spark, data_dir).select("clm_sk", SAFETY_FLAG, double_array(*MEASURES).alias("features"))
+    )
     is_safety = F.col(SAFETY_FLAG) == 1
     shortfall = claims.agg(F.count_if(~is_safety) - F.count_if(is_safety)).first()[0]
     synthetic = smote(claims.where(is_safety), "clm_sk", "features", shortfall, seed=seed)
     return synthetic.withColumnsRenamed({"base": "base_clm_sk", "neighbor": "neighbor_clm_sk"})
 
 
-def stratified_split_folds(spark: SparkSession, data_dir: str, test_share: float = 0.2, folds: int = 5, seed: int = 0) -> DataFrame:
+def stratified_split_folds(
+    spark: SparkSession, data_dir: str, test_share: float = 0.2, folds: int = 5, seed: int = 0
+) -> DataFrame:
     """Draw a repeatable test sample with the same share of every symptom class, and deal the rest into folds."""
     claims = pin(distinct_claims(spark, data_dir, "symp_class_nm").where(present("symp_class_nm")))
     return train_test_split(claims, "clm_sk", test_share, "symp_class_nm", folds, seed)
@@ -90,5 +102,7 @@ def best_split_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def impute_hours_by_neighbors(spark: SparkSession, data_dir: str, neighbors: int = 5) -> DataFrame:
     """Fill missing labor hours with the mean of the claims that are nearest in labor and handling cost."""
     costs = ["labor_cost_usd", "handling_cost_usd"]
-    claims = pin(distinct_claims(spark, data_dir, *costs, "labor_hours").withColumn("was_missing", F.isnull("labor_hours")))
+    claims = pin(
+        distinct_claims(spark, data_dir, *costs, "labor_hours").withColumn("was_missing", F.isnull("labor_hours"))
+    )
     return impute_by_neighbors(claims, "clm_sk", "labor_hours", costs, neighbors).drop(*costs)

@@ -15,7 +15,8 @@ learned AS (
     FROM filled WHERE is_train
 )
 SELECT clm_sk, is_train, (m - mean) / if(std = 0, 1, std) AS miles_standard,
-       (m - q[1]) / if(q[5] = q[1], 1, q[5] - q[1]) AS miles_minmax, (m - q[3]) / if(q[4] = q[2], 1, q[4] - q[2]) AS miles_robust,
+       (m - q[1]) / if(q[5] = q[1], 1, q[5] - q[1]) AS miles_minmax,
+       (m - q[3]) / if(q[4] = q[2], 1, q[4] - q[2]) AS miles_robust,
        [m, h, m * m, m * h, h * h] AS poly, list_position(levels, text_cluster_family) - 1 AS family_code,
        [(l IS NOT DISTINCT FROM text_cluster_family)::INT FOR l IN levels] AS family_onehot
 FROM filled, learned
@@ -44,7 +45,8 @@ WITH placed AS (
 ),
 nearest AS (
     SELECT a.clm_sk, b.h FROM placed a, placed b WHERE a.h IS NULL AND b.h IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY a.clm_sk ORDER BY sqrt(pow(a.x - b.x, 2) + pow(a.y - b.y, 2)), b.clm_sk) <= 5
+    QUALIFY row_number() OVER (PARTITION BY a.clm_sk ORDER BY sqrt(pow(a.x - b.x, 2) + pow(a.y - b.y, 2)),
+    b.clm_sk) <= 5
 )
 SELECT clm_sk, coalesce(max(c.labor_hours), avg(h)) AS labor_hours, max(c.labor_hours) IS NULL AS was_missing
 FROM {CLAIMS} c LEFT JOIN nearest USING (clm_sk) GROUP BY clm_sk

@@ -42,7 +42,10 @@ SYMPTOM_MEASURES = ["days_to_fail", "miles_to_fail", "part_cost_usd"]
 
 def _with_safety_features(claims: DataFrame) -> DataFrame:
     """The measures on a signed logarithmic scale, which tames wild values and needs nothing learned from the data."""
-    return estimators.with_features(claims, [F.signum(name) * F.log1p(F.abs(name)) for name in MEASURES], SAFETY_FLAG).drop(*MEASURES)
+    return (
+        estimators.with_features(claims, [F.signum(name) * F.log1p(F.abs(name)) for name in MEASURES], SAFETY_FLAG)
+        .drop(*MEASURES)
+    )
 
 
 def _safety_classifiers() -> dict[str, Estimator]:
@@ -77,7 +80,9 @@ def classifier_comparison(
         accuracy=F.avg((F.col("prediction") == F.col("label")).cast("double")),
         majority_accuracy=F.greatest(F.avg("label"), 1 - F.avg("label")),
     )
-    JobOutput(spark, output).publish("fold_report", accuracies.join(roc_area(scores, "label", "score", ["model", "fold"]), ["model", "fold"], "left"))
+    JobOutput(spark, output).publish(
+        "fold_report", accuracies.join(roc_area(scores, "label", "score", ["model", "fold"]), ["model", "fold"], "left")
+    )
     return scores.select("model", "clm_sk", SAFETY_FLAG, "fold", "score")
 
 
@@ -92,7 +97,9 @@ def ensemble_vote_stack(spark: SparkSession, data_dir: str, folds: int = 3) -> D
         "p_forest": estimators.random_forest(trees=20, depth=5, regression=True, minInstancesPerNode=20),
         "p_logistic": estimators.logistic_regression(maxIter=15, regParam=1e-3),
     }
-    scored = stack(rows.where("split = 'train'"), rows, models, estimators.logistic_regression(maxIter=15, regParam=1e-2), folds)
+    scored = stack(
+        rows.where("split = 'train'"), rows, models, estimators.logistic_regression(maxIter=15, regParam=1e-2), folds
+    )
     chances = ["p_logistic", "p_forest", "p_boosted"]
     votes = [vote(chances, mode).alias(f"{mode}_vote") for mode in ("hard", "soft")]
     return scored.select("clm_sk", SAFETY_FLAG, "split", *chances, *votes, "stacked")
@@ -111,14 +118,20 @@ def train_symptom_classifier(spark: SparkSession, data_dir: str, output: str) ->
     preparation = column_pipeline(SYMPTOM_MEASURES, SYMPTOM_CODES, one_hot=False).fit(train)
     examples = classes.transform(preparation.transform(train))
     levels = max(len(code["vals"]) for code in examples.schema["features"].metadata["ml_attr"]["attrs"]["nominal"])
-    forest = estimators.random_forest(trees=12, depth=7, maxBins=max(levels, 32), minInstancesPerNode=10, featureSubsetStrategy="4")
+    forest = estimators.random_forest(
+        trees=12, depth=7, maxBins=max(levels, 32), minInstancesPerNode=10, featureSubsetStrategy="4"
+    )
     names = IndexToString(inputCol="prediction", outputCol="predicted", labels=classes.labels)
-    JobOutput(spark, output).save_model("symptom_model", PipelineModel([*preparation.stages, forest.fit(examples), names]))
+    JobOutput(spark, output).save_model(
+        "symptom_model", PipelineModel([*preparation.stages, forest.fit(examples), names])
+    )
 
 
 def score_symptoms(spark: SparkSession, data_dir: str, output: str) -> DataFrame:
     """Classify every claim with the model that ``train_symptom_classifier`` saved, without any training."""
-    scored = estimators.batch_score(JobOutput(spark, output).model_path("symptom_model"), _symptom_inputs(spark, data_dir))
+    scored = estimators.batch_score(
+        JobOutput(spark, output).model_path("symptom_model"), _symptom_inputs(spark, data_dir)
+    )
     return scored.select("clm_sk", SYMPTOM, "split", "predicted")
 
 
@@ -156,7 +169,9 @@ def claim_isolation_anomalies(spark: SparkSession, data_dir: str, share: float =
 def claim_density_anomalies(spark: SparkSession, data_dir: str, share: float = 0.05) -> DataFrame:
     """Flag the claims whose combination of vehicle age and labor time is rarest, by kernel density."""
     columns = ["days_to_fail", "labor_hours"]
-    return density_anomalies(pin(distinct_claims(spark, data_dir, *columns).where(present(*columns))), "clm_sk", *columns, share)
+    return density_anomalies(
+        pin(distinct_claims(spark, data_dir, *columns).where(present(*columns))), "clm_sk", *columns, share
+    )
 
 
 def claim_amount_trees(spark: SparkSession, data_dir: str) -> DataFrame:

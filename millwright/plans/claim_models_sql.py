@@ -12,8 +12,10 @@ rules AS (
     FROM (SELECT code, truth, count(*) AS qty FROM reviewed WHERE older GROUP BY ALL) GROUP BY code
 ),
 fallback AS (SELECT truth AS usual FROM reviewed WHERE older GROUP BY truth ORDER BY count(*) DESC, truth LIMIT 1),
-tested AS (SELECT truth, coalesce(guess, usual) AS given FROM reviewed LEFT JOIN rules USING (code), fallback WHERE NOT older)
-SELECT symp_class_nm, count(*) FILTER (truth = symp_class_nm) AS support, count(*) FILTER (given = symp_class_nm) AS predicted_qty,
+tested AS (SELECT truth, coalesce(guess, usual) AS given FROM reviewed LEFT JOIN rules USING (code), fallback
+    WHERE NOT older)
+SELECT symp_class_nm, count(*) FILTER (truth = symp_class_nm) AS support,
+       count(*) FILTER (given = symp_class_nm) AS predicted_qty,
        count(*) FILTER (truth = symp_class_nm AND given = truth) AS correct_qty,
        coalesce(correct_qty / nullif(predicted_qty, 0), 0) AS class_precision,
        coalesce(correct_qty / nullif(support, 0), 0) AS class_recall,
@@ -26,7 +28,8 @@ SAFETY_ROC_CUTOFF = f"""
 WITH counts AS (
     SELECT DISTINCT usd_remb_clm_amt AS threshold, sum(final_target) OVER w AS tp, sum(1 - final_target) OVER w AS fp,
            sum(final_target) OVER () AS p, sum(1 - final_target) OVER () AS n
-    FROM {CLAIMS} WHERE final_target IN (0, 1) AND usd_remb_clm_amt IS NOT NULL WINDOW w AS (ORDER BY usd_remb_clm_amt DESC)
+    FROM {CLAIMS} WHERE final_target IN (0, 1) AND usd_remb_clm_amt IS NOT NULL
+    WINDOW w AS (ORDER BY usd_remb_clm_amt DESC)
 ),
 strips AS (
     SELECT *, (fp - lag(fp, 1, 0) OVER w) * (tp + lag(tp, 1, 0) OVER w) AS area

@@ -43,14 +43,18 @@ def _component_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def claim_amount_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Describe each component's claim amounts: exact quartiles, shape, an interval for the mean and a normality test."""
+    """Describe each component's claim amounts: quartiles, shape, an interval for the mean and a normality test."""
     amounts = _component_amounts(spark, data_dir)
-    plain = {"mean": F.avg("amount"), "std": F.stddev_samp("amount"), "min_amt": F.min("amount"), "max_amt": F.max("amount")}
+    plain = {
+        "mean": F.avg("amount"), "std": F.stddev_samp("amount"), "min_amt": F.min("amount"), "max_amt": F.max("amount")
+    }
     figures = with_omnibus_test(group_aggregate(amounts, "fail_part_no", **plain, **shape_aggregates("amount")))
     quartiles = quantile_columns(amounts, "amount", "fail_part_no", q1=0.25, median=0.5, q3=0.75)
     spread = ["std", "min_amt", "q1", "median", "q3", "max_amt"]
     summary = figures.withColumns(mean_interval()).join(quartiles, "fail_part_no")
-    return summary.select("fail_part_no", "n", "mean", *spread, "skewness", "kurtosis", "ci_low", "ci_high", "k2", "k2_p")
+    return summary.select(
+        "fail_part_no", "n", "mean", *spread, "skewness", "kurtosis", "ci_low", "ci_high", "k2", "k2_p"
+    )
 
 
 def claim_amount_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,14 +83,21 @@ def claim_approx_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         vehicle_qty=F.hll_sketch_estimate(F.hll_sketch_agg("vin_sk", 14)),
         quantiles=F.percentile_approx(AMOUNT, [0.5, 0.9, 0.99], 2_000),
     )
-    return sketches.withColumns({name: F.get("quantiles", i) for i, name in enumerate(["p50", "p90", "p99"])}).drop("quantiles")
+    return (
+        sketches.withColumns({name: F.get("quantiles", i) for i, name in enumerate(["p50", "p90", "p99"])})
+        .drop("quantiles")
+    )
 
 
 def claim_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """How claim and vehicle measures move together, with each measure's partners ranked by correlation."""
     measures = [*MEASURES, "horsepower", "weight", "mpg"]
-    claims = distinct_claims(spark, data_dir, "vin_sk", *MEASURES).join(modelled_vehicles(spark, data_dir), "vin_sk", "left")
-    return top_k_per_group(correlation(claims, measures), "measure_a", [desc("correlation"), "measure_b"], len(measures), "partner_rank")
+    claims = distinct_claims(spark, data_dir, "vin_sk", *MEASURES).join(
+        modelled_vehicles(spark, data_dir), "vin_sk", "left"
+    )
+    return top_k_per_group(
+        correlation(claims, measures), "measure_a", [desc("correlation"), "measure_b"], len(measures), "partner_rank"
+    )
 
 
 def mileage_ecdf(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,7 +113,9 @@ def symptom_chi_square(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def safety_binomial_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the components whose claims are flagged as safety concerns more often than chance explains."""
-    claims = distinct_claims(spark, data_dir, "fail_part_no", SAFETY_FLAG).where(present("fail_part_no") & is_reviewed())
+    claims = distinct_claims(spark, data_dir, "fail_part_no", SAFETY_FLAG).where(
+        present("fail_part_no") & is_reviewed()
+    )
     return binomial_test(claims, F.col(SAFETY_FLAG) == 1, "fail_part_no").withColumnRenamed("successes", "flagged")
 
 
@@ -125,7 +138,9 @@ def vif_prune(spark: SparkSession, data_dir: str, threshold: float = 10) -> Data
 def mileage_curve_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit each model's mileage at failure as a power of the vehicle's age."""
     claims = claims_by_model(spark, data_dir, "days_to_fail", "miles_to_fail")
-    return power_law_fit(claims.where(F.col("miles_to_fail").between(1, UNKNOWN_MILES - 1)), "days_to_fail", "miles_to_fail", "mdl_nm")
+    return power_law_fit(
+        claims.where(F.col("miles_to_fail").between(1, UNKNOWN_MILES - 1)), "days_to_fail", "miles_to_fail", "mdl_nm"
+    )
 
 
 def mileage_local_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,15 +157,19 @@ def claim_amount_regressors(spark: SparkSession, data_dir: str) -> DataFrame:
     predictions = dict.fromkeys(["baseline", *PENALTIES], F.lit(None).cast("double"))
     if train.n:
         predictions["baseline"] = F.lit(float(train.mean[-1]))
-        predictions |= {name: penalized_regression(train, *penalty).predict(AMOUNT_FEATURES) for name, penalty in PENALTIES.items()}
-    tested = claims.where(~is_older_claim()).withColumns(predictions).unpivot(AMOUNT, list(predictions), "model", "predicted")
+        predictions |= {
+            name: penalized_regression(train, *penalty).predict(AMOUNT_FEATURES) for name, penalty in PENALTIES.items()
+        }
+    tested = claims.where(~is_older_claim()).withColumns(predictions).unpivot(
+        AMOUNT, list(predictions), "model", "predicted"
+    )
     models = local_frame(spark, [(name, train.n) for name in predictions], "model string, n_train long")
     scores = models.join(regression_metrics(tested, AMOUNT, "predicted", "model"), "model", "left")
     return scores.select("model", "n_train", F.zeroifnull("n").alias("n_test"), "mae", "rmse", "max_error", "r2")
 
 
 def learning_curve(spark: SparkSession, data_dir: str, steps: int = 20) -> DataFrame:
-    """Whether more history would help the amount regression: its fit as training grows from a tenth to all older claims."""
+    """Whether more history would help the amount regression: its fit on a tenth up to all of the older claims."""
     claims = pin(measured_claims(spark, data_dir, "ro_dt"))
     shares = [Fraction(1, 10) + Fraction(9, 10) * Fraction(step, steps - 1) for step in range(steps)]
     pool, test = claims.where(is_older_claim()), claims.where(~is_older_claim())
@@ -170,9 +189,13 @@ def component_amount_anova(spark: SparkSession, data_dir: str) -> DataFrame:
 def mileage_rate_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many miles a day each model is driven, as the slope of a line, to turn mileage limits into ages."""
     claims = claims_by_model(spark, data_dir, "days_to_fail", "miles_to_fail")
-    return regression.linear_trend(claims.where(F.col("miles_to_fail") < UNKNOWN_MILES), "days_to_fail", "miles_to_fail", "mdl_nm")
+    return regression.linear_trend(
+        claims.where(F.col("miles_to_fail") < UNKNOWN_MILES), "days_to_fail", "miles_to_fail", "mdl_nm"
+    )
 
 
-def claim_formula_regression(spark: SparkSession, data_dir: str, formula: str = f"{AMOUNT} ~ labor_hours + mdl_nm") -> DataFrame:
+def claim_formula_regression(
+    spark: SparkSession, data_dir: str, formula: str = f"{AMOUNT} ~ labor_hours + mdl_nm"
+) -> DataFrame:
     """Fit any R-style formula over the claim measures and the model; by default, what each model adds to a claim."""
     return regression.ols_formula(pin(claims_by_model(spark, data_dir, *MEASURES)), formula)

@@ -17,7 +17,8 @@ scored AS (
            amount NOT BETWEEN q1 - 1.5 * (q3 - q1) AND q3 + 1.5 * (q3 - q1) AS beyond_fence
     FROM amounts JOIN boxes USING (fail_part_no)
 )
-SELECT *, min(amount) FILTER (NOT beyond_fence) OVER w AS whisker_low, max(amount) FILTER (NOT beyond_fence) OVER w AS whisker_high
+SELECT *, min(amount) FILTER (NOT beyond_fence) OVER w AS whisker_low,
+       max(amount) FILTER (NOT beyond_fence) OVER w AS whisker_high
 FROM scored WINDOW w AS (PARTITION BY fail_part_no) QUALIFY beyond_fence OR abs(z) > 3
 """
 
@@ -31,7 +32,8 @@ pairs AS (
            nullif(corr(a.x, b.x), 'NaN') AS correlation
     FROM cells a JOIN cells b ON a.clm_sk = b.clm_sk AND a.measure <> b.measure GROUP BY ALL
 )
-SELECT *, (row_number() OVER (PARTITION BY measure_a ORDER BY correlation DESC NULLS LAST, measure_b))::INT AS partner_rank
+SELECT *, (row_number() OVER (PARTITION BY measure_a ORDER BY correlation DESC NULLS LAST, measure_b))::INT
+       AS partner_rank
 FROM pairs
 """
 

@@ -78,7 +78,9 @@ def seasonal_arima_forecast(spark: SparkSession, data_dir: str, months: int = 24
 
     The latest month is incomplete and is left out. With under four years of history, or a failed fit, figures are null.
     """
-    span = read_table(spark, data_dir, "claims").agg(F.min("ro_dt").alias("first"), F.add_months(F.max("ro_dt"), -1).alias("last"))
+    span = read_table(spark, data_dir, "claims").agg(
+        F.min("ro_dt").alias("first"), F.add_months(F.max("ro_dt"), -1).alias("last")
+    )
     claims = distinct_claims(spark, data_dir, "fail_part_no", "ro_dt").where(present("fail_part_no"))
     series = to_series(claims, "fail_part_no", "ro_dt", F.count("*"), "month", span)
     forecasts = arima_forecast(series, months, (2, 1, 1), (1, 1, 2, 12), level, min_length=48)
@@ -88,7 +90,9 @@ def seasonal_arima_forecast(spark: SparkSession, data_dir: str, months: int = 24
 
 def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold out each meter's last week, and compare an ARIMA(7,1,0) forecast with repeating the week before."""
-    methods = {"seasonal_naive": partial(seasonal_naive, period=WEEK), "arima": partial(autoregressive_forecast, p=WEEK, d=1)}
+    methods = {
+        "seasonal_naive": partial(seasonal_naive, period=WEEK), "arima": partial(autoregressive_forecast, p=WEEK, d=1)
+    }
     return backtest(daily_meter_series(spark, data_dir, 5 * WEEK).select("meter_id", "y"), WEEK, methods)
 
 
@@ -102,7 +106,9 @@ def polynomial_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_shape_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arrange meters in two, three and four nested clusters by how their use is spread over the days of the week."""
-    days = series_points(daily_meter_series(spark, data_dir, 2 * WEEK)).withColumn("weekday", F.weekday(_reading_date()))
+    days = series_points(daily_meter_series(spark, data_dir, 2 * WEEK)).withColumn(
+        "weekday", F.weekday(_reading_date())
+    )
     means = F.array(*[F.avg(F.when(F.col("weekday") == day, F.col("observed"))) for day in range(WEEK)])
     shares = bind(array_sum("means"), lambda total: F.transform("means", lambda mean: mean / total))
     meters = group_aggregate(days, "meter_id", means=means).where(array_sum("means") > 0)

@@ -5,7 +5,8 @@ from millwright.plans.inputs_sql import DAILY_METER_SERIES
 SEASONAL_DECOMPOSE = f"""
 WITH trended AS (
     SELECT *, CASE WHEN t BETWEEN 4 AND n - 3
-                   THEN avg(y) OVER (PARTITION BY meter_id ORDER BY t ROWS BETWEEN 3 PRECEDING AND 3 FOLLOWING) END AS trend
+                   THEN avg(y) OVER (PARTITION BY meter_id ORDER BY t ROWS BETWEEN 3 PRECEDING AND 3 FOLLOWING) END
+                       AS trend
     FROM {DAILY_METER_SERIES} WHERE n >= 14
 ),
 pattern AS (

@@ -18,7 +18,9 @@ def sequence_composition(spark: SparkSession, data_dir: str, motif: str = "GGT")
 
 def sequence_peptides(spark: SparkSession, data_dir: str, longer_than: int = 20) -> DataFrame:
     """Translate both strands of every sequence and list their long peptides, longest first."""
-    return sequences.sequence_translate(_sequences(spark, data_dir).drop("seq_id", "description"), "sequence", longer_than + 1)
+    return sequences.sequence_translate(
+        _sequences(spark, data_dir).drop("seq_id", "description"), "sequence", longer_than + 1
+    )
 
 
 def sequence_pair_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,17 +13,21 @@ FASTA_RECORDS = rf"""(
 )"""
 
 SEQUENCE_COMPOSITION = f"""
-SELECT file_id, seq_no, split_part(title, ' ', 1) AS seq_id, nullif(trim(title[length(seq_id) + 1:]), '') AS description,
-       length(s)::INT AS seq_length, len(regexp_extract_all(s, 'A'))::INT AS a_qty, len(regexp_extract_all(s, 'C'))::INT AS c_qty,
+SELECT file_id, seq_no, split_part(title, ' ', 1) AS seq_id,
+       nullif(trim(title[length(seq_id) + 1:]), '') AS description,
+       length(s)::INT AS seq_length, len(regexp_extract_all(s, 'A'))::INT AS a_qty,
+       len(regexp_extract_all(s, 'C'))::INT AS c_qty,
        len(regexp_extract_all(s, 'G'))::INT AS g_qty, len(regexp_extract_all(s, 'T'))::INT AS t_qty,
-       len(regexp_extract_all(s, '[^ACGT]'))::INT AS other_qty, 100 * (g_qty + c_qty) / nullif(seq_length, 0) AS gc_percent,
+       len(regexp_extract_all(s, '[^ACGT]'))::INT AS other_qty,
+       100 * (g_qty + c_qty) / nullif(seq_length, 0) AS gc_percent,
        len(regexp_extract_all(s, 'GGT'))::INT AS motif_qty, (strpos(s, 'GGT') - 1)::INT AS motif_first
 FROM {FASTA_RECORDS}
 """
 
 SEQUENCE_PEPTIDES = f"""
 WITH strands AS (
-    SELECT file_id, seq_no, unnest(['forward', 'reverse']) AS strand, unnest([s, reverse(translate(s, 'ACGT', 'TGCA'))]) AS bases
+    SELECT file_id, seq_no, unnest(['forward', 'reverse']) AS strand,
+           unnest([s, reverse(translate(s, 'ACGT', 'TGCA'))]) AS bases
     FROM {FASTA_RECORDS}
 ),
 proteins AS (
@@ -42,7 +46,8 @@ WHERE length(peptide) > 20
 """
 
 SEQUENCE_KMER_MATCHES = f"""
-WITH kmers AS (SELECT file_id, seq_no, unnest([s[i:i + 9] FOR i IN range(1, length(s) - 8)]) AS kmer FROM {FASTA_RECORDS})
+WITH kmers AS (SELECT file_id, seq_no, unnest([s[i:i + 9] FOR i IN range(1, length(s) - 8)]) AS kmer
+    FROM {FASTA_RECORDS})
 SELECT file_id, a.seq_no AS seq_no_a, b.seq_no AS seq_no_b, count(*) AS matches
 FROM kmers a JOIN kmers b USING (file_id, kmer) WHERE a.seq_no < b.seq_no GROUP BY ALL
 """

@@ -60,7 +60,9 @@ def reviewed_claims(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def complaint_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every claim with the ``terms`` of its complaint text."""
-    return pin(distinct_claims(spark, data_dir, "contdesc").select("clm_sk", tokenize("contdesc", "term").alias("terms")))
+    return pin(
+        distinct_claims(spark, data_dir, "contdesc").select("clm_sk", tokenize("contdesc", "term").alias("terms"))
+    )
 
 
 def review_words(spark: SparkSession, data_dir: str, *columns: str, stop_words=REVIEW_STOP_WORDS) -> DataFrame:

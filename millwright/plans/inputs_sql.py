@@ -15,7 +15,8 @@ WORDS = r"regexp_extract_all(lower(coalesce(text, '')), '[\pL\pN_]+')"
 DAILY_METER_SERIES = f"""(
     WITH daily AS (SELECT meter_id, ts::DATE AS reading_date, fsum(value) AS y FROM {READINGS} GROUP BY ALL),
     calendar AS (
-        SELECT meter_id, unnest(generate_series(min(reading_date), max(reading_date), INTERVAL 1 DAY))::DATE AS reading_date
+        SELECT meter_id, unnest(generate_series(min(reading_date), max(reading_date), INTERVAL 1 DAY))::DATE
+               AS reading_date
         FROM daily GROUP BY meter_id
     )
     SELECT meter_id, reading_date, coalesce(y, 0) AS y, count(*) OVER (PARTITION BY meter_id) AS n,

@@ -83,7 +83,8 @@ EQUIPMENT_COLUMNS = {"ENGINE": "engine", "TRANSMISSION": "transmission", "DRIVET
 
 SEARCH_RESPONSE = """hits struct<hits: array<struct<
     _id: string,
-    _source: struct<date_received: string, state: string, product: string, company: string, complaint_what_happened: string>
+    _source: struct<date_received: string, state: string, product: string, company: string,
+    complaint_what_happened: string>
 >>>"""
 
 SERIES_RESPONSE = """Results struct<series: array<struct<
@@ -113,7 +114,9 @@ def serious_complaints_export(
     The CSV goes to ``serious_complaints``. Damaged archives and lines are counted in ``load_report`` and stop nothing.
     """
     members = unpack_archives(landed_files(spark, data_dir, "complaints"), "*.txt", "iso-8859-1")
-    lines = members.select("file_id", "readable", F.explode_outer(F.array_remove(split_lines("body"), "")).alias("line"))
+    lines = members.select(
+        "file_id", "readable", F.explode_outer(F.array_remove(split_lines("body"), "")).alias("line")
+    )
     named = {name: F.nullif(F.get("fields", position - 1), F.lit("")) for name, position in COMPLAINT_FIELDS.items()}
     named |= {name: F.zeroifnull(whole_number(named[name], "int")) for name in ("injured", "deaths")}
     complaints = lines.withColumn("fields", F.split("line", "\t")).withColumns(
@@ -123,7 +126,9 @@ def serious_complaints_export(
     serious = incident | (F.col("injured") > 0) | (F.col("deaths") > 0)
     wanted = serious & (F.col("make") == make) & (F.col("fail_date") >= str(since))
     columns = ["file_id", "cmplid", "model", "model_year", "fail_date", "injured", "deaths", "description"]
-    found = pin(complaints.where(wanted | F.col("skipped") | ~F.col("readable")).select(*columns, "readable", "skipped"))
+    found = pin(
+        complaints.where(wanted | F.col("skipped") | ~F.col("readable")).select(*columns, "readable", "skipped")
+    )
 
     results, kept = JobOutput(spark, output), found.where("readable AND NOT skipped").select(*columns)
     damage = {"unreadable_archives": F.count_if(~F.col("readable")), "skipped_lines": F.count_if("skipped")}
@@ -139,7 +144,11 @@ def _typed(text: Column, dtype: DataType) -> Column:
 
 
 def shipments_to_parquet(
-    spark: SparkSession, data_dir: str, csv_folder: str | None = None, schema: str = SHIPMENT_SCHEMA, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    csv_folder: str | None = None,
+    schema: str = SHIPMENT_SCHEMA,
+    output: str | None = None,
 ) -> DataFrame:
     """Turn many small shipping files, whose column order and spelling drift, into one typed and compact table.
 
@@ -149,9 +158,13 @@ def shipments_to_parquet(
     files = read_text(spark, csv_folder, whole_file=True) if csv_folder else landed_files(spark, data_dir, "shipments")
     rows = delimited_rows(files.select(file_stem("file_name").alias("source_file"), "body"))
     complete = F.size("fields") == F.size("header")
-    columns = [_typed(named_field(f.name, ("", "NULL", "null")), f.dataType).alias(f.name) for f in StructType.fromDDL(schema)]
+    columns = [
+        _typed(named_field(f.name, ("", "NULL", "null")), f.dataType).alias(f.name) for f in StructType.fromDDL(schema)
+    ]
     results = JobOutput(spark, output)
-    results.publish("load_report", group_aggregate(rows, (), loaded_lines=F.count_if(complete), skipped_lines=F.count_if(~complete)))
+    results.publish(
+        "load_report", group_aggregate(rows, (), loaded_lines=F.count_if(complete), skipped_lines=F.count_if(~complete))
+    )
     return write_compact(rows.where(complete).select("source_file", *columns), results.path("shipments"))
 
 
@@ -172,7 +185,9 @@ def equipment_pivot(spark: SparkSession, data_dir: str, columns: Mapping[str, st
     """
 
     def described(kind: str) -> Column:
-        return F.array_min(F.filter("features", lambda feature: feature["featureGroupType"] == kind)["engineerDescription"])
+        return F.array_min(
+            F.filter("features", lambda feature: feature["featureGroupType"] == kind)["engineerDescription"]
+        )
 
     equipped = _build_data(spark, data_dir).where(F.arrays_overlap("features.featureGroupType", F.lit(list(columns))))
     return equipped.select(
@@ -186,8 +201,12 @@ def equipment_pivot(spark: SparkSession, data_dir: str, columns: Mapping[str, st
 
 
 def _complaint_rows(files: DataFrame) -> DataFrame:
-    hits = json_documents(files, "body", SEARCH_RESPONSE).select("file_id", F.posexplode("document.hits.hits").alias("at", "hit"))
-    return hits.select("file_id", (F.col("at") + 1).alias("hit_no"), F.col("hit._id").alias("complaint_id"), "hit._source.*")
+    hits = json_documents(files, "body", SEARCH_RESPONSE).select(
+        "file_id", F.posexplode("document.hits.hits").alias("at", "hit")
+    )
+    return hits.select(
+        "file_id", (F.col("at") + 1).alias("hit_no"), F.col("hit._id").alias("complaint_id"), "hit._source.*"
+    )
 
 
 def complaint_api_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -209,7 +228,9 @@ def labor_series_load(spark: SparkSession, data_dir: str, output: str | None = N
     responses = json_documents(_bodies(spark, data_dir, "labor_series"), "body", SERIES_RESPONSE)
     all_series = F.col("document.Results.series")
     problem = F.when(F.isnull("document"), "malformed").when(F.zeroifnull(F.array_size(all_series)) == 0, "no series")
-    JobOutput(spark, output).publish("rejected_responses", responses.select("file_id", problem.alias("problem")).dropna())
+    JobOutput(spark, output).publish(
+        "rejected_responses", responses.select("file_id", problem.alias("problem")).dropna()
+    )
     first_day = F.make_date(F.col("year").cast("int"), F.substring("period", 2, 2).cast("int"), F.lit(1))
     points = (
         responses.select("file_id", F.inline(all_series))
@@ -228,12 +249,19 @@ def case_counts_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     first_date_column = 4
     rows = delimited_rows(_bodies(spark, data_dir, "case_counts"), quoting=True)
     dated = [F.slice(name, first_date_column + 1, F.size(name)).alias(name) for name in ("header", "fields")]
-    cells = rows.select(F.get("fields", 1).alias("country"), F.inline(F.arrays_zip(*dated))).where("country <> '' AND fields IS NOT NULL")
+    cells = rows.select(F.get("fields", 1).alias("country"), F.inline(F.arrays_zip(*dated))).where(
+        "country <> '' AND fields IS NOT NULL"
+    )
     report_date = parse_date(F.regexp_replace("header", r"/(\d\d)\z", "/20$1"), "M/d/yyyy")
     totals = group_aggregate(
-        cells.withColumn("report_date", report_date), ["country", "report_date"], dropna=True, cum_qty=F.zeroifnull(F.sum(whole_number("fields")))
+        cells.withColumn("report_date", report_date),
+        ["country", "report_date"],
+        dropna=True,
+        cum_qty=F.zeroifnull(F.sum(whole_number("fields"))),
+    )
+    return totals.withColumn(
+        "new_qty", F.col("cum_qty") - F.lag("cum_qty").over(Window.partitionBy("country").orderBy("report_date"))
     )
-    return totals.withColumn("new_qty", F.col("cum_qty") - F.lag("cum_qty").over(Window.partitionBy("country").orderBy("report_date")))
 
 
 def roster_stats_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -282,7 +310,10 @@ def review_dump_load(spark: SparkSession, data_dir: str, output: str | None = No
     results = JobOutput(spark, output)
     reviews = results.publish("reviews", typed)
     results.publish("reviews_per_score", group_aggregate(reviews, "score", review_qty=F.count("*")))
-    results.publish("helpfulness", group_aggregate(reviews, "helpful", mean_score=F.avg("score"), mean_length=F.avg(F.length("text"))))
+    results.publish(
+        "helpfulness",
+        group_aggregate(reviews, "helpful", mean_score=F.avg("score"), mean_length=F.avg(F.length("text"))),
+    )
     return reviews
 
 
@@ -294,7 +325,9 @@ def broadcast_commercial_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
         F.trim(F.get("fields", 3)).alias("program_class"),
         parse_duration(F.get("fields", 4)).alias("seconds"),
     )
-    shares = conditional_share(logs.where("channel <> ''"), "channel", "seconds", F.col("program_class").isin(COMMERCIAL_CLASSES))
+    shares = conditional_share(
+        logs.where("channel <> ''"), "channel", "seconds", F.col("program_class").isin(COMMERCIAL_CLASSES)
+    )
     return shares.toDF("channel", "duration_commercial", "duration_total", "commercial_ratio")
 
 
@@ -307,4 +340,6 @@ def friend_affiliations(spark: SparkSession, data_dir: str) -> DataFrame:
         F.nullif(F.get("fields", 1), F.lit("")).alias("team"),
         F.array_remove(F.slice("fields", 3, F.size("fields")), "").alias("friends"),
     )
-    return neighbor_label_counts(adjacency.where("person <> ''"), "person", "team", "friends", {"herons": "Herons", "otters": "Otters"})
+    return neighbor_label_counts(
+        adjacency.where("person <> ''"), "person", "team", "friends", {"herons": "Herons", "otters": "Otters"}
+    )

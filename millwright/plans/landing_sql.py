@@ -15,10 +15,12 @@ def _shipment_field(name: str) -> str:
 SHIPMENTS_TO_PARQUET = rf"""
 WITH lines AS {file_lines("shipments")},
 headers AS (
-    SELECT file_id, [replace(lower(trim(h)), ' ', '_') FOR h IN string_split(line, ',')] AS header FROM lines WHERE line_no = 1
+    SELECT file_id, [replace(lower(trim(h)), ' ', '_') FOR h IN string_split(line, ',')] AS header FROM lines
+    WHERE line_no = 1
 ),
 bodies AS (
-    SELECT *, [if(f IN ('', 'NULL', 'null'), NULL, f) FOR f IN string_split(line, ',')] AS fields FROM lines WHERE line_no > 1
+    SELECT *, [if(f IN ('', 'NULL', 'null'), NULL, f) FOR f IN string_split(line, ',')] AS fields FROM lines
+    WHERE line_no > 1
 )
 SELECT regexp_replace(file_name, '\.[^.]*$', '') AS source_file,
        {_shipment_field("supp_no")} AS supp_no, {_shipment_field("asn_no")} AS asn_no,
@@ -63,8 +65,10 @@ FROM features GROUP BY ALL HAVING bool_or(kind IN ('ENGINE', 'TRANSMISSION', 'DR
 """
 
 COMPLAINT_API_LOAD = f"""
-SELECT file_id, hit_no::INT AS hit_no, hit ->> '_id' AS complaint_id, hit ->> '$._source.date_received' AS date_received,
-       hit ->> '$._source.state' AS state, hit ->> '$._source.product' AS product, hit ->> '$._source.company' AS company,
+SELECT file_id, hit_no::INT AS hit_no, hit ->> '_id' AS complaint_id,
+       hit ->> '$._source.date_received' AS date_received,
+       hit ->> '$._source.state' AS state, hit ->> '$._source.product' AS product,
+       hit ->> '$._source.company' AS company,
        hit ->> '$._source.complaint_what_happened' AS complaint_what_happened
 FROM (
     SELECT file_id, unnest(hits) AS hit, generate_subscripts(hits, 1) AS hit_no
@@ -115,7 +119,8 @@ entries AS (
 records AS (SELECT file_id, run, map(list(k), list(v)) AS r FROM entries GROUP BY ALL),
 typed AS (
     SELECT *, try_cast(r['review/score'] AS DOUBLE) AS score,
-           [try_cast(n AS DOUBLE) FOR n IN string_split(regexp_extract(r['review/helpfulness'], '^\d+/\d+$'), '/')] AS votes
+           [try_cast(n AS DOUBLE) FOR n IN string_split(regexp_extract(r['review/helpfulness'], '^\d+/\d+$'), '/')]
+               AS votes
     FROM records
 )
 SELECT file_id, (row_number() OVER (PARTITION BY file_id ORDER BY run))::INT AS record_no,

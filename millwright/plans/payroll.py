@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from millwright.columns import desc
 from millwright.functions.conditional import map_values, present
@@ -16,9 +17,10 @@ from millwright.sources.sinks import csv_table
 from millwright.sources.stored import JobOutput, StoredTable
 from millwright.sources.tables import read_table
 
-TEACHER_SCHEMA = (
-    "salary_year int, district_name string, county string, days_worked int, hours_worked_per_day double, pay_amount double"
-)
+TEACHER_SCHEMA = """
+    salary_year int, district_name string, county string, days_worked int, hours_worked_per_day double,
+    pay_amount double
+"""
 
 JOB_GROUPS = {
     "Teacher Assignment": "teaching",
@@ -36,17 +38,24 @@ def _teacher_extract(results: JobOutput) -> StoredTable:
 def extract_teachers(spark: SparkSession, data_dir: str, results: JobOutput) -> None:
     """The first stage of the pay report: write the teachers' payroll rows as CSV."""
     teachers = read_table(spark, data_dir, "staff_pay").where(F.col("job_description") == "Teacher Assignment")
-    _teacher_extract(results).replace(teachers.select(*[field.split()[0] for field in TEACHER_SCHEMA.split(",")]))
+    _teacher_extract(results).replace(teachers.select(*StructType.fromDDL(TEACHER_SCHEMA).names))
 
 
 def rank_districts(results: JobOutput, top: int = 20) -> DataFrame:
     """The second stage, which needs only that CSV: each year's districts by the median pay of full-time teachers."""
     teachers = _teacher_extract(results).read(TEACHER_SCHEMA)
-    full_time = teachers.where("days_worked >= 180 AND hours_worked_per_day >= 7").where(present("district_name", "pay_amount"))
-    medians = {"median_hrly_rate": F.expr("pay_amount / (days_worked * hours_worked_per_day)"), "median_pay": F.col("pay_amount")}
+    full_time = teachers.where("days_worked >= 180 AND hours_worked_per_day >= 7").where(
+        present("district_name", "pay_amount")
+    )
+    medians = {
+        "median_hrly_rate": F.expr("pay_amount / (days_worked * hours_worked_per_day)"),
+        "median_pay": F.col("pay_amount"),
+    }
     order = [desc("median_pay"), "district_name", "county"]
     report = ranked_report(full_time, "salary_year", "district_name", medians, "county", order, top)
-    return report.select("salary_year", "position", "district_name", "county", *medians, F.col("row_qty").alias("teacher_count"))
+    return report.select(
+        "salary_year", "position", "district_name", "county", *medians, F.col("row_qty").alias("teacher_count")
+    )
 
 
 def teacher_pay_report(spark: SparkSession, data_dir: str, top: int = 20, output: str | None = None) -> DataFrame:
@@ -64,7 +73,9 @@ def staff_pay_corrections(spark: SparkSession, data_dir: str, output: str | None
     """
     table = JobOutput(spark, output).table("payroll")
     rows = delete_where(table.read() if table.parts() else read_table(spark, data_dir, "staff_pay"), "days_worked = 0")
-    mean_pay = clip(F.try_divide(exact_sum("pay_amount"), F.count("pay_amount")), F.min("pay_amount"), F.max("pay_amount"))
+    mean_pay = clip(
+        F.try_divide(exact_sum("pay_amount"), F.count("pay_amount")), F.min("pay_amount"), F.max("pay_amount")
+    )
     corrected = update_where(rows, "hours_worked_per_day = 0", hours_worked_per_day=None).withColumns(
         {
             "last_name": F.upper(F.trim("last_name")),
@@ -73,7 +84,16 @@ def staff_pay_corrections(spark: SparkSession, data_dir: str, output: str | None
             "above_mean": F.col("pay_amount") > rows.agg(mean_pay).scalar(),
         }
     )
-    shown = ["pay_id", "last_name", "first_name", "job_group", "days_worked", "hours_worked_per_day", "pay_amount", "above_mean"]
+    shown = [
+        "pay_id",
+        "last_name",
+        "first_name",
+        "job_group",
+        "days_worked",
+        "hours_worked_per_day",
+        "pay_amount",
+        "above_mean",
+    ]
     return table.replace(corrected).select(*shown)
 
 
@@ -101,4 +121,6 @@ def district_pay_by_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each district's mean pay in every year, with one column per job group."""
     jobs = read_table(spark, data_dir, "staff_pay").withColumn("job_group", map_values("job_description", JOB_GROUPS))
     groups = list(dict.fromkeys(JOB_GROUPS.values()))
-    return pivot_table(jobs.where(present("district_name")), ["district_name", "salary_year"], "job_group", "pay_amount", names=groups)
+    return pivot_table(
+        jobs.where(present("district_name")), ["district_name", "salary_year"], "job_group", "pay_amount", names=groups
+    )

@@ -35,7 +35,8 @@ quartiles AS (SELECT salary_year, quantile_cont(pay, [0.25, 0.5, 0.75]) AS edges
 earlier AS (SELECT salary_year + 1 AS salary_year, district_name, employee_id, pay AS last_pay FROM totals)
 SELECT salary_year, district_name, employee_id, pay, (rank() OVER by_pay + count(*) OVER by_pay) / 2 AS avg_rank,
        (dense_rank() OVER by_pay)::INT AS dense_pay_rank, pay / nullif(avg(pay) OVER district, 0) AS ratio_to_mean,
-       1 + (edges[1] < pay)::INT + (edges[2] < pay)::INT + (edges[3] < pay)::INT AS pay_quartile, pay - last_pay AS pay_raise
+       1 + (edges[1] < pay)::INT + (edges[2] < pay)::INT + (edges[3] < pay)::INT AS pay_quartile,
+       pay - last_pay AS pay_raise
 FROM totals JOIN quartiles USING (salary_year) LEFT JOIN earlier USING (salary_year, district_name, employee_id)
 WINDOW district AS (PARTITION BY salary_year, district_name),
        by_pay AS (PARTITION BY salary_year, district_name ORDER BY pay DESC)

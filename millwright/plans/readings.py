@@ -29,9 +29,16 @@ def readings_resample(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The readings are summed once, by the hour, and every grain is rolled up from that.
     """
-    readings = distinct_readings(spark, data_dir, "plant_location", "ts", "value").withColumn("hour", date_round("ts", "hour"))
+    readings = distinct_readings(spark, data_dir, "plant_location", "ts", "value").withColumn(
+        "hour", date_round("ts", "hour")
+    )
     ordered = F.when(present("value"), F.struct(*READING_ORDER, "value"))
-    figures = {"readings": F.count("value"), "total": F.zeroifnull(F.sum("value")), "first": F.min(ordered), "last": F.max(ordered)}
+    figures = {
+        "readings": F.count("value"),
+        "total": F.zeroifnull(F.sum("value")),
+        "first": F.min(ordered),
+        "last": F.max(ordered),
+    }
     hourly = pin(group_aggregate(readings, ["plant_location", "hour"], **figures))
     rolled_up = {
         "readings": F.sum("readings"),
@@ -39,7 +46,10 @@ def readings_resample(spark: SparkSession, data_dir: str) -> DataFrame:
         "first_reading": F.min("first")["value"],
         "last_reading": F.max("last")["value"],
     }
-    grains = {grain: resample(hourly, "hour", grain, "plant_location", {"readings": 0, "total": 0.0}, **rolled_up) for grain in GRAINS}
+    grains = {
+        grain: resample(hourly, "hour", grain, "plant_location", {"readings": 0, "total": 0.0}, **rolled_up)
+        for grain in GRAINS
+    }
     return union_all(grains, "grain").select("plant_location", "grain", "period", *rolled_up)
 
 
@@ -58,19 +68,30 @@ def readings_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def readings_asof_grid(spark: SparkSession, data_dir: str, step: str = "6 hours") -> DataFrame:
     """Put irregular readings on a regular time grid, using each meter's latest value at every tick."""
-    readings = read_table(spark, data_dir, "plant_readings", "meter_id", *READING_ORDER, "value").where(present("value"))
+    readings = (
+        read_table(spark, data_dir, "plant_readings", "meter_id", *READING_ORDER, "value").where(present("value"))
+    )
     grid = asof_grid(readings, "ts", "meter_id", step, tie_break="reading_id")
-    return grid.select("meter_id", "tick", "value", F.col("ts").alias("reading_ts"), (F.col("ts") == F.col("tick")).alias("on_tick"))
+    return grid.select(
+        "meter_id", "tick", "value", F.col("ts").alias("reading_ts"), (F.col("ts") == F.col("tick")).alias("on_tick")
+    )
 
 
 def readings_rolling(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every reading: its change, statistics of the last five readings and five days, and the maximum so far."""
     by_rows = Blocks.of(_meter_values(spark, data_dir), "meter_id", READING_ORDER).add(
-        prev_value=lagged("value"), mean_5=moving("value", 5), max_5=moving("value", 5, "max"), running_max=Running("max", "value")
+        prev_value=lagged("value"),
+        mean_5=moving("value", 5),
+        max_5=moving("value", 5, "max"),
+        running_max=Running("max", "value"),
+    )
+    rows = rolling_time(
+        pin(by_rows.frame()), "value", "meter_id", READING_ORDER, "5 days", count_5d="count", mean_5d="mean"
     )
-    rows = rolling_time(pin(by_rows.frame()), "value", "meter_id", READING_ORDER, "5 days", count_5d="count", mean_5d="mean")
     change = (F.col("value") - F.col("prev_value")).alias("change")
-    return rows.select("reading_id", "meter_id", "prev_value", change, "mean_5", "max_5", "count_5d", "mean_5d", "running_max")
+    return rows.select(
+        "reading_id", "meter_id", "prev_value", change, "mean_5", "max_5", "count_5d", "mean_5d", "running_max"
+    )
 
 
 def control_chart(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,12 +18,14 @@ SELECT plant_location, grain, period, count(value) AS readings, coalesce(fsum(va
        first(value ORDER BY ts, reading_id) AS first_reading,
        first(value ORDER BY ts DESC NULLS LAST, reading_id DESC) AS last_reading
 FROM labelled
-LEFT JOIN (SELECT *, date_trunc('hour', ts) AS slot FROM {READINGS} WHERE value IS NOT NULL) USING (plant_location, slot)
+LEFT JOIN (SELECT *, date_trunc('hour', ts) AS slot FROM {READINGS}
+    WHERE value IS NOT NULL) USING (plant_location, slot)
 GROUP BY ALL
 """
 
 READINGS_GAP_FILL = f"""
-WITH numbered AS (SELECT *, row_number() OVER ({_METER_ORDER}) AS i, lag(value) OVER ({_METER_ORDER}) AS previous FROM {READINGS}),
+WITH numbered AS (SELECT *, row_number() OVER ({_METER_ORDER}) AS i, lag(value) OVER ({_METER_ORDER}) AS previous
+    FROM {READINGS}),
 known AS (SELECT meter_id, i, value FROM numbered WHERE value IS NOT NULL)
 SELECT reading_id, r.meter_id, r.value, coalesce(r.value, previous) AS "forward", b.value AS "backward",
        coalesce(a.value + (b.value - a.value) * (r.i - a.i) / nullif(b.i - a.i, 0), a.value) AS interpolated
@@ -33,7 +35,8 @@ ASOF LEFT JOIN known b ON b.meter_id = r.meter_id AND b.i >= r.i
 """
 
 READINGS_ASOF_GRID = """
-WITH known AS (SELECT meter_id, ts, arg_max(value, reading_id) AS latest FROM plant_readings WHERE value IS NOT NULL GROUP BY ALL),
+WITH known AS (SELECT meter_id, ts, arg_max(value, reading_id) AS latest FROM plant_readings
+    WHERE value IS NOT NULL GROUP BY ALL),
 ticks AS (
     SELECT meter_id, unnest(generate_series(min(ts)::DATE::TIMESTAMP, max(ts), INTERVAL 6 HOUR)) AS tick
     FROM known GROUP BY meter_id

@@ -13,7 +13,8 @@ pairs AS (
            count(*) AS n_common
     FROM centred a JOIN centred b ON a.user_id = b.user_id AND a.product_id <> b.product_id GROUP BY 1, 2
 )
-SELECT *, (row_number() OVER (PARTITION BY product_id ORDER BY similarity DESC, other_id DESC))::INT AS neighbor_rank FROM pairs
+SELECT *, (row_number() OVER (PARTITION BY product_id ORDER BY similarity DESC, other_id DESC))::INT AS neighbor_rank
+FROM pairs
 """
 
 SIMILAR_MEMBERS = """
@@ -22,7 +23,8 @@ WITH counted AS (
     FROM (SELECT DISTINCT user_id, product_id FROM reviews WHERE user_id IS NOT NULL)
 ),
 kept AS (
-    SELECT *, count(*) OVER (PARTITION BY user_id) AS n, (SELECT count(DISTINCT product_id) FROM counted WHERE of_product > 100) AS m
+    SELECT *, count(*) OVER (PARTITION BY user_id) AS n,
+           (SELECT count(DISTINCT product_id) FROM counted WHERE of_product > 100) AS m
     FROM counted WHERE of_user > 5 AND of_product > 100
 ),
 pairs AS (
@@ -31,14 +33,16 @@ pairs AS (
     FROM kept a JOIN kept b ON a.product_id = b.product_id AND a.user_id <> b.user_id
     WHERE a.n < a.m AND b.n < b.m GROUP BY a.user_id, b.user_id, a.n, b.n, a.m
 )
-SELECT user_id, (row_number() OVER (PARTITION BY user_id ORDER BY phi DESC, other_id))::INT AS position, other_id, shared, phi
+SELECT user_id, (row_number() OVER (PARTITION BY user_id ORDER BY phi DESC, other_id))::INT AS position, other_id,
+       shared, phi
 FROM pairs QUALIFY position <= 5
 """
 
 RECOMMEND_NEIGHBORS = f"""
 WITH rated AS (SELECT *, sqrt(sum(rating * rating) OVER (PARTITION BY product_id)) AS norm FROM {LATEST_RATINGS}),
 cosines AS (
-    SELECT a.product_id, b.product_id AS other_id, round(sum(a.rating * b.rating) / max(a.norm * b.norm), 6) AS similarity
+    SELECT a.product_id, b.product_id AS other_id,
+           round(sum(a.rating * b.rating) / max(a.norm * b.norm), 6) AS similarity
     FROM rated a JOIN rated b ON a.user_id = b.user_id AND a.product_id <> b.product_id GROUP BY 1, 2
 ),
 kept AS (

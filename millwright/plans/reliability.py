@@ -36,7 +36,9 @@ def vehicle_lives(spark: SparkSession, data_dir: str) -> DataFrame:
     days = F.datediff("ro_dt", "rtl_sls_dt")
     first_failure = F.min(F.when(days > 0, days))
     repaired = units.join(claims.distinct(), "vin_sk", "left")
-    lives = group_aggregate(repaired, ["vin_sk", *MODEL_YEAR], failed=first_failure.isNotNull(), dtf=F.coalesce(first_failure, F.max("age")))
+    lives = group_aggregate(
+        repaired, ["vin_sk", *MODEL_YEAR], failed=first_failure.isNotNull(), dtf=F.coalesce(first_failure, F.max("age"))
+    )
     return pin(lives)
 
 
@@ -62,7 +64,10 @@ def weibull_mle(spark: SparkSession, data_dir: str) -> DataFrame:
     repairs = claims.where(present("fail_part_no")).distinct().join(fleet, "vin_sk").where("ro_dt > rtl_sls_dt")
     failures = group_aggregate(repairs, ["vin_sk", "fail_part_no", "age"], dtf=F.min(F.datediff("ro_dt", "rtl_sls_dt")))
     fits = weibull.fleet_weibull_mle(fleet, failures, "fail_part_no", "age", "dtf")
-    outlook = {"fail_prob_3y": weibull.failure_probability(F.lit(WARRANTY_DAYS)), "b10_days": weibull.life_at_probability(F.lit(0.1))}
+    outlook = {
+        "fail_prob_3y": weibull.failure_probability(F.lit(WARRANTY_DAYS)),
+        "b10_days": weibull.life_at_probability(F.lit(0.1)),
+    }
     return fits.withColumns(outlook)
 
 
@@ -86,18 +91,24 @@ def crow_amsaa_forecast(spark: SparkSession, data_dir: str, months: int = 180) -
     since_start = monthly.withColumn("t", F.greatest(F.col("month") - F.col("start") + 1, F.lit(1)))
     complete_months = month_number(cutoff) - F.col("start")
     observed = starts.where(complete_months >= 1).withColumn("t", F.explode(F.sequence(F.lit(1), complete_months)))
-    counts = observed.join(group_aggregate(since_start, [*MODEL_YEAR, "t"], qty=F.sum("count")), [*MODEL_YEAR, "t"], "left")
-    running = counts.withColumn("cum_claims", F.sum(F.zeroifnull("qty")).over(Window.partitionBy(*MODEL_YEAR).orderBy("t")))
+    counts = observed.join(
+        group_aggregate(since_start, [*MODEL_YEAR, "t"], qty=F.sum("count")), [*MODEL_YEAR, "t"], "left"
+    )
+    running = counts.withColumn(
+        "cum_claims", F.sum(F.zeroifnull("qty")).over(Window.partitionBy(*MODEL_YEAR).orderBy("t"))
+    )
     return survival.crow_amsaa(pin(running), "t", "cum_claims", MODEL_YEAR, months)
 
 
 def model_life_curves(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each model's maximum-likelihood Weibull curve: the share with a claim after one to five years, and B10 and B50."""
+    """Each model's maximum-likelihood Weibull curve: the share failed after one to five years, and B10 and B50."""
     fits = weibull.weibull_mle(vehicle_lives(spark, data_dir), "dtf", "failed", "mdl_nm", min_failure_times=3)
     return weibull.weibull_curve(fits, times=[365 * years for years in range(1, 6)], probabilities=[0.1, 0.5])
 
 
 def component_median_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plotting positions of the reported ages at failure of each component, for a first look before any fit."""
-    failures = distinct_claims(spark, data_dir, "fail_part_no", "days_to_fail").where(present("fail_part_no", "days_to_fail"))
+    failures = distinct_claims(spark, data_dir, "fail_part_no", "days_to_fail").where(
+        present("fail_part_no", "days_to_fail")
+    )
     return weibull.median_ranks(pin(failures), "days_to_fail", "fail_part_no", "clm_sk")

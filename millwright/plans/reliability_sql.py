@@ -43,10 +43,12 @@ FROM fits
 
 KAPLAN_MEIER = f"""
 WITH bins AS (
-    SELECT mdl_nm, ceil(dtf / 30)::INT AS bin, count(*) FILTER (l.failed) AS failed, count(*) FILTER (NOT l.failed) AS suspended
+    SELECT mdl_nm, ceil(dtf / 30)::INT AS bin, count(*) FILTER (l.failed) AS failed,
+           count(*) FILTER (NOT l.failed) AS suspended
     FROM {VEHICLE_LIVES} l GROUP BY 1, 2
 ),
-risks AS (SELECT *, (sum(failed + suspended) OVER (PARTITION BY mdl_nm ORDER BY bin DESC))::BIGINT AS at_risk FROM bins),
+risks AS (SELECT *, (sum(failed + suspended) OVER (PARTITION BY mdl_nm ORDER BY bin DESC))::BIGINT AS at_risk
+    FROM bins),
 curve AS (SELECT *, product(1 - failed / at_risk) OVER (PARTITION BY mdl_nm ORDER BY bin) AS survival FROM risks)
 SELECT *, -ln(nullif(survival, 0)) AS hazard FROM curve
 """
@@ -54,7 +56,8 @@ SELECT *, -ln(nullif(survival, 0)) AS hazard FROM curve
 CROW_AMSAA_FORECAST = f"""
 WITH starts AS (SELECT mdl_yr, mdl_nm, min(rtl_sls_dt) AS first_sale FROM {VEHICLES} GROUP BY ALL),
 observed AS (
-    SELECT *, unnest(generate_series(1, date_diff('month', first_sale, (SELECT max(ro_dt) FROM claims)))) AS t FROM starts
+    SELECT *, unnest(generate_series(1, date_diff('month', first_sale, (SELECT max(ro_dt) FROM claims)))) AS t
+    FROM starts
 ),
 counts AS (
     SELECT mdl_yr, mdl_nm, t, count(*) FILTER (date_diff('month', first_sale, ro_dt) < t) AS actual

@@ -6,23 +6,21 @@ again with the same ``output`` to resume. Without a ``source``, it replays the w
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from millwright.functions.conditional import present
 from millwright.functions.text import remove_stopwords, tokenize
 from millwright.operators.aggregates import group_aggregate
 from millwright.sources.stored import JobOutput
-from millwright.sources.tables import read_table
+from millwright.sources.tables import SCHEMAS, read_table
 from millwright.streaming import feeds, readings, training
 from millwright.streaming.sinks import store_unseen, store_updates
 from millwright.streaming.sources import file_stream, replay
 
 # For each kind of input: the schema of its files, and the column that says when a row arrived.
 INPUTS = {
-    "plant_readings": (
-        "reading_id long, meter_id long, plant_location string, ts timestamp_ntz, received_ts timestamp_ntz, value double",
-        "received_ts",
-    ),
-    "feed_lines": ("line_id long, received_ts timestamp_ntz, line string", "line_id"),
+    "plant_readings": (SCHEMAS["plant_readings"], "received_ts"),
+    "feed_lines": (SCHEMAS["feed_lines"], "line_id"),
     "reviews": ("review_id long, review_time timestamp_ntz, score double, text string", "review_time"),
 }
 
@@ -34,21 +32,29 @@ def _arrivals(results: JobOutput, data_dir: str, table: str, source: str | None)
     schema, arrival = INPUTS[table]
     if source:
         return file_stream(results.spark, source, schema)
-    columns = [field.split()[0] for field in schema.split(",")]
+    columns = StructType.fromDDL(schema).names
     return replay(read_table(results.spark, data_dir, table, *columns), arrival, results.table("replayed_input"))
 
 
-def stream_readings_ingest(spark: SparkSession, data_dir: str, source: str | None = None, output: str | None = None) -> DataFrame:
-    """Store each arriving reading exactly once in ``readings``, however late or often it comes, and return the table."""
+def stream_readings_ingest(
+    spark: SparkSession, data_dir: str, source: str | None = None, output: str | None = None
+) -> DataFrame:
+    """Store each arriving reading exactly once in ``readings``, however late or often it comes."""
     results = JobOutput(spark, output)
     stream = _arrivals(results, data_dir, "plant_readings", source)
-    return store_unseen(stream, "reading_id", results.table("readings"), results.path("checkpoint"), ordered_by="reading_id")
+    return store_unseen(
+        stream, "reading_id", results.table("readings"), results.path("checkpoint"), ordered_by="reading_id"
+    )
 
 
-def stream_running_stats(spark: SparkSession, data_dir: str, source: str | None = None, output: str | None = None) -> DataFrame:
+def stream_running_stats(
+    spark: SparkSession, data_dir: str, source: str | None = None, output: str | None = None
+) -> DataFrame:
     """Keep each meter's lowest, highest and latest value up to date in ``meter_stats``, for a live chart."""
     results = JobOutput(spark, output)
-    stats = readings.running_stats(_arrivals(results, data_dir, "plant_readings", source), "meter_id", "ts", "reading_id", "value")
+    stats = readings.running_stats(
+        _arrivals(results, data_dir, "plant_readings", source), "meter_id", "ts", "reading_id", "value"
+    )
     return store_updates(stats, "meter_id", results.table("meter_stats"), results.path("checkpoint"))
 
 
@@ -60,11 +66,15 @@ def stream_reading_windows(
     Readings that arrive too late are set aside and counted in ``late_readings``.
     """
     results = JobOutput(spark, output)
-    once = readings.drop_resent(_arrivals(results, data_dir, "plant_readings", source), "reading_id", "received_ts", "7 days")
+    once = readings.drop_resent(
+        _arrivals(results, data_dir, "plant_readings", source), "reading_id", "received_ts", "7 days"
+    )
     marked = once.withColumn("late", readings.is_late("ts", "received_ts", lateness))
     figures = {"readings": F.count("value"), "total": F.sum("value"), "peak": F.max("value"), "arrivals": F.count("*")}
     windows = readings.sliding_windows(marked, ["plant_location", "late"], "ts", "6 hours", "3 hours", **figures)
-    stored = store_updates(windows, ["plant_location", "late", "window_start"], results.table("windows"), results.path("checkpoint"))
+    stored = store_updates(
+        windows, ["plant_location", "late", "window_start"], results.table("windows"), results.path("checkpoint")
+    )
     # Every reading is in two windows; those that start at a multiple of six hours hold it once.
     late = stored.where(F.col("late") & (F.hour("window_start") % 6 == 0))
     results.publish("late_readings", group_aggregate(late, "plant_location", late_qty=F.sum("arrivals")))
@@ -77,7 +87,12 @@ def _original_texts(results: JobOutput, data_dir: str, source: str | None, keywo
 
 
 def stream_feed_originals(
-    spark: SparkSession, data_dir: str, source: str | None = None, keyword: str = "quorvane", language: str = "en", output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    source: str | None = None,
+    keyword: str = "quorvane",
+    language: str = "en",
+    output: str | None = None,
 ) -> DataFrame:
     """Store the complete, original messages about a brand in ``texts``, each text once, and return the table."""
     results = JobOutput(spark, output)
@@ -86,15 +101,27 @@ def stream_feed_originals(
 
 
 def stream_feed_term_counts(
-    spark: SparkSession, data_dir: str, source: str | None = None, keyword: str = "quorvane", language: str = "en", output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    source: str | None = None,
+    keyword: str = "quorvane",
+    language: str = "en",
+    output: str | None = None,
 ) -> DataFrame:
-    """Keep the word frequencies of the original messages about a brand up to date in ``term_counts``, for a word cloud."""
+    """Keep the word frequencies of the original messages about a brand up to date in ``term_counts``."""
     results = JobOutput(spark, output)
-    texts, words = _original_texts(results, data_dir, source, keyword, language), remove_stopwords(tokenize("text"), FEED_STOP_WORDS)
-    return feeds.count_new_terms(texts, words, results.table("texts"), results.table("term_counts"), results.path("checkpoint"))
+    texts, words = (
+        _original_texts(results, data_dir, source, keyword, language),
+        remove_stopwords(tokenize("text"), FEED_STOP_WORDS),
+    )
+    return feeds.count_new_terms(
+        texts, words, results.table("texts"), results.table("term_counts"), results.path("checkpoint")
+    )
 
 
-def stream_sentiment_training(spark: SparkSession, data_dir: str, source: str | None = None, output: str | None = None) -> DataFrame:
+def stream_sentiment_training(
+    spark: SparkSession, data_dir: str, source: str | None = None, output: str | None = None
+) -> DataFrame:
     """Train a naive Bayes sentiment model on hashed words, batch by batch, keeping its counts in ``model_counts``."""
     results = JobOutput(spark, output)
     rated = _arrivals(results, data_dir, "reviews", source).where(present("score"))

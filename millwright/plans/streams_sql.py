@@ -21,7 +21,8 @@ WHERE value IS NOT NULL AND received_ts <= ts + INTERVAL 24 HOUR GROUP BY ALL
 STREAM_FEED_ORIGINALS = """
 SELECT message ->> 'text' AS text, min(line_id) AS line_id
 FROM (SELECT line_id, try_cast(line AS JSON) AS message FROM feed_lines)
-WHERE len(json_keys(message)) > 10 AND (message ->> 'lang') = 'en' AND json_extract(message, '$.retweeted')::VARCHAR = 'false'
+WHERE len(json_keys(message)) > 10 AND (message ->> 'lang') = 'en'
+    AND json_extract(message, '$.retweeted')::VARCHAR = 'false'
   AND contains(lower(message ->> 'text'), 'quorvane')
 GROUP BY 1
 """

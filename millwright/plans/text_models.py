@@ -37,15 +37,17 @@ ANALOGY_QUESTIONS = [("good", "great", "bad"), ("love", "hate", "fresh"), ("coff
 def safety_complaint_triage(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Learn to flag safety concerns from a claim's component and complaint text, and score all claims.
 
-    Half the reviewed claims train, with the rare class upsampled; nothing is learned from the others. Their accuracy and
-    recall are published as ``test_report``, and what the model goes by as ``telling_terms``.
+    Half the reviewed claims train, with the rare class upsampled; nothing is learned from the others. Their accuracy
+    and recall are published as ``test_report``, and what the model goes by as ``telling_terms``.
     """
     split = random_split("clm_sk", 0.5, labelled=is_reviewed())
     claims = distinct_claims(spark, data_dir, SAFETY_FLAG, "fail_part_no", "contdesc")
     claims = pin(claims.withColumns({"split": split, "terms": tokenize("contdesc", "term")}).drop("contdesc"))
     train = claims.where("split = 'train'")
     words = TfIdf.fit(train, "terms").transform(claims, "clm_sk", "terms").select("clm_sk", "term", "weight")
-    components = claims.where(present("fail_part_no")).select("clm_sk", F.concat(F.lit("part "), "fail_part_no"), F.lit(1.0))
+    components = claims.where(present("fail_part_no")).select(
+        "clm_sk", F.concat(F.lit("part "), "fail_part_no"), F.lit(1.0)
+    )
     weights = pin(words.union(components))
     examples = pin(balanced_copies(train.select("clm_sk", SAFETY_FLAG), "clm_sk", SAFETY_FLAG, seed=1))
     model = TermBayes.fit(weights, examples, "clm_sk", SAFETY_FLAG)
@@ -58,7 +60,9 @@ def safety_complaint_triage(spark: SparkSession, data_dir: str, output: str | No
     return scored
 
 
-def review_sentiment_search(spark: SparkSession, data_dir: str, vocabulary: int = 100, folds: int = 3, output: str | None = None) -> DataFrame:
+def review_sentiment_search(
+    spark: SparkSession, data_dir: str, vocabulary: int = 100, folds: int = 3, output: str | None = None
+) -> DataFrame:
     """Tune a logistic sentiment model on word presence by cross-validated grid search, and score all rated reviews.
 
     Test reviews inform neither the vocabulary nor the tuning. Every setting's fold scores are published as
@@ -98,26 +102,34 @@ def document_multilabel(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = pin(labelled.withColumns({"split": split, "words": tokenize("text")}).drop("text"))
     tagged = classify_multilabel(rows.where("split = 'train'"), rows, "doc_id", "words", DOCUMENT_LABELS)
     by_label = [part for label in DOCUMENT_LABELS for part in (F.lit(label), F.col(label), F.col(f"{label}_margin"))]
-    long = tagged.select("doc_id", "split", F.stack(F.lit(len(DOCUMENT_LABELS)), *by_label).alias("label_name", "actual", "margin"))
-    return long.select("doc_id", "label_name", "actual", "split", "margin", (F.col("margin") > 0).cast("int").alias("predicted"))
+    long = tagged.select(
+        "doc_id", "split", F.stack(F.lit(len(DOCUMENT_LABELS)), *by_label).alias("label_name", "actual", "margin")
+    )
+    return long.select(
+        "doc_id", "label_name", "actual", "split", "margin", (F.col("margin") > 0).cast("int").alias("predicted")
+    )
 
 
 def complaint_clusters(spark: SparkSession, data_dir: str, clusters: int = 3, output: str | None = None) -> DataFrame:
     """Group complaints by their wording with k-means. ``cluster_terms`` lists each cluster's ten heaviest terms."""
     members, means = cluster_texts(complaint_terms(spark, data_dir), "clm_sk", "terms", clusters)
-    JobOutput(spark, output).publish("cluster_terms", top_k_per_group(means, "cluster", [desc("mean_weight"), "term"], 10))
+    JobOutput(spark, output).publish(
+        "cluster_terms", top_k_per_group(means, "cluster", [desc("mean_weight"), "term"], 10)
+    )
     return members
 
 
 def review_topics(spark: SparkSession, data_dir: str, topic_count: int = 3) -> DataFrame:
-    """What reviews are about: the top terms of topics found by latent Dirichlet allocation and by non-negative factors."""
+    """What reviews are about: topics found by latent Dirichlet allocation and by non-negative factors."""
     reviews = pin(review_words(spark, data_dir)).where(F.size("words") > 0)
     methods = {"lda": topics.topics_lda, "nmf": topics.topics_nmf}
     found = concurrently(spark, lambda learn: learn(reviews, "review_id", "words", topic_count), methods.values())
     return union_all(dict(zip(methods, found)), "method")
 
 
-def similar_words(spark: SparkSession, data_dir: str, questions: Sequence[tuple[str, str, str]] = ANALOGY_QUESTIONS) -> DataFrame:
+def similar_words(
+    spark: SparkSession, data_dir: str, questions: Sequence[tuple[str, str, str]] = ANALOGY_QUESTIONS
+) -> DataFrame:
     """Learn word vectors from the reviews; give each word's five most similar words, and answer analogies.
 
     ``relation`` is ``similar`` where the ``prompt`` is a word, and ``analogy`` where it is a question.
@@ -129,7 +141,9 @@ def similar_words(spark: SparkSession, data_dir: str, questions: Sequence[tuple[
         "similar": vector_similarity(vectors, "word", "vector", 5),
         "analogy": topics.analogies(vectors, questions, 5).select(question, "position", "word", "similarity"),
     }
-    return union_all({kind: rows.toDF("prompt", "position", "word", "similarity") for kind, rows in answers.items()}, "relation")
+    return union_all(
+        {kind: rows.toDF("prompt", "position", "word", "similarity") for kind, rows in answers.items()}, "relation"
+    )
 
 
 def complaint_latent_terms(spark: SparkSession, data_dir: str, components: int = 10) -> DataFrame:

@@ -57,13 +57,19 @@ LEXICON = {
 WORDS_PER_CSV_FILE = 20_000_000
 
 
-def word_count(spark: SparkSession, data_dir: str, text_folder: str | None = None, output: str | None = None) -> DataFrame:
+def word_count(
+    spark: SparkSession, data_dir: str, text_folder: str | None = None, output: str | None = None
+) -> DataFrame:
     """Count the words of the documents, or of the plain text files in ``text_folder``.
 
     A word is the run of letters a to z and apostrophes with which a piece of text starts. The counts are exported as
     ``word_counts``, in one CSV file unless there are over 20 million words, and the corpus's size as ``corpus_size``.
     """
-    texts = read_text(spark, text_folder).select("line") if text_folder else read_table(spark, data_dir, "documents", "text")
+    texts = (
+        read_text(spark, text_folder).select("line")
+        if text_folder
+        else read_table(spark, data_dir, "documents", "text")
+    )
     texts = spread(texts.toDF("text"))
     words = F.regexp_extract_all(F.lower("text"), F.lit(r"(?<![^ \r\n])[a-z']+"), 0)
     totals, results = pin(counts.word_count(texts, words).withColumnRenamed("term", "word")), JobOutput(spark, output)
@@ -76,12 +82,14 @@ def word_count(spark: SparkSession, data_dir: str, text_folder: str | None = Non
 def complaint_text_clean(
     spark: SparkSession, data_dir: str, stop_words: Collection[str] = COMPLAINT_STOP_WORDS, output: str | None = None
 ) -> DataFrame:
-    """Reduce complaint texts to their telling words, keeping slashes as in a/c. ``commonest_words`` lists the top 20."""
+    """Reduce complaint texts to their telling words, such as a/c. ``commonest_words`` lists the top 20."""
     words = remove_stopwords(tokenize(strip_punctuation("contdesc", keep="/", delete="'"), "chunk"), stop_words)
     claims = distinct_claims(spark, data_dir, "contdesc")
     cleaned = pin(claims.select("clm_sk", F.when(F.col("contdesc").isNotNull(), words).alias("words")))
     JobOutput(spark, output).publish("commonest_words", counts.word_count(cleaned, "words", k=20))
-    return cleaned.select("clm_sk", F.array_join("words", " ").alias("cleaned"), F.zeroifnull(F.array_size("words")).alias("word_qty"))
+    return cleaned.select(
+        "clm_sk", F.array_join("words", " ").alias("cleaned"), F.zeroifnull(F.array_size("words")).alias("word_qty")
+    )
 
 
 def review_top_bigrams(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
@@ -89,7 +97,9 @@ def review_top_bigrams(spark: SparkSession, data_dir: str, top: int = 10) -> Dat
     reviews = review_words(spark, data_dir, "score").withColumn("negative", F.col("score") < 3)
     pairs = counts.ngram_count(reviews, "words", 2, by="negative", per_document=True)
     segments = F.when(F.col("negative"), F.lit(["all", "negative"])).otherwise(F.lit(["all"]))
-    totals = group_aggregate(pairs.withColumn("segment", F.explode(segments)), ["segment", "term"], review_qty=F.sum("occurrences"))
+    totals = group_aggregate(
+        pairs.withColumn("segment", F.explode(segments)), ["segment", "term"], review_qty=F.sum("occurrences")
+    )
     leading = top_k_per_group(totals, "segment", [desc("review_qty"), "term"], top)
     return leading.select("segment", "position", F.col("term").alias("bigram"), "review_qty")
 
@@ -146,7 +156,9 @@ def _tagged_token(line: Column) -> Column:
 
 def entity_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the tagged tokens of news files into named entities, and rank them by their mentions."""
-    spans = tagging.entity_spans(landed_files(spark, data_dir, "tagged_news"), F.transform(split_lines("body"), _tagged_token))
+    spans = tagging.entity_spans(
+        landed_files(spark, data_dir, "tagged_news"), F.transform(split_lines("body"), _tagged_token)
+    )
     mentions = pin(group_aggregate(spans, ["entity_name", "entity_type"], mentions=F.count("*")))
     return rank(mentions, "mentions", method="min", descending=True, name="mention_rank")
 
@@ -157,7 +169,9 @@ def page_headlines(spark: SparkSession, data_dir: str, tag: str = "h1", **attrib
     return html_select(pages, "html", tag, attributes).drop("attributes")
 
 
-def review_term_dispersion(spark: SparkSession, data_dir: str, terms: Collection[str] = ("great", "stale", "recommend")) -> DataFrame:
+def review_term_dispersion(
+    spark: SparkSession, data_dir: str, terms: Collection[str] = ("great", "stale", "recommend")
+) -> DataFrame:
     """Where in each review some chosen words stand, as the data behind a dispersion plot."""
     reviews = spread(read_table(spark, data_dir, "reviews", "review_id", "text"))
     return counts.term_offsets(reviews, tokenize("text"), terms).drop("text")
@@ -165,6 +179,8 @@ def review_term_dispersion(spark: SparkSession, data_dir: str, terms: Collection
 
 def feed_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accounts and hashtags named in the captured feed, with their counts and shares."""
-    messages = spread(read_table(spark, data_dir, "feed_lines")).select(F.lower(json_path("line", "$.text")).alias("text"))
+    messages = spread(read_table(spark, data_dir, "feed_lines")).select(
+        F.lower(json_path("line", "$.text")).alias("text")
+    )
     mentions = regex_extract_all(messages, "text", r"[@#]\w+").withColumnRenamed("match", "mention")
     return value_counts(mentions, "mention")

@@ -6,36 +6,44 @@ from millwright.plans.texts import COMPLAINT_STOP_WORDS, LEXICON
 
 _TERM_COUNTS = rf"""(
     SELECT clm_sk, term, count(*)::INT AS term_count
-    FROM (SELECT clm_sk, unnest(regexp_extract_all(lower(contdesc), '[\pL\pN_][\pL\pN_]+')) AS term FROM {CLAIMS}) GROUP BY ALL
+    FROM (SELECT clm_sk, unnest(regexp_extract_all(lower(contdesc), '[\pL\pN_][\pL\pN_]+')) AS term FROM {CLAIMS})
+    GROUP BY ALL
 )"""
 
 WORD_COUNT = r"""
 SELECT regexp_extract(piece, '^[a-z'']+') AS word, count(*) AS occurrences
-FROM (SELECT unnest(regexp_split_to_array(lower(text), '[ \r\n]')) AS piece FROM documents) WHERE word <> '' GROUP BY ALL
+FROM (SELECT unnest(regexp_split_to_array(lower(text), '[ \r\n]')) AS piece FROM documents)
+WHERE word <> '' GROUP BY ALL
 """
 
 COMPLAINT_TEXT_CLEAN = rf"""
 WITH spaced AS (
     SELECT clm_sk, regexp_replace(replace(lower(contdesc), '''', ''), '[^[:^punct:]/]', ' ', 'g') AS text FROM {CLAIMS}
 ),
-kept AS (SELECT clm_sk, [w FOR w IN regexp_extract_all(text, '[^[:space:]]+') IF w NOT IN {tuple(COMPLAINT_STOP_WORDS)}] AS words FROM spaced)
-SELECT clm_sk, if(len(words) = 0, '', array_to_string(words, ' ')) AS cleaned, coalesce(len(words), 0)::INT AS word_qty FROM kept
+kept AS (SELECT clm_sk, [w FOR w IN regexp_extract_all(text, '[^[:space:]]+') IF w NOT IN {tuple(COMPLAINT_STOP_WORDS)}]
+    AS words FROM spaced)
+SELECT clm_sk, if(len(words) = 0, '', array_to_string(words, ' ')) AS cleaned, coalesce(len(words), 0)::INT AS word_qty
+FROM kept
 """
 
 REVIEW_TOP_BIGRAMS = f"""
-WITH kept AS (SELECT review_id, score, [w FOR w IN {WORDS} IF w NOT IN {tuple(REVIEW_STOP_WORDS)}] AS words FROM reviews),
-pairs AS (SELECT review_id, score, unnest([words[i] || ' ' || words[i + 1] FOR i IN range(1, len(words))]) AS bigram FROM kept),
+WITH kept AS (SELECT review_id, score, [w FOR w IN {WORDS} IF w NOT IN {tuple(REVIEW_STOP_WORDS)}] AS words
+    FROM reviews),
+pairs AS (SELECT review_id, score, unnest([words[i] || ' ' || words[i + 1] FOR i IN range(1, len(words))]) AS bigram
+    FROM kept),
 counts AS (
     SELECT segment, bigram, count(DISTINCT review_id) AS review_qty
     FROM pairs, (VALUES ('all'), ('negative')) segments(segment) WHERE segment = 'all' OR score < 3 GROUP BY ALL
 )
-SELECT segment, (row_number() OVER (PARTITION BY segment ORDER BY review_qty DESC, bigram))::INT AS position, bigram, review_qty
+SELECT segment, (row_number() OVER (PARTITION BY segment ORDER BY review_qty DESC, bigram))::INT AS position, bigram,
+       review_qty
 FROM counts QUALIFY position <= 10
 """
 
 COMPLAINT_TFIDF = f"""
 WITH counted AS (SELECT *, count(*) OVER (PARTITION BY term) AS df FROM {_TERM_COUNTS}),
-weighted AS (SELECT *, term_count * (ln((SELECT 1 + count(DISTINCT clm_sk) FROM claims) / (1 + df)) + 1) AS w FROM counted)
+weighted AS (SELECT *, term_count * (ln((SELECT 1 + count(DISTINCT clm_sk) FROM claims) / (1 + df)) + 1) AS w
+    FROM counted)
 SELECT clm_sk, term, term_count, df, w / sqrt(sum(w * w) OVER (PARTITION BY clm_sk)) AS weight FROM weighted
 """
 
@@ -49,7 +57,8 @@ FROM counted a JOIN counted b ON a.clm_sk = b.clm_sk AND a.term < b.term GROUP B
 ANAGRAM_GROUPS = r"""
 SELECT array_to_string(list_sort(regexp_extract_all(word, '.')), '') AS letters, count(*)::INT AS word_qty,
        list(word ORDER BY word) AS words
-FROM (SELECT DISTINCT unnest(regexp_extract_all(lower(text), '\pL+')) AS word FROM documents) GROUP BY ALL HAVING count(*) > 1
+FROM (SELECT DISTINCT unnest(regexp_extract_all(lower(text), '\pL+')) AS word FROM documents) GROUP BY ALL
+HAVING count(*) > 1
 """
 
 LEXICON_SENTIMENT = f"""

@@ -71,14 +71,20 @@ def commuter_route_compactness(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Ten minutes of starting time weigh as much as one minute of riding time.
     """
-    trips = _timed_trips(spark, data_dir, *ROUTE, "usertype", "starttime").where("usertype = 'Member'").where(present(*ROUTE))
+    trips = (
+        _timed_trips(spark, data_dir, *ROUTE, "usertype", "starttime")
+        .where("usertype = 'Member'")
+        .where(present(*ROUTE))
+    )
     points = trips.withColumn("start", (F.hour("starttime") * 60 + F.minute("starttime")) / 10)
     return group_compactness(points, ROUTE, "start", "minutes", radius=5.0).withColumnRenamed("row_qty", "trip_qty")
 
 
 def trip_duration_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """A histogram of ride length for each band of rider age."""
-    band = bin_fixed(F.year("starttime") - F.col("birthyear"), [0, 25, 40, 60, 120], ["1-25", "26-40", "41-60", "61-120"])
+    band = bin_fixed(
+        F.year("starttime") - F.col("birthyear"), [0, 25, 40, 60, 120], ["1-25", "26-40", "41-60", "61-120"]
+    )
     trips = _timed_trips(spark, data_dir, "starttime", "birthyear")
     banded = pin(trips.select(F.coalesce(band, F.lit("unknown")).alias("age_band"), "tripduration"))
     cells = histogram(banded, "tripduration", "sqrt", "age_band")
@@ -111,7 +117,9 @@ def duration_rank_tests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bootstrap_mean_interval(spark: SparkSession, data_dir: str, replicates: int = 2_500, seed: int = 0) -> DataFrame:
     """How sure the mean ride length of each rider type is: its bootstrap standard error and 95% interval."""
-    return resampling.bootstrap_ci(_timed_trips(spark, data_dir, "usertype"), "tripduration", "usertype", replicates, seed=seed)
+    return resampling.bootstrap_ci(
+        _timed_trips(spark, data_dir, "usertype"), "tripduration", "usertype", replicates, seed=seed
+    )
 
 
 def permutation_test(spark: SparkSession, data_dir: str, shuffles: int = 10_000, seed: int = 0) -> DataFrame:
@@ -122,7 +130,7 @@ def permutation_test(spark: SparkSession, data_dir: str, shuffles: int = 10_000,
 
 
 def duration_normality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each rider type's ride lengths are normal on a logarithmic scale, by the omnibus and Lilliefors statistics."""
+    """Whether each rider type's ride lengths are log-normal, by the omnibus and Lilliefors statistics."""
     logs = pin(_timed_trips(spark, data_dir, "usertype").select("usertype", F.log("tripduration").alias("log_seconds")))
     distances = ks_test(logs, "log_seconds", by="usertype").drop("n")
     return normality_omnibus(logs, "log_seconds", "usertype").join(distances, "usertype")
@@ -140,4 +148,6 @@ def station_laplacian(spark: SparkSession, data_dir: str) -> DataFrame:
     ends = F.stack(F.lit(2), F.col(ROUTE[0]), F.lit(-1), F.col(ROUTE[1]), F.lit(1)).alias("station", "sign")
     incidence = pin(routes.select(F.struct(*ROUTE).alias("route"), "count", ends))
     weighted = incidence.select("route", "station", F.col("sign") * F.col("count"))
-    return matrix_multiply(incidence.select("station", "route", "sign"), weighted).toDF("station_a", "station_b", "entry")
+    return matrix_multiply(incidence.select("station", "route", "sign"), weighted).toDF(
+        "station_a", "station_b", "entry"
+    )

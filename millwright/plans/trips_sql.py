@@ -57,7 +57,8 @@ WITH timed AS (
 binned AS (
     SELECT *, least(coalesce(floor((x - low) * k / nullif(span, 0)), 0), k - 1)::INT AS bin,
            CASE WHEN age BETWEEN 1 AND 25 THEN '1-25' WHEN age BETWEEN 26 AND 40 THEN '26-40'
-                WHEN age BETWEEN 41 AND 60 THEN '41-60' WHEN age BETWEEN 61 AND 120 THEN '61-120' ELSE 'unknown' END AS age_band
+                WHEN age BETWEEN 41 AND 60 THEN '41-60' WHEN age BETWEEN 61 AND 120 THEN '61-120'
+                    ELSE 'unknown' END AS age_band
     FROM timed
 )
 SELECT age_band, bin, low + bin * span / k AS bin_low, low + (bin + 1) * span / k AS bin_high, count(*) AS trip_qty,

@@ -27,8 +27,8 @@ def embedding_pca(spark: SparkSession, data_dir: str, components: int = 3) -> Da
     for number, (loadings, variance) in enumerate(zip(found.loadings, found.variances) if found else (), start=1):
         ratio = variance / found.total_variance if found.total_variance else None
         rows += [(number, dim, found.mean[dim], loading, variance, ratio) for dim, loading in enumerate(loadings)]
-    schema = "component int, dim int, dim_mean double, loading double, explained_variance double, explained_ratio double"
-    return local_frame(spark, rows, schema)
+    figures = "dim_mean double, loading double, explained_variance double, explained_ratio double"
+    return local_frame(spark, rows, f"component int, dim int, {figures}")
 
 
 def cluster_count_selection(spark: SparkSession, data_dir: str, counts: Sequence[int] = range(2, 10)) -> DataFrame:

@@ -18,7 +18,8 @@ nearest AS (
     FROM vectors a JOIN vectors b ON a.vec_id <> b.vec_id AND b.label IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY a.vec_id ORDER BY distance, other) <= 5
 )
-SELECT vec_id, list(other ORDER BY distance, other) AS neighbor_ids, first(label ORDER BY tally DESC, label) AS predicted,
+SELECT vec_id, list(other ORDER BY distance, other) AS neighbor_ids,
+       first(label ORDER BY tally DESC, label) AS predicted,
        max(tally)::INT AS votes, avg(distance) AS mean_distance
 FROM (SELECT *, count(*) OVER (PARTITION BY vec_id, label) AS tally FROM nearest) GROUP BY vec_id
 """

@@ -45,7 +45,8 @@ FROM ({WARRANTY_MONTHLY_EXTRACT}) s GROUP BY ALL HAVING sum(s.sale_qty) > 0
 
 STATE_DEFECT_CLASSES = f"""
 WITH counts AS (
-    SELECT mdl_nm, upper(trim(state_cd, ' ')) AS state_cd, count(DISTINCT vin_sk) AS sold, count(DISTINCT clm_sk) AS claimed
+    SELECT mdl_nm, upper(trim(state_cd, ' ')) AS state_cd, count(DISTINCT vin_sk) AS sold,
+           count(DISTINCT clm_sk) AS claimed
     FROM {VEHICLES} LEFT JOIN claims USING (vin_sk) WHERE rtl_sls_dt < DATE '9999-12-01' GROUP BY 1, 2
 ),
 rates AS (
@@ -65,7 +66,8 @@ WITH built AS (
     FROM {CLAIMS} JOIN vehicles USING (vin_sk) WHERE fail_part_no IS NOT NULL
 ),
 parts AS (
-    SELECT fail_part_no, count(*) AS total_qty, (row_number() OVER (ORDER BY count(*) DESC, fail_part_no))::INT AS part_rank
+    SELECT fail_part_no, count(*) AS total_qty,
+           (row_number() OVER (ORDER BY count(*) DESC, fail_part_no))::INT AS part_rank
     FROM built GROUP BY fail_part_no
 )
 SELECT fail_part_no, af_mth, part_rank, count(clm_sk) AS qty, total_qty
@@ -75,7 +77,8 @@ WHERE part_rank <= 50 GROUP BY ALL
 
 CLAIM_COST_LINES = f"""
 WITH lines AS (
-    SELECT *, (row_number() OVER (PARTITION BY clm_sk ORDER BY repl_part_no NULLS LAST))::INT AS row_num FROM replacements
+    SELECT *, (row_number() OVER (PARTITION BY clm_sk ORDER BY repl_part_no NULLS LAST))::INT AS row_num
+    FROM replacements
 )
 SELECT clm_sk, row_num, repl_part_no, if(row_num = 1, {PART_COST}, 0) AS part_cost,
        if(row_num = 1, labor_cost_usd, 0) AS labor_cost, if(row_num = 1, handling_cost_usd, 0) AS handling_cost,

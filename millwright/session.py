@@ -18,7 +18,9 @@ RECOMMENDED_SETTINGS = {
 }
 
 
-def build_session(app_name: str = "millwright", master: str | None = None, settings: dict | None = None) -> SparkSession:
+def build_session(
+    app_name: str = "millwright", master: str | None = None, settings: dict | None = None
+) -> SparkSession:
     """Start or reuse a session. Without ``master``, the one given to ``spark-submit`` applies."""
     builder = SparkSession.builder.appName(app_name).config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()

@@ -19,13 +19,17 @@ def original_messages(lines: DataFrame, line: str, keyword: str, language: str)
     message = F.col("document")
     return (
         json_documents(complete, line, "text string, lang string, retweeted boolean")
-        .where((message["lang"] == language) & ~message["retweeted"] & F.lower(message["text"]).contains(keyword.lower()))
+        .where(
+            (message["lang"] == language) & ~message["retweeted"] & F.lower(message["text"]).contains(keyword.lower())
+        )
         .withColumn("text", message["text"])
         .drop("document")
     )
 
 
-def count_new_terms(messages: DataFrame, tokens: Column, texts: StoredTable, counts: StoredTable, checkpoint: str) -> DataFrame:
+def count_new_terms(
+    messages: DataFrame, tokens: Column, texts: StoredTable, counts: StoredTable, checkpoint: str
+) -> DataFrame:
     """Drain a stream into the ``occurrences`` of each ``term``, counting every different ``text`` once.
 
     A batch first stores its unseen texts, and then the term counts of exactly what it stored. A stop between the two

@@ -16,7 +16,9 @@ def running_stats(stream: DataFrame, by: Names, ts: str, key: str, value: str) -
     """
     latest = F.max(F.struct(ts, key, value))
     extremes = {"min_value": F.min(value), "max_value": F.max(value)}
-    return group_aggregate(stream.where(present(value)), by, **extremes, latest_ts=latest[ts], latest_value=latest[value])
+    return group_aggregate(
+        stream.where(present(value)), by, **extremes, latest_ts=latest[ts], latest_value=latest[value]
+    )
 
 
 def drop_resent(stream: DataFrame, key: str, arrival: str, within: str) -> DataFrame:
@@ -28,11 +30,13 @@ def drop_resent(stream: DataFrame, key: str, arrival: str, within: str) -> DataF
 
 
 def is_late(ts: str, arrival: str, lateness: str) -> Column:
-    """Whether a row arrived more than ``lateness`` after its time. Unlike a watermark, this ignores batch boundaries."""
+    """Whether a row arrived more than ``lateness`` after its time. Unlike a watermark, this ignores batching."""
     return epoch_micros(arrival) - epoch_micros(ts) > span_micros(lateness)
 
 
 def sliding_windows(stream: DataFrame, by: Names, ts: str, width: str, slide: str, **aggregates: Column) -> DataFrame:
     """Named aggregates per group and event-time window, which is given by its ``window_start``."""
-    windows = stream.groupBy(*as_list(by), F.window(ts, width, slide)).agg(*[a.alias(name) for name, a in aggregates.items()])
+    windows = stream.groupBy(*as_list(by), F.window(ts, width, slide)).agg(
+        *[a.alias(name) for name, a in aggregates.items()]
+    )
     return windows.select(*as_list(by), F.col("window.start").alias("window_start"), *aggregates)

@@ -56,7 +56,9 @@ def unseen_rows(batch: DataFrame, stored: DataFrame, key: str, ordered_by: str |
     return firsts.join(stored.select(key), key, "left_anti").select(*batch.columns)
 
 
-def store_unseen(stream: DataFrame, key: str, table: StoredTable, checkpoint: str, ordered_by: str | None = None) -> DataFrame:
+def store_unseen(
+    stream: DataFrame, key: str, table: StoredTable, checkpoint: str, ordered_by: str | None = None
+) -> DataFrame:
     """Drain a stream into a table that holds each key once, and return the table. See ``unseen_rows``."""
 
     def store(batch: DataFrame, batch_id: int) -> None:

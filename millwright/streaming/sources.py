@@ -19,14 +19,16 @@ def file_stream(
     **options,
 ) -> DataFrame:
     """The rows of the files that appear in a folder. Producers must add whole files, not append to one."""
-    return nan_to_null(spark.readStream.load(folder, file_format, schema, maxFilesPerTrigger=files_per_batch, **options))
+    return nan_to_null(
+        spark.readStream.load(folder, file_format, schema, maxFilesPerTrigger=files_per_batch, **options)
+    )
 
 
 def replay(table: DataFrame, arrival: str, staging: StoredTable, batches: int = 3) -> DataFrame:
     """A table scan as a stream of several batches, in the order of its ``arrival`` column.
 
-    This is how a streaming job is backfilled or rehearsed. The rows are written unchanged to ``staging``, once, as files
-    of consecutive ranges. The files are dated in that order, which is the one the file source follows.
+    This is how a streaming job is backfilled or rehearsed. The rows are written unchanged to ``staging``, once, as
+    files of consecutive ranges. The files are dated in that order, which is the one the file source follows.
     """
     spark = table.sparkSession
     files_per_batch = max(math.ceil(table.rdd.getNumPartitions() / batches), 1)

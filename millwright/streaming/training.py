@@ -27,16 +27,24 @@ def bernoulli_model(counts: DataFrame, label: str) -> DataFrame:
     """For every label and every bucket seen: ``bucket_texts``, ``class_texts`` and the smoothed ``log_prob``."""
     is_total = F.col("bucket") == _EVERY_TEXT
     classes = counts.where(is_total).select(label, F.col("texts").alias("class_texts"))
-    cells = join_cross(counts.where(~is_total).select("bucket").distinct(), classes).join(counts, [label, "bucket"], "left")
+    cells = join_cross(counts.where(~is_total).select("bucket").distinct(), classes).join(
+        counts, [label, "bucket"], "left"
+    )
     hits = F.zeroifnull("texts")
     log_prob = F.log((hits + 1) / (F.col("class_texts") + 2)).alias("log_prob")
     return cells.select(label, "bucket", hits.alias("bucket_texts"), "class_texts", log_prob)
 
 
-def bernoulli_predict(model: DataFrame, label: str, df: DataFrame, key: str, tokens: Column, buckets: int = BUCKETS) -> DataFrame:
+def bernoulli_predict(
+    model: DataFrame, label: str, df: DataFrame, key: str, tokens: Column, buckets: int = BUCKETS
+) -> DataFrame:
     """The likeliest label of each ``key`` as ``predicted``. Buckets that the model never saw play no role."""
     absent = F.log1p(-F.exp("log_prob"))
-    starts = group_aggregate(model, label, bucket=F.lit(_EVERY_TEXT), evidence=F.log(F.max("class_texts")) + F.sum(absent))
+    starts = group_aggregate(
+        model, label, bucket=F.lit(_EVERY_TEXT), evidence=F.log(F.max("class_texts")) + F.sum(absent)
+    )
     evidence = model.select(label, "bucket", (F.col("log_prob") - absent).alias("evidence")).unionByName(starts)
-    totals = group_aggregate(df.select(key, _buckets(tokens, buckets)).join(evidence, "bucket"), [key, label], total=F.sum("evidence"))
+    totals = group_aggregate(
+        df.select(key, _buckets(tokens, buckets)).join(evidence, "bucket"), [key, label], total=F.sum("evidence")
+    )
     return dedupe(totals, key, [desc("total"), label]).select(key, F.col(label).alias("predicted"))

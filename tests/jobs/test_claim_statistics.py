@@ -93,14 +93,21 @@ def test_regression_outliers(run, measured):
     residual, leverage = y - x @ np.linalg.lstsq(x, y)[0], np.square(np.linalg.qr(x)[0]).sum(1)
     student = residual / np.sqrt((residual @ residual - residual**2 / (1 - leverage)) / (len(y) - 7) * (1 - leverage))
     flagged = [abs(t) > 3 and len(y) * t_tails(t, len(y) - 7) < 0.05 for t in student]
-    assert_same_rows(run(claim_statistics.regression_outliers), zip(measured.clm_sk, residual, leverage, student, flagged), rel=1e-6)
+    assert_same_rows(
+        run(claim_statistics.regression_outliers), zip(measured.clm_sk, residual, leverage, student, flagged), rel=1e-6
+    )
 
 
 @pytest.mark.parametrize("threshold", [10, 3])
 def test_vif_prune(run, measured, threshold):
     remaining, expected = measured[MEASURES], []
     while True:
-        vif = pd.Series({c: remaining[c] @ remaining[c] / np.linalg.lstsq(remaining.drop(columns=c), remaining[c])[1][0] for c in remaining})
+        vif = pd.Series(
+            {
+                c: remaining[c] @ remaining[c] / np.linalg.lstsq(remaining.drop(columns=c), remaining[c])[1][0]
+                for c in remaining
+            }
+        )
         if vif.max() <= threshold:
             break
         expected.append((vif.idxmax(), len(expected) + 1, vif.max()))
@@ -140,7 +147,9 @@ def test_claim_amount_regressors(run, measured):
     mean, std = train[AMOUNT_FEATURES].mean(), train[AMOUNT_FEATURES].std(ddof=0)
     x, y = ((train[AMOUNT_FEATURES] - mean) / std).to_numpy(), train[AMOUNT].to_numpy()
     gram, pull, expected = x.T @ x / len(x), x.T @ y / len(x), []
-    for model, (l1, l2) in {"baseline": (1e12, 0), "linear": (0, 0), "ridge": (0, 1), "lasso": (1, 0), "elastic_net": (0.5, 0.5)}.items():
+    for model, (l1, l2) in {
+        "baseline": (1e12, 0), "linear": (0, 0), "ridge": (0, 1), "lasso": (1, 0), "elastic_net": (0.5, 0.5)
+    }.items():
         weights = np.zeros(5)
         for _ in range(40_000):
             moved = weights - 0.2 * (gram @ weights - pull + l2 * weights)
@@ -221,7 +230,12 @@ def test_stratified_split_folds(run, claims):
 
 def test_weibull_mle(run, db, claims):
     cutoff = claims.ro_dt.max()
-    sold = db.sql(f"SELECT vin_sk, rtl_sls_dt FROM vehicles WHERE rtl_sls_dt < '{cutoff}'").df().set_index("vin_sk").rtl_sls_dt
+    sold = (
+        db.sql(f"SELECT vin_sk, rtl_sls_dt FROM vehicles WHERE rtl_sls_dt < '{cutoff}'")
+        .df()
+        .set_index("vin_sk")
+        .rtl_sls_dt
+    )
     repairs = claims.assign(days=(claims.ro_dt - claims.vin_sk.map(sold)).dt.days).query("days > 0")
     result = run(reliability.weibull_mle).set_index("fail_part_no")
     for part, rows in repairs.groupby("fail_part_no"):
@@ -232,16 +246,28 @@ def test_weibull_mle(run, db, claims):
             ages = np.append(failed, (cutoff - sold.drop(failed.index)).dt.days) / scale
             assert (failures, failures + suspensions, failures) == approx((len(failed), len(sold), (ages**shape).sum()))
             assert failures / shape + np.log(failed / scale).sum() == approx(ages**shape @ np.log(ages))
-            assert (within_warranty, b10) == approx((1 - math.exp(-((1095 / scale) ** shape)), scale * (-math.log(0.9)) ** (1 / shape)))
+            assert (within_warranty, b10) == approx(
+                (1 - math.exp(-((1095 / scale) ** shape)), scale * (-math.log(0.9)) ** (1 / shape))
+            )
 
 
 def test_vehicle_age_tests(run, db):
-    ages = db.sql(f"SELECT plate_type, year({ISSUE_DATE}) - vehicle_year AS age FROM citations WHERE vehicle_year BETWEEN 1 AND 2018 AND age >= 0").df()
+    ages = (
+        db.sql(
+            f"SELECT plate_type, year({ISSUE_DATE}) - vehicle_year AS age FROM citations "
+        "WHERE vehicle_year BETWEEN 1 AND 2018 AND age >= 0"
+        )
+        .df()
+    )
     a, b = (ages.age[ages.plate_type == kind].to_numpy(float) for kind in ("PAS", "COM"))
     f = anova_f([np.abs(x - np.median(x)) for x in (a, b)])
     noise = np.array([x.var(ddof=1) / len(x) for x in (a, b)])
-    t, dof = (a.mean() - b.mean()) / math.sqrt(noise.sum()), noise.sum() ** 2 / (noise**2 / [len(a) - 1, len(b) - 1]).sum()
-    expected = len(a), len(b), a.mean(), b.mean(), f, t_tails(math.sqrt(f), len(a) + len(b) - 2), t, dof, t_tails(t, dof)
+    t, dof = (
+        (a.mean() - b.mean()) / math.sqrt(noise.sum()), noise.sum() ** 2 / (noise**2 / [len(a) - 1, len(b) - 1]).sum()
+    )
+    expected = (
+        len(a), len(b), a.mean(), b.mean(), f, t_tails(math.sqrt(f), len(a) + len(b) - 2), t, dof, t_tails(t, dof)
+    )
     assert_same_rows(run(citations.vehicle_age_tests), [expected])
 
 
@@ -260,7 +286,9 @@ def test_component_amount_anova(run, claims):
     expected = []
     for part, rows in claims.dropna(subset=[AMOUNT, "mdl_nm"]).groupby("fail_part_no"):
         groups = [amounts.to_numpy() for _, amounts in rows.groupby("mdl_nm")[AMOUNT]]
-        expected.append((part, len(groups) - 1, len(rows) - len(groups), anova_f(groups) if 1 < len(groups) < len(rows) else None))
+        expected.append(
+            (part, len(groups) - 1, len(rows) - len(groups), anova_f(groups) if 1 < len(groups) < len(rows) else None)
+        )
     assert_same_rows(run(claim_statistics.component_amount_anova).drop(columns="p_value"), expected, rel=1e-7)
 
 

@@ -66,7 +66,14 @@ def test_page_text_and_links(run, db):
     expected = []
     for page_id, source in db.sql("SELECT page_id, html FROM pages").fetchall():
         page = Page(source or "")
-        expected.append((page_id, source and _tidy(page.text), [a["href"] for a in page.links], [_tidy(a["text"]) for a in page.links]))
+        expected.append(
+            (
+                page_id,
+                source and _tidy(page.text),
+                [a["href"] for a in page.links],
+                [_tidy(a["text"]) for a in page.links],
+            )
+        )
     assert_same_rows(run(texts.page_text_and_links), expected)
 
 
@@ -76,7 +83,10 @@ def test_html_table_cells(run, db):
         for table_no, rows in enumerate(page.tables, start=1):
             headers = {i: cell["text"] for i, cell in enumerate(rows[0][1], start=1) if cell["tag"] == "th"}
             for row_no, (_, cells) in enumerate(rows, start=1):
-                expected += [(file_id, table_no, row_no, i, headers.get(i), " ".join(cell["text"].split())) for i, cell in enumerate(cells, start=1)]
+                expected += [
+                    (file_id, table_no, row_no, i, headers.get(i), " ".join(cell["text"].split()))
+                    for i, cell in enumerate(cells, start=1)
+                ]
     assert_same_rows(run(texts.html_table_cells), expected)
 
 
@@ -101,8 +111,17 @@ def _text_members(packed: bytes) -> list[bytes] | None:
 
 
 def test_serious_complaints_export(spark, run, db, tmp_path):
-    archives = {i: _text_members(p) for i, p in db.sql("SELECT file_id, packed FROM landed_files WHERE folder = 'complaints'").fetchall()}
-    lines = [(i, *line.decode("latin-1").split("\t")) for i, members in archives.items() for m in members or [] for line in m.splitlines() if line]
+    archives = {
+        i: _text_members(p)
+        for i, p in db.sql("SELECT file_id, packed FROM landed_files WHERE folder = 'complaints'").fetchall()
+    }
+    lines = [
+        (i, *line.decode("latin-1").split("\t"))
+        for i, members in archives.items()
+        for m in members or []
+        for line in m.splitlines()
+        if line
+    ]
     expected = []
     for f in (fields for fields in lines if len(fields) == 50):
         injured, deaths = (int(qty) if qty.isdigit() else 0 for qty in f[10:12])
@@ -120,11 +139,15 @@ def test_normalize_reviews(run, db):
         text = "".join(filter(str.isascii, text)).lower()
         for short, full in texts.CONTRACTIONS.items():
             text = text.replace(short, full)
-        words = [texts.WORD_FORMS.get(word, word) for word in re.sub(r"[^a-z\s]", "", re.sub("[.!(){}]", " ", text)).split()]
+        words = [
+            texts.WORD_FORMS.get(word, word) for word in re.sub(r"[^a-z\s]", "", re.sub("[.!(){}]", " ", text)).split()
+        ]
         return " ".join(word for word in words if word not in texts.FUNCTION_WORDS)
 
     reviews = db.sql("SELECT review_id, text FROM reviews").fetchall()
-    assert_same_rows(run(texts.normalize_reviews), [(review_id, text and normalized(text)) for review_id, text in reviews])
+    assert_same_rows(
+        run(texts.normalize_reviews), [(review_id, text and normalized(text)) for review_id, text in reviews]
+    )
 
 
 def test_sequence_pair_scores(run, db):
@@ -132,12 +155,16 @@ def test_sequence_pair_scores(run, db):
     for file_id, records in db.sql(f"FROM {FASTA_RECORDS} ORDER BY seq_no").df().groupby("file_id"):
         for (i, a), (j, b) in combinations(zip(records.seq_no, records.s), 2):
             common = longest_common_subsequence(a, b)
-            expected.append((file_id, i, j, sum(x != y for x, y in zip(a, b)), common, 100 * common / len(a) if a else None))
+            expected.append(
+                (file_id, i, j, sum(x != y for x, y in zip(a, b)), common, 100 * common / len(a) if a else None)
+            )
     assert_same_rows(run(genomes.sequence_pair_scores), expected)
 
 
 def test_page_headlines(run, db):
     pages = db.sql("SELECT page_id, html FROM pages WHERE html IS NOT NULL").fetchall()
     headlines = {page_id: re.findall("(?s)<h1>(.*?)</h1>", source) for page_id, source in pages}
-    expected = [(page_id, i, _tidy(Page(markup).text)) for page_id, found in headlines.items() for i, markup in enumerate(found)]
+    expected = [
+        (page_id, i, _tidy(Page(markup).text)) for page_id, found in headlines.items() for i, markup in enumerate(found)
+    ]
     assert_same_rows(run(texts.page_headlines), expected)

@@ -53,7 +53,9 @@ def _dickey_fuller(x: np.ndarray) -> tuple:
 
 
 def test_adf_stationarity(run, series):
-    expected = [(meter, d, *_dickey_fuller(np.diff(y.to_numpy(), d))) for meter, y in series(35).items() for d in range(3)]
+    expected = [
+        (meter, d, *_dickey_fuller(np.diff(y.to_numpy(), d))) for meter, y in series(35).items() for d in range(3)
+    ]
     assert_same_rows(run(forecasts.adf_stationarity), expected, rel=1e-7)
 
 
@@ -145,8 +147,12 @@ def test_seasonal_arima_forecast(run, db):
         assert sigma2 == approx(np.mean(errors(coefs) ** 2)) and sigma2 < np.mean(np.square(w))
         _assert_local_minimum(lambda values: np.mean(errors(values) ** 2), coefs)
         forecast = _simulate(y, w, errors(coefs), [0] * 24, coefs)
-        reach = 1.6448536269514722 * np.sqrt(sigma2 * np.cumsum(_simulate([0] * 13, [], [], [1] + [0] * 23, coefs) ** 2))
-        assert rows[["forecast", "lo", "hi"]].to_numpy().T == approx(np.array([forecast, forecast - reach, forecast + reach]), abs=1e-7, rel=1e-7)
+        reach = 1.6448536269514722 * np.sqrt(
+            sigma2 * np.cumsum(_simulate([0] * 13, [], [], [1] + [0] * 23, coefs) ** 2)
+        )
+        assert rows[["forecast", "lo", "hi"]].to_numpy().T == approx(
+            np.array([forecast, forecast - reach, forecast + reach]), abs=1e-7, rel=1e-7
+        )
         assert rows.forecast_month.iloc[0] == months[-1].date()
 
 
@@ -168,7 +174,9 @@ def test_forecast_backtest(run, series):
 def test_load_shape_hierarchy(run, series):
     means = {meter: y.groupby(y.index.weekday).mean() for meter, y in series(14).items()}
     result = run(forecasts.load_shape_hierarchy)
-    assert_same_rows(result[["meter_id", "profile"]], [(m, (v / v.sum()).tolist()) for m, v in means.items() if v.sum() > 0])
+    assert_same_rows(
+        result[["meter_id", "profile"]], [(m, (v / v.sum()).tolist()) for m, v in means.items() if v.sum() > 0]
+    )
     for k in (2, 3, 4):
         found = result.groupby(f"cluster_{k}").indices.values()
         assert sorted(map(sorted, found)) == sorted(map(sorted, ward_clusters(np.stack(result.profile), k)))

@@ -34,7 +34,10 @@ def weights(complaints) -> pd.DataFrame:
 
 @pytest.fixture(scope="module")
 def embeddings(db) -> pd.DataFrame:
-    return db.sql("SELECT vec_id, embedding::DOUBLE[] AS v, label FROM embeddings WHERE len(embedding) = 64 ORDER BY 1").df()
+    return (
+        db.sql("SELECT vec_id, embedding::DOUBLE[] AS v, label FROM embeddings WHERE len(embedding) = 64 ORDER BY 1")
+        .df()
+    )
 
 
 def _held_out(result: pd.DataFrame, share: float, within: float) -> pd.DataFrame:
@@ -45,7 +48,9 @@ def _held_out(result: pd.DataFrame, share: float, within: float) -> pd.DataFrame
 def test_classifier_comparison(run, db, results):
     result = run(claim_models.classifier_comparison, output=results.root)
     dealt = result[["clm_sk", "final_target", "fold"]].drop_duplicates()
-    assert_same_rows(dealt.iloc[:, :2], db.sql(f"SELECT clm_sk, final_target FROM {MEASURED_CLAIMS} WHERE final_target IN (0, 1)"))
+    assert_same_rows(
+        dealt.iloc[:, :2], db.sql(f"SELECT clm_sk, final_target FROM {MEASURED_CLAIMS} WHERE final_target IN (0, 1)")
+    )
     assert len(result) == 9 * len(dealt) and np.isfinite(result.score).all()
     assert np.ptp(pd.crosstab(dealt.final_target, dealt.fold).to_numpy(), axis=1).max() <= 1
     areas = pd.Series({key: auc(rows.final_target, rows.score) for key, rows in result.groupby(["model", "fold"])})
@@ -58,7 +63,10 @@ def test_ensemble_vote_stack(run):
     result = run(claim_models.ensemble_vote_stack)
     chances, test = result[["p_logistic", "p_forest", "p_boosted"]], _held_out(result, 0.2, 0.04)
     assert chances.assign(stacked=result.stacked).stack().between(0, 1).all()
-    assert (result.hard_vote == ((chances > 0.5).sum(axis=1) >= 2)).all() and np.allclose(result.soft_vote, chances.mean(axis=1))
+    assert (
+        (result.hard_vote == ((chances > 0.5).sum(axis=1) >= 2)).all()
+        and np.allclose(result.soft_vote, chances.mean(axis=1))
+    )
     assert min(auc(test.final_target, test.soft_vote), auc(test.final_target, test.stacked)) >= 0.62
 
 
@@ -72,18 +80,29 @@ def test_symptom_class_scoring(run, complaints, results):
 
 def test_claim_isolation_anomalies(run, db):
     measures = db.sql(f"SELECT clm_sk, {MEASURE_LIST} FROM {MEASURED_CLAIMS}").df().set_index("clm_sk")
-    result = run(claim_models.claim_isolation_anomalies).sort_values(["anomaly_score", "clm_sk"], ascending=[False, True])
+    result = run(claim_models.claim_isolation_anomalies).sort_values(
+        ["anomaly_score", "clm_sk"], ascending=[False, True]
+    )
     assert result.flagged.tolist() == [10 * i < len(measures) for i in range(len(measures))]
     extreme = measures.index[((measures - measures.mean()).abs() > 5 * measures.std()).any(axis=1)]
     assert result.anomaly_score.between(0, 1).all() and result.flagged[result.clm_sk.isin(extreme)].mean() >= 0.7
 
 
 def test_claim_density_anomalies(run, db):
-    points = db.sql("SELECT DISTINCT clm_sk, days_to_fail, labor_hours FROM claims").df().dropna().set_index("clm_sk").astype(float)
+    points = (
+        db.sql("SELECT DISTINCT clm_sk, days_to_fail, labor_hours FROM claims")
+        .df()
+        .dropna()
+        .set_index("clm_sk")
+        .astype(float)
+    )
     standard = (points - points.mean()) / points.std(ddof=0)
     result = run(claim_models.claim_density_anomalies).sort_values(["density", "clm_sk"])
     assert result.flagged.tolist() == [20 * i < len(points) for i in range(len(points))]
-    exact = np.exp(-(distances(standard.loc[result.clm_sk[::50]].to_numpy(), standard.to_numpy()) ** 2) / 2).mean(1) / (2 * np.pi)
+    exact = (
+        np.exp(-(distances(standard.loc[result.clm_sk[::50]].to_numpy(), standard.to_numpy()) ** 2) / 2).mean(1)
+        / (2 * np.pi)
+    )
     assert result.density[::50].tolist() == approx(exact, rel=0.02)
 
 
@@ -103,14 +122,19 @@ def test_review_sentiment_search(run, frame, results):
     assert search.fold_scores.map(len).tolist() == [3] * 6
     assert search.merge(result[["penalty", "c"]].drop_duplicates()).mean_score.item() == search.mean_score.max()
     new_reviews = frame("words array<string>", [(["great", "delicious"],), (["awful", "stale"],)])
-    assert [row.prediction for row in batch_score(results.model_path("sentiment_model"), new_reviews).collect()] == [1, 0]
+    assert (
+        [row.prediction for row in batch_score(results.model_path("sentiment_model"), new_reviews).collect()] == [1, 0]
+    )
 
 
 def test_document_multilabel(run, db):
     result = run(text_models.document_multilabel)
     assert [(len(result) // 2,)] == db.sql("SELECT count(*) FROM documents").fetchall()
     assert (result.predicted == (result.margin > 0)).all() and (result.groupby("doc_id").split.nunique() == 1).all()
-    areas = {key: auc(rows.actual, rows.margin) for key, rows in result[result.split != "unlabelled"].groupby(["split", "label_name"])}
+    areas = {
+        key: auc(rows.actual, rows.margin)
+        for key, rows in result[result.split != "unlabelled"].groupby(["split", "label_name"])
+    }
     assert min(areas["train", label] for label in text_models.DOCUMENT_LABELS) >= 0.8, areas
     if (result.split != "unlabelled").sum() >= 2 * 3_000:
         assert min(areas["test", label] for label in text_models.DOCUMENT_LABELS) >= 0.6, areas
@@ -131,7 +155,9 @@ def test_complaint_latent_terms(run, weights):
     directions = result.pivot(index="term", columns="component", values="loading").loc[weights.columns].to_numpy()
     values = result.groupby("component").singular_value.max().to_numpy()
     assert values == approx(np.sqrt(np.linalg.eigvalsh(x.T @ x)[::-1][:10]), rel=0.01)
-    assert np.linalg.norm(x @ directions, axis=0) == approx(values) and np.allclose(directions.T @ directions, np.eye(10))
+    assert (
+        np.linalg.norm(x @ directions, axis=0) == approx(values) and np.allclose(directions.T @ directions, np.eye(10))
+    )
 
 
 def test_similar_complaints(run, weights):
@@ -141,13 +167,19 @@ def test_similar_complaints(run, weights):
     assert not (result.groupby("clm_sk").cosine.diff() > 0).any()
     asked = weights.sample(min(len(weights), 2_000), random_state=0)
     cosines, found = asked.to_numpy() @ weights.to_numpy().T, result[result.clm_sk.isin(asked.index)]
-    assert np.allclose(found.cosine, cosines[asked.index.get_indexer(found.clm_sk), weights.index.get_indexer(found.other_clm_sk)])
+    assert np.allclose(
+        found.cosine, cosines[asked.index.get_indexer(found.clm_sk), weights.index.get_indexer(found.other_clm_sk)]
+    )
     assert found.cosine.sum() >= 0.9 * np.sort(cosines)[:, -6:-1].sum()
 
 
 def test_review_topics(run, db):
     result = run(text_models.review_topics).sort_values("position")
-    bags = [bag for (text,) in db.sql("SELECT text FROM reviews").fetchall() if (bag := set(words(text)) - set(REVIEW_STOP_WORDS))]
+    bags = [
+        bag
+        for (text,) in db.sql("SELECT text FROM reviews").fetchall()
+        if (bag := set(words(text)) - set(REVIEW_STOP_WORDS))
+    ]
     holders = {term: {i for i, bag in enumerate(bags) if term in bag} for term in set(result.term)}
     assert len(result) == 2 * 3 * 20 and (result.weight > 0).all()
     for method, rows in result.groupby("method"):
@@ -184,7 +216,10 @@ def test_cluster_count_selection(run, embeddings):
         labels = rows.cluster.to_numpy()
         members, sizes = np.eye(k)[labels], np.bincount(labels)
         to_means, to_members = distances(x, members.T @ x / sizes[:, None]) ** 2, squares @ members
-        a, b = to_members[each, labels] / np.maximum(sizes[labels] - 1, 1), np.where(members, np.inf, to_members / sizes).min(1)
+        a, b = (
+            to_members[each, labels] / np.maximum(sizes[labels] - 1, 1),
+            np.where(members, np.inf, to_members / sizes).min(1),
+        )
         table = pd.crosstab(labels, embeddings.label.astype(float).to_numpy()).to_numpy()
         both, own, true, every = ((n * (n - 1) / 2).sum() for n in (table, table.sum(1), table.sum(0), table.sum()))
         rand = (both - own * true / every) / ((own + true) / 2 - own * true / every)
@@ -203,7 +238,9 @@ def test_recommend_factors(run, db):
 
     unseen = ~test.user_id.isin(train.user_id) | ~test.product_id.isin(train.product_id)
     assert result.predicted.between(1, 5).all() and np.allclose(test.predicted[unseen], train.rating.mean())
-    assert error_ratio(train) <= 0.8 and (len(result) < 10_000 or error_ratio(test) < 1), (error_ratio(train), error_ratio(test))
+    assert error_ratio(train) <= 0.8 and (len(result) < 10_000 or error_ratio(test) < 1), (
+        error_ratio(train), error_ratio(test)
+    )
 
 
 def test_claim_amount_trees_beat_the_mean_on_newer_claims(run):

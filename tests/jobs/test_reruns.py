@@ -30,10 +30,15 @@ def _landed(folder: str, *bodies: str) -> tuple:
 
 def test_complaints_of_a_file_are_loaded_once(spark, tables, tmp_path):
     page = json.dumps({"hits": {"hits": [{"_id": "7", "_source": {"state": ""}}]}})
-    first, both = tables("first", landed_files=_landed("complaint_api", page)), tables("both", landed_files=_landed("complaint_api", page, page, page[:-2]))
+    first, both = (
+        tables("first", landed_files=_landed("complaint_api", page)),
+        tables("both", landed_files=_landed("complaint_api", page, page, page[:-2])),
+    )
     for data_dir in (first, both, both):
         stored = landing.complaint_api_load(spark, data_dir, tmp_path / "out")
-    assert_same_rows(stored.select("file_id", "complaint_id", "state", "product"), [(0, "7", "", None), (1, "7", "", None)])
+    assert_same_rows(
+        stored.select("file_id", "complaint_id", "state", "product"), [(0, "7", "", None), (1, "7", "", None)]
+    )
 
 
 def test_later_roster_pages_only_add_new_players(spark, tables, tmp_path):
@@ -41,8 +46,12 @@ def test_later_roster_pages_only_add_new_players(spark, tables, tmp_path):
         row = '<tr class="player"><td><a href="/id/{}/x">Pat</a><td>2020<td>Comets<td>{}<td>1.0-2.5<td>3</tr>'
         return "<table>" + "".join(row.format(*player) for player in players)
 
-    landing.roster_stats_load(spark, tables("first", landed_files=_landed("rosters", page((1, 10), (2, "--")))), tmp_path / "out")
-    stored = landing.roster_stats_load(spark, tables("later", landed_files=_landed("rosters", page((1, 99), (2, 20)))), tmp_path / "out")
+    landing.roster_stats_load(
+        spark, tables("first", landed_files=_landed("rosters", page((1, 10), (2, "--")))), tmp_path / "out"
+    )
+    stored = landing.roster_stats_load(
+        spark, tables("later", landed_files=_landed("rosters", page((1, 99), (2, 20)))), tmp_path / "out"
+    )
     assert_same_rows(stored.select("player_id", "games"), [(1, 10), (2, 20)])
 
 
@@ -53,24 +62,32 @@ def test_extracts_merge_alike_in_any_order_and_more_than_once(run, tmp_path):
 
 
 def test_correcting_the_payroll_twice_changes_nothing(run, tmp_path):
-    assert_same_rows(run(payroll.staff_pay_corrections, output=tmp_path), run(payroll.staff_pay_corrections, output=tmp_path))
+    assert_same_rows(
+        run(payroll.staff_pay_corrections, output=tmp_path), run(payroll.staff_pay_corrections, output=tmp_path)
+    )
 
 
 def test_the_pay_report_can_be_redone_from_its_extract(spark, run, tmp_path):
-    assert_same_rows(run(payroll.teacher_pay_report, output=tmp_path), payroll.rank_districts(JobOutput(spark, tmp_path)))
+    assert_same_rows(
+        run(payroll.teacher_pay_report, output=tmp_path), payroll.rank_districts(JobOutput(spark, tmp_path))
+    )
 
 
 def test_a_narrower_extract_replaces_the_published_one(spark, run, db, tmp_path):
     run(warranty.warranty_monthly_extract, output=tmp_path)
     run(warranty.warranty_monthly_extract, output=tmp_path, model_years="2018, 2019", models="brixel,x') OR ('1'='1")
-    expected = db.sql(f"FROM ({warranty_sql.WARRANTY_MONTHLY_EXTRACT}) WHERE mdl_yr IN (2018, 2019) AND mdl_nm = 'BRIXEL'")
+    expected = db.sql(
+        f"FROM ({warranty_sql.WARRANTY_MONTHLY_EXTRACT}) WHERE mdl_yr IN (2018, 2019) AND mdl_nm = 'BRIXEL'"
+    )
     assert_same_rows(JobOutput(spark, tmp_path).table("warranty_summary").read(), expected)
 
 
 def test_shipments_from_a_folder_with_a_declared_schema(spark, tmp_path):
     (tmp_path / "in").mkdir()
     (tmp_path / "in" / "a.b.csv").write_text("Qty, Supp No\r\n3000000000,007\r\n5,NULL\r\n1,2,3\r\n")
-    rows = landing.shipments_to_parquet(spark, "unused", f"{tmp_path}/in", "supp_no string, qty int, door date", tmp_path)
+    rows = landing.shipments_to_parquet(
+        spark, "unused", f"{tmp_path}/in", "supp_no string, qty int, door date", tmp_path
+    )
     assert_same_rows(rows, [("a.b", "007", None, None), ("a.b", None, 5, None)])
     assert_same_rows(JobOutput(spark, tmp_path).table("load_report").read(), [(2, 1)])
 
@@ -134,15 +151,28 @@ def test_feed_terms_count_each_text_once_across_a_stop(resume):
         return line_id, NOON, json.dumps(message)
 
     first = [line(1, "Quorvane café"), line(2, "quorvane short", keys=10), (3, NOON, line(3, "quorvane cut")[2][:-1])]
-    later = [line(4, "Quorvane café"), line(5, "my QUORVANE quorvane"), line(6, "quorvane again", retweeted=True), (7, NOON, "")]
-    assert_same_rows(resume(streams.stream_feed_term_counts, "feed_lines", first, later), [("quorvane", 3), ("café", 1)])
+    later = [
+        line(4, "Quorvane café"),
+        line(5, "my QUORVANE quorvane"),
+        line(6, "quorvane again", retweeted=True),
+        (7, NOON, ""),
+    ]
+    assert_same_rows(
+        resume(streams.stream_feed_term_counts, "feed_lines", first, later), [("quorvane", 3), ("café", 1)]
+    )
 
 
 def _batch_model(reviews: list[tuple[float, str]]) -> list[tuple]:
     labelled = [("positive" if score > 3 else "negative", text) for score, text in reviews if score is not None]
     sizes = Counter(label for label, _ in labelled)
-    hits = Counter((label, bucket) for label, text in labelled for bucket in {zlib.crc32(w.encode()) % 2**20 for w in words(text)})
-    return [(label, b, hits[label, b], n, math.log((hits[label, b] + 1) / (n + 2))) for label, n in sizes.items() for b in {b for _, b in hits}]
+    hits = Counter(
+        (label, bucket) for label, text in labelled for bucket in {zlib.crc32(w.encode()) % 2**20 for w in words(text)}
+    )
+    return [
+        (label, b, hits[label, b], n, math.log((hits[label, b] + 1) / (n + 2)))
+        for label, n in sizes.items()
+        for b in {b for _, b in hits}
+    ]
 
 
 def test_a_replayed_batch_is_not_learned_twice(resume):
@@ -152,11 +182,16 @@ def test_a_replayed_batch_is_not_learned_twice(resume):
 
 
 def test_the_streamed_model_equals_one_trained_at_once(run, db):
-    assert_same_rows(run(streams.stream_sentiment_training), _batch_model(db.sql("SELECT score, text FROM reviews").fetchall()))
+    assert_same_rows(
+        run(streams.stream_sentiment_training), _batch_model(db.sql("SELECT score, text FROM reviews").fetchall())
+    )
 
 
 def test_the_streamed_model_classifies_new_texts(frame):
-    train = frame("label string, t string", [("up", "good tea"), ("up", "good jam"), ("up", "good"), ("down", "bad tea"), ("down", "bad")])
+    train = frame(
+        "label string, t string",
+        [("up", "good tea"), ("up", "good jam"), ("up", "good"), ("down", "bad tea"), ("down", "bad")],
+    )
     model = training.bernoulli_model(training.bucket_counts(train, "label", tokenize("t")), "label")
     new = frame("id int, t string", [(1, "so good"), (2, "bad jam")])
     assert_same_rows(training.bernoulli_predict(model, "label", new, "id", tokenize("t")), [(1, "up"), (2, "down")])

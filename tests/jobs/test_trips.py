@@ -29,7 +29,11 @@ def test_trip_day_clusters(run, rides):
     axes = [axis * np.sign(axis[np.abs(axis).argmax()]) for axis in np.linalg.svd(centred, full_matrices=False)[2][:2]]
     scores = centred @ np.transpose(axes)
     result = run(trips.trip_day_clusters)
-    assert_same_rows(result.iloc[:, :5], [(*day, total, *own) for (day, total), own in zip(profiles.sum(axis=1).items(), scores)], rel=1e-7)
+    assert_same_rows(
+        result.iloc[:, :5],
+        [(*day, total, *own) for (day, total), own in zip(profiles.sum(axis=1).items(), scores)],
+        rel=1e-7,
+    )
     single_gaussian = -math.log(2 * math.pi) - math.log(np.linalg.det(np.cov(scores.T, bias=True))) / 2 - 1
     assert result.log_density.mean() >= single_gaussian
     assert result.probability.between(1 / 3, 1).all() and 2 <= result.cluster.nunique() <= 3
@@ -40,10 +44,14 @@ def test_commuter_route_compactness(run, timed):
     expected = []
     for route, rows in timed[timed.usertype == "Member"].groupby(trips.ROUTE):
         if len(rows) >= 25:
-            points = np.column_stack([(rows.starttime.dt.hour * 60 + rows.starttime.dt.minute) / 10, rows.tripduration / 60])
+            points = np.column_stack(
+                [(rows.starttime.dt.hour * 60 + rows.starttime.dt.minute) / 10, rows.tripduration / 60]
+            )
             labels = mean_shift_labels(points, 5)
             largest = points[labels == np.bincount(labels).argmax()]
-            expected.append((*route, len(rows), 5 / largest.std(0).max() if len(largest) >= max(25, 0.9 * len(rows)) else 0.0))
+            expected.append(
+                (*route, len(rows), 5 / largest.std(0).max() if len(largest) >= max(25, 0.9 * len(rows)) else 0.0)
+            )
     assert_same_rows(run(trips.commuter_route_compactness), expected)
 
 
@@ -70,7 +78,10 @@ def test_duration_rank_tests(run, timed):
         if a and b:
             u = x.rank()[member].sum() - a * (a + 1) / 2
             z = (u - a * b / 2) / math.sqrt(a * b / 12 * (n + 1 - (ties**3 - ties).sum() / (n * (n - 1))))
-            gap = np.abs(np.searchsorted(np.sort(x[member]), x, "right") / a - np.searchsorted(np.sort(x[~member]), x, "right") / b)
+            gap = np.abs(
+                np.searchsorted(np.sort(x[member]), x, "right") / a
+                - np.searchsorted(np.sort(x[~member]), x, "right") / b
+            )
             expected.append((station, a, b, u, z, math.erfc(abs(z) / math.sqrt(2)), gap.max()))
     assert_same_rows(run(trips.duration_rank_tests), expected)
 
@@ -97,5 +108,7 @@ def test_duration_normality(run, timed):
     for rider, seconds in timed[timed.tripduration > 0].groupby("usertype").tripduration:
         x, n = np.log(np.sort(seconds)), len(seconds)
         z, normal = (x - x.mean()) / x.std(), np.array([NormalDist(x.mean(), x.std(ddof=1)).cdf(v) for v in x])
-        expected.append((rider, n, np.mean(z**3), np.mean(z**4) - 3, np.abs(normal - (np.arange(n) + 0.5) / n).max() + 0.5 / n))
+        expected.append(
+            (rider, n, np.mean(z**3), np.mean(z**4) - 3, np.abs(normal - (np.arange(n) + 0.5) / n).max() + 0.5 / n)
+        )
     assert_same_rows(run(trips.duration_normality).drop(columns=["k2", "k2_p"]), expected)

@@ -11,7 +11,9 @@ def sample() -> pd.DataFrame:
     rows = pd.DataFrame(
         {
             "id": np.arange(size),
-            "g": [*random.choice(np.array(["hot", "warm", "cool", None]), size - 1, p=[0.65, 0.15, 0.05, 0.15]), "lone"],
+            "g": [
+                *random.choice(np.array(["hot", "warm", "cool", None]), size - 1, p=[0.65, 0.15, 0.05, 0.15]), "lone"
+            ],
             "kind": random.choice(["a", "b", "c"], size),
             "ts": pd.Timestamp("2023-03-01") + pd.to_timedelta(random.integers(0, 90, size) * 12, "h"),
             "x": np.where(random.random(size) < 0.3, np.nan, random.integers(-5, 15, size)),
@@ -25,7 +27,10 @@ def sample() -> pd.DataFrame:
 def df(frame, settings, sample):
     """The sample in Spark, with blocks so small that every sizeable group is cut into many."""
     settings({"spark.millwright.minBlockRows": 2})
-    return frame("id long, g string, kind string, ts timestamp_ntz, x double, y double", sample.sort_index().itertuples(index=False))
+    return frame(
+        "id long, g string, kind string, ts timestamp_ntz, x double, y double",
+        sample.sort_index().itertuples(index=False),
+    )
 
 
 @pytest.fixture

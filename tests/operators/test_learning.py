@@ -30,9 +30,16 @@ def blobs(frame):
 
 
 def test_scalers_keep_their_training_statistics(frame):
-    scaler = features.Scaler.fit(frame("v int, same int, none int", [(0, 7, None), (4, 7, None), (None, 7, None)]), ["v", "same", "none"])
-    wanted = {method: ("v", method) for method in ("standard", "minmax", "robust")} | {"flat": ("same", "standard"), "unknown": ("none", "minmax")}
-    assert_same_rows(scaler.transform(frame("v int, same int, none int", [(8, 9, 1)]), **wanted).select(*wanted), [(3.0, 2.0, 3.0, 2.0, None)])
+    scaler = features.Scaler.fit(
+        frame("v int, same int, none int", [(0, 7, None), (4, 7, None), (None, 7, None)]), ["v", "same", "none"]
+    )
+    wanted = {method: ("v", method) for method in ("standard", "minmax", "robust")} | {
+        "flat": ("same", "standard"), "unknown": ("none", "minmax")
+    }
+    assert_same_rows(
+        scaler.transform(frame("v int, same int, none int", [(8, 9, 1)]), **wanted).select(*wanted),
+        [(3.0, 2.0, 3.0, 2.0, None)],
+    )
 
 
 def test_category_codes_round_trip(frame):
@@ -53,8 +60,14 @@ def test_row_expressions(frame):
 
 def test_a_column_pipeline_copes_with_null_and_unseen_values(frame):
     schema = "label double, n double, c string, t string"
-    train = frame(schema, [(0.0, 1.0, "a", "quiet ride"), (0.0, None, "a", None), (1.0, 9.0, "b", "loud bang"), (1.0, 8.0, None, "bang")])
-    model = features.column_pipeline(["n"], ["c"], ["t"], then=[estimators.logistic_regression("l2", rows=4, maxIter=10)]).fit(train.coalesce(1))
+    train = frame(
+        schema,
+        [(0.0, 1.0, "a", "quiet ride"), (0.0, None, "a", None), (1.0, 9.0, "b", "loud bang"), (1.0, 8.0, None, "bang")],
+    )
+    model = (
+        features.column_pipeline(["n"], ["c"], ["t"], then=[estimators.logistic_regression("l2", rows=4, maxIter=10)])
+        .fit(train.coalesce(1))
+    )
     scored = model.transform(frame(schema, [(1.0, 9.0, "new", "BANG"), (0.0, 0.0, None, None)]))
     assert_same_rows(scored.select("label", "prediction"), [(1.0, 1.0), (0.0, 0.0)])
 
@@ -68,7 +81,9 @@ def test_imputation(frame):
     rows = frame("id int, x double, y double", [(1, 1.0, 10.0), (2, 2.0, 20.0), (3, 9.0, 90.0), (4, 1.4, None)])
     assert impute_by_neighbors(rows, "id", "y", ["x"], k=2).where("id = 4").first().y == 15
     assert impute_by_regression(rows, ["x", "y"]).where("imputed = 1").first().y == approx(14)
-    assert impute_by_regression(rows.withColumn("x", F.lit(0.1)), ["x", "y"]).where("imputed = 1").first().y == approx(40)
+    assert (
+        impute_by_regression(rows.withColumn("x", F.lit(0.1)), ["x", "y"]).where("imputed = 1").first().y == approx(40)
+    )
 
 
 @pytest.mark.parametrize(("method", "size"), [("over", 100), ("under", 7)])
@@ -79,7 +94,10 @@ def test_rebalance(spark, method, size):
 
 
 def test_baselines(frame):
-    train, new = frame("g string, size int, price int", [("a", 1, 10), ("b", 3, 50)]), frame("g string, size int", [("a", 2), ("new", 4)])
+    train, new = (
+        frame("g string, size int, price int", [("a", 1, 10), ("b", 3, 50)]),
+        frame("g string, size int", [("a", 2), ("new", 4)]),
+    )
     assert_same_rows(baseline(train, new, "price", by="g"), [("a", 2, 10.0), ("new", 4, 30.0)])
     assert_same_rows(baseline(train, new, "price", "rate", per="size"), [("a", 2, 30.0), ("new", 4, 60.0)])
 
@@ -102,14 +120,26 @@ def test_classifiers_learn_the_planted_classes(blobs, make, classes):
 
 def test_a_forest_is_the_same_whatever_the_input_layout(blobs):
     def importances(rows):
-        return select_by_model(training_layout(rows, "id"), ["a", "b", "noise"], "kind", estimators.random_forest(5, 3)).collect()
+        return (
+            select_by_model(training_layout(rows, "id"), ["a", "b", "noise"], "kind", estimators.random_forest(5, 3))
+            .collect()
+        )
 
     found = importances(blobs)
-    assert [row.feature for row in found if row.selected] == ["a", "b"] and found == importances(blobs.orderBy("noise").repartition(5))
+    assert (
+        [row.feature for row in found if row.selected] == ["a", "b"]
+        and found == importances(blobs.orderBy("noise").repartition(5))
+    )
 
 
 def test_a_random_search_picks_the_better_setting(blobs):
-    search = tune(estimators.with_features(blobs, ["a", "b"], "kind"), estimators.decision_tree, {"depth": [0, 1, 2]}, folds=2, n_random=2)
+    search = tune(
+        estimators.with_features(blobs, ["a", "b"], "kind"),
+        estimators.decision_tree,
+        {"depth": [0, 1, 2]},
+        folds=2,
+        n_random=2,
+    )
     depths = [row.depth for row in search.results.collect()]
     assert len(depths) == 2 and search.best == {"depth": max(depths)}
 
@@ -117,7 +147,9 @@ def test_a_random_search_picks_the_better_setting(blobs):
 def test_regression_metrics_and_log_loss(frame):
     rows = frame("y double, p double", [(0.0, 1.0), (4.0, 1.0)])
     rmsle = math.sqrt((math.log(2) ** 2 + math.log(2.5) ** 2) / 2)
-    assert_same_rows(metrics.regression_metrics(rows, "y", "p", worst=1), [(2, 2.0, 5.0, math.sqrt(5), 3.0, 14.0, rmsle, -0.25, 3.0)])
+    assert_same_rows(
+        metrics.regression_metrics(rows, "y", "p", worst=1), [(2, 2.0, 5.0, math.sqrt(5), 3.0, 14.0, rmsle, -0.25, 3.0)]
+    )
     assert rows.agg(metrics.log_loss(F.col("p") / 2)).first()[0] == approx(math.log(2))
 
 
@@ -147,6 +179,11 @@ def test_binned_density_is_close_to_the_sum_over_all_pairs(frame):
 def test_isolation_scores_match_a_recursive_forest(frame, size):
     points = np.random.default_rng(2).normal(size=(size, 3))
     points[:3], points[3:100] = 9 * np.array([[1, 1, 0], [0, -1, 1], [-1, 0, -1]]), 0
-    scores = anomalies.isolation_scores(frame("id long, v array<double>", enumerate(points.tolist())), "id", "v", 600).toPandas().set_index("id").anomaly_score
+    scores = (
+        anomalies.isolation_scores(frame("id long, v array<double>", enumerate(points.tolist())), "id", "v", 600)
+        .toPandas()
+        .set_index("id")
+        .anomaly_score
+    )
     assert np.abs(scores.sort_index() - isolation_scores(points, 600)).max() < 0.04 and scores[[0, 1, 2]].min() > 0.65
     assert scores.loc[range(3, 100)].nunique() == 1 and scores[3] < 0.5

@@ -34,7 +34,9 @@ def test_a_hot_key_gives_each_pair_once(frame, settings):
     settings({"spark.millwright.pairTileSize": 4})
     members = {"hot": range(23), "small": range(3), "lone": [1]}
     pairs = co_occurring(frame("k string, i int", [(k, i) for k, items in members.items() for i in items]), "k", "i")
-    assert_same_rows(pairs.select("k", "a.i", "b.i"), [(k, *pair) for k, items in members.items() for pair in combinations(items, 2)])
+    assert_same_rows(
+        pairs.select("k", "a.i", "b.i"), [(k, *pair) for k, items in members.items() for pair in combinations(items, 2)]
+    )
 
 
 @pytest.mark.parametrize("dimensions", [2, 12])
@@ -43,19 +45,30 @@ def test_nearest_neighbors_are_exact_with_ties_and_a_hot_point(frame, settings,
     points = np.random.default_rng(1).integers(0, 12, (240, dimensions)) + 1e6
     points[::3], points[1] = points[0], 0
     gaps = distances(points, points) + np.diag([np.inf] * len(points))
-    expected = [(i, j, row[j], n) for i, row in enumerate(gaps) for n, j in enumerate(np.argsort(row, kind="stable")[:4], start=1)]
+    expected = [
+        (i, j, row[j], n)
+        for i, row in enumerate(gaps)
+        for n, j in enumerate(np.argsort(row, kind="stable")[:4], start=1)
+    ]
     rows = frame("id long, v array<double>", enumerate(points.tolist()))
     assert_same_rows(nearest_neighbors(rows, rows, "id", "v", 4), expected)
 
 
 def test_cosine_similarity_ignores_length_and_zero_vectors(frame):
-    rows = frame("id string, v array<double>", [("a", [1.0, 0.0]), ("b", [30.0, 40.0]), ("c", [0.0, 2.0]), ("z", [0.0, 0.0])])
-    assert_same_rows(vector_similarity(rows, "id", "v", 1), [("a", 1, "b", 0.6), ("b", 1, "c", 0.8), ("c", 1, "b", 0.8)])
+    rows = frame(
+        "id string, v array<double>", [("a", [1.0, 0.0]), ("b", [30.0, 40.0]), ("c", [0.0, 2.0]), ("z", [0.0, 0.0])]
+    )
+    assert_same_rows(
+        vector_similarity(rows, "id", "v", 1), [("a", 1, "b", 0.6), ("b", 1, "c", 0.8), ("c", 1, "b", 0.8)]
+    )
 
 
 def test_a_text_with_many_copies_finds_them(frame):
     texts = ["brake noise"] * 40 + ["brake noise again", "unrelated words", None]
-    found = similar_texts(tfidf(frame("id long, t string", enumerate(texts)), "id", tokenize("t")), "id", 3, block_rows=16).toPandas()
+    found = (
+        similar_texts(tfidf(frame("id long, t string", enumerate(texts)), "id", tokenize("t")), "id", 3, block_rows=16)
+        .toPandas()
+    )
     assert found.id.value_counts().to_dict() == dict.fromkeys(range(41), 3) and (found.id != found.neighbor).all()
     assert np.allclose(found.cosine[found.id < 40], 1) and found.cosine[found.id == 40].between(0.1, 0.9).all()
 
@@ -92,12 +105,15 @@ def test_connected_components_by_contraction(frame, settings):
 def test_dbscan_is_exact(frame, dimensions, extent):
     random = np.random.default_rng(6)
     centres = random.integers(-extent // 2, extent // 2, (60, dimensions))
-    points = np.vstack([centres[random.integers(0, 35, 600)] + random.integers(-4, 5, (600, dimensions)), centres, centres[[0] * 200]])
+    points = np.vstack(
+        [centres[random.integers(0, 35, 600)] + random.integers(-4, 5, (600, dimensions)), centres, centres[[0] * 200]]
+    )
     near = distances(points, points) <= 10
     core = near.sum(1) >= 5
     roots = _smallest_linked(near & np.outer(core, core))
     expected = [
-        (i, "core" if core[i] else "border", roots[row & core].min()) if (row & core).any() else (i, "noise", None) for i, row in enumerate(near)
+        (i, "core" if core[i] else "border", roots[row & core].min()) if (row & core).any() else (i, "noise", None)
+        for i, row in enumerate(near)
     ]
     axes = ["x", "y", "z"][:dimensions]
     rows = frame(", ".join(f"{name} long" for name in ["id", *axes]), [(i, *point) for i, point in enumerate(points)])
@@ -116,13 +132,18 @@ def test_mean_shift_is_the_same_in_one_task_and_in_many(frame, settings, task_po
 def test_compactness_of_tight_identical_scattered_and_small_groups(frame):
     xs = {"tight": [0, 1] * 15 + [50], "identical": [3] * 25, "scattered": [0, 50] * 30, "small": [0] * 24}
     rows = frame("g string, x int, y int", [(name, x, 0) for name, values in xs.items() for x in values])
-    assert_same_rows(group_compactness(rows, "g", "x", "y", 5.0), [("tight", 31, 10.0), ("identical", 25, None), ("scattered", 60, 0.0)])
+    assert_same_rows(
+        group_compactness(rows, "g", "x", "y", 5.0),
+        [("tight", 31, 10.0), ("identical", 25, None), ("scattered", 60, 0.0)],
+    )
 
 
 def test_nested_clusters_from_few_cells_keep_rare_outliers_apart(frame):
     kinds = np.repeat([0, 1, 2], [1_500, 1_500, 3])
     points = np.array([[0, 0], [10, 0], [0, 90]])[kinds] + np.random.default_rng(9).normal(size=(len(kinds), 2))
-    clustered = hierarchical_clusters(frame("kind long, v array<double>", zip(kinds, points.tolist())), "v", [3], cells=32)
+    clustered = hierarchical_clusters(
+        frame("kind long, v array<double>", zip(kinds, points.tolist())), "v", [3], cells=32
+    )
     found = clustered.select("kind", "cluster_3").distinct().toPandas()
     assert len(found) == 3 and found.cluster_3.nunique() == 3
 
@@ -131,17 +152,29 @@ def test_singular_values_when_the_columns_do_not_fit_in_memory(frame, settings):
     settings({"spark.millwright.svdColumnsInMemory": 10, "spark.millwright.fetchedPartialValues": 0})
     random = np.random.default_rng(3)
     a = random.random((80, 40)) * (random.random((80, 40)) < 0.3) * 0.9 ** np.arange(40)
-    found = matrices.truncated_svd(frame("i long, j long, v double", [(*at, v) for at, v in np.ndenumerate(a) if v]), 2).toPandas()
+    found = (
+        matrices.truncated_svd(frame("i long, j long, v double", [(*at, v) for at, v in np.ndenumerate(a) if v]), 2)
+        .toPandas()
+    )
     _, values, axes = np.linalg.svd(a)
     assert sorted(set(found.singular_value), reverse=True) == approx(values[:2], rel=1e-3)
-    assert np.abs(found.pivot(index="component", columns="j", values="loading").to_numpy()) == approx(np.abs(axes[:2]), abs=0.01)
+    assert (
+        np.abs(found.pivot(index="component", columns="j", values="loading").to_numpy())
+        == approx(np.abs(axes[:2]), abs=0.01)
+    )
 
 
 def test_matrix_reductions_and_products(frame):
     a = np.arange(24.0).reshape(6, 4)
-    rows, entries = frame("i int, v array<double>", enumerate(a.tolist())), frame("i long, j long, v double", [(*at, v) for at, v in np.ndenumerate(a)])
+    rows, entries = (
+        frame("i int, v array<double>", enumerate(a.tolist())),
+        frame("i long, j long, v double", [(*at, v) for at, v in np.ndenumerate(a)]),
+    )
     assert_same_rows(matrices.column_reduce(rows, "v"), [(a.mean(0),)])
     assert_same_rows(matrices.block_reduce(rows, "i", "v", 3, 2), enumerate(a.reshape(2, 3, 2, 2).sum((1, 3))))
-    assert_same_rows(matrices.matrix_multiply(entries.select("j", "i", "v"), entries), [(*at, v) for at, v in np.ndenumerate(a.T @ a)])
+    assert_same_rows(
+        matrices.matrix_multiply(entries.select("j", "i", "v"), entries),
+        [(*at, v) for at, v in np.ndenumerate(a.T @ a)],
+    )
     values = matrices.truncated_svd(entries, 3).groupBy("component").agg(F.max("singular_value")).collect()
     assert [value for _, value in sorted(values)] == approx(np.linalg.svd(a)[1][:2])

@@ -22,18 +22,25 @@ from tests.support import assert_same_rows
 @pytest.fixture
 def lives(frame):
     """A classic textbook life test: five failures and three suspensions."""
-    return frame("t int, failed boolean", [(t, True) for t in (30, 49, 82, 90, 96)] + [(t, False) for t in (10, 45, 100)])
+    return frame(
+        "t int, failed boolean", [(t, True) for t in (30, 49, 82, 90, 96)] + [(t, False) for t in (10, 45, 100)]
+    )
 
 
 def test_weibull_fits_of_the_textbook_life_test(lives):
-    by_ranks, by_likelihood = weibull.weibull_rank_regression(lives, "t", "failed", (), ()).first(), weibull.weibull_mle(lives, "t", "failed").first()
+    by_ranks, by_likelihood = (
+        weibull.weibull_rank_regression(lives, "t", "failed", (), ()).first(),
+        weibull.weibull_mle(lives, "t", "failed").first(),
+    )
     assert (by_ranks.shape, by_ranks.scale) == approx((2.024, 94.998), abs=1e-3)
     assert (by_likelihood.shape, by_likelihood.scale) == approx((3.017, 87.956), abs=1e-3) and by_likelihood.converged
 
 
 def test_adjusted_ranks_follow_the_recursion(df, sample):
     rank, expected = 0, []
-    for i, unit in enumerate(sample.assign(running=sample.kind == "a").sort_values(["ts", "running", "id"]).itertuples()):
+    for i, unit in enumerate(
+        sample.assign(running=sample.kind == "a").sort_values(["ts", "running", "id"]).itertuples()
+    ):
         rank = rank if unit.running else ((150 - i) * rank + 151) / (151 - i)
         expected.append((unit.id, 150 - i, None if unit.running else rank))
     ranked = weibull.adjusted_ranks(df.withColumn("failed", F.col("kind") != "a"), "ts", "failed", (), "id")
@@ -41,8 +48,12 @@ def test_adjusted_ranks_follow_the_recursion(df, sample):
 
 
 def test_median_ranks(spark):
-    assert_same_rows(weibull.median_ranks(spark.range(10), "id").select("median_rank"), [((i + 0.7) / 10.4,) for i in range(10)])
-    assert_same_rows(weibull.median_ranks(spark.range(3), "id", mean_ranks_from=3).select("median_rank"), [(0.25,), (0.5,), (0.75,)])
+    assert_same_rows(
+        weibull.median_ranks(spark.range(10), "id").select("median_rank"), [((i + 0.7) / 10.4,) for i in range(10)]
+    )
+    assert_same_rows(
+        weibull.median_ranks(spark.range(3), "id", mean_ranks_from=3).select("median_rank"), [(0.25,), (0.5,), (0.75,)]
+    )
 
 
 def test_a_weibull_of_shape_one_is_exponential(frame):
@@ -67,8 +78,15 @@ def test_a_steady_or_single_value_is_in_control(frame):
 
 def test_normality_omnibus_of_a_skewed_and_a_normal_sample(frame):
     scores = [NormalDist().inv_cdf((i + 0.5) / 400) for i in range(400)]
-    rows = [("normal", z) for z in scores] + [("skewed", math.exp(z)) for z in scores] + [("few", z) for z in scores[:19]] + [("flat", 1.0)] * 30
-    result = {row.g: row.k2_p for row in significance.normality_omnibus(frame("g string, v double", rows), "v", "g").collect()}
+    rows = (
+        [("normal", z) for z in scores]
+        + [("skewed", math.exp(z)) for z in scores]
+        + [("few", z) for z in scores[:19]]
+        + [("flat", 1.0)] * 30
+    )
+    result = {
+        row.g: row.k2_p for row in significance.normality_omnibus(frame("g string, v double", rows), "v", "g").collect()
+    }
     assert result == {"normal": approx(1, abs=0.02), "skewed": 0, "few": None, "flat": None}
 
 
@@ -106,15 +124,22 @@ def test_binomial_test_of_22_heads_in_30(spark):
 
 def test_intervals_scores_and_correlations(df, sample, groups):
     interval = descriptive.mean_ci(df, "x", normal=True).first()
-    assert (interval.std_error, interval.ci_high) == approx((sample.x.sem(), sample.x.mean() + 1.959964 * sample.x.sem()))
+    assert (interval.std_error, interval.ci_high) == approx(
+        (sample.x.sem(), sample.x.mean() + 1.959964 * sample.x.sem())
+    )
     z = groups.y.transform(lambda y: (y - y.mean()) / y.std())
-    assert_same_rows(descriptive.zscore_outliers(df, "y", "g", 2).select("id", "z", "is_outlier"), zip(z.index, z, z.abs() > 2))
+    assert_same_rows(
+        descriptive.zscore_outliers(df, "y", "g", 2).select("id", "z", "is_outlier"), zip(z.index, z, z.abs() > 2)
+    )
     expected = [(name, sample[name].count(), sample[name].corr(sample.y)) for name in ("x", "id")]
     assert_same_rows(descriptive.top_correlated(df, "y", ["x", "id"], 1), [max(expected, key=lambda row: row[2])])
 
 
 def test_beta_fit_recovers_its_shapes(frame):
-    fit = descriptive.fit_distribution(frame("v double", zip(np.random.default_rng(0).beta(2, 5, 20_000))), "v", ["beta"]).first()
+    fit = (
+        descriptive.fit_distribution(frame("v double", zip(np.random.default_rng(0).beta(2, 5, 20_000))), "v", ["beta"])
+        .first()
+    )
     assert (fit.param1, fit.param2) == approx((2, 5), rel=0.05)
 
 
@@ -122,31 +147,50 @@ def test_permutation_test_agrees_with_all_relabellings_and_counts_ties(frame):
     values = [0.3, 0.1, 0.2, 0.9, 0.1, 0.2, 0.3, 0.1, 0.4, 0.2]
     rows = frame("id int, side boolean, v double", [(i, i < 4, v) for i, v in enumerate(values)])
     exact = np.mean([sum(chosen) >= 1.5 - 1e-9 for chosen in combinations(values, 4)])
-    assert resampling.permutation_test(rows, "id", "v", "side", (True, False)).first().p_value == approx(exact, abs=0.015)
-    assert_same_rows(resampling.permutation_test(rows.where("side"), "id", "v", "side", (True, False)), [(4, 0, None, 10_000, None)])
+    assert (
+        resampling.permutation_test(rows, "id", "v", "side", (True, False)).first().p_value == approx(exact, abs=0.015)
+    )
+    assert_same_rows(
+        resampling.permutation_test(rows.where("side"), "id", "v", "side", (True, False)), [(4, 0, None, 10_000, None)]
+    )
 
 
 def test_bootstrap_does_not_depend_on_row_order(df):
-    assert_same_rows(resampling.bootstrap_ci(df, "y", "g", 200), resampling.bootstrap_ci(df.orderBy("x").repartition(3), "y", "g", 200))
+    assert_same_rows(
+        resampling.bootstrap_ci(df, "y", "g", 200),
+        resampling.bootstrap_ci(df.orderBy("x").repartition(3), "y", "g", 200),
+    )
 
 
 def test_lines_and_formulas(df, sample):
     (slope, intercept), covariance = np.polyfit(sample.id, sample.y, 1, cov=True)
     expected = 150, slope, intercept, sample.id.corr(sample.y) ** 2, math.sqrt(covariance[0, 0])
     assert_same_rows(regression.linear_trend(df, "id", "y"), [expected])
-    coefs = np.linalg.lstsq(with_intercept(np.column_stack([sample.id, sample.kind == "b", sample.kind == "c"])), sample.y)[0]
-    assert_same_rows(regression.ols_formula(df, "y ~ id + kind").select("term", "coef"), zip(["intercept", "id", "kind_b", "kind_c"], coefs))
+    coefs = np.linalg.lstsq(
+        with_intercept(np.column_stack([sample.id, sample.kind == "b", sample.kind == "c"])), sample.y
+    )[0]
+    assert_same_rows(
+        regression.ols_formula(df, "y ~ id + kind").select("term", "coef"),
+        zip(["intercept", "id", "kind_b", "kind_c"], coefs),
+    )
 
 
 def test_collinear_columns(df):
     rows = df.withColumn("twice", 2 * F.col("id"))
-    assert regression.ols(rows, "y", ["id", "twice"]).isEmpty() and regression.regression_outliers(rows, "y", ["id", "twice"]).isEmpty()
+    assert (
+        regression.ols(rows, "y", ["id", "twice"]).isEmpty()
+        and regression.regression_outliers(rows, "y", ["id", "twice"]).isEmpty()
+    )
     assert_same_rows(regression.vif_prune(rows, ["id", "twice"]), [("id", 1, None), ("twice", None, 1.0)])
 
 
 def test_curves_recover_planted_parameters(spark):
-    rows = spark.range(2_000, 2_040).selectExpr("id", "3 * exp(-0.1 * (id - 2000)) + 2 AS decay", "5 - 2 * id + id * id / 4 AS bowl")
-    fit = curves.curve_fit(rows, "decay", lambda a, b, c: a * F.exp(-b * (F.col("id") - 2000)) + c, {"a": 1, "b": 0.2, "c": 1})
+    rows = spark.range(2_000, 2_040).selectExpr(
+        "id", "3 * exp(-0.1 * (id - 2000)) + 2 AS decay", "5 - 2 * id + id * id / 4 AS bowl"
+    )
+    fit = curves.curve_fit(
+        rows, "decay", lambda a, b, c: a * F.exp(-b * (F.col("id") - 2000)) + c, {"a": 1, "b": 0.2, "c": 1}
+    )
     assert_same_rows(fit.drop("rmse"), [(3.0, 0.1, 2.0, 40, True)], rel=1e-6)
     assert_same_rows(curves.polyfit(rows, "id", "bowl", 2), [(40, [5.0, -2.0, 0.25], 1.0)], rel=1e-5)
 
@@ -155,7 +199,9 @@ def test_lines_through_one_x_are_undefined(frame):
     assert_same_rows(curves.smooth_trend(frame("x int, y int", [(1, 2), (1, 3)]), "x", "y", [0]), [(0.0, None, None)])
 
 
-@pytest.mark.parametrize(("freq", "in_pandas"), [("8 hours", "8h"), ("week-wed", "W-WED"), ("month", "ME"), ("quarter", "QE")])
+@pytest.mark.parametrize(
+    ("freq", "in_pandas"), [("8 hours", "8h"), ("week-wed", "W-WED"), ("month", "ME"), ("quarter", "QE")]
+)
 def test_resample_matches_pandas(df, sample, settings, freq, in_pandas):
     settings({"spark.sql.session.timeZone": "America/New_York"})
     result = periods.resample(df, "ts", freq, "kind", {"total": 0.0}, total=F.sum("y"))
@@ -164,31 +210,47 @@ def test_resample_matches_pandas(df, sample, settings, freq, in_pandas):
 
 def test_a_holiday_may_be_observed_in_the_year_before(frame):
     days = frame("d date", [(date(2021, 12, 31),), (date(2021, 11, 26),), (date(2021, 6, 18),)])
-    tagged = holidays.tag_holidays(days, "d", (0, 1)).select("holiday_offset", "holiday_name", holidays.working_days("d"))
+    tagged = holidays.tag_holidays(days, "d", (0, 1)).select(
+        "holiday_offset", "holiday_name", holidays.working_days("d")
+    )
     assert_same_rows(tagged, [(0, "New Year's Day", 23), (1, "Thanksgiving Day", 22), (None, None, 22)])
 
 
 @pytest.fixture
 def series(frame):
-    return lambda **named: frame("name string, y array<double>", [(name, list(map(float, y))) for name, y in named.items()])
+    return lambda **named: frame(
+        "name string, y array<double>", [(name, list(map(float, y))) for name, y in named.items()]
+    )
 
 
 def test_decomposition_with_an_even_period(series):
     season = [3.0, -1.0, 0.0, -2.0]
-    parts = diagnostics.decompose(series(a=[t + season[t % 4] for t in range(12)]), 4).select("trend", "seasonal", "residual")
-    assert_same_rows(parts, [(float(t), season[t % 4], 0.0) if 2 <= t < 10 else (None, season[t % 4], None) for t in range(12)])
+    parts = diagnostics.decompose(series(a=[t + season[t % 4] for t in range(12)]), 4).select(
+        "trend", "seasonal", "residual"
+    )
+    assert_same_rows(
+        parts, [(float(t), season[t % 4], 0.0) if 2 <= t < 10 else (None, season[t % 4], None) for t in range(12)]
+    )
 
 
 def test_diagnostics_tell_noise_from_a_random_walk(series):
     noise = np.random.default_rng(3).normal(size=300)
     rows = series(noise=noise, walk=noise.cumsum(), flat=[4] * 50, line=range(50))
-    assert_same_rows(diagnostics.adf_test(rows).select("name", "stationary"), [("noise", True), ("walk", False), ("flat", None), ("line", None)])
+    assert_same_rows(
+        diagnostics.adf_test(rows).select("name", "stationary"),
+        [("noise", True), ("walk", False), ("flat", None), ("line", None)],
+    )
     assert_same_rows(diagnostics.acf(rows, 1), diagnostics.pacf(rows, 1))
-    assert_same_rows(diagnostics.residual_tests(rows, 1).select("name", F.col("p_value") > 0.05), [("noise", True), ("walk", False), ("line", False)])
+    assert_same_rows(
+        diagnostics.residual_tests(rows, 1).select("name", F.col("p_value") > 0.05),
+        [("noise", True), ("walk", False), ("line", False)],
+    )
 
 
 def test_smoothing_with_given_parameters(series):
-    assert_same_rows(smoothing.smooth_simple(series(a=[2, 4, 7]), 1, alpha=0.5).select("sse", "forecast"), [(20.0, 5.0)])
+    assert_same_rows(
+        smoothing.smooth_simple(series(a=[2, 4, 7]), 1, alpha=0.5).select("sse", "forecast"), [(20.0, 5.0)]
+    )
     assert_same_rows(smoothing.smooth_holt(series(a=[2, 4, 6]), 2, 1.0, 1.0).select("forecast"), [(8.0,), (10.0,)])
 
 

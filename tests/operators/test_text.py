@@ -33,16 +33,23 @@ def test_cooccurrence_of_a_text_longer_than_a_band(frame, settings):
 
 def test_tfidf_learns_from_training_texts_only(frame):
     weights = TfIdf.fit(frame("t string", [("all rare",), ("all other",)]), tokenize("t"), max_df=0.9)
-    found = weights.transform(frame("id int, t string", [(1, "all new rare rare other")]), "id", tokenize("t"), sublinear=True)
+    found = weights.transform(
+        frame("id int, t string", [(1, "all new rare rare other")]), "id", tokenize("t"), sublinear=True
+    )
     length = math.hypot(1 + math.log(2), 1)
     assert_same_rows(found.select("term", "weight"), [("rare", (1 + math.log(2)) / length), ("other", 1 / length)])
 
 
 def test_normalizing_steps_can_be_switched_off(frame):
-    texts, lists = frame("t string", [("<b>The</b> Café won't sell 2 boxes!",), (None,)]), ({"won't": "will not"}, {"boxes": "box"}, ["the"])
+    texts, lists = (
+        frame("t string", [("<b>The</b> Café won't sell 2 boxes!",), (None,)]),
+        ({"won't": "will not"}, {"boxes": "box"}, ["the"]),
+    )
     assert_same_rows(normalize_corpus(texts, "t", *lists).drop("t"), [("cafe will not sell box",), (None,)])
     gentle = Steps(accents=False, lower_case=False, digits=False, word_forms=False)
-    assert_same_rows(normalize_corpus(texts, "t", *lists, gentle).drop("t"), [("The Café will not sell 2 boxes",), (None,)])
+    assert_same_rows(
+        normalize_corpus(texts, "t", *lists, gentle).drop("t"), [("The Café will not sell 2 boxes",), (None,)]
+    )
 
 
 def test_word_forms_by_rule_and_by_table(frame):
@@ -62,8 +69,12 @@ def test_text_and_links_of_a_careless_page(frame):
     page = """<TITLE>A&amp;amp;B</TITLE><SCRIPT>x = "<a href='no'>"</SCRIPT><!-- <a href=gone>x</a> -->1 < 2
         <A title="a>b href=decoy" HREF = '/x?a=1&amp;b=2'><b>bold
         link</A><a name=top>anchor</a><a data-href=no href=bare>open<a href="">caf&#233;&nbsp;"""
-    found = pages.html_links(frame("p string", [(page,), (None,)]), "p").select(pages.html_to_text("p"), "hrefs", "anchors")
-    expected = "A&amp;B 1 < 2 bold link anchor open café\xa0", ["/x?a=1&b=2", "bare", ""], ["bold link", "open", "café\xa0"]
+    found = pages.html_links(frame("p string", [(page,), (None,)]), "p").select(
+        pages.html_to_text("p"), "hrefs", "anchors"
+    )
+    expected = (
+        "A&amp;B 1 < 2 bold link anchor open café\xa0", ["/x?a=1&b=2", "bare", ""], ["bold link", "open", "café\xa0"]
+    )
     assert_same_rows(found, [expected, (None, [], [])])
 
 
@@ -81,16 +92,24 @@ def test_cells_of_nested_and_unclosed_tables(frame):
 
 
 def test_selecting_elements_by_class(frame):
-    page = '<div class="card big">one <div class=card>t<i>wo</i></div></div><div class="cards">no</div><div class=card>open<p>'
-    assert_same_rows(pages.html_select(frame("p string", [(page,)]), "p", "div", {"class": "card"}).select("text"), [("one two",), ("two",), ("open",)])
+    page = '<div class="card big">one <div class=card>t<i>wo</i></div></div>'
+    page += '<div class="cards">no</div><div class=card>open<p>'
+    assert_same_rows(
+        pages.html_select(frame("p string", [(page,)]), "p", "div", {"class": "card"}).select("text"),
+        [("one two",), ("two",), ("open",)],
+    )
 
 
 def test_sequence_expressions(frame):
     dna = frame("s string", [("ATGANATAAAAC",)])
-    found = dna.select(sequences.reverse_complement("s"), sequences.transcribe("s"), sequences.translate(F.concat("s", F.lit("GG"))))
+    found = dna.select(
+        sequences.reverse_complement("s"), sequences.transcribe("s"), sequences.translate(F.concat("s", F.lit("GG")))
+    )
     assert_same_rows(found, [("GTTTTATNTCAT", "AUGANAUAAAAC", "MX*N")])
     for overlapping, qty in ((True, 3), (False, 2)):
-        assert_same_rows(sequences.sequence_composition(dna, "s", {"m": "AA"}, overlapping).select("m_qty", "m_first"), [(qty, 7)])
+        assert_same_rows(
+            sequences.sequence_composition(dna, "s", {"m": "AA"}, overlapping).select("m_qty", "m_first"), [(qty, 7)]
+        )
 
 
 def test_pair_scores_and_matching_kmers(frame):

@@ -18,7 +18,12 @@ ORDER = ["ts", "id"]
 
 @pytest.mark.parametrize(
     ("by", "order"),
-    [([], [desc("x"), "id"]), (["g"], ORDER), (["g", "kind"], [SortKey("x", nulls_first=True), desc("id")]), ([], [desc("g"), desc("ts"), "id"])],
+    [
+        ([], [desc("x"), "id"]),
+        (["g"], ORDER),
+        (["g", "kind"], [SortKey("x", nulls_first=True), desc("id")]),
+        ([], [desc("g"), desc("ts"), "id"]),
+    ],
 )
 def test_blocks_equal_one_window(df, by, order):
     figures = {
@@ -58,9 +63,17 @@ def test_small_groups_are_not_cut(spark):
         (windows.diff, {"periods": 2, "times": 2}, lambda x: x.diff(2).diff(2)),
         (windows.pct_change, {}, lambda x: (x / x.shift() - 1).replace([np.inf, -np.inf], np.nan)),
         (windows.cumulative, {"function": "max"}, lambda x: x.cummax().ffill()),
-        (windows.rolling_rows, {"n": 4, "function": "std", "min_periods": 2, "center": True}, lambda x: x.rolling(4, 2, center=True).std()),
+        (
+            windows.rolling_rows,
+            {"n": 4, "function": "std", "min_periods": 2, "center": True},
+            lambda x: x.rolling(4, 2, center=True).std(),
+        ),
         (windows.rolling_rows, {"n": 2}, lambda x: x.rolling(2).mean()),
-        (windows.rolling_gaussian, {"n": 6, "std": 1e9, "min_periods": 3}, lambda x: x.rolling(6, 3, center=True).mean()),
+        (
+            windows.rolling_gaussian,
+            {"n": 6, "std": 1e9, "min_periods": 3},
+            lambda x: x.rolling(6, 3, center=True).mean(),
+        ),
     ],
 )
 def test_window_functions_match_pandas(df, groups, function, options, in_pandas):
@@ -95,14 +108,18 @@ def test_rank(df, groups, method):
 
 
 def test_group_transform_and_filter(df, groups):
-    assert_same_rows(windows.group_transform(df, "g", low=F.min("y")).select("id", "low"), groups.y.transform("min").items())
+    assert_same_rows(
+        windows.group_transform(df, "g", low=F.min("y")).select("id", "low"), groups.y.transform("min").items()
+    )
     sizes = groups.id.transform("size")
     assert_same_rows(windows.group_filter(df, "g", F.count("*") > 15).select("id"), zip(sizes.index[sizes > 15]))
 
 
 def test_cumulative_share(df, groups):
     totals = groups.y.sum().sort_values(ascending=False)
-    assert_same_rows(windows.cumulative_share(df, "g", "y"), zip(totals.index, totals, range(1, 6), totals.cumsum() / totals.sum()))
+    assert_same_rows(
+        windows.cumulative_share(df, "g", "y"), zip(totals.index, totals, range(1, 6), totals.cumsum() / totals.sum())
+    )
 
 
 def test_quantiles_are_exact(df, groups):
@@ -111,7 +128,9 @@ def test_quantiles_are_exact(df, groups):
     assert_same_rows(quantiles(df, "y", [0.0, 1.0], "g", exact=False), groups.y.quantile([0, 1]).reset_index())
 
 
-@pytest.mark.parametrize(("expression", "prob"), [("sqrt(id)", 0.5), ("IF(id < 2000, 1, id)", 0.4), ("id % 2", 0.5), ("id", 1.0)])
+@pytest.mark.parametrize(
+    ("expression", "prob"), [("sqrt(id)", 0.5), ("IF(id < 2000, 1, id)", 0.4), ("id % 2", 0.5), ("id", 1.0)]
+)
 def test_select_quantile_narrows_down_to_the_exact_value(spark, settings, expression, prob):
     settings({"spark.millwright.selectionValues": 6})
     values = spark.range(5_000).selectExpr(f"{expression} AS v")

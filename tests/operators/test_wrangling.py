@@ -15,9 +15,15 @@ from tests.support import assert_same_rows
 
 
 def test_choosing_and_naming_columns(df):
-    assert selection.select_columns(df, "kind", dtype=DoubleType, like="s", positions=[0]).columns == ["kind", "id", "x", "y", "ts"]
+    assert (
+        selection.select_columns(df, "kind", dtype=DoubleType, like="s", positions=[0]).columns
+        == ["kind", "id", "x", "y", "ts"]
+    )
     assert selection.drop_rename(df, ["g", "kind", "ts"], {"x": "z"}).columns == ["id", "z", "y"]
-    assert selection.clean_column_names(df.select("x", "y").toDF(" Net Pay", "hours.per.week")).columns == ["net_pay", "hours_per_week"]
+    assert (
+        selection.clean_column_names(df.select("x", "y").toDF(" Net Pay", "hours.per.week")).columns
+        == ["net_pay", "hours_per_week"]
+    )
     with pytest.raises(ValueError):
         selection.clean_column_names(df.select("x", "y").toDF("a b", "A.B"))
     with pytest.raises(KeyError):
@@ -34,7 +40,10 @@ def test_choosing_and_naming_columns(df):
         (lambda df: selection.filter_text(df, "g", "o{2}", "regex"), lambda t: t[t.g == "cool"]),
         (selection.filter_any, lambda t: t[t.isna().any(axis=1)]),
         (lambda df: selection.slice_rows(df, ["ts", "id"], 10, -100), lambda t: t.iloc[10:-100]),
-        (lambda df: selection.slice_time(df, "ts", "2023-03-30", "2023-03"), lambda t: t[(t.ts >= "2023-03-30") & (t.ts < "2023-04")]),
+        (
+            lambda df: selection.slice_time(df, "ts", "2023-03-30", "2023-03"),
+            lambda t: t[(t.ts >= "2023-03-30") & (t.ts < "2023-04")],
+        ),
         (lambda df: selection.delete_where(df, "x > 3"), lambda t: t[~(t.x > 3)]),
         (lambda df: selection.derive(df, a="y * 2", b="a + 1"), lambda t: t.assign(a=t.y * 2, b=t.y * 2 + 1)),
         (
@@ -46,7 +55,10 @@ def test_choosing_and_naming_columns(df):
         (lambda df: cleaning.distinct(df, "g"), lambda t: t[["g"]].drop_duplicates()),
         (lambda df: cleaning.dedupe(df, "g", ["ts", "id"], "last"), lambda t: t.drop_duplicates("g", keep="last")),
         (lambda df: cleaning.find_duplicates(df, "g", ["ts", "id"]), lambda t: t.assign(flag=t.duplicated("g"))),
-        (lambda df: cleaning.find_duplicates(df, "g"), lambda t: t.g.value_counts(dropna=False).iloc[:-1].reset_index()),
+        (
+            lambda df: cleaning.find_duplicates(df, "g"),
+            lambda t: t.g.value_counts(dropna=False).iloc[:-1].reset_index(),
+        ),
         (lambda df: cleaning.drop_nulls(df, thresh=5), lambda t: t.dropna(thresh=5)),
         (lambda df: cleaning.drop_sparse_columns(df, 22), lambda t: t.drop(columns="x")),
         (
@@ -57,11 +69,23 @@ def test_choosing_and_naming_columns(df):
         (lambda df: cleaning.clean_by_null_tier(df, high=22), lambda t: t.drop(columns="x").fillna("Unknown")),
         (lambda df: cleaning.collapse_rare(df, "g"), lambda t: t.replace("lone", "Other")),
         (lambda df: sorting.top_k(df, desc("x"), 3, keep_ties=True), lambda t: t.nlargest(3, "x", keep="all")),
-        (lambda df: joins.filter_by_scalar(df, lambda mean: F.col("y") > mean, df.agg(F.avg("y"))), lambda t: t[t.y > t.y.mean()]),
-        (lambda df: aggregates.group_nth(df, "g", ["ts", "id"], [1, -1]), lambda t: t.groupby("g", dropna=False).nth([1, -1])),
+        (
+            lambda df: joins.filter_by_scalar(df, lambda mean: F.col("y") > mean, df.agg(F.avg("y"))),
+            lambda t: t[t.y > t.y.mean()],
+        ),
+        (
+            lambda df: aggregates.group_nth(df, "g", ["ts", "id"], [1, -1]),
+            lambda t: t.groupby("g", dropna=False).nth([1, -1]),
+        ),
         (lambda df: aggregates.bin_quantile(df, "x", 4), lambda t: t.assign(bin=pd.qcut(t.x, 4, labels=False) + 1)),
-        (lambda df: aggregates.row_aggregate(df, ["x", "y"], "mean"), lambda t: t.assign(mean=t[["x", "y"]].mean(axis=1))),
-        (lambda df: aggregates.row_aggregate(df, ["x", "y"], "cumsum"), lambda t: t.assign(**t[["x", "y"]].cumsum(axis=1))),
+        (
+            lambda df: aggregates.row_aggregate(df, ["x", "y"], "mean"),
+            lambda t: t.assign(mean=t[["x", "y"]].mean(axis=1)),
+        ),
+        (
+            lambda df: aggregates.row_aggregate(df, ["x", "y"], "cumsum"),
+            lambda t: t.assign(**t[["x", "y"]].cumsum(axis=1)),
+        ),
     ],
 )
 def test_row_operators_match_pandas(df, sample, in_spark, in_pandas):
@@ -71,22 +95,46 @@ def test_row_operators_match_pandas(df, sample, in_spark, in_pandas):
 @pytest.mark.parametrize(
     ("in_spark", "in_pandas"),
     [
-        (lambda df: aggregates.aggregate(df, {"x": ["var", "nunique"], "y": "sum"}), lambda t: [(t.x.var(), t.x.nunique(), t.y.sum())]),
-        (lambda df: aggregates.group_aggregate(df, "g", dropna=True, top=("y", "max")), lambda t: t.groupby("g").y.max().items()),
+        (
+            lambda df: aggregates.aggregate(df, {"x": ["var", "nunique"], "y": "sum"}),
+            lambda t: [(t.x.var(), t.x.nunique(), t.y.sum())],
+        ),
+        (
+            lambda df: aggregates.group_aggregate(df, "g", dropna=True, top=("y", "max")),
+            lambda t: t.groupby("g").y.max().items(),
+        ),
         (lambda df: aggregates.group_having(df, "g", "n = 1", n=F.count("*")), lambda t: [("lone", 1)]),
-        (lambda df: aggregates.count_distinct(df, "x", "kind", dropna=False), lambda t: t.groupby("kind").x.nunique(dropna=False).items()),
+        (
+            lambda df: aggregates.count_distinct(df, "x", "kind", dropna=False),
+            lambda t: t.groupby("kind").x.nunique(dropna=False).items(),
+        ),
         (lambda df: aggregates.value_counts(df, "g").drop("qty"), lambda t: t.g.value_counts(normalize=True).items()),
         (
             lambda df: aggregates.describe(df, ["x", "y"]),
-            lambda t: t[["x", "y"]].describe().T[["count", "mean", "std", "min", "max", "25%", "50%", "75%"]].reset_index(),
+            lambda t: t[["x", "y"]]
+            .describe()
+            .T[["count", "mean", "std", "min", "max", "25%", "50%", "75%"]]
+            .reset_index(),
         ),
         (lambda df: aggregates.moments(df, "x", bias=False), lambda t: [(t.x.count(), t.x.skew(), t.x.kurt())]),
         (lambda df: aggregates.arg_extreme(df, "x", "id"), lambda t: [(t.x.sort_index().idxmax(), t.x.max())]),
-        (lambda df: aggregates.top_n_share(df, (), "y", 5).select("top_share"), lambda t: [(t.y.nlargest(5).sum() / t.y.sum(),)]),
+        (
+            lambda df: aggregates.top_n_share(df, (), "y", 5).select("top_share"),
+            lambda t: [(t.y.nlargest(5).sum() / t.y.sum(),)],
+        ),
         (lambda df: reshape.melt(df, "id", ["x", "y"]), lambda t: t.melt("id", ["x", "y"])),
-        (lambda df: reshape.pivot(df, "id", "kind", "y"), lambda t: t.pivot(index="id", columns="kind", values="y").reset_index()),
-        (lambda df: reshape.pivot_table(df, "ts", "kind", "y", fill=0), lambda t: t.pivot_table("y", "ts", "kind", fill_value=0).reset_index()),
-        (lambda df: reshape.crosstab(df, "g", "kind", "row"), lambda t: pd.crosstab(t.g, t.kind, normalize="index").reset_index()),
+        (
+            lambda df: reshape.pivot(df, "id", "kind", "y"),
+            lambda t: t.pivot(index="id", columns="kind", values="y").reset_index(),
+        ),
+        (
+            lambda df: reshape.pivot_table(df, "ts", "kind", "y", fill=0),
+            lambda t: t.pivot_table("y", "ts", "kind", fill_value=0).reset_index(),
+        ),
+        (
+            lambda df: reshape.crosstab(df, "g", "kind", "row"),
+            lambda t: pd.crosstab(t.g, t.kind, normalize="index").reset_index(),
+        ),
         (
             lambda df: reshape.margins(df.dropna(subset="g"), "g", "kind", mean=F.avg("y")).drop("level"),
             lambda t: t[["y", "g", "kind"]].pivot_table("y", "g", "kind", margins=True).stack().reset_index(),
@@ -136,9 +184,15 @@ def test_samples_are_repeatable_whatever_the_partitioning(df):
     assert len(with_repeats) == 150 and 80 < len(set(with_repeats)) < 110
 
 
-@pytest.mark.parametrize(("join", "how"), [(joins.join_inner, "inner"), (joins.join_left, "left"), (joins.join_right, "right"), (joins.join_full, "outer")])
+@pytest.mark.parametrize(
+    ("join", "how"),
+    [(joins.join_inner, "inner"), (joins.join_left, "left"), (joins.join_right, "right"), (joins.join_full, "outer")],
+)
 def test_null_safe_joins_match_pandas(frame, join, how):
-    left, right = frame("k string, v int", [("a", 1), ("a", 2), ("b", 3), (None, 4)]), frame("k string, v int", [("a", 5), ("c", 6), (None, 7)])
+    left, right = (
+        frame("k string, v int", [("a", 1), ("a", 2), ("b", 3), (None, 4)]),
+        frame("k string, v int", [("a", 5), ("c", 6), (None, 7)]),
+    )
     joined = join(left, right, "k", null_safe=True)
     assert joined.columns == ["k", "v_x", "v_y"]
     assert_same_rows(joined, left.toPandas().merge(right.toPandas(), how, "k"))
@@ -179,14 +233,21 @@ def test_asof_grid_with_and_without_carrying(frame):
 
     rows = frame("ts timestamp_ntz, v int", [(at(0, 30), 1), (at(2), 2), (at(2), 3), (at(3, 59), 4)])
     assert_same_rows(joins.asof_grid(rows, "ts", (), "hour", "v").drop("ts"), [(at(1), 1), (at(2), 3), (at(3), 3)])
-    assert_same_rows(joins.asof_grid(rows, "ts", (), "hour", "v", carry=False).drop("ts"), [(at(1), None), (at(2), 3), (at(3), None)])
+    assert_same_rows(
+        joins.asof_grid(rows, "ts", (), "hour", "v", carry=False).drop("ts"), [(at(1), None), (at(2), 3), (at(3), None)]
+    )
 
 
 def test_rules_about_missing_columns_fail_without_stopping_the_others(frame):
     rows, parents = frame("k int, p int", [(1, 1), (1, 2), (None, None)]), frame("p int", [(1,)])
     rules = {"present": quality.has_columns("z"), "z_unique": quality.unique("z"), "small": quality.in_range("p", 1, 2)}
-    assert_same_rows(quality.expect(rows, rules), [("present", 3, 3, False), ("z_unique", 3, 3, False), ("small", 3, 0, True)])
-    assert_same_rows(quality.check_keys(rows, "k", {"p": parents}).select("rule", "failed"), [("k_not_null", 1), ("key_unique", 2), ("p_known", 1)])
+    assert_same_rows(
+        quality.expect(rows, rules), [("present", 3, 3, False), ("z_unique", 3, 3, False), ("small", 3, 0, True)]
+    )
+    assert_same_rows(
+        quality.check_keys(rows, "k", {"p": parents}).select("rule", "failed"),
+        [("k_not_null", 1), ("key_unique", 2), ("p_known", 1)],
+    )
 
 
 def test_profile_of_a_column_of_nulls(frame):
@@ -209,22 +270,36 @@ def test_one_row_per_element_or_match(frame):
     texts = frame("t string", [("a1|b22",), (None,)])
     assert_same_rows(reshape.explode(texts, "t", "|", keep_empty=True), [("a1",), ("b22",), (None,)])
     assert_same_rows(reshape.regex_extract_all(texts, "t", r"\d+").drop("t"), [(0, "1"), (1, "22")])
-    nested = frame("r struct<a: array<struct<b: array<int>>>, c: array<int>>", [({"a": [{"b": [1, 2]}], "c": [3, 4]},), ({"a": [], "c": [5]},)])
+    nested = frame(
+        "r struct<a: array<struct<b: array<int>>>, c: array<int>>",
+        [({"a": [{"b": [1, 2]}], "c": [3, 4]},), ({"a": [], "c": [5]},)],
+    )
     assert_same_rows(reshape.flatten_nested(nested).select("r_a_b", "r_c"), [(1, 3), (1, 4), (2, 3), (2, 4)])
 
 
 def test_custom_functions_on_values_and_batches(df, sample):
     columns = [custom.apply_scalar("g", str.title, "string"), custom.apply_vectorized(["x", "y"], np.hypot, "double")]
     assert_same_rows(df.select("id", *columns), zip(sample.id, sample.g.str.title(), np.hypot(sample.x, sample.y)))
-    assert_same_rows(custom.map_partitions(df, lambda rows: rows[["id"]][rows.x > 9], "id long"), sample[["id"]][sample.x > 9])
-    assert custom.flat_map(df, lambda row: [(letter,) for letter in row.g or ""], "letter string").count() == sample.g.str.len().sum()
+    assert_same_rows(
+        custom.map_partitions(df, lambda rows: rows[["id"]][rows.x > 9], "id long"), sample[["id"]][sample.x > 9]
+    )
+    assert (
+        custom.flat_map(df, lambda row: [(letter,) for letter in row.g or ""], "letter string").count()
+        == sample.g.str.len().sum()
+    )
 
 
 def test_custom_functions_on_groups(df, groups):
     assert_same_rows(custom.aggregate_custom(df, "g", "y", np.ptp), groups.y.agg(np.ptp).items())
-    assert_same_rows(custom.apply_groups(df, "g", lambda rows: rows.nlargest(1, "y")[["id"]], "id long"), zip(groups.y.idxmax()))
+    assert_same_rows(
+        custom.apply_groups(df, "g", lambda rows: rows.nlargest(1, "y")[["id"]], "id long"), zip(groups.y.idxmax())
+    )
     geometric = custom.aggregate_mergeable(
-        df, "g", lambda rows: {"logs": np.log(rows.y).sum(), "n": len(rows)}, {"logs": "sum", "n": "sum"}, mean=F.expr("exp(logs / n)")
+        df,
+        "g",
+        lambda rows: {"logs": np.log(rows.y).sum(), "n": len(rows)},
+        {"logs": "sum", "n": "sum"},
+        mean=F.expr("exp(logs / n)"),
     )
     assert_same_rows(geometric, groups.y.agg(lambda y: np.exp(np.log(y).mean())).items())
     with pytest.raises(ValueError, match="too many for one task"):

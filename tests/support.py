@@ -14,7 +14,9 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     for path in Path(data_dir).glob("*.parquet"):
         table = connection.sql(f"FROM '{path}'")
-        columns = [f"nullif({n}, 'NaN') AS {n}" if str(t) == "DOUBLE" else n for n, t in zip(table.columns, table.types)]
+        columns = [
+            f"nullif({n}, 'NaN') AS {n}" if str(t) == "DOUBLE" else n for n, t in zip(table.columns, table.types)
+        ]
         connection.execute(f"CREATE VIEW {path.stem} AS SELECT {', '.join(columns)} FROM '{path}'")
     return connection
 
@@ -51,7 +53,9 @@ def _close(a, b, rel: float) -> bool:
 def _sort_key(value):
     if isinstance(value, tuple):
         return (1, tuple(map(_sort_key, value)))
-    return (0, 0) if value is None else (1, float(f"{round(value + 1.2345e-7, 5):.6g}") if isinstance(value, float) else value)
+    return (0, 0) if value is None else (
+        1, float(f"{round(value + 1.2345e-7, 5):.6g}") if isinstance(value, float) else value
+    )
 
 
 def assert_same_rows(actual, expected, rel: float = 1e-9, ordered: bool = False) -> None:

@@ -57,9 +57,18 @@ def test_strings(check):
 def test_numbers(check):
     texts = {"currency": "-$1,030.06", "percent": "12.5%", "ratio": "3/4", "range": "10-20"}
     check(
-        (F.array(*[numbers.parse_number(F.lit(value), kind) for kind, value in texts.items()]), [-1030.06, 0.125, 0.75, 15.0]),
-        (F.array(*[numbers.decimal_number(F.lit(value)) for value in ("NaN", "1d", "", "-", " .5")]), [None, None, None, None, 0.5]),
-        (F.array(*[numbers.whole_number(F.lit(value), "int") for value in ("1.0", "2147483648", "-07")]), [None, None, -7]),
+        (
+            F.array(*[numbers.parse_number(F.lit(value), kind) for kind, value in texts.items()]),
+            [-1030.06, 0.125, 0.75, 15.0],
+        ),
+        (
+            F.array(*[numbers.decimal_number(F.lit(value)) for value in ("NaN", "1d", "", "-", " .5")]),
+            [None, None, None, None, 0.5],
+        ),
+        (
+            F.array(*[numbers.whole_number(F.lit(value), "int") for value in ("1.0", "2147483648", "-07")]),
+            [None, None, -7],
+        ),
         (numbers.parse_number(F.lit("1/0"), "ratio"), None),
         (numbers.math(F.lit(2.5), "round"), 2.0),
         (numbers.math(F.lit(None).cast("int"), "clip", 0, 1), None),
@@ -85,7 +94,10 @@ def test_dates(check):
         (dates.parse_datetime(F.lit(1.5), unit="day"), datetime(1970, 1, 2, 12)),
         (dates.from_epoch(F.lit(10**17), "second"), None),
         (dates.format_datetime(skipped_by_daylight_saving, "quarter"), "2023Q1"),
-        (F.struct(*dates.date_parts(_at("2023-12-31 23:00:00"), ["weekday", "iso_week", "day_name", "is_year_end"])), (6, 52, "Sunday", True)),
+        (
+            F.struct(*dates.date_parts(_at("2023-12-31 23:00:00"), ["weekday", "iso_week", "day_name", "is_year_end"])),
+            (6, 52, "Sunday", True),
+        ),
         (dates.date_arithmetic(_at("2024-01-31 12:00:00"), months=1, hours=13), datetime(2024, 3, 1, 1)),
         (dates.time_between(_at("2023-03-11 00:00:00"), _at("2023-03-12 03:04:05")), (97_445.0, 1, 3, 4, 5)),
         (F.array(dates.parse_duration(F.lit("01:02:03.9")), dates.parse_duration(F.lit("1:02:03"))), [3_723, None]),
@@ -101,18 +113,30 @@ def test_nested_values(check):
         (nested.array_access(F.array(F.struct(F.lit(4).alias("n"))), "n"), [4]),
         (nested.map_access(pairs, "b"), None),
         (nested.map_access(pairs, "a", F.lit(2)), {"a": 2}),
-        (F.array(nested.json_path(document, "$.user.age", "int"), nested.json_path(document, "$.tags", "size")), [7, 2]),
+        (
+            F.array(nested.json_path(document, "$.user.age", "int"), nested.json_path(document, "$.tags", "size")),
+            [7, 2],
+        ),
         (nested.parse_json_object(F.lit('{"a": "x", "b": 2}'), "a int, b int"), (None, 2)),
         (nested.parse_json_object(F.lit('{"a": 1, "c": {"d": 2}'), "a int, b int"), None),
-        (F.array(*[vectors.is_finite_vector(F.lit([1.0, v]), 2) for v in (2.0, None, math.nan, -math.inf)]), [True, False, False, False]),
+        (
+            F.array(*[vectors.is_finite_vector(F.lit([1.0, v]), 2) for v in (2.0, None, math.nan, -math.inf)]),
+            [True, False, False, False],
+        ),
     )
 
 
 def test_tokens(check):
     check(
         (text.tokenize(F.lit("Ça a_b, É 42!"), "term"), ["ça", "a_b", "42"]),
-        (text.tokenize(F.lit("It is 3.5 m. Really?\nYes "), "sentence", lower=False), ["It is 3.5 m.", "Really?", "Yes"]),
-        (text.remove_stopwords(F.lit(["not", "the", "car", "car", "x"]), text.stop_list(add=["x"], keep=["not"])), ["not", "car", "car"]),
+        (
+            text.tokenize(F.lit("It is 3.5 m. Really?\nYes "), "sentence", lower=False),
+            ["It is 3.5 m.", "Really?", "Yes"],
+        ),
+        (
+            text.remove_stopwords(F.lit(["not", "the", "car", "car", "x"]), text.stop_list(add=["x"], keep=["not"])),
+            ["not", "car", "car"],
+        ),
         (text.ngrams(F.lit(["a"]), 3), []),
         (text.token_counts(F.lit(["b", "a", "b"])), [("a", 1), ("b", 2)]),
         (text.strip_punctuation(F.lit("a/c won't-go"), keep="/", delete="'"), "a/c wont go"),
@@ -124,12 +148,18 @@ def test_tokens(check):
 def test_distributions_agree_with_integration(check):
     lit = F.lit
     check(
-        *[(distributions.t_p_value(lit(t), lit(dof)), brute_force.t_tails(t, dof)) for t, dof in [(0.0, 3), (-2.1, 1), (0.3, 7.5), (4.0, 900)]],
+        *[
+            (distributions.t_p_value(lit(t), lit(dof)), brute_force.t_tails(t, dof))
+            for t, dof in [(0.0, 3), (-2.1, 1), (0.3, 7.5), (4.0, 900)]
+        ],
         (distributions.t_p_value(lit(1.5), lit(1e10)), math.erfc(1.5 / math.sqrt(2))),
         (distributions.t_p_value(lit(None), lit(4)), None),
         (distributions.t_critical(0.95, lit(1)), math.tan(0.475 * math.pi)),
         (distributions.t_critical(0.95, lit(0)), None),
-        *[(distributions.chi_square_p_value(lit(x), lit(k)), brute_force.gamma_tail(x / 2, k / 2)) for x, k in [(0.2, 1), (9.0, 4), (400.0, 380)]],
+        *[
+            (distributions.chi_square_p_value(lit(x), lit(k)), brute_force.gamma_tail(x / 2, k / 2))
+            for x, k in [(0.2, 1), (9.0, 4), (400.0, 380)]
+        ],
         (distributions.chi_square_p_value(lit(0.0), lit(0)), 1.0),
         (distributions.binomial_p_value(lit(330), lit(4_000), lit(0.07)), brute_force.binomial_tail(330, 4_000, 0.07)),
         (distributions.binomial_p_value(lit(5), lit(5), lit(1.0)), 1.0),

@@ -31,13 +31,19 @@ def folder(tmp_path):
 
 def test_delimited_files(spark, folder):
     path = folder(jan="id;v\n1;NA\n2;?\n", feb="id;v\n3;0.5\n")
-    assert_same_rows(files.read_csv(spark, path, "id int, v double", ";", na_values=["NA", "?"]), [(1, None), (2, None), (3, 0.5)])
-    assert_same_rows(files.read_files_tagged(spark, f"{path}/*.txt", sep=";").drop("v"), [(1, "jan"), (2, "jan"), (3, "feb")])
+    assert_same_rows(
+        files.read_csv(spark, path, "id int, v double", ";", na_values=["NA", "?"]), [(1, None), (2, None), (3, 0.5)]
+    )
+    assert_same_rows(
+        files.read_files_tagged(spark, f"{path}/*.txt", sep=";").drop("v"), [(1, "jan"), (2, "jan"), (3, "feb")]
+    )
 
 
 def test_damaged_lines_are_set_aside(spark, folder):
     converters = {"cost": lambda cost: F.translate(cost, "$", "")}
-    good, bad = files.read_csv_dirty(spark, folder(a="id,cost\n1,$5\n2,free\n3,4,5\n4\n"), "id int, cost int", converters)
+    good, bad = files.read_csv_dirty(
+        spark, folder(a="id,cost\n1,$5\n2,free\n3,4,5\n4\n"), "id int, cost int", converters
+    )
     assert_same_rows(good, [(1, 5), (2, None)])
     assert_same_rows(bad, [("3,4,5",), ("4",)])
 
@@ -55,7 +61,9 @@ def test_json_lines_and_documents(spark, tmp_path):
 
 
 def test_quoted_fields(frame):
-    rows = formats.delimited_rows(frame("body string", [('﻿ Full Name ,b,c\r\n"Doe, ""J""",,x\r\n\r\n',)]), quoting=True)
+    rows = formats.delimited_rows(
+        frame("body string", [('﻿ Full Name ,b,c\r\n"Doe, ""J""",,x\r\n\r\n',)]), quoting=True
+    )
     assert_same_rows(rows, [(["full_name", "b", "c"], ['Doe, "J"', "", "x"])])
 
 
@@ -63,14 +71,18 @@ def test_key_value_records_from_files_and_from_rows(spark, folder):
     path = folder(dump="\na: 1\nstray\na: 2: 3\n\n\n\nb: \n")
     expected = [({"a": "2: 3", "unknown": "stray"},), ({"b": ""},)]
     assert_same_rows(formats.read_records(spark, path).select("record"), expected)
-    assert_same_rows(formats.key_value_records(files.read_text(spark, path, whole_file=True)).select("record"), expected)
+    assert_same_rows(
+        formats.key_value_records(files.read_text(spark, path, whole_file=True)).select("record"), expected
+    )
 
 
 def test_fasta_from_files_and_from_rows(spark, folder):
     path = folder(genes=">one first  gene \r\nac gt\r\n\r\nNN\r\n>empty\n>\nTT")
     expected = [("one", "first  gene", "ACGTNN"), ("empty", None, ""), ("", None, "TT")]
     assert_same_rows(formats.read_fasta(spark, path).drop("file_name"), expected)
-    assert_same_rows(formats.fasta_records(files.read_text(spark, path, whole_file=True).select("body")).drop("seq_no"), expected)
+    assert_same_rows(
+        formats.fasta_records(files.read_text(spark, path, whole_file=True).select("body")).drop("seq_no"), expected
+    )
 
 
 def test_archives(spark, tmp_path):
@@ -87,13 +99,17 @@ def test_archives(spark, tmp_path):
 
 
 def test_csv_round_trip_keeps_awkward_text(frame, tmp_path):
-    rows = frame("id int, t string", enumerate([" padded ", 'say "hi", then\nleave', "back\\slash", "a\r\nb", "", None]))
+    rows = frame(
+        "id int, t string", enumerate([" padded ", 'say "hi", then\nleave', "back\\slash", "a\r\nb", "", None])
+    )
     assert_same_rows(sinks.write_csv(rows, str(tmp_path), n_files=1, null="NULL", compression="gzip"), rows)
     assert len(list(tmp_path.glob("*/*.csv.gz"))) == 1
 
 
 def test_compaction_and_partitioning(spark, folder, tmp_path):
-    compact = sinks.compact_to_parquet(spark, folder(a="m,v\n01,1\n", b="m,v\n02,2\n"), f"{tmp_path}/compact", "m string, v int")
+    compact = sinks.compact_to_parquet(
+        spark, folder(a="m,v\n01,1\n", b="m,v\n02,2\n"), f"{tmp_path}/compact", "m string, v int"
+    )
     assert len(list(tmp_path.glob("compact/*/*.parquet"))) == 1
     assert_same_rows(sinks.write_partitioned(compact, f"{tmp_path}/by_month", "m"), [("01", 1), ("02", 2)])
     assert sorted(path.name for path in tmp_path.glob("by_month/*/m=*")) == ["m=01", "m=02"]
@@ -102,12 +118,16 @@ def test_compaction_and_partitioning(spark, folder, tmp_path):
 def test_sql_binds_values_and_sees_published_results(spark, frame, tmp_path):
     names = frame("name string", [("a",), ("b",), ("x') OR ('1' = '1",)])
     query = "SELECT * FROM {names} WHERE array_contains(:wanted, name)"
-    sinks.materialize(sinks.sql(spark, query, {"wanted": ["a", "x') OR ('1' = '1"]}, names=names), "picked", str(tmp_path))
+    sinks.materialize(
+        sinks.sql(spark, query, {"wanted": ["a", "x') OR ('1' = '1"]}, names=names), "picked", str(tmp_path)
+    )
     assert spark.sql("SELECT count(*) FROM picked").first()[0] == 2
 
 
 def test_database_tables_are_replaced_or_appended_to(spark, frame):
-    url, rows = jdbc.in_process_database(spark), frame("id long, t string", [(1, "é " * 40_000), (50, ""), (None, None)])
+    url, rows = (
+        jdbc.in_process_database(spark), frame("id long, t string", [(1, "é " * 40_000), (50, ""), (None, None)])
+    )
     for append in (False, False, True):
         jdbc.write_jdbc(rows, url, "notes", append)
     assert_same_rows(jdbc.read_jdbc(spark, url, "notes", partition_column="id", partitions=3), rows.union(rows))
@@ -133,7 +153,9 @@ def test_a_batch_is_appended_once(spark, tmp_path):
 
 
 def test_pinned_frames_lie_in_the_shared_folder(spark):
-    assert all(runtime.shared_folder(spark).removeprefix("file:") in path for path in runtime.pin(spark.range(3)).inputFiles())
+    assert all(
+        runtime.shared_folder(spark).removeprefix("file:") in path for path in runtime.pin(spark.range(3)).inputFiles()
+    )
 
 
 def test_collecting_more_than_the_bound_fails(spark):
