@@ -104,15 +104,10 @@ def date_round(column: ColumnLike, unit: str | timedelta, mode: str = "floor") -
     """Move a time to the ``floor``, ``ceil`` or ``nearest`` multiple of a span. Exact halves go to the even one."""
     step = span_micros(unit)
     micros = epoch_micros(column)
-    if mode == "floor":
-        return from_epoch(micros - F.pmod(micros, step))
-    if mode == "ceil":
-        return from_epoch(micros + F.pmod(-micros, step))
-    if mode != "nearest":
-        raise ValueError(f"Unknown rounding mode: {mode}")
     past_even = F.pmod(micros, 2 * step)
     steps_on = F.when(2 * past_even <= step, 0).when(2 * past_even < 3 * step, 1).otherwise(2).cast("long")
-    return from_epoch(micros - past_even + steps_on * step)
+    move = {"floor": -F.pmod(micros, step), "ceil": F.pmod(-micros, step), "nearest": steps_on * step - past_even}[mode]
+    return as_column(column).cast("timestamp_ntz") + F.expr("INTERVAL 1 MICROSECOND") * move
 
 
 def date_arithmetic(column: ColumnLike, *, years: int = 0, months: int = 0, **span: float) -> Column:

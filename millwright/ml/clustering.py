@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml import Transformer
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -13,26 +14,28 @@ from millwright.columns import Names
 from millwright.functions.hashing import uniform
 from millwright.functions.nested import array_literal
 from millwright.functions.vectors import rowwise, to_matrix
+from millwright.ml.estimators import ConstantModel
 from millwright.ml.splits import training_layout
 from millwright.operators.similarity.neighbors import sample_vectors, squared_distances
 from millwright.operators.stats.moments import sum_over_batches
 from millwright.runtime import concurrently
 
 
-def kmeans(df: DataFrame, key: Names, vector: str, ks: Sequence[int], seed: int = 0, max_steps: int = 30) -> DataFrame:
+def fit_kmeans(rows: DataFrame, ks: Sequence[int], seed: int = 0, **params) -> list[Transformer]:
+    """A k-means model of ``features`` for each ``k``, with fewer clusters if there are fewer different vectors."""
+    different = rows.select(F.xxhash64("features")).distinct().limit(max(ks)).count()
+
+    def fit(k: int) -> Transformer:
+        return KMeans(k=min(k, different), seed=seed, **params).fit(rows) if different > 1 else ConstantModel(0)
+
+    return concurrently(rows.sparkSession, fit, ks)
+
+
+def kmeans(df: DataFrame, key: Names, vector: str, ks: Sequence[int], seed: int = 0, max_steps: int = 20) -> DataFrame:
     """One row per input row and cluster count ``k``, with its ``cluster`` from 0. The fits run side by side."""
-    count = df.count()
-    if not count:
-        return df.withColumns(dict.fromkeys(["k", "cluster"], F.lit(0)))
-    rows = training_layout(df.withColumn("_features", array_to_vector(vector)), key, count)
-
-    def fit(k: int):
-        return (
-            KMeans(k=k, seed=seed, maxIter=max_steps, featuresCol="_features", predictionCol=f"_cluster_{k}").fit(rows)
-        )
-
-    for model in concurrently(df.sparkSession, fit, ks):
-        rows = model.transform(rows)
+    rows = training_layout(df.withColumn("features", array_to_vector(vector)), key)
+    for k, model in zip(ks, fit_kmeans(rows, ks, seed, maxIter=max_steps)):
+        rows = model.transform(rows).withColumnRenamed("prediction", f"_cluster_{k}")
     each_k = F.stack(F.lit(len(ks)), *[part for k in ks for part in (F.lit(k), F.col(f"_cluster_{k}"))])
     return rows.select(*df.columns, each_k.alias("k", "cluster"))
 

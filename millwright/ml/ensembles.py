@@ -15,7 +15,8 @@ from millwright.columns import ColumnLike, as_column
 from millwright.functions.nested import array_literal
 from millwright.functions.numbers import linear_combination
 from millwright.functions.vectors import to_matrix
-from millwright.ml.estimators import with_features, with_score
+from millwright.ml.estimators import fit_or_constant, with_features, with_score
+from millwright.ml.splits import training_layout
 from millwright.ml.validation import out_of_fold
 from millwright.operators.stats.moments import sum_over_batches
 from millwright.runtime import concurrently
@@ -100,7 +101,7 @@ def vote(probabilities: Sequence[ColumnLike], mode: str = "soft", weights: Seque
 
 
 def stack(
-    train: DataFrame, df: DataFrame, models: Mapping[str, Estimator], blender: Estimator, folds: int
+    train: DataFrame, df: DataFrame, key: str, models: Mapping[str, Estimator], blender: Estimator, folds: int
 ) -> DataFrame:
     """Add each base model's chance of class 1 under its name, and the blender's as ``stacked``.
 
@@ -110,11 +111,10 @@ def stack(
 
     def learn(estimator: Estimator | None) -> Transformer:
         if estimator is not None:
-            return estimator.fit(train)
+            return fit_or_constant(estimator, train)
         held_out = out_of_fold(train, models, folds)
-        return blender.fit(
-            with_features(held_out, [f"{name}.score" for name in models]).select("features", "label").checkpoint()
-        )
+        examples = with_features(held_out, [f"{name}.score" for name in models]).select(key, "features", "label")
+        return fit_or_constant(blender, training_layout(examples, key, train.count()))
 
     blend, *fitted = concurrently(df.sparkSession, learn, [None, *models.values()])
     for name, model in zip(models, fitted):

@@ -1,6 +1,6 @@
 """MLlib estimators with fixed seeds and the parameters that analysts know. They read ``features`` and ``label``."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import (
@@ -23,6 +23,26 @@ from millwright.columns import ColumnLike
 from millwright.functions.vectors import double_array
 
 
+class ConstantModel(Transformer):
+    """Predicts the same value for every row."""
+
+    def __init__(self, value: float):
+        super().__init__()
+        self.value = value
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        return dataset.withColumn("prediction", F.lit(self.value))
+
+
+def fit_or_constant(estimator: Estimator, train: DataFrame, labels: Collection[float] | None = None) -> Transformer:
+    """Fit an estimator or, if the label never varies, which some of MLlib's refuse, predict that label.
+
+    Pass the lowest and highest ``labels`` if they are known, to save a pass.
+    """
+    seen = set(train.agg(F.min("label"), F.max("label")).first() if labels is None else labels) - {None}
+    return estimator.copy().fit(train) if len(seen) > 1 else ConstantModel(float(max(seen, default=0)))
+
+
 def with_features(df: DataFrame, columns: Sequence[ColumnLike], label: str | None = None) -> DataFrame:
     """Add complete numeric columns as the vector ``features``, and a column as ``label``."""
     rows = df.withColumn("features", array_to_vector(double_array(*columns)))

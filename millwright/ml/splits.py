@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from millwright.columns import Names, as_list
 from millwright.functions.hashing import row_hash, uniform
 from millwright.operators.blocks import Blocks, group_size, position
-from millwright.runtime import setting, shared_folder
+from millwright.runtime import shared_folder
+
+MAX_TRAINING_TASKS = 200_000
 
 
 def random_split(key: Names, test_share: float, labelled: Column | None = None, seed: int = 0) -> Column:
@@ -44,13 +46,12 @@ def assign_folds(df: DataFrame, key: Names, folds: int, stratify: Names = (), se
     return train_test_split(df, key, 0.0, stratify, folds, seed).drop("split")
 
 
-def training_layout(df: DataFrame, key: Names, rows: int | None = None) -> DataFrame:
+def training_layout(df: DataFrame, key: Names, rows: int | None = None, rows_per_task: int = 50_000) -> DataFrame:
     """Checkpoint rows in a layout that depends only on their keys and their number.
 
     MLlib draws its random numbers per partition, so this is what makes a seeded fit repeatable. Pass the number of
     ``rows`` if it is known.
     """
-    spark = df.sparkSession
-    shared_folder(spark)
-    partitions = math.ceil((df.count() if rows is None else rows) / setting(spark, "trainingRowsPerTask", 50_000))
+    shared_folder(df.sparkSession)
+    partitions = min(math.ceil((df.count() if rows is None else rows) / rows_per_task), MAX_TRAINING_TASKS)
     return df.repartition(max(partitions, 2), *as_list(key)).sortWithinPartitions(*as_list(key)).checkpoint()

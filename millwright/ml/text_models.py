@@ -4,15 +4,17 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml import PipelineModel
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, CountVectorizerModel, ElementwiseProduct, HashingTF, Normalizer
+from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, HashingTF, Normalizer
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millwright.columns import desc
-from millwright.ml.estimators import linear_svm, with_score
+from millwright.columns import ColumnLike, desc
+from millwright.functions.numbers import snap_to_zero
+from millwright.ml.clustering import fit_kmeans
+from millwright.ml.estimators import fit_or_constant, linear_svm, with_score
 from millwright.ml.splits import training_layout
 from millwright.operators.aggregates import group_aggregate
 from millwright.operators.sorting import top_k, top_k_per_group
@@ -23,18 +25,18 @@ from millwright.runtime import concurrently, pin
 MAX_VOCABULARY = 1 << 18
 
 
+def _leading_terms(train: DataFrame, tokens: ColumnLike, size: int) -> dict[str, int]:
+    """The counts of the commonest tokens. MLlib wants at least one, so an empty corpus gets a blank."""
+    leading = top_k(word_count(train, tokens), [desc("occurrences"), "term"], size).toArrow()
+    return dict(zip(leading["term"].to_pylist(), leading["occurrences"].to_pylist())) or {"": 0}
+
+
 def count_vectorize(
-    train: DataFrame,
-    tokens: str,
-    size: int = MAX_VOCABULARY,
-    min_count: int = 1,
-    binary: bool = False,
-    output: str = "features",
+    train: DataFrame, tokens: str, size: int = MAX_VOCABULARY, binary: bool = False
 ) -> CountVectorizerModel:
-    """A bag of words over the ``size`` commonest training tokens, ties going to the first in code point order."""
-    counts = word_count(train, tokens).where(F.col("occurrences") >= min_count)
-    vocabulary = top_k(counts, [desc("occurrences"), "term"], size).select("term").toArrow()[0].to_pylist()
-    return CountVectorizerModel.from_vocabulary(vocabulary or [""], inputCol=tokens, outputCol=output, binary=binary)
+    """A bag of words in ``features`` over the ``size`` commonest training tokens, ties going by code point order."""
+    vocabulary = list(_leading_terms(train, tokens, size))
+    return CountVectorizerModel.from_vocabulary(vocabulary, inputCol=tokens, outputCol="features", binary=binary)
 
 
 def hash_vectorize(tokens: str, size: int = MAX_VOCABULARY, binary: bool = False) -> HashingTF:
@@ -42,10 +44,11 @@ def hash_vectorize(tokens: str, size: int = MAX_VOCABULARY, binary: bool = False
     return HashingTF(inputCol=tokens, outputCol="features", numFeatures=size, binary=binary)
 
 
-def tfidf_vectorize(train: DataFrame, tokens: str, size: int = MAX_VOCABULARY, min_count: int = 1) -> PipelineModel:
-    """The weights of ``TfIdf`` as the sparse vector ``features``, over a vocabulary of bounded size."""
-    counter = count_vectorize(train, tokens, size, min_count, output="_counts")
-    idf = IDF(inputCol="_counts").fit(counter.transform(train)).idf.toArray() + 1
+def tfidf_vectorize(train: DataFrame, tokens: str, size: int = MAX_VOCABULARY) -> PipelineModel:
+    """The weights of ``TfIdf`` as the sparse vector ``features``, over the ``size`` terms that most texts hold."""
+    holders = _leading_terms(train, F.array_distinct(tokens), size)
+    counter = CountVectorizerModel.from_vocabulary(list(holders), inputCol=tokens, outputCol="_counts")
+    idf = np.log((1 + train.count()) / (1 + np.array(list(holders.values())))) + 1
     weigher = ElementwiseProduct(scalingVec=Vectors.dense(idf), inputCol="_counts", outputCol="_weights")
     return PipelineModel([counter, weigher, Normalizer(inputCol="_weights", outputCol="features")])
 
@@ -98,8 +101,9 @@ def classify_multilabel(
     vectorizer = tfidf_vectorize(train, tokens, vocabulary)
     count = train.count()
     examples = training_layout(vectorizer.transform(train).select(key, "features", *labels), key, count)
-    params = {"regParam": 1 / (c * max(count, 1)), "standardization": False, "maxIter": steps}
-    models = concurrently(df.sparkSession, lambda label: linear_svm(labelCol=label, **params).fit(examples), labels)
+    svm = linear_svm(regParam=1 / (c * max(count, 1)), standardization=False, maxIter=steps)
+    tasks = [examples.withColumn("label", F.col(label)) for label in labels]
+    models = concurrently(df.sparkSession, lambda task: fit_or_constant(svm, task), tasks)
     rows = vectorizer.transform(df)
     for label, model in zip(labels, models):
         rows = with_score(rows, model, f"{label}_margin")
@@ -114,21 +118,18 @@ def cluster_texts(df: DataFrame, key: str, tokens: str, k: int, seed: int = 0) -
     """
     vectors = tfidf_vectorize(df, tokens).transform(df.where(F.size(tokens) > 0)).select(key, "features")
     rows = training_layout(vectors, key, df.count())
-    assigned = rows.withColumn("cluster", F.lit(0))
-    if not rows.isEmpty():
-        assigned = KMeans(k=k, seed=seed, maxIter=50, tol=1e-3, predictionCol="cluster").fit(rows).transform(rows)
-    members = pin(assigned.select(key, "cluster"))
+    (model,) = fit_kmeans(rows, [k], seed, maxIter=50, tol=1e-3)
+    members = pin(model.transform(rows).select(key, F.col("prediction").alias("cluster")))
+
     entries = pin(tfidf(df, key, tokens).select(key, "term", "weight").join(members, key))
-    sums = group_aggregate(entries, ["cluster", "term"], total=F.sum("weight")).join(
-        members.groupBy("cluster").count(), "cluster"
-    )
+    sizes = members.groupBy("cluster").count()
+    sums = group_aggregate(entries, ["cluster", "term"], total=F.sum("weight")).join(sizes, "cluster")
     means = pin(sums.select("cluster", "term", (F.col("total") / F.col("count")).alias("mean_weight")))
+
+    # A squared distance is the mean's squared length, corrected at the text's own terms.
     weight, mean = F.col("weight"), F.col("mean_weight")
-    overlaps = group_aggregate(
-        entries.join(means, ["cluster", "term"]), [key, "cluster"], _own=F.sum(weight * (weight - 2 * mean))
-    )
-    square = F.col("_own") + F.col("_length")
-    distances = overlaps.join(group_aggregate(means, "cluster", _length=F.sum(mean * mean)), "cluster")
-    return (
-        distances.select(key, "cluster", F.when(square > 1e-13, F.sqrt(square)).otherwise(0.0).alias("distance")), means
-    )
+    lengths = group_aggregate(means, "cluster", _length=F.sum(mean * mean))
+    compared = entries.join(means, ["cluster", "term"])
+    corrections = group_aggregate(compared, [key, "cluster"], _own=F.sum(weight * (weight - 2 * mean)))
+    distance = F.sqrt(snap_to_zero(F.abs(F.col("_length") + F.col("_own")), 1e-13)).alias("distance")
+    return corrections.join(lengths, "cluster").select(key, "cluster", distance), means

@@ -37,13 +37,20 @@ def _top_terms(df: DataFrame, topics: np.ndarray, vocabulary: Sequence[str], cou
 
 
 def topics_lda(
-    df: DataFrame, key: str, tokens: str, k: int, terms: int = 20, vocabulary: int = 50_000, seed: int = 0
+    df: DataFrame,
+    key: str,
+    tokens: str,
+    k: int,
+    terms: int = 20,
+    vocabulary: int = 50_000,
+    passes: int = 8,
+    seed: int = 0,
 ) -> DataFrame:
-    """Latent Dirichlet allocation by online variational Bayes. A weight is the term's probability in its topic."""
+    """Latent Dirichlet allocation by variational Bayes. A weight is the term's probability in its topic."""
     counter, topics = count_vectorize(df, tokens, vocabulary), np.zeros((0, 0))
     if count := df.count():
-        corpus = training_layout(counter.transform(df).select(key, "features"), key, count)
-        model = LDA(k=k, seed=seed, maxIter=20, subsamplingRate=max(0.1, min(1.0, 2_000 / count)), learningOffset=2.0)
+        corpus = training_layout(counter.transform(df).select(key, "features"), key, count, rows_per_task=5_000)
+        model = LDA(k=k, seed=seed, maxIter=passes, subsamplingRate=1.0, learningOffset=1.0)
         topics = model.fit(corpus).topicsMatrix().toArray().T
     return _top_terms(df, topics / topics.sum(1, keepdims=True), counter.vocabulary, terms)
 

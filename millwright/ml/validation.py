@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from millwright.columns import Order
 from millwright.functions.numbers import add_up
-from millwright.ml.estimators import with_score
+from millwright.ml.estimators import fit_or_constant, with_score
 from millwright.operators.sets import union_all
 from millwright.operators.stats.moments import Moments, grouped_moments, table_moments
 from millwright.operators.windows import row_number
@@ -21,15 +21,15 @@ from millwright.runtime import concurrently, local_frame
 
 def out_of_fold(df: DataFrame, models: Mapping[str, Estimator], folds: int) -> DataFrame:
     """Add, under each model's name, its ``score`` and ``prediction`` after training on the other ``fold``s only."""
-    fits = list(product(models, range(folds)))
-    fitted = dict(
-        zip(
-            fits,
-            concurrently(
-                df.sparkSession, lambda fit: models[fit[0]].copy().fit(df.where(F.col("fold") != fit[1])), fits
-            ),
-        )
-    )
+    ranges = df.groupBy("fold").agg(F.min("label"), F.max("label")).collect()
+
+    def learn(task: tuple[str, int]) -> Transformer:
+        name, fold = task
+        labels = [label for other, *ends in ranges if other != fold for label in ends]
+        return fit_or_constant(models[name], df.where(F.col("fold") != fold), labels)
+
+    tasks = list(product(models, range(folds)))
+    fitted = dict(zip(tasks, concurrently(df.sparkSession, learn, tasks)))
 
     def held_out(fold: int) -> DataFrame:
         rows = df.where(F.col("fold") == fold)
@@ -43,9 +43,8 @@ def out_of_fold(df: DataFrame, models: Mapping[str, Estimator], folds: int) -> D
 def cross_validate(df: DataFrame, models: Mapping[str, Estimator], folds: int) -> DataFrame:
     """``out_of_fold`` in long form: one row per input row and ``model``, with its ``score`` and ``prediction``."""
     kept = [name for name in df.columns if name != "features"]
-    return (
-        out_of_fold(df, models, folds).unpivot(kept, list(models), "model", "result").select("model", *kept, "result.*")
-    )
+    long = out_of_fold(df, models, folds).unpivot(kept, list(models), "model", "result")
+    return long.select("model", *kept, "result.*")
 
 
 class Search(NamedTuple):
@@ -75,6 +74,8 @@ def tune(
     metric = F.avg((F.col("label") == F.col("prediction")).cast("double")) if metric is None else metric
     candidates = {f"setting_{i}": make(**setting) for i, setting in enumerate(settings)}
     measured = cross_validate(df, candidates, folds).groupBy("model", "fold").agg(metric).collect()
+    if not measured:
+        raise ValueError("There are no rows to tune on.")
     scores = [[score for model, _, score in sorted(measured) if model == name] for name in candidates]
     rows = [(*setting.values(), own, sum(own) / len(own)) for setting, own in zip(settings, scores)]
     best = settings[max(range(len(rows)), key=lambda i: rows[i][-1])]

@@ -1,6 +1,7 @@
 """Running your own Python functions inside Spark tasks. Prefer built-in expressions wherever they can do the work."""
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
+from functools import reduce
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -13,6 +14,11 @@ from millwright.operators.aggregates import group_aggregate
 MAX_GROUP_ROWS = 5_000_000
 
 
+def pipe(df: DataFrame, *steps: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Pass a frame through a list of steps; ``functools.partial`` gives an operator its parameters."""
+    return reduce(lambda frame, step: frame.transform(step), steps, df)
+
+
 def apply_scalar(column: ColumnLike, function: Callable, dtype: str) -> Column:
     """Call a function on each non-null value. Values cross to Python in Arrow batches."""
     return F.udf(lambda value: None if value is None else function(value), dtype, useArrow=True)(column)

@@ -102,7 +102,7 @@ def unique(columns: Names) -> KeyRule:
     return KeyRule(as_list(columns))
 
 
-def references(columns: Names, parent: DataFrame, parent_columns: Names = ()) -> RowRule | KeyRule:
+def refers_to(columns: Names, parent: DataFrame, parent_columns: Names = ()) -> RowRule | KeyRule:
     """The key must occur in the parent table, which cannot hold if the parent lacks its columns."""
     own = as_list(columns)
     theirs = as_list(parent_columns) or own
@@ -134,5 +134,5 @@ def check_keys(df: DataFrame, key: Names, parents: Mapping[str, DataFrame] | Non
     """The usual tests of a warehouse table: its key is filled and unique, and each foreign key is in its parent."""
     rules = {f"{column}_not_null": not_null(column) for column in as_list(key)} | {"key_unique": unique(key)}
     return expect(
-        df, rules | {f"{column}_known": references(column, parent) for column, parent in (parents or {}).items()}
+        df, rules | {f"{column}_known": refers_to(column, parent) for column, parent in (parents or {}).items()}
     )

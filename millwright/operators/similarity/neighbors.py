@@ -37,9 +37,9 @@ def sample_vectors(df: DataFrame, vector: str, count: int, seed: int = 0) -> np.
     return to_matrix(df.select(vector).distinct().orderBy(row_hash(vector, seed=seed)).limit(count).toArrow()[0])
 
 
-def _search_tile(queries: pa.Table, references: pa.Table, k: int) -> pa.Table:
-    """The ``k`` nearest references of each query that are within its radius, and any that tie with them."""
-    q, r, radius = to_matrix(queries["vector"]), to_matrix(references["vector"]), queries["radius"].to_numpy()
+def _search_tile(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
+    """The ``k`` nearest candidates of each query that are within its radius, and any that tie with them."""
+    q, r, radius = to_matrix(queries["vector"]), to_matrix(candidates["vector"]), queries["radius"].to_numpy()
     extent, found = np.square(r - r[0]).sum(1).max(), []
     for rows in np.array_split(np.arange(len(q)), math.ceil(len(q) * len(r) / _DISTANCES_AT_ONCE)):
         rough = squared_distances(q[rows], r)
@@ -48,7 +48,7 @@ def _search_tile(queries: pa.Table, references: pa.Table, k: int) -> pa.Table:
         i, j = np.nonzero(rough <= (limit + _SLACK * limit + 1e-13 * extent)[:, None])
         found.append((rows[i], j, np.sqrt(np.square(q[rows[i]] - r[j]).sum(1))))
     i, j, distance = map(np.concatenate, zip(*found))
-    return pa.table({"id": queries["id"].take(i), "neighbor": references["id"].take(j), "distance": distance})
+    return pa.table({"id": queries["id"].take(i), "neighbor": candidates["id"].take(j), "distance": distance})
 
 
 def _cells_within_reach(pivots: np.ndarray):
@@ -66,11 +66,11 @@ def _cells_within_reach(pivots: np.ndarray):
 
 
 def nearest_neighbors(
-    queries: DataFrame, references: DataFrame, key: str, vector: str, k: int, exclude_self: bool = True
+    queries: DataFrame, candidates: DataFrame, key: str, vector: str, k: int, exclude_self: bool = True
 ) -> DataFrame:
     """Rows of a query's ``key``, a ``neighbor``'s key, their Euclidean ``distance`` and its ``position`` up to ``k``.
 
-    Ties go to the smallest key. With ``exclude_self``, a reference with the query's own key is passed over.
+    Ties go to the smallest key. With ``exclude_self``, a candidate with the query's own key is passed over.
     """
     wanted = k + exclude_self
 
@@ -78,15 +78,15 @@ def nearest_neighbors(
         return df.select(F.col(key).alias("id"), F.col(vector).cast("array<double>").alias("vector"))
 
     # Of many equal vectors only the first few can ever be chosen, so a hot point costs no more than any other.
-    candidates = pin(top_k_per_group(standard(references), "vector", "id", wanted).drop("position"))
-    count, width = candidates.agg(F.count("*"), F.max(F.size("vector"))).first()
-    schema = candidates.select("id", F.col("id").alias("neighbor"), F.lit(None).cast("double").alias("distance")).schema
+    eligible = pin(top_k_per_group(standard(candidates), "vector", "id", wanted).drop("position"))
+    count, width = eligible.agg(F.count("*"), F.max(F.size("vector"))).first()
+    schema = eligible.select("id", F.col("id").alias("neighbor"), F.lit(None).cast("double").alias("distance")).schema
     found = queries.sparkSession.createDataFrame([], schema)
     if count:
         cell_rows = setting(queries.sparkSession, "neighborCellRows", max(512, width * math.isqrt(count) // 4))
-        pivots = sample_vectors(candidates, "vector", min(math.ceil(count / cell_rows), MAX_PIVOTS))
+        pivots = sample_vectors(eligible, "vector", min(math.ceil(count / cell_rows), MAX_PIVOTS))
         home = rowwise(lambda rows: squared_distances(rows, pivots).argmin(1), "vector", "long")
-        placed, asking = pin(candidates.withColumn("cell", home)), pin(standard(queries).withColumn("cell", home))
+        placed, asking = pin(eligible.withColumn("cell", home)), pin(standard(queries).withColumn("cell", home))
 
         def search(visits: DataFrame) -> DataFrame:
             return cogroup_in_tiles(visits, placed, "cell", _TILE_ROWS, lambda q, r: _search_tile(q, r, wanted), schema)

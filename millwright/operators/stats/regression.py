@@ -57,6 +57,8 @@ def ols(
 
 def ols_formula(df: DataFrame, formula: str, level: float = 0.95) -> DataFrame:
     """``ols`` for an R-style formula such as ``y ~ a + b:c``. A text column's first level is its baseline."""
+    if df.isEmpty():
+        return local_frame(df.sparkSession, [], _OLS_SCHEMA)
     design = RFormula(formula=formula, featuresCol="_x", labelCol="_y", handleInvalid="skip")
     encoded = design.setStringIndexerOrderType("alphabetDesc").fit(df).transform(df)
     attributes = encoded.schema["_x"].metadata["ml_attr"]["attrs"].values()

@@ -38,6 +38,7 @@ from millwright.sources.tables import distinct_claims
 SYMPTOM = "symp_class_nm"
 SYMPTOM_CODES = ["fail_part_no", "text_cluster_family"]
 SYMPTOM_MEASURES = ["days_to_fail", "miles_to_fail", "part_cost_usd"]
+MAX_TREE_BINS = 2_048
 
 
 def _with_safety_features(claims: DataFrame) -> DataFrame:
@@ -97,9 +98,8 @@ def ensemble_vote_stack(spark: SparkSession, data_dir: str, folds: int = 3) -> D
         "p_forest": estimators.random_forest(trees=20, depth=5, regression=True, minInstancesPerNode=20),
         "p_logistic": estimators.logistic_regression(maxIter=15, regParam=1e-3),
     }
-    scored = stack(
-        rows.where("split = 'train'"), rows, models, estimators.logistic_regression(maxIter=15, regParam=1e-2), folds
-    )
+    blender = estimators.logistic_regression(maxIter=15, regParam=1e-2)
+    scored = stack(rows.where("split = 'train'"), rows, "clm_sk", models, blender, folds)
     chances = ["p_logistic", "p_forest", "p_boosted"]
     votes = [vote(chances, mode).alias(f"{mode}_vote") for mode in ("hard", "soft")]
     return scored.select("clm_sk", SAFETY_FLAG, "split", *chances, *votes, "stacked")
@@ -113,25 +113,27 @@ def _symptom_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_symptom_classifier(spark: SparkSession, data_dir: str, output: str) -> None:
     """Learn a random forest for the symptom class, and save it with its filling and encoding as ``symptom_model``."""
-    train = training_layout(pin(_symptom_inputs(spark, data_dir).where("split = 'train'")), "clm_sk")
+    claims = pin(_symptom_inputs(spark, data_dir).where("split = 'train'"))
+    count, *levels = claims.agg(F.count("*"), *map(F.count_distinct, SYMPTOM_CODES)).first()
+    if not count:
+        raise ValueError("There are no claims with a symptom class to learn from.")
+    train = training_layout(claims, "clm_sk", count)
+    # A tree can split on whole sets of codes if it has a bin, and a row, for each; otherwise they become indicators.
+    bins = max(levels) + 1
+    one_hot = bins > min(count, MAX_TREE_BINS)
+    preparation = column_pipeline(SYMPTOM_MEASURES, SYMPTOM_CODES, one_hot=one_hot).fit(train)
     classes = StringIndexer(inputCol=SYMPTOM, outputCol="label", stringOrderType="alphabetAsc").fit(train)
-    preparation = column_pipeline(SYMPTOM_MEASURES, SYMPTOM_CODES, one_hot=False).fit(train)
-    examples = classes.transform(preparation.transform(train))
-    levels = max(len(code["vals"]) for code in examples.schema["features"].metadata["ml_attr"]["attrs"]["nominal"])
     forest = estimators.random_forest(
-        trees=12, depth=7, maxBins=max(levels, 32), minInstancesPerNode=10, featureSubsetStrategy="4"
-    )
+        trees=12, depth=6, maxBins=32 if one_hot else max(bins, 32), minInstancesPerNode=10, featureSubsetStrategy="0.8"
+    ).fit(classes.transform(preparation.transform(train)))
     names = IndexToString(inputCol="prediction", outputCol="predicted", labels=classes.labels)
-    JobOutput(spark, output).save_model(
-        "symptom_model", PipelineModel([*preparation.stages, forest.fit(examples), names])
-    )
+    JobOutput(spark, output).save_model("symptom_model", PipelineModel([*preparation.stages, forest, names]))
 
 
 def score_symptoms(spark: SparkSession, data_dir: str, output: str) -> DataFrame:
     """Classify every claim with the model that ``train_symptom_classifier`` saved, without any training."""
-    scored = estimators.batch_score(
-        JobOutput(spark, output).model_path("symptom_model"), _symptom_inputs(spark, data_dir)
-    )
+    saved = JobOutput(spark, output).model_path("symptom_model")
+    scored = estimators.batch_score(saved, _symptom_inputs(spark, data_dir))
     return scored.select("clm_sk", SYMPTOM, "split", "predicted")
 
 

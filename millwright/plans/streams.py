@@ -75,9 +75,9 @@ def stream_reading_windows(
     stored = store_updates(
         windows, ["plant_location", "late", "window_start"], results.table("windows"), results.path("checkpoint")
     )
-    # Every reading is in two windows; those that start at a multiple of six hours hold it once.
-    late = stored.where(F.col("late") & (F.hour("window_start") % 6 == 0))
-    results.publish("late_readings", group_aggregate(late, "plant_location", late_qty=F.sum("arrivals")))
+    windows_per_reading = 2
+    late_qty = (F.sum("arrivals") / windows_per_reading).cast("long")
+    results.publish("late_readings", group_aggregate(stored.where("late"), "plant_location", late_qty=late_qty))
     return stored.where("NOT late AND readings > 0").drop("late", "arrivals")
 
 

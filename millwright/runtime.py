@@ -70,9 +70,12 @@ def task_count(spark: SparkSession) -> int:
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Give every core a share of a scan ahead of costly per-row work. Large inputs already have it and stay put."""
+    """Give every core a share of a small scan ahead of costly per-row work. Large scans are left as they are.
+
+    Spark cuts even a small input into about one split per core, but its rows may all lie in a few of them.
+    """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() <= 2 * cores else scan
 
 
 def setting(spark: SparkSession, name: str, default: int) -> int:

@@ -52,6 +52,7 @@ def test_choosing_and_naming_columns(df):
         ),
         (lambda df: selection.replace_values(df, {0.0: None}, "x"), lambda t: t.assign(x=t.x.mask(t.x == 0))),
         (lambda df: selection.replace_values(df, {"o+": "0"}, regex=True), lambda t: t.replace("o+", "0", regex=True)),
+        (lambda df: custom.pipe(df, cleaning.drop_nulls, cleaning.distinct), lambda t: t.dropna()),
         (lambda df: cleaning.distinct(df, "g"), lambda t: t[["g"]].drop_duplicates()),
         (lambda df: cleaning.dedupe(df, "g", ["ts", "id"], "last"), lambda t: t.drop_duplicates("g", keep="last")),
         (lambda df: cleaning.find_duplicates(df, "g", ["ts", "id"]), lambda t: t.assign(flag=t.duplicated("g"))),
