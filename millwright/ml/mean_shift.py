@@ -1,7 +1,8 @@
 """Exact mean-shift clustering with a flat kernel, for many groups of points in the plane.
 
-Equal points are merged into weights, and paths that meet are followed once. A group that is counted to be small climbs
-within one task. Larger ones climb together in Spark, one step per job, over tiles of bounded size.
+Equal points are merged into weights, and paths that meet are followed once. If a group's points are counted to fit in
+one task, its paths are shared out over several tasks that each climb to the end. Larger groups climb together in Spark,
+one step per job, over tiles of bounded size.
 """
 
 from collections.abc import Callable
@@ -9,10 +10,11 @@ from collections.abc import Callable
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millwright.columns import Names, as_list, desc
+from millwright.functions.nested import bind
 from millwright.functions.numbers import exact_sum
 from millwright.operators.aggregates import group_aggregate
 from millwright.operators.cleaning import dedupe
@@ -23,7 +25,9 @@ from millwright.runtime import pin, setting, task_count
 
 _MAX_STEPS = 1_000
 _SLACK = 1e-9
-_LOOKUPS_AT_ONCE = 1_000_000
+_LOOKUPS_AT_ONCE = 100_000
+_PATHS_PER_TASK = 4_096
+_MAX_TASKS_PER_GROUP = 64
 
 
 def _disc_summer(x: np.ndarray, y: np.ndarray, qty: np.ndarray, radius: float) -> Callable[[np.ndarray], np.ndarray]:
@@ -56,9 +60,9 @@ def _disc_summer(x: np.ndarray, y: np.ndarray, qty: np.ndarray, radius: float) -
     return sum_discs
 
 
-def _climb(x: np.ndarray, y: np.ndarray, qty: np.ndarray, radius: float) -> np.ndarray:
-    """The x, y and support of the modes reached from all the points."""
-    sum_discs, paths, modes = _disc_summer(x, y, qty, radius), np.column_stack([x, y]), []
+def _climb(paths: np.ndarray, sum_discs: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+    """The x, y and support of the modes reached from some starting points."""
+    modes = []
     for step in range(1, _MAX_STEPS + 1):
         sums = sum_discs(paths)
         means = sums[:, 1:] / sums[:, :1]
@@ -70,8 +74,26 @@ def _climb(x: np.ndarray, y: np.ndarray, qty: np.ndarray, radius: float) -> np.n
     return np.unique(np.vstack(modes), axis=0)
 
 
+def _climb_in_tasks(points: DataFrame, keys: list[str], radius: float) -> DataFrame:
+    """The modes of groups of a known, bounded ``_size``. Paths are dealt out by strips, so that near ones can meet."""
+
+    def climb(group: pd.DataFrame) -> pd.DataFrame:
+        sum_discs = _disc_summer(*group[["x", "y", "qty"]].to_numpy(float).T, radius)
+        x, y, support = _climb(group.loc[group["_starts_here"], ["x", "y"]].to_numpy(), sum_discs).T
+        return group[keys].iloc[[0] * len(x)].assign(x=x, y=y, support=support)
+
+    tasks = F.least(F.ceil(F.col("_size") / _PATHS_PER_TASK), F.lit(_MAX_TASKS_PER_GROUP))
+    return (
+        points.withColumn("_task", F.explode(F.sequence(F.lit(0), tasks - 1)))
+        .withColumn("_starts_here", F.pmod(F.floor(2 * F.col("x") / radius), tasks) == F.col("_task"))
+        .repartition(task_count(points.sparkSession), *keys, "_task")
+        .groupBy(*keys, "_task")
+        .applyInPandas(climb, points.select(*keys, "x", "y", F.col("x").alias("support")).schema)
+    )
+
+
 def _climb_in_spark(points: DataFrame, keys: list[str], radius: float, tile_rows: int) -> DataFrame:
-    """``_climb`` for groups of any size. A path meets the points of its own strip of x and the next ones."""
+    """The modes of groups of any size. A path meets the points of its own strip of x and the next ones."""
 
     def partial_sums(paths: pa.Table, tile: pa.Table) -> pa.Table:
         sum_discs = _disc_summer(*[tile[name].to_numpy() for name in ("x", "y", "qty")], radius)
@@ -86,7 +108,7 @@ def _climb_in_spark(points: DataFrame, keys: list[str], radius: float, tile_rows
     for step in range(1, _MAX_STEPS + 1):
         visits = paths.withColumn("strip", F.explode(F.sequence(strip - 1, strip + 1)))
         sums = cogroup_in_tiles(
-            visits, tiles, [*keys, "strip"], (tile_rows // 4 + 1, 8 * tile_rows), partial_sums, schema
+            visits, tiles, [*keys, "strip"], (min(tile_rows, 8 * _PATHS_PER_TASK), tile_rows), partial_sums, schema
         )
         moved = group_aggregate(sums, place, support=F.sum("support"), **means)
         arrived = (
@@ -112,30 +134,27 @@ def _strongest_modes(modes: np.ndarray, radius: float) -> list[list[float]]:
 
 def mean_shift(points: DataFrame, by: Names, radius: float) -> DataFrame:
     """Add the ``cluster`` of each different point ``x``, ``y`` of weight ``qty``: its group's nearest strong mode."""
-    keys, spark = as_list(by), points.sparkSession
-    limit = setting(spark, "meanShiftTaskPoints", 100_000)
-    sized = pin(group_transform(points, keys, _large=F.count("*") > limit))
-    schema = points.select(*keys, F.lit(None).cast("array<array<double>>").alias("_modes")).schema
+    keys, limit = as_list(by), setting(points.sparkSession, "meanShiftTaskPoints", 500_000)
+    sized = pin(group_transform(points, keys, _size=F.count("*")))
+    modes = _climb_in_tasks(sized.where(F.col("_size") <= limit), keys, radius)
+    large = sized.where(F.col("_size") > limit)
+    if not large.isEmpty():
+        modes = modes.unionByName(_climb_in_spark(large, keys, radius, limit))
 
-    def from_points(group: pd.DataFrame) -> pd.DataFrame:
-        modes = _climb(*group[["x", "y", "qty"]].to_numpy(float).T, radius)
-        return group[keys].head(1).assign(_modes=[_strongest_modes(modes, radius)])
+    def choose(found: pd.DataFrame) -> pd.DataFrame:
+        kept = _strongest_modes(found[["x", "y", "support"]].to_numpy(float), radius)
+        return found[keys].head(1).assign(_modes=[kept])
 
-    def from_modes(group: pd.DataFrame) -> pd.DataFrame:
-        return group[keys].head(1).assign(
-            _modes=[_strongest_modes(group[["x", "y", "support"]].to_numpy(float), radius)]
-        )
+    schema = points.select(*keys, F.lit(None).cast("array<array<double>>").alias("_modes")).schema
+    centres = pin(modes.groupBy(*keys).applyInPandas(choose, schema))
+    gaps = F.transform("_modes", lambda mode: F.hypot(mode[0] - F.col("x"), mode[1] - F.col("y")))
+    nearest = bind(gaps, lambda each: F.array_position(each, F.array_min(each)) - 1)
+    return sized.join(centres, keys).select(*points.columns, nearest.alias("cluster"))
 
-    small, large = sized.where("NOT _large"), sized.where("_large")
-    centres = small.repartition(task_count(spark), *keys).groupBy(*keys).applyInPandas(from_points, schema)
-    if not large.isEmpty():
-        centres = centres.unionByName(
-            _climb_in_spark(large, keys, radius, limit).groupBy(*keys).applyInPandas(from_modes, schema)
-        )
-    gaps = F.transform(
-        "_modes", lambda mode, i: F.struct(F.hypot(mode[0] - F.col("x"), mode[1] - F.col("y")), i.alias("cluster"))
-    )
-    return sized.join(pin(centres), keys).select(*points.columns, F.array_min(gaps)["cluster"].alias("cluster"))
+
+def _weighted_variance(axis: str) -> Column:
+    mean, mean_square = (F.sum(F.col("qty") * F.pow(axis, power)) / F.sum("qty") for power in (1, 2))
+    return F.when(F.min(axis) < F.max(axis), mean_square - mean * mean).otherwise(0.0)
 
 
 def group_compactness(
@@ -146,17 +165,14 @@ def group_compactness(
     If its largest mean-shift cluster has that many rows and ``min_share`` of the group's, the compactness is ``radius``
     over the cluster's larger standard deviation, or null if its points are all equal. Otherwise it is 0.
     """
-    keys, qty = as_list(by), F.col("qty")
+    keys = as_list(by)
     rows = df.select(*keys, F.col(x).cast("double").alias("x"), F.col(y).cast("double").alias("y"))
-    points = group_transform(pin(group_aggregate(rows, rows.columns, qty=F.count("*"))), keys, row_qty=F.sum(qty))
-    clustered = mean_shift(points.where(F.col("row_qty") >= min_rows), keys, radius)
-
-    def variance(axis: str):
-        mean, mean_square = (F.sum(qty * F.pow(axis, power)) / F.sum(qty) for power in (1, 2))
-        return F.when(F.min(axis) < F.max(axis), mean_square - mean * mean).otherwise(0.0)
-
+    points = group_transform(pin(group_aggregate(rows, rows.columns, qty=F.count("*"))), keys, row_qty=F.sum("qty"))
     clusters = group_aggregate(
-        clustered, [*keys, "row_qty", "cluster"], size=F.sum(qty), variance=F.greatest(variance("x"), variance("y"))
+        mean_shift(points.where(F.col("row_qty") >= min_rows), keys, radius),
+        [*keys, "row_qty", "cluster"],
+        size=F.sum("qty"),
+        variance=F.greatest(_weighted_variance("x"), _weighted_variance("y")),
     )
     dominant = (F.col("size") >= min_rows) & (F.col("size") / F.col("row_qty") >= min_share)
     compactness = F.when(dominant, F.try_divide(F.lit(radius), F.sqrt("variance"))).otherwise(0.0)

@@ -129,6 +129,13 @@ def test_mean_shift_is_the_same_in_one_task_and_in_many(frame, settings, task_po
     assert_same_rows(clustered.select("x", "y", "cluster"), zip(*points.T, mean_shift_labels(points, 5)))
 
 
+def test_mean_shift_of_a_group_whose_paths_are_shared_out(frame):
+    kinds = np.arange(9_000) % 3
+    x, y = (np.random.default_rng(8).uniform(0, 4, (len(kinds), 2)) + 20 * kinds[:, None]).T
+    points = frame("g int, x double, y double, qty long", [(1, *point) for point in zip(x.round(), y, 3 - kinds)])
+    assert_same_rows(mean_shift(points, "g", 5.0).select("y", "cluster"), zip(y, kinds))
+
+
 def test_compactness_of_tight_identical_scattered_and_small_groups(frame):
     xs = {"tight": [0, 1] * 15 + [50], "identical": [3] * 25, "scattered": [0, 50] * 30, "small": [0] * 24}
     rows = frame("g string, x int, y int", [(name, x, 0) for name, values in xs.items() for x in values])
