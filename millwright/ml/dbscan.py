@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from millwright.functions.conditional import case_when
 from millwright.functions.nested import array_literal
 from millwright.functions.numbers import add_up
-from millwright.operators.aggregates import group_aggregate
+from millwright.operators.aggregates import group_aggregate, group_having
+from millwright.operators.lookup import attach
+from millwright.operators.sets import union_all
 from millwright.operators.similarity.graphs import connected_components
 from millwright.operators.windows import group_transform
 from millwright.runtime import pin
@@ -50,6 +52,11 @@ def _as_second(df: DataFrame) -> DataFrame:
     return df.toDF(*[f"{name}_b" for name in df.columns])
 
 
+def _lead(points: str, others: str, axis: str) -> Column:
+    """How far all of some points lie beyond all of some others along an axis."""
+    return F.array_min(F.col(points)[axis]) - F.array_max(F.col(others)[axis])
+
+
 def _links_between_full_cells(spots: DataFrame, grid: _Grid) -> DataFrame:
     """The pairs of full cells that hold two neighbouring points.
 
@@ -58,10 +65,7 @@ def _links_between_full_cells(spots: DataFrame, grid: _Grid) -> DataFrame:
     """
     outermost = F.array(*[pick(F.struct(*grid.axes), axis) for axis in grid.axes for pick in (F.min_by, F.max_by)])
     cells = pin(group_aggregate(spots, [*grid.cell, "label"], rim=outermost))
-    low, high = (lambda rim, axis: F.array_min(F.col(rim)[axis])), (lambda rim, axis: F.array_max(F.col(rim)[axis]))
-    box_gaps = [
-        F.greatest(low("rim", a) - high("rim_b", a), low("rim_b", a) - high("rim", a), F.lit(0.0)) for a in grid.axes
-    ]
+    box_gaps = [F.greatest(_lead("rim", "rim_b", axis), _lead("rim_b", "rim", axis), F.lit(0.0)) for axis in grid.axes]
     touching = F.exists("rim", lambda p: F.exists("rim_b", lambda q: grid.within_eps(p[a] - q[a] for a in grid.axes)))
     near = grid.around(cells, cells, one_way=True).where(grid.within_eps(box_gaps))
     pairs = pin(near.withColumn("touching", touching).drop("rim", "rim_b"))
@@ -97,25 +101,24 @@ def dbscan(df: DataFrame, key: str, coordinates: Sequence[str], eps: float, min_
     spots = spots.withColumns({cell: F.floor(F.col(axis) / grid.side) for cell, axis in zip(grid.cell, grid.axes)})
     spots = pin(group_transform(spots, grid.cell, full=F.sum("qty") >= min_points))
     sparse = spots.where("NOT full")
-    counted = group_aggregate(
-        grid.around(sparse, spots).where(grid.are_neighbors()), spots.columns, around=F.sum("qty_b")
-    )
-    core = pin(spots.where("full").unionByName(counted.where(F.col("around") >= min_points).drop("around")))
+    surroundings = grid.around(sparse, spots).where(grid.are_neighbors())
+    sparse_core = group_having(surroundings, spots.columns, F.col("around") >= min_points, around=F.sum("qty_b"))
+    core = pin(spots.where("full").unionByName(sparse_core.drop("around")))
     core = pin(group_transform(core, grid.cell, label=F.min("first")))
 
+    # A cell is labelled by its smallest core key, and cells are linked where core points of both are neighbours.
     own_cells = core.select(*grid.axes, "label")
     touched = pin(grid.around(sparse, core).where(grid.are_neighbors()).select(*grid.axes, "label_b").distinct())
-    links = touched.join(own_cells, grid.axes).select("label", "label_b").unionByName(
-        _links_between_full_cells(core.where("full"), grid)
-    )
-    clusters = connected_components(links).toDF("label", "component")
+    sparse_links = touched.join(own_cells, grid.axes).select("label", "label_b")
+    full_links = _links_between_full_cells(core.where("full"), grid)
+    clusters = connected_components(sparse_links.unionByName(full_links)).toDF("label", "component")
 
-    claims = own_cells.withColumn("is_core", F.lit(True)).union(touched.withColumn("is_core", F.lit(False)))
+    contacts = union_all({True: own_cells, False: touched.toDF(*own_cells.columns)}, "is_core")
     verdicts = group_aggregate(
-        claims.join(clusters, "label", "left"),
+        contacts.join(clusters, "label", "left"),
         grid.axes,
         is_core=F.max("is_core"),
         cluster_id=F.min(F.coalesce("component", "label")),
     )
     kind = F.when(F.col("is_core"), "core").when(~F.col("is_core"), "border").otherwise("noise")
-    return points.join(verdicts, grid.axes, "left").select(key, kind.alias("kind"), "cluster_id")
+    return attach(points, verdicts, grid.axes).select(key, kind.alias("kind"), "cluster_id")

@@ -1,18 +1,31 @@
-"""A low-rank model of ratings."""
+"""A low-rank model of ratings, by alternating least squares.
 
-import math
+MLlib's ALS gathers all ratings of an item in one block, which a very popular item overwhelms. Here each half-step is a
+join and an aggregate of normal equations, which combines on the map side, so no user or item is ever in one task.
+"""
 
-from pyspark.ml.recommendation import ALS
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millwright.functions.vectors import dot
-from millwright.ml.splits import training_layout
-from millwright.operators.aggregates import group_aggregate
-from millwright.operators.windows import row_number
+from millwright.functions.hashing import uniform
+from millwright.functions.vectors import dot, rowwise
 from millwright.runtime import pin
 
-_RATINGS_PER_BLOCK = 250_000
+
+def _refit(ratings: DataFrame, side: str, others: DataFrame, rank: int, penalty: float) -> DataFrame:
+    """The ``offset`` and ``factors`` of each user, or each item, given those of the other side."""
+    inputs, upper = ["1", *[f"factors[{i}]" for i in range(rank)], "(rest - offset)"], np.triu_indices(rank + 2)
+    sums = F.expr("array(" + ", ".join(f"sum({inputs[i]} * {inputs[j]})" for i, j in zip(*upper)) + ")")
+
+    def solve(rows: np.ndarray) -> np.ndarray:
+        products = np.zeros((len(rows), rank + 2, rank + 2))
+        products[:, *upper] = products[:, *upper[::-1]] = rows
+        return np.linalg.solve(products[:, :-1, :-1] + penalty * np.eye(rank + 1), products[:, :-1, -1:])[:, :, 0]
+
+    equations = ratings.join(others, others.columns[0]).groupBy(side).agg(sums.alias("sums"))
+    solved = equations.withColumn("fit", rowwise(solve, "sums", "array<double>"))
+    return pin(solved.select(side, F.col("fit")[0].alias("offset"), F.slice("fit", 2, rank).alias("factors")))
 
 
 def recommend_factors(
@@ -22,39 +35,25 @@ def recommend_factors(
     item: str,
     rating: str,
     rank: int = 5,
-    regularization: float = 0.3,
-    damping: float = 5.0,
-    steps: int = 8,
+    penalty: float = 2.0,
+    steps: int = 4,
     seed: int = 0,
 ) -> DataFrame:
-    """Add the ``predicted`` rating: the training mean, plus damped item and user offsets, plus ``rank`` latent factors.
+    """Add the ``predicted`` rating: the training mean, a user's and an item's offset, and ``rank`` latent factors.
 
-    The factors are fitted by MLlib's ALS to what the offsets leave over. Ids may be of any type. A user or item without
-    a training rating gets the mean.
+    The fit minimizes the squared errors plus ``penalty`` times the squares of all offsets and factors. A user or item
+    without a training rating gets the mean.
     """
-    count, mean = train.agg(F.count("*"), F.avg(rating)).first()
-    if not count:
-        return df.withColumn("predicted", F.lit(None).cast("double"))
-    rest, sides = train.select(user, item, (F.col(rating) - mean).alias("rest")), {}
-    for side in (item, user):
-        offsets = pin(group_aggregate(rest, side, **{f"_{side}_offset": F.sum("rest") / (F.count("*") + damping)}))
-        sides[side] = pin(row_number(offsets, (), side, f"_{side}_no"))
-        rest = rest.join(sides[side], side).withColumn("rest", F.col("rest") - F.col(f"_{side}_offset"))
-    numbers, blocks = [f"_{user}_no", f"_{item}_no"], max(math.ceil(count / _RATINGS_PER_BLOCK), 2)
-    trainer = ALS(
-        rank=rank,
-        regParam=regularization,
-        maxIter=steps,
-        seed=seed,
-        userCol=numbers[0],
-        itemCol=numbers[1],
-        ratingCol="rest",
+    mean = F.lit(train.agg(F.avg(rating)).first()[0]).cast("double")
+    ratings = train.select(user, item, (F.col(rating) - mean).alias("rest"))
+    noise = F.array(*[uniform(item, F.lit(i), seed=seed) - 0.5 for i in range(rank)])
+    items = pin(ratings.select(item).distinct().withColumns({"offset": F.lit(0.0), "factors": noise}))
+    for _ in range(max(steps, 1)):
+        users = _refit(ratings, user, items, rank, penalty)
+        items = _refit(ratings, item, users, rank, penalty)
+    learned = F.col("_user_offset") + F.col("_item_offset") + dot("_user_factors", "_item_factors")
+    return (
+        df.join(users.toDF(user, "_user_offset", "_user_factors"), user, "left")
+        .join(items.toDF(item, "_item_offset", "_item_factors"), item, "left")
+        .select(*df.columns, (mean + F.zeroifnull(learned)).alias("predicted"))
     )
-    model = trainer.setNumBlocks(blocks).fit(training_layout(rest.select(*numbers, "rest"), numbers, count))
-    scored = df
-    for side, factors in ((user, model.userFactors), (item, model.itemFactors)):
-        scored = scored.join(
-            sides[side].join(factors.toDF(f"_{side}_no", f"_{side}_factors"), f"_{side}_no"), side, "left"
-        )
-    learned = F.col(f"_{user}_offset") + F.col(f"_{item}_offset") + dot(f"_{user}_factors", f"_{item}_factors")
-    return scored.select(*df.columns, (mean + F.zeroifnull(learned)).alias("predicted"))

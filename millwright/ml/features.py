@@ -45,8 +45,9 @@ class Scaler:
     @classmethod
     def fit(cls, df: DataFrame, columns: Sequence[str], fill_median: bool = False) -> "Scaler":
         """Learn exact statistics. With ``fill_median``, nulls take the median first, here and when transforming."""
-        long = df.select(*[F.col(name).cast("double") for name in columns]).unpivot(
-            [], list(columns), "column_name", "value"
+        long = (
+            df.select(*[F.col(name).cast("double") for name in columns])
+            .unpivot([], list(columns), "column_name", "value")
         )
         if fill_median:
             long = attach(long, pin(quantile_columns(long, "value", "column_name", fill=0.5)), "column_name")

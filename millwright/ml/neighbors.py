@@ -17,8 +17,9 @@ def knn_predict(
     ``regression``. A row is never its own neighbour, and rows without a label are nobody's.
     """
     labelled = train.where(present(label))
-    found = nearest_neighbors(queries, labelled, key, vector, k).join(
-        labelled.select(key, label).toDF("neighbor", "label"), "neighbor"
+    found = (
+        nearest_neighbors(queries, labelled, key, vector, k)
+        .join(labelled.select(key, label).toDF("neighbor", "label"), "neighbor")
     )
     nearest = found.groupBy(key).agg(
         F.sort_array(F.collect_list(F.struct("position", "neighbor", "distance", "label"))).alias("nearest")

@@ -44,8 +44,9 @@ def select_univariate(df: DataFrame, features: Sequence[str], label: str, k: int
         dof_between=groups - 1,
         dof_within=F.sum(n - 1),
     )
-    every = local_frame(df.sparkSession, [(name,) for name in features], "feature string").join(
-        scores, "feature", "left"
+    every = (
+        local_frame(df.sparkSession, [(name,) for name in features], "feature string")
+        .join(scores, "feature", "left")
     )
     ranked = top_k_per_group(every, (), [desc(score), "feature"], len(features))
     f_p = f_p_value("f_stat", "dof_between", "dof_within").alias("f_p")

@@ -128,8 +128,9 @@ def word2vec(
         inputCol=tokens, vectorSize=size, windowSize=window, minCount=threshold, numPartitions=tasks, seed=seed
     )
     vectors = trainer.fit(training_layout(df.select(key, tokens), key)).getVectors()
-    return vectors.withColumn("vector", vector_to_array("vector")).select(
-        "word", normalize_rows("vector").alias("vector")
+    return (
+        vectors.withColumn("vector", vector_to_array("vector"))
+        .select("word", normalize_rows("vector").alias("vector"))
     )
 
 
@@ -140,7 +141,8 @@ def analogies(vectors: DataFrame, questions: Sequence[tuple[str, str, str]], k:
         asked = asked.join(vectors.toDF(role, f"vector_{role}"), role)
     target = F.zip_with(F.zip_with("vector_b", "vector_a", lambda b, a: b - a), "vector_c", lambda step, c: step + c)
     answers = join_cross(vectors, asked.select("a", "b", "c", normalize_rows(target).alias("target")))
-    scored = answers.where("word NOT IN (a, b, c)").select(
-        "a", "b", "c", "word", dot("vector", "target").alias("similarity")
+    scored = (
+        answers.where("word NOT IN (a, b, c)")
+        .select("a", "b", "c", "word", dot("vector", "target").alias("similarity"))
     )
     return top_k_per_group(scored, ["a", "b", "c"], [desc("similarity"), "word"], k)

@@ -153,5 +153,6 @@ def collapse_rare(
     counts = (df if counted_on is None else counted_on).groupBy(column).agg(F.count("*").alias("_seen"))
     marked = attach(df, pin(counts.where(F.col("_seen") >= min_count)), column)
     return (
-        marked.withColumn(column, F.when(value.isNotNull() & F.isnull("_seen"), other).otherwise(value)).drop("_seen")
+        marked.withColumn(column, F.when(value.isNotNull() & F.isnull("_seen"), other).otherwise(value))
+        .drop("_seen")
     )

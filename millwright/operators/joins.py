@@ -43,14 +43,19 @@ join_right = partial(join, how="right")
 join_full = partial(join, how="full")
 
 
+def _filter_by_keys(left: DataFrame, right: DataFrame, on: Names, how: str) -> DataFrame:
+    keys = as_list(on)
+    return attach(left, right.select(*keys).where(present(*keys)).distinct(), keys, how)
+
+
 def join_semi(left: DataFrame, right: DataFrame, on: Names) -> DataFrame:
     """The left rows whose key occurs on the right. Repeats on the right are removed before they are shuffled."""
-    return left.join(right.select(*as_list(on)).distinct(), as_list(on), "left_semi")
+    return _filter_by_keys(left, right, on, "left_semi")
 
 
 def join_anti(left: DataFrame, right: DataFrame, on: Names) -> DataFrame:
     """The left rows whose key does not occur on the right."""
-    return left.join(right.select(*as_list(on)).distinct(), as_list(on), "left_anti")
+    return _filter_by_keys(left, right, on, "left_anti")
 
 
 def join_cross(df: DataFrame, *domains: DataFrame) -> DataFrame:
@@ -61,8 +66,9 @@ def join_cross(df: DataFrame, *domains: DataFrame) -> DataFrame:
     for domain in domains:
         members = F.collect_list(F.struct(*map(quoted, domain.columns)))
         too_many = F.raise_error(f"A domain has more than {MAX_DOMAIN_ROWS} rows.")
-        checked = domain.limit(MAX_DOMAIN_ROWS + 1).agg(
-            F.when(F.count("*") > MAX_DOMAIN_ROWS, too_many).otherwise(members)
+        checked = (
+            domain.limit(MAX_DOMAIN_ROWS + 1)
+            .agg(F.when(F.count("*") > MAX_DOMAIN_ROWS, too_many).otherwise(members))
         )
         df = df.withColumn("_domain", checked.scalar()).select("*", F.inline("_domain")).drop("_domain")
     return df

@@ -48,8 +48,9 @@ def adjusted_ranks(df: DataFrame, time: str, failed: str, by: Names, tie_break:
     The rule ``a = (r * previous + n + 1) / (r + 1)`` looks sequential, but it only multiplies ``n + 1 - a`` by
     ``r / (r + 1)`` at each failure. A running sum of logarithms therefore gives all ranks in parallel.
     """
-    counted = Blocks.of(df, by, [time, desc(failed), *sort_keys(tie_break)]).add(
-        rev_rank=Running("sum", F.lit(1), Reach.ONWARD), units=group_size()
+    counted = (
+        Blocks.of(df, by, [time, desc(failed), *sort_keys(tie_break)])
+        .add(rev_rank=Running("sum", F.lit(1), Reach.ONWARD), units=group_size())
     )
     rows = counted.add(_shrink=Running("sum", F.when(F.col(failed), F.log1p(1 / F.col("rev_rank"))))).frame()
     adjusted = F.when(F.col(failed), -(F.col("units") + 1) * F.expm1(-F.col("_shrink")))

@@ -51,6 +51,12 @@ def _label_small_graph(edges: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"node": nodes, "component": nodes[root]})
 
 
+def _simplified(edges: DataFrame) -> DataFrame:
+    """Each edge once, from its smaller end ``a`` to its greater end ``b``, without loops."""
+    ordered = edges.toDF("a", "b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    return pin(ordered.where("a <> b").distinct())
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Every ``node`` that a two-column table of edges links to another, with the smallest node of its ``component``.
 
@@ -58,21 +64,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     neighbours hashes lowest, which removes a steady share of the nodes per step, whatever the graph's diameter. Once
     the remaining edges are counted to be few, one task finishes them.
     """
-
-    def simplified(pairs: DataFrame) -> DataFrame:
-        ordered = pairs.toDF("a", "b").where("a <> b").select(
-            F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
-        )
-        return pin(ordered.distinct())
-
-    graph, merges = simplified(edges), []
+    graph, merges = _simplified(edges), []
     for step in count():
         if graph.count() <= setting(edges.sparkSession, "smallGraphEdges", 200_000):
             break
         linked = graph.select(F.explode(F.array("a", "b")).alias("node"), "a", "b")
         lowest = F.least(*[F.struct(row_hash(end, seed=step).alias("lot"), F.col(end).alias("node")) for end in "ab"])
         merges.append(pin(group_aggregate(linked, "node", into=F.min(lowest)["node"])))
-        graph = simplified(
+        graph = _simplified(
             graph.join(merges[-1].toDF("a", "new_a"), "a")
             .join(merges[-1].toDF("b", "new_b"), "b")
             .select("new_a", "new_b")
@@ -83,6 +82,5 @@ def connected_components(edges: DataFrame) -> DataFrame:
         labels = pin(resolved.select("node", F.coalesce("component", "into").alias("component")))
     if not merges:
         return labels
-    return group_transform(labels, "component", smallest=F.min("node")).select(
-        "node", F.col("smallest").alias("component")
-    )
+    named = group_transform(labels, "component", smallest=F.min("node"))
+    return named.select("node", F.col("smallest").alias("component"))

@@ -121,6 +121,18 @@ def _solve_all_columns(entries: DataFrame, basis: DataFrame, width: int, k: int,
     return both, values, directions
 
 
+def _loadings(basis: DataFrame, values: np.ndarray, directions: np.ndarray) -> DataFrame:
+    """The singular vectors in long form, each signed so that its largest loading is positive."""
+    vectors = rowwise(lambda q: q @ directions, "q", "array<double>")
+    entries = pin(basis.select("column", F.posexplode(vectors).alias("at", "loading")))
+    return group_transform(entries, "at", flip=F.max("loading") < -F.min("loading")).select(
+        (F.col("at") + 1).alias("component"),
+        "column",
+        array_literal(values, "double")[F.col("at")].alias("singular_value"),
+        F.when(F.col("flip"), -F.col("loading")).otherwise(F.col("loading")).alias("loading"),
+    )
+
+
 def truncated_svd(matrix: DataFrame, k: int, tolerance: float = 1e-3, seed: int = 0) -> DataFrame:
     """The ``k`` leading right singular vectors of a sparse matrix, or fewer if its rank is lower.
 
@@ -142,18 +154,7 @@ def truncated_svd(matrix: DataFrame, k: int, tolerance: float = 1e-3, seed: int
     basis = local_frame(spark, zip((row.column for row in heaviest), start.tolist()), f"{column}, q array<double>")
     if len(heaviest) > limit:
         width = 2 * k + 10
-        noise = F.transform(
-            F.sequence(F.lit(1), F.lit(width)), lambda i: 1e-4 * (uniform("column", i, seed=seed) - 0.5)
-        )
-        extended = F.transform(noise, lambda small, i: F.coalesce(F.get("q", i), small)).alias("q")
-        basis = pin(masses.join(basis, "column", "left").select("column", extended))
+        extended = [F.coalesce(F.get("q", i), 1e-4 * (uniform("column", seed=seed + i) - 0.5)) for i in range(width)]
+        basis = pin(masses.join(basis, "column", "left").select("column", F.array(*extended).alias("q")))
         basis, values, directions = _solve_all_columns(entries, basis, width, k, tolerance)
-    loadings = basis.select(
-        "column", F.posexplode(rowwise(lambda q: q @ directions, "q", "array<double>")).alias("at", "loading")
-    )
-    return loadings.select(
-        (F.col("at") + 1).alias("component"),
-        F.col("column").alias(matrix.columns[1]),
-        array_literal(values, "double")[F.col("at")].alias("singular_value"),
-        "loading",
-    )
+    return _loadings(basis, values, directions).withColumnRenamed("column", matrix.columns[1])

@@ -35,11 +35,12 @@ def _candidates(memberships: DataFrame, k: int) -> DataFrame:
         if holders.isEmpty():
             break
         leaders = top_k_per_group(holders, "groups", ["size", "member"], k + 1).select("groups", holder.alias("b"))
-        pairs.append(holders.join(leaders, "groups").select(holder.alias("a"), "b"))
-        further = holders.join(memberships.select("member", "group"), "member").where(
-            F.col("group") > F.array_max("groups")
+        pairs.append(holders.join(pin(leaders), "groups").select(holder.alias("a"), "b"))
+        holders = (
+            holders.join(memberships.select("member", "group"), "member")
+            .where(F.col("group") > F.array_max("groups"))
+            .select(F.array_append("groups", F.col("group")).alias("groups"), "member", "size")
         )
-        holders = further.select(F.array_append("groups", F.col("group")).alias("groups"), "member", "size")
     direct = co_occurring(union_all([*settled, holders]), "groups", "member")
     pairs.append(direct.select(F.stack(F.lit(2), "a", "b", "b", "a").alias("a", "b")))
     return union_all(pairs).where("a.member <> b.member")
@@ -69,8 +70,6 @@ def similar_members(df: DataFrame, member: str, group: str, k: int, group_count:
         .agg(F.count("*").alias("shared"))
     )
     a, b = F.col("size").cast("double"), F.col("other_size").cast("double")
-    scored = shared.withColumn(
-        "phi", F.round((total * F.col("shared") - a * b) / F.sqrt(a * (total - a) * b * (total - b)), DECIMALS)
-    )
-    best = top_k_per_group(scored, "member", [desc("phi"), "other_id"], k)
+    phi = F.round((total * F.col("shared") - a * b) / F.sqrt(a * (total - a) * b * (total - b)), DECIMALS)
+    best = top_k_per_group(shared.withColumn("phi", phi), "member", [desc("phi"), "other_id"], k)
     return best.select(F.col("member").alias(member), "position", "other_id", "shared", "phi")

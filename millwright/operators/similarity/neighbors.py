@@ -110,6 +110,7 @@ def vector_similarity(df: DataFrame, key: str, vector: str, k: int, metric: str
     if metric == "cosine":
         unit = bind(F.sqrt(dot(vector, vector)), lambda length: F.transform(vector, lambda x: F.try_divide(x, length)))
         rows = rows.where(dot(vector, vector) > 0).withColumn(vector, unit)
-    return nearest_neighbors(rows, rows, key, vector, k).select(
-        key, "position", "neighbor", similarity.alias("similarity")
+    return (
+        nearest_neighbors(rows, rows, key, vector, k)
+        .select(key, "position", "neighbor", similarity.alias("similarity"))
     )

@@ -52,18 +52,12 @@ def item_similarity(
 
 def cosine_neighbors(ratings: DataFrame, subject: str, over: str, rating: str, k: int) -> DataFrame:
     """Each subject's ``k`` most similar ``other_id``s, by the positive cosine ``similarity`` of their ratings."""
-    lengths = group_aggregate(ratings, subject, length=F.sqrt(F.sum(F.col(rating) * F.col(rating))))
+    scaled = group_transform(ratings, subject, _length=F.sqrt(F.sum(F.col(rating) * F.col(rating))))
+    unit_vectors = pin(scaled.select(over, subject, F.try_divide(rating, "_length").alias("value")))
     pairs = (
-        co_occurring(ratings.select(over, subject, rating), over, subject)
+        co_occurring(unit_vectors, over, subject)
         .groupBy(F.col("a")[subject].alias("_a"), F.col("b")[subject].alias("_b"))
-        .agg(F.sum(F.col("a")[rating] * F.col("b")[rating]).alias("product"))
-        .join(lengths.toDF("_a", "length_a"), "_a")
-        .join(lengths.toDF("_b", "length_b"), "_b")
-        .select(
-            "_a",
-            "_b",
-            F.round(F.try_divide("product", F.col("length_a") * F.col("length_b")), DECIMALS).alias("similarity"),
-        )
+        .agg(F.round(F.sum(F.col("a.value") * F.col("b.value")), DECIMALS).alias("similarity"))
     )
     neighbors = _both_directions(pairs.where("similarity > 0"), subject)
     return top_k_per_group(neighbors, subject, [desc("similarity"), "other_id"], k).drop("position")
@@ -78,14 +72,12 @@ def recommend_neighbors(
     among their neighbours.
     """
     given = ratings.select(user, item, rating)
+    subject, over = {"item": (item, user), "user": (user, item)}[mode]
+    similar = pin(cosine_neighbors(given, subject, over, rating, neighbors))
     if mode == "item":
-        votes = (
-            given.join(cosine_neighbors(given, item, user, rating, neighbors), item).withColumn(item, F.col("other_id"))
-        )
+        votes = given.join(similar, item).withColumn(item, F.col("other_id"))
     else:
-        votes = cosine_neighbors(given, user, item, rating, neighbors).join(
-            given.withColumnRenamed(user, "other_id"), "other_id"
-        )
+        votes = given.withColumnRenamed(user, "other_id").join(similar, "other_id")
     weighted_mean = F.sum(F.col("similarity") * F.col(rating)) / F.sum("similarity")
     predictions = group_aggregate(votes, [user, item], predicted=F.round(weighted_mean, DECIMALS))
     return top_k_per_group(predictions.join(given, [user, item], "left_anti"), user, [desc("predicted"), item], k)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from millwright.columns import desc
 from millwright.functions.vectors import from_matrix, sparse_entries
+from millwright.operators.aggregates import group_aggregate, group_having
 from millwright.operators.sorting import top_k_per_group
 from millwright.operators.windows import row_number
 from millwright.runtime import pin, task_count
@@ -56,49 +57,55 @@ def _compare_block(block: pa.Table, k: int) -> pa.Table:
     return pa.table({"id": block["id"].take(i), "neighbor": block["id"].take(j), "cosine": cosine}).filter(cosine > 0)
 
 
-def similar_texts(
-    weights: DataFrame, key: str, k: int, orderings: int = 4, block_rows: int = 512, seed: int = 0
-) -> DataFrame:
-    """Up to ``k`` rows per text: a ``neighbor``, their true ``cosine`` and its ``position``.
+def _sparse_vectors(weights: DataFrame, key: str) -> DataFrame:
+    """Each text's ``id``, sorted ``terms`` and ``weights``, and a ``wording`` that only equal vectors share.
 
-    ``weights`` comes from ``tfidf``. More ``orderings`` or larger blocks find more of the exact neighbours. Texts with
-    more than ``k`` equal copies are answered exactly, from those copies, and only a few of them enter the search.
+    A term that no other text holds adds nothing to any cosine and is left out.
     """
-    # A term that no other text holds adds nothing to any cosine.
-    entry = F.struct(F.xxhash64("term").alias("term"), F.col("weight"))
-    shared = weights.where("df > 1").groupBy(F.col(key).alias("id")).agg(
-        F.sort_array(F.collect_list(entry)).alias("entries")
-    )
-    rounded = F.transform("entries.weight", lambda weight: F.rint(weight * 1e9))
-    is_whole = F.aggregate("entries.weight", F.lit(0.0), lambda total, weight: total + weight * weight) > 1 - 1e-9
-    wording = F.xxhash64("entries.term", rounded, F.when(~is_whole, F.col("id")))
-    vectors = pin(
-        shared.select("id", "entries.term", "entries.weight", wording).toDF("id", "terms", "weights", "wording")
-    )
-    searched = pin(top_k_per_group(vectors, "wording", "id", k + 1, "copy_no"))
-    first_copies = searched.where(F.col("copy_no") <= k).select("wording", F.col("id").alias("neighbor"))
-    last_searched = searched.where(F.col("copy_no") > k).select("wording", F.col("id").alias("last_id"))
-    from_copies = vectors.join(last_searched, "wording").where("id > last_id").join(first_copies, "wording")
+    entry = F.when(F.col("df") > 1, F.struct(F.xxhash64("term").alias("term"), "weight"))
+    texts = group_aggregate(weights, key, entries=F.sort_array(F.collect_list(entry)), unique=F.min("df") == 1)
+    wording = F.xxhash64("entries", F.when(F.col("unique"), F.col(key)))
+    vectors = texts.where(F.size("entries") > 0).select(key, "entries.term", "entries.weight", wording)
+    return vectors.toDF("id", "terms", "weights", "wording")
 
-    hashes = [f"hash_{i}" for i in range(_HASHES)]
+
+def _search(vectors: DataFrame, k: int, orderings: int, block_rows: int, seed: int) -> DataFrame:
+    """The best ``neighbor``s that each ``id`` meets in its block of any ordering, with their ``cosine``."""
+    hashes = {f"hash_{i}": F.col("drawn")[F.col("ordering") * _HASHES + i] for i in range(_HASHES)}
     signatures = pin(
-        searched.select("id", _min_hashes(orderings * _HASHES, seed)("terms", "weights").alias("drawn"))
+        vectors.select("id", _min_hashes(orderings * _HASHES, seed)("terms", "weights").alias("drawn"))
         .withColumn("ordering", F.explode(F.sequence(F.lit(0), F.lit(orderings - 1))))
-        .select(
-            "id", "ordering", *[F.col("drawn")[F.col("ordering") * _HASHES + i].alias(h) for i, h in enumerate(hashes)]
-        )
+        .withColumns(hashes)
+        .drop("drawn")
     )
-    from_search = (
+    id_type = dict(vectors.dtypes)["id"]
+    return (
         row_number(signatures, "ordering", [*hashes, "id"])
         .select("id", "ordering", F.floor((F.col("row_number") - 1) / block_rows).alias("block"))
-        .join(searched.select("id", "terms", "weights"), "id")
-        .repartition(task_count(weights.sparkSession), "ordering", "block")
+        .join(vectors.select("id", "terms", "weights"), "id")
+        .repartition(task_count(vectors.sparkSession), "ordering", "block")
         .groupBy("ordering", "block")
-        .applyInArrow(
-            lambda block: _compare_block(block, k), "id {0}, neighbor {0}, cosine double".format(vectors.dtypes[0][1])
-        )
+        .applyInArrow(lambda block: _compare_block(block, k), f"id {id_type}, neighbor {id_type}, cosine double")
         .groupBy("id", "neighbor")
         .agg(F.least(F.max("cosine"), F.lit(1.0)).alias("cosine"))
     )
-    found = from_search.unionByName(from_copies.select("id", "neighbor", F.lit(1.0).alias("cosine")))
+
+
+def similar_texts(
+    weights: DataFrame, key: str, k: int, orderings: int = 4, block_rows: int = 512, seed: int = 0
+) -> DataFrame:
+    """Up to ``k`` rows per text: a ``neighbor``, their true ``cosine`` and its ``position``.
+
+    ``weights`` comes from ``tfidf``. More ``orderings`` or larger blocks find more of the exact neighbours. Of many
+    equal texts only the first ``k + 1`` enter the search; the others are answered exactly, from those copies.
+    """
+    vectors = pin(_sparse_vectors(weights, key))
+    searched = pin(top_k_per_group(vectors, "wording", "id", k + 1))
+    copies = pin(group_having(searched, "wording", F.size("firsts") > k, firsts=F.sort_array(F.collect_list("id"))))
+    from_copies = (
+        vectors.join(copies, "wording")
+        .where(F.col("id") > F.array_max("firsts"))
+        .select("id", F.explode(F.slice("firsts", 1, k)).alias("neighbor"), F.lit(1.0).alias("cosine"))
+    )
+    found = _search(searched, k, orderings, block_rows, seed).unionByName(from_copies)
     return top_k_per_group(found, "id", [desc("cosine"), "neighbor"], k).withColumnRenamed("id", key)

@@ -141,7 +141,9 @@ def local_trend(df: DataFrame, x: str, y: str, grid: Sequence[float], share: Fra
     sums = group_aggregate(df.where(present(x, y)), x, _rows=F.count("*"), _sum=F.sum(F.col(y).cast("double")))
     offset = F.col(x) - F.col("point")
     around = (
-        pin(sums).withColumn("point", F.explode(array_literal(grid, "double"))).withColumn("_distance", F.abs(offset))
+        pin(sums)
+        .withColumn("point", F.explode(array_literal(grid, "double")))
+        .withColumn("_distance", F.abs(offset))
     )
     placed = value_ranks(around, "_distance", "point", weight="_rows")
     enough = placed.where(F.col("upto") * share.denominator >= F.col("n") * share.numerator)

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, StructType
+from pyspark.sql.types import ArrayType, DoubleType, LongType, StructType
 
 from millwright.columns import ColumnLike, as_column
 from millwright.functions.vectors import from_matrix, to_matrix
@@ -15,6 +15,7 @@ from millwright.runtime import collect_bounded, setting, task_count
 
 MAX_MOMENT_GROUPS = 10_000
 _COLLINEAR = 1e-13
+_PIECES = StructType().add("start", LongType()).add("piece", ArrayType(DoubleType()))
 
 
 @dataclass(frozen=True)
@@ -104,18 +105,27 @@ def sum_over_batches(df: DataFrame, contribution: Callable[[pa.RecordBatch], np.
 
     Each task sums its own batches. Those sums are fetched if together they are small, and else added up by a shuffle.
     """
+    tasks, budget = task_count(df.sparkSession), setting(df.sparkSession, "fetchedPartialValues", 4_000_000)
+    piece_size = max(budget // tasks, 64)
 
-    def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def task_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = sum((np.ravel(contribution(batch)) for batch in batches if batch.num_rows), np.zeros(size))
-        yield pa.record_batch({"total": from_matrix(total[None])})
+        for start in range(0, size, piece_size):
+            yield pa.record_batch({"start": [start], "piece": from_matrix(total[None, start : start + piece_size])})
+
+    def add_pieces(same_start: pa.Table) -> pa.Table:
+        return pa.table(
+            {"start": same_start["start"][:1], "piece": from_matrix(to_matrix(same_start["piece"]).sum(0)[None])}
+        )
 
-    tasks = task_count(df.sparkSession)
     inputs = df.toDF(*[f"input_{i}" for i in range(len(df.columns))])
-    partials = inputs.coalesce(tasks).mapInArrow(partial, StructType().add("total", ArrayType(DoubleType())))
-    if tasks * size <= setting(df.sparkSession, "fetchedPartialValues", 4_000_000):
-        return to_matrix(partials.toArrow()[0]).reshape(-1, size).sum(0)
-    sums = partials.select(F.posexplode("total")).where("col <> 0").groupBy("pos").sum("col").toArrow()
-    return np.bincount(sums[0].to_numpy(), sums[1].to_numpy(), size).astype(float)
+    pieces = inputs.coalesce(tasks).mapInArrow(task_pieces, _PIECES)
+    if size > piece_size:
+        pieces = pieces.groupBy("start").applyInArrow(add_pieces, _PIECES)
+    total, fetched = np.zeros(size), pieces.toArrow()
+    for start, piece in zip(fetched["start"].to_pylist(), fetched["piece"].to_numpy()):
+        total[start : start + len(piece)] += piece
+    return total
 
 
 def vector_moments(df: DataFrame, vector: str) -> Moments | None:

@@ -89,8 +89,9 @@ def regression_outliers(df: DataFrame, target: str, features: Sequence[str], alp
     variance = (float(found.squared_error(*fit)) * rest - residual * residual) / dof
     student = F.when((variance > 0) & (rest > 1e-12), residual / F.sqrt(variance))
     threshold = float(t_threshold(alpha / found.n, dof))
-    return scored.withColumn("student_resid", student).withColumn(
-        "outlier", is_true(F.abs("student_resid") > threshold)
+    return (
+        scored.withColumn("student_resid", student)
+        .withColumn("outlier", is_true(F.abs("student_resid") > threshold))
     )
 
 

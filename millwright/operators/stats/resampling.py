@@ -105,7 +105,8 @@ def permutation_test(
     rows = pin(df.where(present(column) & F.col(group).isin(list(levels))).select(*as_list(key), column, group))
     a, b = (F.when(F.col(group) == level, F.col(column)) for level in levels)
     n_a, n_b, sum_a, sum_b, size = (
-        rows.agg(F.count(a), F.count(b), exact_sum(a), exact_sum(b), F.max(F.abs(column))).first()
+        rows.agg(F.count(a), F.count(b), exact_sum(a), exact_sum(b), F.max(F.abs(column)))
+        .first()
     )
     if not (n_a and n_b):
         return local_frame(spark, [(n_a, n_b, None, shuffles, None)], schema)

@@ -21,7 +21,9 @@ class TfIdf:
         """Learn the terms found in at least ``min_df`` texts and in at most the share ``max_df`` of them."""
         texts = df.count()
         counts = (
-            df.select(F.explode(F.array_distinct(tokens)).alias("term")).groupBy("term").agg(F.count("*").alias("df"))
+            df.select(F.explode(F.array_distinct(tokens)).alias("term"))
+            .groupBy("term")
+            .agg(F.count("*").alias("df"))
         )
         return cls(texts, pin(counts.where(F.col("df").between(min_df, max_df * texts))))
 
@@ -33,14 +35,22 @@ class TfIdf:
         """
         count = 1 + F.log("term_count") if sublinear else F.col("term_count")
         raw = count * (F.log((1 + self.texts) / (1 + F.col("df"))) + 1)
-        weight = raw / F.sqrt(F.sum(raw * raw).over(Window.partitionBy(key)))
+        # Summing in a fixed order gives equal texts exactly equal weights.
+        whole_text = (
+            Window.partitionBy(key)
+            .orderBy("_raw")
+            .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        )
+        weight = F.col("_raw") / F.sqrt(F.sum(F.col("_raw") * F.col("_raw")).over(whole_text))
         # Whole texts are shuffled by key once; counting their terms and scaling their weights then stay in place.
         texts = df.select(key, as_column(tokens).alias("_tokens")).repartition(task_count(df.sparkSession), key)
         terms = texts.select(key, F.explode("_tokens").alias("term"))
         counts = (
-            terms.groupBy(key, "term").agg(F.count("*").cast("int").alias("term_count")).join(self.frequencies, "term")
+            terms.groupBy(key, "term")
+            .agg(F.count("*").cast("int").alias("term_count"))
+            .join(self.frequencies, "term")
         )
-        return counts.select(key, "term", "term_count", "df", weight.alias("weight"))
+        return counts.withColumn("_raw", raw).select(key, "term", "term_count", "df", weight.alias("weight"))
 
 
 def tfidf(df: DataFrame, key: str, tokens: ColumnLike, max_df: float = 1.0, sublinear: bool = False) -> DataFrame:

@@ -222,8 +222,9 @@ def arima_select(
     fits = map_series(
         series, fit, f"p int, q int, seasonal_p int, seasonal_q int, m int, {terms}, sse double, aic double"
     )
-    ranking = Window.partitionBy(*series_keys(series)).orderBy(
-        F.asc_nulls_last("aic"), "p", "q", "seasonal_p", "seasonal_q"
+    ranking = (
+        Window.partitionBy(*series_keys(series))
+        .orderBy(F.asc_nulls_last("aic"), "p", "q", "seasonal_p", "seasonal_q")
     )
     return fits.withColumn("aic_rank", F.when(F.col("aic").isNotNull(), F.row_number().over(ranking)))
 

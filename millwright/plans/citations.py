@@ -132,8 +132,9 @@ def citation_monthly_trend(
     tickets = group_aggregate(
         days.withColumn("month", F.trunc(_issue_date(), "month")), "month", citation_qty=F.sum("count")
     )
-    stations = delimited_rows(landed_files(spark, data_dir, "weather").select("body")).withColumn(
-        "month_year", named_field("monthyear")
+    stations = (
+        delimited_rows(landed_files(spark, data_dir, "weather").select("body"))
+        .withColumn("month_year", named_field("monthyear"))
     )
     weather = group_aggregate(stations, "month_year", mean_temp=F.avg(decimal_number(named_field("temp"))))
     monthly = pin(months.join(tickets, "month", "left").join(weather, "month_year", "left").fillna(0, ["citation_qty"]))
@@ -163,8 +164,9 @@ def vehicle_age_tests(spark: SparkSession, data_dir: str, newest_year: int = 201
     ages = pin(
         tickets.select("plate_type", (F.year(_issue_date()) - F.col("vehicle_year")).alias("age")).where("age >= 0")
     )
-    spreads = brown_forsythe(ages, "age", "plate_type").select(
-        F.col("f_stat").alias("bf_f"), F.col("p_value").alias("bf_p")
+    spreads = (
+        brown_forsythe(ages, "age", "plate_type")
+        .select(F.col("f_stat").alias("bf_f"), F.col("p_value").alias("bf_p"))
     )
     sizes, welch = ["n_pas", "n_com", "mean_pas", "mean_com"], ["welch_t", "welch_df", "welch_p"]
     means = welch_t_test(ages, "age", "plate_type", MAIN_PLATE_TYPES).toDF(*sizes, *welch)

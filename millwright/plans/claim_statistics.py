@@ -92,8 +92,9 @@ def claim_approx_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def claim_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """How claim and vehicle measures move together, with each measure's partners ranked by correlation."""
     measures = [*MEASURES, "horsepower", "weight", "mpg"]
-    claims = distinct_claims(spark, data_dir, "vin_sk", *MEASURES).join(
-        modelled_vehicles(spark, data_dir), "vin_sk", "left"
+    claims = (
+        distinct_claims(spark, data_dir, "vin_sk", *MEASURES)
+        .join(modelled_vehicles(spark, data_dir), "vin_sk", "left")
     )
     return top_k_per_group(
         correlation(claims, measures), "measure_a", [desc("correlation"), "measure_b"], len(measures), "partner_rank"
@@ -113,8 +114,9 @@ def symptom_chi_square(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def safety_binomial_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the components whose claims are flagged as safety concerns more often than chance explains."""
-    claims = distinct_claims(spark, data_dir, "fail_part_no", SAFETY_FLAG).where(
-        present("fail_part_no") & is_reviewed()
+    claims = (
+        distinct_claims(spark, data_dir, "fail_part_no", SAFETY_FLAG)
+        .where(present("fail_part_no") & is_reviewed())
     )
     return binomial_test(claims, F.col(SAFETY_FLAG) == 1, "fail_part_no").withColumnRenamed("successes", "flagged")
 
@@ -160,8 +162,10 @@ def claim_amount_regressors(spark: SparkSession, data_dir: str) -> DataFrame:
         predictions |= {
             name: penalized_regression(train, *penalty).predict(AMOUNT_FEATURES) for name, penalty in PENALTIES.items()
         }
-    tested = claims.where(~is_older_claim()).withColumns(predictions).unpivot(
-        AMOUNT, list(predictions), "model", "predicted"
+    tested = (
+        claims.where(~is_older_claim())
+        .withColumns(predictions)
+        .unpivot(AMOUNT, list(predictions), "model", "predicted")
     )
     models = local_frame(spark, [(name, train.n) for name in predictions], "model string, n_train long")
     scores = models.join(regression_metrics(tested, AMOUNT, "predicted", "model"), "model", "left")

@@ -106,8 +106,9 @@ def polynomial_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_shape_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arrange meters in two, three and four nested clusters by how their use is spread over the days of the week."""
-    days = series_points(daily_meter_series(spark, data_dir, 2 * WEEK)).withColumn(
-        "weekday", F.weekday(_reading_date())
+    days = (
+        series_points(daily_meter_series(spark, data_dir, 2 * WEEK))
+        .withColumn("weekday", F.weekday(_reading_date()))
     )
     means = F.array(*[F.avg(F.when(F.col("weekday") == day, F.col("observed"))) for day in range(WEEK)])
     shares = bind(array_sum("means"), lambda total: F.transform("means", lambda mean: mean / total))

@@ -201,8 +201,9 @@ def equipment_pivot(spark: SparkSession, data_dir: str, columns: Mapping[str, st
 
 
 def _complaint_rows(files: DataFrame) -> DataFrame:
-    hits = json_documents(files, "body", SEARCH_RESPONSE).select(
-        "file_id", F.posexplode("document.hits.hits").alias("at", "hit")
+    hits = (
+        json_documents(files, "body", SEARCH_RESPONSE)
+        .select("file_id", F.posexplode("document.hits.hits").alias("at", "hit"))
     )
     return hits.select(
         "file_id", (F.col("at") + 1).alias("hit_no"), F.col("hit._id").alias("complaint_id"), "hit._source.*"
@@ -249,8 +250,9 @@ def case_counts_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     first_date_column = 4
     rows = delimited_rows(_bodies(spark, data_dir, "case_counts"), quoting=True)
     dated = [F.slice(name, first_date_column + 1, F.size(name)).alias(name) for name in ("header", "fields")]
-    cells = rows.select(F.get("fields", 1).alias("country"), F.inline(F.arrays_zip(*dated))).where(
-        "country <> '' AND fields IS NOT NULL"
+    cells = (
+        rows.select(F.get("fields", 1).alias("country"), F.inline(F.arrays_zip(*dated)))
+        .where("country <> '' AND fields IS NOT NULL")
     )
     report_date = parse_date(F.regexp_replace("header", r"/(\d\d)\z", "/20$1"), "M/d/yyyy")
     totals = group_aggregate(

@@ -8,10 +8,11 @@ from millwright.columns import desc
 from millwright.functions.conditional import map_values, present
 from millwright.functions.numbers import clip, exact_sum
 from millwright.operators.aggregates import bin_quantile, group_aggregate
+from millwright.operators.lookup import attach
 from millwright.operators.reshape import pivot_table
 from millwright.operators.selection import delete_where, update_where
 from millwright.operators.sorting import ranked_report
-from millwright.operators.windows import group_transform, rank_of_value, value_ranks
+from millwright.operators.windows import rank_of_value, value_ranks
 from millwright.runtime import pin
 from millwright.sources.sinks import csv_table
 from millwright.sources.stored import JobOutput, StoredTable
@@ -44,8 +45,9 @@ def extract_teachers(spark: SparkSession, data_dir: str, results: JobOutput) ->
 def rank_districts(results: JobOutput, top: int = 20) -> DataFrame:
     """The second stage, which needs only that CSV: each year's districts by the median pay of full-time teachers."""
     teachers = _teacher_extract(results).read(TEACHER_SCHEMA)
-    full_time = teachers.where("days_worked >= 180 AND hours_worked_per_day >= 7").where(
-        present("district_name", "pay_amount")
+    full_time = (
+        teachers.where("days_worked >= 180 AND hours_worked_per_day >= 7")
+        .where(present("district_name", "pay_amount"))
     )
     medians = {
         "median_hrly_rate": F.expr("pay_amount / (days_worked * hours_worked_per_day)"),
@@ -106,7 +108,7 @@ def staff_pay_ranks(spark: SparkSession, data_dir: str, min_staff: int = 5) -> D
     placed = bin_quantile(totals, "pay", 4, "salary_year", "pay_quartile")
     raised = placed.withColumn("pay_raise", F.round(F.col("pay") - F.max("pay").over(last_year), 2))
     ranks = value_ranks(totals, "pay", district, descending=True).where(F.col("n") >= min_staff)
-    ranks = ranks.join(group_aggregate(totals, district, payroll=exact_sum("pay")), district)
+    ranks = attach(ranks, group_aggregate(totals, district, payroll=exact_sum("pay")), district)
     return raised.join(ranks, [*district, "pay"]).select(
         *totals.columns,
         rank_of_value("average").alias("avg_rank"),

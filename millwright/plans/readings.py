@@ -29,8 +29,9 @@ def readings_resample(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The readings are summed once, by the hour, and every grain is rolled up from that.
     """
-    readings = distinct_readings(spark, data_dir, "plant_location", "ts", "value").withColumn(
-        "hour", date_round("ts", "hour")
+    readings = (
+        distinct_readings(spark, data_dir, "plant_location", "ts", "value")
+        .withColumn("hour", date_round("ts", "hour"))
     )
     ordered = F.when(present("value"), F.struct(*READING_ORDER, "value"))
     figures = {
@@ -69,7 +70,8 @@ def readings_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
 def readings_asof_grid(spark: SparkSession, data_dir: str, step: str = "6 hours") -> DataFrame:
     """Put irregular readings on a regular time grid, using each meter's latest value at every tick."""
     readings = (
-        read_table(spark, data_dir, "plant_readings", "meter_id", *READING_ORDER, "value").where(present("value"))
+        read_table(spark, data_dir, "plant_readings", "meter_id", *READING_ORDER, "value")
+        .where(present("value"))
     )
     grid = asof_grid(readings, "ts", "meter_id", step, tie_break="reading_id")
     return grid.select(

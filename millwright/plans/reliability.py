@@ -108,7 +108,8 @@ def model_life_curves(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def component_median_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plotting positions of the reported ages at failure of each component, for a first look before any fit."""
-    failures = distinct_claims(spark, data_dir, "fail_part_no", "days_to_fail").where(
-        present("fail_part_no", "days_to_fail")
+    failures = (
+        distinct_claims(spark, data_dir, "fail_part_no", "days_to_fail")
+        .where(present("fail_part_no", "days_to_fail"))
     )
     return weibull.median_ranks(pin(failures), "days_to_fail", "fail_part_no", "clm_sk")

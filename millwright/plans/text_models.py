@@ -45,8 +45,9 @@ def safety_complaint_triage(spark: SparkSession, data_dir: str, output: str | No
     claims = pin(claims.withColumns({"split": split, "terms": tokenize("contdesc", "term")}).drop("contdesc"))
     train = claims.where("split = 'train'")
     words = TfIdf.fit(train, "terms").transform(claims, "clm_sk", "terms").select("clm_sk", "term", "weight")
-    components = claims.where(present("fail_part_no")).select(
-        "clm_sk", F.concat(F.lit("part "), "fail_part_no"), F.lit(1.0)
+    components = (
+        claims.where(present("fail_part_no"))
+        .select("clm_sk", F.concat(F.lit("part "), "fail_part_no"), F.lit(1.0))
     )
     weights = pin(words.union(components))
     examples = pin(balanced_copies(train.select("clm_sk", SAFETY_FLAG), "clm_sk", SAFETY_FLAG, seed=1))

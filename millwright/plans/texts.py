@@ -179,8 +179,9 @@ def review_term_dispersion(
 
 def feed_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accounts and hashtags named in the captured feed, with their counts and shares."""
-    messages = spread(read_table(spark, data_dir, "feed_lines")).select(
-        F.lower(json_path("line", "$.text")).alias("text")
+    messages = (
+        spread(read_table(spark, data_dir, "feed_lines"))
+        .select(F.lower(json_path("line", "$.text")).alias("text"))
     )
     mentions = regex_extract_all(messages, "text", r"[@#]\w+").withColumnRenamed("match", "mention")
     return value_counts(mentions, "mention")

@@ -148,6 +148,7 @@ def station_laplacian(spark: SparkSession, data_dir: str) -> DataFrame:
     ends = F.stack(F.lit(2), F.col(ROUTE[0]), F.lit(-1), F.col(ROUTE[1]), F.lit(1)).alias("station", "sign")
     incidence = pin(routes.select(F.struct(*ROUTE).alias("route"), "count", ends))
     weighted = incidence.select("route", "station", F.col("sign") * F.col("count"))
-    return matrix_multiply(incidence.select("station", "route", "sign"), weighted).toDF(
-        "station_a", "station_b", "entry"
+    return (
+        matrix_multiply(incidence.select("station", "route", "sign"), weighted)
+        .toDF("station_a", "station_b", "entry")
     )

@@ -13,7 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from millwright.runtime import hadoop_path, local_frame, scratch_path
+from millwright.runtime import hadoop_path, local_frame, scratch_path, setting
 
 _MARKER = "_COMPLETE"
 _PART_NAME = re.compile(r"(\d+)-(whole|added)-[0-9a-f]+")
@@ -62,11 +62,19 @@ class StoredTable:
         path = self.commit(writer.save, whole=True)
         return self.spark.read.load(path, self.file_format, df.schema, **self.options).to(df.schema.toNullable())
 
-    def append(self, df: DataFrame, batch_id: int | None = None) -> bool:
-        """Add rows and say whether they were added: a ``batch_id`` that is already stored is skipped."""
+    def append(
+        self, df: DataFrame, batch_id: int | None = None, merge: Callable[[DataFrame], DataFrame] | None = None
+    ) -> bool:
+        """Add rows and say whether they were added: a ``batch_id`` that is already stored is skipped.
+
+        A table of changes can pass the function that will ``merge`` them for its readers. Once many writes have piled
+        up, they are replaced by their merged rows, so that reading stays cheap.
+        """
         if any(part.number == batch_id for part in self._complete_parts()):
             return False
-        self.commit(df.write.format(self.file_format).options(**self.options).save, whole=False, number=batch_id)
+        compact = merge is not None and len(self.parts()) >= setting(self.spark, "partsBeforeCompaction", 32)
+        rows = merge(self.read(df.schema).unionByName(df)) if compact else df
+        self.commit(rows.write.format(self.file_format).options(**self.options).save, whole=compact, number=batch_id)
         return True
 
     def insert_absent(self, df: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -27,6 +27,10 @@ def original_messages(lines: DataFrame, line: str, keyword: str, language: str)
     )
 
 
+def _total_counts(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("term").agg(F.sum("occurrences").alias("occurrences"))
+
+
 def count_new_terms(
     messages: DataFrame, tokens: Column, texts: StoredTable, counts: StoredTable, checkpoint: str
 ) -> DataFrame:
@@ -38,7 +42,7 @@ def count_new_terms(
 
     def store(batch: DataFrame, batch_id: int) -> None:
         texts.append(unseen_rows(batch, texts.read(messages.schema), "text"), batch_id)
-        counts.append(word_count(texts.read(messages.schema, batch_id), tokens), batch_id)
+        counts.append(word_count(texts.read(messages.schema, batch_id), tokens), batch_id, merge=_total_counts)
 
     drain(messages, checkpoint, store)
-    return counts.read(_COUNTS).groupBy("term").agg(F.sum("occurrences").alias("occurrences"))
+    return _total_counts(counts.read(_COUNTS))

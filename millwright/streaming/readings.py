@@ -36,7 +36,8 @@ def is_late(ts: str, arrival: str, lateness: str) -> Column:
 
 def sliding_windows(stream: DataFrame, by: Names, ts: str, width: str, slide: str, **aggregates: Column) -> DataFrame:
     """Named aggregates per group and event-time window, which is given by its ``window_start``."""
-    windows = stream.groupBy(*as_list(by), F.window(ts, width, slide)).agg(
-        *[a.alias(name) for name, a in aggregates.items()]
+    windows = (
+        stream.groupBy(*as_list(by), F.window(ts, width, slide))
+        .agg(*[a.alias(name) for name, a in aggregates.items()])
     )
     return windows.select(*as_list(by), F.col("window.start").alias("window_start"), *aggregates)

@@ -32,14 +32,16 @@ def drain(stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame, int],
 def store_updates(results: DataFrame, keys: Names, table: StoredTable, checkpoint: str) -> DataFrame:
     """Drain a streaming aggregation, storing the rows that each batch changed, and return every key's latest row."""
 
+    def latest(changes: DataFrame) -> DataFrame:
+        return dedupe(changes, keys, desc("_batch"))
+
     def store(changed: DataFrame, batch_id: int) -> None:
-        if not table.append(changed.withColumn("_batch", F.lit(batch_id).cast("long")), batch_id):
+        if not table.append(changed.withColumn("_batch", F.lit(batch_id).cast("long")), batch_id, merge=latest):
             # Spark commits the state of an aggregation only when the batch is computed.
             changed.write.format("noop").mode("append").save()
 
     drain(results, checkpoint, store, "update")
-    changes = table.read(results.withColumn("_batch", F.lit(0).cast("long")).schema)
-    return dedupe(changes, keys, desc("_batch")).drop("_batch")
+    return latest(table.read(results.withColumn("_batch", F.lit(0).cast("long")).schema)).drop("_batch")
 
 
 def unseen_rows(batch: DataFrame, stored: DataFrame, key: str, ordered_by: str | None = None) -> DataFrame:

@@ -27,8 +27,9 @@ def bernoulli_model(counts: DataFrame, label: str) -> DataFrame:
     """For every label and every bucket seen: ``bucket_texts``, ``class_texts`` and the smoothed ``log_prob``."""
     is_total = F.col("bucket") == _EVERY_TEXT
     classes = counts.where(is_total).select(label, F.col("texts").alias("class_texts"))
-    cells = join_cross(counts.where(~is_total).select("bucket").distinct(), classes).join(
-        counts, [label, "bucket"], "left"
+    cells = (
+        join_cross(counts.where(~is_total).select("bucket").distinct(), classes)
+        .join(counts, [label, "bucket"], "left")
     )
     hits = F.zeroifnull("texts")
     log_prob = F.log((hits + 1) / (F.col("class_texts") + 2)).alias("log_prob")

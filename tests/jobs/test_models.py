@@ -80,8 +80,9 @@ def test_symptom_class_scoring(run, complaints, results):
 
 def test_claim_isolation_anomalies(run, db):
     measures = db.sql(f"SELECT clm_sk, {MEASURE_LIST} FROM {MEASURED_CLAIMS}").df().set_index("clm_sk")
-    result = run(claim_models.claim_isolation_anomalies).sort_values(
-        ["anomaly_score", "clm_sk"], ascending=[False, True]
+    result = (
+        run(claim_models.claim_isolation_anomalies)
+        .sort_values(["anomaly_score", "clm_sk"], ascending=[False, True])
     )
     assert result.flagged.tolist() == [10 * i < len(measures) for i in range(len(measures))]
     extreme = measures.index[((measures - measures.mean()).abs() > 5 * measures.std()).any(axis=1)]

@@ -156,7 +156,7 @@ def test_nested_clusters_from_few_cells_keep_rare_outliers_apart(frame):
 
 
 def test_singular_values_when_the_columns_do_not_fit_in_memory(frame, settings):
-    settings({"spark.millwright.svdColumnsInMemory": 10, "spark.millwright.fetchedPartialValues": 0})
+    settings({"spark.millwright.svdColumnsInMemory": 10, "spark.millwright.fetchedPartialValues": 100})
     random = np.random.default_rng(3)
     a = random.random((80, 40)) * (random.random((80, 40)) < 0.3) * 0.9 ** np.arange(40)
     found = (

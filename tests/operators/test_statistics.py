@@ -6,7 +6,6 @@ from itertools import combinations
 from statistics import NormalDist
 
 import numpy as np
-import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 from pytest import approx
@@ -210,8 +209,9 @@ def test_resample_matches_pandas(df, sample, settings, freq, in_pandas):
 
 def test_a_holiday_may_be_observed_in_the_year_before(frame):
     days = frame("d date", [(date(2021, 12, 31),), (date(2021, 11, 26),), (date(2021, 6, 18),)])
-    tagged = holidays.tag_holidays(days, "d", (0, 1)).select(
-        "holiday_offset", "holiday_name", holidays.working_days("d")
+    tagged = (
+        holidays.tag_holidays(days, "d", (0, 1))
+        .select("holiday_offset", "holiday_name", holidays.working_days("d"))
     )
     assert_same_rows(tagged, [(0, "New Year's Day", 23), (1, "Thanksgiving Day", 22), (None, None, 22)])
 
@@ -225,8 +225,9 @@ def series(frame):
 
 def test_decomposition_with_an_even_period(series):
     season = [3.0, -1.0, 0.0, -2.0]
-    parts = diagnostics.decompose(series(a=[t + season[t % 4] for t in range(12)]), 4).select(
-        "trend", "seasonal", "residual"
+    parts = (
+        diagnostics.decompose(series(a=[t + season[t % 4] for t in range(12)]), 4)
+        .select("trend", "seasonal", "residual")
     )
     assert_same_rows(
         parts, [(float(t), season[t % 4], 0.0) if 2 <= t < 10 else (None, season[t % 4], None) for t in range(12)]

@@ -69,8 +69,9 @@ def test_text_and_links_of_a_careless_page(frame):
     page = """<TITLE>A&amp;amp;B</TITLE><SCRIPT>x = "<a href='no'>"</SCRIPT><!-- <a href=gone>x</a> -->1 < 2
         <A title="a>b href=decoy" HREF = '/x?a=1&amp;b=2'><b>bold
         link</A><a name=top>anchor</a><a data-href=no href=bare>open<a href="">caf&#233;&nbsp;"""
-    found = pages.html_links(frame("p string", [(page,), (None,)]), "p").select(
-        pages.html_to_text("p"), "hrefs", "anchors"
+    found = (
+        pages.html_links(frame("p string", [(page,), (None,)]), "p")
+        .select(pages.html_to_text("p"), "hrefs", "anchors")
     )
     expected = (
         "A&amp;B 1 < 2 bold link anchor open café\xa0", ["/x?a=1&b=2", "bare", ""], ["bold link", "open", "café\xa0"]

@@ -152,6 +152,14 @@ def test_a_batch_is_appended_once(spark, tmp_path):
     assert_same_rows(table.insert_absent(spark.range(2), ["id"]), [(0,), (0,), (1,)])
 
 
+def test_a_table_of_changes_is_compacted(spark, settings, tmp_path):
+    settings({"spark.millwright.partsBeforeCompaction": 2})
+    table = StoredTable(spark, str(tmp_path))
+    for batch_id in (0, 1, 2, 1, 3):
+        table.append(spark.range(3, 4), batch_id, merge=lambda rows: rows.agg(F.sum("id").alias("id")))
+    assert_same_rows(table.read(), [(9,), (3,)])
+
+
 def test_pinned_frames_lie_in_the_shared_folder(spark):
     assert all(
         runtime.shared_folder(spark).removeprefix("file:") in path for path in runtime.pin(spark.range(3)).inputFiles()
