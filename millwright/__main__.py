@@ -5,7 +5,7 @@ import inspect
 import json
 from collections.abc import Sequence
 
-from millwright.plans.catalog import JOBS
+from millwright.plans.catalog import JOBS, run_job
 from millwright.session import build_session
 from millwright.sources.stored import JobOutput
 
@@ -32,11 +32,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         return
     if given.data_dir is None:
         parser.error("a job needs the folder that holds the tables")
-    job, options = JOBS[given.job], dict(given.options)
-    if "output" in inspect.signature(job).parameters:
-        options["output"] = given.output
     spark = build_session(f"millwright {given.job}")
-    result = job(spark, given.data_dir, **options)
+    result = run_job(spark, given.job, given.data_dir, given.output, **dict(given.options))
     if given.output:
         JobOutput(spark, given.output).publish("result", result)
     else:

@@ -54,7 +54,8 @@ def _continued_fraction(first: np.ndarray, term: Callable[[int], tuple]) -> np.n
     for i in count(1):
         a, b = term(i)
         c, d = b + a / c, b + a * d
-        c, d = np.where(c == 0, _TINY, c), 1 / np.where(d == 0, _TINY, d)
+        c = np.where(c == 0, _TINY, c)
+        d = 1 / np.where(d == 0, _TINY, d)
         value = np.where(moving, value * c * d, value)
         moving &= np.abs(c * d - 1) > 1e-15
         if not moving.any():
@@ -101,11 +102,13 @@ def upper_gamma(a, x) -> np.ndarray:
 def _invert_tail(tail: Callable[[np.ndarray], np.ndarray], probability) -> np.ndarray:
     """The positive point at which a falling tail equals ``probability``, by bisection of its logarithm."""
     undefined = np.isnan(tail(np.float64(1)) + probability)
-    low, high = np.full(undefined.shape, -700.0), np.full(undefined.shape, 100.0)
+    low = np.full(undefined.shape, -700.0)
+    high = np.full(undefined.shape, 100.0)
     for _ in range(60):
         middle = (low + high) / 2
         short = tail(np.exp(middle)) > probability
-        low, high = np.where(short, middle, low), np.where(short, high, middle)
+        low = np.where(short, middle, low)
+        high = np.where(short, high, middle)
     return np.where(undefined, np.nan, np.exp(high))
 
 

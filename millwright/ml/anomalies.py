@@ -79,7 +79,9 @@ def _mean_path_length(size: int) -> float:
 
 def _grow_tree(sample: np.ndarray, depth: int, random: np.random.Generator) -> dict[str, np.ndarray]:
     """A tree in heap order, with the root at 1. Below a leaf every row goes left, down to the last level."""
-    feature, threshold, length = np.zeros(2**depth, np.int64), np.full(2**depth, np.inf), np.zeros(2**depth)
+    feature = np.zeros(2**depth, np.int64)
+    threshold = np.full(2**depth, np.inf)
+    length = np.zeros(2**depth)
     pending = [(1, 0, sample)]
     while pending:
         node, level, rows = pending.pop()
@@ -133,7 +135,9 @@ def isolation_scores(
     )
 
     def score(rows: np.ndarray) -> np.ndarray:
-        cells, starts, lengths = rows.ravel(), np.arange(len(rows)) * rows.shape[1], np.zeros(len(rows))
+        cells = rows.ravel()
+        starts = np.arange(len(rows)) * rows.shape[1]
+        lengths = np.zeros(len(rows))
         for feature, threshold, length in forest:
             node = np.ones(len(rows), np.int64)
             for _ in range(depth):

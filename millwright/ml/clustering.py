@@ -48,7 +48,8 @@ def ward_levels(centres: np.ndarray, sizes: np.ndarray, ks: Sequence[int]) -> di
         costs = np.square(centres - centres[i]).sum(1) * sizes * sizes[i] / (sizes + sizes[i])
         return np.where((sizes > 0) & (np.arange(len(sizes)) != i), costs, np.inf)
 
-    costs, levels = np.array([merge_costs(i) for i in range(len(sizes))]), {}
+    costs = np.array([merge_costs(i) for i in range(len(sizes))])
+    levels = {}
     for k in sorted(ks, reverse=True):
         while np.count_nonzero(sizes) > k:
             kept, gone = sorted(np.unravel_index(costs.argmin(), costs.shape))
@@ -79,13 +80,15 @@ def hierarchical_clusters(df: DataFrame, vector: str, ks: Sequence[int], cells:
     seeds = np.vstack([seeds, to_matrix(drawn.toArrow()[0]).reshape(-1, seeds.shape[1])])
 
     def cell_sums(batch: pa.RecordBatch) -> np.ndarray:
-        rows, sums = to_matrix(batch[0]), np.zeros((len(seeds), seeds.shape[1] + 1))
+        rows = to_matrix(batch[0])
+        sums = np.zeros((len(seeds), seeds.shape[1] + 1))
         np.add.at(sums, squared_distances(rows, seeds).argmin(1), np.column_stack([np.ones(len(rows)), rows]))
         return sums
 
     sums = sum_over_batches(df.select(vector), cell_sums, seeds.size + len(seeds)).reshape(len(seeds), -1)
     used = sums[:, 0] > 0
-    levels, live_seeds = ward_levels(sums[used, 1:] / sums[used, :1], sums[used, 0], ks), seeds[used]
+    levels = ward_levels(sums[used, 1:] / sums[used, :1], sums[used, 0], ks)
+    live_seeds = seeds[used]
     cell = rowwise(lambda rows: squared_distances(rows, live_seeds).argmin(1), vector, "long")
     labels = {f"cluster_{k}": array_literal(levels[k].tolist(), "int")[F.col("_cell")] for k in ks}
     return df.withColumn("_cell", cell).withColumns(labels).drop("_cell")

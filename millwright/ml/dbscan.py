@@ -27,7 +27,8 @@ class _Grid:
     """Column names and expressions for points ``x<i>`` in cells ``c<i>``; those of a second point end in ``_b``."""
 
     def __init__(self, dimensions: int, eps: float):
-        self.eps, self.side = eps, eps / math.sqrt(dimensions) * (1 - 1e-9)
+        self.eps = eps
+        self.side = eps / math.sqrt(dimensions) * (1 - 1e-9)
         self.axes = [f"x{i}" for i in range(dimensions)]
         self.cell = [f"c{i}" for i in range(dimensions)]
         self.other_cell = [f"{name}_b" for name in self.cell]
@@ -69,7 +70,8 @@ def _links_between_full_cells(spots: DataFrame, grid: _Grid) -> DataFrame:
     touching = F.exists("rim", lambda p: F.exists("rim_b", lambda q: grid.within_eps(p[a] - q[a] for a in grid.axes)))
     near = grid.around(cells, cells, one_way=True).where(grid.within_eps(box_gaps))
     pairs = pin(near.withColumn("touching", touching).drop("rim", "rim_b"))
-    links, undecided = pairs.where("touching").select("label", "label_b"), pairs.where("NOT touching")
+    links = pairs.where("touching").select("label", "label_b")
+    undecided = pairs.where("NOT touching")
     if undecided.isEmpty():
         return links
     steps = [F.col(f"{name}_b") - F.col(name) for name in grid.cell]

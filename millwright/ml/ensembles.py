@@ -28,7 +28,8 @@ def _margins(x: np.ndarray, stumps: Sequence[dict]) -> np.ndarray:
 
 
 def _class_weight_histogram(batch: pa.RecordBatch, thresholds: np.ndarray, stumps: Sequence[dict]) -> np.ndarray:
-    x, y = to_matrix(batch[0]), batch[1].to_numpy().astype(int)
+    x = to_matrix(batch[0])
+    y = batch[1].to_numpy().astype(int)
     weights = np.exp((1 - 2 * y) * _margins(x, stumps))
     return np.array(
         [np.bincount(2 * np.searchsorted(t, v) + y, weights, 2 * len(t) + 2) for t, v in zip(thresholds, x.T)]
@@ -76,7 +77,8 @@ class AdaBoost(Estimator):
         rows = dataset.select(vector_to_array("features").alias("x"), "label")
         shares = [i / self.bins for i in range(1, self.bins)]
         sketches = [F.percentile_approx(F.col("x")[i], shares) for i in range(len(rows.first().x))]
-        thresholds, stumps = np.array(rows.agg(*sketches).first()), []
+        thresholds = np.array(rows.agg(*sketches).first())
+        stumps = []
         for _ in range(self.stages):
             histogram = partial(_class_weight_histogram, thresholds=thresholds, stumps=stumps)
             weights = sum_over_batches(rows, histogram, len(thresholds) * self.bins * 2).reshape(-1, self.bins, 2)

@@ -84,9 +84,8 @@ def decision_tree(depth: int = 5, regression: bool = False, seed: int = 0, **par
 
 def random_forest(trees: int = 30, depth: int = 6, regression: bool = False, seed: int = 0, **params) -> Estimator:
     """A random forest; with ``featureSubsetStrategy="all"``, plain bagged trees."""
-    return (RandomForestRegressor if regression else RandomForestClassifier)(
-        numTrees=trees, maxDepth=depth, seed=seed, **params
-    )
+    forest = RandomForestRegressor if regression else RandomForestClassifier
+    return forest(numTrees=trees, maxDepth=depth, seed=seed, **params)
 
 
 def gradient_boosting(stages: int = 20, depth: int = 3, regression: bool = False, seed: int = 0, **params) -> Estimator:

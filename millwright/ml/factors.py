@@ -15,7 +15,8 @@ from millwright.runtime import pin
 
 def _refit(ratings: DataFrame, side: str, others: DataFrame, rank: int, penalty: float) -> DataFrame:
     """The ``offset`` and ``factors`` of each user, or each item, given those of the other side."""
-    inputs, upper = ["1", *[f"factors[{i}]" for i in range(rank)], "(rest - offset)"], np.triu_indices(rank + 2)
+    inputs = ["1", *[f"factors[{i}]" for i in range(rank)], "(rest - offset)"]
+    upper = np.triu_indices(rank + 2)
     sums = F.expr("array(" + ", ".join(f"sum({inputs[i]} * {inputs[j]})" for i, j in zip(*upper)) + ")")
 
     def solve(rows: np.ndarray) -> np.ndarray:

@@ -97,7 +97,9 @@ def logistic_newton(
     while np.abs(step).max() > 1e-6:
         trial_loss, next_step = derivatives(weights - step)
         if trial_loss <= loss * (1 + 1e-12):
-            weights, loss, step = weights - step, trial_loss, next_step
+            weights = weights - step
+            loss = trial_loss
+            step = next_step
         else:
             step = step / 2
     weights = weights - step

@@ -36,7 +36,8 @@ def _disc_summer(x: np.ndarray, y: np.ndarray, qty: np.ndarray, radius: float) -
     Points are kept in columns of equal x with running sums over y, so a disc costs two lookups per column that it
     crosses, however many points it holds.
     """
-    (columns, column), (heights, height) = np.unique(x, return_inverse=True), np.unique(y, return_inverse=True)
+    columns, column = np.unique(x, return_inverse=True)
+    heights, height = np.unique(y, return_inverse=True)
     stride = len(heights) + 1
     order = np.argsort(column * stride + height)
     places = (column * stride + height)[order]
@@ -100,11 +101,13 @@ def _climb_in_spark(points: DataFrame, keys: list[str], radius: float, tile_rows
         sums = sum_discs(np.column_stack([paths["x"].to_numpy(), paths["y"].to_numpy()]))
         return pa.table({name: paths[name] for name in place} | dict(zip(("support", "x_sum", "y_sum"), sums.T.copy())))
 
-    place, strip = [*keys, "x", "y"], F.floor(F.col("x") / (radius * 1.001))
+    place = [*keys, "x", "y"]
+    strip = F.floor(F.col("x") / (radius * 1.001))
     tiles = points.select(*place, "qty", strip.alias("strip"))
     schema = points.select(*place, *[F.col("x").alias(name) for name in ("support", "x_sum", "y_sum")]).schema
     means = {f"new_{axis}": exact_sum(f"{axis}_sum") / F.sum("support") for axis in "xy"}
-    paths, modes = points.select(*place), []
+    paths = points.select(*place)
+    modes = []
     for step in range(1, _MAX_STEPS + 1):
         visits = paths.withColumn("strip", F.explode(F.sequence(strip - 1, strip + 1)))
         sums = cogroup_in_tiles(
@@ -125,7 +128,8 @@ def _climb_in_spark(points: DataFrame, keys: list[str], radius: float, tile_rows
 
 def _strongest_modes(modes: np.ndarray, radius: float) -> list[list[float]]:
     """Go from the best supported mode down, dropping those within ``radius`` of one that was kept."""
-    remaining, kept = modes[np.lexsort((modes[:, 1], np.round(modes[:, 0], 9), modes[:, 2]))[::-1], :2], []
+    remaining = modes[np.lexsort((modes[:, 1], np.round(modes[:, 0], 9), modes[:, 2]))[::-1], :2]
+    kept = []
     while len(remaining):
         kept.append(remaining[0].tolist())
         remaining = remaining[np.hypot(*(remaining - remaining[0]).T) > radius + _SLACK]
@@ -134,7 +138,8 @@ def _strongest_modes(modes: np.ndarray, radius: float) -> list[list[float]]:
 
 def mean_shift(points: DataFrame, by: Names, radius: float) -> DataFrame:
     """Add the ``cluster`` of each different point ``x``, ``y`` of weight ``qty``: its group's nearest strong mode."""
-    keys, limit = as_list(by), setting(points.sparkSession, "meanShiftTaskPoints", 500_000)
+    keys = as_list(by)
+    limit = setting(points.sparkSession, "meanShiftTaskPoints", 500_000)
     sized = pin(group_transform(points, keys, _size=F.count("*")))
     modes = _climb_in_tasks(sized.where(F.col("_size") <= limit), keys, radius)
     large = sized.where(F.col("_size") > limit)

@@ -26,7 +26,8 @@ def classification_report(confusion: DataFrame, label: str, prediction: str, by:
     Undefined figures are 0. Every row also has the overall ``accuracy`` and the ``mean_recall`` of the classes that
     truly occur.
     """
-    qty, nothing = F.col("qty"), F.lit(0).cast("long")
+    qty = F.col("qty")
+    nothing = F.lit(0).cast("long")
     correct = F.when(F.col(label) == F.col(prediction), qty).otherwise(nothing)
     counts = ["support", "predicted_qty", "correct_qty"]
     sides = F.stack(F.lit(2), F.col(label), qty, nothing, correct, F.col(prediction), nothing, qty, nothing)
@@ -98,7 +99,8 @@ def regression_metrics(df: DataFrame, label: str, prediction: ColumnLike, by: Na
     With ``worst``, also the mean of that many largest errors as ``worst_mae``.
     """
     rows = df.withColumn("_error", F.abs(F.col(label) - as_column(prediction)))
-    error, mse = F.col("_error"), F.avg(F.pow("_error", 2))
+    error = F.col("_error")
+    mse = F.avg(F.pow("_error", 2))
     figures = group_aggregate(
         rows,
         by,

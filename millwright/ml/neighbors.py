@@ -24,7 +24,8 @@ def knn_predict(
     nearest = found.groupBy(key).agg(
         F.sort_array(F.collect_list(F.struct("position", "neighbor", "distance", "label"))).alias("nearest")
     )
-    labels, count = F.col("nearest.label"), F.size("nearest")
+    labels = F.col("nearest.label")
+    count = F.size("nearest")
     if regression:
         verdict = [(array_sum(labels) / count).alias("predicted")]
     else:

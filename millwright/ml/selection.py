@@ -35,7 +35,8 @@ def select_univariate(df: DataFrame, features: Sequence[str], label: str, k: int
     n, mean, overall = F.col("n"), F.col("mean"), F.col("overall")
     figures = {"n": F.count("*"), "mean": F.avg("value"), "variance": F.var_pop("value"), "low": F.min("value")}
     classes = pin(group_aggregate(_long_form(df, features, label), ["feature", label], **figures))
-    between, groups = F.sum(n * (mean - overall) * (mean - overall)), F.count("*")
+    between = F.sum(n * (mean - overall) * (mean - overall))
+    groups = F.count("*")
     scores = group_aggregate(
         group_transform(classes, "feature", overall=F.sum(n * mean) / F.sum(n)),
         "feature",
@@ -59,12 +60,14 @@ def eliminate_features(df: DataFrame, features: Sequence[str], label: str, keep:
     ``ranking`` is 1 for those and highest for the first dropped; ``coef`` is from the last fit that held the
     ``feature``. There are no rows unless the 0/1 label takes both values.
     """
-    found, results = table_moments(df, [*features, label]), []
+    found = table_moments(df, [*features, label])
+    results = []
     if 0 < (rate := found.mean[-1]) < 1:
         standard = {
             name: (F.col(name) - float(m)) * float(s) for name, m, s in zip(features, found.mean, found.inverse_std)
         }
-        remaining, model = list(features), LinearModel(math.log(rate / (1 - rate)), np.zeros(len(features)))
+        remaining = list(features)
+        model = LinearModel(math.log(rate / (1 - rate)), np.zeros(len(features)))
         while True:
             model = logistic_newton(df, [standard[name] for name in remaining], label, c, start=model)
             if len(remaining) <= keep:

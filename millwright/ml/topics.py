@@ -47,7 +47,8 @@ def topics_lda(
     seed: int = 0,
 ) -> DataFrame:
     """Latent Dirichlet allocation by variational Bayes. A weight is the term's probability in its topic."""
-    counter, topics = count_vectorize(df, tokens, vocabulary), np.zeros((0, 0))
+    counter = count_vectorize(df, tokens, vocabulary)
+    topics = np.zeros((0, 0))
     if count := df.count():
         corpus = training_layout(counter.transform(df).select(key, "features"), key, count, rows_per_task=5_000)
         model = LDA(k=k, seed=seed, maxIter=passes, subsamplingRate=1.0, learningOffset=1.0)
@@ -87,15 +88,18 @@ def topics_nmf(
     A step is one pass with no shuffle of the texts: their own factors are fitted in the task and never stored.
     """
     vectorizer = tfidf_vectorize(df, tokens, vocabulary)
-    words, sparse = vectorizer.stages[0].vocabulary, F.unwrap_udt("features")
+    words = vectorizer.stages[0].vocabulary
+    sparse = F.unwrap_udt("features")
     entries = vectorizer.transform(df).select(key, sparse["indices"].alias("terms"), sparse["values"].alias("weights"))
     corpus = training_layout(entries, key, df.count()).drop(key)
-    topics, explained = np.random.default_rng(seed).random((k, len(words))) ** 4, 0.0
+    topics = np.random.default_rng(seed).random((k, len(words))) ** 4
+    explained = 0.0
     for _ in range(max_steps):
         sums = sum_over_batches(corpus, partial(_factor_sums, topics=topics), k * (k + len(words)))
         gram, products = np.split(sums.reshape(k, -1), [k], axis=1)
         topics = _nonnegative_fit(gram, products, topics * (np.diag(gram) > 0)[:, None])
-        before, explained = explained, (topics * (2 * products - gram @ topics)).sum()
+        before = explained
+        explained = (topics * (2 * products - gram @ topics)).sum()
         topics /= np.maximum(np.linalg.norm(topics, axis=1, keepdims=True), 1e-300)
         if explained - before <= 1e-3 * explained:
             break

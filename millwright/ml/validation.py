@@ -90,11 +90,13 @@ def learning_curve(
 
     The training sets are nested, so the moments of the stretches between their ends give all the fits in one pass.
     """
-    columns, total = [*features, target], pool.count()
+    columns = [*features, target]
+    total = pool.count()
     sizes = [int(total * share) for share in shares]
     sets_holding = add_up((F.col("row_number") <= size).cast("int") for size in sizes)
     stretches = grouped_moments(row_number(pool, (), order_by), columns, [sets_holding])
-    held_out, rows = table_moments(test, columns), []
+    held_out = table_moments(test, columns)
+    rows = []
     for step, size in enumerate(sizes):
         at_least = sum(other >= size for other in sizes)
         train = sum((found for (held,), found in stretches.items() if held >= at_least), Moments.empty(len(columns)))

@@ -73,7 +73,8 @@ def value_counts(df: DataFrame, column: str, dropna: bool = True) -> DataFrame:
 
 def describe(df: DataFrame, columns: Names, by: Names = (), percentiles: Sequence[int] = (25, 50, 75)) -> DataFrame:
     """Per group and ``column_name``: ``n``, ``mean``, ``std``, ``min``, ``max`` and exact ``p25`` and so on."""
-    names, keys = as_list(columns), [*as_list(by), "column_name"]
+    names = as_list(columns)
+    keys = [*as_list(by), "column_name"]
     numeric = df.select(*as_list(by), *[F.col(name).cast("double") for name in names])
     long = numeric.unpivot(as_list(by), names, "column_name", "value")
     figures = {"n": ("value", "count")} | {name: ("value", name) for name in ("mean", "std", "min", "max")}

@@ -101,7 +101,8 @@ class Blocks:
         ``order_by`` must have no ties within a group and consist of plain values. The frame is read more than once,
         so ``pin`` it first if it is costly to compute or may differ between reads.
         """
-        keys, order = as_list(by), sort_keys(order_by)
+        keys = as_list(by)
+        order = sort_keys(order_by)
         place = _place(df, keys, order)
         cuts = _sample_cuts(df.select(place.alias("place")))
         return cls(_with_block_number(df, place, cuts) if cuts else df, keys, order, bool(cuts))
@@ -120,7 +121,8 @@ class Blocks:
             rows = attach(rows, F.broadcast(self._carries(rows, running)), [*self.by, _BLOCK])
         rows = rows.withColumn(_BORROWED, F.lit(False))
         if self.is_cut and sliding:
-            before, after = max(s.before for s in sliding.values()), max(s.after for s in sliding.values())
+            before = max(s.before for s in sliding.values())
+            after = max(s.after for s in sliding.values())
             for count, direction in ((before, 1), (after, -1)):
                 if count:
                     rows = rows.unionByName(self._lent_rows(count, direction), allowMissingColumns=True)
@@ -189,7 +191,8 @@ def _place(df: DataFrame, by: list[str], order: list[SortKey]) -> Column:
     """A struct whose natural order is that of the rows: a hash of the ``group``, then the sort keys."""
     fields = [F.xxhash64(F.lit(0), *[part for key in by for part in (F.col(key), F.isnull(key))]).alias("group")]
     for i, key in enumerate(order):
-        value, dtype = F.col(key.name), df.schema[key.name].dataType
+        value = F.col(key.name)
+        dtype = df.schema[key.name].dataType
         tier = F.when(value.isNull(), -2 if key.nulls_first else 2)
         if key.descending and isinstance(dtype, FractionalType):
             tier = tier.when(F.isnan(value), -1)
@@ -199,12 +202,14 @@ def _place(df: DataFrame, by: list[str], order: list[SortKey]) -> Column:
 
 def _sample_cuts(places: DataFrame) -> list[dict[str, str]]:
     """The sorted places, as text, of the rows that end a block. The sample does not grow with the data."""
-    spark, total = places.sparkSession, places.count()
+    spark = places.sparkSession
+    total = places.count()
     most_blocks = min(_BLOCKS_PER_TASK * task_count(spark), MAX_BLOCKS)
     block_rows = max(setting(spark, "minBlockRows", 32_768), math.ceil(total / most_blocks))
     if total <= block_rows:
         return []
-    step, names = min(_SAMPLES_PER_BLOCK, block_rows), places.schema["place"].dataType.names
+    step = min(_SAMPLES_PER_BLOCK, block_rows)
+    names = places.schema["place"].dataType.names
     sample = places.sample(step / block_rows, seed=0).orderBy("place").limit(2 * step * most_blocks)
     texts = sample.select(*[F.col("place")[name].cast("string") for name in names]).collect()
     ends = [tuple(row) for _, rows in groupby(texts, lambda row: row[0]) for row in list(rows)[step - 1 : -1 : step]]
@@ -220,9 +225,8 @@ def _with_block_number(df: DataFrame, place: Column, cuts: list[dict[str, str]])
     rows = df.withColumn("_place", place)
     place_type = rows.schema["_place"].dataType
     as_text = ", ".join(f"{name}: string" for name in place_type.names)
-    bounds, passed = (
-        array_literal(cuts, f"struct<{as_text}>").cast(f"array<{place_type.simpleString()}>"), F.col(_BLOCK)
-    )
+    bounds = array_literal(cuts, f"struct<{as_text}>").cast(f"array<{place_type.simpleString()}>")
+    passed = F.col(_BLOCK)
     rows = rows.withColumns(
         {_GROUP: F.expr(f"IF(_place.group IN ({cut_groups}), _place.group, NULL)"), _BLOCK: F.lit(0)}
     )

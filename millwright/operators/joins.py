@@ -121,7 +121,8 @@ def asof_grid(
     Among rows of equal time the greatest ``tie_break`` wins. Without ``carry``, only a row exactly on the tick counts.
     Rows are reduced to one per tick before any window, so a group's size is bounded by the grid, however dense it is.
     """
-    keys, width = as_list(by), span_micros(step)
+    keys = as_list(by)
+    width = span_micros(step)
     ordered = list(dict.fromkeys([ts, *as_list(tie_break), *[name for name in df.columns if name not in keys]]))
     micros, slot = F.col("_micros"), F.col("_slot")
     latest = (

@@ -22,7 +22,8 @@ def co_occurring(df: DataFrame, key: Names, item: str, tile_size: int | None = N
     A self-join would make all pairs of a hot key in one task. Here a key with many items is cut into tiles of about
     ``tile_size``, and the pairs of tiles are dealt out over the cluster. Nothing is capped or left out.
     """
-    spark, keys = df.sparkSession, as_list(key)
+    spark = df.sparkSession
+    keys = as_list(key)
     size = tile_size or setting(spark, "pairTileSize", 256)
     large = pin(df.groupBy(*keys).agg(F.ceil(F.count("*") / size).alias("_tiles")).where("_tiles > 1"))
     members = F.collect_list(F.struct(*[name for name in df.columns if name not in keys]))

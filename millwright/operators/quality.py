@@ -34,7 +34,8 @@ def profile(df: DataFrame) -> DataFrame:
     """Per column: its type, nulls, exact number of different values and commonest value, ties going to the smallest."""
     texts = F.array(*[F.col(quoted(name)).cast("string") for name in df.columns])
     counts = df.select(F.posexplode(texts).alias("column_no", "value")).groupBy("column_no", "value").count()
-    qty, missing = F.col("count"), F.isnull("value")
+    qty = F.col("count")
+    missing = F.isnull("value")
     figures = counts.groupBy("column_no").agg(
         F.sum(qty).alias("rows"),
         F.sum(F.when(missing, qty)).alias("null_count"),

@@ -5,7 +5,7 @@ from bisect import bisect_right
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from millwright.columns import ColumnLike, Names, as_column, as_list
@@ -44,41 +44,56 @@ def quantile_columns(df: DataFrame, column: str, by: Names = (), **probs: float)
     return quantiles(df, column, list(probs.values()), by).groupBy(*as_list(by)).agg(*picked)
 
 
+def _runs_around(values: DataFrame, low: float, high: float, detail: int) -> list[Row]:
+    """The sorted ``value`` column in runs, each with its ``low``, ``high`` and ``qty``.
+
+    All below the bracket is one run, and all above it another. Inside, each different value is a run if there are at
+    most ``detail`` of them; otherwise only the bracket's two ends are.
+    """
+    value = F.col("value")
+    side = F.when(value < low, -1).when(value > high, 1).otherwise(0)
+
+    def runs(limit: int, *keys: Column) -> list[Row]:
+        extents = [F.min(value).alias("low"), F.max(value).alias("high"), F.count("*").alias("qty")]
+        return values.groupBy(side, *keys).agg(*extents).orderBy("low").limit(limit).collect()
+
+    if detail and len(each_value := runs(detail + 1, F.when(side == 0, value))) <= detail:
+        return each_value
+    return runs(5, value == low, value == high)
+
+
 def select_quantile(
     df: DataFrame, column: ColumnLike, prob: float, near: tuple[float, float] | None = None
 ) -> float | None:
     """One exact quantile of a whole column, as a number, found without sorting or shuffling the rows.
 
-    A sketch brackets the wanted rank, which narrows the candidates about 150 times per pass, until few enough
-    different values remain to fetch. An iterative fit that needs a median at every step can pass the range in
-    which it expects it as ``near``, which saves a pass if the guess is good.
+    A sketch brackets the wanted rank, which narrows the candidates about 150 times per step, until few enough remain to
+    fetch. An iterative fit that needs a median at every step can pass the range in which it expects it as ``near``,
+    which saves a pass if the guess is good.
     """
     limit = setting(df.sparkSession, "selectionValues", 20_000)
-    values = df.select(as_column(column).cast("double").alias("value")).where(F.col("value").isNotNull())
-    value = F.col("value")
     margin = 3 / _SKETCH_ACCURACY
-    candidates, share = values, prob
-    while True:
-        sketch = F.percentile_approx(value, [max(share - margin, 0.0), min(share + margin, 1.0)], _SKETCH_ACCURACY)
-        bracket, near = near or candidates.agg(sketch).collect()[0][0], None
-        if bracket is None:
-            return None
-        low, high = bracket
-        side = F.when(value < low, -1).when(value > high, 1).otherwise(0)
-        extent = [F.min(value).alias("low"), F.max(value).alias("high"), F.count("*").alias("qty")]
-        runs = values.groupBy(side, F.when(side == 0, value)).agg(*extent).orderBy("low").limit(limit + 1).collect()
-        if len(runs) > limit:
-            runs = values.groupBy(side, value == low, value == high).agg(*extent).orderBy("low").limit(5).collect()
+    values = df.select(as_column(column).cast("double").alias("value")).dropna()
+
+    def narrow(candidates: DataFrame, share: float) -> list[Row]:
+        sketch = F.percentile_approx("value", [max(share - margin, 0.0), min(share + margin, 1.0)], _SKETCH_ACCURACY)
+        ((count, bracket),) = candidates.agg(F.count("*"), sketch).collect()
+        return _runs_around(values, *bracket, limit if count * margin <= limit else 0) if count else []
+
+    def value_at(rank: int, runs: list[Row]) -> tuple[float, list[Row]]:
+        """The value of a rank from 0, and the runs that settled it."""
         ends = list(accumulate(run.qty for run in runs))
-        index = (ends[-1] - 1) * prob
-        found = []
-        for rank in (math.floor(index), math.ceil(index)):
-            at = bisect_right(ends, rank)
-            run, offset = runs[at], rank - ends[at] + runs[at].qty
-            if run.low == run.high or offset in (0, run.qty - 1):
-                found.append(run.high if offset else run.low)
-            else:
-                candidates, share = values.where(value.between(run.low, run.high)), (offset + 0.5) / run.qty
-                break
-        else:
-            return found[0] + (found[1] - found[0]) * (index % 1)
+        at = bisect_right(ends, rank)
+        run = runs[at]
+        offset = rank - ends[at] + run.qty
+        if run.low == run.high or offset in (0, run.qty - 1):
+            return run.high if offset else run.low, runs
+        return value_at(rank, narrow(values.where(F.col("value").between(run.low, run.high)), (offset + 0.5) / run.qty))
+
+    runs = _runs_around(values, *near, limit) if near else narrow(values, prob)
+    if not runs:
+        return None
+    index = (sum(run.qty for run in runs) - 1) * prob
+    below, runs = value_at(math.floor(index), runs)
+    above, _ = value_at(math.ceil(index), runs)
+    return below + (above - below) * (index % 1)

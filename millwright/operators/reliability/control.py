@@ -16,7 +16,8 @@ _D2 = 1.128
 
 def control_chart(df: DataFrame, value: str, by: Names, order_by: Order, sigmas: float = 3) -> DataFrame:
     """An individuals chart: the group's ``center``, ``lcl`` and ``ucl``, and whether a row is ``out_of_control``."""
-    center, reach = F.avg(value), sigmas * F.avg(F.abs("_step")) / _D2
+    center = F.avg(value)
+    reach = sigmas * F.avg(F.abs("_step")) / _D2
     steps = diff(df, value, by, order_by, name="_step")
     limits = pin(group_aggregate(steps, by, center=center, lcl=center - reach, ucl=center + reach))
     outside = (F.col("lcl") < F.col("ucl")) & ~F.col(value).between(F.col("lcl"), F.col("ucl"))

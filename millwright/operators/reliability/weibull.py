@@ -105,7 +105,8 @@ def weibull_mle(df: DataFrame, time: str, failed: str, by: Names = (), min_failu
     )
     fixed = [name for name in groups.columns if name != "_times"]
     state = groups.where(F.col("_times") >= min_failure_times).select(*fixed, F.lit(1.0).alias("shape"))
-    shape, log_age = F.col("shape"), F.log(F.col(time) / F.col("_oldest"))
+    shape = F.col("shape")
+    log_age = F.log(F.col(time) / F.col("_oldest"))
     power = F.col("_units") * F.exp(shape * log_age)
     sums = [F.sum(power), F.sum(power * log_age), F.sum(power * log_age * log_age)]
     updated = clip(_newton_step(shape, F.col("_mean_log"), *sums), shape / 4, shape * 4)
@@ -122,7 +123,8 @@ def weibull_mle(df: DataFrame, time: str, failed: str, by: Names = (), min_failu
 
 def _fit_age_counts(ages: np.ndarray, units: np.ndarray, mean_log_failure: float, failures: int) -> tuple[float, float]:
     oldest = ages.max()
-    log_ages, shape = np.log(ages / oldest), 1.0
+    log_ages = np.log(ages / oldest)
+    shape = 1.0
     for _ in range(_MAX_STEPS):
         power = units * np.exp(shape * log_ages)
         step = _newton_step(
@@ -176,7 +178,8 @@ def life_at_probability(probability: ColumnLike) -> Column:
 
 def failure_density(time: ColumnLike) -> Column:
     """On rows with ``shape`` and ``scale``: the probability density of failing at this age."""
-    shape, relative = F.col("shape"), as_column(time) / F.col("scale")
+    shape = F.col("shape")
+    relative = as_column(time) / F.col("scale")
     return shape / F.col("scale") * F.pow(relative, shape - 1) * F.exp(-F.pow(relative, shape))
 
 

@@ -96,7 +96,8 @@ def slice_rows(df: DataFrame, order_by: Order, start: int = 0, stop: int | None
 
 def slice_time(df: DataFrame, ts: str, start: str, end: str | None = None) -> DataFrame:
     """Keep whole periods named by partial dates, such as ``2017-06`` to ``2018``. The range reaches the scan."""
-    low, high = pd.Period(start).start_time, (pd.Period(end or start) + 1).start_time
+    low = pd.Period(start).start_time
+    high = (pd.Period(end or start) + 1).start_time
     dtype = df.schema[ts].dataType
     return df.where((F.col(ts) >= F.lit(str(low)).cast(dtype)) & (F.col(ts) < F.lit(str(high)).cast(dtype)))
 

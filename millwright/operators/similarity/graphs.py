@@ -64,7 +64,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     neighbours hashes lowest, which removes a steady share of the nodes per step, whatever the graph's diameter. Once
     the remaining edges are counted to be few, one task finishes them.
     """
-    graph, merges = _simplified(edges), []
+    graph = _simplified(edges)
+    merges = []
     for step in count():
         if graph.count() <= setting(edges.sparkSession, "smallGraphEdges", 200_000):
             break

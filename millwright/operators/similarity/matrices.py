@@ -15,6 +15,7 @@ from millwright.functions.vectors import array_sum, rowwise, sparse_entries, to_
 from millwright.operators.aggregates import AGGREGATES
 from millwright.operators.sorting import top_k
 from millwright.operators.stats.moments import sum_over_batches
+from millwright.operators.windows import group_transform
 from millwright.runtime import local_frame, pin, setting
 
 _MAX_STEPS = 50
@@ -93,14 +94,16 @@ def _solve_heavy_columns(entries: DataFrame, heavy: DataFrame, k: int, tolerance
     lists = entries.join(heavy, "column").groupBy("row").agg(F.collect_list(F.struct("number", "value")).alias("list"))
     rows = pin(lists.select("list.number", "list.value"))
     # Starting from noise scaled by each column's weight saves about one step.
-    image, values = np.random.default_rng(seed).normal(size=(len(masses), 2 * k + 10)) * masses[:, None], np.zeros(0)
+    image = np.random.default_rng(seed).normal(size=(len(masses), 2 * k + 10)) * masses[:, None]
+    values = np.zeros(0)
     for _ in range(_MAX_STEPS):
         basis = np.linalg.qr(image)[0]
         image = (
             sum_over_batches(rows, partial(_normal_product, basis=basis.T.copy()), basis.size).reshape(-1, len(basis)).T
         )
         both = np.hstack([basis, image])
-        previous, (values, directions, _) = values, _ritz(both.T @ both, k)
+        previous = values
+        values, directions, _ = _ritz(both.T @ both, k)
         if _settled(previous, values, tolerance):
             break
     return basis, values, directions
@@ -113,7 +116,8 @@ def _solve_all_columns(entries: DataFrame, basis: DataFrame, width: int, k: int,
         image = _times_thin(entries, _times_thin(entries, basis, "column", "row", width), "row", "column", width)
         both = pin(basis.join(image.toDF("column", "z"), "column"))
         gram = sum_over_batches(both.select(F.concat("q", "z")), _gram, 4 * width * width).reshape(2 * width, 2 * width)
-        previous, (values, directions, to_next) = values, _ritz(gram, k)
+        previous = values
+        values, directions, to_next = _ritz(gram, k)
         if _settled(previous, values, tolerance):
             break
         basis = both.select("column", rowwise(lambda z, by=to_next: z @ by, "z", "array<double>").alias("q"))
@@ -141,7 +145,8 @@ def truncated_svd(matrix: DataFrame, k: int, tolerance: float = 1e-3, seed: int
     first on the heaviest columns, where a step is one pass with no shuffle. If there are more columns than fit in
     memory, it goes on from there over all of them with joins.
     """
-    spark, limit = matrix.sparkSession, setting(matrix.sparkSession, "svdColumnsInMemory", 100_000)
+    spark = matrix.sparkSession
+    limit = setting(matrix.sparkSession, "svdColumnsInMemory", 100_000)
     entries = pin(matrix.toDF("row", "column", "value"))
     masses = entries.groupBy("column").agg(exact_sum(F.pow("value", 2)).alias("mass"))
     heaviest = top_k(masses, [desc("mass"), "column"], limit + 1).collect()

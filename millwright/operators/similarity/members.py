@@ -69,7 +69,8 @@ def similar_members(df: DataFrame, member: str, group: str, k: int, group_count:
         .groupBy(*names)
         .agg(F.count("*").alias("shared"))
     )
-    a, b = F.col("size").cast("double"), F.col("other_size").cast("double")
+    a = F.col("size").cast("double")
+    b = F.col("other_size").cast("double")
     phi = F.round((total * F.col("shared") - a * b) / F.sqrt(a * (total - a) * b * (total - b)), DECIMALS)
     best = top_k_per_group(shared.withColumn("phi", phi), "member", [desc("phi"), "other_id"], k)
     return best.select(F.col("member").alias(member), "position", "other_id", "shared", "phi")

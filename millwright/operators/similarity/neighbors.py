@@ -39,8 +39,11 @@ def sample_vectors(df: DataFrame, vector: str, count: int, seed: int = 0) -> np.
 
 def _search_tile(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
     """The ``k`` nearest candidates of each query that are within its radius, and any that tie with them."""
-    q, r, radius = to_matrix(queries["vector"]), to_matrix(candidates["vector"]), queries["radius"].to_numpy()
-    extent, found = np.square(r - r[0]).sum(1).max(), []
+    q = to_matrix(queries["vector"])
+    r = to_matrix(candidates["vector"])
+    radius = queries["radius"].to_numpy()
+    extent = np.square(r - r[0]).sum(1).max()
+    found = []
     for rows in np.array_split(np.arange(len(q)), math.ceil(len(q) * len(r) / _DISTANCES_AT_ONCE)):
         rough = squared_distances(q[rows], r)
         last = min(k, len(r)) - 1
@@ -53,7 +56,8 @@ def _search_tile(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
 
 def _cells_within_reach(pivots: np.ndarray):
     def cells(vectors: pa.Array, homes: pa.Array, radii: pa.Array) -> pa.Array:
-        home, radius = homes.to_numpy(), radii.to_numpy()[:, None]
+        home = homes.to_numpy()
+        radius = radii.to_numpy()[:, None]
         to_pivots = squared_distances(to_matrix(vectors), pivots)
         to_home = to_pivots[np.arange(len(home)), home][:, None]
         # Another cell lies beyond the plane halfway between its pivot and the query's own.
@@ -86,7 +90,8 @@ def nearest_neighbors(
         cell_rows = setting(queries.sparkSession, "neighborCellRows", max(512, width * math.isqrt(count) // 4))
         pivots = sample_vectors(eligible, "vector", min(math.ceil(count / cell_rows), MAX_PIVOTS))
         home = rowwise(lambda rows: squared_distances(rows, pivots).argmin(1), "vector", "long")
-        placed, asking = pin(eligible.withColumn("cell", home)), pin(standard(queries).withColumn("cell", home))
+        placed = pin(eligible.withColumn("cell", home))
+        asking = pin(standard(queries).withColumn("cell", home))
 
         def search(visits: DataFrame) -> DataFrame:
             return cogroup_in_tiles(visits, placed, "cell", _TILE_ROWS, lambda q, r: _search_tile(q, r, wanted), schema)

@@ -26,7 +26,8 @@ def _min_hashes(count: int, seed: int):
 
     def draw(terms: pa.Array, weights: pa.Array) -> pa.Array:
         rows, term, weight = sparse_entries(terms, weights)
-        starts, drawn = np.searchsorted(rows, np.arange(len(terms))), np.empty((len(terms), count), np.int64)
+        starts = np.searchsorted(rows, np.arange(len(terms)))
+        drawn = np.empty((len(terms), count), np.int64)
         for i, multiplier in enumerate(multipliers):
             arrival = -np.log(((term.view(np.uint64) * multiplier >> 11) + 0.5) / 2**53) / np.square(weight)
             first = arrival == np.minimum.reduceat(arrival, starts)[rows]
@@ -48,7 +49,8 @@ def _compare_block(block: pa.Table, k: int) -> pa.Table:
         dense[rows[chosen], column[chosen] - start] = weight[chosen]
         cosines += dense @ dense.T
     np.fill_diagonal(cosines, 0)
-    each, found = np.arange(len(block)), []
+    each = np.arange(len(block))
+    found = []
     for _ in range(k):
         best = cosines.argmax(1)
         found.append((each, best, cosines[each, best]))

@@ -6,7 +6,6 @@ from fractions import Fraction
 
 import numpy as np
 import pandas as pd
-from numpy.polynomial import Polynomial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,7 +13,7 @@ from millwright.columns import ColumnLike, Names, as_column, as_list
 from millwright.functions.conditional import present
 from millwright.functions.nested import array_literal
 from millwright.functions.numbers import clip
-from millwright.functions.vectors import rowwise
+from millwright.functions.vectors import double_array, rowwise
 from millwright.operators.aggregates import group_aggregate
 from millwright.operators.lookup import attach
 from millwright.operators.quantiles import select_quantile
@@ -24,36 +23,43 @@ from millwright.runtime import local_frame, pin
 
 _MAX_STEPS = 200
 _NEWTON_STEPS = 25
+# The median absolute value of a standard normal variable.
+_NORMAL_MEDIAN_DEVIATION = 0.6745
+
+
+def _solve_polynomials(figures: np.ndarray, terms: int) -> np.ndarray:
+    """From each row of ``polyfit``'s aggregates, the r2 followed by the coefficients in the original x and y."""
+    centre, unit, base, squares = figures[:, :4].T
+    powers, products = figures[:, 4:-terms], figures[:, -terms:]
+    scaled = (np.linalg.pinv(powers[:, np.add.outer(range(terms), range(terms))]) @ products[:, :, None])[:, :, 0]
+    total = squares - products[:, 0] ** 2 / powers[:, 0]
+    r2 = 1 - (squares - (scaled * products).sum(1)) / np.where(total > 0, total, np.nan)
+    coefs = [
+        sum(scaled[:, k] * math.comb(k, j) * (-centre) ** (k - j) / unit**k for k in range(j, terms))
+        for j in range(terms)
+    ]
+    return np.column_stack([r2, coefs[0] + base, *coefs[1:]])
 
 
 def polyfit(df: DataFrame, x: str, y: str, degree: int, by: Names = ()) -> DataFrame:
     """Each group's least-squares polynomial: ``n``, ``coefs`` from the constant up, and ``r2``, null for a constant y.
 
-    Spark sums the powers of x, scaled to [-1, 1] for precision. Only the small normal equations are solved in NumPy.
+    Spark sums the powers of x, standardized for precision. Only the small normal equations are solved in NumPy.
     """
     terms = degree + 1
-    ranged = group_transform(df.where(present(x, y)), by, _low=F.min(x), _high=F.max(x), _base=F.min(y))
-    scaled = F.zeroifnull(F.try_divide(2.0 * F.col(x) - F.col("_low") - F.col("_high"), F.col("_high") - F.col("_low")))
-    rise = (F.col(y) - F.col("_base")).cast("double")
-    sums = [F.sum(F.pow(scaled, k)) for k in range(2 * degree + 1)] + [
-        F.sum(rise * F.pow(scaled, k)) for k in range(terms)
-    ]
-    figures = F.array(F.min("_low"), F.min("_high"), F.min("_base"), F.sum(rise * rise), *sums).cast("array<double>")
-
-    def solve(low: float, high: float, base: float, squares: float, *sums: float) -> list[float]:
-        powers, products = np.array(sums[:-terms]), np.array(sums[-terms:])
-        coefs = np.linalg.lstsq(powers[np.add.outer(range(terms), range(terms))], products)[0]
-        plain = Polynomial(coefs, domain=[low, high]).convert().coef if high > low else coefs
-        total = squares - products[0] ** 2 / powers[0]
-        r2 = 1 - (squares - coefs @ products) / total if total > 0 else math.nan
-        return [r2, *np.pad(plain, (0, terms - len(plain))) + base * np.eye(1, terms)[0]]
-
-    groups = group_aggregate(ranged, by, n=F.count("*"), _figures=figures).where(F.col("n") > degree)
-    fits = groups.withColumn(
-        "_fit", rowwise(lambda rows: np.array([solve(*row) for row in rows]), "_figures", "array<double>")
-    )
+    origin = {"_centre": F.avg(x), "_unit": F.coalesce(F.nullifzero(F.stddev_pop(x)), F.lit(1.0)), "_base": F.min(y)}
+    scaled = (F.col(x) - F.col("_centre")) / F.col("_unit")
+    rise = F.col(y).cast("double") - F.col("_base")
+    powers = [F.sum(F.pow(scaled, k)) for k in range(2 * degree + 1)]
+    products = [F.sum(rise * F.pow(scaled, k)) for k in range(terms)]
+    figures = double_array(*map(F.min, origin), F.sum(rise * rise), *powers, *products)
     r2 = F.nanvl(F.col("_fit")[0], F.lit(None).cast("double"))
-    return fits.select(*as_list(by), "n", F.slice("_fit", 2, terms).alias("coefs"), r2.alias("r2"))
+    return (
+        group_aggregate(group_transform(df.where(present(x, y)), by, **origin), by, n=F.count("*"), _figures=figures)
+        .where(F.col("n") > degree)
+        .withColumn("_fit", rowwise(lambda rows: _solve_polynomials(rows, terms), "_figures", "array<double>"))
+        .select(*as_list(by), "n", F.slice("_fit", 2, terms).alias("coefs"), r2.alias("r2"))
+    )
 
 
 def polynomial_value(coefs: ColumnLike, x: ColumnLike) -> Column:
@@ -78,7 +84,9 @@ def curve_fit(df: DataFrame, y: str, model: Callable[..., Column], start: Mappin
         found = table_moments(df.where(present(*columns)), columns)
         return found.scatter + found.n * np.outer(found.mean, found.mean), found.n
 
-    values, damping, converged = np.array(list(start.values()), float), 1e-4, False
+    values = np.array(list(start.values()), float)
+    damping = 1e-4
+    converged = False
     products, n = cross_products(values)
     for _ in range(_MAX_STEPS if n and np.isfinite(products).all() else 0):
         curvature = products[:-1, :-1] * (1 + damping * np.eye(len(names)))
@@ -87,7 +95,9 @@ def curve_fit(df: DataFrame, y: str, model: Callable[..., Column], start: Mappin
             break
         trial, trial_n = cross_products(values + step)
         if trial_n == n and trial[-1, -1] <= products[-1, -1]:
-            values, products, damping = values + step, trial, damping / 10
+            values = values + step
+            products = trial
+            damping = damping / 10
         else:
             damping = max(damping * 10, 1e-3)
     rmse = math.sqrt(products[-1, -1] / n) if n else None
@@ -107,7 +117,8 @@ def _best_power(x: np.ndarray, weights: np.ndarray, y: np.ndarray) -> tuple[floa
         return weights @ errors**2, a, -a * (weights * errors) @ (power * logs)
 
     b = min(np.linspace(-8, 8, 321), key=lambda candidate: profile(candidate)[0])
-    step, downhill = 0.05, -np.sign(profile(b)[2])
+    step = 0.05
+    downhill = -np.sign(profile(b)[2])
     while profile(b + downhill * step)[2] * downhill < 0 and step < 30:
         b, step = b + downhill * step, step * 2
     while step > 1e-15:
@@ -173,7 +184,7 @@ def huber_line(df: DataFrame, x: str, y: str, tuning: float = 1.345) -> tuple[fl
     for step_no in range(_MAX_STEPS):
         residual = F.col(y) - float(line[0]) - float(line[1]) * z
         median = select_quantile(rows, F.abs(residual), 0.5, expected)
-        limit = tuning * median / 0.6745
+        limit = tuning * median / _NORMAL_MEDIAN_DEVIATION
         if limit <= 1e-12 * found.std[1]:
             break
         inside = F.abs(residual) <= limit
@@ -185,7 +196,7 @@ def huber_line(df: DataFrame, x: str, y: str, tuning: float = 1.345) -> tuple[fl
         step = np.linalg.lstsq(np.reshape(newton if use_newton else reweighted, (2, 2)), gradient)[0]
         line += step
         moved = float(np.abs(step).sum())
-        if moved <= 1e-8 * limit:
+        if moved <= 1e-9 * limit:
             break
         expected = (median - 2 * moved, median + 2 * moved) if moved < 0.003 * median else None
     return float(line[0] - line[1] * centre / unit), float(line[1] / unit)

@@ -78,7 +78,8 @@ def ecdf(df: DataFrame, column: str, by: Names = (), alpha: float = 0.05) -> Dat
 
     The band is Dvoretzky, Kiefer and Wolfowitz's, and holds for the whole curve at once.
     """
-    share, reach = F.col("upto") / F.col("n"), F.sqrt(math.log(2 / alpha) / (2 * F.col("n")))
+    share = F.col("upto") / F.col("n")
+    reach = F.sqrt(math.log(2 / alpha) / (2 * F.col("n")))
     return value_ranks(df, column, by).select(
         *as_list(by),
         column,
@@ -94,7 +95,8 @@ def kde(df: DataFrame, column: str, grid: Sequence[float], by: Names = (), bandw
 
     The ``bandwidth`` defaults to Scott's rule, which leaves out groups whose values are all equal.
     """
-    keys, values = as_list(by), df.where(present(column))
+    keys = as_list(by)
+    values = df.where(present(column))
     scott = F.stddev_samp(column) * F.pow(F.count("*"), -0.2)
     widths = group_aggregate(values, keys, bandwidth=scott if bandwidth is None else F.lit(float(bandwidth)))
     counts = attach(values.groupBy(*keys, column).count(), widths, keys).where("bandwidth > 0")
@@ -115,7 +117,8 @@ def fit_distribution(df: DataFrame, column: str, families: Sequence[str], by: Na
     ``rayleigh`` (scale) and, for values between 0 and 1, ``beta`` (its two shapes).
     """
     x = F.col(column).cast("double")
-    mean, variance = F.avg(x), F.var_pop(x)
+    mean = F.avg(x)
+    variance = F.var_pop(x)
     concentration = F.try_divide(mean * (1 - mean), variance) - 1
     estimates = {
         "normal": (mean, F.sqrt(variance)),

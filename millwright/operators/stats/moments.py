@@ -80,7 +80,8 @@ def stable_inverse(gram: np.ndarray) -> np.ndarray | None:
 
 def grouped_moments(df: DataFrame, columns: Sequence[ColumnLike], by: Sequence[ColumnLike]) -> dict[tuple, Moments]:
     """The moments of a few complete columns in each of a bounded number of groups, such as classes or folds."""
-    width, keys = len(columns), [f"key_{i}" for i in range(len(by))]
+    width = len(columns)
+    keys = [f"key_{i}" for i in range(len(by))]
     upper = np.triu_indices(width)
     rows = df.select(*by, *[as_column(c).cast("double") for c in columns]).toDF(*keys, *[f"x{i}" for i in range(width)])
     means = ", ".join(f"avg(x{i})" for i in range(width))
@@ -105,7 +106,8 @@ def sum_over_batches(df: DataFrame, contribution: Callable[[pa.RecordBatch], np.
 
     Each task sums its own batches. Those sums are fetched if together they are small, and else added up by a shuffle.
     """
-    tasks, budget = task_count(df.sparkSession), setting(df.sparkSession, "fetchedPartialValues", 4_000_000)
+    tasks = task_count(df.sparkSession)
+    budget = setting(df.sparkSession, "fetchedPartialValues", 4_000_000)
     piece_size = max(budget // tasks, 64)
 
     def task_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -122,7 +124,8 @@ def sum_over_batches(df: DataFrame, contribution: Callable[[pa.RecordBatch], np.
     pieces = inputs.coalesce(tasks).mapInArrow(task_pieces, _PIECES)
     if size > piece_size:
         pieces = pieces.groupBy("start").applyInArrow(add_pieces, _PIECES)
-    total, fetched = np.zeros(size), pieces.toArrow()
+    total = np.zeros(size)
+    fetched = pieces.toArrow()
     for start, piece in zip(fetched["start"].to_pylist(), fetched["piece"].to_numpy()):
         total[start : start + len(piece)] += piece
     return total

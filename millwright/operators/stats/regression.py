@@ -25,7 +25,8 @@ _OLS_SCHEMA = (
 
 def linear_trend(df: DataFrame, x: str, y: str, by: Names = ()) -> DataFrame:
     """Each group's straight line: ``n``, ``slope``, ``intercept``, ``r2`` and the slope's ``std_error``."""
-    n, r2 = F.regr_count(y, x), F.regr_r2(y, x)
+    n = F.regr_count(y, x)
+    r2 = F.regr_r2(y, x)
     variance = F.try_divide(F.regr_syy(y, x) * F.abs(1 - r2), F.when(n > 2, (n - 2) * F.regr_sxx(y, x)))
     line = {"slope": F.regr_slope(y, x), "intercept": F.regr_intercept(y, x)}
     return group_aggregate(df, by, n=n, **line, r2=r2, std_error=F.sqrt(variance))
@@ -40,16 +41,19 @@ def ols(
     freedom.
     """
     found = table_moments(df.where(present(*features, target)), [*features, target])
-    fit, dof = found.least_squares(), found.n - len(features) - 1
+    fit = found.least_squares()
+    dof = found.n - len(features) - 1
     if fit is None or dof < 1:
         return local_frame(df.sparkSession, [], _OLS_SCHEMA)
-    inverse, means = stable_inverse(found.scatter[:-1, :-1]), found.mean[:-1]
+    inverse = stable_inverse(found.scatter[:-1, :-1])
+    means = found.mean[:-1]
     coefs = np.append(*fit)
     errors = np.sqrt(
         found.squared_error(*fit) / dof * np.append(1 / found.n + means @ inverse @ means, np.diag(inverse))
     )
     t = np.divide(coefs, errors, out=np.full_like(coefs, np.nan), where=errors > 0)
-    p, reach = t_tails(t, dof), t_threshold(1 - level, dof) * errors
+    p = t_tails(t, dof)
+    reach = t_threshold(1 - level, dof) * errors
     figures = zip(coefs, errors, t, np.where(p < SMALLEST_P_VALUE, 0.0, p), coefs - reach, coefs + reach)
     rows = [(term, *row, found.n, found.r2(*fit)) for term, row in zip(["intercept", *(names or features)], figures)]
     return local_frame(df.sparkSession, rows, _OLS_SCHEMA)
@@ -75,7 +79,8 @@ def regression_outliers(df: DataFrame, target: str, features: Sequence[str], alp
     """
     rows = df.where(present(*features, target))
     found = table_moments(rows, [*features, target])
-    fit, dof = found.least_squares(), found.n - len(features) - 2
+    fit = found.least_squares()
+    dof = found.n - len(features) - 2
     if fit is None or dof < 1:
         nothing = dict.fromkeys(["residual", "leverage", "student_resid"], F.lit(None).cast("double"))
         return rows.withColumns({**nothing, "outlier": F.lit(False)}).limit(0)
@@ -85,7 +90,8 @@ def regression_outliers(df: DataFrame, target: str, features: Sequence[str], alp
     scored = rows.withColumns(
         {"residual": F.col(target) - linear_combination(features, fit[1], fit[0]), "leverage": leverage}
     )
-    residual, rest = F.col("residual"), 1 - F.col("leverage")
+    residual = F.col("residual")
+    rest = 1 - F.col("leverage")
     variance = (float(found.squared_error(*fit)) * rest - residual * residual) / dof
     student = F.when((variance > 0) & (rest > 1e-12), residual / F.sqrt(variance))
     threshold = float(t_threshold(alpha / found.n, dof))
@@ -113,7 +119,8 @@ def vif_prune(df: DataFrame, columns: Sequence[str], threshold: float = 10) -> D
     gram = found.scatter + found.n * np.outer(found.mean, found.mean)
     lengths = np.sqrt(np.where(np.diag(gram) > 0, np.diag(gram), 1))
     cosines = gram / np.outer(lengths, lengths)
-    remaining, results = list(range(len(columns))), {}
+    remaining = list(range(len(columns)))
+    results = {}
     while remaining:
         factors = {i: _inflation(cosines, i, [j for j in remaining if j != i]) for i in remaining}
         results |= {i: (None, factor) for i, factor in factors.items()}

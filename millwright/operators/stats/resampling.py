@@ -83,7 +83,9 @@ def _labels_in_block(block: int, ends: np.ndarray, labels: int, shuffles: int, s
     The labels are split between two halves of the blocks again and again. Each split has its own seed, so all blocks
     agree on it without exchanging anything, and their counts add up to exactly ``labels``.
     """
-    low, high, dealt = 0, len(ends) - 1, np.full(shuffles, labels)
+    low = 0
+    high = len(ends) - 1
+    dealt = np.full(shuffles, labels)
     while high - low > 1:
         middle = (low + high) // 2
         random = np.random.default_rng([seed, low, high])
@@ -92,51 +94,60 @@ def _labels_in_block(block: int, ends: np.ndarray, labels: int, shuffles: int, s
     return dealt
 
 
-def permutation_test(
-    df: DataFrame, key: Names, column: str, group: str, levels: tuple, shuffles: int = 10_000, seed: int = 0
-) -> DataFrame:
-    """One row of ``n_a``, ``n_b``, ``mean_diff``, ``shuffles`` and the one-sided ``p_value`` of that difference.
+def _random_subset_sums(rows: DataFrame, n: int, subset_size: int, shuffles: int, seed: int) -> DataFrame:
+    """For each ``shuffle``, the ``total`` of ``value`` over a uniformly random subset of the ``n`` rows.
 
-    Each shuffle deals the two labels out again over all rows, keeping both group sizes. Within a block, the rows that
-    get the first label are a run of a shuffled deck after a random cut. That is a uniformly random subset, and its sum
-    is a difference of two prefix sums, so a deck can serve many shuffles. ``key`` identifies a row.
+    Within a block, the subset is a run of a shuffled deck after a random cut. Its sum is a difference of two prefix
+    sums, so one deck can serve many shuffles. Rows are dealt to blocks by their random ``lot``.
     """
-    spark, schema = df.sparkSession, "n_a long, n_b long, mean_diff double, shuffles int, p_value double"
-    rows = pin(df.where(present(column) & F.col(group).isin(list(levels))).select(*as_list(key), column, group))
-    a, b = (F.when(F.col(group) == level, F.col(column)) for level in levels)
-    n_a, n_b, sum_a, sum_b, size = (
-        rows.agg(F.count(a), F.count(b), exact_sum(a), exact_sum(b), F.max(F.abs(column)))
-        .first()
-    )
-    if not (n_a and n_b):
-        return local_frame(spark, [(n_a, n_b, None, shuffles, None)], schema)
-    n, centre = n_a + n_b, (sum_a + sum_b) / (n_a + n_b)
     block_count = min(math.ceil(n / _SHUFFLE_BLOCK_ROWS), math.isqrt(n) // 4 + 1, _MAX_SHUFFLE_BLOCKS)
-    blocks = rows.select(
-        hash_bucket(block_count, *as_list(key), seed=seed).alias("block"), F.col(column).alias("value")
-    )
-    sizes = np.zeros(block_count + 1, np.int64)
-    for number, count in blocks.groupBy("block").count().collect():
-        sizes[number + 1] = count
-    ends, deck_count = np.cumsum(sizes), min(max(math.ceil(shuffles / block_count), _MIN_DECKS), shuffles)
+    deck_count = min(max(math.ceil(shuffles / block_count), _MIN_DECKS), shuffles)
+    blocks = rows.select(F.pmod("lot", block_count).alias("block"), "value")
+    sizes = dict(blocks.groupBy("block").count().collect())
+    ends = np.cumsum([0, *[sizes.get(number, 0) for number in range(block_count)]])
 
     def deal(block: pd.DataFrame) -> pd.DataFrame:
-        number, values = int(block["block"].iloc[0]), np.sort(block["value"].to_numpy(float)) - centre
-        taken = _labels_in_block(number, ends, n_a, shuffles, seed)
+        number = int(block["block"].iloc[0])
+        values = np.sort(block["value"].to_numpy())
+        taken = _labels_in_block(number, ends, subset_size, shuffles, seed)
         random = np.random.default_rng([seed, number, number])
-        cuts, totals = random.integers(len(values), size=shuffles), np.empty(shuffles)
+        cuts = random.integers(len(values), size=shuffles)
+        totals = np.empty(shuffles)
         for deck in range(deck_count):
             sums = np.concatenate([[0], np.cumsum(np.tile(random.permutation(values), 2))])
             served = slice(deck, None, deck_count)
             totals[served] = sums[cuts[served] + taken[served]] - sums[cuts[served]]
         return pd.DataFrame({"shuffle": np.arange(shuffles), "total": totals})
 
-    shares = (
-        blocks.repartition(task_count(spark), "block")
+    return (
+        blocks.repartition(task_count(rows.sparkSession), "block")
         .groupBy("block")
         .applyInPandas(deal, "shuffle long, total double")
+        .groupBy("shuffle")
+        .agg(F.sum("total").alias("total"))
     )
-    # The difference of means grows with the first group's sum, so comparing sums is enough. Ties count.
-    observed = sum_a - n_a * centre - 1e-12 * size * math.sqrt(n)
-    reached = shares.groupBy("shuffle").agg(F.sum("total").alias("total")).where(F.col("total") >= observed).count()
-    return local_frame(spark, [(n_a, n_b, sum_a / n_a - sum_b / n_b, shuffles, reached / shuffles)], schema)
+
+
+def permutation_test(
+    df: DataFrame, key: Names, column: str, group: str, levels: tuple, shuffles: int = 10_000, seed: int = 0
+) -> DataFrame:
+    """One row of ``n_a``, ``n_b``, ``mean_diff``, ``shuffles`` and the one-sided ``p_value`` of that difference.
+
+    Each shuffle deals the two labels out again over all rows, keeping both group sizes. ``key`` identifies a row.
+    """
+    compared = df.where(present(column) & F.col(group).isin(list(levels)))
+    rows = pin(compared.select(row_hash(*as_list(key), seed=seed), column, group).toDF("lot", "value", "level"))
+    a, b = (F.when(F.col("level") == level, F.col("value")) for level in levels)
+    figures = rows.agg(F.count(a), F.count(b), exact_sum(a), exact_sum(b), F.max(F.abs("value")))
+    n_a, n_b, sum_a, sum_b, largest = figures.first()
+    mean_diff = p_value = None
+    if n_a and n_b:
+        n = n_a + n_b
+        mean = (sum_a + sum_b) / n
+        sums = _random_subset_sums(rows.withColumn("value", F.col("value") - mean), n, n_a, shuffles, seed)
+        # The difference of means grows with the first group's sum, so comparing sums is enough. Ties count.
+        observed = sum_a - n_a * mean - 1e-12 * largest * math.sqrt(n)
+        mean_diff = sum_a / n_a - sum_b / n_b
+        p_value = sums.where(F.col("total") >= observed).count() / shuffles
+    schema = "n_a long, n_b long, mean_diff double, shuffles int, p_value double"
+    return local_frame(df.sparkSession, [(n_a, n_b, mean_diff, shuffles, p_value)], schema)

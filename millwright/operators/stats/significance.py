@@ -69,7 +69,9 @@ def rank_tests(df: DataFrame, column: str, group: str, levels: tuple, by: Names
     running = {f"{side}_upto": Running("sum", side) for side in "ab"}
     totals = {f"n_{side}": Running("sum", side, Reach.GROUP) for side in "ab"}
     placed = Blocks.of(counts, keys, column).add(**running, **totals).frame()
-    n_a, n_b, tied = F.col("n_a"), F.col("n_b"), F.col("a") + F.col("b")
+    n_a = F.col("n_a")
+    n_b = F.col("n_b")
+    tied = F.col("a") + F.col("b")
     n = n_a + n_b
     figures = group_aggregate(
         placed.where((n_a > 0) & (n_b > 0)),
@@ -95,7 +97,8 @@ def ks_test(df: DataFrame, column: str, group: str | None = None, levels: tuple
     fitted = group_aggregate(df, by, _mean=F.avg(column), _std=F.stddev_samp(column))
     points = attach(value_ranks(df, column, by), fitted, by)
     points = points.withColumn("_normal", normal_cdf(F.try_divide(F.col(column) - F.col("_mean"), "_std")))
-    above, below = F.col("upto") / F.col("n"), (F.col("upto") - F.col("qty")) / F.col("n")
+    above = F.col("upto") / F.col("n")
+    below = (F.col("upto") - F.col("qty")) / F.col("n")
     gap = F.greatest(above - F.col("_normal"), F.col("_normal") - below)
     return group_aggregate(points, by, n=F.max("n"), ks_stat=F.max(gap))
 
@@ -125,7 +128,8 @@ def welch_t_test(df: DataFrame, column: str, group: str, levels: tuple, by: Name
 
 def anova(df: DataFrame, column: str, group: str, by: Names = ()) -> DataFrame:
     """The one-way test of equal means: ``dof_between``, ``dof_within``, ``f_stat`` and its ``p_value``."""
-    keys, n = as_list(by), F.col("n")
+    keys = as_list(by)
+    n = F.col("n")
     rows = df.where(present(column, group))
     cells = pin(group_aggregate(rows, [*keys, group], n=F.count("*"), mean=F.avg(column), variance=F.var_pop(column)))
     between = F.try_divide(F.sum(n * F.pow(F.col("mean") - F.col("grand_mean"), 2)), F.count("*") - 1)

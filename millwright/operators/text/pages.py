@@ -80,7 +80,9 @@ def html_select(df: DataFrame, page: str, tag: str, attributes: Mapping[str, str
     """
 
     def elements(source: str) -> list[tuple]:
-        source, found, unclosed = re.sub(_HIDDEN, "", source), [], []
+        source = re.sub(_HIDDEN, "", source)
+        found = []
+        unclosed = []
         for mark in re.finditer(rf"(?i)<(/?){re.escape(tag)}(?=[\s/>])({_TAG_BODY})>", source):
             if not mark[1]:
                 unclosed.append((len(found), mark.end()))
@@ -108,7 +110,8 @@ def _find_rows(source: str) -> list[tuple]:
             table["cells"].append((cell[0], source[cell[1] : end]))
 
     for mark in re.finditer(rf"(?i)<(/?)(table|tr|td|th)(?=[\s/>])({_TAG_BODY})>", source):
-        closing, name = mark[1], mark[2].lower()
+        closing = mark[1]
+        name = mark[2].lower()
         if name == "table" and not closing:
             table_count += 1
             open_tables.append({"number": table_count, "rows": 0, "cells": None})

@@ -19,7 +19,8 @@ _MAX_STEPS = 60
 _MAX_RESTARTS = 25
 _MIN_GAIN = 1e-5
 # A fit is accepted once no single coefficient, moved by the probe, lowers the squared errors by this share.
-_PROBE, _PROBE_GAIN = 0.01, 0.005
+_PROBE = 0.01
+_PROBE_GAIN = 0.005
 # Moving-average terms that amplify a past error more than this fit rounding noise rather than the series.
 _MAX_ECHO = 1e3
 
@@ -52,6 +53,7 @@ class _Model:
         return np.split(coefs, np.cumsum(self.sizes)[:-1])
 
     def errors(self, w: np.ndarray, coefs: np.ndarray) -> np.ndarray:
+        """The one-step errors of the differenced series ``w``."""
         ar, ma, seasonal_ar, seasonal_ma = self.split(coefs)
         unexplained = _multiply(_multiply(w, -ar, 1), -seasonal_ar, self.period)
         return _divide(_divide(unexplained, ma, 1), seasonal_ma, self.period)
@@ -60,6 +62,7 @@ class _Model:
         return np.nan_to_num(np.square(self.errors(w, coefs)).sum(0), nan=np.inf, posinf=np.inf)
 
     def echo(self, length: int, coefs: np.ndarray) -> np.ndarray:
+        """How much the moving-average terms amplify a single error at worst."""
         _, ma, _, seasonal_ma = self.split(coefs)
         impulse = np.eye(length, 1) * np.ones(coefs.shape[1])
         return np.abs(_divide(_divide(impulse, ma, 1), seasonal_ma, self.period)).max(0)
@@ -70,24 +73,26 @@ class _Model:
         filtered = _divide(_divide(w, ma, 1), seasonal_ma, self.period)
         without_ar = _multiply(filtered, -seasonal_ar, self.period)
         errors = _multiply(without_ar, -ar, 1)
-        bases = [
-            without_ar, _divide(errors, ma, 1), _multiply(filtered, -ar, 1), _divide(errors, seasonal_ma, self.period)
+        # The errors' slope in any coefficient is a delayed copy of one series for each kind of term.
+        kinds = [
+            (without_ar, 1),
+            (_divide(errors, ma, 1), 1),
+            (_multiply(filtered, -ar, 1), self.period),
+            (_divide(errors, seasonal_ma, self.period), self.period),
         ]
+        delays = [(base, k * spacing) for (base, spacing), n in zip(kinds, self.sizes) for k in range(1, n + 1)]
         slopes = np.zeros((w.shape[1], len(coefs), len(w)))
-        lags = [
-            (b, k * s) for b, n, s in zip(bases, self.sizes, (1, 1, self.period, self.period)) for k in range(1, n + 1)
-        ]
-        for row, (base, lag) in enumerate(lags):
+        for row, (base, lag) in enumerate(delays):
             slopes[:, row, lag:] = (base[:-lag] * free[row]).T
-        curvature = np.nan_to_num(slopes @ slopes.transpose(0, 2, 1)) * (
-            1 + damping[:, None, None] * np.eye(len(coefs))
-        )
+        curvature = slopes @ slopes.transpose(0, 2, 1) * (1 + damping[:, None, None] * np.eye(len(coefs)))
+        curvature[~np.isfinite(curvature).all((1, 2))] = 0
         return (np.linalg.pinv(curvature, hermitian=True) @ (slopes @ errors.T[:, :, None]))[:, :, 0].T * free
 
     def descend(self, w: np.ndarray, coefs: np.ndarray, free: np.ndarray) -> np.ndarray:
         """Levenberg-Marquardt steps until each fit stops gaining."""
         coefs, sse = coefs.copy(), self.sse(w, coefs)
-        damping, live = np.full(len(sse), 1e-2), np.arange(len(sse))
+        damping = np.full(len(sse), 1e-2)
+        live = np.arange(len(sse))
         for _ in range(_MAX_STEPS):
             trial = coefs[:, live] + self.step(w[:, live], coefs[:, live], free[:, live], damping[live])
             trial_sse = np.where(self.echo(len(w), trial) < _MAX_ECHO, self.sse(w[:, live], trial), np.inf)
@@ -109,6 +114,7 @@ class _Model:
         coefs += self.step(w, coefs, only_ar, np.zeros(w.shape[1]))
         probes = _PROBE * np.vstack([np.eye(len(free)), -np.eye(len(free))])[:, :, None]
         live = np.flatnonzero((free != only_ar).any(0))
+        # Descent can stall on a ridge; a fit that a probe still improves starts again from there.
         for _ in range(_MAX_RESTARTS):
             if not len(live):
                 break
@@ -160,7 +166,8 @@ def arima_forecast(
     ``order`` is (p, d, q) and ``seasonal_order`` is (P, D, Q, period). ``coefs`` lists the AR, MA, seasonal AR and
     seasonal MA terms. A series shorter than ``min_length``, or one that the terms do not help to explain, gives nulls.
     """
-    (p, d, q), (seasonal_p, seasonal_d, seasonal_q, period) = order, seasonal_order
+    p, d, q = order
+    seasonal_p, seasonal_d, seasonal_q, period = seasonal_order
     model = _Model((p, q, seasonal_p, seasonal_q), period)
     z = NormalDist().inv_cdf((1 + level) / 2)
 

@@ -18,7 +18,8 @@ _ADF_CRITICAL_5_PERCENT = (-2.86154, -2.8903, -4.234, -40.04)
 
 def decompose(series: DataFrame, period: int) -> DataFrame:
     """Split each value into a centred moving ``trend``, a ``seasonal`` part that sums to 0 and a ``residual``."""
-    keys, half = series_keys(series), period // 2
+    keys = series_keys(series)
+    half = period // 2
     whole = Window.partitionBy(*keys)
     around, inner = (whole.orderBy("t").rowsBetween(-reach, reach) for reach in (half, (period - 1) // 2))
     # For an even period the two outermost values count half each.
@@ -36,7 +37,8 @@ def decompose(series: DataFrame, period: int) -> DataFrame:
 
 def _durbin_levinson(correlations: np.ndarray) -> np.ndarray:
     """Partial autocorrelations from autocorrelations at lags 1, 2, ...; one series per row."""
-    partial, coefs = np.empty_like(correlations), correlations[:, :0]
+    partial = np.empty_like(correlations)
+    coefs = correlations[:, :0]
     for k in range(correlations.shape[1]):
         known = correlations[:, :k]
         partial[:, k] = (correlations[:, k] - (coefs * known[:, ::-1]).sum(1)) / (1 - (coefs * known).sum(1))
@@ -46,7 +48,8 @@ def _durbin_levinson(correlations: np.ndarray) -> np.ndarray:
 
 def correlogram(series: DataFrame, lags: int) -> DataFrame:
     """Per varying series and ``lag``: ``acf``, ``pacf``, ``ljung_box`` with its ``p_value``, and ``durbin_watson``."""
-    z, n = F.col("_z"), F.size("_z")
+    z = F.col("_z")
+    n = F.size("_z")
 
     def overlap(lag):
         return F.slice(z, 1, n - lag), F.slice(z, lag + 1, n - lag)
@@ -105,7 +108,8 @@ def _dickey_fuller(x: np.ndarray, max_lag: int | None) -> tuple:
     # The candidates are nested, so one factorization holds the squared errors of them all.
     errors = np.cumsum(widest[::-1, -1] ** 2)[::-1][2:]
     lags = int(np.argmin((len(x) - 1 - most) * np.log(errors) + 2 * np.arange(most + 1)))
-    factor, rows = _unit_root_factor(x, lags), len(x) - 1 - lags
+    factor = _unit_root_factor(x, lags)
+    rows = len(x) - 1 - lags
     if factor is None:
         return None, None, None
     level = np.linalg.inv(factor[:-1, :-1])[1]

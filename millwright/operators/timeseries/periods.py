@@ -68,13 +68,16 @@ def fill_calendar(
 
     Each group runs from its own first period to its last or, with ``shared_span``, over those of the whole table.
     """
-    keys, periods = as_list(by), frequency(freq)
-    number, calendar = F.col("_number"), Window.partitionBy(*keys).orderBy("_number")
+    keys = as_list(by)
+    periods = frequency(freq)
+    number = F.col("_number")
+    calendar = Window.partitionBy(*keys).orderBy("_number")
     rows = df.where(present(ts)).withColumn("_number", periods.number(ts))
     first = last = number
     if shared_span:
         rows = attach(rows, rows.agg(F.min(number).alias("_first"), F.max(number).alias("_last")))
-        first, last = F.when(F.row_number().over(calendar) == 1, F.col("_first")).otherwise(number), F.col("_last")
+        first = F.when(F.row_number().over(calendar) == 1, F.col("_first")).otherwise(number)
+        last = F.col("_last")
     covered = rows.withColumns({"_from": first, "_to": F.coalesce(F.lead(number).over(calendar) - 1, last)})
 
     def value(name: str) -> Column:

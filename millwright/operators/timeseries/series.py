@@ -5,7 +5,7 @@ readings lie behind it, and models are fitted to batches of such rows all over t
 series frame pass all its other columns on.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +20,7 @@ from millwright.operators.lookup import attach
 from millwright.operators.timeseries.periods import frequency
 from millwright.runtime import task_count
 
-_SERIES_PER_BATCH = 128
+_VALUES_PER_BATCH = 16_384
 
 BatchFit = Callable[[list[np.ndarray]], Sequence[Sequence[tuple]]]
 
@@ -33,7 +33,8 @@ def to_series(
     ``first_period`` and ``last_period`` label its ends. They are the group's own, or those of ``span``, a single row
     with a first and a last time; a group with no rows in that span is all zeros.
     """
-    keys, periods = as_list(by), frequency(freq)
+    keys = as_list(by)
+    periods = frequency(freq)
     first, last = F.col("_first"), F.col("_last")
     points = (
         df.where(present(ts) | F.lit(span is not None))
@@ -73,6 +74,18 @@ def series_points(series: DataFrame) -> DataFrame:
     return points.withColumn("t", F.col("t") + 1)
 
 
+def _batches(lengths: list[int]) -> Iterator[list[int]]:
+    """Group series by length into batches of bounded size, so that one very long series pads no others."""
+    batch = []
+    for i in sorted(range(len(lengths)), key=lengths.__getitem__):
+        if batch and (len(batch) + 1) * lengths[i] > _VALUES_PER_BATCH:
+            yield batch
+            batch = []
+        batch.append(i)
+    if batch:
+        yield batch
+
+
 def map_series(series: DataFrame, fit: BatchFit, fields: str) -> DataFrame:
     """Run a NumPy routine on batches of series. For each it returns rows of ``fields``, in which NaN means null."""
     result_type = ArrayType(StructType.fromDDL(fields))
@@ -80,8 +93,10 @@ def map_series(series: DataFrame, fit: BatchFit, fields: str) -> DataFrame:
 
     def run(arrays: pa.Array) -> pa.Array:
         values = [np.asarray(y, float) for y in arrays.to_numpy(zero_copy_only=False)]
+        results = {}
         with np.errstate(all="ignore"):
-            batches = [fit(values[i : i + _SERIES_PER_BATCH]) for i in range(0, len(values), _SERIES_PER_BATCH)]
-        return pa.array([rows for batch in batches for rows in batch], arrow_type, from_pandas=True)
+            for batch in _batches([len(y) for y in values]):
+                results.update(zip(batch, fit([values[i] for i in batch])))
+        return pa.array([results[i] for i in range(len(values))], arrow_type, from_pandas=True)
 
     return series.select(*series_keys(series), F.inline(F.arrow_udf(run, result_type)("y")))

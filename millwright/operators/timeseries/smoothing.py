@@ -19,7 +19,9 @@ def _smooth(values: np.ndarray, lengths: np.ndarray, period: int, params: np.nda
     """Run the recursion for every series (columns of ``values``) and each of its candidate ``params`` at once."""
     alpha, beta, gamma = np.moveaxis(params, -1, 0).copy()
     start = values[:period].mean(0)
-    level, trend, sse = start[:, None] + np.zeros_like(alpha), np.zeros_like(alpha), np.zeros_like(alpha)
+    level = start[:, None] + np.zeros_like(alpha)
+    trend = np.zeros_like(alpha)
+    sse = np.zeros_like(alpha)
     season = (values[:period] - start)[:, :, None] + np.zeros_like(alpha)
     for t in range(period, len(values)):
         running = (t < lengths)[:, None]
@@ -38,7 +40,8 @@ def _forecast(series: DataFrame, horizon: int, period: int, given: tuple, grid:
     moves = np.array(list(product(*[(0, -1, 1) if value is None else (0,) for value in given])))
 
     def fit(batch: list[np.ndarray]) -> list[list[tuple]]:
-        lengths, each = np.array([len(y) for y in batch]), np.arange(len(batch))
+        lengths = np.array([len(y) for y in batch])
+        each = np.arange(len(batch))
         values = np.column_stack([np.pad(y, (0, lengths.max() - len(y))) for y in batch])
         candidates = np.broadcast_to(coarse, (len(batch), *coarse.shape))
         for halving in range(1, _REFINEMENTS + 2):

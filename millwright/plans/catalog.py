@@ -1,5 +1,9 @@
 """Every ready-made job by name."""
 
+import inspect
+
+from pyspark.sql import DataFrame, SparkSession
+
 from millwright.plans import (
     citations,
     claim_features,
@@ -175,3 +179,10 @@ JOBS = {
         streams.stream_sentiment_training,
     )
 }
+
+
+def run_job(spark: SparkSession, name: str, data_dir: str, output: str | None = None, **options) -> DataFrame:
+    """Run a job by name. ``output`` goes to the jobs that store something."""
+    if "output" in inspect.signature(JOBS[name]).parameters:
+        options["output"] = output
+    return JOBS[name](spark, data_dir, **options)

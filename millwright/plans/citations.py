@@ -168,7 +168,8 @@ def vehicle_age_tests(spark: SparkSession, data_dir: str, newest_year: int = 201
         brown_forsythe(ages, "age", "plate_type")
         .select(F.col("f_stat").alias("bf_f"), F.col("p_value").alias("bf_p"))
     )
-    sizes, welch = ["n_pas", "n_com", "mean_pas", "mean_com"], ["welch_t", "welch_df", "welch_p"]
+    sizes = ["n_pas", "n_com", "mean_pas", "mean_com"]
+    welch = ["welch_t", "welch_df", "welch_p"]
     means = welch_t_test(ages, "age", "plate_type", MAIN_PLATE_TYPES).toDF(*sizes, *welch)
     return attach(means, spreads).select(*sizes, *spreads.columns, *welch)
 
@@ -187,7 +188,8 @@ def citations_to_star(spark: SparkSession, data_dir: str, output: str | None = N
 
 def citation_crosstab_margins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tickets by registration state and plate type, with all totals and each count's share of them."""
-    state, kind = "registration_state", "plate_type"
+    state = "registration_state"
+    kind = "plate_type"
     cells = group_aggregate(read_table(spark, data_dir, "citations"), [state, kind], dropna=True, tickets=F.count("*"))
     table = pin(margins(cells, state, kind, levels=("cell", "state", "type", "grand"), qty=F.sum("tickets")))
 

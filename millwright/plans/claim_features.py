@@ -27,7 +27,8 @@ from millwright.sources.tables import distinct_claims
 
 def code_claims(claims: DataFrame, results: JobOutput) -> DataFrame:
     """Apply the statistics and levels that ``claim_feature_table`` saved, so that later claims get the same coding."""
-    scaler, families = Scaler(results.table("statistics").read()), CategoryEncoder(results.table("levels").read())
+    scaler = Scaler(results.table("statistics").read())
+    families = CategoryEncoder(results.table("levels").read())
     scalings = {f"miles_{method}": ("miles_to_fail", method) for method in ("standard", "minmax", "robust")}
     scaled = scaler.transform(claims, miles=("miles_to_fail", "filled"), hours=("labor_hours", "filled"), **scalings)
     return families.encode(scaled, "text_cluster_family", "family_code").select(
@@ -46,7 +47,8 @@ def claim_feature_table(spark: SparkSession, data_dir: str, output: str | None =
     What was learned is saved as ``statistics`` and ``levels``.
     """
     claims = pin(distinct_claims(spark, data_dir, "ro_dt", "miles_to_fail", "labor_hours", "text_cluster_family"))
-    train, results = claims.where(is_older_claim()), JobOutput(spark, output)
+    train = claims.where(is_older_claim())
+    results = JobOutput(spark, output)
     results.publish("statistics", Scaler.fit(train, ["miles_to_fail", "labor_hours"], fill_median=True).statistics)
     results.publish("levels", CategoryEncoder.fit(train, "text_cluster_family").levels)
     return code_claims(claims, results)

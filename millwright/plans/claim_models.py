@@ -81,9 +81,8 @@ def classifier_comparison(
         accuracy=F.avg((F.col("prediction") == F.col("label")).cast("double")),
         majority_accuracy=F.greatest(F.avg("label"), 1 - F.avg("label")),
     )
-    JobOutput(spark, output).publish(
-        "fold_report", accuracies.join(roc_area(scores, "label", "score", ["model", "fold"]), ["model", "fold"], "left")
-    )
+    areas = roc_area(scores, "label", "score", ["model", "fold"])
+    JobOutput(spark, output).publish("fold_report", accuracies.join(areas, ["model", "fold"], "left"))
     return scores.select("model", "clm_sk", SAFETY_FLAG, "fold", "score")
 
 
@@ -125,9 +124,10 @@ def train_symptom_classifier(spark: SparkSession, data_dir: str, output: str) ->
     classes = StringIndexer(inputCol=SYMPTOM, outputCol="label", stringOrderType="alphabetAsc").fit(train)
     forest = estimators.random_forest(
         trees=12, depth=6, maxBins=32 if one_hot else max(bins, 32), minInstancesPerNode=10, featureSubsetStrategy="0.8"
-    ).fit(classes.transform(preparation.transform(train)))
+    )
+    model = forest.fit(classes.transform(preparation.transform(train)))
     names = IndexToString(inputCol="prediction", outputCol="predicted", labels=classes.labels)
-    JobOutput(spark, output).save_model("symptom_model", PipelineModel([*preparation.stages, forest, names]))
+    JobOutput(spark, output).save_model("symptom_model", PipelineModel([*preparation.stages, model, names]))
 
 
 def score_symptoms(spark: SparkSession, data_dir: str, output: str) -> DataFrame:
@@ -150,7 +150,8 @@ def symptom_rule_report(spark: SparkSession, data_dir: str, output: str | None =
     The counts behind the report are published as ``confusion_matrix``.
     """
     claims = pin(distinct_claims(spark, data_dir, SYMPTOM, "text_cluster_family", "ro_dt").where(present(SYMPTOM)))
-    train, test = claims.where(is_older_claim()), claims.where(~is_older_claim())
+    train = claims.where(is_older_claim())
+    test = claims.where(~is_older_claim())
     predicted = baseline(train, test, SYMPTOM, "most_frequent", by="text_cluster_family").where(present("predicted"))
     confusion = JobOutput(spark, output).publish("confusion_matrix", confusion_matrix(predicted, SYMPTOM, "predicted"))
     return classification_report(confusion, SYMPTOM, "predicted").drop("mean_recall")
@@ -179,7 +180,8 @@ def claim_density_anomalies(spark: SparkSession, data_dir: str, share: float = 0
 def claim_amount_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train a tree, a forest and boosted trees for the amount on older claims, and score them on newer ones."""
     claims = estimators.with_features(pin(measured_claims(spark, data_dir, "ro_dt")), AMOUNT_FEATURES, AMOUNT)
-    train, test = training_layout(claims.where(is_older_claim()), "clm_sk"), claims.where(~is_older_claim())
+    train = training_layout(claims.where(is_older_claim()), "clm_sk")
+    test = claims.where(~is_older_claim())
     shared = {"regression": True, "minInstancesPerNode": 20}
     trees = {
         "decision_tree": estimators.decision_tree(**shared),

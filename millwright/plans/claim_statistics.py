@@ -59,7 +59,8 @@ def claim_amount_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def claim_amount_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Claims whose amount is unusual for their component: outside its box-plot fences, or three deviations out."""
-    amounts, amount = _component_amounts(spark, data_dir), F.col("amount")
+    amounts = _component_amounts(spark, data_dir)
+    amount = F.col("amount")
     boxes = pin(box_stats(amounts, "amount", "fail_part_no", mean=F.avg(amount), std=F.stddev_samp(amount)))
     scored = amounts.join(boxes, "fail_part_no").select(
         "clm_sk",
@@ -176,7 +177,8 @@ def learning_curve(spark: SparkSession, data_dir: str, steps: int = 20) -> DataF
     """Whether more history would help the amount regression: its fit on a tenth up to all of the older claims."""
     claims = pin(measured_claims(spark, data_dir, "ro_dt"))
     shares = [Fraction(1, 10) + Fraction(9, 10) * Fraction(step, steps - 1) for step in range(steps)]
-    pool, test = claims.where(is_older_claim()), claims.where(~is_older_claim())
+    pool = claims.where(is_older_claim())
+    test = claims.where(~is_older_claim())
     return validation.learning_curve(pool, test, ["ro_dt", "clm_sk"], AMOUNT_FEATURES, AMOUNT, shares)
 
 

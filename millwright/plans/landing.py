@@ -130,7 +130,8 @@ def serious_complaints_export(
         complaints.where(wanted | F.col("skipped") | ~F.col("readable")).select(*columns, "readable", "skipped")
     )
 
-    results, kept = JobOutput(spark, output), found.where("readable AND NOT skipped").select(*columns)
+    results = JobOutput(spark, output)
+    kept = found.where("readable AND NOT skipped").select(*columns)
     damage = {"unreadable_archives": F.count_if(~F.col("readable")), "skipped_lines": F.count_if("skipped")}
     results.publish("load_report", group_aggregate(found, (), **damage))
     write_csv(kept, results.path("serious_complaints"))
@@ -215,7 +216,8 @@ def complaint_api_load(spark: SparkSession, data_dir: str, output: str | None =
 
     Files whose rows are already there are not parsed again, so a rerun or a restart loads nothing twice.
     """
-    files, table = _bodies(spark, data_dir, "complaint_api"), JobOutput(spark, output).table("complaints")
+    files = _bodies(spark, data_dir, "complaint_api")
+    table = JobOutput(spark, output).table("complaints")
     schema = _complaint_rows(files).schema
     table.append(_complaint_rows(join_anti(files, table.read(schema), "file_id")))
     return table.read(schema)
@@ -296,7 +298,8 @@ def review_dump_load(spark: SparkSession, data_dir: str, output: str | None = No
     ``reviews_per_score`` and ``helpfulness`` summarize what was loaded.
     """
     records = key_value_records(_bodies(spark, data_dir, "review_dumps"))
-    score, votes = decimal_number(map_access("record", "review/score")), map_access("record", "review/helpfulness")
+    score = decimal_number(map_access("record", "review/score"))
+    votes = map_access("record", "review/helpfulness")
     typed = records.select(
         "file_id",
         "record_no",

@@ -14,7 +14,8 @@ from millwright.operators.similarity import members, ratings
 from millwright.runtime import pin
 from millwright.sources.tables import read_table
 
-USER, PRODUCT = "user_id", "product_id"
+USER = "user_id"
+PRODUCT = "product_id"
 
 
 def latest_ratings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -110,10 +110,8 @@ def stream_feed_term_counts(
 ) -> DataFrame:
     """Keep the word frequencies of the original messages about a brand up to date in ``term_counts``."""
     results = JobOutput(spark, output)
-    texts, words = (
-        _original_texts(results, data_dir, source, keyword, language),
-        remove_stopwords(tokenize("text"), FEED_STOP_WORDS),
-    )
+    texts = _original_texts(results, data_dir, source, keyword, language)
+    words = remove_stopwords(tokenize("text"), FEED_STOP_WORDS)
     return feeds.count_new_terms(
         texts, words, results.table("texts"), results.table("term_counts"), results.path("checkpoint")
     )

@@ -76,11 +76,13 @@ def review_sentiment_search(
         "fold": hash_bucket(folds, "review_id", seed="tuning"),
     }
     rated = pin(reviews.where(present("score")).withColumns(roles).drop("score"))
-    train, size = rated.where("split = 'train'"), rated.where("split = 'train'").count()
+    train = rated.where("split = 'train'")
+    size = rated.where("split = 'train'").count()
     vectorizer = count_vectorize(train, "words", vocabulary, binary=True)
     examples = training_layout(vectorizer.transform(train).drop("words", "split"), "review_id", size)
     search = tune(examples, partial(logistic_regression, rows=size, maxIter=20, tol=1e-4), SENTIMENT_GRID, folds)
-    model, results = PipelineModel([vectorizer, search.model]), JobOutput(spark, output)
+    model = PipelineModel([vectorizer, search.model])
+    results = JobOutput(spark, output)
     results.publish("search_results", search.results)
     results.save_model("sentiment_model", model)
     probability = F.col("result.score")

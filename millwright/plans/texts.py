@@ -72,7 +72,8 @@ def word_count(
     )
     texts = spread(texts.toDF("text"))
     words = F.regexp_extract_all(F.lower("text"), F.lit(r"(?<![^ \r\n])[a-z']+"), 0)
-    totals, results = pin(counts.word_count(texts, words).withColumnRenamed("term", "word")), JobOutput(spark, output)
+    totals = pin(counts.word_count(texts, words).withColumnRenamed("term", "word"))
+    results = JobOutput(spark, output)
     write_csv(totals, results.path("word_counts"), n_files=totals.count() // WORDS_PER_CSV_FILE + 1)
     with_line_ends = texts.select(F.concat("text", F.lit("\n")).alias("text")) if text_folder else texts
     results.publish("corpus_size", counts.corpus_stats(with_line_ends, "text"))

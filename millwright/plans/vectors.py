@@ -23,7 +23,8 @@ def usable_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def embedding_pca(spark: SparkSession, data_dir: str, components: int = 3) -> DataFrame:
     """The leading principal components of the embeddings, with the column means and the variance explained."""
-    found, rows = pca(usable_embeddings(spark, data_dir), "embedding", components, min_rows=components + 1), []
+    found = pca(usable_embeddings(spark, data_dir), "embedding", components, min_rows=components + 1)
+    rows = []
     for number, (loadings, variance) in enumerate(zip(found.loadings, found.variances) if found else (), start=1):
         ratio = variance / found.total_variance if found.total_variance else None
         rows += [(number, dim, found.mean[dim], loading, variance, ratio) for dim, loading in enumerate(loadings)]

@@ -66,7 +66,9 @@ def pin(df: DataFrame) -> DataFrame:
 def task_count(spark: SparkSession) -> int:
     """The number of tasks over which to divide work that is heavy in computation rather than in bytes."""
     cores = spark.sparkContext.defaultParallelism
-    return cores if is_local(spark) else max(int(spark.conf.get("spark.sql.shuffle.partitions")), cores)
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), cores)
+    # Spark's default of 200 partitions is meant for a cluster.
+    return min(tasks, 4 * cores) if is_local(spark) else tasks
 
 
 def spread(scan: DataFrame) -> DataFrame:

@@ -18,7 +18,8 @@ from millwright.sources.stored import StoredTable
 def drain(stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame, int], None], mode: str = "append") -> None:
     """Process everything that has arrived, batch by batch, and stop. The next call resumes from the checkpoint."""
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(handle)
-    conf, partitions = stream.sparkSession.conf, "spark.sql.shuffle.partitions"
+    conf = stream.sparkSession.conf
+    partitions = "spark.sql.shuffle.partitions"
     # A stream has no adaptive execution: it keeps one state store per partition, as many as are set when it starts.
     for_batch_jobs = conf.get(partitions)
     conf.set(partitions, task_count(stream.sparkSession))

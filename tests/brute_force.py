@@ -38,7 +38,8 @@ def anova_f(groups: list[np.ndarray]) -> float:
 
 
 def auc(labels, scores) -> float:
-    ones, ranks = np.asarray(labels) == 1, pd.Series(np.asarray(scores)).rank().to_numpy()
+    ones = np.asarray(labels) == 1
+    ranks = pd.Series(np.asarray(scores)).rank().to_numpy()
     return (ranks[ones].mean() - (ones.sum() + 1) / 2) / (~ones).sum()
 
 
@@ -86,7 +87,8 @@ def mean_shift_labels(points: np.ndarray, radius: float) -> np.ndarray:
 
 
 def isolation_scores(points: np.ndarray, trees: int) -> np.ndarray:
-    random, lengths = np.random.default_rng(0), np.zeros(len(points))
+    random = np.random.default_rng(0)
+    lengths = np.zeros(len(points))
 
     def mean_depth(n: int) -> float:
         return 2 * sum(1 / i for i in range(1, n)) - 2 * (n - 1) / n
@@ -108,7 +110,8 @@ def isolation_scores(points: np.ndarray, trees: int) -> np.ndarray:
 def ward_clusters(points: np.ndarray, k: int) -> list[list[int]]:
     clusters = [[i] for i in range(len(points))]
     while len(clusters) > k:
-        centres, sizes = np.array([points[c].mean(0) for c in clusters]), np.array([len(c) for c in clusters])
+        centres = np.array([points[c].mean(0) for c in clusters])
+        sizes = np.array([len(c) for c in clusters])
         costs = distances(centres, centres) ** 2 / np.add.outer(1 / sizes, 1 / sizes)
         np.fill_diagonal(costs, np.inf)
         i, j = sorted(np.unravel_index(costs.argmin(), costs.shape))
@@ -117,7 +120,8 @@ def ward_clusters(points: np.ndarray, k: int) -> list[list[int]]:
 
 
 def longest_common_subsequence(a: str, b: str) -> int:
-    row, symbols = np.zeros(len(b) + 1, int), np.array(list(b), str)
+    row = np.zeros(len(b) + 1, int)
+    symbols = np.array(list(b), str)
     for symbol in a:
         row[1:] = np.maximum.accumulate(np.maximum(row[1:], row[:-1] + (symbols == symbol)))
     return int(row[-1])

@@ -1,13 +1,9 @@
-"""One Spark session for all tests, and the tables that the jobs are tested on."""
-
-import os
+"""One Spark session for all tests."""
 
 import pytest
 
 from millwright.runtime import local_frame
 from millwright.session import build_session
-from tests.rough_tables import roughen
-from tests.support import duck
 
 
 def pytest_addoption(parser):
@@ -45,32 +41,3 @@ def settings(spark):
     yield change
     for name, value in before.items():
         spark.conf.unset(name) if value is None else spark.conf.set(name, value)
-
-
-@pytest.fixture(scope="session")
-def data_dir(request, tmp_path_factory) -> str:
-    root, chosen = os.environ["TEST_DATA_DIR"], request.config.getoption("--tables")
-    return os.path.join(root, chosen) if chosen else roughen(f"{root}/sf0.01", tmp_path_factory.mktemp("tables"))
-
-
-@pytest.fixture(scope="session")
-def db(data_dir):
-    return duck(data_dir)
-
-
-@pytest.fixture(scope="session")
-def run(spark, data_dir):
-    """Runs a job on the test tables and gives its result as a pandas frame."""
-    return lambda job, **options: job(spark, data_dir, **options).toPandas()
-
-
-@pytest.fixture
-def tables(frame, tmp_path):
-    """Writes tables, each given as a schema and rows, and gives their folder."""
-
-    def write(folder: str = "data", **contents) -> str:
-        for name, (schema, rows) in contents.items():
-            frame(schema, rows).coalesce(1).write.parquet(f"{tmp_path}/{folder}/{name}.parquet")
-        return f"{tmp_path}/{folder}"
-
-    return write

@@ -2,7 +2,6 @@
 
 import importlib
 import importlib.util
-from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -15,24 +14,9 @@ def _sql_of(job) -> str | None:
     return importlib.util.find_spec(module) and getattr(importlib.import_module(module), job.__name__.upper(), None)
 
 
-@pytest.fixture(scope="module")
-def results(request, spark, data_dir):
-    """The selected jobs' columns and rows. They run several at a time, with small blocks so that hot groups are cut."""
-
-    def compute(name: str) -> tuple[list, list]:
-        result = JOBS[name](spark, data_dir)
-        return result.columns, result.collect()
-
-    selected = [item.callspec.params["name"] for item in request.session.items if item.module is request.module]
-    spark.conf.set("spark.millwright.minBlockRows", 256)
-    pool = ThreadPoolExecutor(4)
-    yield {name: pool.submit(compute, name) for name in selected}
-    pool.shutdown(cancel_futures=True)
-    spark.conf.unset("spark.millwright.minBlockRows")
-
-
 @pytest.mark.parametrize("name", [name for name, job in JOBS.items() if _sql_of(job)])
-def test_job_matches_its_sql(results, db, name):
-    (columns, rows), expected = results[name].result(), db.sql(_sql_of(JOBS[name]))
-    assert columns == expected.columns
-    assert_same_rows(rows, expected)
+def test_job_matches_its_sql(default_result, db, name):
+    actual = default_result(name)
+    expected = db.sql(_sql_of(JOBS[name]))
+    assert actual.column_names == expected.columns
+    assert_same_rows(zip(*actual.to_pydict().values()), expected)

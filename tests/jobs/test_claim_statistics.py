@@ -40,7 +40,8 @@ def test_claim_amount_summary(run, claims):
     result = run(claim_statistics.claim_amount_summary).set_index("fail_part_no")
     assert_same_rows(result.iloc[:, :8].reset_index(), groups.describe().reset_index())
     for part, x in groups:
-        row, z = result.loc[part], (x - x.mean()) / (x.std(ddof=0) if x.nunique() > 1 else math.nan)
+        row = result.loc[part]
+        z = (x - x.mean()) / (x.std(ddof=0) if x.nunique() > 1 else math.nan)
         assert (row.skewness, row["kurtosis"]) == approx(((z**3).mean(), (z**4).mean() - 3), nan_ok=True, abs=1e-9)
         assert math.isnan(row.k2) == (len(x) < 20 or x.nunique() == 1)
         if x.nunique() > 1:
@@ -63,7 +64,8 @@ def test_claim_approx_summary(run, db):
 def test_symptom_chi_square(run, claims):
     observed = pd.crosstab(claims.mdl_nm, claims.symp_class_nm)
     expected = np.outer(observed.sum(axis=1), observed.sum()) / observed.to_numpy().sum()
-    chi2, dof = ((observed - expected) ** 2 / expected).to_numpy().sum(), math.prod(n - 1 for n in observed.shape)
+    chi2 = ((observed - expected) ** 2 / expected).to_numpy().sum()
+    dof = math.prod(n - 1 for n in observed.shape)
     cells = zip(observed.stack().items(), expected.ravel())
     rows = [(*cell, qty, mean, chi2, dof, gamma_tail(chi2 / 2, dof / 2)) for (cell, qty), mean in cells]
     assert_same_rows(run(claim_statistics.symptom_chi_square), rows)
@@ -71,7 +73,8 @@ def test_symptom_chi_square(run, claims):
 
 def test_safety_binomial_test(run, claims):
     rows = claims.dropna(subset=["fail_part_no", "final_target"])
-    rate, counts = rows.final_target.mean(), rows.groupby("fail_part_no").final_target.agg(["size", "sum"]).astype(int)
+    rate = rows.final_target.mean()
+    counts = rows.groupby("fail_part_no").final_target.agg(["size", "sum"]).astype(int)
     expected = [(part, n, k, rate, binomial_tail(k, n, rate)) for part, n, k in counts.itertuples()]
     assert_same_rows(run(claim_statistics.safety_binomial_test), expected)
 
@@ -90,7 +93,8 @@ def test_claim_amount_ols(run, measured):
 
 def test_regression_outliers(run, measured):
     x, y = _design(measured)
-    residual, leverage = y - x @ np.linalg.lstsq(x, y)[0], np.square(np.linalg.qr(x)[0]).sum(1)
+    residual = y - x @ np.linalg.lstsq(x, y)[0]
+    leverage = np.square(np.linalg.qr(x)[0]).sum(1)
     student = residual / np.sqrt((residual @ residual - residual**2 / (1 - leverage)) / (len(y) - 7) * (1 - leverage))
     flagged = [abs(t) > 3 and len(y) * t_tails(t, len(y) - 7) < 0.05 for t in student]
     assert_same_rows(
@@ -100,7 +104,8 @@ def test_regression_outliers(run, measured):
 
 @pytest.mark.parametrize("threshold", [10, 3])
 def test_vif_prune(run, measured, threshold):
-    remaining, expected = measured[MEASURES], []
+    remaining = measured[MEASURES]
+    expected = []
     while True:
         vif = pd.Series(
             {
@@ -144,9 +149,13 @@ def test_mileage_local_trend(run, claims):
 
 def test_claim_amount_regressors(run, measured):
     train, test = measured[measured.older], measured[~measured.older]
-    mean, std = train[AMOUNT_FEATURES].mean(), train[AMOUNT_FEATURES].std(ddof=0)
-    x, y = ((train[AMOUNT_FEATURES] - mean) / std).to_numpy(), train[AMOUNT].to_numpy()
-    gram, pull, expected = x.T @ x / len(x), x.T @ y / len(x), []
+    mean = train[AMOUNT_FEATURES].mean()
+    std = train[AMOUNT_FEATURES].std(ddof=0)
+    x = ((train[AMOUNT_FEATURES] - mean) / std).to_numpy()
+    y = train[AMOUNT].to_numpy()
+    gram = x.T @ x / len(x)
+    pull = x.T @ y / len(x)
+    expected = []
     for model, (l1, l2) in {
         "baseline": (1e12, 0), "linear": (0, 0), "ridge": (0, 1), "lasso": (1, 0), "elastic_net": (0.5, 0.5)
     }.items():
@@ -162,7 +171,9 @@ def test_claim_amount_regressors(run, measured):
 
 
 def test_learning_curve(run, measured):
-    (x, y), (test_x, test_y), expected = _design(measured[measured.older]), _design(measured[~measured.older]), []
+    x, y = _design(measured[measured.older])
+    test_x, test_y = _design(measured[~measured.older])
+    expected = []
     for step in range(20):
         n = len(y) * (19 + 9 * step) // 190
         coefs = np.linalg.lstsq(x[:n], y[:n])[0]
@@ -171,7 +182,8 @@ def test_learning_curve(run, measured):
 
 
 def test_feature_scores(run, reviewed):
-    classes, scores = reviewed.groupby("final_target"), []
+    classes = reviewed.groupby("final_target")
+    scores = []
     for name in MEASURES:
         f = anova_f([values.to_numpy() for _, values in classes[name]])
         expected = reviewed[name].sum() * classes.size() / len(reviewed)
@@ -182,10 +194,12 @@ def test_feature_scores(run, reviewed):
 
 
 def test_recursive_feature_elimination(run, reviewed):
-    standard, expected = (reviewed[MEASURES] - reviewed[MEASURES].mean()) / reviewed[MEASURES].std(ddof=0), []
+    standard = (reviewed[MEASURES] - reviewed[MEASURES].mean()) / reviewed[MEASURES].std(ddof=0)
+    expected = []
     for ranking in (4, 3, 2, 1):
         x = with_intercept(standard)
-        weights, penalty = np.zeros(x.shape[1]), np.diag([0] + [1] * standard.shape[1])
+        weights = np.zeros(x.shape[1])
+        penalty = np.diag([0] + [1] * standard.shape[1])
         for _ in range(200):
             p = 1 / (1 + np.exp(-x @ weights))
             gradient = x.T @ (p - reviewed.final_target.to_numpy()) + penalty @ weights
@@ -199,9 +213,11 @@ def test_recursive_feature_elimination(run, reviewed):
 
 def test_impute_claim_measures(run, claims):
     known = claims[AMOUNT_FEATURES[:4]].replace({"miles_to_fail": {999_999: math.nan}})
-    missing, values = known.isna().to_numpy(), known.fillna(known.mean()).to_numpy()
+    missing = known.isna().to_numpy()
+    values = known.fillna(known.mean()).to_numpy()
     for column in [0, 1, 2, 3] * 10:
-        others, gaps = with_intercept(np.delete(values, column, axis=1)), missing[:, column]
+        others = with_intercept(np.delete(values, column, axis=1))
+        gaps = missing[:, column]
         values[gaps, column] = others[gaps] @ np.linalg.lstsq(others[~gaps], values[~gaps, column])[0]
     assert_same_rows(run(claim_features.impute_claim_measures), zip(claims.clm_sk, *values.T, missing.sum(1)), rel=1e-8)
 
@@ -210,7 +226,8 @@ def test_smote_safety_claims(run, reviewed):
     rare = reviewed[reviewed.final_target == 1].set_index("clm_sk")[MEASURES]
     result = run(claim_features.smote_safety_claims)
     assert sorted(result.sample_no) == list(range(1, len(reviewed) - 2 * len(rare) + 1))
-    base, neighbor = rare.loc[result.base_clm_sk].to_numpy(), rare.loc[result.neighbor_clm_sk].to_numpy()
+    base = rare.loc[result.base_clm_sk].to_numpy()
+    neighbor = rare.loc[result.neighbor_clm_sk].to_numpy()
     fifth = pd.Series(np.sort(distances(rare.to_numpy(), rare.to_numpy()))[:, 5], rare.index)
     assert (np.linalg.norm(neighbor - base, axis=1) <= fifth[result.base_clm_sk] * (1 + 1e-12)).all()
     assert (result.base_clm_sk != result.neighbor_clm_sk).all() and result.base_clm_sk.nunique() == len(rare)
@@ -262,9 +279,8 @@ def test_vehicle_age_tests(run, db):
     a, b = (ages.age[ages.plate_type == kind].to_numpy(float) for kind in ("PAS", "COM"))
     f = anova_f([np.abs(x - np.median(x)) for x in (a, b)])
     noise = np.array([x.var(ddof=1) / len(x) for x in (a, b)])
-    t, dof = (
-        (a.mean() - b.mean()) / math.sqrt(noise.sum()), noise.sum() ** 2 / (noise**2 / [len(a) - 1, len(b) - 1]).sum()
-    )
+    t = (a.mean() - b.mean()) / math.sqrt(noise.sum())
+    dof = noise.sum() ** 2 / (noise**2 / [len(a) - 1, len(b) - 1]).sum()
     expected = (
         len(a), len(b), a.mean(), b.mean(), f, t_tails(math.sqrt(f), len(a) + len(b) - 2), t, dof, t_tails(t, dof)
     )
@@ -272,7 +288,8 @@ def test_vehicle_age_tests(run, db):
 
 
 def test_model_life_curves(run, db):
-    result, lives = run(reliability.model_life_curves), db.sql(f"FROM {VEHICLE_LIVES}").df().groupby("mdl_nm")
+    result = run(reliability.model_life_curves)
+    lives = db.sql(f"FROM {VEHICLE_LIVES}").df().groupby("mdl_nm")
     assert len(result) == 7 * lives.ngroups and result.converged.all()
     for row in result.itertuples():
         units = lives.get_group(row.mdl_nm)

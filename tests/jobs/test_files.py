@@ -41,7 +41,8 @@ class Page(HTMLParser):
 
     def handle_endtag(self, tag):
         self._add(" ", in_cell=False)
-        self.link, self.cell = None if tag == "a" else self.link, None if tag in ("td", "th") else self.cell
+        self.link = None if tag == "a" else self.link
+        self.cell = None if tag in ("td", "th") else self.cell
 
     def handle_data(self, data):
         if self.cdata_elem not in ("script", "style"):

@@ -24,7 +24,8 @@ def series(db):
 def test_series_autocorrelation(run, series):
     expected = []
     for meter, y in series(22).items():
-        z, n = (y - y.mean()).to_numpy(), len(y)
+        z = (y - y.mean()).to_numpy()
+        n = len(y)
         for k in range(1, 11) if y.nunique() > 1 else ():
             r = np.array([z[j:] @ z[: n - j] for j in range(k + 1)]) / (z @ z)
             pacf = np.linalg.solve(r[np.abs(np.subtract.outer(range(k), range(k)))], r[1:])[-1]
@@ -48,7 +49,8 @@ def _dickey_fuller(x: np.ndarray) -> tuple:
     if None in candidates:
         return None, None, None
     lags = candidates.index(min(candidates))
-    statistic, n = regress(lags, lags)[1], len(x) - 1 - lags
+    statistic = regress(lags, lags)[1]
+    n = len(x) - 1 - lags
     return lags, statistic, statistic < -2.86154 - 2.8903 / n - 4.234 / n**2 - 40.04 / n**3
 
 
@@ -60,20 +62,27 @@ def test_adf_stationarity(run, series):
 
 
 def _smooth(y: np.ndarray, period: int, alpha, beta, gamma, step: int = 0):
-    level, trend, sse = y[:period].mean(), 0, 0
+    level = y[:period].mean()
+    trend = 0
+    sse = 0
     season = list(y[:period] - level)
     for t in range(period, len(y)):
         error = y[t] - level - trend - season[t % period]
-        level, trend, sse = level + trend + alpha * error, trend + alpha * beta * error, sse + error**2
+        level = level + trend + alpha * error
+        trend = trend + alpha * beta * error
+        sse = sse + error**2
         season[t % period] = season[t % period] + gamma * error
     return sse, level + step * trend + season[(len(y) - 1 + step) % period]
 
 
 def test_smoothing_forecast(run, series):
-    result, meters, grid = run(forecasts.smoothing_forecast), series(10), np.arange(1, 10) / 10
+    result = run(forecasts.smoothing_forecast)
+    meters = series(10)
+    grid = np.arange(1, 10) / 10
     assert len(result) == 6 * len(meters)
     for row in result.itertuples():
-        y, betas = meters[row.meter_id], grid if row.method == "holt" else [0]
+        y = meters[row.meter_id]
+        betas = grid if row.method == "holt" else [0]
         assert 0 <= row.alpha <= 1 and 0 <= row.beta <= (row.method == "holt")
         assert (row.sse, row.forecast) == approx(_smooth(y.to_numpy(), 1, row.alpha, row.beta, 0, row.step))
         assert row.sse <= 1.001 * _smooth(y.to_numpy(), 1, *np.array(list(product(grid, betas))).T, 0)[0].min()
@@ -81,7 +90,8 @@ def test_smoothing_forecast(run, series):
 
 
 def test_holt_winters_forecast(run, series):
-    result, meters = run(forecasts.holt_winters_forecast), series(21)
+    result = run(forecasts.holt_winters_forecast)
+    meters = series(21)
     grid = np.array(list(product([0.1, 0.3, 0.5, 0.7, 0.9], repeat=3))).T
     assert len(result) == 7 * len(meters) and result[["alpha", "beta", "gamma"]].stack().between(0, 1).all()
     for row in result.itertuples():
@@ -106,7 +116,8 @@ def test_arima_order_search(run, series):
             return np.square(arma_errors(w.tolist(), coefs[:p].tolist(), coefs[p:].tolist())).sum()
 
         lagged = np.array([np.pad(w, (k, 0))[: len(w)] for k in range(1, row.p + 1)]).reshape(row.p, len(w)).T
-        autoregression, coefs = sse(np.linalg.lstsq(lagged, w)[0]), np.append(row.ar, row.ma)
+        autoregression = sse(np.linalg.lstsq(lagged, w)[0])
+        coefs = np.append(row.ar, row.ma)
         assert (len(row.ar), len(row.ma), row.m) == (row.p, row.q, len(w))
         assert (row.sse, row.aic) == approx((sse(coefs), row.m * math.log(row.sse / row.m) + 2 * (len(coefs) + 1)))
         assert row.sse <= autoregression * (1 + 1e-9)
@@ -122,7 +133,10 @@ def _expanded(coefs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _simulate(y: list, w: list, errors: list, shocks: list, coefs: np.ndarray) -> np.ndarray:
-    (ar, ma), y, w, errors = _expanded(coefs), list(y), list(w), list(errors)
+    ar, ma = _expanded(coefs)
+    y = list(y)
+    w = list(w)
+    errors = list(errors)
     for shock in shocks:
         w.append(shock + sum(c * v for c, v in zip(ar, w[::-1])) + sum(c * e for c, e in zip(ma, errors[::-1])))
         errors.append(shock)
@@ -139,7 +153,9 @@ def test_seasonal_arima_forecast(run, db):
     assert result[result.fail_part_no.isin(frequent)].sigma2.isna().sum() <= 0.1 * 24 * len(frequent)
     for part, rows in result.dropna().groupby("fail_part_no"):
         y = claims[claims.fail_part_no == part].month.value_counts().reindex(months[:-1], fill_value=0).to_numpy(float)
-        w, coefs, sigma2 = np.diff(y[12:] - y[:-12]).tolist(), rows.coefs.iloc[0], rows.sigma2.iloc[0]
+        w = np.diff(y[12:] - y[:-12]).tolist()
+        coefs = rows.coefs.iloc[0]
+        sigma2 = rows.sigma2.iloc[0]
 
         def errors(values, w=w):
             return arma_errors(w, *[side.tolist() for side in _expanded(values)])

@@ -12,16 +12,10 @@ from millwright.plans import claim_models, recommendations, text_models, vectors
 from millwright.plans.inputs import REVIEW_STOP_WORDS
 from millwright.plans.inputs_sql import MEASURE_LIST, MEASURED_CLAIMS
 from millwright.plans.recommendations_sql import LATEST_RATINGS
-from millwright.sources.stored import JobOutput
 from tests.brute_force import auc, distances, tfidf_matrix, words
 from tests.support import assert_same_rows
 
 
-@pytest.fixture
-def results(spark, tmp_path) -> JobOutput:
-    return JobOutput(spark, tmp_path)
-
-
 @pytest.fixture(scope="module")
 def complaints(db) -> pd.Series:
     return db.sql("SELECT DISTINCT clm_sk, contdesc FROM claims").df().set_index("clm_sk").contdesc
@@ -46,7 +40,7 @@ def _held_out(result: pd.DataFrame, share: float, within: float) -> pd.DataFrame
 
 
 def test_classifier_comparison(run, db, results):
-    result = run(claim_models.classifier_comparison, output=results.root)
+    result = run(claim_models.classifier_comparison)
     dealt = result[["clm_sk", "final_target", "fold"]].drop_duplicates()
     assert_same_rows(
         dealt.iloc[:, :2], db.sql(f"SELECT clm_sk, final_target FROM {MEASURED_CLAIMS} WHERE final_target IN (0, 1)")
@@ -61,7 +55,8 @@ def test_classifier_comparison(run, db, results):
 
 def test_ensemble_vote_stack(run):
     result = run(claim_models.ensemble_vote_stack)
-    chances, test = result[["p_logistic", "p_forest", "p_boosted"]], _held_out(result, 0.2, 0.04)
+    chances = result[["p_logistic", "p_forest", "p_boosted"]]
+    test = _held_out(result, 0.2, 0.04)
     assert chances.assign(stacked=result.stacked).stack().between(0, 1).all()
     assert (
         (result.hard_vote == ((chances > 0.5).sum(axis=1) >= 2)).all()
@@ -71,7 +66,7 @@ def test_ensemble_vote_stack(run):
 
 
 def test_symptom_class_scoring(run, complaints, results):
-    result = run(claim_models.symptom_class_scoring, output=results.root)
+    result = run(claim_models.symptom_class_scoring)
     test = _held_out(result, 0.2, 0.04)
     assert len(result) == len(complaints) and result.predicted.isin(result.symp_class_nm[result.split == "train"]).all()
     assert (test.predicted == test.symp_class_nm).mean() >= 0.55
@@ -108,7 +103,7 @@ def test_claim_density_anomalies(run, db):
 
 
 def test_safety_complaint_triage(run, complaints, results):
-    result = run(text_models.safety_complaint_triage, output=results.root)
+    result = run(text_models.safety_complaint_triage)
     test = _held_out(result, 0.5, 0.05)
     recalls = (test.predicted == test.final_target).groupby(test.final_target).mean()
     assert len(result) == len(complaints) and result.probability.between(0, 1).all() and recalls.mean() >= 0.65
@@ -117,8 +112,9 @@ def test_safety_complaint_triage(run, complaints, results):
 
 
 def test_review_sentiment_search(run, frame, results):
-    result = run(text_models.review_sentiment_search, output=results.root)
-    test, search = _held_out(result, 0.1, 0.03), results.table("search_results").read().toPandas()
+    result = run(text_models.review_sentiment_search)
+    test = _held_out(result, 0.1, 0.03)
+    search = results.table("search_results").read().toPandas()
     assert (test.predicted == test.label).mean() >= 0.8
     assert search.fold_scores.map(len).tolist() == [3] * 6
     assert search.merge(result[["penalty", "c"]].drop_duplicates()).mean_score.item() == search.mean_score.max()
@@ -144,7 +140,8 @@ def test_document_multilabel(run, db):
 def test_complaint_clusters(run, weights, results):
     result = run(text_models.complaint_clusters, output=results.root).set_index("clm_sk")
     assert sorted(result.index) == sorted(weights.index)
-    result, x = result.loc[weights.index], weights.to_numpy()
+    result = result.loc[weights.index]
+    x = weights.to_numpy()
     means = np.array([x[result.cluster == cluster].mean(0) for cluster in range(3)])
     gaps = np.sqrt(1 - 2 * x @ means.T + np.square(means).sum(1))
     assert np.allclose(result.distance, gaps[range(len(x)), result.cluster], atol=1e-6)
@@ -152,7 +149,8 @@ def test_complaint_clusters(run, weights, results):
 
 
 def test_complaint_latent_terms(run, weights):
-    result, x = run(text_models.complaint_latent_terms), weights.to_numpy()
+    result = run(text_models.complaint_latent_terms)
+    x = weights.to_numpy()
     directions = result.pivot(index="term", columns="component", values="loading").loc[weights.columns].to_numpy()
     values = result.groupby("component").singular_value.max().to_numpy()
     assert values == approx(np.sqrt(np.linalg.eigvalsh(x.T @ x)[::-1][:10]), rel=0.01)
@@ -167,7 +165,8 @@ def test_similar_complaints(run, weights):
     assert (result.groupby("clm_sk").cumcount() + 1 == result.position).all() and result.position.max() == 5
     assert not (result.groupby("clm_sk").cosine.diff() > 0).any()
     asked = weights.sample(min(len(weights), 2_000), random_state=0)
-    cosines, found = asked.to_numpy() @ weights.to_numpy().T, result[result.clm_sk.isin(asked.index)]
+    cosines = asked.to_numpy() @ weights.to_numpy().T
+    found = result[result.clm_sk.isin(asked.index)]
     assert np.allclose(
         found.cosine, cosines[asked.index.get_indexer(found.clm_sk), weights.index.get_indexer(found.other_clm_sk)]
     )
@@ -210,17 +209,19 @@ def test_embedding_pca(run, embeddings):
 
 
 def test_cluster_count_selection(run, embeddings):
-    result, x = run(vectors.cluster_count_selection).sort_values("vec_id"), np.stack(embeddings.v)
-    squares, each = distances(x, x) ** 2, np.arange(len(x))
+    result = run(vectors.cluster_count_selection).sort_values("vec_id")
+    x = np.stack(embeddings.v)
+    squares = distances(x, x) ** 2
+    each = np.arange(len(x))
     assert sorted(set(result.k)) == list(range(2, 10))
     for k, rows in result.groupby("k"):
         labels = rows.cluster.to_numpy()
-        members, sizes = np.eye(k)[labels], np.bincount(labels)
-        to_means, to_members = distances(x, members.T @ x / sizes[:, None]) ** 2, squares @ members
-        a, b = (
-            to_members[each, labels] / np.maximum(sizes[labels] - 1, 1),
-            np.where(members, np.inf, to_members / sizes).min(1),
-        )
+        members = np.eye(k)[labels]
+        sizes = np.bincount(labels)
+        to_means = distances(x, members.T @ x / sizes[:, None]) ** 2
+        to_members = squares @ members
+        a = to_members[each, labels] / np.maximum(sizes[labels] - 1, 1)
+        b = np.where(members, np.inf, to_members / sizes).min(1)
         table = pd.crosstab(labels, embeddings.label.astype(float).to_numpy()).to_numpy()
         both, own, true, every = ((n * (n - 1) / 2).sum() for n in (table, table.sum(1), table.sum(0), table.sum()))
         rand = (both - own * true / every) / ((own + true) / 2 - own * true / every)
@@ -232,7 +233,8 @@ def test_cluster_count_selection(run, embeddings):
 def test_recommend_factors(run, db):
     result = run(recommendations.recommend_factors)
     assert_same_rows(result.iloc[:, :3], db.sql(f"FROM {LATEST_RATINGS}"))
-    train, test = result[result.split == "train"], _held_out(result, 0.2, 0.04)
+    train = result[result.split == "train"]
+    test = _held_out(result, 0.2, 0.04)
 
     def error_ratio(rows: pd.DataFrame) -> float:
         return np.linalg.norm(rows.rating - rows.predicted) / np.linalg.norm(rows.rating - train.rating.mean())

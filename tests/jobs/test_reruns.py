@@ -30,10 +30,8 @@ def _landed(folder: str, *bodies: str) -> tuple:
 
 def test_complaints_of_a_file_are_loaded_once(spark, tables, tmp_path):
     page = json.dumps({"hits": {"hits": [{"_id": "7", "_source": {"state": ""}}]}})
-    first, both = (
-        tables("first", landed_files=_landed("complaint_api", page)),
-        tables("both", landed_files=_landed("complaint_api", page, page, page[:-2])),
-    )
+    first = tables("first", landed_files=_landed("complaint_api", page))
+    both = tables("both", landed_files=_landed("complaint_api", page, page, page[:-2]))
     for data_dir in (first, both, both):
         stored = landing.complaint_api_load(spark, data_dir, tmp_path / "out")
     assert_same_rows(

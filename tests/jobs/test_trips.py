@@ -73,8 +73,12 @@ def test_duration_distribution_fit(run, timed):
 def test_duration_rank_tests(run, timed):
     expected = []
     for station, rows in timed.groupby("from_station_id"):
-        x, member = rows.tripduration, rows.usertype == "Member"
-        a, b, n, ties = member.sum(), (~member).sum(), len(rows), x.value_counts()
+        x = rows.tripduration
+        member = rows.usertype == "Member"
+        a = member.sum()
+        b = (~member).sum()
+        n = len(rows)
+        ties = x.value_counts()
         if a and b:
             u = x.rank()[member].sum() - a * (a + 1) / 2
             z = (u - a * b / 2) / math.sqrt(a * b / 12 * (n + 1 - (ties**3 - ties).sum() / (n * (n - 1))))
@@ -87,9 +91,12 @@ def test_duration_rank_tests(run, timed):
 
 
 def test_bootstrap_mean_interval(run, timed):
-    result, random = run(trips.bootstrap_mean_interval).set_index("usertype"), np.random.default_rng(1)
+    result = run(trips.bootstrap_mean_interval).set_index("usertype")
+    random = np.random.default_rng(1)
     for rider, x in timed.groupby("usertype").tripduration:
-        row, s, values = result.loc[rider], x.std(ddof=0) / math.sqrt(len(x)), x.to_numpy()
+        row = result.loc[rider]
+        s = x.std(ddof=0) / math.sqrt(len(x))
+        values = x.to_numpy()
         limits = np.percentile([random.choice(values, len(x)).mean() for _ in range(5_000)], [2.5, 97.5])
         assert (row.n, row["mean"]) == approx((len(x), x.mean())) and row.std_error == approx(s, rel=0.1)
         assert [row.ci_low, row.ci_high] == approx(limits, abs=0.5 * s)
@@ -97,7 +104,8 @@ def test_bootstrap_mean_interval(run, timed):
 
 def test_permutation_test(run, timed):
     a, b = (timed.tripduration[timed.gender == gender].to_numpy() for gender in ("Female", "Male"))
-    pooled, random = np.append(a, b), np.random.default_rng(1)
+    pooled = np.append(a, b)
+    random = np.random.default_rng(1)
     p = np.mean([random.permutation(pooled)[: len(a)].sum() >= a.sum() for _ in range(20_000)])
     (row,) = run(trips.permutation_test).itertuples(index=False)
     assert row[:4] == approx((len(a), len(b), a.mean() - b.mean(), 10_000)) and row.p_value == approx(p, abs=0.025)
@@ -106,8 +114,10 @@ def test_permutation_test(run, timed):
 def test_duration_normality(run, timed):
     expected = []
     for rider, seconds in timed[timed.tripduration > 0].groupby("usertype").tripduration:
-        x, n = np.log(np.sort(seconds)), len(seconds)
-        z, normal = (x - x.mean()) / x.std(), np.array([NormalDist(x.mean(), x.std(ddof=1)).cdf(v) for v in x])
+        x = np.log(np.sort(seconds))
+        n = len(seconds)
+        z = (x - x.mean()) / x.std()
+        normal = np.array([NormalDist(x.mean(), x.std(ddof=1)).cdf(v) for v in x])
         expected.append(
             (rider, n, np.mean(z**3), np.mean(z**4) - 3, np.abs(normal - (np.arange(n) + 0.5) / n).max() + 0.5 / n)
         )

@@ -7,7 +7,8 @@ import pytest
 
 @pytest.fixture(scope="session")
 def sample() -> pd.DataFrame:
-    random, size = np.random.default_rng(7), 150
+    random = np.random.default_rng(7)
+    size = 150
     rows = pd.DataFrame(
         {
             "id": np.arange(size),

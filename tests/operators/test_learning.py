@@ -23,7 +23,8 @@ from tests.support import assert_same_rows
 @pytest.fixture
 def blobs(frame):
     """Three classes that ``a`` and ``b`` tell apart, and a column of ``noise``."""
-    random, kinds = np.random.default_rng(0), np.arange(600) % 3
+    random = np.random.default_rng(0)
+    kinds = np.arange(600) % 3
     points = np.array([[0, 0, 0], [6, 0, 0], [0, 6, 0]])[kinds] + random.normal(size=(600, 3))
     rows = [(i, kind, i // 3 % 2, *point) for i, (kind, point) in enumerate(zip(kinds, points))]
     return frame("id long, kind long, fold long, a double, b double, noise double", rows).coalesce(2)
@@ -94,10 +95,8 @@ def test_rebalance(spark, method, size):
 
 
 def test_baselines(frame):
-    train, new = (
-        frame("g string, size int, price int", [("a", 1, 10), ("b", 3, 50)]),
-        frame("g string, size int", [("a", 2), ("new", 4)]),
-    )
+    train = frame("g string, size int, price int", [("a", 1, 10), ("b", 3, 50)])
+    new = frame("g string, size int", [("a", 2), ("new", 4)])
     assert_same_rows(baseline(train, new, "price", by="g"), [("a", 2, 10.0), ("new", 4, 30.0)])
     assert_same_rows(baseline(train, new, "price", "rate", per="size"), [("a", 2, 30.0), ("new", 4, 60.0)])
 
@@ -178,7 +177,8 @@ def test_binned_density_is_close_to_the_sum_over_all_pairs(frame):
 @pytest.mark.parametrize("size", [300, 6_000])
 def test_isolation_scores_match_a_recursive_forest(frame, size):
     points = np.random.default_rng(2).normal(size=(size, 3))
-    points[:3], points[3:100] = 9 * np.array([[1, 1, 0], [0, -1, 1], [-1, 0, -1]]), 0
+    points[:3] = 9 * np.array([[1, 1, 0], [0, -1, 1], [-1, 0, -1]])
+    points[3:100] = 0
     scores = (
         anomalies.isolation_scores(frame("id long, v array<double>", enumerate(points.tolist())), "id", "v", 600)
         .toPandas()

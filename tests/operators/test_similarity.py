@@ -77,7 +77,9 @@ def test_similar_members_are_exact_when_groups_are_crowded(frame, settings):
     settings({"spark.millwright.crowdedSetMembers": 4})
     held = np.random.default_rng(2).random((300, 9)) < [0.9, 0.8, 0.7, 0.6, 0.3, 0.2, 0.1, 0.05, 0.02]
     held[0], usable = True, np.flatnonzero(held[1:].any(1)) + 1
-    phi, shared, expected = np.corrcoef(held[usable]).round(6), held[usable] @ held[usable].T.astype(int), []
+    phi = np.corrcoef(held[usable]).round(6)
+    shared = held[usable] @ held[usable].T.astype(int)
+    expected = []
     for i, member in enumerate(usable):
         partners = sorted((j for j in np.flatnonzero(shared[i]) if j != i), key=lambda j, i=i: -phi[i, j])[:3]
         expected += [(member, n, usable[j], shared[i, j], phi[i, j]) for n, j in enumerate(partners, start=1)]
@@ -133,7 +135,7 @@ def test_mean_shift_of_a_group_whose_paths_are_shared_out(frame):
     kinds = np.arange(9_000) % 3
     x, y = (np.random.default_rng(8).uniform(0, 4, (len(kinds), 2)) + 20 * kinds[:, None]).T
     points = frame("g int, x double, y double, qty long", [(1, *point) for point in zip(x.round(), y, 3 - kinds)])
-    assert_same_rows(mean_shift(points, "g", 5.0).select("y", "cluster"), zip(y, kinds))
+    assert dict(mean_shift(points, "g", 5.0).select("y", "cluster").collect()) == dict(zip(y, kinds))
 
 
 def test_compactness_of_tight_identical_scattered_and_small_groups(frame):
@@ -173,10 +175,8 @@ def test_singular_values_when_the_columns_do_not_fit_in_memory(frame, settings):
 
 def test_matrix_reductions_and_products(frame):
     a = np.arange(24.0).reshape(6, 4)
-    rows, entries = (
-        frame("i int, v array<double>", enumerate(a.tolist())),
-        frame("i long, j long, v double", [(*at, v) for at, v in np.ndenumerate(a)]),
-    )
+    rows = frame("i int, v array<double>", enumerate(a.tolist()))
+    entries = frame("i long, j long, v double", [(*at, v) for at, v in np.ndenumerate(a)])
     assert_same_rows(matrices.column_reduce(rows, "v"), [(a.mean(0),)])
     assert_same_rows(matrices.block_reduce(rows, "i", "v", 3, 2), enumerate(a.reshape(2, 3, 2, 2).sum((1, 3))))
     assert_same_rows(

@@ -27,10 +27,8 @@ def lives(frame):
 
 
 def test_weibull_fits_of_the_textbook_life_test(lives):
-    by_ranks, by_likelihood = (
-        weibull.weibull_rank_regression(lives, "t", "failed", (), ()).first(),
-        weibull.weibull_mle(lives, "t", "failed").first(),
-    )
+    by_ranks = weibull.weibull_rank_regression(lives, "t", "failed", (), ()).first()
+    by_likelihood = weibull.weibull_mle(lives, "t", "failed").first()
     assert (by_ranks.shape, by_ranks.scale) == approx((2.024, 94.998), abs=1e-3)
     assert (by_likelihood.shape, by_likelihood.scale) == approx((3.017, 87.956), abs=1e-3) and by_likelihood.converged
 
@@ -256,7 +254,8 @@ def test_smoothing_with_given_parameters(series):
 
 
 def test_arima_finds_the_least_squares_model_and_survives_hopeless_series(series):
-    shocks, w = np.random.default_rng(5).normal(size=1_500), [0.0]
+    shocks = np.random.default_rng(5).normal(size=1_500)
+    w = [0.0]
     for t in range(1, len(shocks)):
         w.append(0.6 * w[-1] + shocks[t] + 0.4 * shocks[t - 1])
     rows = series(planted=np.cumsum(w), flat=[1] * 40, empty=[], overflowing=[1e300, -1e300] * 20)

@@ -25,8 +25,10 @@ def test_counts(frame):
 
 def test_cooccurrence_of_a_text_longer_than_a_band(frame, settings):
     settings({"spark.millwright.pairTileSize": 3})
-    terms, x = "abcdefgh", np.array([[1, 2, 1, 1, 3, 1, 1, 1], [0, 1, 0, 0, 1, 0, 0, 0], [0, 1, 0, 0, 1, 0, 0, 0]])
-    texts, gram = frame("t string", [(" ".join(np.repeat(list(terms), row)),) for row in x] + [(None,)]), x.T @ x
+    terms = "abcdefgh"
+    x = np.array([[1, 2, 1, 1, 3, 1, 1, 1], [0, 1, 0, 0, 1, 0, 0, 0], [0, 1, 0, 0, 1, 0, 0, 0]])
+    texts = frame("t string", [(" ".join(np.repeat(list(terms), row)),) for row in x] + [(None,)])
+    gram = x.T @ x
     expected = [(terms[i], terms[j], w, w / gram[i, i], w / gram[j, j]) for (i, j), w in np.ndenumerate(gram) if i < j]
     assert_same_rows(counts.cooccurrence(texts, tokenize("t")), expected)
 
@@ -41,10 +43,8 @@ def test_tfidf_learns_from_training_texts_only(frame):
 
 
 def test_normalizing_steps_can_be_switched_off(frame):
-    texts, lists = (
-        frame("t string", [("<b>The</b> Café won't sell 2 boxes!",), (None,)]),
-        ({"won't": "will not"}, {"boxes": "box"}, ["the"]),
-    )
+    texts = frame("t string", [("<b>The</b> Café won't sell 2 boxes!",), (None,)])
+    lists = ({"won't": "will not"}, {"boxes": "box"}, ["the"])
     assert_same_rows(normalize_corpus(texts, "t", *lists).drop("t"), [("cafe will not sell box",), (None,)])
     gentle = Steps(accents=False, lower_case=False, digits=False, word_forms=False)
     assert_same_rows(
@@ -117,7 +117,8 @@ def test_pair_scores_and_matching_kmers(frame):
     random = np.random.default_rng(0)
     a, b = ("".join(random.choice(list("ACGTN"), size)) for size in (211, 150))
     family = frame("f int, m int, s string", [(1, 1, ""), (1, 2, a), (1, 3, b), (2, 1, a)])
-    common, hamming = longest_common_subsequence(a, b), sum(x != y for x, y in zip(a, b))
+    common = longest_common_subsequence(a, b)
+    hamming = sum(x != y for x, y in zip(a, b))
     expected = [(1, 1, 2, 0, 0, None), (1, 1, 3, 0, 0, None), (1, 2, 3, hamming, common, 100 * common / 211)]
     assert_same_rows(sequences.sequence_pair_scores(family, "f", "m", "s"), expected)
     matches = sum(a[i : i + 3] == b[j : j + 3] for i in range(209) for j in range(148))

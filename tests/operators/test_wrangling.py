@@ -148,7 +148,8 @@ def test_summaries_match_pandas(df, sample, in_spark, in_pandas):
 
 @pytest.mark.parametrize("rule", [7, "sturges", "doane"])
 def test_histogram_matches_numpy(df, sample, rule):
-    (counts, edges), (densities, _) = np.histogram(sample.y, rule), np.histogram(sample.y, rule, density=True)
+    counts, edges = np.histogram(sample.y, rule)
+    densities, _ = np.histogram(sample.y, rule, density=True)
     expected = [row for row in zip(edges, edges[1:], counts, densities) if row[2]]
     assert_same_rows(aggregates.histogram(df, "y", rule).select("y_low", "y_high", "qty", "density"), expected)
 
@@ -190,17 +191,16 @@ def test_samples_are_repeatable_whatever_the_partitioning(df):
     [(joins.join_inner, "inner"), (joins.join_left, "left"), (joins.join_right, "right"), (joins.join_full, "outer")],
 )
 def test_null_safe_joins_match_pandas(frame, join, how):
-    left, right = (
-        frame("k string, v int", [("a", 1), ("a", 2), ("b", 3), (None, 4)]),
-        frame("k string, v int", [("a", 5), ("c", 6), (None, 7)]),
-    )
+    left = frame("k string, v int", [("a", 1), ("a", 2), ("b", 3), (None, 4)])
+    right = frame("k string, v int", [("a", 5), ("c", 6), (None, 7)])
     joined = join(left, right, "k", null_safe=True)
     assert joined.columns == ["k", "v_x", "v_y"]
     assert_same_rows(joined, left.toPandas().merge(right.toPandas(), how, "k"))
 
 
 def test_filtering_joins_and_sets(frame):
-    a, b = frame("k string", [("a",), ("a",), ("b",), (None,)]), frame("k string", [("a",), ("a",), ("c",), (None,)])
+    a = frame("k string", [("a",), ("a",), ("b",), (None,)])
+    b = frame("k string", [("a",), ("a",), ("c",), (None,)])
     assert_same_rows(joins.join_semi(a, b, "k"), [("a",), ("a",)])
     assert_same_rows(joins.join_anti(a, b, "k"), [("b",), (None,)])
     assert_same_rows(sets.intersect(a, b), [("a",), (None,)])
@@ -240,7 +240,8 @@ def test_asof_grid_with_and_without_carrying(frame):
 
 
 def test_rules_about_missing_columns_fail_without_stopping_the_others(frame):
-    rows, parents = frame("k int, p int", [(1, 1), (1, 2), (None, None)]), frame("p int", [(1,)])
+    rows = frame("k int, p int", [(1, 1), (1, 2), (None, None)])
+    parents = frame("p int", [(1,)])
     rules = {"present": quality.has_columns("z"), "z_unique": quality.unique("z"), "small": quality.in_range("p", 1, 2)}
     assert_same_rows(
         quality.expect(rows, rules), [("present", 3, 3, False), ("z_unique", 3, 3, False), ("small", 3, 0, True)]

@@ -42,9 +42,12 @@ def roughen(source: str, target: Path) -> str:
     """Write the harsher tables and return their folder. Rows that were copies of each other stay copies."""
     connection = duckdb.connect()
     for name, filled in FILLED.items():
-        table, key, columns = connection.sql(f"FROM '{source}/{name}.parquet'"), filled.split()[0], []
+        table = connection.sql(f"FROM '{source}/{name}.parquet'")
+        key = filled.split()[0]
+        columns = []
         for column, dtype in zip(table.columns, map(str, table.types)):
-            value, lot = column, f"md5_number_lower({key} || '{column}')"
+            value = column
+            lot = f"md5_number_lower({key} || '{column}')"
             if hot := HOT_KEYS.get(name, {}).get(column):
                 value = f"if(md5_number_lower({key}::VARCHAR) % 3 = 0, {hot}, {value})"
             if column not in filled.split():

@@ -68,7 +68,8 @@ def assert_same_rows(actual, expected, rel: float = 1e-9, ordered: bool = False)
             floats = [None if row[i] is None else float(row[i]) for i in sorted(inexact)]
             return _sort_key((*[value for i, value in enumerate(row) if i not in inexact], *floats))
 
-        got, wanted = sorted(got, key=exact_columns_first), sorted(wanted, key=exact_columns_first)
+        got = sorted(got, key=exact_columns_first)
+        wanted = sorted(wanted, key=exact_columns_first)
     different = [(a, b) for a, b in zip(got, wanted) if not _close(a, b, rel)]
     assert len(got) == len(wanted), f"{len(got)} rows instead of {len(wanted)}; first difference: {different[:1]}"
     assert not different, f"{len(different)} of {len(got)} rows differ; (actual, expected): {different[:2]}"

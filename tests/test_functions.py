@@ -107,7 +107,8 @@ def test_dates(check):
 
 
 def test_nested_values(check):
-    pairs, document = F.create_map(F.lit("a"), F.lit(1)), F.lit('{"user": {"age": 7}, "tags": [1, "x"]}')
+    pairs = F.create_map(F.lit("a"), F.lit(1))
+    document = F.lit('{"user": {"age": 7}, "tags": [1, "x"]}')
     check(
         (F.array(*[nested.array_access(F.lit([1, 2]), index) for index in (0, -1, 5)]), [1, 2, None]),
         (nested.array_access(F.array(F.struct(F.lit(4).alias("n"))), "n"), [4]),

@@ -125,9 +125,8 @@ def test_sql_binds_values_and_sees_published_results(spark, frame, tmp_path):
 
 
 def test_database_tables_are_replaced_or_appended_to(spark, frame):
-    url, rows = (
-        jdbc.in_process_database(spark), frame("id long, t string", [(1, "é " * 40_000), (50, ""), (None, None)])
-    )
+    url = jdbc.in_process_database(spark)
+    rows = frame("id long, t string", [(1, "é " * 40_000), (50, ""), (None, None)])
     for append in (False, False, True):
         jdbc.write_jdbc(rows, url, "notes", append)
     assert_same_rows(jdbc.read_jdbc(spark, url, "notes", partition_column="id", partitions=3), rows.union(rows))
