@@ -49,11 +49,13 @@ def parse_json_object(column: ColumnLike, fields: str) -> Column:
 
     A field of an unexpected type is null, and leaves the rest of a well-formed document intact.
     """
-    text = as_column(column)
-    options = {"columnNameOfCorruptRecord": "_suspect", "allowSingleQuotes": "false"}
-    closed = F.rtrim(text, F.lit(" \t\r\n")).endswith("}")
+    # Spark stops reading at the end of the first value. Only a document with nothing after it lets it reach the marker.
+    marked = F.concat(F.lit('{"document": '), as_column(column), F.lit(', "marker": true}'))
+    schema = f"document struct<{fields}>, marker boolean, suspect string"
+    options = {"columnNameOfCorruptRecord": "suspect", "allowSingleQuotes": "false"}
 
     def if_well_formed(parsed: Column) -> Column:
-        return F.when(parsed["_suspect"].isNull() | F.json_object_keys(text).isNotNull(), parsed.dropFields("_suspect"))
+        intact = parsed["suspect"].isNull() | F.json_object_keys(marked).isNotNull()
+        return F.when(parsed["marker"] & intact, parsed["document"])
 
-    return F.when(closed, bind(F.from_json(text, f"{fields}, _suspect string", options), if_well_formed))
+    return bind(F.from_json(marked, schema, options), if_well_formed)

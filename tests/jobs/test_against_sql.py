@@ -1,22 +1,14 @@
 """Every job that SQL can state gives the same rows as that SQL in DuckDB."""
 
-import importlib
-import importlib.util
-
 import pytest
 
 from millwright.plans.catalog import JOBS
-from tests.support import assert_same_rows
-
-
-def _sql_of(job) -> str | None:
-    module = f"{job.__module__}_sql"
-    return importlib.util.find_spec(module) and getattr(importlib.import_module(module), job.__name__.upper(), None)
+from tests.support import assert_same_rows, sql_of
 
 
-@pytest.mark.parametrize("name", [name for name, job in JOBS.items() if _sql_of(job)])
+@pytest.mark.parametrize("name", [name for name, job in JOBS.items() if sql_of(job)])
 def test_job_matches_its_sql(default_result, db, name):
     actual = default_result(name)
-    expected = db.sql(_sql_of(JOBS[name]))
+    expected = db.sql(sql_of(JOBS[name]))
     assert actual.column_names == expected.columns
     assert_same_rows(zip(*actual.to_pydict().values()), expected)

@@ -1,5 +1,6 @@
 """Comparing results, and reading the test tables with DuckDB."""
 
+import importlib.util
 import math
 from pathlib import Path
 
@@ -21,6 +22,12 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def sql_of(job) -> str | None:
+    """The SQL that restates a job, if there is any."""
+    module = f"{job.__module__}_sql"
+    return importlib.util.find_spec(module) and getattr(importlib.import_module(module), job.__name__.upper(), None)
+
+
 def _plain(value):
     if isinstance(value, (list, tuple, np.ndarray)):
         return tuple(map(_plain, value))
@@ -53,9 +60,10 @@ def _close(a, b, rel: float) -> bool:
 def _sort_key(value):
     if isinstance(value, tuple):
         return (1, tuple(map(_sort_key, value)))
-    return (0, 0) if value is None else (
-        1, float(f"{round(value + 1.2345e-7, 5):.6g}") if isinstance(value, float) else value
-    )
+    if isinstance(value, float):
+        # Sort by a few digits only, with the rounding boundaries moved away from round numbers.
+        value = float(f"{round(value + 1.2345e-7, 5):.6g}")
+    return (0, 0) if value is None else (1, value)
 
 
 def assert_same_rows(actual, expected, rel: float = 1e-9, ordered: bool = False) -> None:
