@@ -27,8 +27,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser.add_argument("--output", help="the folder for the result and the job's other tables; else rows are shown")
     given = parser.parse_intermixed_args(arguments)
     if given.job is None:
-        for name, job in JOBS.items():
-            print(f"{name}: {inspect.getdoc(job).splitlines()[0]}")
+        print("\n".join(f"{name}: {inspect.getdoc(job).splitlines()[0]}" for name, job in JOBS.items()))
         return
     if given.data_dir is None:
         parser.error("a job needs the folder that holds the tables")

@@ -15,7 +15,7 @@ from pyspark.ml.classification import (
 )
 from pyspark.ml.feature import StandardScaler
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor, RandomForestRegressor
+from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor, LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -59,6 +59,11 @@ def with_score(df: DataFrame, model: Transformer, name: str = "score") -> DataFr
     )
 
 
+def linear_regression(l1: float = 0.0, l2: float = 0.0, **params) -> LinearRegression:
+    """Plain, ridge, lasso or elastic-net regression of wide or sparse vectors. For a few columns see ``ml.linear``."""
+    return LinearRegression(regParam=l1 + l2, elasticNetParam=l1 / (l1 + l2) if l1 else 0.0, **params)
+
+
 def logistic_regression(penalty: str | None = None, c: float = 1.0, rows: float = 1, **params) -> LogisticRegression:
     """Binary or multiclass. An ``l1`` or ``l2`` penalty has strength ``1 / c`` against the loss of ``rows`` rows."""
     if penalty is None:

@@ -1,4 +1,4 @@
-"""Sentiment words and named entities. Both are found within each text's row, with no shuffle."""
+"""Sentiment words and named entities."""
 
 from collections.abc import Mapping
 
@@ -6,22 +6,31 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millwright.columns import ColumnLike
-from millwright.functions.conditional import map_values
 from millwright.functions.nested import bind
+from millwright.operators.aggregates import group_aggregate
+from millwright.runtime import local_frame
 
 
-def lexicon_sentiment(df: DataFrame, tokens: ColumnLike, lexicon: Mapping[str, float]) -> DataFrame:
-    """Add the summed ``sentiment_score``, its sign as ``category``, and the ``offsets`` of the words that scored."""
-    number = int if all(isinstance(value, int) for value in lexicon.values()) else float
-    values = {word: number(value) for word, value in lexicon.items()}
-    total = F.aggregate(F.array_compact("_values"), F.lit(number(0)), lambda so_far, value: so_far + value)
-    score = F.col("sentiment_score")
-    return (
-        df.withColumn("_values", F.transform(tokens, lambda token: map_values(token, values)))
-        .withColumn("sentiment_score", total)
-        .withColumn("category", F.when(score > 0, "positive").when(score < 0, "negative").otherwise("neutral"))
-        .withColumn("offsets", F.array_compact(F.transform("_values", lambda value, i: F.when(value.isNotNull(), i))))
-        .drop("_values")
+def lexicon_sentiment(
+    df: DataFrame, key: str, tokens: ColumnLike, lexicon: Mapping[str, float] | DataFrame
+) -> DataFrame:
+    """Per ``key``: the summed ``sentiment_score``, its sign as ``category``, and the ``offsets`` of the scoring words.
+
+    The lexicon is a dictionary, or a table of any size with one row per word: the word and its score.
+    """
+    if isinstance(lexicon, Mapping):
+        dtype = "int" if all(isinstance(score, int) for score in lexicon.values()) else "double"
+        lexicon = local_frame(df.sparkSession, lexicon.items(), f"word string, score {dtype}")
+    words = df.select(key, F.posexplode_outer(tokens).alias("_offset", "_word"))
+    scored = words.join(lexicon.toDF("_word", "_score"), "_word", "left")
+    total = F.zeroifnull(F.sum("_score")).cast(lexicon.dtypes[1][1])
+    return group_aggregate(
+        # Of the words that do not score, only a text's first is kept, so that every text gives a row.
+        scored.where(F.col("_score").isNotNull() | (F.zeroifnull("_offset") == 0)),
+        key,
+        sentiment_score=total,
+        category=F.when(total > 0, "positive").when(total < 0, "negative").otherwise("neutral"),
+        offsets=F.sort_array(F.collect_list(F.when(F.col("_score").isNotNull(), F.col("_offset")))),
     )
 
 

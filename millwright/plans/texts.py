@@ -144,10 +144,12 @@ def anagram_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.anagram_groups(spread(read_table(spark, data_dir, "documents", "text")), tokenize("text", "letters"))
 
 
-def lexicon_sentiment(spark: SparkSession, data_dir: str, lexicon: Mapping[str, float] = LEXICON) -> DataFrame:
+def lexicon_sentiment(
+    spark: SparkSession, data_dir: str, lexicon: Mapping[str, float] | DataFrame = LEXICON
+) -> DataFrame:
     """Score each review with a word list, and show where the scoring words stand."""
     reviews = spread(read_table(spark, data_dir, "reviews", "review_id", "text"))
-    return tagging.lexicon_sentiment(reviews, tokenize("text"), lexicon).drop("text")
+    return tagging.lexicon_sentiment(reviews, "review_id", tokenize("text"), lexicon)
 
 
 def _tagged_token(line: Column) -> Column:

@@ -117,6 +117,11 @@ def test_classifiers_learn_the_planted_classes(blobs, make, classes):
     assert scored.selectExpr("avg(int(prediction = label))").first()[0] > 0.95
 
 
+def test_the_lasso_drops_a_feature_of_noise(blobs):
+    model = estimators.linear_regression(l1=0.1).fit(estimators.with_features(blobs, ["a", "b", "noise"], "kind"))
+    assert [coef != 0 for coef in model.coefficients] == [True, True, False]
+
+
 def test_a_forest_is_the_same_whatever_the_input_layout(blobs):
     def importances(rows):
         return (

@@ -61,8 +61,9 @@ def test_word_forms_by_rule_and_by_table(frame):
 
 
 def test_a_lexicon_may_have_fractional_scores(frame):
-    scored = lexicon_sentiment(frame("t string", [("Fine, not awful",)]), tokenize("t"), {"fine": 0.5, "awful": -2})
-    assert_same_rows(scored.drop("t"), [(-1.5, "negative", [0, 2])])
+    texts = frame("id int, t string", [(1, "Fine, not awful"), (2, None)])
+    scored = lexicon_sentiment(texts, "id", tokenize("t"), {"fine": 0.5, "awful": -2})
+    assert_same_rows(scored, [(1, -1.5, "negative", [0, 2]), (2, 0.0, "neutral", [])])
 
 
 def test_text_and_links_of_a_careless_page(frame):
