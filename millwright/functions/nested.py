@@ -17,6 +17,14 @@ def bind(value: ColumnLike, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def computed_once(value: Column) -> Column:
+    """A costly value for ``withColumn`` that later filters or joins will use.
+
+    Spark copies a plain expression into every condition that mentions it. It does not look through a generator.
+    """
+    return F.explode(F.array(value))
+
+
 def array_literal(values: Sequence, element_type: str) -> Column:
     """A constant array sent to Spark in one piece, which is much faster than ``lit`` for long ones."""
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")

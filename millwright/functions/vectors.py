@@ -71,6 +71,17 @@ def elementwise(function: Callable[..., np.ndarray], *columns: ColumnLike) -> Co
     return F.arrow_udf(run, "double")(*[as_column(column).cast("double") for column in columns])
 
 
+def squared_distance_to_each(vector: ColumnLike, others: ColumnLike) -> Column:
+    """An array of a vector's squared distances to each of an array of vectors; far faster than a lambda function."""
+
+    def run(vectors: pa.Array, lists: pa.Array) -> pa.Array:
+        counts = lists.value_lengths().to_numpy()
+        gaps = np.repeat(to_matrix(vectors), counts, axis=0) - to_matrix(lists.flatten())
+        return pa.ListArray.from_arrays(np.append(0, np.cumsum(counts)), np.square(gaps).sum(1))
+
+    return F.arrow_udf(run, "array<double>")(vector, others)
+
+
 def rowwise(function: Callable[[np.ndarray], np.ndarray], vector: ColumnLike, dtype: str = "double") -> Column:
     """Apply a NumPy function to batches of vectors, which it gets as a matrix. It returns a value or row for each."""
 

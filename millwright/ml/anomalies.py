@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from millwright.columns import Order
 from millwright.functions.hashing import hash_bucket, uniform
+from millwright.functions.nested import array_literal
+from millwright.functions.numbers import add_up
 from millwright.functions.vectors import rowwise, to_matrix
 from millwright.operators.blocks import Blocks, group_size, position
 from millwright.operators.stats.moments import table_moments
@@ -17,6 +19,7 @@ from millwright.runtime import pin, task_count
 
 _GRID_STEPS_PER_BANDWIDTH = 8
 _KERNEL_REACH = 5
+_CORNERS = [(0, 0), (0, 1), (1, 0), (1, 1)]
 
 
 def flag_leading_share(df: DataFrame, order_by: Order, share: float) -> DataFrame:
@@ -29,38 +32,51 @@ def flag_leading_share(df: DataFrame, order_by: Order, share: float) -> DataFram
     )
 
 
+def _each_corner() -> Column:
+    return F.inline(array_literal([{"di": di, "dj": dj} for di, dj in _CORNERS], "struct<di: int, dj: int>"))
+
+
+def _corner_share(di: Column | int, dj: Column | int) -> Column:
+    """How much of a row belongs to one corner of its grid cell, given its place ``_u``, ``_v`` within the cell."""
+    return F.abs(1 - F.col("_u") - di) * F.abs(1 - F.col("_v") - dj)
+
+
+def _blurred(grid: DataFrame, axis: str) -> DataFrame:
+    """Spread the ``mass`` of each grid node along one axis with Gaussian weights."""
+    reach = _KERNEL_REACH * _GRID_STEPS_PER_BANDWIDTH
+    weight = F.exp(-F.pow(F.col("step") / _GRID_STEPS_PER_BANDWIDTH, 2) / 2)
+    return (
+        grid.withColumn("step", F.explode(F.sequence(F.lit(-reach), F.lit(reach))))
+        .withColumn(axis, F.col(axis) + F.col("step"))
+        .groupBy("_i", "_j")
+        .agg(F.sum(F.col("mass") * weight).alias("mass"))
+    )
+
+
 def kernel_density(df: DataFrame, x: str, y: str, bandwidth: float = 1.0) -> DataFrame:
     """Add each row's Gaussian kernel ``density`` among all rows, on two standardized columns.
 
     Summing over all pairs is replaced by linear binning: every row shares its weight among the four nearest nodes of a
     fine, sparse grid, the grid is blurred one axis at a time, and rows read it back by interpolation. The cost is
-    linear in the rows, and the error is well under 1% wherever the density matters.
+    linear in the rows, and the error is under 1% wherever the density matters.
     """
     found = table_moments(df, [x, y])
     scales = found.inverse_std * _GRID_STEPS_PER_BANDWIDTH / bandwidth
     u, v = ((F.col(name) - float(mean)) * float(scale) for name, mean, scale in zip((x, y), found.mean, scales))
     placed = df.withColumns({"_i": F.floor(u), "_j": F.floor(v), "_u": u - F.floor(u), "_v": v - F.floor(v)})
-    corners = [(0, 0), (0, 1), (1, 0), (1, 1)]
-    steps = F.inline(F.array(*[F.struct(F.lit(a).alias("a"), F.lit(b).alias("b")) for a, b in corners]))
-
-    def share(a: Column | int, b: Column | int) -> Column:
-        return F.abs(1 - F.col("_u") - a) * F.abs(1 - F.col("_v") - b)
-
-    i, j, a, b, mass = map(F.col, ("_i", "_j", "a", "b", "mass"))
-    grid = (
-        placed.select("_i", "_j", "_u", "_v", steps)
-        .groupBy(i + a, j + b)
-        .agg(F.sum(share(a, b)))
-        .toDF("_i", "_j", "mass")
+    i, j, di, dj = map(F.col, ("_i", "_j", "di", "dj"))
+    nodes = (
+        placed.select(i, j, "_u", "_v", _each_corner())
+        .groupBy((i + di).alias("_i"), (j + dj).alias("_j"))
+        .agg(F.sum(_corner_share(di, dj)).alias("mass"))
     )
-    reach = _KERNEL_REACH * _GRID_STEPS_PER_BANDWIDTH
-    kernel = F.exp(-F.pow(a / _GRID_STEPS_PER_BANDWIDTH, 2) / 2)
-    for moved in ((i + a, j), (i, j + a)):
-        spread = grid.withColumn("a", F.explode(F.sequence(F.lit(-reach), F.lit(reach))))
-        grid = spread.groupBy(*moved).agg(F.sum(mass * kernel)).toDF("_i", "_j", "mass")
-    values = [F.max(F.when((a == p) & (b == q), mass)).alias(f"_at_{p}{q}") for p, q in corners]
-    cells = pin(grid.select("*", steps).groupBy((i - a).alias("_i"), (j - b).alias("_j")).agg(*values))
-    total = sum(F.col(f"_at_{p}{q}") * share(p, q) for p, q in corners)
+    cells = pin(
+        _blurred(_blurred(nodes, "_i"), "_j")
+        .select("*", _each_corner())
+        .groupBy((i - di).alias("_i"), (j - dj).alias("_j"))
+        .agg(F.array(*[F.max(F.when((di == p) & (dj == q), F.col("mass"))) for p, q in _CORNERS]).alias("_corners"))
+    )
+    total = add_up(F.col("_corners")[n] * _corner_share(*corner) for n, corner in enumerate(_CORNERS))
     density = total / (max(found.n, 1) * 2 * math.pi * bandwidth * bandwidth)
     return placed.join(cells, ["_i", "_j"]).select(*df.columns, density.alias("density"))
 

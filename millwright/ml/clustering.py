@@ -16,7 +16,7 @@ from millwright.functions.nested import array_literal
 from millwright.functions.vectors import rowwise, to_matrix
 from millwright.ml.estimators import ConstantModel
 from millwright.ml.splits import training_layout
-from millwright.operators.similarity.neighbors import sample_vectors, squared_distances
+from millwright.operators.similarity.neighbors import nearest_pivot, sample_vectors
 from millwright.operators.stats.moments import sum_over_batches
 from millwright.runtime import concurrently
 
@@ -73,7 +73,7 @@ def hierarchical_clusters(df: DataFrame, vector: str, ks: Sequence[int], cells:
         return df.withColumns({f"cluster_{k}": F.lit(0) for k in ks})
 
     def gap_to_nearest(rows: np.ndarray, known: np.ndarray = seeds) -> np.ndarray:
-        return np.square(rows - known[squared_distances(rows, known).argmin(1)]).sum(1)
+        return np.square(rows - known[nearest_pivot(rows, known)]).sum(1)
 
     others = df.select(vector).distinct().withColumn("_gap", rowwise(gap_to_nearest, vector)).where("_gap > 0")
     drawn = others.orderBy(-F.log1p(-uniform(vector, seed=seed + 1)) / F.col("_gap")).limit(cells - len(seeds))
@@ -82,13 +82,13 @@ def hierarchical_clusters(df: DataFrame, vector: str, ks: Sequence[int], cells:
     def cell_sums(batch: pa.RecordBatch) -> np.ndarray:
         rows = to_matrix(batch[0])
         sums = np.zeros((len(seeds), seeds.shape[1] + 1))
-        np.add.at(sums, squared_distances(rows, seeds).argmin(1), np.column_stack([np.ones(len(rows)), rows]))
+        np.add.at(sums, nearest_pivot(rows, seeds), np.column_stack([np.ones(len(rows)), rows]))
         return sums
 
     sums = sum_over_batches(df.select(vector), cell_sums, seeds.size + len(seeds)).reshape(len(seeds), -1)
     used = sums[:, 0] > 0
     levels = ward_levels(sums[used, 1:] / sums[used, :1], sums[used, 0], ks)
     live_seeds = seeds[used]
-    cell = rowwise(lambda rows: squared_distances(rows, live_seeds).argmin(1), vector, "long")
+    cell = rowwise(lambda rows: nearest_pivot(rows, live_seeds), vector, "long")
     labels = {f"cluster_{k}": array_literal(levels[k].tolist(), "int")[F.col("_cell")] for k in ks}
     return df.withColumn("_cell", cell).withColumns(labels).drop("_cell")

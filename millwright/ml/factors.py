@@ -36,7 +36,7 @@ def recommend_factors(
     item: str,
     rating: str,
     rank: int = 5,
-    penalty: float = 2.0,
+    penalty: float = 3.0,
     steps: int = 4,
     seed: int = 0,
 ) -> DataFrame:

@@ -8,7 +8,6 @@ one step per job, over tiles of bounded size.
 from collections.abc import Callable
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,6 +29,10 @@ _PATHS_PER_TASK = 4_096
 _MAX_TASKS_PER_GROUP = 64
 
 
+def _as_matrix(table: pa.Table, *names: str) -> np.ndarray:
+    return np.column_stack([table[name].to_numpy() for name in names]).astype(float)
+
+
 def _disc_summer(x: np.ndarray, y: np.ndarray, qty: np.ndarray, radius: float) -> Callable[[np.ndarray], np.ndarray]:
     """A function that gives the count, sum of x and sum of y of the points within ``radius`` of each centre.
 
@@ -78,10 +81,11 @@ def _climb(paths: np.ndarray, sum_discs: Callable[[np.ndarray], np.ndarray]) ->
 def _climb_in_tasks(points: DataFrame, keys: list[str], radius: float) -> DataFrame:
     """The modes of groups of a known, bounded ``_size``. Paths are dealt out by strips, so that near ones can meet."""
 
-    def climb(group: pd.DataFrame) -> pd.DataFrame:
-        sum_discs = _disc_summer(*group[["x", "y", "qty"]].to_numpy(float).T, radius)
-        x, y, support = _climb(group.loc[group["_starts_here"], ["x", "y"]].to_numpy(), sum_discs).T
-        return group[keys].iloc[[0] * len(x)].assign(x=x, y=y, support=support)
+    def climb(group: pa.Table) -> pa.Table:
+        sum_discs = _disc_summer(*_as_matrix(group, "x", "y", "qty").T, radius)
+        modes = _climb(_as_matrix(group.filter(group["_starts_here"]), "x", "y"), sum_discs)
+        identity = {key: group[key].take([0] * len(modes)) for key in keys}
+        return pa.table(identity | dict(zip(("x", "y", "support"), modes.T.copy())))
 
     tasks = F.least(F.ceil(F.col("_size") / _PATHS_PER_TASK), F.lit(_MAX_TASKS_PER_GROUP))
     return (
@@ -89,7 +93,7 @@ def _climb_in_tasks(points: DataFrame, keys: list[str], radius: float) -> DataFr
         .withColumn("_starts_here", F.pmod(F.floor(2 * F.col("x") / radius), tasks) == F.col("_task"))
         .repartition(task_count(points.sparkSession), *keys, "_task")
         .groupBy(*keys, "_task")
-        .applyInPandas(climb, points.select(*keys, "x", "y", F.col("x").alias("support")).schema)
+        .applyInArrow(climb, points.select(*keys, "x", "y", F.col("x").alias("support")).schema)
     )
 
 
@@ -97,8 +101,8 @@ def _climb_in_spark(points: DataFrame, keys: list[str], radius: float, tile_rows
     """The modes of groups of any size. A path meets the points of its own strip of x and the next ones."""
 
     def partial_sums(paths: pa.Table, tile: pa.Table) -> pa.Table:
-        sum_discs = _disc_summer(*[tile[name].to_numpy() for name in ("x", "y", "qty")], radius)
-        sums = sum_discs(np.column_stack([paths["x"].to_numpy(), paths["y"].to_numpy()]))
+        sum_discs = _disc_summer(*_as_matrix(tile, "x", "y", "qty").T, radius)
+        sums = sum_discs(_as_matrix(paths, "x", "y"))
         return pa.table({name: paths[name] for name in place} | dict(zip(("support", "x_sum", "y_sum"), sums.T.copy())))
 
     place = [*keys, "x", "y"]
@@ -146,12 +150,12 @@ def mean_shift(points: DataFrame, by: Names, radius: float) -> DataFrame:
     if not large.isEmpty():
         modes = modes.unionByName(_climb_in_spark(large, keys, radius, limit))
 
-    def choose(found: pd.DataFrame) -> pd.DataFrame:
-        kept = _strongest_modes(found[["x", "y", "support"]].to_numpy(float), radius)
-        return found[keys].head(1).assign(_modes=[kept])
+    def choose(found: pa.Table) -> pa.Table:
+        kept = _strongest_modes(_as_matrix(found, "x", "y", "support"), radius)
+        return pa.table({key: found[key][:1] for key in keys} | {"_modes": [kept]})
 
     schema = points.select(*keys, F.lit(None).cast("array<array<double>>").alias("_modes")).schema
-    centres = pin(modes.groupBy(*keys).applyInPandas(choose, schema))
+    centres = pin(modes.repartition(task_count(points.sparkSession), *keys).groupBy(*keys).applyInArrow(choose, schema))
     gaps = F.transform("_modes", lambda mode: F.hypot(mode[0] - F.col("x"), mode[1] - F.col("y")))
     nearest = bind(gaps, lambda each: F.array_position(each, F.array_min(each)) - 1)
     return sized.join(centres, keys).select(*points.columns, nearest.alias("cluster"))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from millwright.columns import ColumnLike, Names, as_column, as_list, desc
 from millwright.functions.conditional import present
 from millwright.functions.numbers import clip, ratio_or_zero
-from millwright.functions.vectors import squared_distance
+from millwright.functions.vectors import squared_distance_to_each
 from millwright.operators.aggregates import group_aggregate
 from millwright.operators.blocks import Blocks, Reach, Running
 from millwright.operators.lookup import attach
@@ -155,16 +155,18 @@ def cluster_quality(df: DataFrame, vector: str, cluster: str, truth: str | None
     listed = F.collect_list(F.struct(F.col(cluster).alias("id"), "size", "centre", "variance"))
     summary = pin(group_aggregate(clusters, keys, _clusters=listed, wcss=F.sum(F.col("size") * F.col("variance"))))
 
-    def reach(c: Column) -> Column:
-        mean_square = squared_distance(vector, c["centre"]) + c["variance"]
-        own = c["id"] == F.col(cluster)
-        return F.struct(
-            F.when(own, F.try_divide(mean_square * c["size"], c["size"] - 1)).alias("own"),
-            F.when(~own, mean_square).alias("other"),
-        )
+    def reach(summed: Column, to_centre: Column) -> Column:
+        is_own = summed["id"] == F.col(cluster)
+        mean_square = to_centre + summed["variance"]
+        without_itself = F.try_divide(mean_square * summed["size"], summed["size"] - 1)
+        return F.struct(F.when(is_own, without_itself).alias("own"), F.when(~is_own, mean_square).alias("other"))
 
     a, b = F.array_min("_reach.own"), F.array_min("_reach.other")
-    rows = attach(df, summary, keys).withColumn("_reach", F.transform("_clusters", reach))
+    rows = (
+        attach(df, summary, keys)
+        .withColumn("_to_centres", squared_distance_to_each(vector, "_clusters.centre"))
+        .withColumn("_reach", F.zip_with("_clusters", "_to_centres", reach))
+    )
     scores = group_aggregate(
         rows, keys, wcss=F.max("wcss"), silhouette_sq=F.avg(ratio_or_zero(b - a, F.greatest(a, b)))
     )

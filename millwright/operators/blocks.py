@@ -19,7 +19,7 @@ from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DateType, FractionalType, StringType, TimestampNTZType, TimestampType
+from pyspark.sql.types import ArrayType, DataType, DateType, FractionalType, StringType, TimestampNTZType, TimestampType
 
 from millwright.columns import (
     ColumnLike,
@@ -34,7 +34,7 @@ from millwright.columns import (
 )
 from millwright.functions.conditional import present
 from millwright.functions.dates import epoch_micros
-from millwright.functions.nested import array_literal
+from millwright.functions.nested import array_literal, computed_once
 from millwright.operators.lookup import attach
 from millwright.runtime import setting, task_count
 
@@ -135,7 +135,7 @@ class Blocks:
         return self.rows.drop(_GROUP, _BLOCK)
 
     def _window(self, order: list[SortKey]) -> WindowSpec:
-        return Window.partitionBy(*self.by, *[_BLOCK] * self.is_cut).orderBy(*sort_columns(order))
+        return Window.partitionBy(*self.by, *([_BLOCK] if self.is_cut else [])).orderBy(*sort_columns(order))
 
     def _frame(self, reach: Reach) -> WindowSpec:
         window = self._window(reversed_order(self.order) if reach is Reach.ONWARD else self.order)
@@ -219,18 +219,17 @@ def _sample_cuts(places: DataFrame) -> list[dict[str, str]]:
 def _with_block_number(df: DataFrame, place: Column, cuts: list[dict[str, str]]) -> DataFrame:
     """Mark the rows of cut groups with their group's hash, and count the cuts before each by binary search.
 
-    The search is unrolled into one projection per step, which compiles, whereas a lambda function is interpreted.
+    Each step is a projection that finds one more bit of the block number. Unlike a lambda function, this compiles.
     """
-    cut_groups = ", ".join(sorted({f"{cut['group']}L" for cut in cuts}))
-    rows = df.withColumn("_place", place)
-    place_type = rows.schema["_place"].dataType
+    place_type = df.select(place).schema[0].dataType.toNullable()
     as_text = ", ".join(f"{name}: string" for name in place_type.names)
-    bounds = array_literal(cuts, f"struct<{as_text}>").cast(f"array<{place_type.simpleString()}>")
-    passed = F.col(_BLOCK)
-    rows = rows.withColumns(
-        {_GROUP: F.expr(f"IF(_place.group IN ({cut_groups}), _place.group, NULL)"), _BLOCK: F.lit(0)}
-    )
+    cut_groups = ", ".join(sorted({f"{cut['group']}L" for cut in cuts}))
+    start = {_GROUP: F.expr(f"IF(_place.group IN ({cut_groups}), _place.group, NULL)"), _BLOCK: F.lit(0)}
+    rows = df.withColumn("_place", place.cast(place_type)).withColumns(start)
+    block = F.col(_BLOCK)
     for step in (1 << bit for bit in reversed(range(len(cuts).bit_length()))):
-        is_past = present(_GROUP) & (F.col("_place") > F.get(bounds, passed + (step - 1)))
-        rows = rows.withColumn(_BLOCK, F.when(is_past, passed + step).otherwise(passed))
-    return rows.drop("_place")
+        middles = array_literal(cuts[step - 1 :: 2 * step], f"struct<{as_text}>").cast(ArrayType(place_type))
+        is_past = present(_GROUP) & (F.col("_place") > F.get(middles, block))
+        rows = rows.withColumn(_BLOCK, 2 * block + F.when(is_past, 1).otherwise(0))
+    # The optimizer would otherwise expand all the steps, exponentially, when it traces the block as a join key.
+    return rows.withColumn(_BLOCK, computed_once(block)).drop("_place")

@@ -10,7 +10,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millwright.functions.hashing import row_hash
@@ -18,7 +18,7 @@ from millwright.functions.nested import bind
 from millwright.functions.vectors import dot, rowwise, to_matrix
 from millwright.operators.pairs import cogroup_in_tiles
 from millwright.operators.sorting import top_k_per_group
-from millwright.runtime import pin, setting
+from millwright.runtime import local_frame, pin, setting
 
 MAX_PIVOTS = 4_096
 _TILE_ROWS = (4_096, 32_768)
@@ -37,36 +37,53 @@ def sample_vectors(df: DataFrame, vector: str, count: int, seed: int = 0) -> np.
     return to_matrix(df.select(vector).distinct().orderBy(row_hash(vector, seed=seed)).limit(count).toArrow()[0])
 
 
+def _slices(rows: int, partners: int) -> list[np.ndarray]:
+    """Row numbers in runs that are short enough for their distances to all partners to be held at once."""
+    return np.array_split(np.arange(rows), max(math.ceil(rows * partners / _DISTANCES_AT_ONCE), 1))
+
+
+def nearest_pivot(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
+    """The number of each vector's nearest pivot."""
+    runs = _slices(len(vectors), len(pivots))
+    return np.concatenate([squared_distances(vectors[run], pivots).argmin(1) for run in runs])
+
+
 def _search_tile(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
-    """The ``k`` nearest candidates of each query that are within its radius, and any that tie with them."""
-    q = to_matrix(queries["vector"])
-    r = to_matrix(candidates["vector"])
+    """The ``k`` nearest candidates of each query that are within its radius, and any that tie with them.
+
+    A matrix product picks them with a margin for rounding, and their distances are then computed directly.
+    """
+    asking, offered = to_matrix(queries["vector"]), to_matrix(candidates["vector"])
     radius = queries["radius"].to_numpy()
-    extent = np.square(r - r[0]).sum(1).max()
+    rounding = 1e-13 * np.square(offered - offered[0]).sum(1).max()
+    last = min(k, len(offered)) - 1
     found = []
-    for rows in np.array_split(np.arange(len(q)), math.ceil(len(q) * len(r) / _DISTANCES_AT_ONCE)):
-        rough = squared_distances(q[rows], r)
-        last = min(k, len(r)) - 1
-        limit = np.minimum(np.partition(rough, last, axis=1)[:, last], np.square(radius[rows]))
-        i, j = np.nonzero(rough <= (limit + _SLACK * limit + 1e-13 * extent)[:, None])
-        found.append((rows[i], j, np.sqrt(np.square(q[rows[i]] - r[j]).sum(1))))
+    for run in _slices(len(asking), len(offered)):
+        rough = squared_distances(asking[run], offered)
+        limit = np.minimum(np.partition(rough, last, axis=1)[:, last], np.square(radius[run]))
+        i, j = np.nonzero(rough <= (limit + _SLACK * limit + rounding)[:, None])
+        found.append((run[i], j, np.sqrt(np.square(asking[run[i]] - offered[j]).sum(1))))
     i, j, distance = map(np.concatenate, zip(*found))
     return pa.table({"id": queries["id"].take(i), "neighbor": candidates["id"].take(j), "distance": distance})
 
 
-def _cells_within_reach(pivots: np.ndarray):
-    def cells(vectors: pa.Array, homes: pa.Array, radii: pa.Array) -> pa.Array:
-        home = homes.to_numpy()
-        radius = radii.to_numpy()[:, None]
-        to_pivots = squared_distances(to_matrix(vectors), pivots)
+def _cells_within_reach(pivots: np.ndarray) -> Column:
+    """For a query's ``vector``, home ``cell`` and ``radius``, the other cells that may hold a neighbour."""
+
+    def reachable(vectors: np.ndarray, home: np.ndarray, radius: np.ndarray) -> np.ndarray:
+        to_pivots = squared_distances(vectors, pivots)
         to_home = to_pivots[np.arange(len(home)), home][:, None]
         # Another cell lies beyond the plane halfway between its pivot and the query's own.
         apart = np.sqrt(squared_distances(pivots[home], pivots)) + _SLACK
-        reachable = to_pivots - to_home <= 2 * apart * radius + _SLACK * to_pivots.max(1, keepdims=True)
-        reachable[np.arange(len(home)), home] = False
-        return pa.ListArray.from_arrays(np.append(0, np.cumsum(reachable.sum(1))), np.nonzero(reachable)[1])
+        near = to_pivots - to_home <= 2 * apart * radius[:, None] + _SLACK * to_pivots.max(1, keepdims=True)
+        return near & (np.arange(len(pivots)) != home[:, None])
+
+    def cells(vectors: pa.Array, homes: pa.Array, radii: pa.Array) -> pa.Array:
+        inputs = to_matrix(vectors), homes.to_numpy(), radii.to_numpy()
+        near = np.vstack([reachable(*[part[run] for part in inputs]) for run in _slices(len(vectors), len(pivots))])
+        return pa.ListArray.from_arrays(np.append(0, np.cumsum(near.sum(1))), np.nonzero(near)[1])
 
-    return F.arrow_udf(cells, "array<long>")
+    return F.arrow_udf(cells, "array<long>")("vector", "cell", "radius")
 
 
 def nearest_neighbors(
@@ -85,11 +102,11 @@ def nearest_neighbors(
     eligible = pin(top_k_per_group(standard(candidates), "vector", "id", wanted).drop("position"))
     count, width = eligible.agg(F.count("*"), F.max(F.size("vector"))).first()
     schema = eligible.select("id", F.col("id").alias("neighbor"), F.lit(None).cast("double").alias("distance")).schema
-    found = queries.sparkSession.createDataFrame([], schema)
+    found = local_frame(queries.sparkSession, [], schema)
     if count:
         cell_rows = setting(queries.sparkSession, "neighborCellRows", max(512, width * math.isqrt(count) // 4))
         pivots = sample_vectors(eligible, "vector", min(math.ceil(count / cell_rows), MAX_PIVOTS))
-        home = rowwise(lambda rows: squared_distances(rows, pivots).argmin(1), "vector", "long")
+        home = rowwise(lambda rows: nearest_pivot(rows, pivots), "vector", "long")
         placed = pin(eligible.withColumn("cell", home))
         asking = pin(standard(queries).withColumn("cell", home))
 
@@ -101,7 +118,7 @@ def nearest_neighbors(
             at_home = pin(top_k_per_group(found, "id", ["distance", "neighbor"], wanted))
             radii = at_home.where(F.col("position") == wanted).select("id", F.col("distance").alias("radius"))
             bounded = asking.join(radii, "id", "left").fillna(math.inf, ["radius"])
-            routed = pin(bounded.withColumn("cell", _cells_within_reach(pivots)("vector", "cell", "radius")))
+            routed = pin(bounded.withColumn("cell", _cells_within_reach(pivots)))
             found = at_home.drop("position").unionByName(search(routed.withColumn("cell", F.explode("cell"))))
     others = found.where("id <> neighbor") if exclude_self else found
     return top_k_per_group(others, "id", ["distance", "neighbor"], k).withColumnRenamed("id", key)

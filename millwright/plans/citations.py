@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from millwright.functions.conditional import present
 from millwright.functions.dates import date_parts, parse_date, parse_datetime
+from millwright.functions.nested import computed_once
 from millwright.functions.numbers import decimal_number
 from millwright.functions.strings import zero_pad
 from millwright.ml.dbscan import dbscan
@@ -225,5 +226,6 @@ def citation_hotspots(spark: SparkSession, data_dir: str, metres: float = 200, m
 def citation_hour_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """When tickets are written: for each day of the week, the share of its tickets in every hour."""
     written = parse_datetime(F.format_string("%s %sM", "issue_date", "violation_time"), "MM/dd/yyyy hhmma")
-    times = read_table(spark, data_dir, "citations").select(*date_parts(written, ["hour", "day_name"]))
+    tickets = read_table(spark, data_dir, "citations").withColumn("written", computed_once(written))
+    times = tickets.select(*date_parts("written", ["hour", "day_name"]))
     return crosstab(times, "hour", "day_name", "column", {day: day.lower() for day in DAY_NAMES})

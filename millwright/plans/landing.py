@@ -8,7 +8,7 @@ from pyspark.sql.types import DataType, DateType, IntegralType, StructType
 
 from millwright.functions.conditional import any_of, is_true, present
 from millwright.functions.dates import from_epoch, parse_date, parse_duration
-from millwright.functions.nested import map_access
+from millwright.functions.nested import computed_once, map_access
 from millwright.functions.numbers import UNSIGNED_DECIMAL, decimal_number, parse_number, whole_number
 from millwright.functions.strings import file_stem, regex_group, split_lines, strip
 from millwright.operators.aggregates import conditional_share, group_aggregate
@@ -106,6 +106,19 @@ def _bodies(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
     return landed_files(spark, data_dir, folder).select("file_id", "body")
 
 
+def _owner_complaints(archives: DataFrame) -> DataFrame:
+    """The named fields of every line, with whether its archive was ``readable`` and whether it must be ``skipped``."""
+    named = {name: F.nullif(F.get("fields", position - 1), F.lit("")) for name, position in COMPLAINT_FIELDS.items()}
+    counts = {name: F.zeroifnull(whole_number(name, "int")) for name in ("injured", "deaths")}
+    return (
+        unpack_archives(archives, "*.txt", "iso-8859-1")
+        .withColumn("line", F.explode_outer(F.array_remove(split_lines("body"), "")))
+        .withColumn("fields", computed_once(F.split("line", "\t")))
+        .withColumns({**named, "skipped": F.array_size("fields") != COMPLAINT_FIELD_COUNT})
+        .withColumns(counts)
+    )
+
+
 def serious_complaints_export(
     spark: SparkSession, data_dir: str, make: str = "QUORVANE", since: str = "201603", output: str | None = None
 ) -> DataFrame:
@@ -113,27 +126,18 @@ def serious_complaints_export(
 
     The CSV goes to ``serious_complaints``. Damaged archives and lines are counted in ``load_report`` and stop nothing.
     """
-    members = unpack_archives(landed_files(spark, data_dir, "complaints"), "*.txt", "iso-8859-1")
-    lines = members.select(
-        "file_id", "readable", F.explode_outer(F.array_remove(split_lines("body"), "")).alias("line")
-    )
-    named = {name: F.nullif(F.get("fields", position - 1), F.lit("")) for name, position in COMPLAINT_FIELDS.items()}
-    named |= {name: F.zeroifnull(whole_number(named[name], "int")) for name in ("injured", "deaths")}
-    complaints = lines.withColumn("fields", F.split("line", "\t")).withColumns(
-        {**named, "skipped": F.array_size("fields") != COMPLAINT_FIELD_COUNT}
-    )
+    complaints = _owner_complaints(landed_files(spark, data_dir, "complaints"))
     incident = any_of(F.col(flag) == "Y" for flag in ("crash", "fire", "police_report", "medical_attention", "towed"))
     serious = incident | (F.col("injured") > 0) | (F.col("deaths") > 0)
-    wanted = serious & (F.col("make") == make) & (F.col("fail_date") >= str(since))
+    wanted = (F.col("make") == make) & (F.col("fail_date") >= str(since)) & serious
+    damaged = F.col("skipped") | ~F.col("readable")
     columns = ["file_id", "cmplid", "model", "model_year", "fail_date", "injured", "deaths", "description"]
-    found = pin(
-        complaints.where(wanted | F.col("skipped") | ~F.col("readable")).select(*columns, "readable", "skipped")
-    )
+    found = pin(complaints.where(wanted | damaged).select(*columns, "readable", "skipped"))
 
     results = JobOutput(spark, output)
-    kept = found.where("readable AND NOT skipped").select(*columns)
     damage = {"unreadable_archives": F.count_if(~F.col("readable")), "skipped_lines": F.count_if("skipped")}
     results.publish("load_report", group_aggregate(found, (), **damage))
+    kept = found.where(~damaged).select(*columns)
     write_csv(kept, results.path("serious_complaints"))
     return kept
 
@@ -202,12 +206,10 @@ def equipment_pivot(spark: SparkSession, data_dir: str, columns: Mapping[str, st
 
 
 def _complaint_rows(files: DataFrame) -> DataFrame:
-    hits = (
+    return (
         json_documents(files, "body", SEARCH_RESPONSE)
         .select("file_id", F.posexplode("document.hits.hits").alias("at", "hit"))
-    )
-    return hits.select(
-        "file_id", (F.col("at") + 1).alias("hit_no"), F.col("hit._id").alias("complaint_id"), "hit._source.*"
+        .select("file_id", (F.col("at") + 1).alias("hit_no"), F.col("hit._id").alias("complaint_id"), "hit._source.*")
     )
 
 
@@ -258,7 +260,7 @@ def case_counts_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     report_date = parse_date(F.regexp_replace("header", r"/(\d\d)\z", "/20$1"), "M/d/yyyy")
     totals = group_aggregate(
-        cells.withColumn("report_date", report_date),
+        cells.withColumn("report_date", computed_once(report_date)),
         ["country", "report_date"],
         dropna=True,
         cum_qty=F.zeroifnull(F.sum(whole_number("fields"))),
@@ -339,7 +341,7 @@ def broadcast_commercial_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
 def friend_affiliations(spark: SparkSession, data_dir: str) -> DataFrame:
     """From lines of a name, a team and friends: each person's team, and how many fans of each team name them."""
     lines = _bodies(spark, data_dir, "friends").select(F.explode(split_lines("body")).alias("line"))
-    fields = lines.select(F.split(F.trim("line"), " *, *").alias("fields")).where(F.size("fields") >= 2)
+    fields = lines.select(computed_once(F.split(F.trim("line"), " *, *")).alias("fields")).where(F.size("fields") >= 2)
     adjacency = fields.select(
         F.get("fields", 0).alias("person"),
         F.nullif(F.get("fields", 1), F.lit("")).alias("team"),

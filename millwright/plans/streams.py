@@ -52,9 +52,8 @@ def stream_running_stats(
 ) -> DataFrame:
     """Keep each meter's lowest, highest and latest value up to date in ``meter_stats``, for a live chart."""
     results = JobOutput(spark, output)
-    stats = readings.running_stats(
-        _arrivals(results, data_dir, "plant_readings", source), "meter_id", "ts", "reading_id", "value"
-    )
+    stream = _arrivals(results, data_dir, "plant_readings", source)
+    stats = readings.running_stats(stream, "meter_id", "ts", "reading_id", "value")
     return store_updates(stats, "meter_id", results.table("meter_stats"), results.path("checkpoint"))
 
 
@@ -63,12 +62,12 @@ def stream_reading_windows(
 ) -> DataFrame:
     """Keep each plant's power use in six-hour windows, which start every three hours, up to date in ``windows``.
 
-    Readings that arrive too late are set aside and counted in ``late_readings``.
+    Readings that arrive too late are set aside and counted in ``late_readings``. Files must be delivered in the order
+    of receipt, give or take a week.
     """
     results = JobOutput(spark, output)
-    once = readings.drop_resent(
-        _arrivals(results, data_dir, "plant_readings", source), "reading_id", "received_ts", "7 days"
-    )
+    stream = _arrivals(results, data_dir, "plant_readings", source)
+    once = readings.drop_resent(stream, "reading_id", "received_ts", within="7 days")
     marked = once.withColumn("late", readings.is_late("ts", "received_ts", lateness))
     figures = {"readings": F.count("value"), "total": F.sum("value"), "peak": F.max("value"), "arrivals": F.count("*")}
     windows = readings.sliding_windows(marked, ["plant_location", "late"], "ts", "6 hours", "3 hours", **figures)

@@ -4,18 +4,19 @@ Each file is taken apart within its own row, so a header reaches its lines witho
 a layout of its own. The other columns of the input, such as ``file_id``, are passed on.
 """
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millwright.functions.nested import bind, parse_json_object
+from millwright.functions.nested import bind, computed_once, parse_json_object
 from millwright.functions.strings import split_lines, strip
 
 
 def split_fields(line: Column, sep: str = ",", quoting: bool = False) -> Column:
     """The fields of a delimited line. With ``quoting``, double quotes protect separators and doubled quotes."""
-    literal = rf"\Q{sep}\E"
+    literal = re.escape(sep)
     if not quoting:
         return F.split(line, literal)
     pattern = rf'((?:"[^"]*+")*+[^{literal}]*+){literal}'
@@ -40,7 +41,7 @@ def delimited_rows(files: DataFrame, sep: str = ",", quoting: bool = False) -> D
         lines.withColumn("header", header)
         .withColumn("_line", F.explode(F.slice("_lines", 2, F.array_size("_lines"))))
         .where(F.col("_line") != "")
-        .withColumn("fields", split_fields(F.col("_line"), sep, quoting))
+        .withColumn("fields", computed_once(split_fields(F.col("_line"), sep, quoting)))
         .drop("_lines", "_line")
     )
 
@@ -53,8 +54,7 @@ def named_field(name: str, na_values: Sequence[str] = ("",)) -> Column:
 
 def json_documents(df: DataFrame, text: str, fields: str) -> DataFrame:
     """Replace a JSON text column by ``document``, read into the declared fields; null where it is malformed."""
-    # Going through a generator keeps later filters from being inlined, each with a parse of its own.
-    return df.withColumn("document", F.explode(F.array(parse_json_object(text, fields)))).drop(text)
+    return df.withColumn("document", computed_once(parse_json_object(text, fields))).drop(text)
 
 
 def _record_map(record: Column, separator: str, unknown_key: str) -> Column:

@@ -52,6 +52,13 @@ def test_a_group_with_a_third_of_the_rows_is_spread_over_many_blocks(spark):
     assert blocks.groupBy("g", blocks.columns[-1]).count().agg(F.max("count")).first()[0] < 40_000
 
 
+def test_the_thousands_of_cuts_of_a_large_cluster_can_be_planned(spark, settings, monkeypatch):
+    monkeypatch.setattr("millwright.operators.blocks.task_count", lambda _: 4_000)
+    settings({"spark.millwright.minBlockRows": 2})
+    numbered = windows.row_number(spark.range(10_000), (), desc("id"))
+    assert numbered.where("id + row_number = 10000").count() == 10_000
+
+
 def test_small_groups_are_not_cut(spark):
     assert not Blocks.of(spark.range(100_000).withColumn("g", F.col("id") % 1_000), "g", "id").is_cut
 
