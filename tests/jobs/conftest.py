@@ -9,12 +9,12 @@ import pytest
 from millwright.plans.catalog import JOBS, run_job
 from millwright.sources.stored import JobOutput
 from tests.rough_tables import roughen
-from tests.support import duck
+from tests.support import duck, tables_root
 
 
 @pytest.fixture(scope="session")
 def data_dir(request, tmp_path_factory) -> str:
-    root = os.environ["TEST_DATA_DIR"]
+    root = tables_root()
     chosen = request.config.getoption("--tables")
     return os.path.join(root, chosen) if chosen else roughen(f"{root}/sf0.01", tmp_path_factory.mktemp("tables"))
 

@@ -2,14 +2,23 @@
 
 import importlib.util
 import math
+import os
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pandas as pd
+import pytest
 from pyspark.sql import DataFrame
 
 
+def tables_root() -> str:
+    """The folder that holds the test tables at each size."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
+
+
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with every table of a folder as a view, NaN being null."""
     connection = duckdb.connect()
