@@ -20,9 +20,10 @@ from millwright.operators.cleaning import dedupe
 from millwright.operators.pairs import cogroup_in_tiles
 from millwright.operators.sets import union_all
 from millwright.operators.windows import group_transform
-from millwright.runtime import pin, setting, task_count
+from millwright.runtime import limited_steps, pin, setting, task_count
 
 _MAX_STEPS = 1_000
+_MAX_MODES = 1_000_000
 _SLACK = 1e-9
 _LOOKUPS_AT_ONCE = 100_000
 _PATHS_PER_TASK = 4_096
@@ -67,10 +68,10 @@ def _disc_summer(x: np.ndarray, y: np.ndarray, qty: np.ndarray, radius: float) -
 def _climb(paths: np.ndarray, sum_discs: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
     """The x, y and support of the modes reached from some starting points."""
     modes = []
-    for step in range(1, _MAX_STEPS + 1):
+    for _ in limited_steps(_MAX_STEPS, "Mean shift"):
         sums = sum_discs(paths)
         means = sums[:, 1:] / sums[:, :1]
-        arrived = (np.abs(means - paths).max(1) <= _SLACK) | (step == _MAX_STEPS)
+        arrived = np.abs(means - paths).max(1) <= _SLACK
         modes.append(np.column_stack([means, sums[:, 0]])[arrived])
         paths = np.unique(means[~arrived], axis=0)
         if not len(paths):
@@ -112,15 +113,13 @@ def _climb_in_spark(points: DataFrame, keys: list[str], radius: float, tile_rows
     means = {f"new_{axis}": exact_sum(f"{axis}_sum") / F.sum("support") for axis in "xy"}
     paths = points.select(*place)
     modes = []
-    for step in range(1, _MAX_STEPS + 1):
+    for _ in limited_steps(_MAX_STEPS, "Mean shift"):
         visits = paths.withColumn("strip", F.explode(F.sequence(strip - 1, strip + 1)))
         sums = cogroup_in_tiles(
             visits, tiles, [*keys, "strip"], (min(tile_rows, 8 * _PATHS_PER_TASK), tile_rows), partial_sums, schema
         )
         moved = group_aggregate(sums, place, support=F.sum("support"), **means)
-        arrived = (
-            (F.hypot(F.col("new_x") - F.col("x"), F.col("new_y") - F.col("y")) <= _SLACK) | F.lit(step == _MAX_STEPS)
-        )
+        arrived = F.hypot(F.col("new_x") - F.col("x"), F.col("new_y") - F.col("y")) <= _SLACK
         position = [F.round(f"new_{axis}", 10).alias(axis) for axis in "xy"]
         moved = pin(moved.select(*keys, *position, F.when(arrived, F.col("support")).alias("support")).distinct())
         modes.append(moved.where("support IS NOT NULL"))
@@ -148,7 +147,10 @@ def mean_shift(points: DataFrame, by: Names, radius: float) -> DataFrame:
     modes = _climb_in_tasks(sized.where(F.col("_size") <= limit), keys, radius)
     large = sized.where(F.col("_size") > limit)
     if not large.isEmpty():
-        modes = modes.unionByName(_climb_in_spark(large, keys, radius, limit))
+        reached = _climb_in_spark(large, keys, radius, limit)
+        if not reached.groupBy(*keys).count().where(F.col("count") > _MAX_MODES).isEmpty():
+            raise ValueError(f"A group has over {_MAX_MODES} modes, too many for one task; use a larger radius.")
+        modes = modes.unionByName(reached)
 
     def choose(found: pa.Table) -> pa.Table:
         kept = _strongest_modes(_as_matrix(found, "x", "y", "support"), radius)

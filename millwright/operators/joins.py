@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from millwright.columns import Names, as_list, quoted
 from millwright.functions.conditional import case_when, present
 from millwright.functions.dates import epoch_micros, from_epoch, span_micros
-from millwright.operators.lookup import attach
+from millwright.operators.lookup import attach, with_range
 from millwright.operators.windows import row_number
 from millwright.runtime import pin
 
@@ -132,10 +132,9 @@ def asof_grid(
         .agg(F.max(F.struct(*ordered)).alias("_row"), F.max(micros).alias("_micros"))
     )
     last_tick = F.coalesce(F.lead(slot).over(Window.partitionBy(*keys).orderBy(slot)) - width, micros)
+    reaching = latest.withColumn("_last", last_tick).where(slot <= F.col("_last"))
     return (
-        latest.withColumn("_last", last_tick)
-        .where(slot <= F.col("_last"))
-        .withColumn("_tick", F.explode(F.sequence(slot, "_last", F.lit(width).cast("long"))))
+        with_range(reaching, "_tick", slot, F.col("_last"), width)
         .withColumn("_row", F.when(F.lit(carry) | (F.col("_tick") == micros), F.col("_row")))
         .select(*keys, from_epoch("_tick").alias("tick"), "_row.*")
     )

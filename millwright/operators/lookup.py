@@ -1,10 +1,12 @@
-"""Putting per-group figures back on the rows of their groups."""
+"""Putting per-group figures back on the rows of their groups, and giving rows their ranges."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millwright.columns import Names, as_list, quoted
 
+_RANGE_CHUNK = 1 << 16
+
 
 def attach(df: DataFrame, figures: DataFrame, by: Names = (), how: str = "left") -> DataFrame:
     """Add the columns of ``figures``, which has one row per group, to the rows of ``df``.
@@ -20,3 +22,14 @@ def attach(df: DataFrame, figures: DataFrame, by: Names = (), how: str = "left")
     renamed = {key: f"_key_{i}" for i, key in enumerate(keys)}
     same_group = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return df.join(figures.withColumnsRenamed(renamed), same_group, how).drop(*renamed.values())
+
+
+def with_range(df: DataFrame, name: str, first: Column, last: Column, step: int = 1) -> DataFrame:
+    """Repeat each row for every whole number from ``first`` up to ``last``, which must not be less.
+
+    A range is exploded in two levels, so that even one of billions never stands in a single array.
+    """
+    stride, start = step * _RANGE_CHUNK, F.col("_chunk")
+    chunks = df.withColumn("_chunk", F.explode(F.sequence(first.cast("long"), last, F.lit(stride))))
+    values = F.sequence(start, F.least(start + (stride - step), last), F.lit(step))
+    return chunks.withColumn(name, F.explode(values)).drop("_chunk")

@@ -16,9 +16,9 @@ from millwright.operators.aggregates import AGGREGATES
 from millwright.operators.sorting import top_k
 from millwright.operators.stats.moments import sum_over_batches
 from millwright.operators.windows import group_transform
-from millwright.runtime import local_frame, pin, setting
+from millwright.runtime import limited_steps, local_frame, loop_pin, pin, setting
 
-_MAX_STEPS = 50
+_MAX_STEPS = 500
 
 
 def column_reduce(df: DataFrame, vector: str, function: str = "mean", by: Names = ()) -> DataFrame:
@@ -48,7 +48,7 @@ def matrix_multiply(a: DataFrame, b: DataFrame) -> DataFrame:
     return products.groupBy("i", "j").agg(F.sum(F.col("left_value") * F.col("right_value")).alias("value"))
 
 
-def _times_thin(entries: DataFrame, thin: DataFrame, inner: str, outer: str, width: int) -> DataFrame:
+def times_thin(entries: DataFrame, thin: DataFrame, inner: str, outer: str, width: int) -> DataFrame:
     """A sparse matrix times one of a few columns, held in ``q``."""
     sums = ", ".join(f"sum(value * q[{i}])" for i in range(width))
     return entries.join(thin, inner).groupBy(outer).agg(F.expr(f"array({sums})").alias("q"))
@@ -96,7 +96,7 @@ def _solve_heavy_columns(entries: DataFrame, heavy: DataFrame, k: int, tolerance
     # Starting from noise scaled by each column's weight saves about one step.
     image = np.random.default_rng(seed).normal(size=(len(masses), 2 * k + 10)) * masses[:, None]
     values = np.zeros(0)
-    for _ in range(_MAX_STEPS):
+    for _ in limited_steps(_MAX_STEPS, "Subspace iteration"):
         basis = np.linalg.qr(image)[0]
         image = (
             sum_over_batches(rows, partial(_normal_product, basis=basis.T.copy()), basis.size).reshape(-1, len(basis)).T
@@ -111,10 +111,10 @@ def _solve_heavy_columns(entries: DataFrame, heavy: DataFrame, k: int, tolerance
 
 def _solve_all_columns(entries: DataFrame, basis: DataFrame, width: int, k: int, tolerance: float) -> tuple:
     """The same iteration with the basis as a table of ``column`` and ``q``, for any number of columns."""
-    values = np.zeros(0)
-    for _ in range(_MAX_STEPS):
-        image = _times_thin(entries, _times_thin(entries, basis, "column", "row", width), "row", "column", width)
-        both = pin(basis.join(image.toDF("column", "z"), "column"))
+    values, pin_step = np.zeros(0), loop_pin()
+    for _ in limited_steps(_MAX_STEPS, "Subspace iteration"):
+        image = times_thin(entries, times_thin(entries, basis, "column", "row", width), "row", "column", width)
+        both = pin_step(basis.join(image.toDF("column", "z"), "column"))
         gram = sum_over_batches(both.select(F.concat("q", "z")), _gram, 4 * width * width).reshape(2 * width, 2 * width)
         previous = values
         values, directions, to_next = _ritz(gram, k)

@@ -18,10 +18,11 @@ from millwright.functions.nested import bind
 from millwright.functions.vectors import dot, rowwise, to_matrix
 from millwright.operators.pairs import cogroup_in_tiles
 from millwright.operators.sorting import top_k_per_group
-from millwright.runtime import local_frame, pin, setting
+from millwright.runtime import local_frame, pin, setting, task_count
 
 MAX_PIVOTS = 4_096
-_TILE_ROWS = (4_096, 32_768)
+_MIN_TILE_ROWS = 4_096
+_TILE_VALUES = 1 << 22
 _DISTANCES_AT_ONCE = 2_000_000
 _SLACK = 1e-9
 
@@ -109,9 +110,12 @@ def nearest_neighbors(
         home = rowwise(lambda rows: nearest_pivot(rows, pivots), "vector", "long")
         placed = pin(eligible.withColumn("cell", home))
         asking = pin(standard(queries).withColumn("cell", home))
+        # Each side is shuffled once per tile of the other, so tiles are as large as memory and busy cores allow.
+        largest = max(_TILE_VALUES // max(width, 64), _MIN_TILE_ROWS)
+        tile_rows = min(max(asking.count() // task_count(queries.sparkSession), _MIN_TILE_ROWS), largest), largest
 
         def search(visits: DataFrame) -> DataFrame:
-            return cogroup_in_tiles(visits, placed, "cell", _TILE_ROWS, lambda q, r: _search_tile(q, r, wanted), schema)
+            return cogroup_in_tiles(visits, placed, "cell", tile_rows, lambda q, r: _search_tile(q, r, wanted), schema)
 
         found = search(asking.withColumn("radius", F.lit(math.inf)))
         if len(pivots) > 1:

@@ -11,7 +11,7 @@ from millwright.columns import ColumnLike, Names, as_list
 from millwright.functions.conditional import present
 from millwright.functions.dates import date_parts, epoch_micros, from_epoch, month_number, span_micros
 from millwright.operators.aggregates import group_aggregate
-from millwright.operators.lookup import attach
+from millwright.operators.lookup import attach, with_range
 
 _WEEKDAYS = ["mon", "tue", "wed", "thu", "fri", "sat", "sun"]
 _MONTHS_IN = {"month": 1, "quarter": 3, "year": 12}
@@ -86,7 +86,7 @@ def fill_calendar(
         own = F.when(F.col("_period") == number, F.col(name)).otherwise((fill or {}).get(name))
         return F.col(name) if name in keys else own.alias(name)
 
-    return covered.withColumn("_period", F.explode(F.sequence("_from", "_to"))).select(*map(value, df.columns))
+    return with_range(covered, "_period", F.col("_from"), F.col("_to")).select(*map(value, df.columns))
 
 
 def resample(

@@ -3,7 +3,7 @@
 import re
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
@@ -57,10 +57,28 @@ def pin(df: DataFrame) -> DataFrame:
     This cuts the lineage and survives the loss of executors. Spark also learns the true size of the result, so it
     broadcasts the frame if it is small enough and uses a shuffle join if it is not.
     """
-    spark = df.sparkSession
-    path = scratch_path(spark, "pinned")
+    return _pinned_at(df, scratch_path(df.sparkSession, "pinned"))
+
+
+def _pinned_at(df: DataFrame, path: str) -> DataFrame:
     df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def loop_pin() -> Callable[[DataFrame], DataFrame]:
+    """A ``pin`` for one variable of a loop, which removes the copy that it made last once the next is complete."""
+    made = []
+
+    def pin_next(df: DataFrame) -> DataFrame:
+        path = scratch_path(df.sparkSession, "step")
+        pinned = _pinned_at(df, path)
+        if made:
+            file_system, previous = hadoop_path(df.sparkSession, made.pop())
+            file_system.delete(previous, True)
+        made.append(path)
+        return pinned
+
+    return pin_next
 
 
 def task_count(spark: SparkSession) -> int:
@@ -102,6 +120,12 @@ def collect_bounded(df: DataFrame, limit: int, what: str) -> list[Row]:
     return rows
 
 
+def limited_steps(limit: int, what: str) -> Iterator[int]:
+    """Step numbers for a loop that breaks once it has converged. Fails rather than let an unfinished fit pass."""
+    yield from range(limit)
+    raise RuntimeError(f"{what} did not converge in {limit} steps.")
+
+
 def concurrently(spark: SparkSession, work: Callable[[T], R], items: Iterable[T], threads: int = 8) -> list[R]:
     """Map a function that runs Spark jobs over items, keeping several jobs in flight."""
     with ThreadPoolExecutor(threads) as pool:
