@@ -27,8 +27,8 @@ from millwright.sources.tables import distinct_claims
 
 def code_claims(claims: DataFrame, results: JobOutput) -> DataFrame:
     """Apply the statistics and levels that ``claim_feature_table`` saved, so that later claims get the same coding."""
-    scaler = Scaler(results.table("statistics").read())
-    families = CategoryEncoder(results.table("levels").read())
+    scaler = Scaler(results.read("statistics"))
+    families = CategoryEncoder(results.read("levels"))
     scalings = {f"miles_{method}": ("miles_to_fail", method) for method in ("standard", "minmax", "robust")}
     scaled = scaler.transform(claims, miles=("miles_to_fail", "filled"), hours=("labor_hours", "filled"), **scalings)
     return families.encode(scaled, "text_cluster_family", "family_code").select(

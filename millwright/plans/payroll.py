@@ -14,14 +14,15 @@ from millwright.operators.selection import delete_where, update_where
 from millwright.operators.sorting import ranked_report
 from millwright.operators.windows import rank_of_value, value_ranks
 from millwright.runtime import pin
-from millwright.sources.sinks import csv_table
-from millwright.sources.stored import JobOutput, StoredTable
+from millwright.sources.sinks import csv_layout, write_csv
+from millwright.sources.stored import JobOutput
 from millwright.sources.tables import read_table
 
 TEACHER_SCHEMA = """
     salary_year int, district_name string, county string, days_worked int, hours_worked_per_day double,
     pay_amount double
 """
+NULL_MARK = r"\N"
 
 JOB_GROUPS = {
     "Teacher Assignment": "teaching",
@@ -32,19 +33,15 @@ JOB_GROUPS = {
 }
 
 
-def _teacher_extract(results: JobOutput) -> StoredTable:
-    return csv_table(results.spark, results.path("teachers"), null=r"\N")
-
-
 def extract_teachers(spark: SparkSession, data_dir: str, results: JobOutput) -> None:
     """The first stage of the pay report: write the teachers' payroll rows as CSV."""
     teachers = read_table(spark, data_dir, "staff_pay").where(F.col("job_description") == "Teacher Assignment")
-    _teacher_extract(results).replace(teachers.select(*StructType.fromDDL(TEACHER_SCHEMA).names))
+    write_csv(teachers.select(*StructType.fromDDL(TEACHER_SCHEMA).names), results.path("teachers"), null=NULL_MARK)
 
 
 def rank_districts(results: JobOutput, top: int = 20) -> DataFrame:
     """The second stage, which needs only that CSV: each year's districts by the median pay of full-time teachers."""
-    teachers = _teacher_extract(results).read(TEACHER_SCHEMA)
+    teachers = results.spark.read.load(results.path("teachers"), "csv", TEACHER_SCHEMA, **csv_layout(null=NULL_MARK))
     full_time = (
         teachers.where("days_worked >= 180 AND hours_worked_per_day >= 7")
         .where(present("district_name", "pay_amount"))

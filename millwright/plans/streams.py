@@ -6,16 +6,15 @@ again with the same ``output`` to resume. Without a ``source``, it replays the w
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from millwright.functions.conditional import present
 from millwright.functions.text import remove_stopwords, tokenize
 from millwright.operators.aggregates import group_aggregate
 from millwright.sources.stored import JobOutput
-from millwright.sources.tables import SCHEMAS, read_table
+from millwright.sources.tables import SCHEMAS, table_path
 from millwright.streaming import feeds, readings, training
-from millwright.streaming.sinks import store_unseen, store_updates
-from millwright.streaming.sources import file_stream, replay
+from millwright.streaming.sinks import first_sightings, store_rows, store_totals, store_updates
+from millwright.streaming.sources import file_stream, replay, stream_session
 
 # For each kind of input: the schema of its files, and the column that says when a row arrived.
 INPUTS = {
@@ -28,12 +27,18 @@ INPUTS = {
 FEED_STOP_WORDS = "rt t co https amp a and at for i in is it my on the this with".split()
 
 
-def _arrivals(results: JobOutput, data_dir: str, table: str, source: str | None) -> DataFrame:
+def _arrivals(
+    results: JobOutput, data_dir: str, table: str, source: str | None, state_on_disk: bool = False
+) -> DataFrame:
     schema, arrival = INPUTS[table]
+    session = stream_session(results.spark, state_on_disk)
     if source:
-        return file_stream(results.spark, source, schema)
-    columns = StructType.fromDDL(schema).names
-    return replay(read_table(results.spark, data_dir, table, *columns), arrival, results.table("replayed_input"))
+        return file_stream(session, source, schema)
+    return replay(session, table_path(data_dir, table), schema, arrival, results.table("replayed_input"))
+
+
+def _new_readings(results: JobOutput, data_dir: str, source: str | None) -> DataFrame:
+    return first_sightings(_arrivals(results, data_dir, "plant_readings", source, state_on_disk=True), "reading_id")
 
 
 def stream_readings_ingest(
@@ -41,10 +46,7 @@ def stream_readings_ingest(
 ) -> DataFrame:
     """Store each arriving reading exactly once in ``readings``, however late or often it comes."""
     results = JobOutput(spark, output)
-    stream = _arrivals(results, data_dir, "plant_readings", source)
-    return store_unseen(
-        stream, "reading_id", results.table("readings"), results.path("checkpoint"), ordered_by="reading_id"
-    )
+    return store_rows(_new_readings(results, data_dir, source), results.table("readings"), results.path("checkpoint"))
 
 
 def stream_running_stats(
@@ -62,18 +64,23 @@ def stream_reading_windows(
 ) -> DataFrame:
     """Keep each plant's power use in six-hour windows, which start every three hours, up to date in ``windows``.
 
-    Readings that arrive too late are set aside and counted in ``late_readings``. Files must be delivered in the order
-    of receipt, give or take a week.
+    Readings that were received too late are set aside and counted in ``late_readings``. When their files come, and in
+    what order, does not matter: each batch's share of the windows is added to the stored ones.
     """
-    results = JobOutput(spark, output)
-    stream = _arrivals(results, data_dir, "plant_readings", source)
-    once = readings.drop_resent(stream, "reading_id", "received_ts", within="7 days")
-    marked = once.withColumn("late", readings.is_late("ts", "received_ts", lateness))
+    groups = ["plant_location", "late"]
     figures = {"readings": F.count("value"), "total": F.sum("value"), "peak": F.max("value"), "arrivals": F.count("*")}
-    windows = readings.sliding_windows(marked, ["plant_location", "late"], "ts", "6 hours", "3 hours", **figures)
-    stored = store_updates(
-        windows, ["plant_location", "late", "window_start"], results.table("windows"), results.path("checkpoint")
-    )
+
+    def shares(batch: DataFrame) -> DataFrame:
+        marked = batch.withColumn("late", readings.is_late("ts", "received_ts", lateness))
+        return readings.sliding_windows(marked, groups, "ts", "6 hours", "3 hours", **figures)
+
+    def added_up(windows: DataFrame) -> DataFrame:
+        totals = {name: F.max(name) if name == "peak" else F.sum(name) for name in figures}
+        return group_aggregate(windows, [*groups, "window_start"], **totals)
+
+    results = JobOutput(spark, output)
+    stream = _new_readings(results, data_dir, source)
+    stored = store_totals(stream, shares, added_up, results.table("windows"), results.path("checkpoint"))
     windows_per_reading = 2
     late_qty = (F.sum("arrivals") / windows_per_reading).cast("long")
     results.publish("late_readings", group_aggregate(stored.where("late"), "plant_location", late_qty=late_qty))
@@ -81,8 +88,8 @@ def stream_reading_windows(
 
 
 def _original_texts(results: JobOutput, data_dir: str, source: str | None, keyword: str, language: str) -> DataFrame:
-    lines = _arrivals(results, data_dir, "feed_lines", source)
-    return feeds.original_messages(lines, "line", keyword, language).select("text", "line_id")
+    lines = _arrivals(results, data_dir, "feed_lines", source, state_on_disk=True)
+    return first_sightings(feeds.original_messages(lines, "line", keyword, language).select("text", "line_id"), "text")
 
 
 def stream_feed_originals(
@@ -96,7 +103,7 @@ def stream_feed_originals(
     """Store the complete, original messages about a brand in ``texts``, each text once, and return the table."""
     results = JobOutput(spark, output)
     texts = _original_texts(results, data_dir, source, keyword, language)
-    return store_unseen(texts, "text", results.table("texts"), results.path("checkpoint"))
+    return store_rows(texts, results.table("texts"), results.path("checkpoint"))
 
 
 def stream_feed_term_counts(
@@ -111,9 +118,7 @@ def stream_feed_term_counts(
     results = JobOutput(spark, output)
     texts = _original_texts(results, data_dir, source, keyword, language)
     words = remove_stopwords(tokenize("text"), FEED_STOP_WORDS)
-    return feeds.count_new_terms(
-        texts, words, results.table("texts"), results.table("term_counts"), results.path("checkpoint")
-    )
+    return feeds.count_terms(texts, words, results.table("term_counts"), results.path("checkpoint"))
 
 
 def stream_sentiment_training(

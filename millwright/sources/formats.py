@@ -88,9 +88,14 @@ def key_value_records(files: DataFrame, separator: str = ": ", unknown_key: str
 
 
 def read_records(spark: SparkSession, path: str, record_sep: str = "\n\n", kv_sep: str = ": ") -> DataFrame:
-    """Scan dumps of ``key: value`` records of any size, splitting the files between records."""
-    runs = spark.read.text(path, lineSep=record_sep).where(F.col("value").rlike(r"\S"))
-    return runs.select("_metadata.file_name", _record_map(F.col("value"), kv_sep, "unknown").alias("record"))
+    """Scan dumps of ``key: value`` records, which empty lines divide, whether lines end in LF or in CRLF.
+
+    Files are split between tasks at ``record_sep``, so pass the empty line in CRLF form for very large files of those.
+    """
+    runs = F.explode(F.split("value", r"(?:\r?\n){2,}")).alias("run")
+    records = spark.read.text(path, lineSep=record_sep).select("_metadata.file_name", runs)
+    record = _record_map(F.col("run"), kv_sep, "unknown").alias("record")
+    return records.where(F.col("run").rlike(r"\S")).select("file_name", record)
 
 
 def _fasta_columns(entry: Column) -> list[Column]:

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from millwright.columns import Names, as_list
+from millwright.runtime import hadoop_path
 from millwright.sources.files import read_csv
-from millwright.sources.stored import StoredTable
+from millwright.sources.stored import publish
 
 # Options under which every string, with its spaces, quotes and line breaks, is read back as it was written.
 FAITHFUL_CSV = {
@@ -20,17 +21,14 @@ FAITHFUL_CSV = {
 }
 
 
-def csv_table(
-    spark: SparkSession, path: str, sep: str = ",", header: bool = True, null: str = "", compression: str = "none"
-) -> StoredTable:
-    """A stored table kept as delimited text."""
-    options = {"sep": sep, "header": header, "nullValue": null, "compression": compression}
-    return StoredTable(spark, path, "csv", **FAITHFUL_CSV, **options)
+def csv_layout(sep: str = ",", header: bool = True, null: str = "", compression: str = "none") -> dict:
+    """The options with which delimited text is written, and with which it can be read back."""
+    return {**FAITHFUL_CSV, "sep": sep, "header": header, "nullValue": null, "compression": compression}
 
 
 def write_csv(df: DataFrame, path: str, n_files: int | None = None, **layout) -> DataFrame:
-    """Export delimited text in place of the last export, and return it as read back. See ``csv_table`` for layouts."""
-    return csv_table(df.sparkSession, path, **layout).replace(df.repartition(n_files) if n_files else df)
+    """Export delimited text in place of the last export, and return it as read back. See ``csv_layout``."""
+    return publish(df.repartition(n_files) if n_files else df, path, "csv", **csv_layout(**layout))
 
 
 def write_partitioned(df: DataFrame, path: str, by: Names) -> DataFrame:
@@ -39,12 +37,12 @@ def write_partitioned(df: DataFrame, path: str, by: Names) -> DataFrame:
     Rebalancing gives a small value one file and splits a large value over as many tasks as it needs.
     """
     columns = as_list(by)
-    return StoredTable(df.sparkSession, path).replace(df.hint("rebalance", *columns), columns)
+    return publish(df.hint("rebalance", *columns), path, partition_by=columns)
 
 
 def write_compact(df: DataFrame, path: str, n_files: int | None = None) -> DataFrame:
     """Publish Parquet as ``n_files`` files or, by default, as files of Spark's advisory partition size."""
-    return StoredTable(df.sparkSession, path).replace(df.repartition(n_files) if n_files else df.hint("rebalance"))
+    return publish(df.repartition(n_files) if n_files else df.hint("rebalance"), path)
 
 
 def compact_to_parquet(
@@ -55,10 +53,24 @@ def compact_to_parquet(
 
 
 def materialize(df: DataFrame, name: str, path: str | None = None) -> DataFrame:
-    """Make a result available to SQL under a name: as a view or, given a ``path``, as a table stored there."""
-    result = StoredTable(df.sparkSession, path).replace(df) if path else df
-    result.createOrReplaceTempView(name)
-    return result
+    """Make a result available to SQL under a name: as a view or, given a ``path``, as a catalog table stored there.
+
+    It takes the place of a view or external table of that name, and is returned as read back by the name. A managed
+    table is refused, since dropping it would delete its files.
+    """
+    spark = df.sparkSession
+    result = publish(df, path) if path else df
+    spark.catalog.dropTempView(name)
+    if spark.catalog.tableExists(name):
+        if spark.catalog.getTable(name).tableType != "EXTERNAL":
+            raise ValueError(f"{name} is taken by something that was not published under it.")
+        spark.sql("DROP TABLE IDENTIFIER(:name)", {"name": name})
+    if path:
+        file_system, location = hadoop_path(spark, path)
+        spark.catalog.createTable(name, file_system.makeQualified(location).toString(), "parquet", result.schema)
+    else:
+        result.createOrReplaceTempView(name)
+    return spark.table(name)
 
 
 def sql(spark: SparkSession, query: str, params: Mapping[str, object] | None = None, **frames: DataFrame) -> DataFrame:

@@ -1,11 +1,12 @@
-"""Job results that can be replaced, appended to and updated safely on a plain file system.
+"""Job results on a plain file system: published folders that any reader opens, and tables that jobs keep updating.
 
-Spark's overwrite mode deletes a folder before it writes, so a failed rerun loses the table and a job cannot update
-a table that it also reads. Here every write goes to a new numbered subfolder, which counts only once it is marked
-complete. Nothing is deleted: ``superseded`` lists the folders that housekeeping may remove.
+Spark's overwrite mode deletes a folder before it writes, so a failed rerun loses the result and a job cannot update a
+table that it also reads. Here every write goes to a new folder, which counts only once it is marked complete. Nothing
+is ever deleted; earlier versions are left for the owner's housekeeping.
 """
 
 import re
+import time
 import uuid
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
@@ -16,65 +17,96 @@ from pyspark.sql.types import StructType
 from millwright.runtime import hadoop_path, local_frame, scratch_path, setting
 
 _MARKER = "_COMPLETE"
-_PART_NAME = re.compile(r"(\d+)-(whole|added)-[0-9a-f]+")
+_PART_NAME = re.compile(r"(\d+)-since-(\d+)-[0-9a-f]+")
+
+
+def publish(
+    df: DataFrame, path: str, file_format: str = "parquet", partition_by: Sequence[str] = (), **options
+) -> DataFrame:
+    """Make these rows the only content of an ordinary folder, and return them as read back.
+
+    They are written beside it, under ``_versions``, and then change places with the last run's, which stay there. A
+    folder that holds anything but an earlier publication is refused.
+    """
+    spark = df.sparkSession
+    file_system, target = hadoop_path(spark, path)
+    existed = file_system.exists(target)
+    if existed and not file_system.exists(target.suffix(f"/{_MARKER}")) and len(file_system.listStatus(target)):
+        raise FileExistsError(f"{path} holds files that were not published there.")
+    version = f"/_versions/{target.getName()}-{time.strftime('%Y%m%d-%H%M%S')}-{uuid.uuid4().hex[:8]}"
+    staged, superseded = (file_system.makeQualified(target).getParent().suffix(version + end) for end in (".new", ""))
+    df.write.format(file_format).options(**options).partitionBy(*partition_by).save(staged.toString())
+    file_system.createNewFile(staged.suffix(f"/{_MARKER}"))
+    for source, destination in [(target, superseded)] * existed + [(staged, target)]:
+        if not file_system.rename(source, destination):
+            raise OSError(f"Could not rename {source} to {destination}.")
+    return spark.read.load(path, file_format, df.schema, **options).to(df.schema.toNullable())
 
 
 class Part(NamedTuple):
-    """One complete write: its number, whether it replaces all earlier ones, and its folder."""
+    """One complete write: its number, the earliest number whose rows it holds or replaces, and its folder."""
 
     number: int
-    whole: bool
+    since: int
     path: str
 
 
 class StoredTable:
-    """A table made of the last replacing write and the appends after it. It takes one writer at a time."""
+    """A Parquet table made of the writes that no later one has replaced. It takes one writer at a time."""
 
-    def __init__(self, spark: SparkSession, path: str, file_format: str = "parquet", **options):
+    def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-        self.file_format = file_format
-        self.options = options
+        self._written: list[Part] | None = None
 
     def parts(self) -> list[Part]:
         """The writes that make up the table now, oldest first."""
-        complete = self._complete_parts()
-        start = max((i for i, part in enumerate(complete) if part.whole), default=0)
-        return complete[start:]
+        live = []
+        for part in reversed(self._complete_parts()):
+            if not live or part.number < live[-1].since:
+                live.append(part)
+        return live[::-1]
 
     def superseded(self) -> list[str]:
         """The folders of earlier versions, which the table no longer reads."""
         live = self.parts()
         return [part.path for part in self._complete_parts() if part not in live]
 
-    def read(self, schema: StructType | str | None = None, batch_id: int | None = None) -> DataFrame:
-        """All rows, or those of one batch. With a declared schema, a table that was never written is empty."""
-        paths = [part.path for part in self.parts() if batch_id in (None, part.number)]
-        if paths:
-            return self.spark.read.load(paths, self.file_format, schema, **self.options)
+    def read(self, schema: StructType | str | None = None) -> DataFrame:
+        """All rows. With a declared schema, a table that was never written is empty."""
+        if paths := [part.path for part in self.parts()]:
+            return self.spark.read.load(paths, "parquet", schema)
         if schema is None:
             raise FileNotFoundError(f"Nothing is stored at {self.path}")
         return local_frame(self.spark, [], schema)
 
-    def replace(self, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    def replace(self, df: DataFrame) -> DataFrame:
         """Make these rows the whole table and return them as read back. They may derive from the table itself."""
-        writer = df.write.format(self.file_format).options(**self.options).partitionBy(*partition_by)
-        path = self.commit(writer.save, whole=True)
-        return self.spark.read.load(path, self.file_format, df.schema, **self.options).to(df.schema.toNullable())
+        return self.spark.read.load(self.commit(df.write.parquet), "parquet", df.schema)
 
     def append(
         self, df: DataFrame, batch_id: int | None = None, merge: Callable[[DataFrame], DataFrame] | None = None
     ) -> bool:
         """Add rows and say whether they were added: a ``batch_id`` that is already stored is skipped.
 
-        A table of changes can pass the function that will ``merge`` them for its readers. Once many writes have piled
-        up, they are replaced by their merged rows, so that reading stays cheap.
+        Once many parts of a size have piled up they are compacted into one, through ``merge`` if the table is one of
+        changes. Older, larger parts are left alone, so both the parts and a row's rewrites stay logarithmically few.
+        The folders are listed once, not for each batch.
         """
-        if any(part.number == batch_id for part in self._complete_parts()):
+        live = self.parts() if batch_id is None or self._written is None else self._written
+        following = live[-1].number + 1 if live else 0
+        if batch_id is not None and batch_id < following:
             return False
-        compact = merge is not None and len(self.parts()) >= setting(self.spark, "partsBeforeCompaction", 32)
-        rows = merge(self.read(df.schema).unionByName(df)) if compact else df
-        self.commit(rows.write.format(self.file_format).options(**self.options).save, whole=compact, number=batch_id)
+        since = number = following if batch_id is None else batch_id
+        pile = setting(self.spark, "partsBeforeCompaction", 32)
+        kept = len(live)
+        while kept >= pile and all(part.number - part.since <= number - since for part in live[kept - pile : kept]):
+            kept -= pile
+            since = live[kept].since
+        if piled := [part.path for part in live[kept:]]:
+            df = df.unionByName(df.sparkSession.read.load(piled, "parquet", df.schema))
+            df = merge(df) if merge else df
+        self._written = [*live[:kept], self._commit(df.write.parquet, number, since)]
         return True
 
     def insert_absent(self, df: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -82,21 +114,23 @@ class StoredTable:
         self.append(df.join(self.read(df.schema).select(*keys), list(keys), "left_anti").select(*df.columns))
         return self.read(df.schema)
 
-    def commit(self, write: Callable[[str], None], whole: bool, number: int | None = None) -> str:
-        """Let ``write`` fill a new folder, mark that folder complete and return its path."""
-        if number is None:
-            number = max((part.number for part in self._complete_parts()), default=-1) + 1
-        folder = f"{self.path}/{number:06d}-{'whole' if whole else 'added'}-{uuid.uuid4().hex[:8]}"
+    def commit(self, write: Callable[[str], None]) -> str:
+        """Let ``write`` fill a new folder that replaces all earlier ones, and return its path."""
+        self._written = [self._commit(write, max((part.number for part in self.parts()), default=-1) + 1, 0)]
+        return self._written[0].path
+
+    def _commit(self, write: Callable[[str], None], number: int, since: int) -> Part:
+        folder = f"{self.path}/{number:06d}-since-{since:06d}-{uuid.uuid4().hex[:8]}"
         write(folder)
         file_system, marker = hadoop_path(self.spark, f"{folder}/{_MARKER}")
         file_system.createNewFile(marker)
-        return folder
+        return Part(number, since, folder)
 
     def _complete_parts(self) -> list[Part]:
         file_system, pattern = hadoop_path(self.spark, f"{self.path}/*/{_MARKER}")
         names = [marker.getPath().getParent().getName() for marker in file_system.globStatus(pattern) or []]
         matches = filter(None, map(_PART_NAME.fullmatch, names))
-        return sorted(Part(int(match[1]), match[2] == "whole", f"{self.path}/{match[0]}") for match in matches)
+        return sorted(Part(int(match[1]), int(match[2]), f"{self.path}/{match[0]}") for match in matches)
 
 
 class JobOutput:
@@ -112,16 +146,21 @@ class JobOutput:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def table(self, name: str, file_format: str = "parquet", **options) -> StoredTable:
-        return StoredTable(self.spark, self.path(name), file_format, **options)
+    def table(self, name: str) -> StoredTable:
+        """A table that the job reads as well as writes."""
+        return StoredTable(self.spark, self.path(name))
+
+    def publish(self, name: str, df: DataFrame) -> DataFrame:
+        """Store a result as a plain Parquet folder in place of the last run's, and return it as read back."""
+        return publish(df, self.path(name))
 
-    def publish(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Store a result as Parquet in place of the last run's, and return it as read back."""
-        return self.table(name).replace(df, partition_by)
+    def read(self, name: str) -> DataFrame:
+        """A published result."""
+        return self.spark.read.parquet(self.path(name))
 
     def save_model(self, name: str, model) -> None:
         """Store anything with a ``save(path)`` method in place of the last run's."""
-        self.table(name).commit(model.save, whole=True)
+        self.table(name).commit(model.save)
 
     def model_path(self, name: str) -> str:
         """Where the latest model of this name lies."""

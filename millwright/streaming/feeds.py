@@ -6,11 +6,10 @@ from pyspark.sql import functions as F
 from millwright.operators.text.counts import word_count
 from millwright.sources.formats import json_documents
 from millwright.sources.stored import StoredTable
-from millwright.streaming.sinks import drain, unseen_rows
+from millwright.streaming.sinks import store_totals
 
 # Notices and cut-down messages have fewer top-level keys than this.
 MIN_MESSAGE_KEYS = 11
-_COUNTS = "term string, occurrences long"
 
 
 def original_messages(lines: DataFrame, line: str, keyword: str, language: str) -> DataFrame:
@@ -31,18 +30,6 @@ def _total_counts(counts: DataFrame) -> DataFrame:
     return counts.groupBy("term").agg(F.sum("occurrences").alias("occurrences"))
 
 
-def count_new_terms(
-    messages: DataFrame, tokens: Column, texts: StoredTable, counts: StoredTable, checkpoint: str
-) -> DataFrame:
-    """Drain a stream into the ``occurrences`` of each ``term``, counting every different ``text`` once.
-
-    A batch first stores its unseen texts, and then the term counts of exactly what it stored. A stop between the two
-    steps is repaired when the batch is replayed.
-    """
-
-    def store(batch: DataFrame, batch_id: int) -> None:
-        texts.append(unseen_rows(batch, texts.read(messages.schema), "text"), batch_id)
-        counts.append(word_count(texts.read(messages.schema, batch_id), tokens), batch_id, merge=_total_counts)
-
-    drain(messages, checkpoint, store)
-    return _total_counts(counts.read(_COUNTS))
+def count_terms(messages: DataFrame, tokens: Column, counts: StoredTable, checkpoint: str) -> DataFrame:
+    """Drain a stream into the ``occurrences`` of each ``term``."""
+    return store_totals(messages, lambda batch: word_count(batch, tokens), _total_counts, counts, checkpoint)

@@ -21,14 +21,6 @@ def running_stats(stream: DataFrame, by: Names, ts: str, key: str, value: str) -
     )
 
 
-def drop_resent(stream: DataFrame, key: str, arrival: str, within: str) -> DataFrame:
-    """Keep each key once. Keys are remembered until arrivals have moved on by ``within``, which bounds the state."""
-    if not stream.isStreaming:
-        return stream.dropDuplicates([key])
-    clocked = stream.withColumn("_arrived", F.timestamp_micros(epoch_micros(arrival))).withWatermark("_arrived", within)
-    return clocked.dropDuplicatesWithinWatermark([key]).drop("_arrived")
-
-
 def is_late(ts: str, arrival: str, lateness: str) -> Column:
     """Whether a row arrived more than ``lateness`` after its time. Unlike a watermark, this ignores batching."""
     return epoch_micros(arrival) - epoch_micros(ts) > span_micros(lateness)

@@ -4,68 +4,71 @@ Each batch is stored under its number, and a number that is already there is ski
 stop therefore changes nothing. A table belongs to one stream and its checkpoint.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millwright.columns import Names, desc
 from millwright.operators.cleaning import dedupe
-from millwright.runtime import task_count
 from millwright.sources.stored import StoredTable
 
+Step = Callable[[DataFrame], DataFrame]
 
-def drain(stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame, int], None], mode: str = "append") -> None:
-    """Process everything that has arrived, batch by batch, and stop. The next call resumes from the checkpoint."""
-    writer = stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(handle)
-    conf = stream.sparkSession.conf
-    partitions = "spark.sql.shuffle.partitions"
-    # A stream has no adaptive execution: it keeps one state store per partition, as many as are set when it starts.
-    for_batch_jobs = conf.get(partitions)
-    conf.set(partitions, task_count(stream.sparkSession))
-    try:
-        query = writer.trigger(availableNow=True).start()
-    finally:
-        conf.set(partitions, for_batch_jobs)
-    query.awaitTermination()
 
+def _drain(
+    stream: DataFrame,
+    rows_of: Callable[[DataFrame, int], DataFrame],
+    table: StoredTable,
+    checkpoint: str,
+    merge: Step | None = None,
+    mode: str = "append",
+) -> DataFrame:
+    """Store the ``rows_of`` each batch that has arrived, stop, and return the table. The next call resumes."""
 
-def store_updates(results: DataFrame, keys: Names, table: StoredTable, checkpoint: str) -> DataFrame:
-    """Drain a streaming aggregation, storing the rows that each batch changed, and return every key's latest row."""
+    def store(batch: DataFrame, batch_id: int) -> None:
+        if not table.append(rows_of(batch, batch_id), batch_id, merge):
+            # Spark commits a stream's state only when the batch is computed.
+            batch.write.format("noop").mode("append").save()
 
-    def latest(changes: DataFrame) -> DataFrame:
-        return dedupe(changes, keys, desc("_batch"))
+    writer = stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(store)
+    writer.trigger(availableNow=True).start().awaitTermination()
+    stored = table.read(rows_of(stream, 0).schema)
+    return merge(stored) if merge else stored
 
-    def store(changed: DataFrame, batch_id: int) -> None:
-        if not table.append(changed.withColumn("_batch", F.lit(batch_id).cast("long")), batch_id, merge=latest):
-            # Spark commits the state of an aggregation only when the batch is computed.
-            changed.write.format("noop").mode("append").save()
 
-    drain(results, checkpoint, store, "update")
-    return latest(table.read(results.withColumn("_batch", F.lit(0).cast("long")).schema)).drop("_batch")
+def first_sightings(stream: DataFrame, key: str) -> DataFrame:
+    """One row for each key, however late a copy comes. Run it in a ``stream_session`` with its state on disk.
 
+    Each task drops its own repeats first, so the copies of a hot key do not all meet in one place.
+    """
 
-def unseen_rows(batch: DataFrame, stored: DataFrame, key: str, ordered_by: str | None = None) -> DataFrame:
-    """One row for each key of a batch that is not stored yet, the smallest if it has several.
+    def without_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(batch[key].unique(), batch[key]))
 
-    The stored table is the memory, so a copy is caught however late it comes and the stream keeps no state. If copies
-    agree in a column that grows with time, name it as ``ordered_by``: only files that overlap the batch are then read.
-    """
-    others = [name for name in batch.columns if name != key]
-    if ordered_by:
-        low, high = batch.agg(F.min(ordered_by), F.max(ordered_by)).first()
-        stored = stored.where(F.col(ordered_by).between(low, high))
-    firsts = batch.groupBy(key).agg(F.min(F.struct(*others)).alias("_row")).select(key, "_row.*")
-    return firsts.join(stored.select(key), key, "left_anti").select(*batch.columns)
+    return stream.mapInArrow(without_repeats, stream.schema.toNullable()).dropDuplicates([key])
 
 
-def store_unseen(
-    stream: DataFrame, key: str, table: StoredTable, checkpoint: str, ordered_by: str | None = None
-) -> DataFrame:
-    """Drain a stream into a table that holds each key once, and return the table. See ``unseen_rows``."""
+def store_rows(stream: DataFrame, table: StoredTable, checkpoint: str) -> DataFrame:
+    """Drain a stream into a table, and return the table."""
+    return _drain(stream, lambda batch, _: batch, table, checkpoint)
 
-    def store(batch: DataFrame, batch_id: int) -> None:
-        table.append(unseen_rows(batch, table.read(stream.schema), key, ordered_by), batch_id)
 
-    drain(stream, checkpoint, store)
-    return table.read(stream.schema)
+def store_totals(stream: DataFrame, summarize: Step, merge: Step, table: StoredTable, checkpoint: str) -> DataFrame:
+    """Drain a stream, storing a summary of each batch, and return the ``merge`` of them all. Totals take no state."""
+    return _drain(stream, lambda batch, _: summarize(batch), table, checkpoint, merge)
+
+
+def store_updates(results: DataFrame, keys: Names, table: StoredTable, checkpoint: str) -> DataFrame:
+    """Drain a streaming aggregation, storing the rows that each batch changed, and return every key's latest row."""
+
+    def numbered(changed: DataFrame, batch_id: int) -> DataFrame:
+        return changed.withColumn("_batch", F.lit(batch_id).cast("long"))
+
+    def latest(changes: DataFrame) -> DataFrame:
+        return dedupe(changes, keys, desc("_batch"))
+
+    return _drain(results, numbered, table, checkpoint, latest, "update").drop("_batch")

@@ -1,45 +1,71 @@
 """Streams of arriving files."""
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from millwright.runtime import hadoop_path
+from millwright.runtime import hadoop_path, setting, task_count
 from millwright.sources.stored import StoredTable
 from millwright.sources.tables import nan_to_null
 
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+def stream_session(spark: SparkSession, state_on_disk: bool = False) -> SparkSession:
+    """A session like this one for a stream to run in, so that its settings touch no other job.
+
+    A stream has no adaptive execution: it keeps one state store for each shuffle partition that it starts with. State
+    that grows without bound belongs on disk, where a batch costs only the keys that it touches.
+    """
+    session = spark.newSession()
+    for name, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        session.conf.set(name, value)
+    session.conf.set("spark.sql.shuffle.partitions", task_count(spark))
+    for name, value in _STATE_ON_DISK.items() if state_on_disk else ():
+        session.conf.set(name, value)
+    return session
+
 
 def file_stream(
     spark: SparkSession,
     folder: str,
     schema: StructType | str,
     file_format: str = "parquet",
-    files_per_batch: int = 1_000,
+    batch_bytes: int | None = None,
     **options,
 ) -> DataFrame:
-    """The rows of the files that appear in a folder. Producers must add whole files, not append to one."""
-    return nan_to_null(
-        spark.readStream.load(folder, file_format, schema, maxFilesPerTrigger=files_per_batch, **options)
-    )
+    """The rows of the files that appear in a folder, in batches of bounded size.
+
+    Producers must add whole files, not append to one.
+    """
+    most = setting(spark, "streamBatchBytes", task_count(spark) << 27)
+    limit = max(min(most, most if batch_bytes is None else batch_bytes), 1)
+    return nan_to_null(spark.readStream.load(folder, file_format, schema, maxBytesPerTrigger=limit, **options))
 
 
-def replay(table: DataFrame, arrival: str, staging: StoredTable, batches: int = 3) -> DataFrame:
-    """A table scan as a stream of several batches, in the order of its ``arrival`` column.
+def replay(
+    spark: SparkSession, path: str, schema: str, arrival: str, staging: StoredTable, batches: int = 3
+) -> DataFrame:
+    """A Parquet table as a stream of at least so many batches. This is how a streaming job is backfilled or rehearsed.
 
-    This is how a streaming job is backfilled or rehearsed. The rows are written unchanged to ``staging``, once, as
-    files of consecutive ranges. The files are dated in that order, which is the one the file source follows.
+    The table's own files are streamed. If they are too few to make the batches, the rows are first written unchanged
+    to ``staging``, once, as files of consecutive ranges of their ``arrival`` column, and dated in that order.
     """
-    spark = table.sparkSession
-    files_per_batch = max(math.ceil(table.rdd.getNumPartitions() / batches), 1)
+    table = spark.read.load(path, "parquet", schema)
 
     def write_in_order(folder: str) -> None:
-        table.repartitionByRange(batches * files_per_batch, arrival, table.columns[0]).write.parquet(folder)
+        files = max(table.rdd.getNumPartitions(), batches)
+        table.repartitionByRange(files, arrival, table.columns[0]).write.parquet(folder)
         file_system, pattern = hadoop_path(spark, f"{folder}/part-*")
         for status in file_system.globStatus(pattern):
             part_number = int(status.getPath().getName().split("-")[1])
             file_system.setTimes(status.getPath(), 1_000 * (part_number + 1), -1)
 
-    if not staging.parts():
-        staging.commit(write_in_order, whole=True)
-    return file_stream(spark, staging.parts()[-1].path, table.schema, files_per_batch=files_per_batch)
+    if len(table.inputFiles()) < batches:
+        path = staging.parts()[-1].path if staging.parts() else staging.commit(write_in_order)
+    file_system, folder = hadoop_path(spark, path)
+    return file_stream(spark, path, schema, batch_bytes=file_system.getContentSummary(folder).getLength() // batches)

@@ -130,7 +130,7 @@ def test_serious_complaints_export(spark, run, db, tmp_path):
             expected.append((f[0], *[f[n] or None for n in (1, 5, 6, 8)], injured, deaths, f[20] or None))
     assert_same_rows(run(landing.serious_complaints_export, output=tmp_path), expected)
     damage = list(archives.values()).count(None), sum(len(fields) != 50 for fields in lines)
-    assert_same_rows(JobOutput(spark, tmp_path).table("load_report").read(), [damage])
+    assert_same_rows(JobOutput(spark, tmp_path).read("load_report"), [damage])
     assert all(path.read_text().startswith("file_id,cmplid,") for path in tmp_path.glob("serious_complaints/*/*.csv"))
 
 

@@ -10,6 +10,8 @@ from collections import Counter
 from datetime import datetime, timedelta
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from millwright.__main__ import main
@@ -77,7 +79,7 @@ def test_a_narrower_extract_replaces_the_published_one(spark, run, db, tmp_path)
     expected = db.sql(
         f"FROM ({warranty_sql.WARRANTY_MONTHLY_EXTRACT}) WHERE mdl_yr IN (2018, 2019) AND mdl_nm = 'BRIXEL'"
     )
-    assert_same_rows(JobOutput(spark, tmp_path).table("warranty_summary").read(), expected)
+    assert_same_rows(JobOutput(spark, tmp_path).read("warranty_summary"), expected)
 
 
 def test_shipments_from_a_folder_with_a_declared_schema(spark, tmp_path):
@@ -87,16 +89,16 @@ def test_shipments_from_a_folder_with_a_declared_schema(spark, tmp_path):
         spark, "unused", f"{tmp_path}/in", "supp_no string, qty int, door date", tmp_path
     )
     assert_same_rows(rows, [("a.b", "007", None, None), ("a.b", None, 5, None)])
-    assert_same_rows(JobOutput(spark, tmp_path).table("load_report").read(), [(2, 1)])
+    assert_same_rows(JobOutput(spark, tmp_path).read("load_report"), [(2, 1)])
 
 
 def test_word_count_of_text_files_from_the_command_line(spark, tmp_path, capsys):
     (tmp_path / "in").mkdir()
     (tmp_path / "in" / "a.txt").write_text("It's it's\n\"quoted 9lives café\n")
     main(["word_count", "unused", f"text_folder={tmp_path}/in", "--output", str(tmp_path)])
-    (export,) = tmp_path.glob("word_counts/*/*.csv")
+    (export,) = tmp_path.glob("word_counts/*.csv")
     assert sorted(export.read_text().split()) == ["caf,1", "it's,2", "word,occurrences"]
-    assert_same_rows(JobOutput(spark, tmp_path).table("corpus_size").read(), [(30, 5, 2)])
+    assert_same_rows(JobOutput(spark, tmp_path).read("corpus_size"), [(30, 5, 2)])
     main([])
     assert f"word_count: {texts.word_count.__doc__.splitlines()[0]}" in capsys.readouterr().out
 
@@ -140,7 +142,29 @@ def test_running_stats_survive_a_stop(resume):
 def test_windows_count_nothing_twice_and_set_late_readings_aside(spark, resume, tmp_path):
     windows = resume(streams.stream_reading_windows, "plant_readings", FIRST_READINGS, LATER_READINGS)
     assert_same_rows(windows, [("Plant", NOON - timedelta(hours=back), 3, 15.0, 9.0) for back in (0, 3)])
-    assert_same_rows(JobOutput(spark, tmp_path).table("late_readings").read(), [("Plant", 1)])
+    assert_same_rows(JobOutput(spark, tmp_path).read("late_readings"), [("Plant", 1)])
+
+
+def test_a_reading_received_in_time_counts_though_its_file_comes_twenty_days_late(resume):
+    newer = [_reading(1, 20 * 24, 5.0)]
+    windows = resume(streams.stream_reading_windows, "plant_readings", newer, [_reading(2, 0, 7.0), *newer])
+    assert_same_rows(windows.select("total"), [(5.0,), (5.0,), (7.0,), (7.0,)])
+
+
+def test_fifty_batches_with_a_restart_give_the_answer_of_one_and_stay_compact(spark, settings, tmp_path):
+    rows = [_reading(i % 40, i % 40 * 7 % 30, float(i % 40)) for i in range(50)]
+    table = pa.table(list(zip(*rows)), ["reading_id", "meter_id", "plant_location", "ts", "received_ts", "value"])
+    (tmp_path / "in").mkdir()
+    settings({"spark.millwright.streamBatchBytes": 1, "spark.millwright.partsBeforeCompaction": 3})
+    for numbers in (range(30), range(30, 50)):
+        for i in numbers:
+            pq.write_table(table.slice(i, 1), tmp_path / "in" / f"{i}.parquet")
+        windows = streams.stream_reading_windows(spark, "unused", f"{tmp_path}/in", output=tmp_path / "many")
+    parts = JobOutput(spark, tmp_path / "many").table("windows").parts()
+    assert [part.number for part in parts] == [15, 31, 47, 48, 49]
+    settings({"spark.millwright.streamBatchBytes": 1 << 30})
+    assert_same_rows(windows, streams.stream_reading_windows(spark, "unused", f"{tmp_path}/in"))
+    assert sum(row.readings for row in windows.collect()) == 2 * 40
 
 
 def test_feed_terms_count_each_text_once_across_a_stop(resume):

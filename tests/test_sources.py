@@ -6,6 +6,7 @@ import tarfile
 import zipfile
 from pathlib import Path
 
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
@@ -67,8 +68,9 @@ def test_quoted_fields(frame):
     assert_same_rows(rows, [(["full_name", "b", "c"], ['Doe, "J"', "", "x"])])
 
 
-def test_key_value_records_from_files_and_from_rows(spark, folder):
-    path = folder(dump="\na: 1\nstray\na: 2: 3\n\n\n\nb: \n")
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_key_value_records_from_files_and_from_rows(spark, folder, line_end):
+    path = folder(dump="\na: 1\nstray\na: 2: 3\n\n\n\nb: \n".replace("\n", line_end))
     expected = [({"a": "2: 3", "unknown": "stray"},), ({"b": ""},)]
     assert_same_rows(formats.read_records(spark, path).select("record"), expected)
     assert_same_rows(
@@ -102,24 +104,56 @@ def test_csv_round_trip_keeps_awkward_text(frame, tmp_path):
     rows = frame(
         "id int, t string", enumerate([" padded ", 'say "hi", then\nleave', "back\\slash", "a\r\nb", "", None])
     )
-    assert_same_rows(sinks.write_csv(rows, str(tmp_path), n_files=1, null="NULL", compression="gzip"), rows)
-    assert len(list(tmp_path.glob("*/*.csv.gz"))) == 1
+    assert_same_rows(sinks.write_csv(rows, f"{tmp_path}/out", n_files=1, null="NULL", compression="gzip"), rows)
+    assert len(list(tmp_path.glob("out/*.csv.gz"))) == 1
 
 
 def test_compaction_and_partitioning(spark, folder, tmp_path):
     compact = sinks.compact_to_parquet(
         spark, folder(a="m,v\n01,1\n", b="m,v\n02,2\n"), f"{tmp_path}/compact", "m string, v int"
     )
-    assert len(list(tmp_path.glob("compact/*/*.parquet"))) == 1
+    assert len(list(tmp_path.glob("compact/*.parquet"))) == 1
     assert_same_rows(sinks.write_partitioned(compact, f"{tmp_path}/by_month", "m"), [("01", 1), ("02", 2)])
-    assert sorted(path.name for path in tmp_path.glob("by_month/*/m=*")) == ["m=01", "m=02"]
+    assert sorted(path.name for path in tmp_path.glob("by_month/m=*")) == ["m=01", "m=02"]
+
+
+@pytest.mark.parametrize(
+    ("write", "file_format"),
+    [
+        (sinks.write_compact, "parquet"),
+        (lambda df, path: sinks.write_partitioned(df, path, "month"), "parquet"),
+        (sinks.write_csv, "csv"),
+    ],
+)
+def test_any_reader_finds_one_copy_after_reruns(spark, frame, tmp_path, write, file_format):
+    path = f"{tmp_path}/result"
+    for rows in ([(1, "jan"), (2, "feb")], [(3, "feb")]):
+        write(frame("qty int, month string", rows), path)
+    with pytest.raises(Exception, match="lost"):
+        write(spark.range(1).selectExpr("id AS qty", "string(raise_error('lost')) AS month"), path)
+    assert_same_rows(spark.read.load(path, file_format, header=True, inferSchema=True), [(3, "feb")])
+    assert_same_rows(duckdb.sql(f"FROM '{path}/**/*.{file_format}'"), [(3, "feb")])
+
+
+def test_publishing_leaves_foreign_files_alone(spark, folder):
+    path = folder(notes="someone else's")
+    with pytest.raises(FileExistsError):
+        sinks.write_compact(spark.range(1), path)
+    assert [file.read_text() for file in Path(path).iterdir()] == ["someone else's"]
+
+
+def test_a_name_passes_between_catalog_tables_and_views(spark, tmp_path):
+    for size, path in enumerate([f"{tmp_path}/named", f"{tmp_path}/named", None, f"{tmp_path}/other"]):
+        sinks.materialize(spark.range(size), "named_result", path)
+        assert spark.table("named_result").count() == size
+        assert spark.newSession().catalog.tableExists("named_result") == bool(path)
 
 
 def test_sql_binds_values_and_sees_published_results(spark, frame, tmp_path):
     names = frame("name string", [("a",), ("b",), ("x') OR ('1' = '1",)])
     query = "SELECT * FROM {names} WHERE array_contains(:wanted, name)"
     sinks.materialize(
-        sinks.sql(spark, query, {"wanted": ["a", "x') OR ('1' = '1"]}, names=names), "picked", str(tmp_path)
+        sinks.sql(spark, query, {"wanted": ["a", "x') OR ('1' = '1"]}, names=names), "picked", f"{tmp_path}/picked"
     )
     assert spark.sql("SELECT count(*) FROM picked").first()[0] == 2
 
@@ -159,6 +193,15 @@ def test_a_table_of_changes_is_compacted(spark, settings, tmp_path):
     assert_same_rows(table.read(), [(9,), (3,)])
 
 
+def test_compaction_leaves_older_and_larger_parts_alone(spark, settings, tmp_path):
+    settings({"spark.millwright.partsBeforeCompaction": 1})
+    for batch_id in range(7):
+        StoredTable(spark, str(tmp_path)).append(spark.range(batch_id, batch_id + 1, numPartitions=1), batch_id)
+    table = StoredTable(spark, str(tmp_path))
+    assert [(part.since, part.number) for part in table.parts()] == [(0, 3), (4, 5), (6, 6)]
+    assert_same_rows(table.read(), zip(range(7)))
+
+
 def test_pinned_frames_lie_in_the_shared_folder(spark):
     assert all(
         runtime.shared_folder(spark).removeprefix("file:") in path for path in runtime.pin(spark.range(3)).inputFiles()
