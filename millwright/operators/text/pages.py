@@ -1,44 +1,62 @@
 """Text, links, elements and tables of stored HTML pages."""
 
 import html
-import re
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millwright.columns import ColumnLike
+from millwright.columns import ColumnLike, as_column
 from millwright.functions.conditional import all_of
+from millwright.functions.nested import bind, computed_once
 from millwright.functions.strings import regex_group
-from millwright.operators.custom import apply_scalar
 
-# These patterns mean the same to Java and to Python.
 _TAG_BODY = r"""(?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^>])*+"""
 _TAG = rf"<[a-zA-Z/!?]{_TAG_BODY}>"
 _HIDDEN = r"(?is)<!--.*?(?:-->|$)|<(script|style)(?=[\s/>])[^>]*+>.*?(?:</\1\s*>|$)"
 _LINK = rf"(?is)<a\s{_TAG_BODY}>.*?(?=</a\s*>|<a[\s>]|$)"
 _VALUE = r""""[^"]*+"|'[^']*+'|[^\s>]*+"""
-_HREF = rf"(?is)^<a(?:[\s/]*+(?!href\s*=)[^\s=>]++(?:\s*=\s*(?:{_VALUE}))?+)*+[\s/]*+href\s*=\s*({_VALUE})"
+_ATTRIBUTE = rf"([^\s=/]+)(?:\s*=\s*({_VALUE}))?"
+_HREF, _ROW_CLASS = (
+    rf"(?is)^<{tag}(?:[\s/]*+(?!{name}\s*=)[^\s=>]++(?:\s*=\s*(?:{_VALUE}))?+)*+[\s/]*+{name}\s*=\s*({_VALUE})"
+    for tag, name in (("a", "href"), ("tr", "class"))
+)
 
-_ROWS_TYPE = (
-    "array<struct<table_no: int, row_no: int, row_class: string, "
-    "cells: array<struct<header: string, text: string, markup: string>>>>"
+# The tags that end an element whose closing tag is missing, and the elements that never have content.
+_BLOCK_TAGS = (
+    "address|article|aside|blockquote|body|dd|div|dl|dt|figure|footer|form|h[1-6]|head|header|hr|html|li|main|nav|ol|p|"
+    "pre|section|table|td|th|tr|ul"
 )
+_VOID_TAGS = "area base br col embed hr img input link meta source track wbr".split()
+
+
+def _tag(names: str) -> str:
+    return rf"<(?:{names})(?=[\s/>]){_TAG_BODY}>"
+
 
+def _decode_entities(text: Column, source: ColumnLike) -> Column:
+    """Only the texts whose ``source`` has an ampersand go through Python."""
 
-def _decode_entities(column: Column) -> Column:
     def decode(texts: pd.Series) -> pd.Series:
         return texts.map(html.unescape, na_action="ignore")
 
-    return F.pandas_udf(decode, "string")(column)
+    coded = as_column(source).contains("&")
+    return F.when(coded, F.pandas_udf(decode, "string")(F.when(coded, text))).otherwise(text)
 
 
-def _decode_each(column: Column) -> Column:
+def _decode_each(texts: Column, source: ColumnLike) -> Column:
+    """The same for an array of texts."""
+
     def decode(lists: pd.Series) -> pd.Series:
-        return lists.map(lambda texts: [html.unescape(text) for text in texts])
+        return lists.map(lambda some: [html.unescape(text) for text in some], na_action="ignore")
+
+    coded = as_column(source).contains("&")
+    return F.when(coded, F.pandas_udf(decode, "array<string>")(F.when(coded, texts))).otherwise(texts)
 
-    return F.pandas_udf(decode, "array<string>")(column)
+
+def _unquoted(value: Column) -> Column:
+    return F.regexp_replace(value, r"""(?s)\A(["'])(.*)\1\z""", "$2")
 
 
 def _single_spaced(text: Column) -> Column:
@@ -47,117 +65,154 @@ def _single_spaced(text: Column) -> Column:
 
 def html_to_text(page: ColumnLike) -> Column:
     """The visible text: comments, scripts and styles removed, tags as spaces, entities decoded, single-spaced."""
-    return _single_spaced(_decode_entities(F.regexp_replace(F.regexp_replace(page, _HIDDEN, ""), _TAG, " ")))
+    return _single_spaced(_decode_entities(F.regexp_replace(F.regexp_replace(page, _HIDDEN, ""), _TAG, " "), page))
 
 
 def html_links(df: DataFrame, page: str) -> DataFrame:
     """Add the targets of a page's links as ``hrefs`` and their texts as ``anchors``, in page order."""
     visible = F.regexp_replace(F.coalesce(page, F.lit("")), _HIDDEN, "")
     links = F.filter(F.regexp_extract_all(visible, F.lit(_LINK), 0), lambda link: link.rlike(_HREF))
-    hrefs = F.transform(
-        "_links", lambda link: F.regexp_replace(regex_group(link, _HREF), r"""(?s)\A(["'])(.*)\1\z""", "$2")
-    )
-    anchors = _decode_each(F.transform("_links", lambda link: F.regexp_replace(link, _TAG, " ")))
-    listed = df.withColumn("_links", links).withColumns({"hrefs": _decode_each(hrefs), "anchors": anchors})
+    hrefs = F.transform("_links", lambda link: _unquoted(regex_group(link, _HREF)))
+    anchors = _decode_each(F.transform("_links", lambda link: F.regexp_replace(link, _TAG, " ")), page)
+    listed = df.withColumn("_links", links).withColumns({"hrefs": _decode_each(hrefs, page), "anchors": anchors})
     return listed.withColumn("anchors", F.transform("anchors", _single_spaced)).drop("_links")
 
 
-def _attributes(tag_body: str) -> dict[str, str]:
-    pairs = re.findall(rf"([^\s=/]+)(?:\s*=\s*({_VALUE}))?", tag_body)
-    return {
-        name.lower(): html.unescape(value[1:-1] if value[:1] in "\"'" else value) for name, value in reversed(pairs)
-    }
+def _running(values: Column, step: Callable[[Column, Column], Column]) -> Column:
+    """A running figure, from 0, before each value of an array and after the last."""
+    return F.aggregate(values, F.array(F.lit(0)), lambda run, x: F.array_append(run, step(F.element_at(run, -1), x)))
+
+
+def _elements(df: DataFrame, page: str, tag: str) -> DataFrame:
+    """Replace the page by a row for each element of a tag, with its ``element_no`` from 0.
+
+    The page is cut before each opening and closing tag of that name. ``_element`` has the ``pieces`` from its own tag
+    up to the one that has ``closed`` it, or else to the end of the page, their ``depths``, and its ``offset``.
+    """
+    name = rf"\Q{tag}\E"
+
+    def depth_after(depth: Column, piece: Column) -> Column:
+        opens, closes = (piece.rlike(rf"(?i)\A{_tag(slash + name)}").cast("int") for slash in ("", "/"))
+        return F.greatest(depth + opens - closes, F.lit(0))
+
+    def element(at: Column) -> Column:
+        closing = F.array_position(F.slice(depths, at + 2, F.size(depths)), depths[at]).cast("int")
+        count = F.when(closing > 0, closing - 1).otherwise(F.size(pieces))
+        return F.struct(
+            F.slice(pieces, at + 1, count).alias("pieces"),
+            F.slice(depths, at + 2, count).alias("depths"),
+            (closing > 0).alias("closed"),
+            offsets[at].alias("offset"),
+        )
+
+    pieces, depths, offsets = F.col("_pieces"), F.col("_depths"), F.col("_offsets")
+    openings = F.array_compact(F.transform(pieces, lambda _, at: F.when(depths[at + 1] > depths[at], at)))
+    cut = F.split(F.regexp_replace(page, _HIDDEN, ""), rf"(?i)(?={_tag('/?' + name)})")
+    return (
+        df.withColumn("_pieces", computed_once(cut))
+        .withColumn("_depths", computed_once(_running(pieces, depth_after)))
+        .withColumn("_offsets", _running(pieces, lambda offset, piece: offset + F.octet_length(piece)))
+        .select("*", F.posexplode(openings).alias("element_no", "_at"))
+        .withColumn("_element", computed_once(element(F.col("_at"))))
+        .drop(page, "_pieces", "_depths", "_offsets", "_at")
+    )
+
+
+def _without_tags(markup: Column) -> Column:
+    return F.regexp_replace(markup, _TAG, "")
 
 
-def _plain(markup: str) -> str:
-    return html.unescape(re.sub(_TAG, "", markup) if "<" in markup else markup)
+def _tidy_text(markup: ColumnLike) -> Column:
+    return F.trim(F.regexp_replace(_decode_entities(_without_tags(markup), markup), r"(?U)\s+", " "))
 
 
 def html_select(df: DataFrame, page: str, tag: str, attributes: Mapping[str, str] | None = None) -> DataFrame:
     """One row per element of a tag, with its ``element_no`` from 0, its ``text`` and its ``attributes``.
 
-    Each wanted attribute must have the given value, or have it among its words as a class may.
+    An element that is never closed runs up to the next block tag, and a line break is a space. Each wanted attribute
+    must have the given value, or have it among its words as a class may.
     """
 
-    def elements(source: str) -> list[tuple]:
-        source = re.sub(_HIDDEN, "", source)
-        found = []
-        unclosed = []
-        for mark in re.finditer(rf"(?i)<(/?){re.escape(tag)}(?=[\s/>])({_TAG_BODY})>", source):
-            if not mark[1]:
-                unclosed.append((len(found), mark.end()))
-                found.append([re.compile("[^<]*").match(source, mark.end())[0], _attributes(mark[2])])
-            elif unclosed:
-                number, start = unclosed.pop()
-                found[number][0] = source[start : mark.start()]
-        return [(" ".join(_plain(markup).split()), named) for markup, named in found]
-
     def has(name: str, wanted: str) -> Column:
         value = F.try_element_at("attributes", F.lit(name))
         return (value == wanted) | F.array_contains(F.split(value, r"\s+"), wanted)
 
-    listed = apply_scalar(page, elements, "array<struct<text: string, attributes: map<string, string>>>")
-    rows = df.select("*", F.posexplode(listed).alias("element_no", "_element")).select("*", "_element.*")
-    return rows.where(all_of(has(*wanted) for wanted in (attributes or {}).items())).drop(page, "_element")
-
-
-def _find_rows(source: str) -> list[tuple]:
-    """Each table row as (table number, row number, class, cells), with cells as (is a header, markup)."""
-    rows, open_tables, table_count = [], [], 0
-
-    def end_cell(table: dict, end: int) -> None:
-        if cell := table.pop("cell", None):
-            table["cells"].append((cell[0], source[cell[1] : end]))
-
-    for mark in re.finditer(rf"(?i)<(/?)(table|tr|td|th)(?=[\s/>])({_TAG_BODY})>", source):
-        closing = mark[1]
-        name = mark[2].lower()
-        if name == "table" and not closing:
-            table_count += 1
-            open_tables.append({"number": table_count, "rows": 0, "cells": None})
-        elif open_tables:
-            table = open_tables[-1]
-            end_cell(table, mark.start())
-            if name == "table":
-                open_tables.pop()
-            elif name == "tr":
-                table["cells"] = None
-            if not closing and table["cells"] is None:
-                table.update(rows=table["rows"] + 1, cells=[])
-                row_class = _attributes(mark[3]).get("class") if name == "tr" else None
-                rows.append((table["number"], table["rows"], row_class, table["cells"]))
-            if not closing and name != "tr":
-                table["cell"] = (name == "th", mark.end())
-    for table in open_tables:
-        end_cell(table, len(source))
-    return rows
-
-
-def _labelled_rows(source: str) -> list[tuple]:
-    headers, rows = {}, []
-    for table_no, row_no, row_class, cells in _find_rows(re.sub(_HIDDEN, "", source)):
-        if row_no == 1:
-            headers[table_no] = {i: _plain(markup) for i, (is_header, markup) in enumerate(cells) if is_header}
-        labelled = [(headers[table_no].get(i), _plain(markup), markup) for i, (_, markup) in enumerate(cells)]
-        rows.append((table_no, row_no, row_class, labelled))
-    return rows
+    first = F.col("_element.pieces")[0]
+    unclosed = F.lit("") if tag.lower() in _VOID_TAGS else F.split(first, rf"(?i)(?!\A)</?({_BLOCK_TAGS})[\s/>]", 2)[0]
+    markup = F.when(F.col("_element.closed"), F.array_join("_element.pieces", "")).otherwise(unclosed)
+    names, values = (F.regexp_extract_all("_listed", F.lit(_ATTRIBUTE), group) for group in (1, 2))
+    keys = F.array_distinct("_names")
+    firsts = F.transform(keys, lambda name: F.get("_values", (F.array_position("_names", name) - 1).cast("int")))
+    return (
+        _elements(df, page, tag)
+        .withColumn("_markup", computed_once(F.regexp_replace(markup, rf"(?i){_tag('br')}", " ")))
+        .withColumn("_listed", F.regexp_extract(first, rf"\A<[^\s/>]+({_TAG_BODY})>", 1))
+        .withColumn("_names", F.transform(names, lambda name: F.lower(name)))
+        .withColumn("_values", _decode_each(F.transform(values, _unquoted), "_listed"))
+        .withColumns({"text": _tidy_text("_markup"), "attributes": F.map_from_arrays(keys, firsts)})
+        .where(all_of(has(*wanted) for wanted in (attributes or {}).items()))
+        .drop("_element", "_markup", "_listed", "_names", "_values")
+    )
+
+
+def _cells(row: Column) -> Column:
+    """The markup of each cell of a row, from its opening tag on."""
+    return F.filter(F.split(row, rf"(?i)(?={_tag('/?t[dh]')})"), lambda piece: piece.rlike(rf"(?i)\A{_tag('t[dh]')}"))
+
+
+def _table_rows(df: DataFrame, page: str) -> DataFrame:
+    """Replace the page by ``table_no``, ``row_no``, ``row_in_page``, the ``_row`` and the ``_first_row``'s cells."""
+
+    def own(piece: Column, depth: Column) -> Column:
+        # The tags of an inner table are renamed, keeping their length, so that they are mere content of their cell.
+        renamed = F.regexp_replace(piece, r"(?i)(</?)t(?=[rdh][\s/>])", "$1x")
+        return F.when(depth > F.col("_element.depths")[0], renamed).otherwise(piece)
+
+    def rows(pieces: Column) -> Column:
+        offsets = _running(pieces, lambda offset, piece: offset + F.octet_length(piece))
+        placed = F.zip_with(pieces, offsets, lambda piece, at: F.struct(piece.alias("markup"), at.alias("offset")))
+        return F.filter(placed, lambda row: row["markup"].rlike(rf"(?i){_tag('t[rdh]')}"))
+
+    table = F.array_join(F.zip_with("_element.pieces", "_element.depths", own), "")
+    placed = {
+        "table_no": F.col("element_no") + 1,
+        "row_no": F.col("_at") + 1,
+        "row_in_page": F.col("_element.offset") + F.col("_row.offset"),
+        "_row": F.col("_row.markup"),
+    }
+    return (
+        _elements(df, page, "table")
+        .withColumn("_rows", computed_once(bind(F.split(table, rf"(?i)(?={_tag('/?tr')})"), rows)))
+        .withColumn("_first_row", _cells(F.get("_rows", 0)["markup"]))
+        .select("*", F.posexplode("_rows").alias("_at", "_row"))
+        .withColumns(placed)
+        .drop("element_no", "_element", "_rows", "_at")
+    )
 
 
 def html_table_rows(df: DataFrame, page: str) -> DataFrame:
-    """One row per table row: ``row_in_page``, ``table_no``, ``row_no`` within its innermost table and ``row_class``.
+    """One row per table row: ``table_no``, ``row_no`` within its innermost table, ``row_in_page`` and ``row_class``.
 
-    Its ``cells`` hold their ``markup``, their ``text`` without tags or entities, and their column's ``header``.
+    ``row_in_page`` grows along the page. The ``cells`` hold their ``markup`` and ``text``, without tags or entities.
     """
-    rows = F.posexplode(apply_scalar(page, _labelled_rows, _ROWS_TYPE)).alias("row_in_page", "_row")
-    return df.select("*", rows).select("*", "_row.*").drop(page, "_row")
+    texts = _decode_each(F.transform("_cells", _without_tags), "_row")
+    cells = F.zip_with(texts, "_cells", lambda text, markup: F.struct(text.alias("text"), markup.alias("markup")))
+    return (
+        _table_rows(df, page)
+        .withColumn("_cells", computed_once(_cells(F.col("_row"))))
+        .withColumn("row_class", _unquoted(regex_group("_row", _ROW_CLASS)))
+        .withColumn("cells", computed_once(cells))
+        .drop("_row", "_first_row", "_cells")
+    )
 
 
 def html_tables(df: DataFrame, page: str) -> DataFrame:
     """One row per cell: ``table_no``, ``row_no`` and ``col_no`` from 1, its ``header`` and ``cell_text``."""
-
-    def tidy(field: str) -> Column:
-        return F.trim(F.regexp_replace(F.col("_cell")[field], r"(?U)\s+", " "))
-
-    cells = html_table_rows(df, page).select("*", F.posexplode("cells").alias("col_no", "_cell"))
-    named = cells.withColumns({"col_no": F.col("col_no") + 1, "header": tidy("header"), "cell_text": tidy("text")})
-    return named.drop("row_in_page", "row_class", "cells", "_cell")
+    above = F.get("_first_row", "_at")
+    header = _tidy_text(F.when(F.lower(F.left(above, F.lit(3))) == "<th", above))
+    return (
+        _table_rows(df, page)
+        .select("*", F.posexplode(_cells(F.col("_row"))).alias("_at", "_cell"))
+        .withColumns({"col_no": F.col("_at") + 1, "header": header, "cell_text": _tidy_text("_cell")})
+        .drop("row_in_page", "_row", "_first_row", "_at", "_cell")
+    )

@@ -124,3 +124,16 @@ def test_pair_scores_and_matching_kmers(frame):
     assert_same_rows(sequences.sequence_pair_scores(family, "f", "m", "s"), expected)
     matches = sum(a[i : i + 3] == b[j : j + 3] for i in range(209) for j in range(148))
     assert_same_rows(sequences.kmer_matches(family, "f", "m", "s", 3), [(1, 2, 3, matches)])
+
+
+def test_unclosed_elements_line_breaks_and_attributes(frame):
+    page = "</h1><H1 ID='a&amp;b' id=later hidden>Big <b>news</b> today<p>Body<h1>Brake<br>recall &lt;b&gt;</h1>"
+    expected = [(0, "Big news today", {"id": "a&b", "hidden": ""}), (1, "Brake recall <b>", {})]
+    assert_same_rows(pages.html_select(frame("p string", [(page,), (None,), ("",)]), "p", "h1"), expected)
+
+
+def test_rows_of_nested_tables_keep_their_order_in_the_page(frame):
+    page = "<table><td>a<tr class='x y'><td>é<table><tr><td>c</table><tr></tr><td>d</table><tr><td>outside"
+    rows = pages.html_table_rows(frame("p string", [(page,)]), "p").orderBy("row_in_page")
+    expected = [(1, 1, None, ["a"]), (1, 2, "x y", ["éc"]), (2, 1, None, ["c"]), (1, 3, None, []), (1, 4, None, ["d"])]
+    assert_same_rows(rows.select("table_no", "row_no", "row_class", "cells.text"), expected, ordered=True)
