@@ -86,11 +86,18 @@ def fold_accents(column: ColumnLike) -> Column:
             lambda text: unicodedata.normalize("NFKD", text).encode("ascii", "ignore").decode(), na_action="ignore"
         )
 
-    return F.pandas_udf(fold, "string")(column)
+    # Plain ASCII stays in the JVM.
+    accented = F.when(F.octet_length(column) > F.length(column), as_column(column))
+    return F.coalesce(F.pandas_udf(fold, "string")(accented), column)
 
 
-def expand_contractions(column: ColumnLike, contractions: Mapping[str, str], ignore_case: bool = True) -> Column:
-    """Write contractions out, in the order given. A first letter that the expansion shares keeps its case."""
+def expand_contractions(
+    column: ColumnLike, contractions: Mapping[str, str], ignore_case: bool = True, keep_apostrophes: bool = False
+) -> Column:
+    """Write contractions out, in the order given, and drop the apostrophes that remain.
+
+    A first letter that the expansion shares keeps its case.
+    """
     text = as_column(column)
     for short, full in contractions.items():
         if not ignore_case:
@@ -99,4 +106,4 @@ def expand_contractions(column: ColumnLike, contractions: Mapping[str, str], ign
         shared = int(short[:1].lower() == full[:1].lower())
         pattern = f"(?i)(?<first>{re.escape(short[:shared])}){re.escape(short[shared:])}"
         text = F.regexp_replace(text, pattern, "${first}" + re.sub(r"([$\\])", r"\\\1", full[shared:]))
-    return text
+    return text if keep_apostrophes else F.replace(text, F.lit("'"))

@@ -4,14 +4,17 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 from functools import reduce
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from millwright.columns import ColumnLike, Names, as_list
 from millwright.operators.aggregates import group_aggregate
 
 MAX_GROUP_ROWS = 5_000_000
+_NULLABLE_TYPES = {pa.int32(): pd.Int32Dtype(), pa.int64(): pd.Int64Dtype()}
 
 
 def pipe(df: DataFrame, *steps: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -33,25 +36,43 @@ def apply_vectorized(columns: Iterable[ColumnLike], function: Callable[..., pd.S
     return F.pandas_udf(run, dtype)(*as_list(columns))
 
 
+def _as_pandas(rows: pa.RecordBatch | pa.Table) -> pd.DataFrame:
+    """Whole numbers get nullable types. Spark's own conversion would round them to floats wherever one is null."""
+    return rows.to_pandas(types_mapper=_NULLABLE_TYPES.get)
+
+
+def _arrow_schema(schema: StructType | str) -> pa.Schema:
+    return to_arrow_schema(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
+
+
+def _as_arrow(rows: pd.DataFrame, schema: pa.Schema) -> pa.Table:
+    named = rows if set(schema.names) <= set(rows.columns) else rows.set_axis(schema.names, axis=1)
+    return pa.table([pa.array(named[field.name], from_pandas=True).cast(field.type) for field in schema], schema=schema)
+
+
 def map_partitions(
     df: DataFrame, function: Callable[[pd.DataFrame], pd.DataFrame], schema: StructType | str
 ) -> DataFrame:
     """Call a function on each batch of rows, as a pandas frame."""
+    fields = _arrow_schema(schema)
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        yield from map(function, batches)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in filter(len, map(function, map(_as_pandas, batches))):
+            yield from _as_arrow(rows, fields).to_batches()
 
-    return df.mapInPandas(run, schema)
+    return df.mapInArrow(run, schema)
 
 
 def flat_map(df: DataFrame, function: Callable[[tuple], Iterable[tuple]], schema: str) -> DataFrame:
-    """Turn each row, given as a named tuple, into any number of rows."""
-    names = StructType.fromDDL(schema).names
+    """Turn each row, given as a named tuple with None for null, into any number of rows."""
+    row_type = pa.struct(_arrow_schema(schema))
 
-    def expand(batch: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame([out for row in batch.itertuples(index=False) for out in function(row)], columns=names)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = [tuple(out) for values in batch.to_pylist() for out in function(Row(**values))]
+            yield pa.RecordBatch.from_struct_array(pa.array(rows, row_type))
 
-    return map_partitions(df, expand, schema)
+    return df.mapInArrow(run, schema)
 
 
 def _refuse_large_groups(df: DataFrame, by: Names, max_rows: int) -> None:
@@ -68,11 +89,13 @@ def apply_groups(
 ) -> DataFrame:
     """Call a function on each whole group, after checking that none has more than ``max_rows`` rows."""
     _refuse_large_groups(df, by, max_rows)
+    fields = _arrow_schema(schema)
 
-    def run(group: pd.DataFrame) -> pd.DataFrame:
-        return function(group)
+    def run(group: pa.Table) -> pa.Table:
+        rows = function(_as_pandas(group))
+        return _as_arrow(rows, fields) if len(rows) else fields.empty_table()
 
-    return df.groupBy(*as_list(by)).applyInPandas(run, schema)
+    return df.groupBy(*as_list(by)).applyInArrow(run, schema)
 
 
 def aggregate_custom(
@@ -109,7 +132,8 @@ def aggregate_mergeable(
 
     def partials(batch: pd.DataFrame) -> pd.DataFrame:
         parts = batch.groupby(keys, dropna=False) if keys else [((), batch)]
-        return pd.DataFrame([dict(zip(keys, key)) | dict(chunk(part)) for key, part in parts], columns=schema.names)
+        rows = [dict(zip(keys, key)) | dict(chunk(part)) for key, part in parts]
+        return pd.DataFrame(rows, columns=schema.names, dtype=object)
 
     merges = {name: (name, how) for name, how in combine.items()}
     merged = group_aggregate(map_partitions(df, partials, schema), keys, **merges)

@@ -71,11 +71,11 @@ class KeyRule:
     parent_keys: DataFrame | None = None
 
     def offenders(self, df: DataFrame) -> DataFrame:
-        """The offending keys with their row ``count``. Counting first keeps a hot key out of the join."""
+        """The offending keys with their row ``count``. Each side is reduced first, so no hot key meets the join."""
         keys = df.where(present(*self.columns)).groupBy(*self.columns).count()
         if self.parent_keys is None:
             return keys.where("count > 1")
-        return keys.join(self.parent_keys.toDF(*self.columns), self.columns, "left_anti")
+        return keys.join(self.parent_keys.toDF(*self.columns).distinct(), self.columns, "left_anti")
 
 
 def has_columns(*columns: str) -> RowRule:

@@ -12,15 +12,32 @@ from millwright.operators.sorting import top_k_per_group
 from millwright.runtime import pin, setting, task_count
 
 
-def corpus_stats(df: DataFrame, text: str, by: Names = ()) -> DataFrame:
-    """The total ``characters``, ``words`` (anything between white space) and ``lines``."""
+def _sizes(text: str) -> dict[str, Column]:
     unfinished_line = ((F.col(text) != "") & ~F.col(text).endswith("\n")).cast("int")
-    sizes = {
+    return {
         "characters": F.length(text),
         "words": F.regexp_count(text, F.lit(r"\S+")),
         "lines": F.octet_length(text) - F.octet_length(F.replace(text, F.lit("\n"))) + unfinished_line,
     }
-    return group_aggregate(df, by, **{name: F.zeroifnull(F.sum(size)) for name, size in sizes.items()})
+
+
+def corpus_stats(df: DataFrame, text: str, by: Names = ()) -> DataFrame:
+    """The total ``characters``, ``words`` (anything between white space) and ``lines``."""
+    return group_aggregate(df, by, **{name: F.zeroifnull(F.sum(size)) for name, size in _sizes(text).items()})
+
+
+def word_count_with_stats(df: DataFrame, text: str, tokens: Column) -> tuple[DataFrame, DataFrame]:
+    """``word_count`` and ``corpus_stats`` from one pass. Each text's sizes are counted along as three more terms."""
+    sizes = _sizes(text)
+    terms = F.concat(F.lit(list(sizes)), F.coalesce(tokens, F.array()))
+    listed = df.select(F.array(*sizes.values()).alias("sizes"), terms.alias("terms"))
+    counts = pin(
+        listed.select("sizes", F.posexplode_outer("terms").alias("at", "term"))
+        .groupBy((F.col("at") < len(sizes)).alias("is_size"), "term")
+        .agg(F.sum(F.when(F.col("at") < len(sizes), F.get("sizes", "at")).otherwise(1)).alias("occurrences"))
+    )
+    totals = {name: F.zeroifnull(F.sum(F.when(F.col("term") == name, F.col("occurrences")))) for name in sizes}
+    return counts.where("NOT is_size").drop("is_size"), group_aggregate(counts.where("is_size"), (), **totals)
 
 
 def word_count(df: DataFrame, tokens: ColumnLike, by: Names = (), k: int | None = None) -> DataFrame:

@@ -76,7 +76,7 @@ def normalize_corpus(
     if steps.lower_case:
         clean = F.lower(clean)
     if steps.contractions:
-        clean = expand_contractions(clean, contractions, ignore_case=not steps.lower_case)
+        clean = expand_contractions(clean, contractions, ignore_case=not steps.lower_case, keep_apostrophes=True)
     if steps.symbols:
         clean = F.regexp_replace(F.translate(clean, ".!(){}", " " * 6), r"[^\p{L}\p{N}\s]+", "")
     if steps.digits:

@@ -97,7 +97,7 @@ def citations_latest_merge(
     """Merge yearly extracts, by default all, into the table ``summonses``, which holds each summons's latest version.
 
     A stored row remembers how many rows each extract had for it. Merging an extract again therefore changes nothing,
-    and the order in which extracts are merged does not matter.
+    and the order in which extracts are merged does not matter. If an extract has grown, its new count stands.
     """
     values = ["issue_date", "plate_id", "violation_code", "vehicle_color"]
     precedence = F.struct(-F.col("fiscal_year"), *[part for name in values for part in (F.isnull(name), F.col(name))])
@@ -112,10 +112,12 @@ def citations_latest_merge(
         extracts=F.array(F.struct("extract", F.count("*").alias("versions"))),
     ).drop("extract")
     table = JobOutput(spark, output).table("summonses")
-    extracts = F.sort_array(F.array_distinct(F.flatten(F.collect_list("extracts"))))
-    merged = table.replace(
-        group_aggregate(table.read(incoming.schema).union(incoming), "summons_number", **latest, extracts=extracts)
-    )
+    both = table.read(incoming.schema).withColumn("new", F.lit(False)).union(incoming.withColumn("new", F.lit(True)))
+    stored, new = (F.flatten(F.collect_list(F.when(F.col("new") == flag, F.col("extracts")))) for flag in (False, True))
+    untouched = F.filter("stored", lambda earlier: ~F.array_contains("new.extract", earlier["extract"]))
+    extracts = F.sort_array(F.concat(untouched, "new")).alias("extracts")
+    combined = group_aggregate(both, "summons_number", **latest, stored=stored, new=new)
+    merged = table.replace(combined.select("summons_number", *latest, extracts))
     versions = F.aggregate("extracts.versions", F.lit(0).cast("long"), lambda total, qty: total + qty)
     return merged.select("summons_number", *latest, versions.alias("versions"))
 

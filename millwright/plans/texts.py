@@ -54,7 +54,8 @@ LEXICON = {
     **dict.fromkeys(["awful", "bad", "terrible", "hate"], -3),
 }
 
-WORDS_PER_CSV_FILE = 20_000_000
+# An account or hashtag, unless its sign is part of a word, an address or a character reference.
+MENTION = r"(?<![\p{L}\p{N}_&])[@#][\p{L}\p{N}_]+"
 
 
 def word_count(
@@ -63,20 +64,19 @@ def word_count(
     """Count the words of the documents, or of the plain text files in ``text_folder``.
 
     A word is the run of letters a to z and apostrophes with which a piece of text starts. The counts are exported as
-    ``word_counts``, in one CSV file unless there are over 20 million words, and the corpus's size as ``corpus_size``.
+    ``word_counts``, in one CSV file, and the corpus's size as ``corpus_size``. One pass gives both.
     """
     texts = (
-        read_text(spark, text_folder).select("line")
+        read_text(spark, text_folder).select(F.concat("line", F.lit("\n")))
         if text_folder
         else read_table(spark, data_dir, "documents", "text")
     )
-    texts = spread(texts.toDF("text"))
     words = F.regexp_extract_all(F.lower("text"), F.lit(r"(?<![^ \r\n])[a-z']+"), 0)
-    totals = pin(counts.word_count(texts, words).withColumnRenamed("term", "word"))
+    totals, size = counts.word_count_with_stats(spread(texts.toDF("text")), "text", words)
+    totals = totals.withColumnRenamed("term", "word")
     results = JobOutput(spark, output)
-    write_csv(totals, results.path("word_counts"), n_files=totals.count() // WORDS_PER_CSV_FILE + 1)
-    with_line_ends = texts.select(F.concat("text", F.lit("\n")).alias("text")) if text_folder else texts
-    results.publish("corpus_size", counts.corpus_stats(with_line_ends, "text"))
+    write_csv(totals, results.path("word_counts"), n_files=1)
+    results.publish("corpus_size", size)
     return totals
 
 
@@ -186,5 +186,5 @@ def feed_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
         spread(read_table(spark, data_dir, "feed_lines"))
         .select(F.lower(json_path("line", "$.text")).alias("text"))
     )
-    mentions = regex_extract_all(messages, "text", r"[@#]\w+").withColumnRenamed("match", "mention")
+    mentions = regex_extract_all(messages, "text", MENTION).withColumnRenamed("match", "mention")
     return value_counts(mentions, "mention")

@@ -91,6 +91,13 @@ WHERE term IN ('great', 'stale', 'recommend')
 
 FEED_MENTIONS = r"""
 SELECT mention, count(*) AS qty, count(*) / sum(count(*)) OVER () AS share
-FROM (SELECT unnest(regexp_extract_all(lower(try_cast(line AS JSON) ->> 'text'), '[@#]\w+')) AS mention FROM feed_lines)
+FROM (
+    SELECT unnest(list_filter(parts, lambda part, i: regexp_matches(part, '^[@#].')
+                                     AND NOT regexp_matches(coalesce(parts[i - 1], ''), '[\pL\pN_&]$'))) AS mention
+    FROM (
+        SELECT regexp_extract_all(lower(try_cast(line AS JSON) ->> 'text'), '(?s)[@#]?[\pL\pN_]+|.') AS parts
+        FROM feed_lines
+    )
+)
 GROUP BY mention
 """

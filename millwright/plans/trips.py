@@ -8,7 +8,7 @@ from millwright.functions.numbers import snap_to_zero
 from millwright.ml.decomposition import pca
 from millwright.ml.gaussians import gaussian_mixture
 from millwright.ml.mean_shift import group_compactness
-from millwright.operators.aggregates import group_aggregate, group_nth, histogram
+from millwright.operators.aggregates import group_aggregate, histogram
 from millwright.operators.similarity import graphs
 from millwright.operators.similarity.matrices import matrix_multiply
 from millwright.operators.stats import resampling
@@ -18,7 +18,7 @@ from millwright.operators.timeseries.holidays import tag_holidays
 from millwright.operators.timeseries.periods import fill_calendar, seasonal_profile
 from millwright.operators.windows import rolling_gaussian
 from millwright.runtime import pin
-from millwright.sources.tables import distinct_trips
+from millwright.sources.tables import distinct_trips, read_table
 
 ROUTE = ["from_station_id", "to_station_id"]
 
@@ -138,8 +138,10 @@ def duration_normality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bike_first_last_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each bike's first and last ride, which show when it entered service and where it was last seen."""
-    trips = pin(distinct_trips(spark, data_dir, "bikeid", "starttime", *ROUTE).where(present("bikeid")))
-    return group_nth(trips, "bikeid", ["starttime", "trip_id"], [0, -1])
+    ride = F.struct("starttime", "trip_id", *ROUTE)
+    ends = F.array_distinct(F.array(F.min(ride), F.max(ride)))
+    bikes = group_aggregate(read_table(spark, data_dir, "trips"), "bikeid", dropna=True, ends=ends)
+    return bikes.select("bikeid", F.inline("ends")).select("trip_id", "bikeid", "starttime", *ROUTE)
 
 
 def station_laplacian(spark: SparkSession, data_dir: str) -> DataFrame:

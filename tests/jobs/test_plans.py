@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from millwright.operators.joins import join_anti, join_cross, join_semi
+from millwright.operators.quality import refers_to
 from millwright.operators.selection import slice_time
 from millwright.operators.sorting import top_k, top_k_per_group
 from millwright.operators.windows import group_transform
@@ -40,6 +41,16 @@ def test_parsing_stays_out_of_python(spark, data_dir, plan, job):
     assert not re.search("Python|Pandas|Arrow", plan(job(spark, data_dir)))
 
 
+@pytest.mark.parametrize("job", [texts.html_table_cells, texts.page_headlines])
+def test_pages_are_parsed_in_the_jvm_and_python_only_decodes_entities(spark, data_dir, plan, job):
+    assert set(re.findall(r"\w+Python \[\w+", plan(job(spark, data_dir)))) == {"ArrowEvalPython [decode"}
+
+
+def test_parent_keys_are_deduplicated_before_they_are_shuffled(spark, plan):
+    offenders = refers_to("id", spark.range(9).selectExpr("id % 2 AS parent"), "parent").offenders(spark.range(3))
+    assert re.search(r"HashAggregate\(keys=\[id#\w+\], functions=\[\]", plan(offenders))
+
+
 def test_top_k_prunes_before_it_shuffles(spark, plan):
     rows = spark.range(100).withColumn("g", F.col("id") % 3)
     assert re.search("WindowGroupLimit .* Partial", plan(top_k_per_group(rows, "g", "id", 2)))

@@ -306,3 +306,13 @@ def test_custom_functions_on_groups(df, groups):
     assert_same_rows(geometric, groups.y.agg(lambda y: np.exp(np.log(y).mean())).items())
     with pytest.raises(ValueError, match="too many for one task"):
         custom.aggregate_custom(df, "g", "y", np.ptp, max_rows=50)
+
+
+def test_custom_functions_keep_large_nullable_keys_exact(frame):
+    keys = [(2**53,), (2**53 + 1,), (None,)]
+    df = frame("k long", keys).coalesce(1)
+    counted = custom.aggregate_mergeable(df, "k", lambda rows: {"n": len(rows)}, {"n": "sum"}, n=F.col("n"))
+    assert_same_rows(counted, [(*key, 1.0) for key in keys])
+    assert_same_rows(custom.flat_map(df, lambda row: [(row.k,)] * 2, "k long"), keys * 2)
+    assert_same_rows(custom.map_partitions(df, lambda rows: rows, "k long"), keys)
+    assert_same_rows(custom.apply_groups(df.withColumn("g", F.lit(0)), "g", lambda rows: rows[["k"]], "k long"), keys)

@@ -143,6 +143,7 @@ def test_tokens(check):
         (text.strip_punctuation(F.lit("a/c won't-go"), keep="/", delete="'"), "a/c wont go"),
         (text.fold_accents(F.lit("pâté ﬁn €")), "pate fin "),
         (text.expand_contractions(F.lit("Can't, ISN'T"), {"can't": "cannot", "n't": " not"}), "Cannot, IS not"),
+        (text.expand_contractions(F.lit("Jo's can't"), {"can't": "cannot"}), "Jos cannot"),
     )
 
 
