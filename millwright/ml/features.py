@@ -10,7 +10,6 @@ from pyspark.ml import Estimator, Pipeline, Transformer
 from pyspark.ml.feature import (
     IDF,
     CountVectorizer,
-    Imputer,
     OneHotEncoder,
     RegexTokenizer,
     SQLTransformer,
@@ -34,6 +33,7 @@ from millwright.operators.windows import row_number
 from millwright.runtime import pin
 
 MAX_ONE_HOT_LEVELS = 100_000
+_ALL_TERMS = 2**31 - 1
 
 
 @dataclass(frozen=True)
@@ -129,23 +129,38 @@ def normalize_rows(vector: ColumnLike, p: float = 2.0) -> Column:
     return bind(length, lambda norm: F.transform(vector, lambda x: ratio_or_zero(x, norm)))
 
 
+class _MeanFiller(Estimator):
+    """Copies columns with nulls filled by their mean, or by 0 if there is none. The model is plain, savable SQL."""
+
+    def __init__(self, copies: dict[str, str]):
+        super().__init__()
+        self.values = {f"nanvl(double({quoted(name)}), NULL)": quoted(copy) for name, copy in copies.items()}
+
+    def _fit(self, dataset: DataFrame) -> Transformer:
+        means = dataset.selectExpr(*[f"zeroifnull(avg({value}))" for value in self.values]).first()
+        filled = [f"nvl({value}, double('{mean}')) AS {self.values[value]}" for value, mean in zip(self.values, means)]
+        return SQLTransformer(statement=f"SELECT *, {', '.join(filled)} FROM __THIS__")
+
+
 def column_pipeline(
     numeric: Sequence[str] = (),
     categorical: Sequence[str] = (),
     text: Sequence[str] = (),
     then: Sequence[Estimator | Transformer] = (),
     one_hot: bool = True,
+    vectors: Sequence[str] = (),
 ) -> Pipeline:
     """A pipeline that prepares each kind of column, joins them into ``features`` and runs the ``then`` stages.
 
     Numbers are filled with their mean and standardized. Categories are indexed, with a level for null and unseen
-    values, and made into indicators unless ``one_hot`` is off, as suits trees. Text becomes TF-IDF weights.
+    values, and made into indicators unless ``one_hot`` is off, as suits trees. Text becomes TF-IDF weights of all
+    its terms, and ``vectors`` are taken as they are.
     """
-    stages, parts = [], []
+    stages, parts = [], list(vectors)
     if numeric:
         filled = [f"_{name}_filled" for name in numeric]
         stages += [
-            Imputer(inputCols=list(numeric), outputCols=filled),
+            _MeanFiller(dict(zip(numeric, filled))),
             VectorAssembler(inputCols=filled, outputCol="_numbers"),
             StandardScaler(withMean=True, inputCol="_numbers", outputCol="_scaled"),
         ]
@@ -167,7 +182,7 @@ def column_pipeline(
             RegexTokenizer(
                 inputCol=f"_{name}_text", outputCol=f"_{name}_terms", pattern=TOKEN_PATTERNS["term"], gaps=False
             ),
-            CountVectorizer(inputCol=f"_{name}_terms", outputCol=f"_{name}_counts"),
+            CountVectorizer(inputCol=f"_{name}_terms", outputCol=f"_{name}_counts", vocabSize=_ALL_TERMS),
             IDF(inputCol=f"_{name}_counts", outputCol=f"_{name}_weights"),
         ]
         parts.append(f"_{name}_weights")

@@ -1,56 +1,56 @@
-"""Text as MLlib vectors, and classifiers and clusters of texts."""
+"""Text as MLlib vectors, and classifiers and clusters of texts. Their models are tables, so any vocabulary fits."""
 
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml import PipelineModel
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, HashingTF, Normalizer
-from pyspark.ml.linalg import Vectors
-from pyspark.sql import DataFrame
+from pyspark.ml.feature import CountVectorizerModel, HashingTF
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millwright.columns import ColumnLike, desc
+from millwright.columns import desc
+from millwright.functions.hashing import uniform
+from millwright.functions.nested import bind
 from millwright.functions.numbers import snap_to_zero
-from millwright.ml.clustering import fit_kmeans
-from millwright.ml.estimators import fit_or_constant, linear_svm, with_score
-from millwright.ml.splits import training_layout
+from millwright.functions.vectors import array_sum
 from millwright.operators.aggregates import group_aggregate
+from millwright.operators.similarity.matrices import times_thin
 from millwright.operators.sorting import top_k, top_k_per_group
 from millwright.operators.text.counts import word_count
-from millwright.operators.text.weights import tfidf
-from millwright.runtime import concurrently, pin
+from millwright.operators.text.weights import TfIdf, tfidf
+from millwright.runtime import collect_bounded, limited_steps, loop_pin, pin
 
-MAX_VOCABULARY = 1 << 18
+MAX_CLASSES = 1_000
+_MAX_STEPS = 500
 
 
-def _leading_terms(train: DataFrame, tokens: ColumnLike, size: int) -> dict[str, int]:
-    """The counts of the commonest tokens. MLlib wants at least one, so an empty corpus gets a blank."""
-    leading = top_k(word_count(train, tokens), [desc("occurrences"), "term"], size).toArrow()
-    return dict(zip(leading["term"].to_pylist(), leading["occurrences"].to_pylist())) or {"": 0}
-
-
-def count_vectorize(
-    train: DataFrame, tokens: str, size: int = MAX_VOCABULARY, binary: bool = False
-) -> CountVectorizerModel:
+def count_vectorize(train: DataFrame, tokens: str, size: int, binary: bool = False) -> CountVectorizerModel:
     """A bag of words in ``features`` over the ``size`` commonest training tokens, ties going by code point order."""
-    vocabulary = list(_leading_terms(train, tokens, size))
-    return CountVectorizerModel.from_vocabulary(vocabulary, inputCol=tokens, outputCol="features", binary=binary)
+    leading = top_k(word_count(train, tokens), [desc("occurrences"), "term"], size).toArrow()["term"].to_pylist()
+    # MLlib wants at least one token, so an empty corpus gets a blank.
+    return CountVectorizerModel.from_vocabulary(leading or [""], inputCol=tokens, outputCol="features", binary=binary)
 
 
-def hash_vectorize(tokens: str, size: int = MAX_VOCABULARY, binary: bool = False) -> HashingTF:
-    """A bag of words in ``features`` that needs no vocabulary, and so no training."""
+def hash_vectorize(tokens: str, size: int = 1 << 18, binary: bool = False) -> HashingTF:
+    """A bag of all words in ``features`` that needs no vocabulary, and so no training."""
     return HashingTF(inputCol=tokens, outputCol="features", numFeatures=size, binary=binary)
 
 
-def tfidf_vectorize(train: DataFrame, tokens: str, size: int = MAX_VOCABULARY) -> PipelineModel:
-    """The weights of ``TfIdf`` as the sparse vector ``features``, over the ``size`` terms that most texts hold."""
-    holders = _leading_terms(train, F.array_distinct(tokens), size)
-    counter = CountVectorizerModel.from_vocabulary(list(holders), inputCol=tokens, outputCol="_counts")
-    idf = np.log((1 + train.count()) / (1 + np.array(list(holders.values())))) + 1
-    weigher = ElementwiseProduct(scalingVec=Vectors.dense(idf), inputCol="_counts", outputCol="_weights")
-    return PipelineModel([counter, weigher, Normalizer(inputCol="_weights", outputCol="features")])
+def term_matrix(weights: DataFrame, key: str) -> DataFrame:
+    """Long-form TF-IDF weights as a stored sparse matrix of ``text``, ``term`` and ``value``."""
+    return pin(weights.select(key, "term", "weight").toDF("text", "term", "value"))
+
+
+def _each(width: int, expression: str, **figures: np.ndarray) -> Column:
+    """An array of a SQL expression for each position ``{i}``, with that position's value of the named figures."""
+    values = [{name: f"double('{figure[i]}')" for name, figure in figures.items()} for i in range(width)]
+    return F.array(*[F.expr(expression.format(i=i, **own)) for i, own in enumerate(values)]).cast("array<double>")
+
+
+def _totals(df: DataFrame, width: int, *expressions: str) -> np.ndarray:
+    """The sum of each expression at each position."""
+    return np.array(df.agg(*[_each(width, f"zeroifnull(sum({each}))") for each in expressions]).collect()[0])
 
 
 @dataclass(frozen=True)
@@ -87,49 +87,127 @@ class TermBayes:
         return top_k_per_group(self.evidence.select("term", sides), "label", [desc("log_odds"), "term"], k)
 
 
+def class_probabilities(train: DataFrame, df: DataFrame, key: str, tokens: str, label: str) -> DataFrame:
+    """One row for each row and training class, as ``candidate``, with its ``probability`` by multinomial naive Bayes.
+
+    Priors are the training shares, counts are smoothed by adding one, and terms unseen in training are ignored.
+    """
+    sizes = dict(sorted(collect_bounded(train.groupBy(label).count().dropna(), MAX_CLASSES, "classes")))
+    k, classes = len(sizes), F.lit(list(sizes)).cast(f"array<{train.schema[label].dataType.simpleString()}>")
+    uses = train.select((F.array_position(classes, F.col(label)) - 1).alias("class"), F.explode(tokens).alias("term"))
+    counts = pin(uses.groupBy("term").agg(_each(k, "count_if(class = {i}) + 1").alias("q")))
+    (totals,) = _totals(counts, k, "q[{i}]")
+    evidence = counts.withColumn("q", _each(k, "ln(q[{i}] / {total})", total=totals))
+    entries = df.select(F.col(key).alias("text"), F.explode(tokens).alias("term"), F.lit(1.0).alias("value"))
+    logs = _each(k, "zeroifnull(_logs[{i}]) + ln({size})", size=list(sizes.values()))
+    odds = bind(F.array_max("_logs"), lambda highest: F.transform("_logs", lambda log: F.exp(log - highest)))
+    return (
+        df.join(times_thin(entries, evidence, "term", "text", k).toDF(key, "_logs"), key, "left")
+        .withColumn("_logs", logs)
+        .withColumn("_odds", odds)
+        .withColumn("_total", array_sum("_odds"))
+        .select("*", F.posexplode("_odds").alias("_class", "_own"))
+        .select(*df.columns, F.get(classes, "_class").alias("candidate"), F.expr("_own / _total AS probability"))
+    )
+
+
+def _margin_weights(entries: DataFrame, signs: DataFrame, width: int, c: float, tolerance: float) -> DataFrame:
+    """The term weights ``q`` of several L2-regularised squared-hinge classifiers, by nonlinear conjugate gradients.
+
+    Texts hold their ``sign``, ``margin`` and its ``slope`` along the search direction; terms hold their ``weight``,
+    the ``gradient`` and that ``direction``. A step is one product with the matrix each way and a Newton line search.
+    """
+    zeros, step = _each(width, "0"), np.zeros(width)
+    pin_texts, pin_terms = loop_pin(), loop_pin()
+    texts = pin_texts(signs.withColumns({"margin": zeros, "slope": zeros}))
+    terms = entries.select("term", *[zeros.alias(name) for name in ("weight", "gradient", "direction")]).limit(0)
+    first = before = None
+    for _ in limited_steps(_MAX_STEPS, "The margin classifier"):
+        texts = texts.withColumn("margin", _each(width, "margin[{i}] + {step} * slope[{i}]", step=step)).drop("slope")
+        pulls = texts.select("text", _each(width, "sign[{i}] * greatest(1 - sign[{i}] * margin[{i}], 0)").alias("q"))
+        terms = pin_terms(
+            times_thin(entries, pulls, "text", "term", width)
+            .join(terms.withColumnRenamed("gradient", "last"), "term", "left")
+            .withColumn("weight", _each(width, "zeroifnull(weight[{i}] + {step} * direction[{i}])", step=step))
+            .withColumn("gradient", _each(width, f"weight[{{i}}] - {2 * c} * q[{{i}}]"))
+            .drop("q")
+        )
+        sums = "pow(gradient[{i}], 2)", "gradient[{i}] * last[{i}]", "gradient[{i}] * direction[{i}]"
+        size, overlap, along, length = _totals(terms, width, *sums, "pow(direction[{i}], 2)")
+        first, before = (size, size) if first is None else (first, before)
+        if (size <= tolerance**2 * first + 1e-20).all():
+            return terms.select("term", F.col("weight").alias("q"))
+        keep, before = np.maximum(size - overlap, 0) / np.maximum(before, 1e-300), size
+        turned = _each(width, "{keep} * zeroifnull(direction[{i}]) - gradient[{i}]", keep=keep)
+        terms = terms.withColumn("direction", turned).drop("last")
+        slopes = times_thin(entries, terms.select("term", F.col("direction").alias("q")), "term", "text", width)
+        texts = pin_texts(texts.join(slopes.toDF("text", "slope"), "text"))
+        (curvature,) = _totals(texts, width, "if(sign[{i}] * margin[{i}] < 1, pow(slope[{i}], 2), 0)")
+        length = size - 2 * keep * along + keep**2 * length
+        step = (size - keep * along) / np.maximum(length + 2 * c * curvature, 1e-300)
+
+
 def classify_multilabel(
     train: DataFrame,
     df: DataFrame,
     key: str,
     tokens: str,
     labels: Sequence[str],
-    vocabulary: int = 20_000,
     c: float = 1.0,
-    steps: int = 20,
+    tolerance: float = 0.01,
 ) -> DataFrame:
-    """Add ``<label>_margin`` for each 0/1 label, from linear support vector classifiers on shared TF-IDF features."""
-    vectorizer = tfidf_vectorize(train, tokens, vocabulary)
-    count = train.count()
-    examples = training_layout(vectorizer.transform(train).select(key, "features", *labels), key, count)
-    svm = linear_svm(regParam=1 / (c * max(count, 1)), standardization=False, maxIter=steps)
-    tasks = [examples.withColumn("label", F.col(label)) for label in labels]
-    models = concurrently(df.sparkSession, lambda task: fit_or_constant(svm, task), tasks)
-    rows = vectorizer.transform(df)
-    for label, model in zip(labels, models):
-        rows = with_score(rows, model, f"{label}_margin")
-    return rows.select(*df.columns, *[F.col(f"{label}_margin.score").alias(f"{label}_margin") for label in labels])
-
-
-def cluster_texts(df: DataFrame, key: str, tokens: str, k: int, seed: int = 0) -> tuple[DataFrame, DataFrame]:
+    """Add ``<label>_margin`` for each 0/1 label, from linear support vector classifiers on all TF-IDF weights.
+
+    Training ends once every gradient has shrunk to ``tolerance`` times its first length.
+    """
+    vocabulary = TfIdf.fit(train, tokens)
+
+    def with_intercept(rows: DataFrame) -> DataFrame:
+        weights = vocabulary.transform(rows, key, tokens).select(key, "term", "weight")
+        return weights.union(rows.select(key, F.lit(""), F.lit(1.0))).toDF("text", "term", "value")
+
+    signs = train.select(key, F.array(*[2.0 * F.col(label) - 1 for label in labels])).toDF("text", "sign")
+    weights = _margin_weights(pin(with_intercept(train)), signs, len(labels), c, tolerance)
+    margins = times_thin(with_intercept(df), weights, "term", "text", len(labels)).toDF(key, "_margins")
+    named = {f"{label}_margin": F.round(F.zeroifnull(F.get("_margins", i)), 9) for i, label in enumerate(labels)}
+    return df.join(margins, key, "left").withColumns(named).select(*df.columns, *named)
+
+
+def cluster_texts(
+    df: DataFrame, key: str, tokens: str, k: int, seed: int = 0, tolerance: float = 0.01
+) -> tuple[DataFrame, DataFrame]:
     """k-means on TF-IDF vectors: each text's ``cluster`` and ``distance`` to its mean, and the means in long form.
 
-    MLlib finds the clusters over the leading ``MAX_VOCABULARY`` terms; the means and distances cover all terms. Texts
-    without a token are left out.
+    Lloyd steps go on until at most the share ``tolerance`` of the texts has a nearer mean than its own. A cluster
+    without a centre, at first or later, gets a text drawn by squared distance (k-means++). Texts without a token are
+    left out.
     """
-    vectors = tfidf_vectorize(df, tokens).transform(df.where(F.size(tokens) > 0)).select(key, "features")
-    rows = training_layout(vectors, key, df.count())
-    (model,) = fit_kmeans(rows, [k], seed, maxIter=50, tol=1e-3)
-    members = pin(model.transform(rows).select(key, F.col("prediction").alias("cluster")))
-
-    entries = pin(tfidf(df, key, tokens).select(key, "term", "weight").join(members, key))
-    sizes = members.groupBy("cluster").count()
-    sums = group_aggregate(entries, ["cluster", "term"], total=F.sum("weight")).join(sizes, "cluster")
-    means = pin(sums.select("cluster", "term", (F.col("total") / F.col("count")).alias("mean_weight")))
-
-    # A squared distance is the mean's squared length, corrected at the text's own terms.
-    weight, mean = F.col("weight"), F.col("mean_weight")
-    lengths = group_aggregate(means, "cluster", _length=F.sum(mean * mean))
-    compared = entries.join(means, ["cluster", "term"])
-    corrections = group_aggregate(compared, [key, "cluster"], _own=F.sum(weight * (weight - 2 * mean)))
-    distance = F.sqrt(snap_to_zero(F.abs(F.col("_length") + F.col("_own")), 1e-13)).alias("distance")
-    return corrections.join(lengths, "cluster").select(key, "cluster", distance), means
+    entries = term_matrix(tfidf(df, key, tokens), key)
+    centres = entries.select("term", _each(k, "0").alias("q"))
+    placed = entries.select("text").distinct().withColumns({"gaps": _each(k, "2"), "nearest": F.lit(None).cast("int")})
+    lengths, pin_centres, pin_placed = np.zeros(k), loop_pin(), loop_pin()
+    for step in limited_steps(_MAX_STEPS, "k-means"):
+        members = placed.select("text", F.col("nearest").alias("cluster"))
+        lot = -F.log1p(-uniform("text", seed=f"{seed} {step}")) / F.array_min("gaps")
+        drawn = None if lengths.all() else placed.where(F.array_min("gaps") > 0).orderBy(lot, "text").first()
+        if drawn:
+            only = np.eye(k)[lengths.argmin()]
+            shares = entries.where(F.col("text") == drawn.text).select("term", _each(k, "value * {only}", only=only))
+            centres = pin_centres(centres.union(shares).groupBy("term").agg(_each(k, "sum(q[{i}])").alias("q")))
+        else:
+            (sizes,) = _totals(members, k, "int(cluster = {i})")
+            shares = members.select("text", _each(k, "if(cluster = {i}, 1 / {size}, 0)", size=sizes.clip(1)).alias("q"))
+            centres = pin_centres(times_thin(entries, shares, "text", "term", k))
+        (lengths,) = _totals(centres, k, "pow(q[{i}], 2)")
+        gaps = _each(k, "round(1 - 2 * q[{i}] + {length}, 12)", length=np.where(lengths > 0, lengths, 4))
+        placed = pin_placed(
+            times_thin(entries, centres, "term", "text", k)
+            .select("text", gaps.alias("gaps"))
+            .withColumn("nearest", (F.array_position("gaps", F.array_min("gaps")) - 1).cast("int"))
+            .join(members, "text")
+        )
+        if not drawn and placed.where("cluster <> nearest").count() <= tolerance * sizes.sum():
+            break
+    distance = F.sqrt(snap_to_zero(F.abs(F.get("gaps", "cluster")), 1e-13)).alias("distance")
+    means = centres.select(F.posexplode("q").alias("cluster", "mean_weight"), "term").where("mean_weight > 0")
+    return placed.select(F.col("text").alias(key), "cluster", distance), means.select("cluster", "term", "mean_weight")

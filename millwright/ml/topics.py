@@ -1,135 +1,155 @@
-"""Topics and word vectors. Topic models give rows of ``topic``, ``position``, ``term`` and ``weight``."""
+"""Topics and word vectors over all terms. Topic models give rows of ``topic``, ``position``, ``term`` and ``weight``.
+
+The topics are a table of each ``term``'s weights ``q``. In a pass over the corpus they are joined to the texts, each
+text's own mix is fitted in its task and never stored, and the texts' shares of the next weights are summed by term.
+"""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.clustering import LDA
+import pyarrow.compute as pc
 from pyspark.ml.feature import Word2Vec
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millwright.columns import desc
-from millwright.functions.vectors import dot, sparse_entries
+from millwright.functions.hashing import uniform
+from millwright.functions.text import token_counts
+from millwright.functions.vectors import dot, from_matrix, rowwise, to_matrix
 from millwright.ml.features import normalize_rows
 from millwright.ml.splits import training_layout
-from millwright.ml.text_models import count_vectorize, tfidf_vectorize
+from millwright.ml.text_models import term_matrix
 from millwright.operators.joins import join_cross
-from millwright.operators.sorting import top_k, top_k_per_group
-from millwright.operators.stats.moments import sum_over_batches
+from millwright.operators.sorting import top_k_per_group
 from millwright.operators.text.counts import word_count
-from millwright.runtime import local_frame, task_count
+from millwright.operators.text.weights import tfidf
+from millwright.runtime import limited_steps, local_frame, loop_pin, pin, task_count
 
 _TOKENS_PER_EMBEDDING_TASK = 100_000
+_MAX_STEPS = 500
+_SWEEPS = 20
 
 
-def _top_terms(df: DataFrame, topics: np.ndarray, vocabulary: Sequence[str], count: int) -> DataFrame:
-    rows = [
-        (topic, position, vocabulary[term], weights[term])
-        for topic, weights in enumerate(topics)
-        for position, term in enumerate(np.argsort(-np.round(weights, 12), kind="stable")[:count], start=1)
-        if weights[term] > 0
-    ]
-    return local_frame(df.sparkSession, rows, "topic int, position int, term string, weight double")
+def _random_topics(entries: DataFrame, k: int, seed: int) -> DataFrame:
+    weights = F.array(*[uniform("term", seed=f"{seed} {topic}") for topic in range(k)])
+    return pin(entries.select("term").distinct().withColumn("q", weights))
 
 
-def topics_lda(
-    df: DataFrame,
-    key: str,
-    tokens: str,
-    k: int,
-    terms: int = 20,
-    vocabulary: int = 50_000,
-    passes: int = 8,
-    seed: int = 0,
-) -> DataFrame:
-    """Latent Dirichlet allocation by variational Bayes. A weight is the term's probability in its topic."""
-    counter = count_vectorize(df, tokens, vocabulary)
-    topics = np.zeros((0, 0))
-    if count := df.count():
-        corpus = training_layout(counter.transform(df).select(key, "features"), key, count, rows_per_task=5_000)
-        model = LDA(k=k, seed=seed, maxIter=passes, subsamplingRate=1.0, learningOffset=1.0)
-        topics = model.fit(corpus).topicsMatrix().toArray().T
-    return _top_terms(df, topics / topics.sum(1, keepdims=True), counter.vocabulary, terms)
+def _column_sums(table: DataFrame, expressions: Sequence[str]) -> np.ndarray:
+    return np.array(table.selectExpr(*[f"zeroifnull(sum({each}))" for each in expressions]).collect()[0], float)
+
+
+def _corpus_pass(entries: DataFrame, topics: DataFrame, shares: Callable[..., np.ndarray], width: int) -> DataFrame:
+    """Each term's sum of the ``shares`` that follow from the text number, value and topic weights of each entry."""
+
+    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            terms, values, weights = batch[0].flatten().flatten()
+            found = shares(pc.list_parent_indices(batch[0]).to_numpy(), values.to_numpy(), to_matrix(weights).T.copy())
+            coded = terms.dictionary_encode()
+            sums = np.column_stack([np.bincount(coded.indices, share) for share in found])
+            yield pa.record_batch({"term": coded.dictionary, "q": from_matrix(sums)})
+
+    by_text = entries.join(topics, "term").repartition(task_count(entries.sparkSession), "text").groupBy("text")
+    texts = by_text.agg(F.collect_list(F.struct("term", "value", "q"))).drop("text")
+    totals = F.array(*[F.sum(F.col("q")[i]) for i in range(width)]).alias("q")
+    return texts.mapInArrow(summed, "term string, q array<double>").groupBy("term").agg(totals)
+
+
+def _top_terms(topics: DataFrame, divisors: np.ndarray, count: int) -> DataFrame:
+    weights = F.array(*[F.round(F.try_divide(F.col("q")[i], F.lit(each)), 12) for i, each in enumerate(divisors)])
+    listed = topics.select("term", F.posexplode(weights).alias("topic", "weight")).where("weight > 0")
+    leading = top_k_per_group(listed, "topic", [desc("weight"), "term"], count)
+    return leading.select("topic", "position", "term", "weight")
 
 
-def _nonnegative_fit(gram: np.ndarray, products: np.ndarray, start: np.ndarray, sweeps: int = 20) -> np.ndarray:
+def _exp_digamma(x: np.ndarray) -> np.ndarray:
+    """By the asymptotic series, after three steps of the recurrence; good to four digits."""
+    return (x + 2.5 + 1 / (24 * (x + 2.5))) * np.exp(-1 / x - 1 / (x + 1) - 1 / (x + 2))
+
+
+def _expected_counts(texts: np.ndarray, counts: np.ndarray, weights: np.ndarray, totals: np.ndarray) -> np.ndarray:
+    """How the uses of each entry are shared among the topics, once its text's mix has settled."""
+    prior = 1 / len(weights)
+    likelihoods = _exp_digamma(weights + prior) / _exp_digamma(totals)[:, None] + 1e-100
+    joint = likelihoods
+    for _ in range(_SWEEPS):
+        shared = joint * (counts / joint.sum(0))
+        mixes = np.array([np.bincount(texts, share) for share in shared])
+        joint = likelihoods * _exp_digamma(mixes + prior).take(texts, axis=1)
+    return shared
+
+
+def topics_lda(
+    df: DataFrame, key: str, tokens: str, k: int, terms: int = 20, passes: int = 10, seed: int = 0
+) -> DataFrame:
+    """Latent Dirichlet allocation by batch variational Bayes. A weight is the term's probability in its topic."""
+    entries = pin(df.select(key, F.inline(token_counts(tokens))).toDF("text", "term", "value"))
+    topics = _random_topics(entries, k, seed).withColumn("q", F.transform("q", lambda weight: weight + 1))
+    smoothed = [f"q[{topic}] + 1 / {k}" for topic in range(k)]
+    pin_topics = loop_pin()
+    for _ in range(passes):
+        expected = partial(_expected_counts, totals=_column_sums(topics, smoothed))
+        topics = pin_topics(_corpus_pass(entries, topics, expected, k))
+    return _top_terms(topics.withColumn("q", F.array(*map(F.expr, smoothed))), _column_sums(topics, smoothed), terms)
+
+
+def _nonnegative_fit(gram: np.ndarray, products: np.ndarray) -> np.ndarray:
     """Non-negative least squares for many targets at once, one per column, by coordinate descent."""
-    factors = start.copy()
-    for _ in range(sweeps):
+    factors = np.zeros(products.shape)
+    for _ in range(_SWEEPS):
         for i in np.flatnonzero(np.diag(gram) > 0):
             factors[i] = np.maximum(factors[i] + (products[i] - gram[i] @ factors) / gram[i, i], 0)
     return factors
 
 
-def _factor_sums(batch: pa.RecordBatch, topics: np.ndarray) -> np.ndarray:
-    """Fit a batch of texts to the topics, and give their share of the sums from which the topics are refitted."""
-    texts, terms, weights = sparse_entries(batch[0], batch[1])
-    overlaps = np.array([np.bincount(texts, topic[terms] * weights, batch.num_rows) for topic in topics], float)
-    mixes = _nonnegative_fit(topics @ topics.T, overlaps, np.zeros_like(overlaps))
-    return np.hstack([mixes @ mixes.T, [np.bincount(terms, mix[texts] * weights, topics.shape[1]) for mix in mixes]])
+def _factor_sums(texts: np.ndarray, values: np.ndarray, weights: np.ndarray, gram: np.ndarray) -> np.ndarray:
+    """Each entry times its text's best mix, then its share of the products of that mix. A text has length 1."""
+    mixes = _nonnegative_fit(gram, np.array([np.bincount(texts, values * topic) for topic in weights]))[:, texts]
+    scaled = mixes * values
+    return np.vstack([scaled, *[scaled * one for one in scaled]])
 
 
 def topics_nmf(
-    df: DataFrame,
-    key: str,
-    tokens: str,
-    k: int,
-    terms: int = 20,
-    vocabulary: int = 50_000,
-    max_steps: int = 30,
-    seed: int = 0,
+    df: DataFrame, key: str, tokens: str, k: int, terms: int = 20, tolerance: float = 1e-3, seed: int = 0
 ) -> DataFrame:
-    """Non-negative factors of the TF-IDF matrix, by alternating least squares. Each topic has length 1.
-
-    A step is one pass with no shuffle of the texts: their own factors are fitted in the task and never stored.
-    """
-    vectorizer = tfidf_vectorize(df, tokens, vocabulary)
-    words = vectorizer.stages[0].vocabulary
-    sparse = F.unwrap_udt("features")
-    entries = vectorizer.transform(df).select(key, sparse["indices"].alias("terms"), sparse["values"].alias("weights"))
-    corpus = training_layout(entries, key, df.count()).drop(key)
-    topics = np.random.default_rng(seed).random((k, len(words))) ** 4
-    explained = 0.0
-    for _ in range(max_steps):
-        sums = sum_over_batches(corpus, partial(_factor_sums, topics=topics), k * (k + len(words)))
-        gram, products = np.split(sums.reshape(k, -1), [k], axis=1)
-        topics = _nonnegative_fit(gram, products, topics * (np.diag(gram) > 0)[:, None])
-        before = explained
-        explained = (topics * (2 * products - gram @ topics)).sum()
-        topics /= np.maximum(np.linalg.norm(topics, axis=1, keepdims=True), 1e-300)
-        if explained - before <= 1e-3 * explained:
-            break
-    return _top_terms(df, topics, words, terms)
+    """Non-negative factors of the TF-IDF matrix, by alternating least squares. Each topic has length 1."""
+    entries = term_matrix(tfidf(df, key, tokens), key)
+    pairs = [f"q[{a}] * q[{b}]" for a in range(k) for b in range(k)]
+    topics = _random_topics(entries, k, seed).withColumn("q", F.transform("q", lambda weight: weight**4))
+    gram, explained = _column_sums(topics, pairs).reshape(k, k), 0.0
+    pin_sums, pin_topics = loop_pin(), loop_pin()
+    for _ in limited_steps(_MAX_STEPS, "The factorization"):
+        sums = pin_sums(_corpus_pass(entries, topics.select("term", "q"), partial(_factor_sums, gram=gram), k + k * k))
+        of_mixes = _column_sums(sums, [f"q[{i}]" for i in range(k, k + k * k)]).reshape(k, k)
+        refitted = rowwise(lambda rows, by=of_mixes: _nonnegative_fit(by, rows.T).T, "products", "array<double>")
+        topics = pin_topics(sums.select("term", F.slice("q", 1, k).alias("products")).withColumn("q", refitted))
+        *products, fit = _column_sums(topics, [*pairs, " + ".join(f"q[{i}] * products[{i}]" for i in range(k))])
+        gram, before = np.reshape(products, (k, k)), explained
+        explained = 2 * fit - (gram * of_mixes).sum()
+        if explained - before <= tolerance * explained:
+            return _top_terms(topics, np.sqrt(np.diag(gram)), terms)
 
 
 def word2vec(
-    df: DataFrame,
-    key: str,
-    tokens: str,
-    size: int = 50,
-    window: int = 5,
-    min_count: int = 5,
-    vocabulary: int = 500_000,
-    seed: int = 0,
+    df: DataFrame, key: str, tokens: str, size: int = 50, window: int = 5, min_count: int = 1, seed: int = 0
 ) -> DataFrame:
-    """Skip-gram vectors of length 1, as rows of ``word`` and ``vector``.
+    """Skip-gram vectors of length 1, as rows of ``word`` and ``vector``, by default for every word.
 
-    MLlib keeps all vectors in memory, so ``min_count`` is raised as far as needed to stay within ``vocabulary`` words.
+    MLlib holds all vectors in memory, and fails rather than leave words out if they do not fit. It averages its tasks'
+    updates, which costs accuracy, so their number grows only with the root of the corpus's size.
     """
-    leading = top_k(
-        word_count(df, tokens).where(F.col("occurrences") >= min_count), desc("occurrences"), vocabulary + 1
-    )
-    words, rarest, uses = leading.agg(F.count("*"), F.min("occurrences"), F.sum("occurrences")).first()
+    counts = word_count(df, tokens).where(F.col("occurrences") >= min_count)
+    words, uses = counts.agg(F.count("*"), F.sum("occurrences")).first()
     if words < 2:
         return local_frame(df.sparkSession, [], "word string, vector array<double>")
-    tasks = min(math.ceil(uses / _TOKENS_PER_EMBEDDING_TASK), task_count(df.sparkSession))
-    threshold = rarest + 1 if words > vocabulary else min_count
+    tasks = math.ceil(math.sqrt(uses / _TOKENS_PER_EMBEDDING_TASK))
     trainer = Word2Vec(
-        inputCol=tokens, vectorSize=size, windowSize=window, minCount=threshold, numPartitions=tasks, seed=seed
+        inputCol=tokens, vectorSize=size, windowSize=window, minCount=min_count, numPartitions=tasks, seed=seed
     )
     vectors = trainer.fit(training_layout(df.select(key, tokens), key)).getVectors()
     return (

@@ -14,7 +14,7 @@ from millwright.ml.imputation import impute_by_neighbors, impute_by_regression
 from millwright.ml.linear import baseline
 from millwright.ml.selection import select_by_model
 from millwright.ml.splits import training_layout
-from millwright.ml.text_models import hash_vectorize
+from millwright.ml.text_models import classify_multilabel, hash_vectorize
 from millwright.ml.validation import tune
 from tests.brute_force import distances, isolation_scores
 from tests.support import assert_same_rows
@@ -192,3 +192,12 @@ def test_isolation_scores_match_a_recursive_forest(frame, size):
     )
     assert np.abs(scores.sort_index() - isolation_scores(points, 600)).max() < 0.04 and scores[[0, 1, 2]].min() > 0.65
     assert scores.loc[range(3, 100)].nunique() == 1 and scores[3] < 0.5
+
+
+def test_a_word_rarer_than_twenty_thousand_others_decides_the_label(frame):
+    common = [f"word{i}" for i in range(21_000)]
+    rows = [(i, common + ["rare"] * (i % 2), i % 2) for i in range(4)] + [(4, ["rare"], None), (5, None, None)]
+    texts = frame("id long, words array<string>, flag int", rows)
+    tagged = classify_multilabel(texts.dropna(), texts, "id", "words", ["flag"])
+    margins = dict(tagged.select("id", "flag_margin").collect())
+    assert [margins[i] > 0 for i in range(6)] == [False, True, False, True, True, False]
