@@ -11,15 +11,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millwright.columns import Names
-from millwright.functions.hashing import uniform
-from millwright.functions.nested import array_literal
-from millwright.functions.vectors import rowwise, to_matrix
+from millwright.functions.conditional import case_when, map_values
+from millwright.functions.nested import array_literal, computed_once
+from millwright.functions.vectors import dot, to_matrix
 from millwright.ml.estimators import ConstantModel
 from millwright.ml.splits import training_layout
-from millwright.operators.similarity.neighbors import nearest_pivot, sample_vectors
-from millwright.operators.stats.moments import sum_over_batches
+from millwright.operators.stats.moments import sum_over_batches, vector_moments
 from millwright.runtime import concurrently
 
+_STARTING_AXES = 4
+# Where the first planes cross an axis, in standard deviations from the mean.
+_STARTING_CUTS = (0, -1, 1, -2.5, 2.5)
+_MIN_GAIN = 0.01
+
 
 def fit_kmeans(rows: DataFrame, ks: Sequence[int], seed: int = 0, **params) -> list[Transformer]:
     """A k-means model of ``features`` for each ``k``, with fewer clusters if there are fewer different vectors."""
@@ -61,34 +65,63 @@ def ward_levels(centres: np.ndarray, sizes: np.ndarray, ks: Sequence[int]) -> di
     return levels
 
 
-def hierarchical_clusters(df: DataFrame, vector: str, ks: Sequence[int], cells: int = 512, seed: int = 0) -> DataFrame:
-    """Add ``cluster_<k>`` for each ``k``: nested Ward clusters, in which each finer level splits those before it.
+def _best_plane(cluster: DataFrame, vector: str) -> np.ndarray | None:
+    """The offset and normal of the best two-means cut of some rows, or None if they are all equal.
 
-    Ward linkage needs all pairs, so all rows are first summed into at most ``cells`` small clusters, and those are
-    linked by their weights. Most of their seeds are drawn far from the first ones, so rare outlying shapes get cells of
-    their own. With no more different vectors than cells, this is exact Ward linkage.
+    Searches from several planes across the principal axes share their passes. Some start in the tails, so that a few
+    outlying rows can be cut off.
     """
-    seeds = sample_vectors(df, vector, max(cells // 4, 1), seed)
-    if not len(seeds):
-        return df.withColumns({f"cluster_{k}": F.lit(0) for k in ks})
-
-    def gap_to_nearest(rows: np.ndarray, known: np.ndarray = seeds) -> np.ndarray:
-        return np.square(rows - known[nearest_pivot(rows, known)]).sum(1)
-
-    others = df.select(vector).distinct().withColumn("_gap", rowwise(gap_to_nearest, vector)).where("_gap > 0")
-    drawn = others.orderBy(-F.log1p(-uniform(vector, seed=seed + 1)) / F.col("_gap")).limit(cells - len(seeds))
-    seeds = np.vstack([seeds, to_matrix(drawn.toArrow()[0]).reshape(-1, seeds.shape[1])])
-
-    def cell_sums(batch: pa.RecordBatch) -> np.ndarray:
+    found = vector_moments(cluster, vector)
+    if found is None or np.trace(found.scatter) <= 0:
+        return None
+    variances, axes = np.linalg.eigh(found.scatter / found.n)
+    axes = axes * np.sign(axes[np.abs(axes).argmax(0), range(len(axes))])
+    leading = list(zip(np.sqrt(variances.clip(0)), axes.T))[-_STARTING_AXES:]
+    planes = np.array([[-found.mean @ axis - cut * std, *axis] for std, axis in leading for cut in _STARTING_CUTS])
+    gains = np.zeros(len(planes))
+
+    def sums_beyond(batch: pa.RecordBatch) -> np.ndarray:
         rows = to_matrix(batch[0])
-        sums = np.zeros((len(seeds), seeds.shape[1] + 1))
-        np.add.at(sums, nearest_pivot(rows, seeds), np.column_stack([np.ones(len(rows)), rows]))
-        return sums
-
-    sums = sum_over_batches(df.select(vector), cell_sums, seeds.size + len(seeds)).reshape(len(seeds), -1)
-    used = sums[:, 0] > 0
-    levels = ward_levels(sums[used, 1:] / sums[used, :1], sums[used, 0], ks)
-    live_seeds = seeds[used]
-    cell = rowwise(lambda rows: nearest_pivot(rows, live_seeds), vector, "long")
-    labels = {f"cluster_{k}": array_literal(levels[k].tolist(), "int")[F.col("_cell")] for k in ks}
-    return df.withColumn("_cell", cell).withColumns(labels).drop("_cell")
+        return (planes[:, :1] + planes[:, 1:] @ rows.T > 0) @ np.insert(rows - found.mean, 0, 1, axis=1)
+
+    while True:
+        sums = sum_over_batches(cluster.select(vector), sums_beyond, planes.size).reshape(planes.shape)
+        proper = (sums[:, 0] > 0) & (sums[:, 0] < found.n)
+        if not proper.any():
+            return None
+        counts, totals, before = sums[proper, :1], sums[proper, 1:], gains[proper]
+        far, near = totals / counts, -totals / (found.n - counts)
+        gains = (totals * (far - near)).sum(1)
+        if (gains - before).max() <= _MIN_GAIN * gains.max():
+            return planes[proper][np.argmax(gains >= (1 - 1e-9) * gains.max())]
+        planes = np.column_stack([-((far - near) * (found.mean + (far + near) / 2)).sum(1), far - near])
+
+
+def hierarchical_clusters(df: DataFrame, vector: str, ks: Sequence[int]) -> DataFrame:
+    """Add ``cluster_<k>`` for each ``k``: nested clusters, with fewer only if there are fewer different vectors.
+
+    Bisecting k-means divides all rows into at least twice as many parts as the finest level needs. An early cut may
+    run through a natural cluster, so the levels come from joining those parts again by Ward's criterion.
+    """
+    rows, parts, divisible = df.withColumn("_part", F.lit(0)), 1, [0]
+
+    def members(part: int) -> DataFrame:
+        return rows.where(F.col("_part") == part)
+
+    while divisible and parts < 2 * max(ks):
+        planes = concurrently(df.sparkSession, lambda part: _best_plane(members(part), vector), divisible)
+        cuts = {part: plane.tolist() for part, plane in zip(divisible, planes) if plane is not None}
+        beyond = [
+            (F.col("_part") == part) & (dot(vector, array_literal(normal, "double")) + offset > 0)
+            for part, (offset, *normal) in cuts.items()
+        ]
+        added = range(parts, parts + len(cuts))
+        rows = rows.withColumn("_part", computed_once(case_when(zip(beyond, added), F.col("_part"))))
+        parts, divisible = added.stop, [*cuts, *added]
+    found = concurrently(df.sparkSession, lambda part: vector_moments(members(part), vector), range(parts))
+    filled = {part: moments for part, moments in enumerate(found) if moments}
+    if not filled:
+        return df.withColumns({f"cluster_{k}": F.lit(0) for k in ks})
+    levels = ward_levels(np.array([m.mean for m in filled.values()]), np.array([m.n for m in filled.values()]), ks)
+    labels = {f"cluster_{k}": map_values("_part", dict(zip(filled, levels[k].tolist()))) for k in ks}
+    return rows.withColumns(labels).drop("_part")

@@ -22,7 +22,7 @@ from millwright.runtime import local_frame, pin, task_count
 _BOOTSTRAP_BLOCK_VALUES = 1_024
 _SHUFFLE_BLOCK_ROWS = 1_024
 _MAX_SHUFFLE_BLOCKS = 1 << 18
-_MIN_DECKS = 16
+_SHUFFLES_PER_DECK = 4
 
 
 def bootstrap_ci(
@@ -67,14 +67,22 @@ def bootstrap_ci(
     return groups.join(spread, "_group").drop("_group", "_blocks")
 
 
-def _hypergeometric(random: np.random.Generator, left: int, right: int, drawn: np.ndarray) -> np.ndarray:
-    """How many of the ``drawn`` rows fall on the left. Beyond NumPy's range, the normal limit serves."""
-    if max(left, right) < 10**9:
-        return random.hypergeometric(left, right, drawn)
-    share = left / (left + right)
-    deviation = np.sqrt(drawn * share * (1 - share) * (1 - drawn / (left + right)))
-    fallen = np.rint(random.normal(drawn * share, deviation)).astype(np.int64)
-    return np.clip(fallen, np.maximum(drawn - right, 0), np.minimum(drawn, left))
+def hypergeometric(random: np.random.Generator, left: int, right: int, drawn: np.ndarray) -> np.ndarray:
+    """How many of the ``drawn`` rows fall on the left, exactly and for any number of rows.
+
+    A coin picks about the right number of rows from both sides. If they are too few, they all count and the rest are
+    drawn from the others; if too many, the draw goes on among them. Either way the mismatch falls to its square root.
+    """
+    pools = np.full((len(drawn), 2), [left, right])
+    wanted, fallen, live = drawn.copy(), np.zeros_like(drawn), np.flatnonzero(drawn)
+    while len(live):
+        picked = random.binomial(pools[live], (wanted[live] / pools[live].sum(1))[:, None])
+        counted = picked.sum(1) <= wanted[live]
+        fallen[live] += picked[:, 0] * counted
+        wanted[live] -= picked.sum(1) * counted
+        pools[live] = np.where(counted[:, None], pools[live] - picked, picked)
+        live = live[wanted[live] > 0]
+    return fallen
 
 
 def _labels_in_block(block: int, ends: np.ndarray, labels: int, shuffles: int, seed: int) -> np.ndarray:
@@ -89,7 +97,7 @@ def _labels_in_block(block: int, ends: np.ndarray, labels: int, shuffles: int, s
     while high - low > 1:
         middle = (low + high) // 2
         random = np.random.default_rng([seed, low, high])
-        left = _hypergeometric(random, ends[middle] - ends[low], ends[high] - ends[middle], dealt)
+        left = hypergeometric(random, ends[middle] - ends[low], ends[high] - ends[middle], dealt)
         low, high, dealt = (low, middle, left) if block < middle else (middle, high, dealt - left)
     return dealt
 
@@ -98,10 +106,10 @@ def _random_subset_sums(rows: DataFrame, n: int, subset_size: int, shuffles: int
     """For each ``shuffle``, the ``total`` of ``value`` over a uniformly random subset of the ``n`` rows.
 
     Within a block, the subset is a run of a shuffled deck after a random cut. Its sum is a difference of two prefix
-    sums, so one deck can serve many shuffles. Rows are dealt to blocks by their random ``lot``.
+    sums, so one deck can serve a few shuffles. Rows are dealt to blocks by their random ``lot``.
     """
     block_count = min(math.ceil(n / _SHUFFLE_BLOCK_ROWS), math.isqrt(n) // 4 + 1, _MAX_SHUFFLE_BLOCKS)
-    deck_count = min(max(math.ceil(shuffles / block_count), _MIN_DECKS), shuffles)
+    deck_count = math.ceil(shuffles / _SHUFFLES_PER_DECK)
     blocks = rows.select(F.pmod("lot", block_count).alias("block"), "value")
     sizes = dict(blocks.groupBy("block").count().collect())
     ends = np.cumsum([0, *[sizes.get(number, 0) for number in range(block_count)]])

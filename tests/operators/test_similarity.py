@@ -147,12 +147,10 @@ def test_compactness_of_tight_identical_scattered_and_small_groups(frame):
     )
 
 
-def test_nested_clusters_from_few_cells_keep_rare_outliers_apart(frame):
+def test_nested_clusters_keep_rare_outliers_apart(frame):
     kinds = np.repeat([0, 1, 2], [1_500, 1_500, 3])
     points = np.array([[0, 0], [10, 0], [0, 90]])[kinds] + np.random.default_rng(9).normal(size=(len(kinds), 2))
-    clustered = hierarchical_clusters(
-        frame("kind long, v array<double>", zip(kinds, points.tolist())), "v", [3], cells=32
-    )
+    clustered = hierarchical_clusters(frame("kind long, v array<double>", zip(kinds, points.tolist())), "v", [3])
     found = clustered.select("kind", "cluster_3").distinct().toPandas()
     assert len(found) == 3 and found.cluster_3.nunique() == 3
 

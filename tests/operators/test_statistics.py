@@ -266,3 +266,18 @@ def test_arima_finds_the_least_squares_model_and_survives_hopeless_series(series
     assert [fits[name].forecast for name in ("flat", "empty", "overflowing")] == [None] * 3
     best = arima.arima_select(rows, [(0, 0), (1, 0), (0, 1), (1, 1)], d=1).where("aic_rank = 1")
     assert_same_rows(best.select("name", "p", "q"), [("planted", 1, 1)])
+
+
+def test_one_exact_sampler_deals_labels_to_few_rows_and_to_trillions():
+    random = np.random.default_rng(0)
+    few = resampling.hypergeometric(random, 3, 5, np.full(100_000, 4))
+    assert np.bincount(few) / len(few) == approx(np.array([5, 30, 30, 5]) / 70, abs=0.01)
+    assert resampling.hypergeometric(random, 3, 5, np.array([0, 8])).tolist() == [0, 3]
+    many = resampling.hypergeometric(random, 10**12, 10**12, np.full(20_000, 10**12))
+    assert many.mean() == approx(5e11, rel=1e-7) and many.var() == approx(1e12 / 8, rel=0.05)
+
+
+def test_a_very_long_gap_is_filled_without_a_break(frame):
+    days = frame("day date, qty int", [(date(2000, 1, 1), 1), (date(2400, 1, 1), 2)])
+    filled = periods.fill_calendar(days, "day", "day")
+    assert_same_rows(filled.agg(F.count("*"), F.count_distinct("day"), F.sum("qty")), [(146_098, 146_098, 3)])
