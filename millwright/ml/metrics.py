@@ -11,7 +11,7 @@ from millwright.operators.aggregates import group_aggregate
 from millwright.operators.blocks import Blocks, Reach, Running
 from millwright.operators.lookup import attach
 from millwright.operators.sorting import top_k_per_group
-from millwright.operators.windows import group_transform
+from millwright.operators.windows import group_transform, shift
 from millwright.runtime import pin
 
 
@@ -88,6 +88,24 @@ def roc(df: DataFrame, label: str, score: str, by: Names = ()) -> DataFrame:
     )
 
 
+def macro_roc(curves: DataFrame, curve: str) -> DataFrame:
+    """The mean ``tpr`` of several ``roc`` curves at every ``fpr`` that any of them has, a vertical step at its top.
+
+    Each curve is a chain of straight lines. Running sums of the changes in their intercepts and slopes give the mean
+    line at every point, so no curve is paired with the others' points.
+    """
+    points = curves.select(curve, "fpr", "tpr").union(curves.select(curve, F.lit(0.0), F.lit(0.0)))
+    steps = pin(group_aggregate(points, [curve, "fpr"], foot=F.min("tpr"), top=F.max("tpr")))
+    ahead = shift(steps.withColumn("point", F.struct("fpr", "foot")), "point", curve, desc("fpr"), name="next")
+    slope = F.zeroifnull((F.col("next.foot") - F.col("top")) / (F.col("next.fpr") - F.col("fpr")))
+    lines = ahead.withColumn("slope", slope).withColumn("intercept", F.col("top") - F.col("slope") * F.col("fpr"))
+    changes = lines.selectExpr("stack(2, fpr, intercept, slope, next.fpr, -intercept, -slope) AS (fpr, a, b)")
+    totals = pin(group_aggregate(changes, "fpr", dropna=True, a=F.sum("a"), b=F.sum("b")))
+    summed = Blocks.of(totals, (), "fpr").add(intercept=Running("sum", "a"), slope=Running("sum", "b")).frame()
+    mean = (F.col("intercept") + F.col("slope") * F.col("fpr")) / max(steps.where("fpr = 0").count(), 1)
+    return summed.select("fpr", F.round(mean, 10).alias("tpr"))
+
+
 def optimal_cutoff(df: DataFrame, label: str, score: str, by: Names = ()) -> DataFrame:
     """One row per group: the balanced point of its ``roc`` curve, with the ``auc``."""
     return roc(df, label, score, by).where("is_cutoff").drop("is_cutoff")

@@ -46,6 +46,14 @@ def assign_folds(df: DataFrame, key: Names, folds: int, stratify: Names = (), se
     return train_test_split(df, key, 0.0, stratify, folds, seed).drop("split")
 
 
+def repeated_splits(df: DataFrame, key: Names, repetitions: int, test_share: float, seed: int = 0) -> DataFrame:
+    """Each row once per ``repetition``, whose ``split`` holds out its own random draw of this share, rounded up."""
+    copies = df.withColumn("repetition", F.explode(F.sequence(F.lit(0), F.lit(repetitions - 1))))
+    is_test = F.col("draw_no") < F.lit(test_share).cast("decimal(12,11)") * F.col("group_size")
+    dealt = shuffled(copies, ["repetition", *as_list(key)], "repetition", seed)
+    return dealt.withColumn("split", F.when(is_test, "test").otherwise("train")).drop("draw_no", "group_size")
+
+
 def training_layout(df: DataFrame, key: Names, rows: int | None = None, rows_per_task: int = 50_000) -> DataFrame:
     """Checkpoint rows in a layout that depends only on their keys and their number.
 

@@ -100,10 +100,12 @@ def top_n_matrix(df: DataFrame, item: str, period: str, n: int, skip: int = 0, v
     return attach(join_cross(kept, cells.select(period).distinct()), cells, [item, period]).fillna(0, ["qty"])
 
 
-def tidy(df: DataFrame, ids: Names, variable: str, periods: Names, period: str = "period") -> DataFrame:
-    """Swap a variable that is stored in rows with periods that are stored in headers."""
+def tidy(
+    df: DataFrame, ids: Names, variable: str, periods: Names, period: str = "period", names: Sequence | None = None
+) -> DataFrame:
+    """Swap a variable that is stored in rows with periods that are stored in headers. See ``pivot`` for ``names``."""
     long = melt(df, [*as_list(ids), variable], periods, period, "_cell")
-    return pivot(long, [*as_list(ids), period], variable, "_cell")
+    return pivot(long, [*as_list(ids), period], variable, "_cell", names)
 
 
 def transpose(summary: DataFrame, index: str, name: str = "key") -> DataFrame:

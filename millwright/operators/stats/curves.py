@@ -1,11 +1,14 @@
 """Curves through a cloud of points: polynomial, non-linear, local and outlier-resistant."""
 
+import inspect
 import math
 from collections.abc import Callable, Mapping, Sequence
 from fractions import Fraction
+from itertools import product
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,9 +22,10 @@ from millwright.operators.lookup import attach
 from millwright.operators.quantiles import select_quantile
 from millwright.operators.stats.moments import table_moments
 from millwright.operators.windows import group_transform, value_ranks
-from millwright.runtime import local_frame, pin
+from millwright.runtime import limited_steps, local_frame, pin, task_count
 
 _MAX_STEPS = 200
+_MAX_HUBER_STEPS = 2_000
 _NEWTON_STEPS = 25
 # The median absolute value of a standard normal variable.
 _NORMAL_MEDIAN_DEVIATION = 0.6745
@@ -105,6 +109,65 @@ def curve_fit(df: DataFrame, y: str, model: Callable[..., Column], start: Mappin
     return local_frame(df.sparkSession, [(*values, n, rmse, converged)], schema)
 
 
+def _least_squares(errors: Callable[[np.ndarray], np.ndarray], values: np.ndarray) -> np.ndarray:
+    """Levenberg-Marquardt from each row of starting values at once: the best fit's values and its squared errors.
+
+    They are NaN unless that fit has come to rest.
+    """
+
+    def squared(trial: np.ndarray) -> np.ndarray:
+        return np.nan_to_num(np.square(errors(trial)).sum(1), nan=np.inf, posinf=np.inf)
+
+    sse, damping, unit = squared(values), np.full(len(values), 1e-2), np.eye(values.shape[1])
+    history = [sse]
+    while len(history) <= 10 * _MAX_STEPS:
+        nudges = 1e-6 * np.maximum(np.abs(values), 1e-3)
+        slopes = np.stack([errors(values - nudges * one) - errors(values + nudges * one) for one in unit], axis=1)
+        lengths = np.linalg.norm(slopes, axis=2, keepdims=True)
+        slopes = np.nan_to_num(slopes / lengths)
+        curvature = slopes @ slopes.transpose(0, 2, 1) + damping[:, None, None] * unit
+        step = np.linalg.solve(curvature, slopes @ errors(values)[:, :, None]) / lengths
+        trial = values + 2 * nudges * np.nan_to_num(step[:, :, 0])
+        better = squared(trial) < sse
+        values = np.where(better[:, None], trial, values)
+        sse, damping = squared(values), (damping * np.where(better, 0.2, 8)).clip(1e-12, 1e12)
+        history.append(sse)
+        resting = sse >= (1 - 1e-7) * history[max(len(history) - 15, 0)] - 1e-20
+        if len(history) > 15 and resting[sse.argmin()] and (resting.all() or len(history) > _MAX_STEPS):
+            return np.append(values[sse.argmin()], sse.min()) if sse.min() < np.inf else np.full(len(unit) + 1, np.nan)
+    return np.full(len(unit) + 1, np.nan)
+
+
+def fit_curves(
+    df: DataFrame,
+    day: str,
+    y: str,
+    by: Names,
+    formula: Callable[..., np.ndarray],
+    start: Mapping[str, float] | Callable[[np.ndarray, np.ndarray], Mapping[str, np.ndarray]],
+) -> DataFrame:
+    """Each group's ``n``, the least-squares parameters of a NumPy ``formula(day, ...)``, and their ``sse``.
+
+    A group has one row per day, so the calendar bounds it. ``start`` gives one or several values for each parameter, or
+    derives them from a group's days and values; all their combinations are tried. A failed fit gives nulls.
+    """
+    keys, names = as_list(by), list(inspect.signature(formula).parameters)[1:]
+
+    def fit(group: pa.Table) -> pa.Table:
+        x, values = (group.sort_by(day)[name].to_numpy().astype(float) for name in (day, y))
+        first = start(x, values) if callable(start) else start
+        grid = np.array(list(product(*[np.atleast_1d(first[name]) for name in names])), float)
+        with np.errstate(all="ignore"):
+            found = _least_squares(lambda trial: values - formula(x, *trial.T[:, :, None]), grid)
+        figures = [pa.array([figure], pa.float64(), from_pandas=True) for figure in found]
+        return pa.table([*group.select(keys)[:1].columns, pa.array([len(x)], pa.int32()), *figures], schema.names)
+
+    doubles = [F.lit(None).cast("double").alias(name) for name in (*names, "sse")]
+    schema = df.select(*keys, F.lit(0).alias("n"), *doubles).schema
+    rows = df.where(present(day, y)).repartition(task_count(df.sparkSession), *keys)
+    return rows.groupBy(*keys).applyInArrow(fit, schema)
+
+
 def _best_power(x: np.ndarray, weights: np.ndarray, y: np.ndarray) -> tuple[float, float]:
     """The ``a`` and ``b`` of the closest ``a * x^b``. For each b the best a is known, which leaves a search in b."""
     centre = np.average(np.log(x), weights=weights)
@@ -181,7 +244,7 @@ def huber_line(df: DataFrame, x: str, y: str, tuning: float = 1.345) -> tuple[fl
     z = (F.col(x) - centre) / unit
     line = np.array([found.mean[1], start[1][0] * unit])
     expected = None
-    for step_no in range(_MAX_STEPS):
+    for step_no in limited_steps(_MAX_HUBER_STEPS, "The robust line"):
         residual = F.col(y) - float(line[0]) - float(line[1]) * z
         median = select_quantile(rows, F.abs(residual), 0.5, expected)
         limit = tuning * median / _NORMAL_MEDIAN_DEVIATION

@@ -15,7 +15,7 @@ from millwright.functions.nested import array_literal
 from millwright.functions.vectors import double_array
 from millwright.operators.aggregates import group_aggregate
 from millwright.operators.lookup import attach
-from millwright.operators.quantiles import quantiles
+from millwright.operators.quantiles import quantile_columns, quantiles
 from millwright.operators.sorting import top_k
 from millwright.operators.windows import value_ranks
 from millwright.runtime import pin
@@ -41,6 +41,23 @@ def zscore_outliers(df: DataFrame, column: str, by: Names = (), k: float = 3) ->
     return attach(df, figures, by).withColumns({"z": z, "is_outlier": is_true(F.abs(z) > k)}).drop("_mean", "_std")
 
 
+def deviation_shares(df: DataFrame, column: str, by: Names = ()) -> DataFrame:
+    """Hold each group that varies against the 68-95-99.7 rule of the normal distribution.
+
+    Beside ``n``, ``mean`` and ``std`` come the shares ``within_1`` to ``within_3`` deviations, the exact quantiles
+    ``z_68``, ``z_95`` and ``z_997`` of the absolute standard scores, and whether they are ``all_within_4``.
+    """
+    rows, z = df.where(present(column)), F.col("_z")
+    moments = {"n": F.count("*"), "mean": F.avg(column), "std": F.stddev_samp(column)}
+    figures = pin(group_aggregate(rows, by, **moments, _range=F.max(column) - F.min(column)).where("_range > 1e-9"))
+    scored = attach(rows, figures, by).withColumn("_z", F.abs(F.col(column) - F.col("mean")) / F.col("std"))
+    scored = pin(scored.where(present(z)).select(*as_list(by), z))
+    shares = {f"within_{k}": F.avg((z < k).cast("double")) for k in (1, 2, 3)}
+    tails = quantile_columns(scored, "_z", by, z_68=0.68, z_95=0.95, z_997=0.997)
+    counted = group_aggregate(scored, by, **shares, all_within_4=F.max(z) < 4)
+    return attach(attach(figures.drop("_range"), counted, by), tails, by)
+
+
 def _pair_figures(df: DataFrame, columns: Sequence[str], pairs: Sequence[tuple[int, int]], by: Names) -> DataFrame:
     """Covariances from a handful of aggregates keyed by pair, which compiles far better than several for each pair."""
     values = df.select(*as_list(by), double_array(*columns).alias("_values"))

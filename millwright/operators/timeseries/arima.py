@@ -195,6 +195,33 @@ def arima_forecast(
     )
 
 
+def arima_residuals(
+    series: DataFrame, order: Sequence[int], seasonal_order: Sequence[int] = (0, 0, 0, 1)
+) -> DataFrame:
+    """One row per series that varies after differencing, with the four kinds of coefficients of its fit.
+
+    The arrays ``actual`` and ``residuals`` start after the ``skipped`` values that differencing uses up. A failed fit
+    keeps only ``actual``.
+    """
+    p, d, q = order
+    seasonal_p, seasonal_d, seasonal_q, period = seasonal_order
+    model = _Model((p, q, seasonal_p, seasonal_q), period)
+
+    def describe(y: np.ndarray, w: np.ndarray, errors: np.ndarray, coefs: np.ndarray, m: int) -> list[tuple]:
+        if np.abs(w).max() <= 1e-12 * np.abs(y).max(initial=0) < np.inf:
+            return []
+        fitted = [part.tolist() if np.isfinite(errors).all() else None for part in (errors[-m:], *model.split(coefs))]
+        return [(len(y) - m, y[-m:].tolist(), *fitted)]
+
+    def fit(batch: list[np.ndarray]) -> list[list[tuple]]:
+        w, lengths, _ = _differenced(batch, d, seasonal_d, period)
+        coefs = model.fit(w, np.ones((sum(model.sizes), len(batch)), bool))
+        return list(map(describe, batch, w.T, model.errors(w, coefs).T, coefs.T, lengths))
+
+    arrays = ("actual", "residuals", "ar", "ma", "seasonal_ar", "seasonal_ma")
+    return map_series(series, fit, "skipped int, " + ", ".join(f"{name} array<double>" for name in arrays))
+
+
 def arima_select(
     series: DataFrame, orders: Sequence[tuple[int, ...]], d: int, seasonal_d: int = 0, period: int = 1
 ) -> DataFrame:

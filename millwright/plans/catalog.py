@@ -40,6 +40,7 @@ JOBS = {
         warranty.dealer_cost_scorecard,
         warranty.companion_replacements,
         warranty.claim_audit_sample,
+        warranty.claim_parts_reconciliation,
         reliability.weibull_plot_positions,
         reliability.weibull_rank_regression,
         reliability.weibull_mle,
@@ -54,6 +55,7 @@ JOBS = {
         landing.complaint_api_load,
         landing.labor_series_load,
         landing.case_counts_daily,
+        landing.case_growth_curves,
         landing.roster_stats_load,
         landing.review_dump_load,
         landing.broadcast_commercial_ratio,
@@ -92,6 +94,7 @@ JOBS = {
         readings.readings_rolling,
         readings.control_chart,
         readings.event_local_calendar,
+        readings.plant_week_sheet,
         forecasts.seasonal_decompose,
         forecasts.series_autocorrelation,
         forecasts.adf_stationarity,
@@ -103,6 +106,8 @@ JOBS = {
         forecasts.polynomial_trend,
         forecasts.load_shape_hierarchy,
         forecasts.meter_daily_changes,
+        forecasts.arima_residual_checks,
+        forecasts.daily_change_normality,
         claim_statistics.claim_amount_summary,
         claim_statistics.claim_amount_outliers,
         claim_statistics.claim_approx_summary,
@@ -137,6 +142,8 @@ JOBS = {
         claim_models.claim_isolation_anomalies,
         claim_models.claim_density_anomalies,
         claim_models.claim_amount_trees,
+        claim_models.symptom_multiclass_roc,
+        claim_models.safety_forest_report,
         texts.word_count,
         texts.complaint_text_clean,
         texts.review_top_bigrams,
@@ -167,6 +174,7 @@ JOBS = {
         recommendations.similar_members,
         recommendations.recommend_neighbors,
         recommendations.recommend_factors,
+        recommendations.recommend_by_users,
         genomes.sequence_composition,
         genomes.sequence_peptides,
         genomes.sequence_pair_scores,

@@ -1,7 +1,8 @@
 """Models on the measures and codes of warranty claims: safety flags, symptom classes and claims to audit."""
 
-from pyspark.ml import Estimator, PipelineModel
-from pyspark.ml.feature import IndexToString, StringIndexer
+import numpy as np
+from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml.feature import FeatureHasher, IndexToString, StringIndexer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +10,7 @@ from millwright.columns import desc
 from millwright.functions.conditional import present
 from millwright.functions.hashing import hash_bucket
 from millwright.functions.numbers import parse_number
+from millwright.functions.text import tokenize
 from millwright.functions.vectors import double_array
 from millwright.ml import estimators
 from millwright.ml.anomalies import density_anomalies, flag_leading_share, isolation_scores
@@ -16,11 +18,22 @@ from millwright.ml.ensembles import AdaBoost, stack, vote
 from millwright.ml.features import column_pipeline
 from millwright.ml.gaussians import Discriminant
 from millwright.ml.linear import baseline
-from millwright.ml.metrics import classification_report, confusion_matrix, regression_metrics, roc, roc_area
-from millwright.ml.splits import assign_folds, random_split, training_layout
+from millwright.ml.metrics import (
+    classification_report,
+    confusion_matrix,
+    log_loss,
+    macro_roc,
+    regression_metrics,
+    roc,
+    roc_area,
+)
+from millwright.ml.splits import assign_folds, random_split, repeated_splits, training_layout
+from millwright.ml.text_models import class_probabilities
 from millwright.ml.validation import cross_validate
 from millwright.operators.aggregates import group_aggregate
+from millwright.operators.lookup import attach
 from millwright.operators.sets import union_all
+from millwright.operators.sorting import top_k_per_group
 from millwright.plans.inputs import (
     AMOUNT,
     AMOUNT_FEATURES,
@@ -31,14 +44,14 @@ from millwright.plans.inputs import (
     measured_claims,
     reviewed_claims,
 )
-from millwright.runtime import concurrently, pin, spread
+from millwright.runtime import concurrently, local_frame, pin, spread
 from millwright.sources.stored import JobOutput
 from millwright.sources.tables import distinct_claims
 
 SYMPTOM = "symp_class_nm"
 SYMPTOM_CODES = ["fail_part_no", "text_cluster_family"]
 SYMPTOM_MEASURES = ["days_to_fail", "miles_to_fail", "part_cost_usd"]
-MAX_TREE_BINS = 2_048
+CODE_BUCKETS = 1 << 15
 
 
 def _with_safety_features(claims: DataFrame) -> DataFrame:
@@ -111,23 +124,24 @@ def _symptom_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_symptom_classifier(spark: SparkSession, data_dir: str, output: str) -> None:
-    """Learn a random forest for the symptom class, and save it with its filling and encoding as ``symptom_model``."""
+    """Learn a random forest for the symptom class, and save it with its filling and encoding as ``symptom_model``.
+
+    However many codes there are, the forest sees them as the chance of each class that naive Bayes gives them.
+    """
     claims = pin(_symptom_inputs(spark, data_dir).where("split = 'train'"))
-    count, *levels = claims.agg(F.count("*"), *map(F.count_distinct, SYMPTOM_CODES)).first()
-    if not count:
+    if not (count := claims.count()):
         raise ValueError("There are no claims with a symptom class to learn from.")
     train = training_layout(claims, "clm_sk", count)
-    # A tree can split on whole sets of codes if it has a bin, and a row, for each; otherwise they become indicators.
-    bins = max(levels) + 1
-    one_hot = bins > min(count, MAX_TREE_BINS)
-    preparation = column_pipeline(SYMPTOM_MEASURES, SYMPTOM_CODES, one_hot=one_hot).fit(train)
     classes = StringIndexer(inputCol=SYMPTOM, outputCol="label", stringOrderType="alphabetAsc").fit(train)
-    forest = estimators.random_forest(
-        trees=12, depth=6, maxBins=32 if one_hot else max(bins, 32), minInstancesPerNode=10, featureSubsetStrategy="0.8"
+    codes = FeatureHasher(inputCols=SYMPTOM_CODES, outputCol="_codes", numFeatures=CODE_BUCKETS)
+    chances = estimators.naive_bayes(
+        smoothing=0.01, featuresCol="_codes", probabilityCol="_chances", predictionCol="_vote", rawPredictionCol="_odds"
     )
-    model = forest.fit(classes.transform(preparation.transform(train)))
+    forest = estimators.random_forest(trees=12, depth=8, minInstancesPerNode=10, featureSubsetStrategy="0.5")
+    stages = column_pipeline(SYMPTOM_MEASURES, vectors=["_chances"], then=[forest]).getStages()
+    model = Pipeline(stages=[codes, chances, *stages]).fit(classes.transform(train))
     names = IndexToString(inputCol="prediction", outputCol="predicted", labels=classes.labels)
-    JobOutput(spark, output).save_model("symptom_model", PipelineModel([*preparation.stages, model, names]))
+    JobOutput(spark, output).save_model("symptom_model", PipelineModel([*model.stages, names]))
 
 
 def score_symptoms(spark: SparkSession, data_dir: str, output: str) -> DataFrame:
@@ -191,3 +205,63 @@ def claim_amount_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     models = concurrently(spark, lambda estimator: estimator.fit(train), trees.values())
     predictions = union_all({name: model.transform(test) for name, model in zip(trees, models)}, "model")
     return regression_metrics(predictions, AMOUNT, "prediction", "model").select("model", "n", "mae", "rmse", "r2")
+
+
+def symptom_multiclass_roc(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Classify newer complaints by naive Bayes on older ones, and judge it by ROC curves and by log loss.
+
+    There is a curve for each symptom class against the rest, and a micro curve over all pairs of claim and class. The
+    mean of the class curves is published as ``macro_curve``.
+    """
+    labelled = distinct_claims(spark, data_dir, SYMPTOM, "ro_dt", "contdesc").where(present(SYMPTOM))
+    claims = pin(labelled.withColumn("terms", tokenize("contdesc", "term")).drop("contdesc"))
+    train, test = claims.where(is_older_claim()), claims.where(~is_older_claim())
+    chances = class_probabilities(train, test, "clm_sk", "terms", SYMPTOM)
+    pairs = pin(chances.select("candidate", "probability", F.expr(f"int(candidate = {SYMPTOM}) AS positive")))
+    names = F.array(F.concat(F.lit("class:"), "candidate"), F.lit("micro"))
+    scores = pairs.select(F.explode(names).alias("curve"), "positive", F.round("probability", 6).alias("score"))
+    curves = pin(roc(scores, "positive", "score", "curve").drop("is_cutoff"))
+    of_classes = curves.where("curve <> 'micro'")
+    JobOutput(spark, output).publish("macro_curve", macro_roc(of_classes, "curve"))
+    macro_auc = group_aggregate(of_classes, "curve", auc=F.max("auc")).agg(F.avg("auc").alias("macro_auc"))
+    return attach(attach(curves, macro_auc), pairs.where("positive = 1").agg(log_loss("probability").alias("log_loss")))
+
+
+def safety_forest_report(
+    spark: SparkSession,
+    data_dir: str,
+    repetitions: int = 5,
+    test_share: float = 0.2,
+    seed: int = 0,
+    output: str | None = None,
+) -> DataFrame:
+    """Validate a safety forest on repeated random splits by its log loss, and show which measures it relies on.
+
+    ``repetition_report`` has each split's test accuracy and log loss, and ``measure_ranking`` the mean importances.
+    """
+    claims = pin(reviewed_claims(spark, data_dir))
+    dealt = repeated_splits(claims, "clm_sk", repetitions, test_share, seed)
+    examples = estimators.with_features(dealt, MEASURES, SAFETY_FLAG).drop(*MEASURES)
+    rows = training_layout(examples, ["repetition", "clm_sk"], repetitions * claims.count())
+    # Regression trees on a 0/1 label estimate its chance, and their impurity is half the Gini index.
+    forest = estimators.random_forest(trees=20, depth=4, regression=True, seed=seed, minInstancesPerNode=20)
+
+    def validate(repetition: int) -> tuple[DataFrame, np.ndarray]:
+        own = rows.where(F.col("repetition") == repetition)
+        model = estimators.fit_or_constant(forest, own.where("split = 'train'"))
+        constant = isinstance(model, estimators.ConstantModel)
+        shares = np.zeros(len(MEASURES)) if constant else model.featureImportances.toArray()
+        probability = F.when(F.col("split") == "test", F.col("prediction"))
+        return model.transform(own).withColumns({"probability": probability, "importances": F.lit(shares)}), shares
+
+    scored, importances = zip(*concurrently(spark, validate, range(repetitions)))
+    columns = ["repetition", "clm_sk", SAFETY_FLAG, "split", "probability"]
+    scored = pin(union_all(list(scored)).select(*columns, "importances"))
+    of_truth = F.when(F.col(SAFETY_FLAG) == 1, F.col("probability")).otherwise(1 - F.col("probability"))
+    accuracy = F.avg(((F.col("probability") > 0.5) == (F.col(SAFETY_FLAG) == 1)).cast("double"))
+    results = JobOutput(spark, output)
+    report = group_aggregate(scored, "repetition", accuracy=accuracy, log_loss=log_loss(of_truth))
+    report = results.publish("repetition_report", report)
+    means = local_frame(spark, zip(MEASURES, np.mean(importances, axis=0)), "measure string, importance double")
+    results.publish("measure_ranking", top_k_per_group(means, (), [desc("importance"), "measure"], len(MEASURES)))
+    return scored.join(report, "repetition").select(*columns, "log_loss", "importances")

@@ -1,5 +1,6 @@
 """Diagnostics and forecasts for every meter's daily use and every component's monthly claims."""
 
+from collections.abc import Sequence
 from functools import partial
 from itertools import product
 
@@ -9,20 +10,21 @@ from pyspark.sql import functions as F
 from millwright.functions.conditional import present
 from millwright.functions.nested import bind
 from millwright.functions.numbers import snap_to_zero
-from millwright.functions.vectors import array_sum
+from millwright.functions.vectors import array_sum, dot
 from millwright.ml.clustering import hierarchical_clusters
 from millwright.operators.aggregates import group_aggregate
 from millwright.operators.sets import union_all
 from millwright.operators.stats.curves import polyfit, polynomial_value
-from millwright.operators.stats.descriptive import zscore_outliers
-from millwright.operators.timeseries.arima import arima_forecast, arima_select, autoregressive_forecast
+from millwright.operators.stats.descriptive import deviation_shares, zscore_outliers
+from millwright.operators.timeseries.arima import arima_forecast, arima_residuals, arima_select, autoregressive_forecast
 from millwright.operators.timeseries.backtest import backtest, seasonal_naive
-from millwright.operators.timeseries.diagnostics import adf_test, correlogram, decompose
+from millwright.operators.timeseries.diagnostics import adf_test, correlogram, decompose, residual_tests
 from millwright.operators.timeseries.series import series_points, to_series
 from millwright.operators.timeseries.smoothing import smooth_holt, smooth_holt_winters, smooth_simple
 from millwright.operators.windows import diff
 from millwright.plans.inputs import daily_meter_series
 from millwright.runtime import pin
+from millwright.sources.stored import JobOutput
 from millwright.sources.tables import distinct_claims, read_table
 
 WEEK = 7
@@ -121,3 +123,56 @@ def meter_daily_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     days = series_points(daily_meter_series(spark, data_dir, WEEK + 1)).select("meter_id", _reading_date(), "observed")
     changes = diff(pin(days), "observed", "meter_id", "reading_date", periods=WEEK, name="weekly_change")
     return zscore_outliers(changes, "weekly_change", "meter_id")
+
+
+def arima_residual_checks(
+    spark: SparkSession,
+    data_dir: str,
+    order: Sequence[int] = (3, 2, 3),
+    seasonal_order: Sequence[int] = (0, 0, 0, 1),
+    lags: int = 10,
+    output: str | None = None,
+) -> DataFrame:
+    """Check every meter's ARIMA fit before forecasting: its in-sample predictions, and whether the residuals are noise.
+
+    ``residual_report`` has each meter's mean absolute and root mean squared residual and its Durbin-Watson statistic.
+    A failed fit gives nulls and stops nothing.
+    """
+    fits = pin(arima_residuals(daily_meter_series(spark, data_dir, 5 * WEEK), order, seasonal_order))
+    tests = group_aggregate(
+        residual_tests(fits.select("meter_id", F.col("residuals").alias("y")).where(present("y")), lags),
+        "meter_id",
+        by_lag=F.sort_array(F.collect_list(F.struct("lag", "ljung_box", "p_value"))),
+        durbin_watson=F.max("durbin_watson"),
+    )
+    checked = pin(fits.join(tests, "meter_id", "left"))
+    mae = array_sum(F.transform("residuals", lambda error: F.abs(error))) / F.size("actual")
+    rmse = F.sqrt(dot("residuals", "residuals") / F.size("actual"))
+    report = checked.select("meter_id", mae.alias("mae"), rmse.alias("rmse"), "durbin_watson")
+    JobOutput(spark, output).publish("residual_report", report)
+    days = checked.select("*", F.posexplode("actual").alias("at", "value"))
+    residual = F.get("residuals", "at")
+    return days.withColumn("t", F.col("skipped") + F.col("at") + 1).select(
+        "meter_id",
+        _reading_date(),
+        F.col("value").alias("actual"),
+        (F.col("value") - residual).alias("fitted"),
+        residual.alias("residual"),
+        "ar",
+        "ma",
+        "by_lag.ljung_box",
+        F.col("by_lag.p_value").alias("p_values"),
+        (F.array_min("by_lag.p_value") > 0.05).alias("white_noise"),
+    )
+
+
+def daily_change_normality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each meter's day-to-day relative changes are normal or heavy-tailed, by the 68-95-99.7 rule."""
+    changes = F.transform("y", lambda value, day: F.try_divide(value, F.get("y", day - 1)) - 1)
+    days = pin(daily_meter_series(spark, data_dir, 2).select("meter_id", F.explode(changes).alias("change")))
+    return deviation_shares(days, "change", "meter_id").select(
+        "meter_id",
+        F.col("n").cast("int").alias("changes"),
+        *[F.col(name).alias(f"{name}_change") for name in ("mean", "std")],
+        *["within_1", "within_2", "within_3", "z_68", "z_95", "z_997", "all_within_4"],
+    )

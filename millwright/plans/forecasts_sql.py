@@ -41,3 +41,19 @@ scored AS (
 )
 SELECT *, coalesce(abs(z) > 3, false) AS is_outlier FROM scored
 """
+
+DAILY_CHANGE_NORMALITY = f"""
+WITH changes AS (
+    SELECT meter_id, y / nullif(lag(y) OVER (PARTITION BY meter_id ORDER BY t), 0) - 1 AS change
+    FROM {DAILY_METER_SERIES}
+),
+scored AS (
+    SELECT *, abs(change - avg(change) OVER meter) / stddev_samp(change) OVER meter AS z
+    FROM changes WHERE change IS NOT NULL WINDOW meter AS (PARTITION BY meter_id)
+)
+SELECT meter_id, count(*)::INT AS changes, avg(change) AS mean_change, stddev_samp(change) AS std_change,
+       avg((z < 1)::INT) AS within_1, avg((z < 2)::INT) AS within_2, avg((z < 3)::INT) AS within_3,
+       quantile_cont(z, 0.68) AS z_68, quantile_cont(z, 0.95) AS z_95, quantile_cont(z, 0.997) AS z_997,
+       max(z) < 4 AS all_within_4
+FROM scored GROUP BY meter_id HAVING max(change) - min(change) > 1e-9
+"""

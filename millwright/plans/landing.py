@@ -1,7 +1,8 @@
 """Loading downloaded files: archives, drifting CSV layouts, service responses, web pages and text dumps."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, IntegralType, StructType
@@ -11,11 +12,12 @@ from millwright.functions.dates import from_epoch, parse_date, parse_duration
 from millwright.functions.nested import computed_once, map_access
 from millwright.functions.numbers import UNSIGNED_DECIMAL, decimal_number, parse_number, whole_number
 from millwright.functions.strings import file_stem, regex_group, split_lines, strip
-from millwright.operators.aggregates import conditional_share, group_aggregate
+from millwright.operators.aggregates import conditional_share, group_aggregate, group_having
 from millwright.operators.cleaning import dedupe
 from millwright.operators.joins import join_anti, tag_intervals
 from millwright.operators.reshape import flatten_nested
 from millwright.operators.similarity.graphs import neighbor_label_counts
+from millwright.operators.stats.curves import fit_curves
 from millwright.operators.text.pages import html_table_rows
 from millwright.runtime import pin, spread
 from millwright.sources.archives import unpack_archives
@@ -270,6 +272,33 @@ def case_counts_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def logistic_growth(t: np.ndarray, plateau: np.ndarray, rate: np.ndarray, midpoint: np.ndarray) -> np.ndarray:
+    """Growth that levels off."""
+    return plateau / (1 + np.exp(-rate * (t - midpoint)))
+
+
+def _logistic_starts(t: np.ndarray, y: np.ndarray) -> dict[str, np.ndarray]:
+    rates = np.array([-100, -10, 3, 10, 30, 100]) / np.ptp(t)
+    return {"plateau": y[np.abs(y).argmax()], "rate": rates, "midpoint": np.quantile(t, np.linspace(0.05, 0.95, 7))}
+
+
+def case_growth_curves(
+    spark: SparkSession,
+    data_dir: str,
+    formula: Callable[..., np.ndarray] = logistic_growth,
+    start: Mapping[str, float] | Callable = _logistic_starts,
+) -> DataFrame:
+    """Fit a formula of the days since its first report, by default logistic growth, to each country's cumulative cases.
+
+    A country needs ten different totals. See ``fit_curves`` for the starting values; a failed fit gives nulls.
+    """
+    totals = pin(case_counts_daily(spark, data_dir).drop("new_qty"))
+    figures = {"different": F.count_distinct("cum_qty"), "first_date": F.min("report_date")}
+    countries = group_having(totals, "country", F.col("different") >= 10, **figures)
+    days = totals.join(countries, "country").withColumn("t", F.datediff("report_date", "first_date"))
+    return fit_curves(days, "t", "cum_qty", "country", formula, start)
+
+
 def roster_stats_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Scrape players' season figures from stored team pages into the table ``player_stats``, and return the table.
 

@@ -1,23 +1,31 @@
 """Timestamped readings and events: regular periods, gaps, moving statistics and control limits."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
-from millwright.functions.conditional import present
+from millwright.functions.conditional import case_when, ordered_category, present
 from millwright.functions.dates import convert_timezone, date_parts, date_round, format_datetime
-from millwright.operators.aggregates import group_aggregate
+from millwright.functions.numbers import exact_sum
+from millwright.operators.aggregates import group_aggregate, row_aggregate
 from millwright.operators.blocks import Blocks, Running
 from millwright.operators.cleaning import carried_value, interpolated_value, with_known_neighbors
 from millwright.operators.joins import asof_grid
 from millwright.operators.reliability import control
+from millwright.operators.reshape import melt, pivot, tidy
+from millwright.operators.selection import select_columns, slice_rows, slice_time
 from millwright.operators.sets import union_all
 from millwright.operators.timeseries.periods import resample
-from millwright.operators.windows import lagged, moving, rolling_time, shift
+from millwright.operators.windows import lagged, moving, rolling_time, row_number, shift
 from millwright.runtime import pin
+from millwright.sources.stored import JobOutput
 from millwright.sources.tables import distinct_readings, read_table
 
 READING_ORDER = ["ts", "reading_id"]
 GRAINS = ("hour", "day", "week", "month")
+WEEKDAYS = ["mon", "tue", "wed", "thu", "fri", "sat", "sun"]
 
 
 def _meter_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,3 +124,43 @@ def event_local_calendar(spark: SparkSession, data_dir: str, zone: str = "Americ
         date_round("local_ts", "hour", "nearest").alias("nearest_hour"),
         (F.col("ts") - F.col("previous_ts")).cast("long").alias("gap_seconds"),
     )
+
+
+def plant_week_sheet(
+    spark: SparkSession,
+    data_dir: str,
+    first: str = "2023-01",
+    last: str = "2023-04",
+    start: int = 1,
+    stop: int | None = None,
+    columns: Sequence[str] = (),
+    of_type: str | None = None,
+    output: str | None = None,
+) -> DataFrame:
+    """Lay out a period's power use as a sheet: a row per plant, week and measure, a column per weekday, and totals.
+
+    ``first`` and ``last`` each name a year, month or day that is included whole. A page runs from position ``start`` to
+    ``stop``, both included, and may be narrowed to some ``columns`` or to those ``of_type``, such as double. The same
+    figures are published as ``tidy_sheet``, with a row per plant, week and weekday and a column per measure.
+    """
+    valued = distinct_readings(spark, data_dir, "plant_location", "ts", "value").where(present("value"))
+    readings = slice_time(valued, "ts", str(first), str(last))
+    calendar = {"week_end": F.date_add(F.to_date("ts"), 6 - F.weekday("ts")), "weekday": F.weekday("ts")}
+    week, measures = ["plant_location", "week_end"], {"power": exact_sum("value"), "readings": F.count("*")}
+    days = group_aggregate(readings.withColumns(calendar), [*week, "weekday"], **measures)
+    cells = melt(days, [*week, "weekday"], (), "measure")
+    wide = pin(pivot(cells, [*week, "measure"], "weekday", "value", dict(enumerate(WEEKDAYS))))
+    long = tidy(wide, week, "measure", WEEKDAYS, "weekday", list(measures))
+    JobOutput(spark, output).publish("tidy_sheet", long.orderBy(*week, ordered_category("weekday", WEEKDAYS)))
+
+    totalled = row_aggregate(row_aggregate(wide, WEEKDAYS, "sum"), WEEKDAYS, "mean")
+    across = {
+        "weekend_share": F.try_divide(F.zeroifnull("sat") + F.zeroifnull("sun"), "week_total"),
+        "top_day": case_when((F.col(day) >= F.greatest(*WEEKDAYS) - 1e-6, day) for day in WEEKDAYS),
+    }
+    sheet = totalled.withColumnsRenamed({"row_sum": "week_total", "row_mean": "day_mean"}).withColumns(across)
+    page = row_number(sheet, (), ["week_end", "plant_location", "measure"], "position")
+    if start > 1 or stop is not None:
+        page = slice_rows(pin(page), "position", start - 1, stop)
+    dtype = type(DataType.fromDDL(of_type)) if of_type else None
+    return select_columns(page, columns, dtype) if columns or dtype else page

@@ -72,3 +72,22 @@ SELECT event_id, local_ts, (isodow(local_ts) - 1)::INT AS weekday, weekofyear(lo
        (epoch_us(e.ts) - epoch_us(p.ts)) // 1000000 AS gap_seconds
 FROM zoned e ASOF LEFT JOIN (SELECT DISTINCT user_id, ts FROM zoned) p ON p.user_id = e.user_id AND p.ts < e.ts
 """
+
+PLANT_WEEK_SHEET = f"""
+WITH days AS (
+    SELECT plant_location, ts::DATE + (7 - isodow(ts))::INT AS week_end, lower(strftime(ts, '%a')) AS day,
+           isodow(ts) AS day_no, fsum(value) AS power, count(*)::DOUBLE AS readings
+    FROM {READINGS} WHERE value IS NOT NULL AND ts >= '2023-01-01' AND ts < '2023-05-01' GROUP BY ALL
+),
+cells AS (
+    SELECT *, max(v) OVER (PARTITION BY plant_location, week_end, measure) AS top
+    FROM (SELECT *, unnest(['power', 'readings']) AS measure, unnest([power, readings]) AS v FROM days)
+)
+SELECT plant_location, week_end, measure,
+       {", ".join(f"max(v) FILTER (day = '{day}') AS {day}" for day in "mon tue wed thu fri sat sun".split())},
+       sum(v) AS week_total, avg(v) AS day_mean,
+       sum(if(day_no > 5, v, 0)) / nullif(week_total, 0) AS weekend_share,
+       arg_min(day, day_no) FILTER (v >= top - 1e-6) AS top_day,
+       row_number() OVER (ORDER BY week_end, plant_location, measure) AS position
+FROM cells GROUP BY plant_location, week_end, measure
+"""

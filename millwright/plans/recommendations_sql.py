@@ -57,3 +57,32 @@ SELECT user_id, (row_number() OVER (PARTITION BY user_id ORDER BY predicted DESC
        product_id, predicted
 FROM candidates ANTI JOIN rated USING (user_id, product_id) QUALIFY position <= 5
 """
+
+PREDICTIONS_BY_USERS = f"""(
+    WITH rated AS (
+        SELECT *, sqrt(sum(rating * rating) OVER (PARTITION BY user_id)) AS norm,
+               sum(rating) OVER (PARTITION BY user_id) / count(DISTINCT product_id) OVER () AS mean
+        FROM {LATEST_RATINGS}
+    ),
+    alike AS (
+        SELECT a.user_id, b.user_id AS other, a.mean, b.mean AS other_mean,
+               sum(a.rating * b.rating) / max(a.norm * b.norm) AS similarity
+        FROM rated a JOIN rated b USING (product_id) GROUP BY ALL HAVING sum(a.rating * b.rating) <> 0
+    ),
+    users AS (
+        SELECT user_id, mean, sum(similarity * other_mean) AS base, sum(abs(similarity)) AS weight
+        FROM alike GROUP BY ALL
+    ),
+    sums AS (
+        SELECT alike.user_id, product_id, sum(similarity * rating) AS votes
+        FROM alike JOIN rated ON other = rated.user_id GROUP BY ALL
+    )
+    SELECT user_id, product_id, rating, round(users.mean + (votes - base) / weight, 6) AS predicted
+    FROM sums JOIN users USING (user_id) LEFT JOIN rated USING (user_id, product_id)
+)"""
+
+RECOMMEND_BY_USERS = f"""
+SELECT user_id, (row_number() OVER (PARTITION BY user_id ORDER BY predicted DESC, product_id))::INT AS position,
+       product_id, predicted
+FROM {PREDICTIONS_BY_USERS} WHERE rating IS NULL QUALIFY position <= 5
+"""

@@ -130,9 +130,8 @@ FROM yearly, range(1, 6) steps(i)
 
 CLAIMS_DATABASE_COPY = "SELECT DISTINCT clm_sk, dealer_no, ro_dt, usd_remb_clm_amt, contdesc FROM claims"
 
-DEALER_COST_SCORECARD = f"""
-SELECT dealer_no, count(*) AS n, avg(amount) AS mean,
-       mean - 1.959963984540054 * stddev_samp(amount) / sqrt(n) AS ci_low, 2 * mean - ci_low AS ci_high,
+DEALER_COST_FIGURES = f"""
+SELECT dealer_no, count(*) AS n, avg(amount) AS mean, stddev_samp(amount) / sqrt(n) AS std_error,
        first(clm_sk ORDER BY amount DESC, clm_sk) AS largest_clm_sk, max(amount) AS largest_amt,
        list_sum(max(amount, 5)) / sum(amount) AS top_share
 FROM (SELECT *, usd_remb_clm_amt AS amount FROM {CLAIMS}) WHERE amount > 0 GROUP BY dealer_no
@@ -143,3 +142,16 @@ SELECT fail_part_no, shrt_part_no, count(*) AS claim_qty, sum(granted)::BIGINT A
 FROM (SELECT clm_sk, shrt_part_no, sum(adj_part_qty) AS granted FROM replacements WHERE adj_part_qty > 0 GROUP BY ALL)
 JOIN {CLAIMS} USING (clm_sk) WHERE shrt_part_no <> fail_part_no GROUP BY ALL
 """
+
+CLAIM_PARTS_RECONCILIATION = f"""
+WITH lines AS (
+    SELECT clm_sk, count(*) AS line_qty, sum(repl_part_qty)::BIGINT AS asked_qty,
+           sum(adj_part_qty)::BIGINT AS granted_qty, list(shrt_part_no) AS parts
+    FROM replacements GROUP BY clm_sk
+)
+SELECT clm_sk,
+       CASE WHEN c.clm_sk IS NULL THEN 'no_claim' WHEN line_qty IS NULL THEN 'no_lines' ELSE 'matched' END AS status,
+       fail_part_no, {PART_COST} AS part_cost, coalesce(line_qty, 0) AS line_qty, asked_qty, granted_qty,
+       part_cost / nullif(granted_qty, 0) AS unit_cost, list_contains(parts, fail_part_no) AS failed_part_listed
+FROM {CLAIMS} c FULL JOIN lines USING (clm_sk)
+"""

@@ -8,11 +8,9 @@ import math
 from datetime import date, datetime
 
 import pytest
-from pyspark.sql.types import StructType
 
 from millwright.plans import claim_models, claim_statistics, text_models, vectors
 from millwright.plans.catalog import JOBS
-from millwright.sources.tables import SCHEMAS
 from tests.support import assert_same_rows, duck, sql_of
 
 FEATURE = {"featureGroupType": "ENGINE", "engineerDescription": "V6"}
@@ -59,6 +57,9 @@ FILE_ROWS = [
 
 TEXTS = ["", " \t\n", "ÉTÉ été x² under_score", "\U0001d49cｚ ｚ\U0001d49c", "it's'a/c\x0bGREAT,great"]
 
+# The first two users cancel out, the third opposes the first, and the last has no direction.
+SIGNED_SCORES = [[1, 1, None, None, 2], [1, -1, 5, None], [-2, None, None, 4], [None, None, 3, 0, None, 1], [0, 0]]
+
 CASES = {
     "build_records": ([{"doc": doc} for doc in BUILD_DOCUMENTS], "flatten_build_records equipment_pivot"),
     "feed_lines": ([{"line": line} for line in FEED_LINES], "stream_feed_originals"),
@@ -80,6 +81,14 @@ CASES = {
         [{"user_id": 1, "ts": datetime(2023, 11, 5, hour, 30)} for hour in (4, 5, 5, 6, 7)],
         "event_local_calendar",
     ),
+    "reviews": (
+        [
+            {"user_id": user, "product_id": product, "score": score, "review_time": datetime(2020, 1, 1)}
+            for user, scores in enumerate(SIGNED_SCORES)
+            for product, score in enumerate(scores)
+        ],
+        "recommend_by_users",
+    ),
     "embeddings": (
         [{"embedding": v, "label": 1} for v in ([0.0] * 64, [0.0] * 64, [1.0] * 63, [math.nan] * 64, [1.0] * 64)],
         "knn_vote",
@@ -87,20 +96,6 @@ CASES = {
 }
 
 
-@pytest.fixture
-def folder_with(tables):
-    """Writes tables from rows given as dictionaries. The first column counts up, and columns not given are null."""
-
-    def write(**contents: list[dict]) -> str:
-        def filled(name: str, rows: list[dict]) -> list[tuple]:
-            columns = StructType.fromDDL(SCHEMAS[name]).names
-            return [(i, *map(row.get, columns[1:])) for i, row in enumerate(rows)]
-
-        return tables(**{name: (SCHEMAS[name], filled(name, rows)) for name, rows in contents.items()})
-
-    return write
-
-
 @pytest.mark.parametrize(
     ("table", "name"), [(table, name) for table, (_, names) in CASES.items() for name in names.split()]
 )

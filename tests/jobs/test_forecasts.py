@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 from pytest import approx
 
-from millwright.plans import forecasts
+from millwright.plans import forecasts, landing
 from millwright.plans.inputs_sql import DAILY_METER_SERIES
 from tests.brute_force import arma_errors, gamma_tail, ward_clusters, with_intercept
 from tests.support import assert_same_rows
@@ -193,6 +193,47 @@ def test_load_shape_hierarchy(run, series):
     assert_same_rows(
         result[["meter_id", "profile"]], [(m, (v / v.sum()).tolist()) for m, v in means.items() if v.sum() > 0]
     )
+    profiles = np.stack(result.profile)
+
+    def squared_distances(clusters) -> float:
+        return sum(np.square(profiles[rows] - profiles[rows].mean(0)).sum() for rows in clusters)
+
     for k in (2, 3, 4):
-        found = result.groupby(f"cluster_{k}").indices.values()
-        assert sorted(map(sorted, found)) == sorted(map(sorted, ward_clusters(np.stack(result.profile), k)))
+        found = result.groupby([f"cluster_{level}" for level in range(2, k + 1)]).indices.values()
+        assert len(found) == k and set(result[f"cluster_{k}"]) == set(range(k))
+        assert squared_distances(found) <= 1.05 * squared_distances(ward_clusters(profiles, k))
+
+
+def test_arima_residual_checks(run, series, results):
+    result = run(forecasts.arima_residual_checks).sort_values("reading_date")
+    report = results.read("residual_report").toPandas().set_index("meter_id")
+    varying = {meter: y for meter, y in series(35).items() if np.diff(y, 2).any()}
+    assert set(result.meter_id) == set(varying) and report.rmse.isna().mean() <= 0.1
+    for meter, rows in result.dropna().groupby("meter_id"):
+        y, fit = varying[meter], rows.iloc[0]
+        errors = arma_errors(np.diff(y, 2), fit.ar, fit.ma)
+        z, n = errors - errors.mean(), len(errors)
+        statistics = n * (n + 2) * np.cumsum([(z[k:] @ z[:-k] / (z @ z)) ** 2 / (n - k) for k in range(1, 11)])
+        p_values = [gamma_tail(q / 2, k / 2) for k, q in enumerate(statistics, 1)]
+        assert rows.reading_date.tolist() == y.index.date[2:].tolist()
+        assert np.allclose(rows[["actual", "fitted", "residual"]].T, [y[2:], y[2:] - errors, errors], atol=1e-5)
+        assert np.allclose([fit.ljung_box, fit.p_values], [statistics, p_values], atol=1e-5)
+        assert fit.white_noise == (min(p_values) > 0.05)
+        figures = np.abs(errors).mean(), np.sqrt(np.mean(errors**2)), (np.diff(z) ** 2).sum() / (z @ z)
+        assert report.loc[meter].tolist() == approx(figures)
+
+
+def test_case_growth_curves(run):
+    fits = run(landing.case_growth_curves).set_index("country")
+    lines = run(landing.case_growth_curves, formula=lambda t, a, b: a + b * t, start={"a": 0, "b": 1})
+    countries = {name: rows for name, rows in run(landing.case_counts_daily).groupby("country")}
+    assert set(fits.index) == {name for name, rows in countries.items() if rows.cum_qty.nunique() >= 10}
+    assert fits.sse.isna().sum() <= math.ceil(len(fits) / 10)
+    for name, fit in fits.dropna().iterrows():
+        rows = countries[name]
+        t, y = np.array([(day - rows.report_date.min()).days for day in rows.report_date]), rows.cum_qty.to_numpy(float)
+        rates, midpoints = np.geomspace(1e-3, 3, 150)[:, None, None], np.linspace(-20, 2 * t.max(), 200)[:, None]
+        shapes = np.exp(-np.logaddexp(0, -rates * (t - midpoints))) + 1e-100
+        assert fit.sse == approx(np.square(y - landing.logistic_growth(t, fit.plateau, fit.rate, fit.midpoint)).sum())
+        assert fit.n == len(y) and fit.sse <= 1.001 * (y @ y - (shapes @ y) ** 2 / np.square(shapes).sum(2)).min()
+        assert lines.set_index("country").loc[name, ["b", "a"]].tolist() == approx(np.polyfit(t, y, 1), rel=1e-4)

@@ -9,9 +9,11 @@ from pytest import approx
 
 from millwright.ml.estimators import batch_score
 from millwright.plans import claim_models, recommendations, text_models, vectors
-from millwright.plans.inputs import REVIEW_STOP_WORDS
-from millwright.plans.inputs_sql import MEASURE_LIST, MEASURED_CLAIMS
+from millwright.plans.catalog import JOBS
+from millwright.plans.inputs import MARKUP_WORDS, REVIEW_STOP_WORDS
+from millwright.plans.inputs_sql import CLAIMS, MEASURE_LIST, MEASURED_CLAIMS
 from millwright.plans.recommendations_sql import LATEST_RATINGS
+from millwright.runtime import concurrently
 from tests.brute_force import auc, distances, tfidf_matrix, words
 from tests.support import assert_same_rows
 
@@ -50,7 +52,7 @@ def test_classifier_comparison(run, db, results):
     areas = pd.Series({key: auc(rows.final_target, rows.score) for key, rows in result.groupby(["model", "fold"])})
     by_model = areas.groupby(level=0).mean()
     assert by_model.max() >= 0.68 and (by_model >= 0.6).sum() >= 6, by_model
-    assert_same_rows(results.table("fold_report").read().select("model", "fold", "auc"), areas.reset_index())
+    assert_same_rows(results.read("fold_report").select("model", "fold", "auc"), areas.reset_index())
 
 
 def test_ensemble_vote_stack(run):
@@ -107,14 +109,14 @@ def test_safety_complaint_triage(run, complaints, results):
     test = _held_out(result, 0.5, 0.05)
     recalls = (test.predicted == test.final_target).groupby(test.final_target).mean()
     assert len(result) == len(complaints) and result.probability.between(0, 1).all() and recalls.mean() >= 0.65
-    assert_same_rows(results.table("test_report").read().select("final_target", "class_recall"), recalls.items())
-    assert results.table("telling_terms").read().count() == 50
+    assert_same_rows(results.read("test_report").select("final_target", "class_recall"), recalls.items())
+    assert results.read("telling_terms").count() == 50
 
 
 def test_review_sentiment_search(run, frame, results):
     result = run(text_models.review_sentiment_search)
     test = _held_out(result, 0.1, 0.03)
-    search = results.table("search_results").read().toPandas()
+    search = results.read("search_results").toPandas()
     assert (test.predicted == test.label).mean() >= 0.8
     assert search.fold_scores.map(len).tolist() == [3] * 6
     assert search.merge(result[["penalty", "c"]].drop_duplicates()).mean_score.item() == search.mean_score.max()
@@ -145,7 +147,7 @@ def test_complaint_clusters(run, weights, results):
     means = np.array([x[result.cluster == cluster].mean(0) for cluster in range(3)])
     gaps = np.sqrt(1 - 2 * x @ means.T + np.square(means).sum(1))
     assert np.allclose(result.distance, gaps[range(len(x)), result.cluster], atol=1e-6)
-    assert (gaps.argmin(1) == result.cluster).mean() >= 0.98 and results.table("cluster_terms").read().count() == 30
+    assert (gaps.argmin(1) == result.cluster).mean() >= 0.98 and results.read("cluster_terms").count() == 30
 
 
 def test_complaint_latent_terms(run, weights):
@@ -189,9 +191,11 @@ def test_review_topics(run, db):
         assert not (rows.groupby("topic").weight.diff() > 0).any()
 
 
-def test_similar_words(run):
+def test_similar_words(run, db):
     result = run(text_models.similar_words)
     assert set(result.relation) == {"similar", "analogy"} and (result.groupby("prompt").size() == 5).all()
+    vocabulary = {word for (text,) in db.sql("SELECT text FROM reviews").fetchall() for word in words(text)}
+    assert set(result.prompt[result.relation == "similar"]) == vocabulary - set(MARKUP_WORDS)
     praise = {"great", "delicious", "excellent", "perfect", "good", "fresh"}
     assert result[result.prompt.isin(praise)].word.isin(praise).mean() >= 0.5
 
@@ -249,3 +253,57 @@ def test_recommend_factors(run, db):
 def test_claim_amount_trees_beat_the_mean_on_newer_claims(run):
     result = run(claim_models.claim_amount_trees)
     assert len(result) == 3 and (result.r2 > 0.1).all(), result
+
+
+def test_symptom_multiclass_roc(run, db, results):
+    claims = db.sql(f"SELECT * FROM {CLAIMS} WHERE symp_class_nm IS NOT NULL").df()
+    terms, older = claims.contdesc.map(lambda text: words(text, 2), "ignore").explode(), claims.ro_dt < "2022-01-01"
+    counts = pd.crosstab(terms.index, terms.to_numpy()).reindex(claims.index, fill_value=0)
+    counts = counts.loc[:, counts[older].sum() > 0]
+    smoothed = counts[older].groupby(claims.symp_class_nm).sum().T + 1
+    logs = counts[~older] @ np.log(smoothed / smoothed.sum()) + np.log(claims.symp_class_nm[older].value_counts())
+    chances = np.exp(logs.sub(np.logaddexp.reduce(logs.to_numpy(), axis=1), axis=0)).stack()
+    rows, classes = (chances.index.get_level_values(level) for level in (0, 1))
+    pairs = pd.DataFrame({"curve": "class:" + classes, "positive": claims.symp_class_nm[rows].to_numpy() == classes})
+    pairs["threshold"] = chances.round(6).to_numpy()
+    curves, areas = {}, {}
+    for name, own in pd.concat([pairs, pairs.assign(curve="micro")]).groupby("curve"):
+        reached = pd.crosstab(own.threshold, own.positive).iloc[::-1].cumsum()
+        curves[name], areas[name] = reached / reached.max(), auc(own.positive, own.threshold)
+    macro_auc = np.mean([area for name, area in areas.items() if name != "micro"])
+    loss = -np.log(chances[pairs.positive.to_numpy()].clip(1e-15)).mean()
+    expected = [(n, t, tpr, fpr, areas[n], macro_auc, loss) for n in curves for t, fpr, tpr in curves[n].itertuples()]
+    assert_same_rows(run(claim_models.symptom_multiclass_roc), expected)
+    macro = results.read("macro_curve").toPandas()
+    of_classes = [np.insert(curve.to_numpy(), 0, 0, axis=0).T for name, curve in curves.items() if name != "micro"]
+    assert set(macro.fpr) == {fpr for curve in of_classes for fpr in curve[0]}
+    assert macro.tpr.tolist() == approx(np.mean([np.interp(macro.fpr, *curve) for curve in of_classes], axis=0))
+
+
+def test_safety_forest_report(run, results):
+    result = run(claim_models.safety_forest_report)
+    tests = [rows for _, rows in result[result.split == "test"].groupby("repetition")]
+    assert [len(rows) for rows in tests] == [-(-result.clm_sk.nunique() // 5)] * 5
+    assert (result.probability.isna() == (result.split == "train")).all()
+    assert all(0.1 < a.clm_sk.isin(b.clm_sk).mean() < 0.3 for a, b in combinations(tests, 2))
+    assert np.mean([auc(rows.final_target, rows.probability) for rows in tests]) >= 0.65
+    losses = [-np.log((1 - rows.final_target - rows.probability).abs().clip(1e-15)).mean() for rows in tests]
+    for report in (result, results.read("repetition_report").toPandas()):
+        assert_same_rows(report[["repetition", "log_loss"]].drop_duplicates(), enumerate(losses))
+    assert np.allclose(result.importances.map(sum), 1)
+    if len(result) >= 5 * 20_000:
+        share = result.final_target.mean()
+        assert np.mean(losses) < -share * np.log(share) - (1 - share) * np.log(1 - share)
+        assert results.read("measure_ranking").where("position = 1").first().measure.startswith("labor")
+
+
+def test_models_do_not_depend_on_how_their_input_is_partitioned(spark, data_dir, default_result, tmp_path):
+    names = """
+        ensemble_vote_stack symptom_class_scoring safety_forest_report safety_complaint_triage document_multilabel
+        complaint_clusters review_topics similar_words claim_isolation_anomalies load_shape_hierarchy
+    """.split()
+    for table in ("claims", "documents", "labels", "reviews", "plant_readings"):
+        spark.read.parquet(f"{data_dir}/{table}.parquet").repartition(3).write.parquet(f"{tmp_path}/{table}.parquet")
+    reruns = concurrently(spark, lambda name: JOBS[name](spark, str(tmp_path)).toPandas(), names, threads=4)
+    for name, rerun in zip(names, reruns):
+        assert_same_rows(rerun, default_result(name).to_pandas(), rel=1e-6)
