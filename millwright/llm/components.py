@@ -5,7 +5,7 @@ from itertools import cycle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millwright.runtime import pin
+from millwright.runtime import loop_pin
 
 
 def _large_star(edges: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -29,10 +29,11 @@ def star_components(links: DataFrame) -> DataFrame:
     """
     ends = links.toDF("a", "b").where(F.col("a") != F.col("b"))
     edges = ends.select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low"))
+    pin_edges, pin_nodes = loop_pin(), loop_pin()
     for step in cycle((_large_star, _small_star)):
-        edges = pin(edges.distinct())
-        both_ways = edges.selectExpr("stack(2, high, low, low, high) AS (node, neighbor)")
-        nodes = pin(both_ways.groupBy("node").agg(F.min("neighbor").alias("lowest"), F.count("*").alias("degree")))
+        edges = pin_edges(edges.distinct())
+        by_node = edges.selectExpr("stack(2, high, low, low, high) AS (node, neighbor)").groupBy("node")
+        nodes = pin_nodes(by_node.agg(F.min("neighbor").alias("lowest"), F.count("*").alias("degree")))
         if nodes.where("lowest < node AND degree > 1").isEmpty():
             return nodes.select("node", F.least("node", "lowest").alias("component"))
         edges = step(edges, nodes)

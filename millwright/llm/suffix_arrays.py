@@ -155,13 +155,15 @@ class Layout:
     def suffix_array(self, portions: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
         """Sort entries, and take out those that a smaller document has just alike. Gives the array and their spans.
 
-        The sort merges the runs that it finds, so portions that are suffix arrays already merge in linear time.
+        The entries of a repeated row count once. The sort merges the runs that it finds, so portions that are suffix
+        arrays already merge in linear time.
         """
         entries = np.concatenate(portions)
         entries = entries[np.argsort(entries, kind="stable")]
         repeated = _has_smaller_document(self._contents(entries), entries.view(self.fields)["document"])
-        later = entries[repeated].view(self.fields)
-        return entries[~repeated], self._spans(later, later["near"], later["far"])
+        different = run_starts(entries)
+        later = entries[repeated & different].view(self.fields)
+        return entries[~repeated & different], self._spans(later, later["near"], later["far"])
 
     def mark_neighbors(self, array: np.ndarray) -> None:
         """Mark the suffixes that share their key with another of the same suffix array."""
