@@ -21,6 +21,16 @@ from millwright.llm.support import offsets_of, portions, ranges, readable
 # The split pattern that belongs to the published 50k byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The letters and digits that Unicode gained after version 16, in hexadecimal. Published tokenizers split texts as if
+# they were unassigned, whereas the regex package follows the latest version.
+_NEWER_CHARACTERS = """
+    558 58B-58C 88F C5C CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF 10940-10959
+    10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F 12475-1247F 12550-12686 16EA0-16EB8 16EBB-16ED3
+    16FF2-16FF3 16FF4-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168
+    1D6A6 1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4
+    1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+"""
+
 _WIDTHS = (4, 6, 8, 12, 16, 24, 32, 64, 128, 256)
 _PADDING = -1
 _NO_RANK = np.iinfo(np.int32).max
@@ -109,14 +119,23 @@ class BytePairCodec:
 
     def encode_texts(self, texts: list[str]) -> pa.ListArray:
         """The ids of some texts. Each different piece among them is encoded once."""
-        split = regex.compile(self.pattern).findall
-        pieces = pa.array([split(text) for text in texts], pa.list_(pa.binary()))
+        pieces = pa.array(self._split(texts), pa.list_(pa.binary()))
         coded = pieces.flatten().dictionary_encode()
         ids, counts = self._encode_pieces(coded.dictionary.to_pylist())
         used = coded.indices.to_numpy()
         ends = offsets_of(counts[used])[pieces.offsets.to_numpy()]
         return pa.ListArray.from_arrays(ends, ids[ranges(offsets_of(counts)[used], counts[used])])
 
+    def _split(self, texts: list[str]) -> list[list[str]]:
+        find = regex.compile(self.pattern).findall
+        newer = "[" + regex.sub(r"\s*(\w+)\s*", lambda code: chr(int(code[1], 16)), _NEWER_CHARACTERS) + "]"
+
+        def find_masked(text: str) -> list[str]:
+            return [text[slice(*at.span())] for at in regex.finditer(self.pattern, regex.sub(newer, "\uffff", text))]
+
+        needs_mask = pc.match_substring_regex(pa.array(texts, pa.string()), newer).to_pylist()
+        return [find_masked(text) if masked else find(text) for text, masked in zip(texts, needs_mask)]
+
     def _encode_pieces(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of one piece after another, and how many each has. A piece that is a token needs no merging."""
         sizes = np.fromiter(map(len, pieces), np.int64, len(pieces))

@@ -32,6 +32,12 @@ def test_pieces_of_every_length_merge_as_published(spark, name):
     assert BytePairCodec(ranks).encode_texts(texts).to_pylist() == list(map(published_encoder(ranks), texts))
 
 
+def test_characters_of_all_planes_split_as_published(ranks):
+    codes = [*range(0xD800), *range(0xE000, 0x20000), *range(0x20000, 0x110000, 61)]
+    texts = ["'s".join(map(chr, codes[start : start + 500])) for start in range(0, len(codes), 499)]
+    assert BytePairCodec(ranks).encode_texts(texts).to_pylist() == list(map(published_encoder(ranks), texts))
+
+
 def test_odd_texts_make_the_round_trip(docs, frame, prose, ranks):
     codec, encode = BytePairCodec(ranks), published_encoder(ranks)
     texts = [None, "", " ", "<|endoftext|>", "it's\r\n", "it's\r\n", prose(200_000), "z" * 20_000]
