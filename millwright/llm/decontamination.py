@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millwright.functions.hashing import hash_bucket
-from millwright.llm.support import code_points, offsets_of, portions, ranges, readable, unused_name
+from millwright.llm.support import code_points, offsets_of, portions, ranges, readable, unused_name, utf8
 from millwright.runtime import pin, setting
 
 _MATCHES = "array<struct<item_id: long, distance: int>>"
@@ -180,17 +180,18 @@ def with_benchmark_matches(
     null id, and repeated items count once. Each row is judged alone, so repeated rows get equal results. The column
     replaces any of that ``name``. An empty benchmark matches nothing, and an empty table gives no rows.
 
-    Documents are never shuffled. They are read once for each block of the benchmark, and stored between blocks, so
-    that only one block is held at a time.
+    A benchmark of one block takes one pass and no shuffle. Each further block takes a pass of its own, which keeps
+    only the digests of the texts that it found something in, and those are joined back once.
     """
     if not 0 <= error_rate < 1:
         raise ValueError("The error rate must be at least 0 and less than 1.")
-    found = unused_name("found", [*docs.columns, name])
-    result = docs.withColumn(found, F.array().cast(_MATCHES))
-    for number, items in enumerate(_item_blocks(benchmark, item_key, item_text)):
-        so_far = pin(result) if number else result
-        result = so_far.withColumn(found, F.concat(found, _block_matches(items, text, error_rate)))
-    return result.withColumn(name, F.sort_array(F.array_distinct(found))).drop(found)
+    by_block = (_block_matches(items, text, error_rate) for items in _item_blocks(benchmark, item_key, item_text))
+    matches, digest = next(by_block), F.sha2(utf8(text), 256)
+    key, found = (unused_name(column, [*docs.columns, name]) for column in ("digest", "found"))
+    if further := [pin(docs.select(digest, F.explode(some)).toDF(key, found).distinct()) for some in by_block]:
+        hits = pin(reduce(DataFrame.union, further).groupBy(key).agg(F.collect_list(found).alias(found)))
+        docs, matches = docs.join(hits, digest == F.col(key), "left"), F.concat(matches, F.coalesce(found, F.array()))
+    return docs.withColumn(name, F.sort_array(F.array_distinct(matches))).drop(key, found)
 
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
