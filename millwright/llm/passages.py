@@ -9,10 +9,10 @@ import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 from functools import reduce
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -26,6 +26,7 @@ _ROW = "shard int, entries binary, document long, version long, start long, end
 _SPAN = ["document", "version", "start", "end"]
 _CENSUS_STEP = 256
 _CROWDED_PER_SHARD = 4
+_TASKS_PER_PARTITION = 8
 
 
 def _shard_capacity(spark: SparkSession) -> int:
@@ -61,6 +62,12 @@ def _batched(portions: Iterable[np.ndarray], size: int) -> Iterator[list[np.ndar
         yield batch
 
 
+def _of_one_shard(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        starts = np.flatnonzero(run_starts(batch["shard"].to_numpy()))
+        yield from (batch[start:stop] for start, stop in zip(starts, [*starts[1:], len(batch)]))
+
+
 def _texts(docs: DataFrame, key: str, text: str, version: Column) -> DataFrame:
     rows = docs.where(F.col(key).isNotNull()).select(F.col(key).cast("long"), version, utf8(text))
     return rows.toDF("document", "version", "text")
@@ -193,7 +200,7 @@ class PassageIndex:
         """The spans that adding texts to some shards brings to light and, if asked for, their levels afterwards."""
         layout, capacity = Layout(self.length), _shard_capacity(texts.sparkSession)
 
-        def update(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def update(shard: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             levels = Levels(layout, capacity // 8)
             for batch in batches:
                 settled = batch.select(_SPAN).drop_null()
@@ -205,15 +212,20 @@ class PassageIndex:
             levels.settle()
             yield from (_span_rows(spans, wave) for spans in levels.take_spans())
             for array in levels.arrays if with_levels else ():
-                yield _entry_rows([wave[TaskContext.get().partitionId()]], [layout.pack(array)])
+                yield _entry_rows([shard], [layout.pack(array)])
+
+        def update_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for shard, own in groupby(_of_one_shard(batches), lambda batch: batch["shard"][0].as_py()):
+                yield from filter(len, update(shard, own))
 
         rows = self._suffix_arrays(texts, wave, max(capacity // 2, 1)).withColumn("stored", F.lit(False))
         if self.levels is not None:
             stored = self.levels.where(F.col("shard") % wave.step == wave.start).withColumn("stored", F.lit(True))
             rows = rows.unionByName(stored, allowMissingColumns=True)
-        task = (F.col("shard") / wave.step).cast("int")
-        by_shard = rows.repartitionById(len(wave), task).sortWithinPartitions(F.desc("stored"))
-        return by_shard.mapInArrow(lambda batches: filter(len, update(batches)), _ROW)
+        # The shards of a very large corpus outnumber what Spark can schedule, so a task may take several in turn.
+        tasks = min(len(wave), _TASKS_PER_PARTITION * task_count(texts.sparkSession))
+        dealt = rows.repartitionById(tasks, (F.col("shard") / wave.step).cast("int") % tasks)
+        return dealt.sortWithinPartitions("shard", F.desc("stored")).mapInArrow(update_each, _ROW)
 
 
 def with_repeated_spans(

@@ -74,6 +74,12 @@ def test_batches_checked_against_a_stored_index_give_the_result_of_one_run(spark
     assert_same_rows(found.select("doc_id", "spans"), expected_spans(rows)[60:])
 
 
+def test_more_shards_than_tasks(docs):
+    rows = patchwork(120, "abcdefgh ")
+    found = PassageIndex(50, shards=5000).with_repeats(docs(rows))
+    assert_same_rows(found.select("doc_id", "spans"), expected_spans(rows))
+
+
 def test_removal_keeps_columns_and_whole_characters(docs, prose):
     shared = prose(20)
     # The accented letters share their first byte, so the match ends inside one.
