@@ -1,5 +1,6 @@
 """A content-addressed store of WARC records: each payload once under its SHA-256, and exact headers apart."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -13,6 +14,7 @@ from millwright.runtime import hadoop_path, pin
 
 _HEADERS = "file string, position long, warc_header binary, http_header binary, trailer binary, digest string"
 _PAYLOADS = "digest string, packed binary"
+_BATCH_BYTES = 1 << 23
 # How the WARC 1.1 standard marks a revisit whose payload equals an earlier one.
 _SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
@@ -25,9 +27,17 @@ def _pack(payloads: pa.Array) -> pa.Array:
     return pa.array(map(zstandard.ZstdCompressor().compress, each_text(payloads)), pa.binary())
 
 
-def _unpack(packed: pa.Array) -> pa.Array:
+def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows with ``payload`` expanded, in batches whose size is bounded however well it was compressed."""
     expand = zstandard.ZstdDecompressor().decompress
-    return pa.array((expand(payload) if payload else b"" for payload in each_text(packed)), pa.binary())
+    for batch in batches:
+        column, payloads, held = batch.schema.get_field_index("payload"), [], 0
+        for done, packed in enumerate(each_text(batch[column]), 1):
+            payloads.append(packed and expand(packed))
+            held += len(payloads[-1])
+            if held >= _BATCH_BYTES or done == len(batch):
+                yield batch[done - len(payloads) : done].set_column(column, "payload", pa.array(payloads, pa.binary()))
+                payloads, held = [], 0
 
 
 def _different_payloads(df: DataFrame, payload: Column) -> DataFrame:
@@ -164,14 +174,12 @@ class Archive:
         """
         payload, digest = F.col("payload"), F.col("digest")
         failure = F.raise_error(F.concat(F.lit("The archive lacks the true payload of digest "), digest))
-        filled = (
-            self.headers.where(digest.isNotNull())
-            .join(self.payloads, "digest", "left")
-            .withColumn("payload", F.arrow_udf(_unpack, "binary")(utf8("packed")))
-            .withColumn("payload", F.when(_digest(payload) == digest, payload).otherwise(failure))
-        )
+        joined = self.headers.where(digest.isNotNull()).join(self.payloads, "digest", "left")
+        packed = joined.withColumn("payload", utf8("packed")).drop("packed")
+        verified = F.when(_digest(payload) == digest, payload).otherwise(failure)
+        filled = packed.mapInArrow(_unpacked, packed.schema.toNullable()).withColumn("payload", verified)
         bare = self.headers.where(digest.isNull()).withColumn("payload", F.lit(b""))
-        return filled.drop("packed").unionByName(bare).select("file", "position", *PARTS)
+        return filled.unionByName(bare).select("file", "position", *PARTS)
 
 
 def capture_index(records: DataFrame) -> DataFrame:
