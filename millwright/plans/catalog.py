@@ -41,6 +41,7 @@ JOBS = {
         warranty.companion_replacements,
         warranty.claim_audit_sample,
         warranty.claim_parts_reconciliation,
+        warranty.variant_yearly_change,
         reliability.weibull_plot_positions,
         reliability.weibull_rank_regression,
         reliability.weibull_mle,

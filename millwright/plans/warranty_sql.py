@@ -155,3 +155,12 @@ SELECT clm_sk,
        part_cost / nullif(granted_qty, 0) AS unit_cost, list_contains(parts, fail_part_no) AS failed_part_listed
 FROM {CLAIMS} c FULL JOIN lines USING (clm_sk)
 """
+
+VARIANT_YEARLY_CHANGE = f"""
+SELECT mto_sk, mdl_yr, mdl_nm, fctry_cd, trim_nm, sum(sign)::BIGINT AS claim_change,
+       fsum(sign * coalesce(usd_remb_clm_amt, 0)) AS cost_change
+FROM vehicle_models LEFT JOIN (
+    SELECT *, CASE year(ro_dt) WHEN 2022 THEN 1 WHEN 2021 THEN -1 END AS sign FROM {CLAIMS} JOIN vehicles USING (vin_sk)
+) USING (mto_sk)
+GROUP BY ALL
+"""
