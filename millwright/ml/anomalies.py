@@ -13,7 +13,7 @@ from millwright.functions.hashing import hash_bucket, uniform
 from millwright.functions.nested import array_literal
 from millwright.functions.numbers import add_up
 from millwright.functions.vectors import rowwise, to_matrix
-from millwright.operators.blocks import Blocks, group_size, position
+from millwright.operators.sorting import mark_first
 from millwright.operators.stats.moments import table_moments
 from millwright.runtime import pin, task_count
 
@@ -24,12 +24,8 @@ _CORNERS = [(0, 0), (0, 1), (1, 0), (1, 1)]
 
 def flag_leading_share(df: DataFrame, order_by: Order, share: float) -> DataFrame:
     """Mark exactly this share of the rows, rounded up, as ``flagged``: the first in the given order."""
-    exact = Fraction(share).limit_denominator(1_000_000)
-    rows = Blocks.of(pin(df), (), order_by).add(_row=position(), _rows=group_size()).frame()
-    return (
-        rows.withColumn("flagged", (F.col("_row") - 1) * exact.denominator < F.col("_rows") * exact.numerator)
-        .drop("_row", "_rows")
-    )
+    rows = pin(df)
+    return mark_first(rows, order_by, math.ceil(rows.count() * Fraction(share).limit_denominator(1_000_000)), "flagged")
 
 
 def _each_corner() -> Column:

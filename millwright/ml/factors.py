@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from millwright.functions.hashing import uniform
 from millwright.functions.vectors import dot, rowwise
-from millwright.runtime import pin
+from millwright.runtime import loop_pin
 
 
 def _refit(ratings: DataFrame, side: str, others: DataFrame, rank: int, penalty: float) -> DataFrame:
@@ -26,7 +26,7 @@ def _refit(ratings: DataFrame, side: str, others: DataFrame, rank: int, penalty:
 
     equations = ratings.join(others, others.columns[0]).groupBy(side).agg(sums.alias("sums"))
     solved = equations.withColumn("fit", rowwise(solve, "sums", "array<double>"))
-    return pin(solved.select(side, F.col("fit")[0].alias("offset"), F.slice("fit", 2, rank).alias("factors")))
+    return solved.select(side, F.col("fit")[0].alias("offset"), F.slice("fit", 2, rank).alias("factors"))
 
 
 def recommend_factors(
@@ -48,10 +48,11 @@ def recommend_factors(
     mean = F.lit(train.agg(F.avg(rating)).first()[0]).cast("double")
     ratings = train.select(user, item, (F.col(rating) - mean).alias("rest"))
     noise = F.array(*[uniform(item, F.lit(i), seed=seed) - 0.5 for i in range(rank)])
-    items = pin(ratings.select(item).distinct().withColumns({"offset": F.lit(0.0), "factors": noise}))
+    pin_users, pin_items = loop_pin(), loop_pin()
+    items = pin_items(ratings.select(item).distinct().withColumns({"offset": F.lit(0.0), "factors": noise}))
     for _ in range(max(steps, 1)):
-        users = _refit(ratings, user, items, rank, penalty)
-        items = _refit(ratings, item, users, rank, penalty)
+        users = pin_users(_refit(ratings, user, items, rank, penalty))
+        items = pin_items(_refit(ratings, item, users, rank, penalty))
     learned = F.col("_user_offset") + F.col("_item_offset") + dot("_user_factors", "_item_factors")
     return (
         df.join(users.toDF(user, "_user_offset", "_user_factors"), user, "left")

@@ -11,6 +11,7 @@ from pyspark.sql.types import DataType
 from millwright.columns import Names, Order, as_list, quoted
 from millwright.functions.conditional import any_of, is_true
 from millwright.functions.hashing import hash_bucket, row_hash, uniform
+from millwright.operators.sorting import mark_first
 from millwright.operators.windows import row_number
 
 
@@ -146,9 +147,10 @@ def sample_rows(
     keys = as_list(key)
     if n is None and not replace:
         return df.where(uniform(*keys, seed=seed) < frac)
-    shuffled = row_number(df.withColumn("_lot", row_hash(*keys, seed=seed)), (), ["_lot", *keys], "_row").drop("_lot")
+    lots = df.withColumn("_lot", row_hash(*keys, seed=seed))
     if not replace:
-        return shuffled.where(F.col("_row") <= n).drop("_row")
+        return mark_first(lots, ["_lot", *keys], n, "_drawn").where("_drawn").drop("_lot", "_drawn")
+    shuffled = row_number(lots, (), ["_lot", *keys], "_row").drop("_lot")
     total = df.count()
     draws = df.sparkSession.range(round(frac * total) if n is None else n)
     drawn = draws.select((hash_bucket(max(total, 1), "id", seed=seed) + 1).alias("_row"))

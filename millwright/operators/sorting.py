@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from millwright.columns import Names, Order, as_list, sort_columns, sort_keys
 from millwright.operators.lookup import attach
-from millwright.operators.quantiles import quantiles
+from millwright.operators.quantiles import quantiles, select_quantile
 from millwright.operators.windows import row_number
 
 
@@ -35,6 +35,24 @@ def top_k(df: DataFrame, order_by: Order, k: int, keep_ties: bool = False) -> Da
     return attach(df, leading.select(*names).distinct(), names, "left_semi")
 
 
+def mark_first(df: DataFrame, order_by: Order, n: int, name: str) -> DataFrame:
+    """Mark exactly the first ``n`` rows, however many that is. The first sort key must be a finite number.
+
+    Its value at the cut is found by selection, so only the rows that tie there are ever sorted.
+    """
+    leading = sort_keys(order_by)[0]
+    value = F.col(leading.name).cast("double") * (-1 if leading.descending else 1)
+    if n <= 0 or n >= (total := df.count()):
+        return df.withColumn(name, F.lit(n > 0))
+    cut = select_quantile(df, value, (n - 0.5) / (total - 1))
+    places = n - df.where(value < cut).count()
+    decided = df.withColumn(name, value < cut)
+    if not places:
+        return decided
+    tied = row_number(df.where(value == cut), (), order_by, name).withColumn(name, F.col(name) <= places)
+    return decided.where(value != cut).unionByName(tied)
+
+
 def ranked_report(
     df: DataFrame,
     within: Names,

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from millwright.functions.conditional import present
@@ -12,7 +12,6 @@ from millwright.functions.numbers import decimal_number
 from millwright.functions.strings import zero_pad
 from millwright.ml.dbscan import dbscan
 from millwright.operators.aggregates import group_aggregate
-from millwright.operators.blocks import Blocks
 from millwright.operators.cleaning import clean_by_null_tier, collapse_rare, dedupe
 from millwright.operators.joins import Dimension, enrich, join_semi, normalize_to_star
 from millwright.operators.lookup import attach
@@ -21,7 +20,6 @@ from millwright.operators.reshape import crosstab, margins
 from millwright.operators.sets import turnover
 from millwright.operators.stats.significance import brown_forsythe, welch_t_test
 from millwright.operators.timeseries.holidays import working_days
-from millwright.operators.windows import group_transform, lagged, moving
 from millwright.runtime import pin
 from millwright.sources.formats import delimited_rows, named_field
 from millwright.sources.sinks import write_csv, write_partitioned
@@ -140,23 +138,25 @@ def citation_monthly_trend(
         .withColumn("month_year", named_field("monthyear"))
     )
     weather = group_aggregate(stations, "month_year", mean_temp=F.avg(decimal_number(named_field("temp"))))
-    monthly = pin(months.join(tickets, "month", "left").join(weather, "month_year", "left").fillna(0, ["citation_qty"]))
-    ordered = Blocks.of(monthly, (), "month").add(previous=lagged("citation_qty"), moving_avg=moving("citation_qty", 3))
-    trend = group_transform(ordered.frame(), (), temp_corr=_pearson("citation_qty", "mean_temp")).select(
+    monthly = months.join(tickets, "month", "left").join(weather, "month_year", "left").fillna(0, ["citation_qty"])
+    # The calendar bounds these windows.
+    in_order = Window.orderBy("month")
+    quarter, whole = in_order.rowsBetween(-2, 0), Window.partitionBy()
+    trend = monthly.select(
         "month_year",
         "citation_qty",
-        (F.try_divide("citation_qty", "previous") - 1).alias("pct_change"),
-        "moving_avg",
+        (F.try_divide("citation_qty", F.lag("citation_qty").over(in_order)) - 1).alias("pct_change"),
+        F.when(F.count("*").over(quarter) == 3, F.avg("citation_qty").over(quarter)).alias("moving_avg"),
         working_days("month", DAYS_OFF).alias("working_days"),
         "mean_temp",
-        "temp_corr",
+        _pearson("citation_qty", "mean_temp", whole).alias("temp_corr"),
     )
     path = JobOutput(spark, output).path("monthly_trend")
     return write_csv(trend, path, n_files=1, sep="|", header=False, null="NULL", compression="gzip")
 
 
-def _pearson(x: str, y: str) -> Column:
-    return F.try_divide(F.regr_sxy(y, x), F.sqrt(F.regr_sxx(y, x) * F.regr_syy(y, x)))
+def _pearson(x: str, y: str, rows: WindowSpec) -> Column:
+    return F.try_divide(F.regr_sxy(y, x).over(rows), F.sqrt(F.regr_sxx(y, x).over(rows) * F.regr_syy(y, x).over(rows)))
 
 
 def vehicle_age_tests(spark: SparkSession, data_dir: str, newest_year: int = 2018) -> DataFrame:

@@ -316,3 +316,10 @@ def test_custom_functions_keep_large_nullable_keys_exact(frame):
     assert_same_rows(custom.flat_map(df, lambda row: [(row.k,)] * 2, "k long"), keys * 2)
     assert_same_rows(custom.map_partitions(df, lambda rows: rows, "k long"), keys)
     assert_same_rows(custom.apply_groups(df.withColumn("g", F.lit(0)), "g", lambda rows: rows[["k"]], "k long"), keys)
+
+
+@pytest.mark.parametrize("n", [0, 1, 37, 149, 150])
+def test_exactly_the_first_rows_are_marked_through_ties(df, sample, n):
+    marked = sorting.mark_first(df.fillna(0, ["x"]), [desc("x"), "id"], n, "first")
+    order = sample.fillna({"x": 0}).sort_values(["x", "id"], ascending=[False, True]).id
+    assert_same_rows(marked.select("id", "first"), [(key, place < n) for place, key in enumerate(order)])

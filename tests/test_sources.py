@@ -211,3 +211,17 @@ def test_pinned_frames_lie_in_the_shared_folder(spark):
 def test_collecting_more_than_the_bound_fails(spark):
     with pytest.raises(ValueError, match="More than 2 classes"):
         runtime.collect_bounded(spark.range(3), 2, "classes")
+
+
+def test_a_loop_keeps_only_its_latest_pin(spark):
+    pin_next = runtime.loop_pin()
+    first = pin_next(spark.range(2))
+    folder = Path(first.inputFiles()[0].removeprefix("file://")).parent
+    assert folder.exists()
+    assert_same_rows(pin_next(first.selectExpr("id + 1 AS id")), [(1,), (2,)])
+    assert not folder.exists()
+
+
+def test_a_fit_that_runs_out_of_steps_fails():
+    with pytest.raises(RuntimeError, match="The fit did not converge in 3 steps"):
+        list(runtime.limited_steps(3, "The fit"))
