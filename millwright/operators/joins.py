@@ -133,11 +133,10 @@ def asof_grid(
     )
     last_tick = F.coalesce(F.lead(slot).over(Window.partitionBy(*keys).orderBy(slot)) - width, micros)
     reaching = latest.withColumn("_last", last_tick).where(slot <= F.col("_last"))
-    return (
-        with_range(reaching, "_tick", slot, F.col("_last"), width)
-        .withColumn("_row", F.when(F.lit(carry) | (F.col("_tick") == micros), F.col("_row")))
-        .select(*keys, from_epoch("_tick").alias("tick"), "_row.*")
-    )
+    ticks = with_range(reaching.select("*", "_row.*"), "_tick", slot, F.col("_last"), width)
+    counts = F.lit(carry) | (F.col("_tick") == micros)
+    values = [F.when(counts, F.col(name)).alias(name) for name in ordered]
+    return ticks.select(*keys, from_epoch("_tick").alias("tick"), *values)
 
 
 def tag_intervals(df: DataFrame, ts: str, intervals: Mapping[str, tuple], name: str = "interval") -> DataFrame:
