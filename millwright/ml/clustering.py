@@ -100,15 +100,15 @@ def _best_plane(cluster: DataFrame, vector: str) -> np.ndarray | None:
 def hierarchical_clusters(df: DataFrame, vector: str, ks: Sequence[int]) -> DataFrame:
     """Add ``cluster_<k>`` for each ``k``: nested clusters, with fewer only if there are fewer different vectors.
 
-    Bisecting k-means divides all rows into at least twice as many parts as the finest level needs. An early cut may
-    run through a natural cluster, so the levels come from joining those parts again by Ward's criterion.
+    Bisecting k-means divides all rows into at least four times as many parts as the finest level needs. An early cut
+    may run through a natural cluster, so the levels come from joining those parts again by Ward's criterion.
     """
     rows, parts, divisible = df.withColumn("_part", F.lit(0)), 1, [0]
 
     def members(part: int) -> DataFrame:
         return rows.where(F.col("_part") == part)
 
-    while divisible and parts < 2 * max(ks):
+    while divisible and parts < 4 * max(ks):
         planes = concurrently(df.sparkSession, lambda part: _best_plane(members(part), vector), divisible)
         cuts = {part: plane.tolist() for part, plane in zip(divisible, planes) if plane is not None}
         beyond = [
