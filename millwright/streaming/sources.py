@@ -59,7 +59,7 @@ def replay(
 
     def write_in_order(folder: str) -> None:
         files = max(table.rdd.getNumPartitions(), batches)
-        table.repartitionByRange(files, arrival, table.columns[0]).write.parquet(folder)
+        table.repartitionByRange(files, arrival, table.columns[0]).sortWithinPartitions(arrival).write.parquet(folder)
         file_system, pattern = hadoop_path(spark, f"{folder}/part-*")
         for status in file_system.globStatus(pattern):
             part_number = int(status.getPath().getName().split("-")[1])
