@@ -86,6 +86,8 @@ class BytePairCodec:
         self.ranks, self.pattern = dict(ranks), pattern
         self.byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
         self.pairs = PairTable(ranks)
+        by_id = {rank: token for token, rank in ranks.items()}
+        self.tokens = pa.array([by_id.get(rank) for rank in range(max(by_id) + 1)], pa.binary())
 
     def encode(self, text: ColumnLike) -> Column:
         """The ids of a whole text, with no special tokens. Null and empty texts have none.
@@ -102,18 +104,10 @@ class BytePairCodec:
 
     def decode(self, ids: ColumnLike) -> Column:
         """The bytes that some ids spell. Null if the array is null, or holds a null or an id that is no token."""
-        by_id = {rank: token for token, rank in self.ranks.items()}
-        tokens = pa.array([by_id.get(rank) for rank in range(max(by_id) + 2)], pa.binary())
-
-        def spell(lists: pa.Array) -> pa.Array:
-            flat = lists.flatten().fill_null(-1).to_numpy()
-            spelled = tokens.take(np.where((flat >= 0) & (flat < len(tokens)), flat, len(tokens) - 1))
-            offsets = offsets_of(lists.value_lengths().fill_null(0).to_numpy())
-            return pc.binary_join(pa.ListArray.from_arrays(offsets, spelled, mask=lists.is_null()), b"")
 
         def run(lists: pa.Array) -> pa.Array:
             step = max(len(lists) * _IDS_AT_ONCE // max(len(lists.flatten()), 1), 1)
-            return pa.concat_arrays([spell(lists[start : start + step]) for start in range(0, len(lists), step)])
+            return pa.concat_arrays([self.decode_lists(lists[at : at + step]) for at in range(0, len(lists), step)])
 
         return F.arrow_udf(run, "binary")(ids)
 
@@ -126,6 +120,13 @@ class BytePairCodec:
         ends = offsets_of(counts[used])[pieces.offsets.to_numpy()]
         return pa.ListArray.from_arrays(ends, ids[ranges(offsets_of(counts)[used], counts[used])])
 
+    def decode_lists(self, lists: pa.ListArray) -> pa.Array:
+        """The bytes that each of some lists of ids spells."""
+        flat = lists.flatten().fill_null(-1).to_numpy()
+        spelled = self.tokens.take(pa.array(flat, mask=(flat < 0) | (flat >= len(self.tokens))))
+        offsets = offsets_of(lists.value_lengths().fill_null(0).to_numpy())
+        return pc.binary_join(pa.ListArray.from_arrays(offsets, spelled, mask=lists.is_null()), b"")
+
     def _split(self, texts: list[str]) -> list[list[str]]:
         find = regex.compile(self.pattern).findall
         newer = "[" + regex.sub(r"\s*(\w+)\s*", lambda code: chr(int(code[1], 16)), _NEWER_CHARACTERS) + "]"

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from millwright.columns import ColumnLike
 from millwright.llm.suffix_arrays import Layout, Levels
-from millwright.llm.support import each_text, offsets_of, run_starts, transient_shuffles, unused_name, utf8
+from millwright.llm.support import each_text, offsets_of, run_starts, tidy_task, transient_shuffles, unused_name, utf8
 from millwright.runtime import collect_bounded, local_frame, pin, scratch_path, setting, task_count
 
 # A row holds either packed entries for a shard or a span that is settled already.
@@ -194,7 +194,7 @@ class PassageIndex:
                     array, copies = layout.suffix_array(windows)
                     yield from (_span_rows(copies, wave), parts(array, layout.length))
 
-        return texts.mapInArrow(lambda batches: filter(len, build(batches)), _ROW)
+        return texts.mapInArrow(lambda batches: tidy_task(build(batches)), _ROW)
 
     def _updated(self, texts: DataFrame, wave: range, with_levels: bool = False) -> DataFrame:
         """The spans that adding texts to some shards brings to light and, if asked for, their levels afterwards."""
@@ -216,7 +216,7 @@ class PassageIndex:
 
         def update_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for shard, own in groupby(_of_one_shard(batches), lambda batch: batch["shard"][0].as_py()):
-                yield from filter(len, update(shard, own))
+                yield from tidy_task(update(shard, own))
 
         rows = self._suffix_arrays(texts, wave, max(capacity // 2, 1)).withColumn("stored", F.lit(False))
         if self.levels is not None:

@@ -1,6 +1,7 @@
 """The corpus operators as jobs over whole tables. Each is a function of a session and the folder of the tables."""
 
-import hashlib
+from collections.abc import Iterator
+from hashlib import sha256
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,7 +12,7 @@ from millwright.llm.decontamination import with_benchmark_matches
 from millwright.llm.passages import kept_bytes, with_repeated_spans
 from millwright.llm.quality import QualityModel, fit_quality
 from millwright.llm.simhash import near_duplicate_groups
-from millwright.llm.support import transient_shuffles, utf8
+from millwright.llm.support import portions, readable, transient_shuffles, utf8
 from millwright.llm.top_k import quantize, top_inner_products
 from millwright.llm.toxicity import fit_severity
 from millwright.llm.url_filter import alias_links, filter_urls, rule_table
@@ -53,20 +54,31 @@ def quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
 
 
 def encoded(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Each document's ``token_ids``, with their number, their digest and the digest of the bytes they decode to."""
-
-    def id_digests(lists: pa.Array) -> pa.Array:
-        digests = [hashlib.sha256(ids.values.to_numpy().astype("<u4")).hexdigest() for ids in lists]
-        return pa.array(digests, pa.string())
+    """Each document's ``token_ids``, with their number, their digest and the digest of the bytes they decode to.
 
+    One worker makes the whole round trip, a megabyte of text at a time.
+    """
     codec = BytePairCodec(read_ranks(docs.sparkSession, tokenizer_file(VOCABULARY, tokenizer_dir)))
-    return docs.select("doc_id", codec.encode("text").alias("token_ids")).select(
-        "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        F.arrow_udf(id_digests, "string")("token_ids").alias("ids_sha256"),
-        F.sha2(codec.decode("token_ids"), 256).alias("decoded_sha256"),
-        "token_ids",
-    )
+
+    def round_trip(keys: pa.Array, texts: list[str]) -> pa.RecordBatch:
+        lists = codec.encode_texts(texts)
+        columns = {
+            "doc_id": keys,
+            "n_tokens": lists.value_lengths().cast(pa.int64()),
+            "ids_sha256": [sha256(ids.values.to_numpy().astype("<u4")).hexdigest() for ids in lists],
+            "decoded_sha256": [sha256(text).hexdigest() for text in codec.decode_lists(lists).to_pylist()],
+            "token_ids": lists,
+        }
+        return pa.record_batch(columns)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for keys, texts in (batch.columns for batch in batches):
+            for portion in portions(texts):
+                yield round_trip(keys[: len(portion)], portion)
+                keys = keys[len(portion) :]
+
+    schema = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string, token_ids array<int>"
+    return docs.select(F.col("doc_id").cast("long"), readable("text").alias("text")).mapInArrow(run, schema)
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:

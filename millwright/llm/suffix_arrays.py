@@ -156,9 +156,10 @@ class Layout:
         """Sort entries, and take out those that a smaller document has just alike. Gives the array and their spans.
 
         The entries of a repeated row count once. The sort merges the runs that it finds, so portions that are suffix
-        arrays already merge in linear time.
+        arrays already merge in linear time. The list is emptied, to free their memory early.
         """
         entries = np.concatenate(portions)
+        portions.clear()
         entries = entries[np.argsort(entries, kind="stable")]
         repeated = _has_smaller_document(self._contents(entries), entries.view(self.fields)["document"])
         different = run_starts(entries)

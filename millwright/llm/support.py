@@ -1,6 +1,6 @@
 """What the corpus operators share: handing texts to Arrow functions, ragged arrays and short-lived shuffles."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 
 import numpy as np
@@ -68,6 +68,13 @@ def unused_name(name: str, taken: list[str]) -> str:
     return name
 
 
+def tidy_task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches that have rows, after which the memory freed meanwhile is given back, since the worker lives on."""
+    yield from filter(len, batches)
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 @contextmanager
 def transient_shuffles(spark: SparkSession) -> Iterator[None]:
     """Have Spark free the shuffle files of the writes made inside as each ends, not at some later garbage collection.
