@@ -194,7 +194,9 @@ class PassageIndex:
                     array, copies = layout.suffix_array(windows)
                     yield from (_span_rows(copies, wave), parts(array, layout.length))
 
-        return texts.mapInArrow(lambda batches: tidy_task(build(batches)), _ROW)
+        # A retried task must form the same batches, since they decide which shard hears of a copy.
+        in_order = texts.sortWithinPartitions("document", "version")
+        return in_order.mapInArrow(lambda batches: tidy_task(build(batches)), _ROW)
 
     def _updated(self, texts: DataFrame, wave: range, with_levels: bool = False) -> DataFrame:
         """The spans that adding texts to some shards brings to light and, if asked for, their levels afterwards."""
