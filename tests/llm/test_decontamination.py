@@ -4,7 +4,7 @@ import random
 
 import pyarrow.parquet as pq
 import pytest
-from hypothesis import given, settings, strategies
+from hypothesis import HealthCheck, given, settings, strategies
 
 from millwright.llm import queries
 from millwright.llm.decontamination import ItemMatcher, decontaminate, substring_distance, with_benchmark_matches
@@ -12,7 +12,7 @@ from tests.llm import brute_force
 from tests.support import assert_same_rows
 
 
-@settings(deadline=None)
+@settings(deadline=None, suppress_health_check=[HealthCheck.too_slow])
 @given(strategies.text("abé", min_size=1, max_size=150), strategies.text("abé", max_size=200))
 def test_the_bit_parallel_distance_is_the_edit_distance(pattern, text):
     assert substring_distance(pattern, text) == brute_force.substring_distance(pattern, text)

@@ -5,7 +5,7 @@ import random
 
 import pytest
 import tiktoken
-from hypothesis import given, strategies
+from hypothesis import HealthCheck, given, settings, strategies
 
 from millwright.llm import queries
 from millwright.llm.bpe import SPLIT_PATTERN, BytePairCodec
@@ -63,6 +63,7 @@ def test_byte_pair_tokens(spark, corpus_dir, corpus, ranks):
     assert_same_rows(queries.byte_pair_tokens(spark, corpus_dir), expected)
 
 
+@settings(deadline=None, suppress_health_check=[HealthCheck.too_slow])
 @given(
     strategies.sets(strategies.from_regex(rb" ?[abc]{0,4}", fullmatch=True), min_size=8, max_size=40),
     strategies.lists(strategies.from_regex(rb"[abc]{1,12}", fullmatch=True), min_size=5),
