@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from millwright.columns import ColumnLike
 from millwright.functions.vectors import from_matrix, to_matrix
 from millwright.llm.support import code_points, each_text, readable
+from millwright.runtime import setting
 
 STATISTICS = (
     "capitals among letters",
@@ -152,7 +153,8 @@ def fit_quality(
     labels count once, contradictory ones once for each class, and repeated documents as often as they occur. With
     only one class or none, every text gets the smoothed share of good ones. Other columns are ignored.
 
-    Statistics, not texts, are joined with the labels, and tasks reduce them to moments.
+    Texts are never shuffled. Labels that are counted to be few go to the documents, so that only those are measured;
+    otherwise all statistics go to the labels. Tasks reduce them to moments.
     """
     size = len(STATISTICS) + 1
 
@@ -164,7 +166,12 @@ def fit_quality(
         yield pa.record_batch({"cell": np.arange(moments.size), "total": moments.ravel()})
 
     marks = labels.select(F.col(key), F.col(label).cast("int")).toDF("id", "label").where("label IN (0, 1)").distinct()
-    examples = docs.select(F.col(key), document_statistics(text)).toDF("id", "statistics").join(marks, "id")
+    texts = docs.select(F.col(key), F.col(text)).toDF("id", "text")
+    statistics = document_statistics("text").alias("statistics")
+    if marks.count() <= setting(docs.sparkSession, "broadcastLabels", 1_000_000):
+        examples = texts.join(F.broadcast(marks), "id").select("label", statistics)
+    else:
+        examples = texts.select("id", statistics).join(marks, "id")
     moments = np.zeros(2 * size * size)
     partial = examples.mapInArrow(partial_moments, "cell long, total double")
     for cell, total in partial.groupBy("cell").sum("total").collect():

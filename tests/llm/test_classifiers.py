@@ -31,7 +31,9 @@ def test_quality_is_the_posterior_of_two_shrunken_normals():
     assert found == pytest.approx(densities[1] / sum(densities), abs=1e-5)
 
 
-def test_quality_from_odd_rows(docs, cluttered, prose):
+@pytest.mark.parametrize("few_labels", [0, 1000])
+def test_quality_from_odd_rows(docs, cluttered, prose, settings, few_labels):
+    settings({"spark.millwright.broadcastLabels": few_labels})
     rows = [*[(key, prose(60)) for key in range(20)], *[(key, "BUY!! $$$ " * key) for key in range(20, 30)]]
     odd = [(30, None), (31, ""), (None, "no key"), (32, "\0🙂" * 500_000), (33, prose(90)), rows[0]]
     marks = [(key, int(key < 20)) for key, _ in rows] + [(0, 1), (30, 0), (31, None), (None, 1), (33, 7), (99, 0)]
