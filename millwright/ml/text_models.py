@@ -116,34 +116,38 @@ def _margin_weights(entries: DataFrame, signs: DataFrame, width: int, c: float,
 
     Texts hold their ``sign``, ``margin`` and its ``slope`` along the search direction; terms hold their ``weight``,
     the ``gradient`` and that ``direction``. A step is one product with the matrix each way and a Newton line search.
+    Each term's step has the ``scale`` of its own curvature, or else the commonest words would set the pace for all.
     """
     zeros, step = _each(width, "0"), np.zeros(width)
     pin_texts, pin_terms = loop_pin(), loop_pin()
     texts = pin_texts(signs.withColumns({"margin": zeros, "slope": zeros}))
-    terms = entries.select("term", *[zeros.alias(name) for name in ("weight", "gradient", "direction")]).limit(0)
+    scales = group_aggregate(entries, "term", scale=1 / (1 + 2 * c * F.sum(F.pow("value", 2))))
+    terms = scales.withColumns(dict.fromkeys(["weight", "gradient", "direction"], zeros))
     first = before = None
     for _ in limited_steps(_MAX_STEPS, "The margin classifier"):
         texts = texts.withColumn("margin", _each(width, "margin[{i}] + {step} * slope[{i}]", step=step)).drop("slope")
         pulls = texts.select("text", _each(width, "sign[{i}] * greatest(1 - sign[{i}] * margin[{i}], 0)").alias("q"))
         terms = pin_terms(
             times_thin(entries, pulls, "text", "term", width)
-            .join(terms.withColumnRenamed("gradient", "last"), "term", "left")
-            .withColumn("weight", _each(width, "zeroifnull(weight[{i}] + {step} * direction[{i}])", step=step))
+            .join(terms.withColumnRenamed("gradient", "last"), "term")
+            .withColumn("weight", _each(width, "weight[{i}] + {step} * direction[{i}]", step=step))
             .withColumn("gradient", _each(width, f"weight[{{i}}] - {2 * c} * q[{{i}}]"))
             .drop("q")
         )
-        sums = "pow(gradient[{i}], 2)", "gradient[{i}] * last[{i}]", "gradient[{i}] * direction[{i}]"
-        size, overlap, along, length = _totals(terms, width, *sums, "pow(direction[{i}], 2)")
+        terms = terms.withColumn("scaled", _each(width, "scale * gradient[{i}]"))
+        others = [f"scaled[{{i}}] * {name}[{{i}}]" for name in ("gradient", "last", "direction", "scaled")]
+        directed = "direction[{i}] * gradient[{i}]", "direction[{i}] * direction[{i}]"
+        size, overlap, cross, square, along, length = _totals(terms, width, *others, *directed)
         first, before = (size, size) if first is None else (first, before)
         if (size <= tolerance**2 * first + 1e-20).all():
             return terms.select("term", F.col("weight").alias("q"))
         keep, before = np.maximum(size - overlap, 0) / np.maximum(before, 1e-300), size
-        turned = _each(width, "{keep} * zeroifnull(direction[{i}]) - gradient[{i}]", keep=keep)
-        terms = terms.withColumn("direction", turned).drop("last")
+        turned = _each(width, "{keep} * direction[{i}] - scaled[{i}]", keep=keep)
+        terms = terms.withColumn("direction", turned).drop("last", "scaled")
         slopes = times_thin(entries, terms.select("term", F.col("direction").alias("q")), "term", "text", width)
         texts = pin_texts(texts.join(slopes.toDF("text", "slope"), "text"))
         (curvature,) = _totals(texts, width, "if(sign[{i}] * margin[{i}] < 1, pow(slope[{i}], 2), 0)")
-        length = size - 2 * keep * along + keep**2 * length
+        length = square - 2 * keep * cross + keep**2 * length
         step = (size - keep * along) / np.maximum(length + 2 * c * curvature, 1e-300)
 
 
@@ -154,11 +158,11 @@ def classify_multilabel(
     tokens: str,
     labels: Sequence[str],
     c: float = 1.0,
-    tolerance: float = 0.01,
+    tolerance: float = 0.05,
 ) -> DataFrame:
     """Add ``<label>_margin`` for each 0/1 label, from linear support vector classifiers on all TF-IDF weights.
 
-    Training ends once every gradient has shrunk to ``tolerance`` times its first length.
+    Training ends once every scaled gradient has shrunk to ``tolerance`` times its first length.
     """
     vocabulary = TfIdf.fit(train, tokens)
 
