@@ -18,9 +18,8 @@ from millwright.functions.numbers import exact_sum
 from millwright.operators.aggregates import group_aggregate
 from millwright.operators.cleaning import dedupe
 from millwright.operators.pairs import cogroup_in_tiles
-from millwright.operators.sets import union_all
 from millwright.operators.windows import group_transform
-from millwright.runtime import limited_steps, pin, setting, task_count
+from millwright.runtime import limited_steps, loop_pin, pin, setting, task_count
 
 _MAX_STEPS = 1_000
 _MAX_MODES = 1_000_000
@@ -111,8 +110,8 @@ def _climb_in_spark(points: DataFrame, keys: list[str], radius: float, tile_rows
     tiles = points.select(*place, "qty", strip.alias("strip"))
     schema = points.select(*place, *[F.col("x").alias(name) for name in ("support", "x_sum", "y_sum")]).schema
     means = {f"new_{axis}": exact_sum(f"{axis}_sum") / F.sum("support") for axis in "xy"}
-    paths = points.select(*place)
-    modes = []
+    paths, pin_step = points.select(*place), loop_pin()
+    modes = paths.withColumn("support", F.lit(0.0)).where("false")
     for _ in limited_steps(_MAX_STEPS, "Mean shift"):
         visits = paths.withColumn("strip", F.explode(F.sequence(strip - 1, strip + 1)))
         sums = cogroup_in_tiles(
@@ -121,12 +120,11 @@ def _climb_in_spark(points: DataFrame, keys: list[str], radius: float, tile_rows
         moved = group_aggregate(sums, place, support=F.sum("support"), **means)
         arrived = F.hypot(F.col("new_x") - F.col("x"), F.col("new_y") - F.col("y")) <= _SLACK
         position = [F.round(f"new_{axis}", 10).alias(axis) for axis in "xy"]
-        moved = pin(moved.select(*keys, *position, F.when(arrived, F.col("support")).alias("support")).distinct())
-        modes.append(moved.where("support IS NOT NULL"))
-        paths = moved.where("support IS NULL").select(*place)
+        moved = moved.select(*keys, *position, F.when(arrived, F.col("support")).alias("support"))
+        state = pin_step(moved.unionByName(modes).distinct())
+        paths, modes = state.where("support IS NULL").select(*place), state.where("support IS NOT NULL")
         if paths.isEmpty():
-            break
-    return union_all(modes).distinct()
+            return modes
 
 
 def _strongest_modes(modes: np.ndarray, radius: float) -> list[list[float]]:
