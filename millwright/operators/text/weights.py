@@ -5,8 +5,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from millwright.columns import ColumnLike, as_column
-from millwright.runtime import pin, task_count
+from millwright.columns import ColumnLike
+from millwright.functions.text import token_counts
+from millwright.runtime import pin
 
 
 @dataclass(frozen=True)
@@ -31,7 +32,8 @@ class TfIdf:
         """Rows of ``key``, ``term``, ``term_count``, ``df`` and ``weight``, leaving out terms that were not learned.
 
         A weight is ``count * (ln((1 + texts) / (1 + df)) + 1)``, scaled so that each text's vector has length 1.
-        ``sublinear`` puts ``1 + ln(count)`` in place of the count.
+        ``sublinear`` puts ``1 + ln(count)`` in place of the count. Each row is one text, whose terms are counted in
+        place, and should have a key of its own.
         """
         count = 1 + F.log("term_count") if sublinear else F.col("term_count")
         raw = count * (F.log((1 + self.texts) / (1 + F.col("df"))) + 1)
@@ -42,14 +44,7 @@ class TfIdf:
             .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         )
         weight = F.col("_raw") / F.sqrt(F.sum(F.col("_raw") * F.col("_raw")).over(whole_text))
-        # Whole texts are shuffled by key once; counting their terms and scaling their weights then stay in place.
-        texts = df.select(key, as_column(tokens).alias("_tokens")).repartition(task_count(df.sparkSession), key)
-        terms = texts.select(key, F.explode("_tokens").alias("term"))
-        counts = (
-            terms.groupBy(key, "term")
-            .agg(F.count("*").cast("int").alias("term_count"))
-            .join(self.frequencies, "term")
-        )
+        counts = df.select(key, F.inline(token_counts(tokens))).join(self.frequencies, "term")
         return counts.withColumn("_raw", raw).select(key, "term", "term_count", "df", weight.alias("weight"))
 
 
