@@ -1,5 +1,6 @@
 """Work that is about pairs by nature, such as sparse matrix products, cut into tiles of bounded size."""
 
+import math
 from collections.abc import Callable
 
 import pyarrow as pa
@@ -12,6 +13,8 @@ from millwright.columns import Names, as_list
 from millwright.functions.hashing import hash_bucket
 from millwright.runtime import pin, setting, task_count
 
+_BLOCK_ITEMS = 4_096
+
 
 def co_occurring(df: DataFrame, key: Names, item: str, tile_size: int | None = None) -> DataFrame:
     """Rows of ``key`` and two structs ``a`` and ``b`` of the other columns, once per pair.
@@ -48,6 +51,58 @@ def co_occurring(df: DataFrame, key: Names, item: str, tile_size: int | None = N
     return pairs.where(F.col("a")[item] < F.col("b")[item])
 
 
+def product_sums(df: DataFrame, key: str, item: str, value: str) -> DataFrame:
+    """For any two items ``_a`` and ``_b`` that share keys, the ``total`` over those keys of their values' products.
+
+    ``_a`` is the smaller. Items must be unique within a key, and the frame is read several times.
+
+    A key with few items makes its pairs on the spot, and they are summed before they move, so a popular item loads no
+    task. The pairs of a key with many items never move. Items are dealt into blocks, the key sends each pair of blocks
+    its two lists, and the task of that tile completes its totals. A top-k that follows thus shuffles only its winners.
+    """
+    tasks = task_count(df.sparkSession)
+    rows = df.select(F.col(key).alias("key"), F.col(item).alias("item"), F.col(value).cast("double").alias("value"))
+    long_keys = pin(rows.groupBy("key").count().where(F.col("count") > setting(df.sparkSession, "pairTileSize", 256)))
+    of_short_keys = (
+        co_occurring(rows.join(long_keys, "key", "left_anti"), "key", "item")
+        .groupBy(F.col("a.item").alias("_a"), F.col("b.item").alias("_b"))
+        .agg(F.sum(F.col("a.value") * F.col("b.value")).alias("total"))
+    )
+    longest = long_keys.agg(F.max("count")).first()[0]
+    if longest is None:
+        return of_short_keys
+
+    blocks = max(math.isqrt(8 * tasks), math.ceil(longest / _BLOCK_ITEMS))
+    lists = (
+        rows.join(long_keys, "key", "left_semi")
+        .groupBy("key", hash_bucket(blocks, "item").alias("block"))
+        .agg(F.collect_list(F.struct("item", "value")).alias("members"))
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    )
+    left = lists.where("block <= partner").selectExpr("key", "block AS low", "partner AS high", "members AS a")
+    right = lists.where("partner <= block").selectExpr("key", "partner AS low", "block AS high", "members AS b")
+    homes = hash_bucket(blocks, "_a"), hash_bucket(blocks, "_b")
+    # A partial total goes to its tile as two lists of one item each, whose product it is.
+    carried = of_short_keys.select(
+        F.least(*homes),
+        F.greatest(*homes),
+        F.array(F.struct(F.col("_a").alias("item"), F.col("total").alias("value"))),
+        F.array(F.struct(F.col("_b").alias("item"), F.lit(1.0).alias("value"))),
+    )
+    return (
+        left.join(right.hint("merge"), ["key", "low", "high"])
+        .select("low", "high", "a", "b")
+        .union(carried)
+        .repartition(tasks, "low", "high")
+        .withColumn("a", F.explode("a"))
+        .withColumn("b", F.explode("b"))
+        .where("low < high OR a.item < b.item")
+        .groupBy("low", "high", F.least("a.item", "b.item").alias("_a"), F.greatest("a.item", "b.item").alias("_b"))
+        .agg(F.sum(F.col("a.value") * F.col("b.value")).alias("total"))
+        .drop("low", "high")
+    )
+
+
 def cogroup_in_tiles(
     left: DataFrame,
     right: DataFrame,
@@ -55,16 +110,17 @@ def cogroup_in_tiles(
     tile_rows: tuple[int, int],
     work: Callable[[pa.Table, pa.Table], pa.Table],
     schema: StructType | str,
+    size: str | None = None,
 ) -> DataFrame:
     """Let every left row meet every right row of its key exactly once, in tiles of about ``tile_rows`` rows per side.
 
     ``work`` reduces one tile. Rows should be distinct, since they are dealt to tiles by their hash, and both frames are
-    read twice.
+    read twice. Where a row packs several, ``size`` names the column of both frames that says how many it counts for.
     """
     keys = as_list(key)
 
     def shard_counts(side: DataFrame, rows: int, name: str) -> DataFrame:
-        return side.groupBy(*keys).agg(F.ceil(F.count("*") / rows).alias(f"{name}s"))
+        return side.groupBy(*keys).agg(F.ceil(F.sum(size or F.lit(1)) / rows).alias(f"{name}s"))
 
     def tiled(side: DataFrame, own: str, other: str) -> DataFrame:
         return (

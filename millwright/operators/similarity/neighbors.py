@@ -3,10 +3,15 @@
 Space is divided into cells around sampled pivots. A query first searches its own cell, which gives a radius that its
 true neighbours must lie within, and then only the cells that the triangle inequality cannot rule out. How much this
 saves depends on the data: nearly everything in a few dimensions, little for unstructured vectors in many. Either way,
-all comparisons are matrix products on tiles of bounded size.
+all comparisons are matrix products on tiles of bounded size. Where nothing is ruled out, their number is quadratic.
+
+Vectors that go to the same cells travel together as one packed matrix, in single precision if that loses nothing.
 """
 
 import math
+from collections.abc import Iterator
+from functools import partial
+from itertools import batched, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +29,7 @@ MAX_PIVOTS = 4_096
 _MIN_TILE_ROWS = 4_096
 _TILE_VALUES = 1 << 22
 _DISTANCES_AT_ONCE = 2_000_000
+_PACKED_ROWS = 256
 _SLACK = 1e-9
 
 
@@ -49,13 +55,44 @@ def nearest_pivot(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
     return np.concatenate([squared_distances(vectors[run], pivots).argmin(1) for run in runs])
 
 
-def _search_tile(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
+def _packed(rows: DataFrame) -> DataFrame:
+    """Runs of rows with equal ``cells`` as one row each: their ``size``, ``ids``, ``radii`` and ``matrix`` of bytes."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            routes = [cells.values.to_numpy().tobytes() for cells in batch["cells"]]
+            alike = groupby(range(len(batch)), routes.__getitem__)
+            starts = [run[0] for _, members in alike for run in batched(members, _PACKED_ROWS)]
+            bounds = np.array([*starts, len(batch)], np.int32)
+            matrix = to_matrix(batch["vector"])
+            with np.errstate(over="ignore"):
+                narrow = matrix.astype(np.float32)
+            parts = np.split(narrow if np.array_equal(narrow, matrix) else matrix, starts[1:])
+            ids, radii = (pa.ListArray.from_arrays(bounds, batch[name]) for name in ("id", "radius"))
+            columns = [batch["cells"].take(starts), np.diff(bounds), ids, radii, [part.tobytes() for part in parts]]
+            yield pa.record_batch(columns, ["cells", "size", "ids", "radii", "matrix"])
+
+    id_type = rows.schema["id"].dataType.simpleString()
+    schema = f"cells array<long>, size int, ids array<{id_type}>, radii array<double>, matrix binary"
+    return rows.select("cells", "id", "radius", "vector").sortWithinPartitions("cells", "id").mapInArrow(pack, schema)
+
+
+def _unpacked(tile: pa.Table, width: int) -> tuple[pa.Array, np.ndarray]:
+    """The ids and the vectors of some packed rows."""
+    parts = [
+        np.frombuffer(matrix, np.float32 if len(matrix) == 4 * size * width else np.float64).reshape(size, width)
+        for matrix, size in zip(tile["matrix"].to_pylist(), tile["size"].to_pylist())
+    ]
+    return tile["ids"].combine_chunks().flatten(), np.vstack(parts, dtype=np.float64)
+
+
+def _search_tile(queries: pa.Table, candidates: pa.Table, width: int, k: int) -> pa.Table:
     """The ``k`` nearest candidates of each query that are within its radius, and any that tie with them.
 
     A matrix product picks them with a margin for rounding, and their distances are then computed directly.
     """
-    asking, offered = to_matrix(queries["vector"]), to_matrix(candidates["vector"])
-    radius = queries["radius"].to_numpy()
+    (asking_ids, asking), (offered_ids, offered) = _unpacked(queries, width), _unpacked(candidates, width)
+    radius = queries["radii"].combine_chunks().flatten().to_numpy()
     rounding = 1e-13 * np.square(offered - offered[0]).sum(1).max()
     last = min(k, len(offered)) - 1
     found = []
@@ -65,7 +102,7 @@ def _search_tile(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
         i, j = np.nonzero(rough <= (limit + _SLACK * limit + rounding)[:, None])
         found.append((run[i], j, np.sqrt(np.square(asking[run[i]] - offered[j]).sum(1))))
     i, j, distance = map(np.concatenate, zip(*found))
-    return pa.table({"id": queries["id"].take(i), "neighbor": candidates["id"].take(j), "distance": distance})
+    return pa.table({"id": asking_ids.take(i), "neighbor": offered_ids.take(j), "distance": distance})
 
 
 def _cells_within_reach(pivots: np.ndarray) -> Column:
@@ -108,22 +145,25 @@ def nearest_neighbors(
         cell_rows = setting(queries.sparkSession, "neighborCellRows", max(512, width * math.isqrt(count) // 4))
         pivots = sample_vectors(eligible, "vector", min(math.ceil(count / cell_rows), MAX_PIVOTS))
         home = rowwise(lambda rows: nearest_pivot(rows, pivots), "vector", "long")
-        placed = pin(eligible.withColumn("cell", home))
+        anywhere_at_home = {"cells": F.array("cell"), "radius": F.lit(math.inf)}
+        placed = pin(_packed(eligible.withColumn("cell", home).withColumns(anywhere_at_home)))
         asking = pin(standard(queries).withColumn("cell", home))
         # Each side is shuffled once per tile of the other, so tiles are as large as memory and busy cores allow.
         largest = max(_TILE_VALUES // max(width, 64), _MIN_TILE_ROWS)
         tile_rows = min(max(asking.count() // task_count(queries.sparkSession), _MIN_TILE_ROWS), largest), largest
+        search_tile = partial(_search_tile, width=width, k=wanted)
 
         def search(visits: DataFrame) -> DataFrame:
-            return cogroup_in_tiles(visits, placed, "cell", tile_rows, lambda q, r: _search_tile(q, r, wanted), schema)
+            sides = (side.withColumn("cell", F.explode("cells")).drop("cells") for side in (visits, placed))
+            return cogroup_in_tiles(*sides, "cell", tile_rows, search_tile, schema, "size")
 
-        found = search(asking.withColumn("radius", F.lit(math.inf)))
+        found = search(_packed(asking.withColumns(anywhere_at_home)))
         if len(pivots) > 1:
             at_home = pin(top_k_per_group(found, "id", ["distance", "neighbor"], wanted))
             radii = at_home.where(F.col("position") == wanted).select("id", F.col("distance").alias("radius"))
             bounded = asking.join(radii, "id", "left").fillna(math.inf, ["radius"])
-            routed = pin(bounded.withColumn("cell", _cells_within_reach(pivots)))
-            found = at_home.drop("position").unionByName(search(routed.withColumn("cell", F.explode("cell"))))
+            routed = pin(_packed(bounded.withColumn("cells", _cells_within_reach(pivots))).where("size(cells) > 0"))
+            found = at_home.drop("position").unionByName(search(routed))
     others = found.where("id <> neighbor") if exclude_self else found
     return top_k_per_group(others, "id", ["distance", "neighbor"], k).withColumnRenamed("id", key)
 

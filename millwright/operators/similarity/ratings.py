@@ -1,7 +1,7 @@
 """Similar items and recommendations from a table with one rating per user and item.
 
-Pairs are made only where a rater connects two items, by ``co_occurring``, and no user or item is capped. Scores are
-rounded to six decimals, so that rankings do not depend on the order of summation.
+Pairs are made only where a rater connects two items, and no user or item is capped. Scores are rounded to six
+decimals, so that rankings do not depend on the order of summation.
 """
 
 from pyspark.sql import DataFrame
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from millwright.columns import desc
 from millwright.operators.aggregates import group_aggregate
-from millwright.operators.pairs import co_occurring
+from millwright.operators.pairs import co_occurring, product_sums
 from millwright.operators.sorting import top_k_per_group
 from millwright.operators.windows import group_transform, row_number
 from millwright.runtime import pin, task_count
@@ -54,11 +54,8 @@ def cosine_neighbors(ratings: DataFrame, subject: str, over: str, rating: str, k
     """Each subject's ``k`` most similar ``other_id``s, by the positive cosine ``similarity`` of their ratings."""
     scaled = group_transform(ratings, subject, _length=F.sqrt(F.sum(F.col(rating) * F.col(rating))))
     unit_vectors = pin(scaled.select(over, subject, F.try_divide(rating, "_length").alias("value")))
-    pairs = (
-        co_occurring(unit_vectors, over, subject)
-        .groupBy(F.col("a")[subject].alias("_a"), F.col("b")[subject].alias("_b"))
-        .agg(F.round(F.sum(F.col("a.value") * F.col("b.value")), DECIMALS).alias("similarity"))
-    )
+    cosines = product_sums(unit_vectors, over, subject, "value")
+    pairs = cosines.select("_a", "_b", F.round("total", DECIMALS).alias("similarity"))
     neighbors = _both_directions(pairs.where("similarity > 0"), subject)
     return top_k_per_group(neighbors, subject, [desc("similarity"), "other_id"], k).drop("position")
 

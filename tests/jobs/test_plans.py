@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 from millwright.operators.joins import join_anti, join_cross, join_semi
 from millwright.operators.quality import refers_to
 from millwright.operators.selection import slice_time
+from millwright.operators.similarity.neighbors import nearest_neighbors
+from millwright.operators.similarity.ratings import cosine_neighbors
 from millwright.operators.sorting import top_k, top_k_per_group
+from millwright.operators.text.weights import tfidf
 from millwright.operators.windows import group_transform
 from millwright.plans import landing, texts, warranty
 from millwright.sources.tables import read_table
@@ -57,6 +60,27 @@ def test_top_k_prunes_before_it_shuffles(spark, plan):
     assert "TakeOrderedAndProject" in plan(top_k(rows, "g", 2))
 
 
+def test_a_heavy_raters_pairs_are_summed_and_pruned_in_the_task_that_makes_them(spark, plan):
+    ratings = spark.range(600).selectExpr("IF(id < 300, 0, id DIV 2) AS user", "id % 300 AS item", "3D AS rating")
+    steps = plan(cosine_neighbors(ratings, "item", "user", "rating", 2))
+    last_task = re.search(r"WindowGroupLimit [^\n]* Partial(.*?)Exchange", steps, re.DOTALL)[1]
+    assert "HashAggregate" in last_task and last_task.count("Generate explode") == 2
+
+
+def test_the_neighbour_search_shuffles_packed_matrices(spark, plan):
+    rows = spark.range(2_000).selectExpr("id", "array(sin(id), cos(3 * id)) AS v")
+    steps = plan(nearest_neighbors(rows, rows, "id", "v", 2), "formatted")
+    shuffled = " ".join(re.findall(r"\) Exchange\nInput (.*)", steps))
+    assert "matrix#" in shuffled and "vector#" not in shuffled
+
+
+def test_term_weights_are_shuffled_by_text_only_once_when_the_vocabulary_is_large(spark, plan):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    rows = session.range(9).selectExpr("id", "array('brake', string(id), 'brake') AS terms")
+    assert plan(tfidf(rows, "id", "terms")).count("Exchange hashpartitioning(id#") == 1
+
+
 def test_totals_and_grids_need_no_join(spark, plan):
     rows = group_transform(join_cross(spark.range(9), spark.range(3).toDF("g")), (), total=F.sum("id"))
     assert not re.search("Join|Cartesian|Window", plan(rows))

@@ -11,7 +11,7 @@ from millwright.functions.text import tokenize
 from millwright.ml.clustering import hierarchical_clusters
 from millwright.ml.dbscan import dbscan
 from millwright.ml.mean_shift import group_compactness, mean_shift
-from millwright.operators.pairs import co_occurring
+from millwright.operators.pairs import co_occurring, product_sums
 from millwright.operators.similarity import matrices
 from millwright.operators.similarity.graphs import connected_components
 from millwright.operators.similarity.members import similar_members
@@ -39,6 +39,29 @@ def test_a_hot_key_gives_each_pair_once(frame, settings):
     )
 
 
+@pytest.mark.parametrize("tile_size", [1, 6, 100])
+def test_product_sums_unite_long_and_short_keys(frame, settings, tile_size):
+    settings({"spark.millwright.pairTileSize": tile_size})
+    random = np.random.default_rng(5)
+    values = random.integers(1, 6, (40, 30)) * (random.random((40, 30)) < 0.12)
+    values[0, :25], values[1, 10:], values[:, 3] = 2, 3, 4
+    entries = frame("k int, i string, v int", [(k, f"{i:02}", v) for (k, i), v in np.ndenumerate(values) if v])
+    found = product_sums(entries, "k", "i", "v").select(F.least("_a", "_b"), F.greatest("_a", "_b"), "total")
+    totals = np.ndenumerate(np.triu(values.T @ values, 1))
+    assert_same_rows(found, [(f"{a:02}", f"{b:02}", float(total)) for (a, b), total in totals if total])
+
+
+@pytest.mark.parametrize("precision", [np.float32, np.float64])
+def test_packed_vectors_lose_no_precision(frame, settings, precision):
+    settings({"spark.millwright.neighborCellRows": 400})
+    points = (1_000 + np.random.default_rng(3).normal(size=(1_000, 16)) / 100).astype(precision).astype(float)
+    gaps = distances(points, points) + np.diag([np.inf] * len(points))
+    rows = frame("id long, v array<double>", enumerate(points.tolist())).coalesce(1)
+    found = nearest_neighbors(rows, rows, "id", "v", 1).toPandas().sort_values("id")
+    assert found.neighbor.tolist() == gaps.argmin(1).tolist()
+    assert found.distance.to_numpy() == approx(gaps.min(1), rel=1e-12)
+
+
 @pytest.mark.parametrize("dimensions", [2, 12])
 def test_nearest_neighbors_are_exact_with_ties_and_a_hot_point(frame, settings, dimensions):
     settings({"spark.millwright.neighborCellRows": 8})
