@@ -8,9 +8,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millwright.llm.bpe import BytePairCodec
+from millwright.llm.collocations import collocations
 from millwright.llm.decontamination import with_benchmark_matches
+from millwright.llm.lexical_search import LexicalIndex
 from millwright.llm.passages import kept_bytes, with_repeated_spans
 from millwright.llm.quality import QualityModel, fit_quality
+from millwright.llm.sharding import assign_shards
 from millwright.llm.simhash import near_duplicate_groups
 from millwright.llm.support import portions, readable, transient_shuffles, utf8
 from millwright.llm.top_k import quantize, top_inner_products
@@ -159,3 +162,37 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     score = quality_model(spark, data_dir).score("text")
     scored = _documents(spark, data_dir).select("doc_id", held_out().alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= QUALITY_THRESHOLD).cast("int"))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str, min_count: int = 30, top: int = 2000) -> DataFrame:
+    """Each language's most cohesive phrases of two to four words.
+
+    ``a`` counts the phrase, ``l`` and ``r`` its parts at its weakest cut, and ``n`` all words of the language.
+    """
+    docs = spread(read_table(spark, data_dir, "documents", "lang", "text"))
+    names = {"group": "lang", "count": "a", "first_count": "l", "rest_count": "r", "total": "n"}
+    return collocations(docs, min_count=min_count, top=top).withColumnsRenamed(names)
+
+
+def benchmark_search(spark: SparkSession, data_dir: str, k: int = 50) -> DataFrame:
+    """The ``k`` documents that best match the words of each test item, by BM25 in whole numbers."""
+    index = LexicalIndex.of(_documents(spark, data_dir))
+    return index.search(read_benchmark(spark, data_dir), "item_id", k=k).withColumnRenamed("query_id", "item_id")
+
+
+def document_shards(spark: SparkSession, data_dir: str, shards: int = 8) -> DataFrame:
+    """Each document's shard and slot, with its size and checksum. Copies share a shard as long as it has room.
+
+    The shards' row counts are at most one apart, which ``law`` names. A row's shard thus depends on the other rows, and
+    ``grown_shard``, which would follow from its key alone, is null.
+    """
+    text = utf8("text")
+    listed = read_table(spark, data_dir, "documents").select(
+        "doc_id",
+        (F.length(text).cast("long") + 1).alias("size"),
+        F.crc32(text).alias("text_crc32"),
+        F.xxhash64(text).alias("content"),
+    )
+    placed = assign_shards(listed, "doc_id", shards, group="content")
+    law, grown_shard = F.lit("rows").alias("law"), F.lit(None).cast("int").alias("grown_shard")
+    return placed.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard)

@@ -1,6 +1,8 @@
 """Slow, plain statements of what the corpus operators compute."""
 
+import math
 import re
+from collections import Counter
 from itertools import combinations
 
 import xxhash
@@ -85,3 +87,55 @@ def top_products(queries, candidates, k: int) -> list[tuple]:
         scored = [(-sum(a * b for a, b in zip(query, vector)), key) for key, vector in candidates if key != query_id]
         rows += [(query_id, rank, key, -score) for rank, (score, key) in enumerate(sorted(scored)[:k], 1)]
     return rows
+
+
+def _ascii_lower(text: str | None) -> str:
+    return re.sub("[A-Z]+", lambda found: found[0].lower(), text or "")
+
+
+def phrase_counts(rows, max_words: int = 4) -> Counter:
+    """How often each language has each tuple of words."""
+    counts = Counter()
+    for lang, text in rows:
+        for piece in re.split(r"[.,;:!?\x0a-\x0d]", _ascii_lower(text)):
+            words = re.findall(r"[^\x20\x09]+", piece)
+            for size in range(1, max_words + 1):
+                phrases = zip(*[words[start:] for start in range(size)])
+                counts.update(("und" if lang is None else lang, phrase) for phrase in phrases)
+    return counts
+
+
+def collocations(rows, min_count: int, top: int) -> list[tuple]:
+    counts = phrase_counts(rows)
+    result = []
+    for lang in {lang for lang, _ in counts}:
+        f = {words: count for (language, words), count in counts.items() if language == lang}
+        candidates = {" ".join(words): words for words, count in f.items() if len(words) > 1 and count >= min_count}
+        total, scored = sum(count for words, count in f.items() if len(words) == 1), []
+        for phrase, words in candidates.items():
+            around = (f[other] for text, other in candidates.items() if other != words and f" {phrase} " in f" {text} ")
+            if all(100 * count < 80 * f[words] for count in around):
+                cuts = [(k, f[words[:k]], f[words[k:]]) for k in range(1, len(words))]
+                score, _, first, rest = min((2_000_000 * f[words] // (x + y), k, x, y) for k, x, y in cuts)
+                scored.append((phrase, f[words], first, rest, total, score))
+        scored.sort(key=lambda row: (-row[5], -row[1], row[0].encode()))
+        result += [(lang, rank, *row) for rank, row in enumerate(scored[:top], 1)]
+    return result
+
+
+def ranked_search(rows, queries, k: int, saturation: int = 20, length_percent: int = 50) -> list[tuple]:
+    def terms(text: str | None) -> Counter:
+        return Counter(re.findall(r"[^\x00-\x2f\x3a-\x40\x5b-\x60\x7b-\x7f]+", _ascii_lower(text)))
+
+    docs = [(key, found) for key, text in rows if (found := terms(text))]
+    total, holders = sum(found.total() for _, found in docs), Counter(term for _, found in docs for term in found)
+    weights = {term: math.floor(1000 * math.log((2 * len(docs) + 2) / (2 * n + 1))) for term, n in holders.items()}
+    norms = [100 - length_percent + length_percent * found.total() * len(docs) // total for _, found in docs]
+    result = []
+    for query_id in {key for key, _ in queries}:
+        asked, scored = {term for key, text in queries if key == query_id for term in terms(text)}, []
+        for (key, tf), m in zip(docs, norms):
+            score = sum(weights[t] * (10**9 * tf[t] // (1000 * tf[t] + saturation * m)) for t in asked & tf.keys())
+            scored += [(-score, key is None, key or 0, key)] * (score > 0)
+        result += [(query_id, rank, row[3], -row[0]) for rank, row in enumerate(sorted(scored)[:k], 1)]
+    return result
