@@ -1,35 +1,27 @@
-"""Topics and word vectors over all terms. Topic models give rows of ``topic``, ``position``, ``term`` and ``weight``.
+"""Topic models over all terms. They give rows of ``topic``, ``position``, ``term`` and ``weight``.
 
 The topics are a table of each ``term``'s weights ``q``. In a pass over the corpus they are joined to the texts, each
 text's own mix is fitted in its task and never stored, and the texts' shares of the next weights are summed by term.
 """
 
-import math
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.ml.feature import Word2Vec
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millwright.columns import desc
 from millwright.functions.hashing import uniform
 from millwright.functions.text import token_counts
-from millwright.functions.vectors import dot, from_matrix, rowwise, to_matrix
-from millwright.ml.features import normalize_rows
-from millwright.ml.splits import training_layout
+from millwright.functions.vectors import from_matrix, rowwise, to_matrix
 from millwright.ml.text_models import term_matrix
-from millwright.operators.joins import join_cross
 from millwright.operators.sorting import top_k_per_group
-from millwright.operators.text.counts import word_count
 from millwright.operators.text.weights import tfidf
-from millwright.runtime import limited_steps, local_frame, loop_pin, pin, task_count
+from millwright.runtime import limited_steps, loop_pin, pin, task_count
 
-_TOKENS_PER_EMBEDDING_TASK = 100_000
 _MAX_STEPS = 500
 _SWEEPS = 20
 
@@ -133,40 +125,3 @@ def topics_nmf(
         explained = 2 * fit - (gram * of_mixes).sum()
         if explained - before <= tolerance * explained:
             return _top_terms(topics, np.sqrt(np.diag(gram)), terms)
-
-
-def word2vec(
-    df: DataFrame, key: str, tokens: str, size: int = 50, window: int = 5, min_count: int = 1, seed: int = 0
-) -> DataFrame:
-    """Skip-gram vectors of length 1, as rows of ``word`` and ``vector``, by default for every word.
-
-    MLlib holds all vectors in memory, and fails rather than leave words out if they do not fit. It averages its tasks'
-    updates, which costs accuracy, so their number grows only with the root of the corpus's size.
-    """
-    counts = word_count(df, tokens).where(F.col("occurrences") >= min_count)
-    words, uses = counts.agg(F.count("*"), F.sum("occurrences")).first()
-    if words < 2:
-        return local_frame(df.sparkSession, [], "word string, vector array<double>")
-    tasks = math.ceil(math.sqrt(uses / _TOKENS_PER_EMBEDDING_TASK))
-    trainer = Word2Vec(
-        inputCol=tokens, vectorSize=size, windowSize=window, minCount=min_count, numPartitions=tasks, seed=seed
-    )
-    vectors = trainer.fit(training_layout(df.select(key, tokens), key)).getVectors()
-    return (
-        vectors.withColumn("vector", vector_to_array("vector"))
-        .select("word", normalize_rows("vector").alias("vector"))
-    )
-
-
-def analogies(vectors: DataFrame, questions: Sequence[tuple[str, str, str]], k: int = 1) -> DataFrame:
-    """For each question "``a`` is to ``b`` as ``c`` is to what?", the ``k`` best other ``word``s by ``similarity``."""
-    asked = local_frame(vectors.sparkSession, questions, "a string, b string, c string")
-    for role in "abc":
-        asked = asked.join(vectors.toDF(role, f"vector_{role}"), role)
-    target = F.zip_with(F.zip_with("vector_b", "vector_a", lambda b, a: b - a), "vector_c", lambda step, c: step + c)
-    answers = join_cross(vectors, asked.select("a", "b", "c", normalize_rows(target).alias("target")))
-    scored = (
-        answers.where("word NOT IN (a, b, c)")
-        .select("a", "b", "c", "word", dot("vector", "target").alias("similarity"))
-    )
-    return top_k_per_group(scored, ["a", "b", "c"], [desc("similarity"), "word"], k)

@@ -18,6 +18,7 @@ from millwright.ml.metrics import classification_report, confusion_matrix
 from millwright.ml.splits import random_split, training_layout
 from millwright.ml.text_models import TermBayes, classify_multilabel, cluster_texts, count_vectorize
 from millwright.ml.validation import tune
+from millwright.ml.word_vectors import analogies, word2vec
 from millwright.operators.sets import union_all
 from millwright.operators.similarity.matrices import truncated_svd
 from millwright.operators.similarity.neighbors import vector_similarity
@@ -138,11 +139,11 @@ def similar_words(
     ``relation`` is ``similar`` where the ``prompt`` is a word, and ``analogy`` where it is a question.
     """
     reviews = pin(review_words(spark, data_dir, stop_words=MARKUP_WORDS))
-    vectors = pin(topics.word2vec(reviews, "review_id", "words", window=3))
+    vectors = pin(word2vec(reviews, "words", window=3))
     question = F.format_string("%s is to %s as %s is to", "a", "b", "c")
     answers = {
         "similar": vector_similarity(vectors, "word", "vector", 5),
-        "analogy": topics.analogies(vectors, questions, 5).select(question, "position", "word", "similarity"),
+        "analogy": analogies(vectors, questions, 5).select(question, "position", "word", "similarity"),
     }
     return union_all(
         {kind: rows.toDF("prompt", "position", "word", "similarity") for kind, rows in answers.items()}, "relation"
