@@ -103,21 +103,10 @@ def product_sums(df: DataFrame, key: str, item: str, value: str) -> DataFrame:
     )
 
 
-def cogroup_in_tiles(
-    left: DataFrame,
-    right: DataFrame,
-    key: Names,
-    tile_rows: tuple[int, int],
-    work: Callable[[pa.Table, pa.Table], pa.Table],
-    schema: StructType | str,
-    size: str | None = None,
-) -> DataFrame:
-    """Let every left row meet every right row of its key exactly once, in tiles of about ``tile_rows`` rows per side.
-
-    ``work`` reduces one tile. Rows should be distinct, since they are dealt to tiles by their hash, and both frames are
-    read twice. Where a row packs several, ``size`` names the column of both frames that says how many it counts for.
-    """
-    keys = as_list(key)
+def _dealt_to_tiles(
+    left: DataFrame, right: DataFrame, keys: list[str], tile_rows: tuple[int, int], size: str | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Both frames with each row in one shard of its key, and copied for every shard of the other side."""
 
     def shard_counts(side: DataFrame, rows: int, name: str) -> DataFrame:
         return side.groupBy(*keys).agg(F.ceil(F.sum(size or F.lit(1)) / rows).alias(f"{name}s"))
@@ -133,7 +122,37 @@ def cogroup_in_tiles(
     shards = pin(
         shard_counts(left, tile_rows[0], "_left_shard").join(shard_counts(right, tile_rows[1], "_right_shard"), keys)
     )
-    sides = tiled(left, "_left_shard", "_right_shard"), tiled(right, "_right_shard", "_left_shard")
+    return tiled(left, "_left_shard", "_right_shard"), tiled(right, "_right_shard", "_left_shard")
+
+
+def join_in_tiles(left: DataFrame, right: DataFrame, key: Names) -> DataFrame:
+    """An inner join in which a key may have many rows on both sides. Its pairs are made in tiles, by many tasks.
+
+    Spark splits a hot key by the bytes that go in, which says little about the pairs that come out. Both frames are
+    read twice. Aggregate the result at once, so that pairs are combined in the task that makes them.
+    """
+    keys, shards = as_list(key), ["_left_shard", "_right_shard"]
+    size = setting(left.sparkSession, "pairTileSize", 256)
+    left, right = _dealt_to_tiles(left, right, keys, (size, size))
+    return left.join(right.hint("merge"), [*keys, *shards]).drop(*shards)
+
+
+def cogroup_in_tiles(
+    left: DataFrame,
+    right: DataFrame,
+    key: Names,
+    tile_rows: tuple[int, int],
+    work: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: StructType | str,
+    size: str | None = None,
+) -> DataFrame:
+    """Let every left row meet every right row of its key exactly once, in tiles of about ``tile_rows`` rows per side.
+
+    ``work`` reduces one tile. Rows should be distinct, since they are dealt to tiles by their hash, and both frames are
+    read twice. Where a row packs several, ``size`` names the column of both frames that says how many it counts for.
+    """
+    keys = as_list(key)
+    sides = _dealt_to_tiles(left, right, keys, tile_rows, size)
     left_tiles, right_tiles = (side.toDF(*side.columns).groupBy(*keys, "_left_shard", "_right_shard") for side in sides)
     nothing = to_arrow_schema(StructType.fromDDL(schema) if isinstance(schema, str) else schema).empty_table()
     return left_tiles.cogroup(right_tiles).applyInArrow(

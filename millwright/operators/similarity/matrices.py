@@ -13,6 +13,7 @@ from millwright.functions.nested import array_literal
 from millwright.functions.numbers import exact_sum
 from millwright.functions.vectors import array_sum, rowwise, sparse_entries, to_matrix
 from millwright.operators.aggregates import AGGREGATES
+from millwright.operators.pairs import join_in_tiles
 from millwright.operators.sorting import top_k
 from millwright.operators.stats.moments import sum_over_batches
 from millwright.operators.windows import group_transform
@@ -43,8 +44,8 @@ def block_reduce(df: DataFrame, row_number: str, vector: str, height: int, width
 
 
 def matrix_multiply(a: DataFrame, b: DataFrame) -> DataFrame:
-    """The product of two sparse matrices, as rows of ``i``, ``j`` and ``value``."""
-    products = a.toDF("i", "k", "left_value").join(b.toDF("k", "j", "right_value"), "k")
+    """The product of two sparse matrices, as rows of ``i``, ``j`` and ``value``. A hot inner index is tiled."""
+    products = join_in_tiles(a.toDF("i", "k", "left_value"), b.toDF("k", "j", "right_value"), "k")
     return products.groupBy("i", "j").agg(F.sum(F.col("left_value") * F.col("right_value")).alias("value"))
 
 

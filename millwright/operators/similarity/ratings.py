@@ -78,57 +78,3 @@ def recommend_neighbors(
     weighted_mean = F.sum(F.col("similarity") * F.col(rating)) / F.sum("similarity")
     predictions = group_aggregate(votes, [user, item], predicted=F.round(weighted_mean, DECIMALS))
     return top_k_per_group(predictions.join(given, [user, item], "left_anti"), user, [desc("predicted"), item], k)
-
-
-def _unlike_pairs(ratings: DataFrame) -> DataFrame:
-    """Each ``user`` and ``other`` whose ``similarity`` is not positive though they have ``shared`` items.
-
-    That takes a negative rating, so only those users' pairs are made, and on the usual scales none.
-    """
-    signed = ratings.where("unit <> 0")
-    critics = signed.join(signed.where("unit < 0").select("user").distinct(), "user")
-    meetings = critics.join(signed.selectExpr("item", "user AS other", "unit AS theirs"), "item")
-    similarity = F.round(F.sum(F.col("unit") * F.col("theirs")), 12)
-    pairs = group_aggregate(meetings, ["user", "other"], similarity=similarity, shared=F.count("*"))
-    both_ways = pairs.selectExpr("stack(2, user, other, other, user) AS (user, other)", "similarity", "shared")
-    return pin(both_ways.where("similarity <= 0").dropDuplicates(["user", "other"]))
-
-
-def predict_by_users(ratings: DataFrame, user: str, item: str, rating: str) -> DataFrame:
-    """The ``predicted`` rating, and the user's own if any, of every item that someone of non-zero similarity has rated.
-
-    Users are vectors over all items, with 0 where unrated. A prediction is the user's mean plus the cosine-weighted
-    mean of all users' deviations from theirs. With unit vectors U and ratings R that takes (U Uᵀ) R, which is computed
-    as U (Uᵀ R), so the raters of a popular item are never paired with each other.
-    """
-    given = ratings.select(user, item, rating).toDF("user", "item", "rating")
-    items = max(given.select("item").distinct().count(), 1)
-    sized = group_transform(given, "user", length=F.sqrt(F.sum(F.pow("rating", 2))), mean=F.sum("rating") / items)
-    rows = pin(sized.withColumn("unit", F.zeroifnull(F.try_divide("rating", "length"))).drop("length"))
-
-    pairs = co_occurring(rows.drop("mean"), "user", "item").selectExpr("stack(2, a, b, b, a) AS (a, b)")
-    steps = pairs.select("a.item", "a.unit", "b.item", "b.rating").union(rows.select("item", "unit", "item", "rating"))
-    links = group_aggregate(
-        steps.toDF("item", "unit", "reached", "rating").where("unit <> 0"),
-        ["item", "reached"],
-        weight=F.sum(F.col("unit") * F.col("rating")),
-        paths=F.count("*"),
-    )
-    unlike = _unlike_pairs(rows)
-    others = rows.selectExpr("user AS other", "item", "mean")
-    cancelled = unlike.where("similarity = 0").join(others, "other").selectExpr("user", "item", "0D", "-shared")
-    voters = rows.where("unit <> 0").repartition(task_count(ratings.sparkSession), "user")
-    votes = voters.join(pin(links), "item").selectExpr("user", "reached AS item", "unit * weight AS vote", "paths")
-    sums = group_aggregate(votes.union(cancelled), ["user", "item"], votes=F.sum("vote"), paths=F.sum("paths"))
-
-    of_items = pin(group_aggregate(rows, "item", units=F.sum("unit"), means=F.sum(F.col("unit") * F.col("mean"))))
-    parts = rows.join(of_items, "item").selectExpr("user", "mean", "unit * means AS base", "unit * units AS weight")
-    absolute = parts.unionByName(unlike.selectExpr("user", "-2 * similarity AS weight"), allowMissingColumns=True)
-    of_users = pin(group_aggregate(absolute, "user", mean=F.max("mean"), base=F.sum("base"), weight=F.sum("weight")))
-    return (
-        sums.where("paths > 0")
-        .join(of_users, "user")
-        .join(given, ["user", "item"], "left")
-        .select("user", "item", "rating", F.round(F.expr("mean + (votes - base) / weight"), DECIMALS))
-        .toDF(user, item, rating, "predicted")
-    )

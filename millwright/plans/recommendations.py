@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millwright.columns import desc
 from millwright.functions.conditional import present
 from millwright.functions.numbers import clip
 from millwright.ml import factors
@@ -12,7 +11,7 @@ from millwright.operators.aggregates import group_having
 from millwright.operators.cleaning import dedupe
 from millwright.operators.joins import join_semi
 from millwright.operators.similarity import members, ratings
-from millwright.operators.sorting import top_k_per_group
+from millwright.operators.similarity.like_minded import LikeMinded
 from millwright.runtime import pin
 from millwright.sources.stored import JobOutput
 from millwright.sources.tables import read_table
@@ -61,10 +60,7 @@ def recommend_by_users(spark: SparkSession, data_dir: str, top: int = 5, output:
 
     ``fit_report`` has the root mean squared error of the same prediction over the known ratings.
     """
-    predictions = ratings.predict_by_users(latest_ratings(spark, data_dir), USER, PRODUCT, "rating")
-    # Each known rating forms a group of its own, so one pass keeps them all beside the best unseen products.
-    grouped = predictions.withColumn("known", F.when(present("rating"), F.col(PRODUCT)))
-    kept = pin(top_k_per_group(grouped, [USER, "known"], [desc("predicted"), PRODUCT], top))
-    errors = kept.selectExpr("count(rating) AS ratings", "sqrt(avg(pow(predicted - rating, 2))) AS rmse")
+    model = LikeMinded.of(latest_ratings(spark, data_dir), USER, PRODUCT, "rating")
+    errors = model.fitted().selectExpr("count(rating) AS ratings", "sqrt(avg(pow(predicted - rating, 2))) AS rmse")
     JobOutput(spark, output).publish("fit_report", errors)
-    return kept.where(F.isnull("rating")).select(USER, "position", PRODUCT, "predicted")
+    return model.recommend(top).select(USER, "position", PRODUCT, "predicted")
