@@ -22,6 +22,7 @@ from millwright.operators.stats.significance import brown_forsythe, welch_t_test
 from millwright.operators.timeseries.holidays import working_days
 from millwright.runtime import pin
 from millwright.sources.formats import delimited_rows, named_field
+from millwright.sources.merging import BucketedTable, KeyBuckets
 from millwright.sources.sinks import write_csv, write_partitioned
 from millwright.sources.stored import JobOutput
 from millwright.sources.tables import landed_files, read_table
@@ -90,12 +91,19 @@ def citations_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def citations_latest_merge(
-    spark: SparkSession, data_dir: str, fiscal_years: Sequence[int] = (), output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    fiscal_years: Sequence[int] = (),
+    bucket_width: int = 1 << 22,
+    output: str | None = None,
 ) -> DataFrame:
     """Merge yearly extracts, by default all, into the table ``summonses``, which holds each summons's latest version.
 
     A stored row remembers how many rows each extract had for it. Merging an extract again therefore changes nothing,
     and the order in which extracts are merged does not matter. If an extract has grown, its new count stands.
+
+    The table is partitioned by ranges of ``bucket_width`` summons numbers. Those are issued in order, so an extract
+    rewrites the ranges of its own year and of the summonses that it corrects, and leaves the rest of history alone.
     """
     values = ["issue_date", "plate_id", "violation_code", "vehicle_color"]
     precedence = F.struct(-F.col("fiscal_year"), *[part for name in values for part in (F.isnull(name), F.col(name))])
@@ -109,15 +117,19 @@ def citations_latest_merge(
         **latest,
         extracts=F.array(F.struct("extract", F.count("*").alias("versions"))),
     ).drop("extract")
-    table = JobOutput(spark, output).table("summonses")
-    both = table.read(incoming.schema).withColumn("new", F.lit(False)).union(incoming.withColumn("new", F.lit(True)))
-    stored, new = (F.flatten(F.collect_list(F.when(F.col("new") == flag, F.col("extracts")))) for flag in (False, True))
-    untouched = F.filter("stored", lambda earlier: ~F.array_contains("new.extract", earlier["extract"]))
-    extracts = F.sort_array(F.concat(untouched, "new")).alias("extracts")
-    combined = group_aggregate(both, "summons_number", **latest, stored=stored, new=new)
-    merged = table.replace(combined.select("summons_number", *latest, extracts))
+
+    def combine(before: DataFrame, changes: DataFrame) -> DataFrame:
+        both = before.withColumn("new", F.lit(False)).union(changes.withColumn("new", F.lit(True)))
+        stored, new = (F.expr(f"flatten(collect_list(extracts) FILTER (WHERE {side}))") for side in ("NOT new", "new"))
+        untouched = F.filter("stored", lambda earlier: ~F.array_contains("new.extract", earlier["extract"]))
+        combined = group_aggregate(both, "summons_number", **latest, stored=stored, new=new)
+        return combined.select("summons_number", *latest, F.sort_array(F.concat(untouched, "new")).alias("extracts"))
+
+    buckets = KeyBuckets("summons_number", bucket_width)
+    table = BucketedTable(spark, JobOutput(spark, output).path("summonses"), "summons_number", buckets)
+    table.merge(incoming, combine)
     versions = F.aggregate("extracts.versions", F.lit(0).cast("long"), lambda total, qty: total + qty)
-    return merged.select("summons_number", *latest, versions.alias("versions"))
+    return table.read(incoming.schema).select("summons_number", *latest, versions.alias("versions"))
 
 
 def citation_monthly_trend(

@@ -20,7 +20,7 @@ from millwright.operators.similarity.graphs import neighbor_label_counts
 from millwright.operators.stats.curves import fit_curves
 from millwright.operators.text.pages import html_table_rows
 from millwright.runtime import pin, spread
-from millwright.sources.archives import unpack_archives
+from millwright.sources.archives import read_archive_lines, unpack_lines
 from millwright.sources.files import read_text
 from millwright.sources.formats import delimited_rows, json_documents, key_value_records, named_field
 from millwright.sources.sinks import write_compact, write_csv
@@ -108,13 +108,12 @@ def _bodies(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
     return landed_files(spark, data_dir, folder).select("file_id", "body")
 
 
-def _owner_complaints(archives: DataFrame) -> DataFrame:
+def _owner_complaints(lines: DataFrame) -> DataFrame:
     """The named fields of every line, with whether its archive was ``readable`` and whether it must be ``skipped``."""
     named = {name: F.nullif(F.get("fields", position - 1), F.lit("")) for name, position in COMPLAINT_FIELDS.items()}
     counts = {name: F.zeroifnull(whole_number(name, "int")) for name in ("injured", "deaths")}
     return (
-        unpack_archives(archives, "*.txt", "iso-8859-1")
-        .withColumn("line", F.explode_outer(F.array_remove(split_lines("body"), "")))
+        lines.where("line IS DISTINCT FROM ''")
         .withColumn("fields", computed_once(F.split("line", "\t")))
         .withColumns({**named, "skipped": F.array_size("fields") != COMPLAINT_FIELD_COUNT})
         .withColumns(counts)
@@ -122,13 +121,24 @@ def _owner_complaints(archives: DataFrame) -> DataFrame:
 
 
 def serious_complaints_export(
-    spark: SparkSession, data_dir: str, make: str = "QUORVANE", since: str = "201603", output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    make: str = "QUORVANE",
+    since: str = "201603",
+    archive_folder: str | None = None,
+    output: str | None = None,
 ) -> DataFrame:
     """Export one make's recent owner complaints that involve injury, death, a crash, a fire, the police or towing.
 
     The CSV goes to ``serious_complaints``. Damaged archives and lines are counted in ``load_report`` and stop nothing.
+    The archives are the downloaded ones or, of any size, those in an ``archive_folder``, with hashed paths as ids.
     """
-    complaints = _owner_complaints(landed_files(spark, data_dir, "complaints"))
+    members = "*.txt", "iso-8859-1"
+    if archive_folder:
+        lines = read_archive_lines(spark, archive_folder, *members).withColumn("file_id", F.xxhash64("archive"))
+    else:
+        lines = unpack_lines(landed_files(spark, data_dir, "complaints"), *members)
+    complaints = _owner_complaints(lines)
     incident = any_of(F.col(flag) == "Y" for flag in ("crash", "fire", "police_report", "medical_attention", "towed"))
     serious = incident | (F.col("injured") > 0) | (F.col("deaths") > 0)
     wanted = (F.col("make") == make) & (F.col("fail_date") >= str(since)) & serious
@@ -221,10 +231,9 @@ def complaint_api_load(spark: SparkSession, data_dir: str, output: str | None =
     Files whose rows are already there are not parsed again, so a rerun or a restart loads nothing twice.
     """
     files = _bodies(spark, data_dir, "complaint_api")
-    table = JobOutput(spark, output).table("complaints")
-    schema = _complaint_rows(files).schema
-    table.append(_complaint_rows(join_anti(files, table.read(schema), "file_id")))
-    return table.read(schema)
+    results = JobOutput(spark, output)
+    stored = results.read("complaints", _complaint_rows(files).schema)
+    return results.append("complaints", _complaint_rows(join_anti(files, stored, "file_id")))
 
 
 def labor_series_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -320,7 +329,7 @@ def roster_stats_load(spark: SparkSession, data_dir: str, output: str | None = N
     rows = html_table_rows(landed_files(spark, data_dir, "rosters").select("file_id", "fetched_ts", "body"), "body")
     players = rows.where(F.col("row_class").contains("player") & (F.size("cells") == 6)).withColumns(figures)
     firsts = dedupe(players.where(present(*figures)), key, ["fetched_ts", "file_id", "row_in_page"])
-    return JobOutput(spark, output).table("player_stats").insert_absent(firsts.select(*figures, "file_id"), key)
+    return JobOutput(spark, output).insert_absent("player_stats", firsts.select(*figures, "file_id"), key)
 
 
 def review_dump_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

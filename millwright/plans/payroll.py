@@ -70,8 +70,9 @@ def staff_pay_corrections(spark: SparkSession, data_dir: str, output: str | None
     Jobs of no days go, names are standardized, hours of 0 become unknown, and each row gains its job group and whether
     it pays above the mean.
     """
-    table = JobOutput(spark, output).table("payroll")
-    rows = delete_where(table.read() if table.parts() else read_table(spark, data_dir, "staff_pay"), "days_worked = 0")
+    results = JobOutput(spark, output)
+    stored = results.read("payroll") if results.has("payroll") else read_table(spark, data_dir, "staff_pay")
+    rows = delete_where(stored, "days_worked = 0")
     mean_pay = clip(
         F.try_divide(exact_sum("pay_amount"), F.count("pay_amount")), F.min("pay_amount"), F.max("pay_amount")
     )
@@ -93,7 +94,7 @@ def staff_pay_corrections(spark: SparkSession, data_dir: str, output: str | None
         "pay_amount",
         "above_mean",
     ]
-    return table.replace(corrected).select(*shown)
+    return results.publish("payroll", corrected).select(*shown)
 
 
 def staff_pay_ranks(spark: SparkSession, data_dir: str, min_staff: int = 5) -> DataFrame:

@@ -7,13 +7,19 @@ again with the same ``output`` to resume. Without a ``source``, it replays the w
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millwright.columns import Names
 from millwright.functions.conditional import present
 from millwright.functions.text import remove_stopwords, tokenize
+from millwright.ml.splits import random_split
 from millwright.operators.aggregates import group_aggregate
+from millwright.operators.text.counts import word_count
+from millwright.runtime import setting
+from millwright.sources.merging import BucketedTable, KeyBuckets
 from millwright.sources.stored import JobOutput
-from millwright.sources.tables import SCHEMAS, table_path
+from millwright.sources.tables import SCHEMAS, read_parquet, table_path
 from millwright.streaming import feeds, readings, training
-from millwright.streaming.sinks import first_sightings, store_rows, store_totals, store_updates
+from millwright.streaming.gradient import OnlineLogistic
+from millwright.streaming.sinks import first_sightings, store_rows, store_updates
 from millwright.streaming.sources import file_stream, replay, stream_session
 
 # For each kind of input: the schema of its files, and the column that says when a row arrived.
@@ -34,7 +40,12 @@ def _arrivals(
     session = stream_session(results.spark, state_on_disk)
     if source:
         return file_stream(session, source, schema)
-    return replay(session, table_path(data_dir, table), schema, arrival, results.table("replayed_input"))
+    return replay(session, table_path(data_dir, table), schema, arrival, results.path("replayed_input"))
+
+
+def _kept_current(results: JobOutput, name: str, figures: DataFrame, keys: Names, buckets: KeyBuckets) -> DataFrame:
+    table = BucketedTable(results.spark, results.path(name), keys, buckets)
+    return store_updates(figures, table, results.path("checkpoint"))
 
 
 def _new_readings(results: JobOutput, data_dir: str, source: str | None) -> DataFrame:
@@ -46,7 +57,7 @@ def stream_readings_ingest(
 ) -> DataFrame:
     """Store each arriving reading exactly once in ``readings``, however late or often it comes."""
     results = JobOutput(spark, output)
-    return store_rows(_new_readings(results, data_dir, source), results.table("readings"), results.path("checkpoint"))
+    return store_rows(_new_readings(results, data_dir, source), results.path("readings"), results.path("checkpoint"))
 
 
 def stream_running_stats(
@@ -56,7 +67,7 @@ def stream_running_stats(
     results = JobOutput(spark, output)
     stream = _arrivals(results, data_dir, "plant_readings", source)
     stats = readings.running_stats(stream, "meter_id", "ts", "reading_id", "value")
-    return store_updates(stats, "meter_id", results.table("meter_stats"), results.path("checkpoint"))
+    return _kept_current(results, "meter_stats", stats, "meter_id", KeyBuckets("meter_id", width=1 << 20, count=256))
 
 
 def stream_reading_windows(
@@ -65,22 +76,16 @@ def stream_reading_windows(
     """Keep each plant's power use in six-hour windows, which start every three hours, up to date in ``windows``.
 
     Readings that were received too late are set aside and counted in ``late_readings``. When their files come, and in
-    what order, does not matter: each batch's share of the windows is added to the stored ones.
+    what order, does not matter, since no window is ever closed. A batch rewrites only the weeks that it touches.
     """
     groups = ["plant_location", "late"]
     figures = {"readings": F.count("value"), "total": F.sum("value"), "peak": F.max("value"), "arrivals": F.count("*")}
-
-    def shares(batch: DataFrame) -> DataFrame:
-        marked = batch.withColumn("late", readings.is_late("ts", "received_ts", lateness))
-        return readings.sliding_windows(marked, groups, "ts", "6 hours", "3 hours", **figures)
-
-    def added_up(windows: DataFrame) -> DataFrame:
-        totals = {name: F.max(name) if name == "peak" else F.sum(name) for name in figures}
-        return group_aggregate(windows, [*groups, "window_start"], **totals)
-
     results = JobOutput(spark, output)
-    stream = _new_readings(results, data_dir, source)
-    stored = store_totals(stream, shares, added_up, results.table("windows"), results.path("checkpoint"))
+    is_late = readings.is_late("ts", "received_ts", lateness)
+    marked = _new_readings(results, data_dir, source).withColumn("late", is_late)
+    windows = readings.sliding_windows(marked, groups, "ts", "6 hours", "3 hours", **figures)
+    weeks = KeyBuckets(F.unix_date(F.col("window_start").cast("date")), width=7)
+    stored = _kept_current(results, "windows", windows, [*groups, "window_start"], weeks)
     windows_per_reading = 2
     late_qty = (F.sum("arrivals") / windows_per_reading).cast("long")
     results.publish("late_readings", group_aggregate(stored.where("late"), "plant_location", late_qty=late_qty))
@@ -103,7 +108,7 @@ def stream_feed_originals(
     """Store the complete, original messages about a brand in ``texts``, each text once, and return the table."""
     results = JobOutput(spark, output)
     texts = _original_texts(results, data_dir, source, keyword, language)
-    return store_rows(texts, results.table("texts"), results.path("checkpoint"))
+    return store_rows(texts, results.path("texts"), results.path("checkpoint"))
 
 
 def stream_feed_term_counts(
@@ -118,7 +123,8 @@ def stream_feed_term_counts(
     results = JobOutput(spark, output)
     texts = _original_texts(results, data_dir, source, keyword, language)
     words = remove_stopwords(tokenize("text"), FEED_STOP_WORDS)
-    return feeds.count_terms(texts, words, results.table("term_counts"), results.path("checkpoint"))
+    buckets = KeyBuckets(F.xxhash64("term"), count=setting(spark, "termBuckets", 4))
+    return _kept_current(results, "term_counts", word_count(texts, words), "term", buckets)
 
 
 def stream_sentiment_training(
@@ -129,6 +135,27 @@ def stream_sentiment_training(
     rated = _arrivals(results, data_dir, "reviews", source).where(present("score"))
     labelled = rated.withColumn("sentiment", F.when(F.col("score") > 3, "positive").otherwise("negative"))
     counts = training.bucket_counts(labelled, "sentiment", tokenize("text"))
-    stored = store_updates(counts, ["sentiment", "bucket"], results.table("model_counts"), results.path("checkpoint"))
+    stored = _kept_current(results, "model_counts", counts, ["sentiment", "bucket"], KeyBuckets("bucket", 1 << 19))
     model = training.bernoulli_model(stored, "sentiment")
     return model.withColumnsRenamed({"bucket_texts": "bucket_reviews", "class_texts": "class_reviews"})
+
+
+def stream_sentiment_sgd(
+    spark: SparkSession, data_dir: str, source: str | None = None, output: str | None = None
+) -> DataFrame:
+    """Learn a logistic sentiment model batch by batch, keeping its ``weights``, and score all reviews with the latest.
+
+    A score above 3 has ``label`` 1. The fifth of the reviews whose ``split`` is ``test`` are never learned from.
+    """
+
+    def labelled(reviews: DataFrame) -> DataFrame:
+        roles = {"label": (F.col("score") > 3).cast("int"), "split": random_split("review_id", 0.2)}
+        return reviews.where(present("score")).withColumns(roles)
+
+    results, terms = JobOutput(spark, output), tokenize("text", "term")
+    model = OnlineLogistic(spark, results.path("weights"))
+    examples = labelled(_arrivals(results, data_dir, "reviews", source)).where("split = 'train'")
+    model.follow(examples, "review_id", terms, "label", results.path("checkpoint"))
+    reviews = labelled(read_parquet(spark, source or table_path(data_dir, "reviews"), schema=INPUTS["reviews"][0]))
+    scored = reviews.select("review_id", "label", "split", model.probability(terms).alias("probability"))
+    return scored.withColumn("predicted", (F.col("probability") > 0.5).cast("int"))

@@ -1,62 +1,139 @@
-"""Flat files packed in zip and tar archives. Archives are opened side by side, each within one task."""
+"""Text files packed in zip and tar archives, read line by line, so that memory does not grow with a member's size.
+
+Archives are opened side by side, each within one task. A damaged archive must give none of its lines, so each is first
+read through to check it. A line comes with its ``member``, its ``line_no`` from 0 and ``readable`` true; a damaged
+archive gives a single row in which that is false.
+"""
 
 import io
+import json
+import math
+import re
 import tarfile
 import zipfile
 import zlib
+from collections import deque
 from collections.abc import Iterator
 from fnmatch import fnmatchcase
+from typing import BinaryIO
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
-from millwright.functions.strings import split_lines
+from millwright.runtime import task_count
 
 _DAMAGE = (zipfile.BadZipFile, tarfile.TarError, zlib.error, EOFError, OSError, RuntimeError, ValueError)
+_LINES = "member string, line_no long, line string, readable boolean"
+_LINE_TYPES = pa.schema({"member": pa.string(), "line_no": pa.int64(), "line": pa.string(), "readable": pa.bool_()})
+_CHARACTERS_AT_ONCE = 1 << 20
+_ARCHIVES_PER_TASK = 64
 
 
-def _members(packed: bytes, pattern: str) -> list[tuple[str, bytes]]:
-    if packed.startswith(b"PK"):
-        with zipfile.ZipFile(io.BytesIO(packed)) as archive:
-            wanted = [info for info in archive.infolist() if fnmatchcase(info.filename, pattern) and not info.is_dir()]
-            return [(info.filename, archive.read(info)) for info in wanted]
-    with tarfile.open(fileobj=io.BytesIO(packed)) as archive:
-        wanted = [info for info in archive if fnmatchcase(info.name, pattern) and info.isfile()]
-        return [(info.name, archive.extractfile(info).read()) for info in wanted]
+def _members(source: BinaryIO, pattern: str) -> Iterator[tuple[str, BinaryIO]]:
+    source.seek(0)
+    if source.read(2) == b"PK":
+        with zipfile.ZipFile(source) as archive:
+            wanted = (info for info in archive.infolist() if fnmatchcase(info.filename, pattern) and not info.is_dir())
+            yield from ((info.filename, archive.open(info)) for info in wanted)
+        return
+    source.seek(0)
+    with tarfile.open(fileobj=source) as archive:
+        wanted = (info for info in archive if fnmatchcase(info.name, pattern) and info.isfile())
+        yield from ((info.name, archive.extractfile(info)) for info in wanted)
 
 
-def unpack_archives(archives: DataFrame, member_pattern: str = "*", encoding: str = "utf-8") -> DataFrame:
-    """Turn rows of ``file_id`` and ``packed`` into rows of ``file_id``, ``member``, ``body`` and ``readable``.
+def _passages(member: BinaryIO, encoding: str) -> Iterator[str]:
+    """A member's text in pieces that end where lines do."""
+    with io.TextIOWrapper(member, encoding, newline="\n") as text:
+        while passage := text.read(_CHARACTERS_AT_ONCE) + text.readline():
+            yield passage
 
-    A damaged archive gives none of its members, only one row that is not ``readable``.
-    """
 
-    def unpack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def archive_lines(source: BinaryIO, member_pattern: str = "*", encoding: str = "utf-8") -> Iterator[pa.RecordBatch]:
+    """The lines of one open archive, without their LF or CRLF, about a megabyte at a time."""
+    try:
+        for _, member in _members(source, member_pattern):
+            deque(_passages(member, encoding), maxlen=0)
+    except _DAMAGE:
+        yield pa.record_batch([[None], [None], [None], [False]], _LINE_TYPES)
+        return
+    for name, member in _members(source, member_pattern):
+        first = 0
+        for passage in _passages(member, encoding):
+            lines = passage.replace("\r\n", "\n").removesuffix("\n").split("\n")
+            numbers, first = np.arange(first, first + len(lines)), first + len(lines)
+            columns = [pa.repeat(name, len(lines)), numbers, lines, pa.repeat(True, len(lines))]
+            yield pa.record_batch(columns, _LINE_TYPES)
+
+
+def _labelled(batches: Iterator[pa.RecordBatch], name: str, value) -> Iterator[pa.RecordBatch]:
+    return (batch.add_column(0, name, pa.repeat(value, len(batch))) for batch in batches)
+
+
+def unpack_lines(archives: DataFrame, member_pattern: str = "*", encoding: str = "utf-8") -> DataFrame:
+    """The ``file_id`` and lines of archives that a table holds in its column ``packed``."""
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for file_id, packed in zip(batch["file_id"], batch["packed"]):
-                try:
-                    members = _members(bytes(packed or b""), member_pattern)
-                    rows = [(file_id, name, content.decode(encoding), True) for name, content in members]
-                except _DAMAGE:
-                    rows = [(file_id, None, None, False)]
-                if rows:
-                    yield pd.DataFrame(rows, columns=["file_id", "member", "body", "readable"])
+            for file_id, packed in zip(*batch.columns):
+                lines = archive_lines(io.BytesIO(packed.as_py()), member_pattern, encoding)
+                yield from _labelled(lines, "file_id", file_id)
+
+    return archives.select(F.col("file_id").cast("long"), "packed").mapInArrow(unpack, f"file_id long, {_LINES}")
+
+
+class _ArchiveReader(DataSourceReader):
+    def __init__(self, options: dict[str, str]):
+        self.paths = json.loads(options["paths"]) if "paths" in options else list(filter(None, [options.get("path")]))
+        self.members = options.get("members", "*"), options.get("encoding", "utf-8")
+        self.tasks = max(int(options.get("tasks", 1)), math.ceil(len(self.paths) / _ARCHIVES_PER_TASK))
+
+    def partitions(self) -> list[InputPartition]:
+        return [InputPartition(self.paths[first :: self.tasks]) for first in range(min(self.tasks, len(self.paths)) or 1)]
+
+    def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
+        for path in partition.value:
+            file_system, location = fs.FileSystem.from_uri(re.sub(r"\As3[an]:", "s3:", path))
+            with file_system.open_input_file(location) as source:
+                yield from _labelled(archive_lines(source, *self.members), "archive", path)
+
+
+class ArchiveSource(DataSource):
+    """The data source ``archive_lines``, for archive files of any size on a file system that Arrow can open.
+
+    Its options are ``members``, a pattern of names, ``encoding`` and the least number of ``tasks``.
+    """
+
+    @classmethod
+    def name(cls) -> str:
+        return "archive_lines"
+
+    def schema(self) -> str:
+        return f"archive string, {_LINES}"
+
+    def reader(self, schema) -> DataSourceReader:
+        return _ArchiveReader(self.options)
+
 
-    schema = "file_id long, member string, body string, readable boolean"
-    return archives.select("file_id", "packed").mapInPandas(unpack, schema)
+def read_archive_lines(spark: SparkSession, glob: str, member_pattern: str = "*", encoding: str = "utf-8") -> DataFrame:
+    """The ``archive`` path and lines of the archives in a folder or matched by a glob."""
+    spark.dataSource.register(ArchiveSource)
+    paths = sorted(spark.read.format("binaryFile").load(glob).inputFiles())
+    options = {"members": member_pattern, "encoding": encoding, "tasks": task_count(spark)}
+    return spark.read.load(paths, ArchiveSource.name(), **options)
 
 
 def read_archives(
     spark: SparkSession, glob: str, schema: str, member_pattern: str = "*", encoding: str = "utf-8", **csv_options: str
 ) -> DataFrame:
     """Load the delimited members of many archives as typed rows. Pass ``header="true"`` if they have header lines."""
-    files = spark.read.format("binaryFile").load(glob)
-    archives = files.select(F.xxhash64("path").alias("file_id"), F.col("content").alias("packed"))
-    members = unpack_archives(archives, member_pattern, encoding)
     first_line = int(str(csv_options.pop("header", "false")).lower() == "true")
     return (
-        members.select("member", F.posexplode(split_lines("body")).alias("line_no", "line"))
+        read_archive_lines(spark, glob, member_pattern, encoding)
         .where((F.col("line_no") >= first_line) & (F.col("line") != ""))
         .select("member", F.from_csv("line", schema, csv_options).alias("row"))
         .select("member", "row.*")

@@ -1,140 +1,83 @@
-"""Job results on a plain file system: published folders that any reader opens, and tables that jobs keep updating.
+"""Job results as ordinary folders of files, which any reader can open.
 
-Spark's overwrite mode deletes a folder before it writes, so a failed rerun loses the result and a job cannot update a
-table that it also reads. Here every write goes to a new folder, which counts only once it is marked complete. Nothing
-is ever deleted; earlier versions are left for the owner's housekeeping.
+Spark's overwrite mode deletes a folder before it writes, so a failed rerun loses the result and a job cannot replace a
+table that it also reads. Here the new content is written beside the folder, under ``_versions``, and then changes
+places with the old, which stays there for the owner's housekeeping.
 """
 
-import re
 import time
 import uuid
 from collections.abc import Callable, Sequence
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from millwright.runtime import hadoop_path, local_frame, scratch_path, setting
+from millwright.runtime import hadoop_path, local_frame, scratch_path
 
-_MARKER = "_COMPLETE"
-_PART_NAME = re.compile(r"(\d+)-since-(\d+)-[0-9a-f]+")
+COMPLETE = "_COMPLETE"
+STAGED = ".new"
 
 
-def publish(
-    df: DataFrame, path: str, file_format: str = "parquet", partition_by: Sequence[str] = (), **options
-) -> DataFrame:
-    """Make these rows the only content of an ordinary folder, and return them as read back.
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at a path."""
+    file_system, location = hadoop_path(spark, path)
+    return file_system.exists(location)
 
-    They are written beside it, under ``_versions``, and then change places with the last run's, which stay there. A
-    folder that holds anything but an earlier publication is refused.
-    """
-    spark = df.sparkSession
-    file_system, target = hadoop_path(spark, path)
-    existed = file_system.exists(target)
-    if existed and not file_system.exists(target.suffix(f"/{_MARKER}")) and len(file_system.listStatus(target)):
-        raise FileExistsError(f"{path} holds files that were not published there.")
-    version = f"/_versions/{target.getName()}-{time.strftime('%Y%m%d-%H%M%S')}-{uuid.uuid4().hex[:8]}"
-    staged, superseded = (file_system.makeQualified(target).getParent().suffix(version + end) for end in (".new", ""))
-    df.write.format(file_format).options(**options).partitionBy(*partition_by).save(staged.toString())
-    file_system.createNewFile(staged.suffix(f"/{_MARKER}"))
-    for source, destination in [(target, superseded)] * existed + [(staged, target)]:
-        if not file_system.rename(source, destination):
+
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names of what a folder holds; none if it is missing."""
+    file_system, location = hadoop_path(spark, folder)
+    found = file_system.listStatus(location) if file_system.exists(location) else []
+    return sorted(status.getPath().getName() for status in found)
+
+
+def versions_of(spark: SparkSession, path: str) -> str:
+    """The folder that holds the next content of a path while it is written, and its earlier contents."""
+    file_system, location = hadoop_path(spark, path)
+    return f"{file_system.makeQualified(location).getParent().toString()}/_versions/{location.getName()}"
+
+
+def stage(spark: SparkSession, path: str, write: Callable[[str], None]) -> str:
+    """Let ``write`` fill a new folder beside a path, mark it complete, and return it."""
+    staged = f"{versions_of(spark, path)}/{time.strftime('%Y%m%d-%H%M%S')}-{uuid.uuid4().hex[:8]}{STAGED}"
+    write(staged)
+    file_system, marker = hadoop_path(spark, f"{staged}/{COMPLETE}")
+    file_system.createNewFile(marker)
+    return staged
+
+
+def swap(spark: SparkSession, staged: str, path: str, superseded: str) -> None:
+    """Move a staged folder to a path, after moving whatever is there to ``superseded``."""
+    for move in [(path, superseded)] * exists(spark, path) + [(staged, path)]:
+        (file_system, source), (_, destination) = (hadoop_path(spark, end) for end in move)
+        if not (file_system.mkdirs(destination.getParent()) and file_system.rename(source, destination)):
             raise OSError(f"Could not rename {source} to {destination}.")
-    return spark.read.load(path, file_format, df.schema, **options).to(df.schema.toNullable())
 
 
-class Part(NamedTuple):
-    """One complete write: its number, the earliest number whose rows it holds or replaces, and its folder."""
+def publish_folder(spark: SparkSession, path: str, write: Callable[[str], None]) -> None:
+    """Make what ``write`` writes the only content of a folder. One with anything but a publication in it is refused."""
+    if not exists(spark, f"{path}/{COMPLETE}") and names_in(spark, path):
+        raise FileExistsError(f"{path} holds files that were not published there.")
+    staged = stage(spark, path, write)
+    swap(spark, staged, path, staged.removesuffix(STAGED))
 
-    number: int
-    since: int
-    path: str
 
+def publish(
+    df: DataFrame, path: str, file_format: str = "parquet", partition_by: Sequence[str] = (), **options
+) -> DataFrame:
+    """Make these rows, which may derive from the folder itself, its only content, and return them as read back."""
+    spark = df.sparkSession
+    publish_folder(spark, path, df.write.format(file_format).options(**options).partitionBy(*partition_by).save)
+    return spark.read.load(path, file_format, df.schema, **options).to(df.schema.toNullable())
 
-class StoredTable:
-    """A Parquet table made of the writes that no later one has replaced. It takes one writer at a time."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self._written: list[Part] | None = None
-
-    def parts(self) -> list[Part]:
-        """The writes that make up the table now, oldest first."""
-        live = []
-        for part in reversed(self._complete_parts()):
-            if not live or part.number < live[-1].since:
-                live.append(part)
-        return live[::-1]
-
-    def superseded(self) -> list[str]:
-        """The folders of earlier versions, which the table no longer reads."""
-        live = self.parts()
-        return [part.path for part in self._complete_parts() if part not in live]
-
-    def read(self, schema: StructType | str | None = None) -> DataFrame:
-        """All rows. With a declared schema, a table that was never written is empty."""
-        if paths := [part.path for part in self.parts()]:
-            return self.spark.read.load(paths, "parquet", schema)
-        if schema is None:
-            raise FileNotFoundError(f"Nothing is stored at {self.path}")
-        return local_frame(self.spark, [], schema)
-
-    def replace(self, df: DataFrame) -> DataFrame:
-        """Make these rows the whole table and return them as read back. They may derive from the table itself."""
-        return self.spark.read.load(self.commit(df.write.parquet), "parquet", df.schema)
-
-    def append(
-        self, df: DataFrame, batch_id: int | None = None, merge: Callable[[DataFrame], DataFrame] | None = None
-    ) -> bool:
-        """Add rows and say whether they were added: a ``batch_id`` that is already stored is skipped.
-
-        Once many parts of a size have piled up they are compacted into one, through ``merge`` if the table is one of
-        changes. Older, larger parts are left alone, so both the parts and a row's rewrites stay logarithmically few.
-        The folders are listed once, not for each batch.
-        """
-        live = self.parts() if batch_id is None or self._written is None else self._written
-        following = live[-1].number + 1 if live else 0
-        if batch_id is not None and batch_id < following:
-            return False
-        since = number = following if batch_id is None else batch_id
-        pile = setting(self.spark, "partsBeforeCompaction", 32)
-        kept = len(live)
-        while kept >= pile and all(part.number - part.since <= number - since for part in live[kept - pile : kept]):
-            kept -= pile
-            since = live[kept].since
-        if piled := [part.path for part in live[kept:]]:
-            df = df.unionByName(df.sparkSession.read.load(piled, "parquet", df.schema))
-            df = merge(df) if merge else df
-        self._written = [*live[:kept], self._commit(df.write.parquet, number, since)]
-        return True
-
-    def insert_absent(self, df: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Add the rows whose key is not stored yet, creating the table if needed, and return the whole table."""
-        self.append(df.join(self.read(df.schema).select(*keys), list(keys), "left_anti").select(*df.columns))
-        return self.read(df.schema)
-
-    def commit(self, write: Callable[[str], None]) -> str:
-        """Let ``write`` fill a new folder that replaces all earlier ones, and return its path."""
-        self._written = [self._commit(write, max((part.number for part in self.parts()), default=-1) + 1, 0)]
-        return self._written[0].path
-
-    def _commit(self, write: Callable[[str], None], number: int, since: int) -> Part:
-        folder = f"{self.path}/{number:06d}-since-{since:06d}-{uuid.uuid4().hex[:8]}"
-        write(folder)
-        file_system, marker = hadoop_path(self.spark, f"{folder}/{_MARKER}")
-        file_system.createNewFile(marker)
-        return Part(number, since, folder)
-
-    def _complete_parts(self) -> list[Part]:
-        file_system, pattern = hadoop_path(self.spark, f"{self.path}/*/{_MARKER}")
-        names = [marker.getPath().getParent().getName() for marker in file_system.globStatus(pattern) or []]
-        matches = filter(None, map(_PART_NAME.fullmatch, names))
-        return sorted(Part(int(match[1]), int(match[2]), f"{self.path}/{match[0]}") for match in matches)
+def read_or_empty(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """A Parquet table, which has no rows if it was never written."""
+    return spark.read.load(path, "parquet", schema) if exists(spark, path) else local_frame(spark, [], schema)
 
 
 class JobOutput:
-    """The folder in which a job keeps its tables, reports and models, each under a name.
+    """The folder in which a job keeps its tables, reports and models, each under a name. It takes one writer at a time.
 
     Without a ``root`` they go to the application's scratch folder and last only as long as it runs.
     """
@@ -146,25 +89,33 @@ class JobOutput:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def table(self, name: str) -> StoredTable:
-        """A table that the job reads as well as writes."""
-        return StoredTable(self.spark, self.path(name))
+    def has(self, name: str) -> bool:
+        return exists(self.spark, self.path(name))
+
+    def read(self, name: str, schema: StructType | str | None = None) -> DataFrame:
+        """A stored result. With a declared schema, one that was never written is empty."""
+        path = self.path(name)
+        return read_or_empty(self.spark, path, schema) if schema else self.spark.read.parquet(path)
 
     def publish(self, name: str, df: DataFrame) -> DataFrame:
         """Store a result as a plain Parquet folder in place of the last run's, and return it as read back."""
         return publish(df, self.path(name))
 
-    def read(self, name: str) -> DataFrame:
-        """A published result."""
-        return self.spark.read.parquet(self.path(name))
+    def append(self, name: str, df: DataFrame) -> DataFrame:
+        """Add rows to a table, creating it if needed, and return the whole table."""
+        df.write.parquet(self.path(name), mode="append")
+        return self.read(name, df.schema)
+
+    def insert_absent(self, name: str, df: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Append the rows whose key is not stored yet."""
+        return self.append(name, df.join(self.read(name, df.schema), list(keys), "left_anti").select(*df.columns))
 
     def save_model(self, name: str, model) -> None:
         """Store anything with a ``save(path)`` method in place of the last run's."""
-        self.table(name).commit(model.save)
+        publish_folder(self.spark, self.path(name), model.save)
 
     def model_path(self, name: str) -> str:
-        """Where the latest model of this name lies."""
-        parts = self.table(name).parts()
-        if not parts:
+        """Where the model of this name lies."""
+        if not self.has(name):
             raise FileNotFoundError(f"No model is stored at {self.path(name)}")
-        return parts[-1].path
+        return self.path(name)

@@ -1,42 +1,24 @@
-"""Running a stream into stored tables.
+"""Running a stream into Parquet tables that plain Spark can read.
 
-Each batch is stored under its number, and a number that is already there is skipped. A batch that Spark replays after a
-stop therefore changes nothing. A table belongs to one stream and its checkpoint.
+New rows go through Spark's file sink, whose log admits each batch once. Aggregates are merged into a table by key, and
+since they are the full current values, a batch that is replayed after a stop changes nothing. A table belongs to one
+stream and its checkpoint.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
-from millwright.columns import Names, desc
-from millwright.operators.cleaning import dedupe
-from millwright.sources.stored import StoredTable
+from millwright.sources.merging import BucketedTable
+from millwright.sources.stored import read_or_empty
 
-Step = Callable[[DataFrame], DataFrame]
 
-
-def _drain(
-    stream: DataFrame,
-    rows_of: Callable[[DataFrame, int], DataFrame],
-    table: StoredTable,
-    checkpoint: str,
-    merge: Step | None = None,
-    mode: str = "append",
-) -> DataFrame:
-    """Store the ``rows_of`` each batch that has arrived, stop, and return the table. The next call resumes."""
-
-    def store(batch: DataFrame, batch_id: int) -> None:
-        if not table.append(rows_of(batch, batch_id), batch_id, merge):
-            # Spark commits a stream's state only when the batch is computed.
-            batch.write.format("noop").mode("append").save()
-
-    writer = stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(store)
-    writer.trigger(availableNow=True).start().awaitTermination()
-    stored = table.read(rows_of(stream, 0).schema)
-    return merge(stored) if merge else stored
+def drain(writer: DataStreamWriter, checkpoint: str) -> None:
+    """Process all that has arrived, in batches, and stop. The next call resumes."""
+    writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
 
 
 def first_sightings(stream: DataFrame, key: str) -> DataFrame:
@@ -52,23 +34,13 @@ def first_sightings(stream: DataFrame, key: str) -> DataFrame:
     return stream.mapInArrow(without_repeats, stream.schema.toNullable()).dropDuplicates([key])
 
 
-def store_rows(stream: DataFrame, table: StoredTable, checkpoint: str) -> DataFrame:
+def store_rows(stream: DataFrame, path: str, checkpoint: str) -> DataFrame:
     """Drain a stream into a table, and return the table."""
-    return _drain(stream, lambda batch, _: batch, table, checkpoint)
-
-
-def store_totals(stream: DataFrame, summarize: Step, merge: Step, table: StoredTable, checkpoint: str) -> DataFrame:
-    """Drain a stream, storing a summary of each batch, and return the ``merge`` of them all. Totals take no state."""
-    return _drain(stream, lambda batch, _: summarize(batch), table, checkpoint, merge)
-
-
-def store_updates(results: DataFrame, keys: Names, table: StoredTable, checkpoint: str) -> DataFrame:
-    """Drain a streaming aggregation, storing the rows that each batch changed, and return every key's latest row."""
-
-    def numbered(changed: DataFrame, batch_id: int) -> DataFrame:
-        return changed.withColumn("_batch", F.lit(batch_id).cast("long"))
+    drain(stream.writeStream.format("parquet").option("path", path), checkpoint)
+    return read_or_empty(stream.sparkSession, path, stream.schema)
 
-    def latest(changes: DataFrame) -> DataFrame:
-        return dedupe(changes, keys, desc("_batch"))
 
-    return _drain(results, numbered, table, checkpoint, latest, "update").drop("_batch")
+def store_updates(results: DataFrame, table: BucketedTable, checkpoint: str) -> DataFrame:
+    """Drain a streaming aggregation, merging the rows that each batch changed into a table, and return the table."""
+    drain(results.writeStream.outputMode("update").foreachBatch(lambda changed, _: table.merge(changed)), checkpoint)
+    return table.read(results.schema)

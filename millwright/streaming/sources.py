@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from millwright.runtime import hadoop_path, setting, task_count
-from millwright.sources.stored import StoredTable
+from millwright.sources.stored import exists, publish_folder
 from millwright.sources.tables import nan_to_null
 
 _STATE_ON_DISK = {
@@ -47,13 +47,11 @@ def file_stream(
     return nan_to_null(spark.readStream.load(folder, file_format, schema, maxBytesPerTrigger=limit, **options))
 
 
-def replay(
-    spark: SparkSession, path: str, schema: str, arrival: str, staging: StoredTable, batches: int = 3
-) -> DataFrame:
-    """A Parquet table as a stream of at least so many batches. This is how a streaming job is backfilled or rehearsed.
+def replay(spark: SparkSession, path: str, schema: str, arrival: str, staging: str, batches: int = 3) -> DataFrame:
+    """A Parquet table as a stream of at least so many batches, in order of ``arrival``, to rehearse a streaming job.
 
-    The table's own files are streamed. If they are too few to make the batches, the rows are first written unchanged
-    to ``staging``, once, as files of consecutive ranges of their ``arrival`` column, and dated in that order.
+    The rows are first written unchanged to ``staging``, once, as files of consecutive ranges of that column, dated in
+    that order. To backfill without the copy, give the table's own folder to ``file_stream``.
     """
     table = spark.read.load(path, "parquet", schema)
 
@@ -65,7 +63,7 @@ def replay(
             part_number = int(status.getPath().getName().split("-")[1])
             file_system.setTimes(status.getPath(), 1_000 * (part_number + 1), -1)
 
-    if len(table.inputFiles()) < batches:
-        path = staging.parts()[-1].path if staging.parts() else staging.commit(write_in_order)
-    file_system, folder = hadoop_path(spark, path)
-    return file_stream(spark, path, schema, batch_bytes=file_system.getContentSummary(folder).getLength() // batches)
+    if not exists(spark, staging):
+        publish_folder(spark, staging, write_in_order)
+    file_system, folder = hadoop_path(spark, staging)
+    return file_stream(spark, staging, schema, batch_bytes=file_system.getContentSummary(folder).getLength() // batches)

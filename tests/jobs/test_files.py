@@ -134,6 +134,13 @@ def test_serious_complaints_export(spark, run, db, tmp_path):
     assert all(path.read_text().startswith("file_id,cmplid,") for path in tmp_path.glob("serious_complaints/*/*.csv"))
 
 
+def test_complaint_archives_in_a_folder_give_the_same_rows(run, db, tmp_path):
+    for i, packed in db.sql("SELECT file_id, packed FROM landed_files WHERE folder = 'complaints'").fetchall():
+        (tmp_path / f"archive-{i}").write_bytes(packed or b"")
+    from_folder = run(landing.serious_complaints_export, archive_folder=str(tmp_path))
+    assert_same_rows(from_folder.iloc[:, 1:], run(landing.serious_complaints_export).iloc[:, 1:])
+
+
 def test_normalize_reviews(run, db):
     def normalized(text: str) -> str:
         text = unicodedata.normalize("NFKD", re.sub("<[^>]*>", " ", text).replace("&amp;", "&"))

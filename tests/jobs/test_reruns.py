@@ -61,6 +61,16 @@ def test_extracts_merge_alike_in_any_order_and_more_than_once(run, tmp_path):
     assert_same_rows(merged, run(citations.citations_latest_merge))
 
 
+def test_an_extract_rewrites_only_its_own_ranges_and_plain_spark_reads_one_copy(spark, run, tmp_path):
+    def files_after(years: list[int]) -> set[Path]:
+        merged = run(citations.citations_latest_merge, fiscal_years=years, bucket_width=250, output=tmp_path)
+        assert spark.read.parquet(f"{tmp_path}/summonses").count() == len(merged) == merged.summons_number.nunique()
+        return set(tmp_path.glob("summonses/*/*.parquet"))
+
+    before, after = files_after([2014, 2015, 2016]), files_after([2017])
+    assert len(before) / 2 <= len(before & after) < len(before)
+
+
 def test_correcting_the_payroll_twice_changes_nothing(run, tmp_path):
     assert_same_rows(
         run(payroll.staff_pay_corrections, output=tmp_path), run(payroll.staff_pay_corrections, output=tmp_path)
@@ -129,14 +139,17 @@ FIRST_READINGS = [_reading(1, 0, 5.0), _reading(2, 1, 9.0), _reading(2, 1, 9.0),
 LATER_READINGS = [_reading(2, 1, 9.0), _reading(4, 0, 1.0, delay_hours=24), _reading(5, 0, 70.0, delay_hours=25)]
 
 
-def test_readings_are_stored_once_across_a_stop(resume):
+def test_readings_are_stored_once_across_a_stop(spark, resume, tmp_path):
     stored = resume(streams.stream_readings_ingest, "plant_readings", FIRST_READINGS, LATER_READINGS)
     assert_same_rows(stored, set(FIRST_READINGS + LATER_READINGS))
+    pq.write_table(stored.toArrow(), tmp_path / "readings" / "part-of-a-batch-that-failed.parquet")
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/readings"), set(FIRST_READINGS + LATER_READINGS))
 
 
-def test_running_stats_survive_a_stop(resume):
+def test_running_stats_survive_a_stop(spark, resume, tmp_path):
     stats = resume(streams.stream_running_stats, "plant_readings", FIRST_READINGS, LATER_READINGS)
     assert_same_rows(stats, [(1, 1.0, 70.0, NOON + timedelta(hours=1), 9.0)])
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/meter_stats").select(stats.columns), stats)
 
 
 def test_windows_count_nothing_twice_and_set_late_readings_aside(spark, resume, tmp_path):
@@ -155,23 +168,30 @@ def test_fifty_batches_with_a_restart_give_the_answer_of_one_and_stay_compact(sp
     rows = [_reading(i % 40, i % 40 * 7 % 30, float(i % 40)) for i in range(50)]
     table = pa.table(list(zip(*rows)), ["reading_id", "meter_id", "plant_location", "ts", "received_ts", "value"])
     (tmp_path / "in").mkdir()
-    settings({"spark.millwright.streamBatchBytes": 1, "spark.millwright.partsBeforeCompaction": 3})
+    settings({"spark.millwright.streamBatchBytes": 1})
     for numbers in (range(30), range(30, 50)):
         for i in numbers:
             pq.write_table(table.slice(i, 1), tmp_path / "in" / f"{i}.parquet")
         windows = streams.stream_reading_windows(spark, "unused", f"{tmp_path}/in", output=tmp_path / "many")
-    parts = JobOutput(spark, tmp_path / "many").table("windows").parts()
-    assert [part.number for part in parts] == [15, 31, 47, 48, 49]
+    assert len(list(tmp_path.glob("many/checkpoint/commits/[0-9]*"))) == 50
+    assert [len(list(tmp_path.glob(f"many/{name}/**/*.parquet"))) for name in ("windows", "_versions")] == [1, 1]
     settings({"spark.millwright.streamBatchBytes": 1 << 30})
     assert_same_rows(windows, streams.stream_reading_windows(spark, "unused", f"{tmp_path}/in"))
     assert sum(row.readings for row in windows.collect()) == 2 * 40
 
 
-def test_feed_terms_count_each_text_once_across_a_stop(resume):
-    def line(line_id: int, text: str, keys: int = 11, **fields) -> tuple:
-        message = {"text": text, "lang": "en", "retweeted": False, **fields} | dict.fromkeys(map(str, range(keys - 3)))
-        return line_id, NOON, json.dumps(message)
+def line(line_id: int, text: str, keys: int = 11, **fields) -> tuple:
+    message = {"text": text, "lang": "en", "retweeted": False, **fields} | dict.fromkeys(map(str, range(keys - 3)))
+    return line_id, NOON, json.dumps(message)
 
+
+def test_plain_spark_reads_each_original_text_once_after_a_stop(spark, resume, tmp_path):
+    first, later = [line(1, "Quorvane café")], [line(2, "Quorvane café"), line(3, "quorvane café")]
+    resume(streams.stream_feed_originals, "feed_lines", first, later)
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/texts"), [("Quorvane café", 1), ("quorvane café", 3)])
+
+
+def test_feed_terms_count_each_text_once_across_a_stop(resume):
     first = [line(1, "Quorvane café"), line(2, "quorvane short", keys=10), (3, NOON, line(3, "quorvane cut")[2][:-1])]
     later = [
         line(4, "Quorvane café"),

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from millwright import runtime
 from millwright.sources import files, formats, jdbc, sinks
 from millwright.sources.archives import read_archives
-from millwright.sources.stored import StoredTable
+from millwright.sources.stored import JobOutput
 from tests.support import assert_same_rows
 
 
@@ -168,38 +168,21 @@ def test_database_tables_are_replaced_or_appended_to(spark, frame):
 
 
 def test_a_failed_write_leaves_a_stored_table_as_it_was(spark, tmp_path):
-    table = StoredTable(spark, str(tmp_path))
-    (tmp_path / "unrelated.txt").write_text("not the table's")
-    table.replace(spark.range(2))
-    table.replace(table.read().withColumn("id", F.col("id") + 10))
+    results = JobOutput(spark, tmp_path)
+    results.publish("ids", spark.range(2))
+    results.publish("ids", results.read("ids").withColumn("id", F.col("id") + 10))
     with pytest.raises(Exception, match="lost"):
-        table.replace(spark.range(1).select(F.raise_error("lost").cast("long").alias("id")))
-    assert_same_rows(table.read(), [(10,), (11,)])
-    assert [Path(path).exists() for path in table.superseded()] == [True] and (tmp_path / "unrelated.txt").exists()
+        results.publish("ids", spark.range(1).select(F.raise_error("lost").cast("long").alias("id")))
+    assert_same_rows(results.read("ids"), [(10,), (11,)])
+    assert_same_rows(duckdb.sql(f"FROM '{tmp_path}/_versions/ids/*/*.parquet'"), [(0,), (1,)])
 
 
-def test_a_batch_is_appended_once(spark, tmp_path):
-    table = StoredTable(spark, str(tmp_path))
-    assert table.read("id long").isEmpty()
-    assert [table.append(spark.range(1), batch_id) for batch_id in (0, 1, 1)] == [True, True, False]
-    assert_same_rows(table.insert_absent(spark.range(2), ["id"]), [(0,), (0,), (1,)])
-
-
-def test_a_table_of_changes_is_compacted(spark, settings, tmp_path):
-    settings({"spark.millwright.partsBeforeCompaction": 2})
-    table = StoredTable(spark, str(tmp_path))
-    for batch_id in (0, 1, 2, 1, 3):
-        table.append(spark.range(3, 4), batch_id, merge=lambda rows: rows.agg(F.sum("id").alias("id")))
-    assert_same_rows(table.read(), [(9,), (3,)])
-
-
-def test_compaction_leaves_older_and_larger_parts_alone(spark, settings, tmp_path):
-    settings({"spark.millwright.partsBeforeCompaction": 1})
-    for batch_id in range(7):
-        StoredTable(spark, str(tmp_path)).append(spark.range(batch_id, batch_id + 1, numPartitions=1), batch_id)
-    table = StoredTable(spark, str(tmp_path))
-    assert [(part.since, part.number) for part in table.parts()] == [(0, 3), (4, 5), (6, 6)]
-    assert_same_rows(table.read(), zip(range(7)))
+def test_only_absent_keys_are_inserted(spark, tmp_path):
+    results = JobOutput(spark, tmp_path)
+    assert results.read("ids", "id long").isEmpty()
+    results.append("ids", spark.range(1).union(spark.range(1)))
+    assert_same_rows(results.insert_absent("ids", spark.range(2), ["id"]), [(0,), (0,), (1,)])
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/ids"), [(0,), (0,), (1,)])
 
 
 def test_pinned_frames_lie_in_the_shared_folder(spark):
