@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from millwright.columns import ColumnLike, Names, as_list
+from millwright.columns import ColumnLike, Names, as_list, quoted
 from millwright.operators.aggregates import group_aggregate
+from millwright.runtime import task_count
 
 MAX_GROUP_ROWS = 5_000_000
 _NULLABLE_TYPES = {pa.int32(): pd.Int32Dtype(), pa.int64(): pd.Int64Dtype()}
@@ -63,16 +64,21 @@ def map_partitions(
     return df.mapInArrow(run, schema)
 
 
-def flat_map(df: DataFrame, function: Callable[[tuple], Iterable[tuple]], schema: str) -> DataFrame:
-    """Turn each row, given as a named tuple with None for null, into any number of rows."""
-    row_type = pa.struct(_arrow_schema(schema))
+def flat_map(df: DataFrame, function: Callable[[Row], Iterable[tuple]], schema: str, keep: Names = ()) -> DataFrame:
+    """Turn each row into any number of rows, by a Python table function in a lateral join.
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = [tuple(out) for values in batch.to_pylist() for out in function(Row(**values))]
-            yield pa.RecordBatch.from_struct_array(pa.array(rows, row_type))
+    The columns to ``keep`` are repeated beside the results and never cross to Python. The function gets the others as a
+    named tuple, with None for null.
+    """
 
-    return df.mapInArrow(run, schema)
+    class Expansion:
+        def eval(self, row: Row) -> Iterator[tuple]:
+            yield from map(tuple, function(row))
+
+    kept = as_list(keep)
+    argument = F.struct(*[quoted(name) for name in df.columns if name not in kept]).alias("_argument")
+    expanded = F.udtf(Expansion, returnType=schema)(F.col("_argument").outer())
+    return df.select(*map(quoted, kept), argument).lateralJoin(expanded).drop("_argument")
 
 
 def _refuse_large_groups(df: DataFrame, by: Names, max_rows: int) -> None:
@@ -101,18 +107,23 @@ def apply_groups(
 def aggregate_custom(
     df: DataFrame,
     by: Names,
-    column: str,
-    function: Callable[[pd.Series], object],
+    column: Names,
+    function: Callable[..., object],
     dtype: str = "double",
     max_rows: int = MAX_GROUP_ROWS,
 ) -> DataFrame:
-    """Reduce each whole group's column to one value, after checking that none has more than ``max_rows`` rows."""
+    """Reduce each whole group's column to one value, after checking that none has more than ``max_rows`` rows.
+
+    Given several columns, the function gets a series for each, and the result is named after the first.
+    """
     _refuse_large_groups(df, by, max_rows)
 
-    def run(values: pd.Series) -> object:
-        return function(values)
+    def run(*series: pd.Series) -> object:
+        return function(*series)
 
-    return df.groupBy(*as_list(by)).agg(F.pandas_udf(run, dtype)(column).alias(column))
+    keys, columns = as_list(by), as_list(column)
+    spread_out = df.repartition(task_count(df.sparkSession), *keys) if keys else df
+    return spread_out.groupBy(*keys).agg(F.pandas_udf(run, dtype)(*columns).alias(columns[0]))
 
 
 def aggregate_mergeable(
@@ -126,6 +137,7 @@ def aggregate_mergeable(
 
     ``chunk`` reduces the part of a group that lies in one batch to named numbers, before any shuffle. ``combine`` says
     how each is merged (``sum``, ``min``, ``max`` or ``product``), and ``finalize`` derives the results from them.
+    For any other kind of state or way of merging, see ``folds.fold_groups``.
     """
     keys = as_list(by)
     schema = df.select(*keys, *[F.lit(None).cast("double").alias(name) for name in combine]).schema

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from millwright.operators import sequences
+from millwright.operators.alignment import alignment_steps
 from millwright.sources.formats import fasta_records
 from millwright.sources.tables import landed_files
 
@@ -31,3 +32,8 @@ def sequence_pair_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def sequence_kmer_matches(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """How many stretches of ``k`` bases two sequences of a file have in common: the points of their dot plot."""
     return sequences.kmer_matches(_sequences(spark, data_dir), "file_id", "seq_no", "sequence", k)
+
+
+def sequence_alignment_steps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the related sequences of each file agree and differ, as runs of matched, deleted and inserted bases."""
+    return alignment_steps(_sequences(spark, data_dir), "file_id", "seq_no", "sequence")

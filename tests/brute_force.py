@@ -133,3 +133,20 @@ def arma_errors(w, ar, ma) -> np.ndarray:
         explained = sum(c * w[t - i] for i, c in enumerate(ar[:t], 1) if c)
         errors.append(value - explained - sum(c * errors[t - j] for j, c in enumerate(ma[:t], 1) if c))
     return np.array(errors)
+
+
+def alignment_runs(a: str, b: str) -> list[tuple]:
+    """The runs of the alignment with most matches, from the full table of what every two suffixes have in common."""
+    common, symbols = np.zeros((len(a) + 1, len(b) + 1), np.int16), np.array(list(map(ord, b)))
+    for i in reversed(range(len(a))):
+        reached = np.maximum(common[i + 1, :-1], common[i + 1, 1:] + (symbols == ord(a[i])))
+        common[i, :-1] = np.maximum.accumulate(reached[::-1])[::-1]
+    runs, i, j = [], 0, 0
+    while i < len(a) or j < len(b):
+        deletes = i < len(a) and common[i + 1, j] == common[i, j]
+        move = "match" if a[i : i + 1] == b[j : j + 1] else "delete" if deletes else "insert"
+        if not runs or runs[-1][1] != move:
+            runs.append([len(runs) + 1, move, i, j, ""])
+        runs[-1][4] += b[j] if move == "insert" else a[i]
+        i, j = i + (move != "insert"), j + (move != "delete")
+    return list(map(tuple, runs))
