@@ -1,7 +1,9 @@
 """Statistics of warranty claims: amounts, mileage, symptoms and what explains them."""
 
+from collections.abc import Callable
 from fractions import Fraction
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,12 +13,14 @@ from millwright.ml import validation
 from millwright.ml.linear import penalized_regression
 from millwright.ml.metrics import regression_metrics
 from millwright.operators.aggregates import box_stats, describe, group_aggregate, shape_aggregates
+from millwright.operators.custom import aggregate_custom
 from millwright.operators.quantiles import quantile_columns
 from millwright.operators.sorting import top_k_per_group
 from millwright.operators.stats import regression
 from millwright.operators.stats.curves import power_law_fit, smooth_trend
 from millwright.operators.stats.descriptive import correlation, ecdf, mean_interval
 from millwright.operators.stats.moments import table_moments
+from millwright.operators.stats.robust import hodges_lehmann
 from millwright.operators.stats.significance import anova, binomial_test, chi_square_test, with_omnibus_test
 from millwright.plans.inputs import (
     AMOUNT,
@@ -205,3 +209,20 @@ def claim_formula_regression(
 ) -> DataFrame:
     """Fit any R-style formula over the claim measures and the model; by default, what each model adds to a claim."""
     return regression.ols_formula(pin(claims_by_model(spark, data_dir, *MEASURES)), formula)
+
+
+def component_typical_amount(
+    spark: SparkSession, data_dir: str, statistic: Callable[[pd.Series, pd.Series], float] = hodges_lehmann
+) -> DataFrame:
+    """Each component's typical claim amount by month of repair, beside the median and the range of its amounts.
+
+    ``statistic`` gets a group's different amounts and how many claims have each. Amounts are in cents, so even a month
+    of very many claims has few enough different ones for a task.
+    """
+    group = ["fail_part_no", "ro_mth"]
+    claims = distinct_claims(spark, data_dir, "fail_part_no", "ro_dt", AMOUNT).dropna()
+    tallies = pin(claims.withColumn("ro_mth", F.date_format("ro_dt", "yyyy-MM")).groupBy(*group, AMOUNT).count())
+    typical = aggregate_custom(tallies, group, [AMOUNT, "count"], statistic).withColumnRenamed(AMOUNT, "typical_amt")
+    standard = {"median_amt": F.percentile(AMOUNT, 0.5, F.col("count")), "amt_range": F.max(AMOUNT) - F.min(AMOUNT)}
+    figures = group_aggregate(tallies, group, n=F.sum("count"), **standard)
+    return figures.join(typical, group).select(*group, "n", "typical_amt", *standard)

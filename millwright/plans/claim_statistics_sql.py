@@ -61,3 +61,15 @@ SELECT mdl_nm, count(*) AS n, regr_slope(y, x) AS slope, regr_intercept(y, x) AS
 FROM (SELECT mdl_nm, days_to_fail AS x, miles_to_fail AS y FROM {CLAIMS} JOIN {VEHICLES} USING (vin_sk))
 WHERE x IS NOT NULL AND y < 999999 GROUP BY mdl_nm
 """
+
+COMPONENT_TYPICAL_AMOUNT = f"""
+WITH amounts AS (
+    SELECT clm_sk, fail_part_no, strftime(ro_dt, '%Y-%m') AS ro_mth, usd_remb_clm_amt AS amount FROM {CLAIMS}
+    WHERE usd_remb_clm_amt IS NOT NULL
+)
+SELECT fail_part_no, ro_mth, count(DISTINCT a.clm_sk) AS n, median((a.amount + b.amount) / 2) AS typical_amt,
+       median(a.amount) FILTER (a.clm_sk = b.clm_sk) AS median_amt, max(a.amount) - min(a.amount) AS amt_range
+FROM amounts a JOIN amounts b USING (fail_part_no, ro_mth)
+WHERE a.clm_sk <= b.clm_sk
+GROUP BY ALL
+"""

@@ -1,5 +1,6 @@
 """Timestamped readings and events: regular periods, gaps, moving statistics and control limits."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,18 +9,21 @@ from pyspark.sql.types import DataType
 
 from millwright.functions.conditional import case_when, ordered_category, present
 from millwright.functions.dates import convert_timezone, date_parts, date_round, format_datetime
+from millwright.functions.hashing import hash_bucket
 from millwright.functions.numbers import exact_sum
 from millwright.operators.aggregates import group_aggregate, row_aggregate
 from millwright.operators.blocks import Blocks, Running
 from millwright.operators.cleaning import carried_value, interpolated_value, with_known_neighbors
+from millwright.operators.folds import Fold, fold_groups
 from millwright.operators.joins import asof_grid
 from millwright.operators.reliability import control
 from millwright.operators.reshape import melt, pivot, tidy
 from millwright.operators.selection import select_columns, slice_rows, slice_time
 from millwright.operators.sets import union_all
+from millwright.operators.stats.sketches import duration_curve
 from millwright.operators.timeseries.periods import resample
-from millwright.operators.windows import lagged, moving, rolling_time, row_number, shift
-from millwright.runtime import pin
+from millwright.operators.windows import group_transform, lagged, moving, rolling_time, row_number, shift
+from millwright.runtime import pin, setting, task_count
 from millwright.sources.stored import JobOutput
 from millwright.sources.tables import distinct_readings, read_table
 
@@ -164,3 +168,19 @@ def plant_week_sheet(
         page = slice_rows(pin(page), "position", start - 1, stop)
     dtype = type(DataType.fromDDL(of_type)) if of_type else None
     return select_columns(page, columns, dtype) if columns or dtype else page
+
+
+def meter_load_duration(spark: SparkSession, data_dir: str, fold: Fold = duration_curve("value")) -> DataFrame:
+    """Each meter's load-duration curve: the ``level`` that ``pct`` percent of its ``n`` readings reach, within 0.5%.
+
+    Another ``fold`` of the finite values gives another report. A dense meter is summarized in many parts.
+    """
+    readings = read_table(spark, data_dir, "plant_readings", "reading_id", "meter_id", "value")
+    parts = F.ceil(F.count("*") / setting(spark, "minBlockRows", 32_768))
+    in_parts = (
+        group_transform(readings.where(F.abs("value") < math.inf), "meter_id", part=parts)
+        .withColumn("part", hash_bucket(F.col("part"), "reading_id"))
+        .repartition(task_count(spark), "meter_id", "part")
+        .distinct()
+    )
+    return fold_groups(in_parts.select("meter_id", "value"), "meter_id", fold)
