@@ -1,4 +1,4 @@
-"""Prediction from exact nearest neighbours."""
+"""Prediction from nearest neighbours."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,16 +11,21 @@ from millwright.operators.similarity.neighbors import nearest_neighbors
 def knn_predict(
     train: DataFrame, queries: DataFrame, key: str, vector: str, label: str, k: int, regression: bool = False
 ) -> DataFrame:
-    """Each query's ``neighbor_ids``, nearest first, its ``predicted`` label and their ``mean_distance``.
+    """Each query's exact ``neighbor_ids``, its ``predicted`` label as in ``neighbor_votes`` and their ``mean_distance``.
 
-    The prediction is the commonest label, ties going to the smallest, with its ``votes``; or the mean label for
-    ``regression``. A row is never its own neighbour, and rows without a label are nobody's.
+    A row is never its own neighbour, and rows without a label are nobody's.
     """
     labelled = train.where(present(label))
-    found = (
-        nearest_neighbors(queries, labelled, key, vector, k)
-        .join(labelled.select(key, label).toDF("neighbor", "label"), "neighbor")
-    )
+    voted = neighbor_votes(nearest_neighbors(queries, labelled, key, vector, k), labelled, key, label, regression)
+    return voted.withColumn("mean_distance", array_sum("distances") / F.size("distances")).drop("distances")
+
+
+def neighbor_votes(neighbors: DataFrame, train: DataFrame, key: str, label: str, regression: bool = False) -> DataFrame:
+    """From the result of a search, each query's ``neighbor_ids`` and ``distances``, nearest first, and its prediction.
+
+    ``predicted`` is the commonest label, ties going to the smallest, with its ``votes``; or the mean for ``regression``.
+    """
+    found = neighbors.join(train.select(key, label).toDF("neighbor", "label"), "neighbor")
     nearest = found.groupBy(key).agg(
         F.sort_array(F.collect_list(F.struct("position", "neighbor", "distance", "label"))).alias("nearest")
     )
@@ -34,5 +39,5 @@ def knn_predict(
         )
         winner = F.array_min(tallies)
         verdict = [winner["label"].alias("predicted"), (count - winner["against"]).alias("votes")]
-    mean_distance = (array_sum("nearest.distance") / count).alias("mean_distance")
-    return nearest.select(key, F.col("nearest.neighbor").alias("neighbor_ids"), *verdict, mean_distance)
+    listed = F.col("nearest.neighbor").alias("neighbor_ids"), F.col("nearest.distance").alias("distances")
+    return nearest.select(key, *listed, *verdict)

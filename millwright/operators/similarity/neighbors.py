@@ -9,7 +9,7 @@ Vectors that go to the same cells travel together as one packed matrix, in singl
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import batched, groupby
 
@@ -168,15 +168,17 @@ def nearest_neighbors(
     return top_k_per_group(others, "id", ["distance", "neighbor"], k).withColumnRenamed("id", key)
 
 
-def vector_similarity(df: DataFrame, key: str, vector: str, k: int, metric: str = "cosine") -> DataFrame:
-    """Each row's ``k`` most similar others by ``cosine``, or by ``euclidean`` distance d as ``1 / (1 + d)``."""
+def vector_similarity(
+    df: DataFrame, key: str, vector: str, k: int, metric: str = "cosine", search: Callable = nearest_neighbors
+) -> DataFrame:
+    """Each row's ``k`` most similar others by ``cosine``, or by ``euclidean`` distance d as ``1 / (1 + d)``.
+
+    For a table too large for the exact ``search``, pass ``projections.approximate_neighbors``.
+    """
     distance = F.col("distance")
     similarity = {"cosine": 1 - distance * distance / 2, "euclidean": 1 / (1 + distance)}[metric]
     rows = df.withColumn(vector, F.col(vector).cast("array<double>"))
     if metric == "cosine":
         unit = bind(F.sqrt(dot(vector, vector)), lambda length: F.transform(vector, lambda x: F.try_divide(x, length)))
         rows = rows.where(dot(vector, vector) > 0).withColumn(vector, unit)
-    return (
-        nearest_neighbors(rows, rows, key, vector, k)
-        .select(key, "position", "neighbor", similarity.alias("similarity"))
-    )
+    return search(rows, rows, key, vector, k).select(key, "position", "neighbor", similarity.alias("similarity"))

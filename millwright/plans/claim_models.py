@@ -11,7 +11,7 @@ from millwright.functions.conditional import present
 from millwright.functions.hashing import hash_bucket
 from millwright.functions.numbers import parse_number
 from millwright.functions.text import tokenize
-from millwright.functions.vectors import double_array
+from millwright.functions.vectors import double_array, is_finite_vector
 from millwright.ml import estimators
 from millwright.ml.anomalies import density_anomalies, flag_leading_share, isolation_scores
 from millwright.ml.ensembles import AdaBoost, stack, vote
@@ -27,12 +27,14 @@ from millwright.ml.metrics import (
     roc,
     roc_area,
 )
+from millwright.ml.neighbors import neighbor_votes
 from millwright.ml.splits import assign_folds, random_split, repeated_splits, training_layout
 from millwright.ml.text_models import class_probabilities
 from millwright.ml.validation import cross_validate
 from millwright.operators.aggregates import group_aggregate
 from millwright.operators.lookup import attach
 from millwright.operators.sets import union_all
+from millwright.operators.similarity.projections import approximate_neighbors
 from millwright.operators.sorting import top_k_per_group
 from millwright.plans.inputs import (
     AMOUNT,
@@ -265,3 +267,18 @@ def safety_forest_report(
     means = local_frame(spark, zip(MEASURES, np.mean(importances, axis=0)), "measure string, importance double")
     results.publish("measure_ranking", top_k_per_group(means, (), [desc("importance"), "measure"], len(MEASURES)))
     return scored.join(report, "repetition").select(*columns, "log_loss", "importances")
+
+
+def claim_neighbor_triage(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """Suggest the safety flag of every unreviewed claim from the ``k`` reviewed claims nearest in their measures.
+
+    Each measure counts in standard deviations of the reviewed claims. Both sets grow, so the neighbours are found by
+    hashing, to a measured recall.
+    """
+    claims = pin(measured_claims(spark, data_dir, SAFETY_FLAG).where(is_finite_vector(double_array(*MEASURES), 6)))
+    spreads = [F.when(F.min(name) < F.max(name), F.stddev_pop(name)) for name in MEASURES]
+    units = claims.where(is_reviewed()).agg(*spreads).first()
+    scaled = claims.withColumn("point", double_array(*[F.col(name) / (unit or 1) for name, unit in zip(MEASURES, units)]))
+    reviewed, unreviewed = scaled.where(is_reviewed()), scaled.where(F.isnull(SAFETY_FLAG))
+    found = approximate_neighbors(unreviewed, reviewed, "clm_sk", "point", k, exclude_self=False)
+    return neighbor_votes(found, reviewed, "clm_sk", SAFETY_FLAG)
