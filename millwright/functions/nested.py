@@ -25,6 +25,19 @@ def computed_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def running_sums(values: ColumnLike) -> Column:
+    """Each number of an array plus all before it, in logarithmically many passes. Appending one by one is quadratic."""
+
+    def doubled(sums: Column, step: Column) -> Column:
+        reach = F.call_function("shiftleft", F.lit(1), step)
+        return F.transform(sums, lambda own, at: own + F.zeroifnull(F.get(sums, at - reach)))
+
+    def scanned(numbers: Column) -> Column:
+        return F.aggregate(F.sequence(F.lit(0), F.length(F.bin(F.size(numbers))) - 1), numbers, doubled)
+
+    return bind(values, scanned)
+
+
 def array_literal(values: Sequence, element_type: str) -> Column:
     """A constant array sent to Spark in one piece, which is much faster than ``lit`` for long ones."""
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")

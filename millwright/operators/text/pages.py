@@ -1,7 +1,7 @@
 """Text, links, elements and tables of stored HTML pages."""
 
 import html
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from millwright.columns import ColumnLike, as_column
 from millwright.functions.conditional import all_of
-from millwright.functions.nested import bind, computed_once
+from millwright.functions.nested import bind, computed_once, running_sums
 from millwright.functions.strings import regex_group
 
 _TAG_BODY = r"""(?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^>])*+"""
@@ -78,43 +78,49 @@ def html_links(df: DataFrame, page: str) -> DataFrame:
     return listed.withColumn("anchors", F.transform("anchors", _single_spaced)).drop("_links")
 
 
-def _running(values: Column, step: Callable[[Column, Column], Column]) -> Column:
-    """A running figure, from 0, before each value of an array and after the last."""
-    return F.aggregate(values, F.array(F.lit(0)), lambda run, x: F.array_append(run, step(F.element_at(run, -1), x)))
+def _offsets(pieces: Column) -> Column:
+    """Where each of some consecutive pieces starts, and where the last one ends."""
+    return running_sums(F.array_prepend(F.transform(pieces, lambda piece: F.octet_length(piece)), 0))
 
 
-def _elements(df: DataFrame, page: str, tag: str) -> DataFrame:
+def _elements(df: DataFrame, page: str, tag: str, unclosed_run_on: bool = False) -> DataFrame:
     """Replace the page by a row for each element of a tag, with its ``element_no`` from 0.
 
     The page is cut before each opening and closing tag of that name. ``_element`` has the ``pieces`` from its own tag
-    up to the one that has ``closed`` it, or else to the end of the page, their ``depths``, and its ``offset``.
+    up to the one that has ``closed`` it, their ``depths``, and its ``offset``. An unclosed element has only its first
+    piece unless it is to run on to the end of the page.
+
+    Sorted by level, an opening tag is followed by its closing one, so no element searches or copies the page's arrays.
     """
-    name = rf"\Q{tag}\E"
-
-    def depth_after(depth: Column, piece: Column) -> Column:
-        opens, closes = (piece.rlike(rf"(?i)\A{_tag(slash + name)}").cast("int") for slash in ("", "/"))
-        return F.greatest(depth + opens - closes, F.lit(0))
-
-    def element(at: Column) -> Column:
-        closing = F.array_position(F.slice(depths, at + 2, F.size(depths)), depths[at]).cast("int")
-        count = F.when(closing > 0, closing - 1).otherwise(F.size(pieces))
-        return F.struct(
-            F.slice(pieces, at + 1, count).alias("pieces"),
-            F.slice(depths, at + 2, count).alias("depths"),
-            (closing > 0).alias("closed"),
-            offsets[at].alias("offset"),
+    pieces, depths, tags = F.col("_pieces"), F.col("_depths"), F.col("_tags")
+
+    def closes(piece: Column) -> Column:
+        return piece.startswith("</").cast("int")
+
+    def element(own: Column, place: Column) -> Column:
+        following = F.get(tags, place + 1)
+        closed = following["level"].eqNullSafe(own["level"])
+        last = F.when(closed, following["at"] - 1).otherwise(F.size(pieces) - 1 if unclosed_run_on else own["at"])
+        content = F.struct(
+            F.col("_offsets")[own["at"]].alias("offset"),
+            F.transform(F.sequence(own["at"], last), lambda at: pieces[at]).alias("pieces"),
+            F.transform(F.sequence(own["at"], last), lambda at: depths[at]).alias("depths"),
+            closed.alias("closed"),
         )
+        return F.when(closes(pieces[own["at"]]) == 0, content)
 
-    pieces, depths, offsets = F.col("_pieces"), F.col("_depths"), F.col("_offsets")
-    openings = F.array_compact(F.transform(pieces, lambda _, at: F.when(depths[at + 1] > depths[at], at)))
-    cut = F.split(F.regexp_replace(page, _HIDDEN, ""), rf"(?i)(?={_tag('/?' + name)})")
+    either = _tag(rf"/?\Q{tag}\E")
+    piece_pattern = rf"(?i){either}(?:[^<]++|(?!{either})<)*+"
+    cut = F.regexp_extract_all(F.regexp_replace(page, _HIDDEN, ""), F.lit(piece_pattern), 0)
+    levelled = F.transform(pieces, lambda own, at: F.struct((depths[at] + closes(own)).alias("level"), at.alias("at")))
+    elements = F.sort_array(F.array_compact(F.transform(tags, element)))
     return (
         df.withColumn("_pieces", computed_once(cut))
-        .withColumn("_depths", computed_once(_running(pieces, depth_after)))
-        .withColumn("_offsets", _running(pieces, lambda offset, piece: offset + F.octet_length(piece)))
-        .select("*", F.posexplode(openings).alias("element_no", "_at"))
-        .withColumn("_element", computed_once(element(F.col("_at"))))
-        .drop(page, "_pieces", "_depths", "_offsets", "_at")
+        .withColumn("_depths", computed_once(running_sums(F.transform(pieces, lambda piece: 1 - 2 * closes(piece)))))
+        .withColumn("_offsets", computed_once(_offsets(pieces)))
+        .withColumn("_tags", computed_once(F.sort_array(levelled)))
+        .select("*", F.posexplode(elements).alias("element_no", "_element"))
+        .drop(page, "_pieces", "_depths", "_offsets", "_tags")
     )
 
 
@@ -169,7 +175,7 @@ def _table_rows(df: DataFrame, page: str) -> DataFrame:
         return F.when(depth > F.col("_element.depths")[0], renamed).otherwise(piece)
 
     def rows(pieces: Column) -> Column:
-        offsets = _running(pieces, lambda offset, piece: offset + F.octet_length(piece))
+        offsets = _offsets(pieces)
         placed = F.zip_with(pieces, offsets, lambda piece, at: F.struct(piece.alias("markup"), at.alias("offset")))
         return F.filter(placed, lambda row: row["markup"].rlike(rf"(?i){_tag('t[rdh]')}"))
 
@@ -181,7 +187,7 @@ def _table_rows(df: DataFrame, page: str) -> DataFrame:
         "_row": F.col("_row.markup"),
     }
     return (
-        _elements(df, page, "table")
+        _elements(df, page, "table", unclosed_run_on=True)
         .withColumn("_rows", computed_once(bind(F.split(table, rf"(?i)(?={_tag('/?tr')})"), rows)))
         .withColumn("_first_row", _cells(F.get("_rows", 0)["markup"]))
         .select("*", F.posexplode("_rows").alias("_at", "_row"))
@@ -208,11 +214,15 @@ def html_table_rows(df: DataFrame, page: str) -> DataFrame:
 
 def html_tables(df: DataFrame, page: str) -> DataFrame:
     """One row per cell: ``table_no``, ``row_no`` and ``col_no`` from 1, its ``header`` and ``cell_text``."""
-    above = F.get("_first_row", "_at")
-    header = _tidy_text(F.when(F.lower(F.left(above, F.lit(3))) == "<th", above))
+
+    def under_header(cell: Column, at: Column) -> Column:
+        above = F.get("_first_row", at)
+        return F.struct(cell.alias("markup"), F.when(F.lower(F.left(above, F.lit(3))) == "<th", above).alias("header"))
+
+    texts = {"header": _tidy_text("_cell.header"), "cell_text": _tidy_text("_cell.markup")}
     return (
         _table_rows(df, page)
-        .select("*", F.posexplode(_cells(F.col("_row"))).alias("_at", "_cell"))
-        .withColumns({"col_no": F.col("_at") + 1, "header": header, "cell_text": _tidy_text("_cell")})
+        .select("*", F.posexplode(F.transform(_cells(F.col("_row")), under_header)).alias("_at", "_cell"))
+        .withColumns({"col_no": F.col("_at") + 1, **texts})
         .drop("row_in_page", "_row", "_first_row", "_at", "_cell")
     )

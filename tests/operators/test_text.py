@@ -2,7 +2,11 @@
 
 import math
 
+import time
+from functools import partial
+
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from millwright.functions.text import tokenize
@@ -137,3 +141,20 @@ def test_rows_of_nested_tables_keep_their_order_in_the_page(frame):
     rows = pages.html_table_rows(frame("p string", [(page,)]), "p").orderBy("row_in_page")
     expected = [(1, 1, None, ["a"]), (1, 2, "x y", ["éc"]), (2, 1, None, ["c"]), (1, 3, None, []), (1, 4, None, ["d"])]
     assert_same_rows(rows.select("table_no", "row_no", "row_class", "cells.text"), expected, ordered=True)
+
+
+@pytest.mark.parametrize(
+    "markup, parse, text",
+    [
+        ("<h1>{}</h1>", partial(pages.html_select, tag="h1"), "text"),
+        ("<h1>{}", partial(pages.html_select, tag="h1"), "text"),
+        ("<tr><td>{}</td></tr>", pages.html_tables, "cell_text"),
+        ("<th>{}", pages.html_tables, "header"),
+        ("</table><table><tr><td>{}", pages.html_table_rows, "cells[0].text"),
+    ],
+)
+def test_a_page_of_fifty_thousand_elements_takes_seconds(frame, markup, parse, text):
+    page = frame("p string", [("<table>" + "".join(map(markup.format, range(50_000))),)])
+    start = time.perf_counter()
+    found = parse(page, "p").selectExpr(f"int({text})").toArrow()[0].to_pylist()
+    assert found == list(range(50_000)) and time.perf_counter() - start < 20
