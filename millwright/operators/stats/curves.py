@@ -149,16 +149,23 @@ def fit_curves(
     """Each group's ``n``, the least-squares parameters of a NumPy ``formula(day, ...)``, and their ``sse``.
 
     A group has one row per day, so the calendar bounds it. ``start`` gives one or several values for each parameter, or
-    derives them from a group's days and values; all their combinations are tried. A failed fit gives nulls.
+    derives them from a group's days and values; all their combinations are tried. A group whose fit fails, or for
+    which ``formula`` or ``start`` raises a numeric error, gets nulls.
     """
     keys, names = as_list(by), list(inspect.signature(formula).parameters)[1:]
 
-    def fit(group: pa.Table) -> pa.Table:
-        x, values = (group.sort_by(day)[name].to_numpy().astype(float) for name in (day, y))
+    def best(x: np.ndarray, values: np.ndarray) -> np.ndarray:
         first = start(x, values) if callable(start) else start
         grid = np.array(list(product(*[np.atleast_1d(first[name]) for name in names])), float)
         with np.errstate(all="ignore"):
-            found = _least_squares(lambda trial: values - formula(x, *trial.T[:, :, None]), grid)
+            return _least_squares(lambda trial: values - formula(x, *trial.T[:, :, None]), grid)
+
+    def fit(group: pa.Table) -> pa.Table:
+        x, values = (group.sort_by(day)[name].to_numpy().astype(float) for name in (day, y))
+        try:
+            found = best(x, values)
+        except (ArithmeticError, ValueError):
+            found = np.full(len(names) + 1, np.nan)
         figures = [pa.array([figure], pa.float64(), from_pandas=True) for figure in found]
         return pa.table([*group.select(keys)[:1].columns, pa.array([len(x)], pa.int32()), *figures], schema.names)
 

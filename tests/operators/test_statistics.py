@@ -281,3 +281,16 @@ def test_a_very_long_gap_is_filled_without_a_break(frame):
     days = frame("day date, qty int", [(date(2000, 1, 1), 1), (date(2400, 1, 1), 2)])
     filled = periods.fill_calendar(days, "day", "day")
     assert_same_rows(filled.agg(F.count("*"), F.count_distinct("day"), F.sum("qty")), [(146_098, 146_098, 3)])
+
+
+def test_a_curve_fit_that_raises_gives_nulls_for_its_group_only(frame):
+    rows = [(group, day, first * 2.0**day) for group, first in (("grows", 3), ("none", 0)) for day in range(5)]
+    fitted = curves.fit_curves(
+        frame("g string, day int, y double", rows),
+        "day",
+        "y",
+        "g",
+        lambda day, level, rate: np.exp(level + rate * day),
+        lambda days, y: {"level": math.log(y[0]), "rate": 0.5},
+    )
+    assert_same_rows(fitted, [("grows", 5, math.log(3), math.log(2), 0.0), ("none", 5, None, None, None)], rel=1e-6)
