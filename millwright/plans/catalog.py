@@ -12,6 +12,7 @@ from millwright.plans import (
     forecasts,
     genomes,
     landing,
+    orders,
     payroll,
     readings,
     recommendations,
@@ -75,6 +76,7 @@ JOBS = {
         payroll.staff_pay_corrections,
         payroll.staff_pay_ranks,
         payroll.district_pay_by_job,
+        orders.revenue_mix_trend,
         trips.trip_hourly_profile,
         trips.route_flows,
         trips.holiday_ridership,
@@ -96,6 +98,7 @@ JOBS = {
         readings.control_chart,
         readings.event_local_calendar,
         readings.plant_week_sheet,
+        readings.meter_load_duration,
         forecasts.seasonal_decompose,
         forecasts.series_autocorrelation,
         forecasts.adf_stationarity,
@@ -127,6 +130,7 @@ JOBS = {
         claim_statistics.component_amount_anova,
         claim_statistics.mileage_rate_by_model,
         claim_statistics.claim_formula_regression,
+        claim_statistics.component_typical_amount,
         claim_features.claim_feature_table,
         claim_features.feature_scores,
         claim_features.recursive_feature_elimination,
@@ -145,6 +149,7 @@ JOBS = {
         claim_models.claim_amount_trees,
         claim_models.symptom_multiclass_roc,
         claim_models.safety_forest_report,
+        claim_models.claim_neighbor_triage,
         texts.word_count,
         texts.complaint_text_clean,
         texts.review_top_bigrams,
@@ -180,12 +185,14 @@ JOBS = {
         genomes.sequence_peptides,
         genomes.sequence_pair_scores,
         genomes.sequence_kmer_matches,
+        genomes.sequence_alignment_steps,
         streams.stream_readings_ingest,
         streams.stream_running_stats,
         streams.stream_reading_windows,
         streams.stream_feed_originals,
         streams.stream_feed_term_counts,
         streams.stream_sentiment_training,
+        streams.stream_sentiment_sgd,
     )
 }
 

@@ -42,6 +42,11 @@ SCHEMAS = {
     "feed_lines": "line_id long, received_ts timestamp_ntz, line string",
     "landed_files": """
         file_id long, folder string, file_name string, fetched_ts timestamp_ntz, body string, packed binary""",
+    "orders": """
+        o_orderkey long, o_custkey long, o_orderstatus string, o_totalprice double, o_orderdate timestamp_ntz,
+        o_orderpriority string""",
+    "customer": "c_custkey long, c_name string, c_nationkey int, c_acctbal double, c_mktsegment string",
+    "nation": "n_nationkey int, n_name string, n_regionkey int",
     "events": "event_id long, ts timestamp_ntz, user_id long, event_type string, value double, props string",
     "documents": "doc_id long, text string, lang string, source string, n_chars long",
     "labels": "doc_id long, quality int, toxic int",

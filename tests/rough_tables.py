@@ -18,6 +18,9 @@ FILLED = {
     "reviews": "review_id product_id review_time",
     "feed_lines": "line_id received_ts line",
     "landed_files": "file_id folder file_name fetched_ts",
+    "orders": "o_orderkey",
+    "customer": "c_custkey",
+    "nation": "n_nationkey",
     "events": "event_id",
     "documents": "doc_id",
     "embeddings": "vec_id",
@@ -32,10 +35,11 @@ HOT_KEYS = {
     "citations": {"plate_id": "'BLANK'"},
     "trips": {"from_station_id": "'HUB-01'", "to_station_id": "'T0000-01'"},
     "staff_pay": {"district_name": "'Central'"},
+    "orders": {"o_custkey": "5"},
     "events": {"user_id": "3"},
 }
 
-RESENT = ["claims", "replacements", "plant_readings", "citations", "trips", "events"]
+RESENT = ["claims", "replacements", "plant_readings", "citations", "trips", "events", "nation"]
 
 
 def roughen(source: str, target: Path) -> str:
