@@ -2,10 +2,10 @@
 
 A pattern splits texts into pieces. The different pieces of a portion of text are bucketed by length into padded
 matrices with a row each. In every round, each row merges its leftmost pair of lowest rank and closes the gap; a row
-with nothing left to merge leaves the matrix.
+with nothing left to merge leaves the matrix. Where the next rounds would merge the same rank further right, they are
+taken along, so a piece of any length needs about as many rounds as it has different merges.
 """
 
-import heapq
 from collections.abc import Iterator, Mapping
 
 import numpy as np
@@ -16,7 +16,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from millwright.columns import ColumnLike
-from millwright.llm.support import offsets_of, portions, ranges, readable
+from millwright.llm.support import offsets_of, portions, ranges, readable, run_starts
 
 # The split pattern that belongs to the published 50k byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -31,7 +31,7 @@ _NEWER_CHARACTERS = """
     1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F
 """
 
-_WIDTHS = (4, 6, 8, 12, 16, 24, 32, 64, 128, 256)
+_WIDTHS = (4, 6, 8, 12, 16, 24, *[1 << bits for bits in range(5, 32)])
 _PADDING = -1
 _NO_RANK = np.iinfo(np.int32).max
 _IDS_AT_ONCE = 1 << 20
@@ -144,51 +144,46 @@ class BytePairCodec:
         symbols, starts = self.byte_ids[np.frombuffer(b"".join(pieces), np.uint8)], offsets_of(sizes)
         bucket = np.where(whole == _PADDING, np.searchsorted(_WIDTHS, sizes), -1)
         found = [(np.flatnonzero(bucket < 0), whole[bucket < 0])]
-        for number, width in enumerate(_WIDTHS):
+        for number in np.unique(bucket[bucket >= 0]):
             rows = np.flatnonzero(bucket == number)
-            matrix = np.full((len(rows), width + 1), _PADDING, np.int32)
-            matrix[np.arange(width + 1) < sizes[rows, None]] = symbols[ranges(starts[rows], sizes[rows])]
-            found += self._merge_rows(rows, matrix)
-        for row in np.flatnonzero(bucket == len(_WIDTHS)):
-            ids = self._merge_long(pieces[row])
-            found.append((np.full(len(ids), row), np.array(ids, np.int32)))
+            found += self._merge_rows(rows, _padded(symbols[ranges(starts[rows], sizes[rows])], sizes[rows], _PADDING))
         owners, ids = map(np.concatenate, zip(*found))
         return ids[np.argsort(owners, kind="stable")], np.bincount(owners, minlength=len(pieces))
 
     def _merge_rows(self, rows: np.ndarray, matrix: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The row and value of each final id. The last column is padding, so that every id has a right neighbour."""
         ranks = self.pairs.lookup(matrix, np.roll(matrix, -1, axis=1))
-        while len(rows):
-            place, lowest = ranks.argmin(1), ranks.min(1)
+        while True:
+            lowest = ranks.min(1)
             active = lowest != _NO_RANK
-            finished = matrix[~active]
-            yield np.repeat(rows[~active], (finished != _PADDING).sum(1)), finished[finished != _PADDING]
-            width = matrix.shape[1]
-            stays = active[:, None] & (np.arange(width) != place[:, None] + 1)
-            matrix, ranks = matrix[stays].reshape(-1, width - 1), ranks[stays].reshape(-1, width - 1)
-            rows, place, merged = rows[active], place[active], lowest[active]
-            each = np.arange(len(rows))
-            matrix[each, place] = merged
-            ranks[each, place] = self.pairs.lookup(merged, matrix[each, place + 1])
-            ranks[each, place - 1] = self.pairs.lookup(matrix[each, place - 1], merged)
-
-    def _merge_long(self, piece: bytes) -> list[int]:
-        """The same merges in the same order from a heap, for a piece too long for a round per merge."""
-        size = len(piece)
-        end, before = list(range(1, size + 2)), list(range(-1, size))
-        heap = []
-
-        def offer(start: int) -> None:
-            if start >= 0 and end[start] < size and (token := piece[start : end[end[start]]]) in self.ranks:
-                heapq.heappush(heap, (self.ranks[token], start, len(token)))
-
-        for start in range(size):
-            offer(start)
-        while heap:
-            _, start, length = heapq.heappop(heap)
-            middle = end[start]
-            if middle and end[middle] == start + length:
-                end[start], end[middle], before[start + length] = start + length, 0, start
-                offer(start)
-                offer(before[start])
-        return [self.ranks[piece[start : end[start]]] for start in range(size) if end[start]]
+            if not active.all():
+                finished = matrix[~active]
+                yield np.repeat(rows[~active], (finished != _PADDING).sum(1)), finished[finished != _PADDING]
+                rows, matrix, ranks, lowest = (values[active] for values in (rows, matrix, ranks, lowest))
+            if not len(rows):
+                return
+            self._merge_lowest(matrix, ranks, lowest)
+            stays = matrix != _PADDING
+            sizes = np.count_nonzero(stays, axis=1)
+            matrix, ranks = _padded(matrix[stays], sizes, _PADDING), _padded(ranks[stays], sizes, _NO_RANK)
+
+    def _merge_lowest(self, matrix: np.ndarray, ranks: np.ndarray, lowest: np.ndarray) -> None:
+        """Merge each row's pairs of ``lowest`` rank from the left, until one makes a lower pair. Gaps remain."""
+        at, ids, pair_ranks = np.flatnonzero(ranks == lowest[:, None]), matrix.ravel(), ranks.ravel()
+        overlapping_since = np.maximum.accumulate(at * run_starts(at - np.arange(len(at))))
+        at = at[(at - overlapping_since) % 2 == 0]
+        merged, follows_merge = pair_ranks[at], np.diff(at, prepend=-3) == 2
+        before = self.pairs.lookup(np.where(follows_merge, merged, ids[at - 1]), merged)
+        after = self.pairs.lookup(merged, ids[at + 2])
+        undercuts = offsets_of(np.minimum(before, after) < merged)[:-1]
+        due = undercuts == np.maximum.accumulate(undercuts * run_starts(at // matrix.shape[1]))
+        at = at[due]
+        ids[at], ids[at + 1], pair_ranks[at] = merged[due], _PADDING, after[due]
+        pair_ranks[at - 1 - follows_merge[due]] = before[due]
+
+
+def _padded(values: np.ndarray, sizes: np.ndarray, padding: int) -> np.ndarray:
+    """Consecutive runs of values as the rows of a matrix, each followed by at least one cell of padding."""
+    matrix = np.full((len(sizes), sizes.max() + 1), padding, np.int32)
+    matrix[np.arange(matrix.shape[1]) < sizes[:, None]] = values
+    return matrix

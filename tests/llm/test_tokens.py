@@ -29,6 +29,17 @@ def test_pieces_of_every_length_merge_as_published(spark, name):
     rng, ranks = random.Random(3), read_ranks(spark, tokenizer_file(name))
     alphabets = ["a", "ab", "etaoinshr", "01", "=-", " \n", "日本語", "🙂é", " a'sl\t\x1c\x85\xa0 _1²\0"]
     texts = ["".join(rng.choices(letters, k=size)) for letters in alphabets for size in [*range(70), 256, 257, 900]]
+    texts += [" " + "".join(rng.choices(letters, k=20_000)) for letters in alphabets]
+    assert BytePairCodec(ranks).encode_texts(texts).to_pylist() == list(map(published_encoder(ranks), texts))
+
+
+@settings(deadline=None, max_examples=300, suppress_health_check=[HealthCheck.too_slow])
+@given(
+    strategies.lists(strategies.from_regex(rb"[ab]{2,5}", fullmatch=True), unique=True, min_size=3, max_size=30),
+    strategies.lists(strategies.from_regex(r"(a{1,9}|(ab){1,9}|b){1,9}", fullmatch=True), min_size=1),
+)
+def test_merges_keep_their_order_where_a_longer_token_outranks_its_parts(tokens, texts):
+    ranks = {token: rank for rank, token in enumerate([*[bytes([byte]) for byte in range(256)], *tokens])}
     assert BytePairCodec(ranks).encode_texts(texts).to_pylist() == list(map(published_encoder(ranks), texts))
 
 
