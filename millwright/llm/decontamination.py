@@ -3,28 +3,31 @@
 An item that occurs with at most k edits keeps one of any k + 1 pieces intact. An Aho-Corasick automaton finds the exact
 hits of all pieces in one pass over a text, and Myers' bit-parallel algorithm (1999) measures the edit distance around
 them. The same principle holds for groups of pieces: some group has fewer edits than pieces. A hit is therefore first
-verified against its own group, which fits a machine word and turns away nearly all chance hits.
+verified against its own group, which fits a machine word. Ahead of each verification a count turns away nearly all
+chance hits: an edit can spoil only one of a pattern's consecutive grams of four characters.
 """
 
 import math
 from collections.abc import Iterable, Iterator, Sequence
 from functools import reduce
-from itertools import batched, islice
+from itertools import batched, chain, islice
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millwright.functions.hashing import hash_bucket
-from millwright.llm.support import code_points, offsets_of, portions, ranges, readable, unused_name, utf8
+from millwright.llm.support import code_points, each_text, offsets_of, portions, ranges, readable, unused_name, utf8
 from millwright.runtime import pin, setting
 
 _MATCHES = "array<struct<item_id: long, distance: int>>"
 _WORD_BITS = 64
 _GROUP_PIECES = 3
 _HITS_AT_ONCE = 1 << 13
+_GRAM, _GRAMS = 4, 8
 
 
 def _normalized(text: str) -> str:
@@ -63,6 +66,14 @@ def substring_distance(pattern: str, text: str) -> int:
     return min(_distances((bits.get(character, 0) for character in text), len(pattern)), default=len(pattern))
 
 
+def _distance_within(budget: int, pattern: str, text: str) -> int:
+    """The ``substring_distance`` if it is within a budget, and otherwise some greater number."""
+    if pattern in text:
+        return 0
+    spoiled = sum(pattern[at : at + _GRAM] not in text for at in range(0, len(pattern), _GRAM))
+    return spoiled if spoiled > budget else substring_distance(pattern, text)
+
+
 class ItemMatcher:
     """Finds which of some items occur in texts with at most ``error_rate`` edits per character of the item."""
 
@@ -91,6 +102,8 @@ class ItemMatcher:
         self.group_budgets = np.array([budget for _, budget in groups], np.int64)
         self.group_texts = np.array([text for text, _ in groups], f"U{_WORD_BITS}").view(np.uint32)
         self.group_texts = self.group_texts.reshape(-1, _WORD_BITS)
+        self.group_grams = self.group_texts[:, : _GRAM * _GRAMS].astype(np.uint8).view(np.uint32)
+        self.grams_needed = np.minimum(self.group_lengths.astype(np.int64) // _GRAM, _GRAMS) - self.group_budgets
 
     def matches(self, texts: Sequence[str]) -> list[list[dict]]:
         """For each text, the ``item_id`` and least ``distance`` of every item that occurs in it."""
@@ -98,7 +111,8 @@ class ItemMatcher:
         found = [[] for _ in texts]
         for (row, number), starts in self._candidates(texts).items():
             item, budget = self.items[number], self.budgets[number]
-            distance = min(substring_distance(item, texts[row][a:b]) for a, b in _stretches(starts, len(item), budget))
+            stretches = (texts[row][a:b] for a, b in _stretches(starts, len(item), budget))
+            distance = min(_distance_within(budget, item, stretch) for stretch in stretches)
             if distance <= budget:
                 found[row] += [{"item_id": item_id, "distance": distance} for item_id in self.ids[item]]
         return found
@@ -107,24 +121,44 @@ class ItemMatcher:
         """For a text and an item, about where the item would start according to the hits whose groups hold."""
         joined, bounds = "\n".join(texts), offsets_of([len(text) + 1 for text in texts])
         characters = code_points(joined)
-        hits = self.automaton.iter(joined) if self.items else iter(())
         candidates = {}
-        while some := list(islice(hits, _HITS_AT_ONCE)):
-            for last, use in self._uses(*np.array(some).T):
-                group, into_group, item, into_item = use.T
-                holds = self._groups_hold(group, last + 1 - into_group, characters)
-                row = np.searchsorted(bounds, last[holds], "right") - 1
-                starts = (last + 1 - into_item)[holds] - bounds[row]
-                for text, number, start in zip(row.tolist(), item[holds].tolist(), starts.tolist()):
-                    candidates.setdefault((text, number), set()).add(start)
+        for last, use in self._plausible_hits(joined, characters):
+            group, into_group, item, into_item = self.uses[use].T
+            holds = self._groups_hold(group, last + 1 - into_group, characters)
+            row = np.searchsorted(bounds, last[holds], "right") - 1
+            starts = (last + 1 - into_item)[holds] - bounds[row]
+            for text, number, start in zip(row.tolist(), item[holds].tolist(), starts.tolist()):
+                candidates.setdefault((text, number), set()).add(start)
         return candidates
 
-    def _uses(self, last: np.ndarray, piece: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Portions of the hits, each once for every use of its piece. Many items may share one."""
-        firsts, counts = self.use_offsets[piece], self.use_offsets[piece + 1] - self.use_offsets[piece]
-        cuts = np.flatnonzero(np.diff(np.cumsum(counts) // _HITS_AT_ONCE)) + 1
-        for part in np.split(np.arange(len(piece)), cuts):
-            yield np.repeat(last[part], counts[part]), self.uses[ranges(firsts[part], counts[part])]
+    def _hits(self, text: str) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Portions of the exact hits as their last place and a use of their piece. Many items may share a piece."""
+        numbers = chain.from_iterable(self.automaton.iter(text) if self.items else ())
+        while len(some := np.fromiter(islice(numbers, 2 * _HITS_AT_ONCE), np.int64)):
+            last, piece = some.reshape(-1, 2).T
+            firsts, counts = self.use_offsets[piece], self.use_offsets[piece + 1] - self.use_offsets[piece]
+            cuts = np.flatnonzero(np.diff(np.cumsum(counts) // _HITS_AT_ONCE)) + 1
+            for part in np.split(np.arange(len(piece)), cuts):
+                yield np.repeat(last[part], counts[part]), ranges(firsts[part], counts[part])
+
+    def _plausible_hits(self, text: str, characters: np.ndarray) -> Iterator[np.ndarray]:
+        """Portions of the hits near which enough of their group's grams occur. Only low bytes are compared."""
+        slack = _GROUP_PIECES - 1
+        low_bytes = np.pad(characters.astype(np.uint8), _WORD_BITS)
+        windows, held = sliding_window_view(low_bytes, _GRAM * _GRAMS + 2 * slack), np.zeros((2, 0), np.int64)
+        for last, use in self._hits(text):
+            group, into_group, _, _ = self.uses.take(use, axis=0).T
+            around = windows[np.maximum(last + 1 - into_group - slack + _WORD_BITS, 0)]
+            grams, found = self.group_grams.take(group, axis=0), False
+            for shift in range(2 * slack + 1):
+                found |= around[:, shift : shift + _GRAM * _GRAMS].copy().view(np.uint32) == grams
+            plausible = np.bitwise_count(found.view(np.uint64)).ravel() >= self.grams_needed[group]
+            held = np.hstack([held, [last[plausible], use[plausible]]])
+            if held.shape[1] >= _HITS_AT_ONCE:
+                yield held
+                held = held[:, :0]
+        if held.size:
+            yield held
 
     def _groups_hold(self, group: np.ndarray, start: np.ndarray, characters: np.ndarray) -> np.ndarray:
         """Whether each group occurs within its budget about its ``start``. A stretch that is too wide does no harm."""
@@ -155,13 +189,19 @@ def _block_matches(items: list[tuple], text: str, error_rate: float) -> Column:
     return F.arrow_udf(run, _MATCHES)(readable(text))
 
 
-def _item_blocks(benchmark: DataFrame, item_key: str, item_text: str) -> Iterator[list[tuple]]:
-    """The different items, in blocks of a measured size that a task can hold. A typical benchmark is one block."""
-    items = benchmark.select(F.col(item_key).cast("long"), readable(item_text)).toDF("item_id", "text").distinct()
+def _items(benchmark: DataFrame, item_key: str, item_text: str) -> DataFrame:
+    return benchmark.select(F.col(item_key).cast("long"), readable(item_text)).toDF("item_id", "text").distinct()
+
+
+def _item_blocks(items: DataFrame, min_chars: int) -> Iterator[list[tuple]]:
+    """The items, in blocks of a measured size that a task can hold. A typical benchmark is one block."""
     size = items.agg(F.sum(F.length("text") + 16)).first()[0] or 1
-    blocks = math.ceil(size / setting(benchmark.sparkSession, "benchmarkBlockChars", 1 << 21))
+    blocks = math.ceil(size / setting(items.sparkSession, "benchmarkBlockChars", 1 << 21))
     for block in range(blocks):
-        yield [tuple(row) for row in items.where(hash_bucket(blocks, "item_id", "text") == block).collect()]
+        some = [tuple(row) for row in items.where(hash_bucket(blocks, "item_id", "text") == block).collect()]
+        if short := [item_id for item_id, text in some if 0 < len(_normalized(text)) < min_chars]:
+            raise ValueError(f"Items {short[:10]} would match by chance. Leave them out, or lower min_item_chars.")
+        yield some
 
 
 def with_benchmark_matches(
@@ -172,6 +212,7 @@ def with_benchmark_matches(
     item_text: str = "text",
     error_rate: float = 0.1,
     name: str = "matches",
+    min_item_chars: int = 8,
 ) -> DataFrame:
     """Add the sorted ``item_id`` and least edit ``distance`` of all items that occur in each whole text.
 
@@ -180,12 +221,16 @@ def with_benchmark_matches(
     null id, and repeated items count once. Each row is judged alone, so repeated rows get equal results. The column
     replaces any of that ``name``. An empty benchmark matches nothing, and an empty table gives no rows.
 
+    Items also match inside words, so one such as "No" would condemn most of a corpus. Those shorter than
+    ``min_item_chars`` are therefore refused with an error.
+
     A benchmark of one block takes one pass and no shuffle. Each further block takes a pass of its own, which keeps
     only the digests of the texts that it found something in, and those are joined back once.
     """
     if not 0 <= error_rate < 1:
         raise ValueError("The error rate must be at least 0 and less than 1.")
-    by_block = (_block_matches(items, text, error_rate) for items in _item_blocks(benchmark, item_key, item_text))
+    blocks = _item_blocks(_items(benchmark, item_key, item_text), min_item_chars)
+    by_block = (_block_matches(items, text, error_rate) for items in blocks)
     matches, digest = next(by_block), F.sha2(utf8(text), 256)
     key, found = (unused_name(column, [*docs.columns, name]) for column in ("digest", "found"))
     if further := [pin(docs.select(digest, F.explode(some)).toDF(key, found).distinct()) for some in by_block]:
@@ -198,3 +243,35 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame
     """The rows, with all their columns, for which ``with_benchmark_matches`` finds no item."""
     name = unused_name("matches", docs.columns)
     return with_benchmark_matches(docs, benchmark, name=name, **options).where(F.size(name) == 0).drop(name)
+
+
+def drop_remnants(
+    docs: DataFrame,
+    originals: DataFrame,
+    benchmark: DataFrame,
+    key: str = "doc_id",
+    text: str = "text",
+    chars: int = 50,
+) -> DataFrame:
+    """Without the rows whose original held an item, and which after some cutting still hold ``chars`` of it in a row.
+
+    What is left of such an item may be too little to be recognized by itself. A row from which the item was cut out
+    altogether stays, as do null and empty texts and rows whose key, null included, has no original. Rows are judged
+    alone and keep their columns; where a key has several originals, the items of all count.
+    """
+
+    def holds_remnant(cut: str, items: list[str]) -> bool:
+        cut, items = _normalized(cut), map(_normalized, items)
+        return any(item[at : at + chars] in cut for item in items for at in range(len(item) - chars + 1))
+
+    def judge(texts: pa.Array, lists: pa.Array) -> pa.Array:
+        verdicts = (holds_remnant(cut, items or []) for cut, items in zip(each_text(texts), lists.to_pylist()))
+        return pa.array(verdicts, pa.bool_())
+
+    own_key, held = (unused_name(name, docs.columns) for name in ("original", "held"))
+    uncut, items = originals.select(key, text).toDF("original", "text"), _items(benchmark, "item_id", "text")
+    found = with_benchmark_matches(uncut, benchmark).select("original", F.explode_outer("matches").alias("match"))
+    leaks = found.where(F.isnotnull("match")).join(items, F.col("match.item_id").eqNullSafe(F.col("item_id")))
+    listed = pin(leaks.groupBy("original").agg(F.collect_set("text")).toDF(own_key, held))
+    remnant = F.arrow_udf(judge, "boolean")(readable(F.when(F.isnotnull(held), F.col(text))), held)
+    return docs.join(listed, F.col(key) == F.col(own_key), "left").where(~remnant).drop(own_key, held)

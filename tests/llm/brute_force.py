@@ -5,6 +5,7 @@ import re
 from collections import Counter
 from itertools import combinations
 
+import numpy as np
 import xxhash
 
 
@@ -139,3 +140,13 @@ def ranked_search(rows, queries, k: int, saturation: int = 20, length_percent: i
             scored += [(-score, key is None, key or 0, key)] * (score > 0)
         result += [(query_id, rank, row[3], -row[0]) for rank, row in enumerate(sorted(scored)[:k], 1)]
     return result
+
+
+def long_substring_distance(pattern: str, text: str) -> int:
+    """The same dynamic programme as ``substring_distance``, a row at a time."""
+    places, characters = np.arange(len(text) + 1), np.array(list(map(ord, text)))
+    row = np.zeros_like(places)
+    for i, wanted in enumerate(pattern, 1):
+        row = np.append(i, np.minimum(row[:-1] + (characters != ord(wanted)), row[1:] + 1))
+        row = np.minimum.accumulate(row - places) + places
+    return int(row.min())

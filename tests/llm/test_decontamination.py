@@ -7,7 +7,13 @@ import pytest
 from hypothesis import HealthCheck, given, settings, strategies
 
 from millwright.llm import queries
-from millwright.llm.decontamination import ItemMatcher, decontaminate, substring_distance, with_benchmark_matches
+from millwright.llm.decontamination import (
+    ItemMatcher,
+    decontaminate,
+    drop_remnants,
+    substring_distance,
+    with_benchmark_matches,
+)
 from tests.llm import brute_force
 from tests.support import assert_same_rows
 
@@ -71,3 +77,40 @@ def test_benchmark_leaks(spark, corpus_dir, corpus):
     result = queries.benchmark_leaks(spark, corpus_dir).collect()
     assert len(result) == len(corpus)
     assert set() < verbatim <= {row.doc_id for row in result if row.contaminated} <= touched
+
+
+def test_every_column_of_the_job_equals_the_full_programme(spark, frame, corpus, tmp_path):
+    rng = random.Random(4)
+    texts = [text for _, text in corpus if 400 < len(text) < 1500][:50]
+    items = [text[100 : rng.randrange(130, 300)] for text in texts[:12]]
+
+    def edited(item: str) -> str:
+        rate = rng.choice([0, 0.05, 0.1, 0.15])
+        return "".join(rng.choice(["", "#", f"{c}#"]) if rng.random() < rate else c.swapcase() for c in item)
+
+    texts = [f"{edited(rng.choice(items))} {text} {edited(rng.choice(items))}" for text in texts[8:]]
+    frame("item_id long, text string", enumerate(items)).write.parquet(f"{tmp_path}/benchmark.parquet")
+    frame("doc_id long, text string", enumerate(texts)).write.parquet(f"{tmp_path}/documents.parquet")
+    folded_items, folded_texts = ([" ".join(text.casefold().split()) for text in side] for side in (items, texts))
+    expected = []
+    for key, text in enumerate(folded_texts):
+        edits = [brute_force.long_substring_distance(item, text) for item in folded_items]
+        held = [number for number, item in enumerate(folded_items) if edits[number] <= len(item) // 10]
+        expected.append((key, bool(held), len(held), min([edits[number] for number in held], default=None), held))
+    assert {row[2] for row in expected} >= {0, 1, 2}
+    assert_same_rows(queries.benchmark_leaks(spark, str(tmp_path)), expected)
+
+
+def test_an_item_that_would_match_by_chance_is_refused_unless_allowed(docs, frame):
+    rows, benchmark = docs([(1, "Nothing"), (2, "else")]), frame("item_id long, text string", [(7, " No\n")])
+    with pytest.raises(ValueError, match=r"Items \[7\]"):
+        decontaminate(rows, benchmark)
+    assert_same_rows(decontaminate(rows, benchmark, min_item_chars=1), docs([(2, "else")]))
+
+
+def test_remnants_are_judged_by_the_originals_of_their_keys(docs, frame, prose):
+    item = prose(60)
+    originals = docs([(1, item), (2, item), (3, item), (3, None), (4, item[:150]), (None, item)])
+    kept = [(2, item[-49:]), (3, None), (3, ""), (4, item[:150]), (5, item[:150]), (None, item[:150])]
+    cut = docs([(1, item[100:].upper())] * 2 + [(3, prose(100_000) + item[:60]), *kept])
+    assert_same_rows(drop_remnants(cut, originals, frame("item_id long, text string", [(None, item)])), docs(kept))
