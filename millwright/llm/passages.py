@@ -2,7 +2,8 @@
 
 The index is a logarithmic family of sparse suffix arrays, cut into shards by the suffixes' leading bytes so that any
 match lies within one shard. Tasks that read documents sort each batch of them into a suffix array and send every
-shard its part. A shard's task scans the arriving batches against its levels, and merges levels of equal size.
+shard its part. A shard's task scans the arriving batches against its levels, and merges levels of equal size. A batch
+is cut into a bounded number of frames; where the shards are more, relays gather frames into batches and cut them finer.
 """
 
 import math
@@ -21,27 +22,30 @@ from millwright.llm.suffix_arrays import Layout, Levels
 from millwright.llm.support import each_text, offsets_of, run_starts, tidy_task, transient_shuffles, unused_name, utf8
 from millwright.runtime import collect_bounded, local_frame, pin, scratch_path, setting, task_count
 
-# A row holds either packed entries for a shard or a span that is settled already.
-_ROW = "shard int, entries binary, document long, version long, start long, end long"
+# A row holds either a frame of packed entries or a span that is settled already. A frame for a run of shards goes by
+# the first of them, and has each entry's own in ``routes``.
+_ROW = "shard int, entries binary, routes binary, document long, version long, start long, end long"
 _SPAN = ["document", "version", "start", "end"]
 _CENSUS_STEP = 256
 _CROWDED_PER_SHARD = 4
 _TASKS_PER_PARTITION = 8
+_RELAYS_PER_RUN = 64
 
 
 def _shard_capacity(spark: SparkSession) -> int:
     return setting(spark, "suffixesPerShard", 1 << 19)
 
 
-def _entry_rows(shards: list[int], packed: list[bytes]) -> pa.RecordBatch:
-    columns = [pa.array(shards, pa.int32()), pa.array(packed, pa.binary()), *[pa.nulls(len(packed), pa.int64())] * 4]
-    return pa.record_batch(columns, ["shard", "entries", *_SPAN])
+def _entry_rows(shards: list[int], packed: list[bytes], routes: list[bytes] | None = None) -> pa.RecordBatch:
+    frames = [pa.array(values, pa.binary()) for values in (packed, routes or [None] * len(packed))]
+    columns = [pa.array(shards, pa.int32()), *frames, *[pa.nulls(len(packed), pa.int64())] * 4]
+    return pa.record_batch(columns, ["shard", "entries", "routes", *_SPAN])
 
 
 def _span_rows(spans: np.ndarray, wave: range) -> pa.RecordBatch:
     shard = wave.start + wave.step * (spans.sum(1) % len(wave))
-    columns = [shard.astype(np.int32), pa.nulls(len(spans), pa.binary()), *spans.T]
-    return pa.record_batch(columns, ["shard", "entries", *_SPAN])
+    columns = [shard.astype(np.int32), *[pa.nulls(len(spans), pa.binary())] * 2, *spans.T]
+    return pa.record_batch(columns, ["shard", "entries", "routes", *_SPAN])
 
 
 def _documents(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, int, bytes]]:
@@ -62,12 +66,49 @@ def _batched(portions: Iterable[np.ndarray], size: int) -> Iterator[list[np.ndar
         yield batch
 
 
-def _of_one_shard(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _of_one_shard(batches: Iterable[pa.RecordBatch], column: str = "shard") -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        starts = np.flatnonzero(run_starts(batch["shard"].to_numpy()))
+        starts = np.flatnonzero(run_starts(batch[column].to_numpy()))
         yield from (batch[start:stop] for start, stop in zip(starts, [*starts[1:], len(batch)]))
 
 
+def _frames(layout: Layout, entries: np.ndarray, shards: np.ndarray, run: int) -> pa.RecordBatch:
+    """A frame for each ``run`` of shards that some entries are bound for."""
+    first = shards // run * run
+    order = np.argsort(first, kind="stable")
+    starts = np.flatnonzero(run_starts(first[order]))
+    members = np.split(order, starts)[1:]
+    routes = [shards[rows].astype("<i4").tobytes() for rows in members] if run > 1 else None
+    return _entry_rows(first[order[starts]], [layout.pack(entries[rows]) for rows in members], routes)
+
+
+def _relayed(rows: DataFrame, layout: Layout, batch_size: int, run: int, tasks: int) -> DataFrame:
+    """The same entries, gathered into full batches and cut into frames for shorter runs of shards. Spans stay."""
+
+    def recut(frames: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        entries, shards, held = [], [], 0
+        for batch in frames:
+            yield batch.filter(batch["entries"].is_null())
+            for packed, routes in zip(*batch.select(["entries", "routes"]).drop_null().columns):
+                entries.append(layout.unpack(packed.as_py()))
+                shards.append(np.frombuffer(routes.as_py(), "<i4"))
+                held += len(entries[-1])
+                if held >= batch_size:
+                    yield _frames(layout, np.concatenate(entries), np.concatenate(shards), run)
+                    entries, shards, held = [], [], 0
+        if held:
+            yield _frames(layout, np.concatenate(entries), np.concatenate(shards), run)
+
+    def relay(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        groups = groupby(_of_one_shard(batches, "route"), lambda batch: batch["route"][0].as_py())
+        return tidy_task(out for _, own in groups for out in recut(batch.drop_columns("route") for batch in own))
+
+    # In a fixed order, so that a retried task makes the same frames.
+    lot, route = F.xxhash64("entries", *_SPAN), F.when(F.isnotnull("entries"), F.col("shard")).otherwise(-1)
+    dealt = rows.withColumn("route", route).repartition(tasks, "shard", F.pmod(lot, _RELAYS_PER_RUN))
+    return dealt.sortWithinPartitions("route", lot).mapInArrow(relay, _ROW)
+
+
 def _texts(docs: DataFrame, key: str, text: str, version: Column) -> DataFrame:
     rows = docs.where(F.col(key).isNotNull()).select(F.col(key).cast("long"), version, utf8(text))
     return rows.toDF("document", "version", "text")
@@ -167,7 +208,14 @@ class PassageIndex:
         count = min(setting(spark, "suffixWaves", 2), self.shards)
         return [range(first, self.shards, count) for first in range(count)]
 
-    def _suffix_arrays(self, texts: DataFrame, wave: range, batch_size: int) -> DataFrame:
+    def _runs(self, spark: SparkSession) -> list[int]:
+        """How many shards share a frame after each shuffle, ending with 1."""
+        frames, runs = max(setting(spark, "suffixFramesPerBatch", 4096), 2), [1]
+        while runs[0] * frames < self.shards:
+            runs.insert(0, runs[0] * frames)
+        return runs
+
+    def _suffix_arrays(self, texts: DataFrame, wave: range, batch_size: int, run: int) -> DataFrame:
         """Some shards' parts of a suffix array for each batch. Copies within a batch are settled before any shuffle."""
         layout, shards, crowded = Layout(self.length), self.shards, np.array(self.crowded, np.int64)
 
@@ -179,10 +227,7 @@ class PassageIndex:
             return entries[in_wave(keys) | np.isin(keys, crowded)]
 
         def parts(array: np.ndarray, hashed_bytes: int) -> pa.RecordBatch:
-            shard = layout.hashes(array, hashed_bytes) % shards
-            order = np.argsort(shard, kind="stable")
-            starts = np.flatnonzero(run_starts(shard[order]))
-            return _entry_rows(shard[order[starts]], [layout.pack(array[rows]) for rows in np.split(order, starts)[1:]])
+            return _frames(layout, array, layout.hashes(array, hashed_bytes) % shards, run)
 
         def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in _batched(map(wanted, layout.entries(_documents(batches))), batch_size):
@@ -220,12 +265,16 @@ class PassageIndex:
             for shard, own in groupby(_of_one_shard(batches), lambda batch: batch["shard"][0].as_py()):
                 yield from tidy_task(update(shard, own))
 
-        rows = self._suffix_arrays(texts, wave, max(capacity // 2, 1)).withColumn("stored", F.lit(False))
+        # The shards of a very large corpus outnumber what Spark can schedule, so a task may take several in turn.
+        tasks = min(len(wave), _TASKS_PER_PARTITION * task_count(texts.sparkSession))
+        batch_size, (widest, *finer) = max(capacity // 2, 1), self._runs(texts.sparkSession)
+        rows = self._suffix_arrays(texts, wave, batch_size, widest)
+        for run in finer:
+            rows = _relayed(rows, layout, batch_size, run, tasks)
+        rows = rows.withColumn("stored", F.lit(False))
         if self.levels is not None:
             stored = self.levels.where(F.col("shard") % wave.step == wave.start).withColumn("stored", F.lit(True))
             rows = rows.unionByName(stored, allowMissingColumns=True)
-        # The shards of a very large corpus outnumber what Spark can schedule, so a task may take several in turn.
-        tasks = min(len(wave), _TASKS_PER_PARTITION * task_count(texts.sparkSession))
         dealt = rows.repartitionById(tasks, (F.col("shard") / wave.step).cast("int") % tasks)
         return dealt.sortWithinPartitions("shard", F.desc("stored")).mapInArrow(update_each, _ROW)
 

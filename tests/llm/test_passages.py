@@ -74,12 +74,22 @@ def test_batches_checked_against_a_stored_index_give_the_result_of_one_run(spark
     assert_same_rows(found.select("doc_id", "spans"), expected_spans(rows)[60:])
 
 
-def test_more_shards_than_tasks(docs):
+@pytest.mark.parametrize("shards, frames, capacity", [(5000, 8192, 1 << 19), (12_700_000, 4096, 1 << 19), (70, 5, 64)])
+def test_more_shards_than_tasks(docs, settings, shards, frames, capacity):
+    settings({"spark.millwright.suffixFramesPerBatch": frames, "spark.millwright.suffixesPerShard": capacity})
     rows = patchwork(120, "abcdefgh ")
-    found = PassageIndex(50, shards=5000).with_repeats(docs(rows))
+    found = PassageIndex(50, shards).with_repeats(docs(rows))
     assert_same_rows(found.select("doc_id", "spans"), expected_spans(rows))
 
 
+def test_a_batch_is_cut_into_few_frames_however_many_shards_there_are(spark, frame, prose):
+    index = PassageIndex(50, 12_700_000)
+    texts = frame("document long, version long, text string", [(1, 0, prose(150_000))])
+    encoded = texts.withColumn("text", texts.text.cast("binary"))
+    sent = index._suffix_arrays(encoded, range(index.shards), 1 << 18, index._runs(spark)[0]).dropna(subset="entries")
+    assert sent.count() <= 4096 < sum(len(Layout(50).unpack(row.entries)) for row in sent.collect()) / 10
+
+
 def test_removal_keeps_columns_and_whole_characters(docs, prose):
     shared = prose(20)
     # The accented letters share their first byte, so the match ends inside one.
