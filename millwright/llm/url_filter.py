@@ -9,11 +9,13 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millwright.columns import ColumnLike, as_column
+from millwright.columns import ColumnLike
+from millwright.functions.nested import bind
 from millwright.llm.components import star_components
 from millwright.runtime import pin
 
-_SCHEME = r"^[A-Za-z][A-Za-z0-9+.-]*:"
+# The scheme, authority, path, query and fragment of a reference, each with its delimiter.
+_REFERENCE = r"(?s)^([A-Za-z][A-Za-z0-9+.-]*:)?(//[^/?#]*)?([^?#]*)(\?[^#]*)?(#.*)?"
 # Comments and scripts are matched too, so that tags inside them are passed over.
 _ALIAS_TAGS = r"(?is)<(?:!--.*?(?:-->|\z)|script\b.*?(?:</script|\z)|((?:link|meta)\s[^<>]*+)>)"
 
@@ -38,30 +40,31 @@ def _address(url: ColumnLike) -> Column:
     return F.when(url_host(url) != "", F.concat(url_host(url), F.regexp_replace(url_path(url), r"^\z", "/"), query))
 
 
+def _without_dot_segments(path: Column) -> Column:
+    def step(walked: Column, segment: Column) -> Column:
+        upper = F.slice(walked, 1, F.greatest(F.size(walked) - 1, F.lit(1)))
+        return F.when(segment == "..", upper).when(segment == ".", walked).otherwise(F.array_append(walked, segment))
+
+    segments = F.split(F.regexp_replace(path, r"(/\.\.?)\z", "$1/"), "/")
+    walked = F.array_join(F.aggregate(segments, F.array().cast("array<string>"), step), "/")
+    return F.when(path.contains("/."), walked).otherwise(path)
+
+
 def resolve_url(base: ColumnLike, reference: ColumnLike) -> Column:
-    """The absolute URL that a link means on the page at ``base``."""
-    reference = as_column(reference)
-
-    def after(pattern: str) -> Column:
-        return F.concat(F.regexp_extract(base, pattern, 0), reference)
-
-    origin = F.regexp_extract(base, r"^[^/]*//[^/?#]*", 0)
-    segments = F.split(F.concat(F.regexp_extract(url_path(base), r"(?s)^/(.*/)", 1), reference), "/")
-    walked = F.aggregate(
-        segments,
-        F.array().cast("array<string>"),
-        lambda path, segment: F.when(segment == "..", F.slice(path, 1, F.greatest(F.size(path) - 1, F.lit(0))))
-        .when(segment == ".", path)
-        .otherwise(F.array_append(path, segment)),
-    )
-    return (
-        F.when(reference.rlike(_SCHEME), reference)
-        .when(reference.startswith("//"), after(_SCHEME))
-        .when(reference.startswith("/"), F.concat(origin, reference))
-        .when(reference.startswith("?"), after(r"^[^?#]*"))
-        .when(reference.rlike(r"^(#|\z)"), after(r"^[^#]*"))
-        .otherwise(F.concat(origin, F.lit("/"), F.array_join(walked, "/")))
+    """The absolute URL that a link means on the page at ``base``, by RFC 3986."""
+    scheme, authority, path, query, fragment = (F.regexp_extract(reference, _REFERENCE, n) for n in range(1, 6))
+    own_scheme, own_authority, own_path, own_query = (F.regexp_extract(base, _REFERENCE, n) for n in range(1, 5))
+    origin = (
+        F.when(scheme != "", F.concat(scheme, authority))
+        .when(authority != "", F.concat(own_scheme, authority))
+        .otherwise(F.concat(own_scheme, own_authority))
     )
+    is_rooted = (F.concat(scheme, authority) != "") | path.startswith("/")
+    folder = F.concat(F.lit("/"), F.regexp_extract(own_path, r"(?s)^/(.*/)", 1))
+    merged = F.when(is_rooted, path).otherwise(F.concat(folder, path))
+    same_page = F.concat(own_path, F.when(query != "", query).otherwise(own_query))
+    elsewhere = F.concat(bind(merged, _without_dot_segments), query)
+    return F.concat(origin, F.when(is_rooted | (path != ""), elsewhere).otherwise(same_page), fragment)
 
 
 def _attribute(tag: Column, name: str) -> Column:
@@ -70,7 +73,11 @@ def _attribute(tag: Column, name: str) -> Column:
 
 
 def alias_links(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
-    """The ``source`` and ``target`` URL of every canonical link and refresh redirect in the markup of some pages."""
+    """The ``source`` and ``target`` URL of every canonical link and refresh redirect in the markup of some pages.
+
+    Markup of any length is read whole; null or empty markup has no links, and a page without a URL gives a null
+    source. Repeated pages and tags repeat their links. Other columns are ignored, and an empty table gives no rows.
+    """
     tag = F.col("tag")
     canonical = tag.ilike("link%") & _attribute(tag, "rel").rlike(r"(?i)(^|\s)canonical(\s|\z)")
     refresh = tag.ilike("meta%") & (F.lower(_attribute(tag, "http-equiv")) == "refresh")
@@ -132,7 +139,8 @@ def filter_urls(
 
     A null or malformed URL has an empty host and path, no aliases, and is allowed. Links with such an end are ignored,
     as are rules without a host or a valid action; a rule with a null path fits every path. Every row gives one row,
-    repeated or not, and a null key is passed on. Other columns are ignored, and any of the tables may be empty.
+    repeated or not, and a null key is passed on. URLs of any length are compared whole. Other columns are ignored, and
+    any of the tables may be empty.
     """
 
     def located(column: ColumnLike) -> list[Column]:

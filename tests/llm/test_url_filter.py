@@ -1,11 +1,13 @@
 """URL rules and their passage to aliases, against answers worked by hand. All addresses are made up."""
 
+import random
 from urllib.parse import urljoin, urlsplit
 
 import pyarrow.parquet as pq
 
 from millwright.llm import queries
 from millwright.llm.url_filter import alias_links, filter_urls, resolve_url, rule_table
+from tests.llm import brute_force
 from tests.support import assert_same_rows
 
 LINKS = "source string, target string"
@@ -19,6 +21,23 @@ def test_references_resolve_as_in_a_browser(frame):
     assert_same_rows(resolved, [(urljoin(*pair),) for pair in pairs], ordered=True)
 
 
+def test_the_examples_of_the_standard(frame):
+    # The normal and abnormal examples of RFC 3986, section 5.4, then dot segments in queries and rooted paths.
+    examples = """
+        g:h g:h   g /b/c/g   ./g /b/c/g   g/ /b/c/g/   /g /g   //g http://g   ?y /b/c/d;p?y   g?y /b/c/g?y
+        #s /b/c/d;p?q#s   g#s /b/c/g#s   g?y#s /b/c/g?y#s   ;x /b/c/;x   g;x /b/c/g;x   g;x?y#s /b/c/g;x?y#s
+        . /b/c/   ./ /b/c/   .. /b/   ../ /b/   ../g /b/g   ../.. /   ../../ /   ../../g /g
+        ../../../g /g   ../../../../g /g   /./g /g   /../g /g   g. /b/c/g.   .g /b/c/.g   g.. /b/c/g..   ..g /b/c/..g
+        ./../g /b/g   ./g/. /b/c/g/   g/./h /b/c/g/h   g/../h /b/c/h   g;x=1/./y /b/c/g;x=1/y   g;x=1/../y /b/c/y
+        g?y/./x /b/c/g?y/./x   g?y/../x /b/c/g?y/../x   g#s/./x /b/c/g#s/./x   g#s/../x /b/c/g#s/../x   http:g http:g
+        p?u=a/../b /b/c/p?u=a/../b   /en/../de/p /de/p   https://z/en/../de/p https://z/de/p   //z/./x/.. http://z/
+    """.split()
+    links, targets = ["", *examples[::2]], ["/b/c/d;p?q", *examples[1::2]]
+    resolved = frame("base string, link string", [("http://a/b/c/d;p?q", link) for link in links])
+    expected = [("http://a" * target.startswith("/") + target,) for target in targets]
+    assert_same_rows(resolved.select(resolve_url("base", "link")), expected, ordered=True)
+
+
 def test_links_are_read_from_the_markup(cluttered):
     markup = {
         '<LINK href="/a?x=1&amp;y=2" REL="Canonical">': "http://site.test/a?x=1&y=2",
@@ -88,3 +107,22 @@ def test_url_verdicts(spark, corpus_dir):
         fitting = [(h + p, a) for a, h, p in queries.URL_RULES if f".{host}".endswith(f".{h}") and path.startswith(p)]
         expected.append((page["page_id"], host, path, *max(fitting, key=lambda f: len(f[0]), default=(None, "allow"))))
     assert_same_rows(queries.url_verdicts(spark, corpus_dir).drop("inherited_rule"), expected)
+
+
+def test_the_job_follows_chains_cycles_and_a_hub_from_the_markup(spark, frame, tmp_path):
+    rng = random.Random(6)
+    sites = ["a.test/x/"] * 12 + ["spam.net/x/", "example.net/en/", "example.com/de/"]
+    urls = [f"http://{rng.choice(sites) if i >= 300 else 'a.test/x/'}{i}" for i in range(900)] + ["http://spam.net/end"]
+    chain, hub = {i: i + 1 for i in range(99)} | {99: 900}, dict.fromkeys(range(100, 290), 301)
+    cycle = {i: 290 + (i + 1) % 10 for i in range(290, 300)}
+    targets = chain | hub | cycle | {i: rng.randrange(300, 900) for i in range(300, 900, 2)}
+    tags = ['<link rel="canonical" href="{}">', '<meta http-equiv="refresh" content="0; url={}">']
+    markup = {i: rng.choice(tags).format(urls[j].replace("/x/", "/x/y/../")) for i, j in targets.items()}
+    rows = [(i, url, markup.get(i)) for i, url in enumerate(urls)]
+    frame("page_id long, url string, html string", rows).write.parquet(f"{tmp_path}/pages.parquet")
+    own = [None if ".test" in url else "allow" if "/en/" in url else "block" for url in urls]
+    group = brute_force.components(range(len(urls)), targets.items())
+    ruled = [{own[j] for j in group if group[j] == group[i]} - {None} for i in group]
+    expected = [(i, own[i] or ("block" if ruled[i] == {"block"} else "allow")) for i in group]
+    assert expected[0] == (0, "block") and {"allow", "block"} in ruled
+    assert_same_rows(queries.url_verdicts(spark, str(tmp_path)).select("page_id", "verdict"), expected)
