@@ -59,7 +59,9 @@ def quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
 def encoded(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's ``token_ids``, with their number, their digest and the digest of the bytes they decode to.
 
-    One worker makes the whole round trip, a megabyte of text at a time.
+    One worker makes the whole round trip, a megabyte of text at a time. Null and empty texts have no tokens, a text of
+    any length is encoded whole, and of pairs that tie in rank the leftmost merges first. Every row gives one row,
+    repeated or without a key. Other columns are ignored, and an empty table gives no rows.
     """
     codec = BytePairCodec(read_ranks(docs.sparkSession, tokenizer_file(VOCABULARY, tokenizer_dir)))
 
@@ -99,7 +101,7 @@ def nearest_by_inner_product(spark: SparkSession, data_dir: str, k: int = 10, qu
 def archived_pages(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Archive all pages by content, rebuild their records into WARC files, and list what those files hold.
 
-    ``output`` is a new folder for the archive's two tables, under ``store``, and for the files, under ``warc``.
+    ``output`` takes the archive's two tables, under ``store``, and the files, under ``warc``. A rerun adds nothing.
     """
     folder = output or scratch_path(spark, "archive")
     with transient_shuffles(spark):

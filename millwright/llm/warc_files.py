@@ -16,8 +16,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millwright.columns import ColumnLike
-from millwright.llm.support import each_text, readable, utf8
+from millwright.llm.support import offsets_of, portions, readable, utf8
 from millwright.runtime import hadoop_path
+from millwright.sources.stored import publish_folder
 
 PARTS = ("warc_header", "http_header", "payload", "trailer")
 
@@ -91,25 +92,33 @@ def read_warc(spark: SparkSession, path: str, strict: bool = True) -> DataFrame:
     return files.mapInArrow(parse, "file string, position long, " + ", ".join(f"{part} binary" for part in PARTS))
 
 
-def write_warc(records: DataFrame, folder: str, records_per_file: int = 20_000, level: int = 4) -> None:
-    """Write records to a new folder as ``.warc.gz`` files, each record a gzip member of its own.
+def write_warc(records: DataFrame, folder: str, file_bytes: int = 1 << 26, level: int = 4) -> None:
+    """Write records as ``.warc.gz`` files, each record a gzip member of its own, in place of the last export there.
 
-    Spark's text writer does the writing, so any file system works and retried tasks leave nothing behind. It ends
-    every row with a separator, which here supplies the member's last byte: the top byte of its size, zero below 16 MiB.
-    A larger record is followed by an empty member.
+    A file is closed with the record that takes it to ``file_bytes``. Spark's text writer does the writing, so any file
+    system works and retried tasks leave nothing behind. It ends every row with a separator, which here supplies the
+    member's last byte: the top byte of its size, zero below 16 MiB. A larger record is followed by an empty member.
     """
 
     def member(record: bytes) -> bytes:
         packed = zlib.compress(record, level, wbits=31)
         return (packed + zlib.compress(b"", wbits=31) if packed[-1] else packed)[:-1]
 
-    def members(batch: pa.Array) -> pa.Array:
-        return pa.array(map(member, each_text(batch)), pa.binary())
-
-    rows = records.select(F.arrow_udf(members, "binary")(record_bytes()).cast("string"))
-    rows.write.option("maxRecordsPerFile", records_per_file).text(folder, compression="none", lineSep="\0")
-    file_system, written = hadoop_path(records.sparkSession, folder)
-    for status in file_system.listStatus(written):
-        name = status.getPath().getName()
-        if name.startswith("part-"):
-            file_system.rename(status.getPath(), written.suffix(f"/{name.removesuffix('.txt')}.warc.gz"))
+    def members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        written = 0
+        for portion in (portion for batch in batches for portion in portions(batch[0], _BATCH_BYTES)):
+            packed = list(map(member, portion))
+            *starts, written = written + offsets_of([len(each) + 1 for each in packed])
+            yield pa.record_batch({"volume": [start // file_bytes for start in starts], "member": packed})
+
+    def write(staged: str) -> None:
+        rows = records.select(record_bytes().alias("record")).mapInArrow(members, "volume long, member binary")
+        lines = rows.withColumn("member", F.col("member").cast("string"))
+        lines.write.partitionBy("volume").text(staged, compression="none", lineSep="\0")
+        file_system, top = hadoop_path(records.sparkSession, staged)
+        for path in (status.getPath() for status in file_system.globStatus(top.suffix("/volume=*/part-*"))):
+            name = f"{path.getName().partition('.')[0]}-{path.getParent().getName().partition('=')[2]:0>4}.warc.gz"
+            if not file_system.rename(path, top.suffix(f"/{name}")):
+                raise OSError(f"Could not rename {path} to {name}.")
+
+    publish_folder(records.sparkSession, folder, write)

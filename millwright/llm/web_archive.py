@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from millwright.llm.support import each_text, transient_shuffles, utf8
 from millwright.llm.warc_files import PARTS, header_field
-from millwright.runtime import hadoop_path, pin
+from millwright.runtime import pin
+from millwright.sources.stored import exists
 
 _HEADERS = "file string, position long, warc_header binary, http_header binary, trailer binary, digest string"
 _PAYLOADS = "digest string, packed binary"
@@ -101,7 +102,8 @@ class Archive:
         Of rows with equal payloads of at least ``min_revisit_bytes``, that with the smallest key, then URL, is a
         response and the others revisit it. Null markup is an empty payload, a null URL is ``about:blank``, and a null
         key comes last and is left out of the header. A repeated row gives the same record again. Other columns are
-        ignored, and an empty table gives an empty archive. Only digests take part in choosing the responses.
+        ignored, and an empty table gives an empty archive. Markup of any length is stored whole, and only digests take
+        part in choosing the responses.
         """
         payload = utf8(html)
         captures = pin(
@@ -151,17 +153,21 @@ class Archive:
         return cls(headers, spark.read.schema(_PAYLOADS).parquet(f"{folder}/payloads"))
 
     def add_to(self, folder: str) -> "Archive":
-        """Store the headers, and the payloads that the folder lacks, and return all that it then holds.
+        """Store the headers and the payloads that the folder lacks, and return all that it then holds.
 
-        Payloads go first, so a failed run never leaves a header without its payload. It takes one writer at a time.
+        Payloads go first, so a failed run never leaves a header without its payload, and adding the same records again
+        changes nothing. It takes one writer at a time.
         """
-        spark, new = self.headers.sparkSession, self.payloads
-        file_system, stored = hadoop_path(spark, f"{folder}/payloads")
-        if file_system.exists(stored):
-            new = new.join(spark.read.schema(_PAYLOADS).parquet(f"{folder}/payloads"), "digest", "left_anti")
+        spark, headers, payloads = self.headers.sparkSession, self.headers, self.payloads
+        if exists(spark, f"{folder}/payloads"):
+            payloads = payloads.join(spark.read.schema(_PAYLOADS).parquet(f"{folder}/payloads"), "digest", "left_anti")
+        if exists(spark, f"{folder}/headers"):
+            stored, mark = spark.read.schema(_HEADERS).parquet(f"{folder}/headers"), F.xxhash64("warc_header")
+            marks = pin(headers.select(mark.alias("mark")).distinct())
+            headers = headers.exceptAll(stored.join(marks, mark == F.col("mark"), "left_semi"))
         with transient_shuffles(spark):
-            new.write.parquet(f"{folder}/payloads", "append", compression="zstd")
-            self.headers.write.parquet(f"{folder}/headers", "append", compression="zstd")
+            payloads.write.parquet(f"{folder}/payloads", "append", compression="zstd")
+            headers.write.parquet(f"{folder}/headers", "append", compression="zstd")
         whole = Archive.load(spark, folder)
         if not whole.payloads.groupBy("digest").count().where("count > 1").isEmpty():
             raise ValueError(f"{folder} holds two payloads under one digest.")
@@ -186,7 +192,8 @@ def capture_index(records: DataFrame) -> DataFrame:
     """A row for each response and revisit: ``page_id``, ``payload_bytes``, ``payload_digest`` and ``record_type``.
 
     A revisit gets the size and digest measured on the response that it refers to, and that response's page as
-    ``refers_to``. They are null if the response is not among the records.
+    ``refers_to``. They are null if the response is not among the records. A repeated record gives its row again, and
+    an empty table gives no rows.
     """
     fields = {"record_type": "WARC-Type", "record": "WARC-Record-ID", "original": "WARC-Refers-To"}
     payload, is_response = utf8("payload"), F.col("record_type") == "response"

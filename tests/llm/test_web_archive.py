@@ -2,13 +2,14 @@
 
 import gzip
 import hashlib
+import random
 import zlib
 
 import pytest
 from pyspark.sql import functions as F
 
 from millwright.llm import queries, queries_sql
-from millwright.llm.warc_files import header_field, read_warc, record_bytes, write_warc
+from millwright.llm.warc_files import PARTS, header_field, read_warc, record_bytes, write_warc
 from millwright.llm.web_archive import Archive, capture_index
 from tests.support import assert_same_rows, duck
 
@@ -92,3 +93,21 @@ def test_an_empty_table(spark, frame, tmp_path):
 
 def test_archived_pages(spark, corpus_dir):
     assert_same_rows(queries.archived_pages(spark, corpus_dir), duck(corpus_dir).sql(queries_sql.ARCHIVED_PAGES))
+
+
+def test_a_rerun_into_the_same_folder_adds_only_new_pages(spark, frame, tmp_path):
+    rows = [(key, f"http://a/{key}", f"page {key}") for key in (1, 2, 2, 3, 4, 5)]
+    for run, count in enumerate((5, 5, 6)):
+        frame("page_id long, url string, html string", rows[:count]).write.parquet(f"{tmp_path}/{run}/pages.parquet")
+        listed = queries.archived_pages(spark, f"{tmp_path}/{run}", f"{tmp_path}/out")
+        digests = [(key, 6, hashlib.sha256(html.encode()).hexdigest(), "response", None) for key, _, html in rows]
+        assert_same_rows(listed, digests[:count])
+
+
+def test_files_are_bounded_in_bytes_and_keep_the_order_of_their_records(spark, frame, tmp_path):
+    blocks = [record(random.Random(i).randbytes(1000)) for i in range(60)]
+    parts = frame(", ".join(f"{part} binary" for part in PARTS), [(block, None, None, None) for block in blocks])
+    write_warc(parts.coalesce(1), f"{tmp_path}/warc", file_bytes=5000)
+    files = [path.read_bytes() for path in sorted(tmp_path.glob("warc/*.warc.gz"))]
+    assert max(map(len, files)) < 5000 + 1100 and [each for file in files for each in gzip_members(file)] == blocks
+    assert read_warc(spark, f"{tmp_path}/warc").count() == 60
