@@ -8,37 +8,60 @@ rows, on further columns or on an empty table; their docstrings, and those of th
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millwright.llm.decontamination import decontaminate
+from millwright.llm.decontamination import decontaminate, drop_remnants
 from millwright.llm.passages import remove_repeats
 from millwright.llm.queries import QUALITY_THRESHOLD, encoded, quality_model, read_benchmark
 from millwright.llm.simhash import drop_near_duplicates
-from millwright.llm.support import transient_shuffles
+from millwright.llm.support import transient_shuffles, unused_name
 from millwright.runtime import pin, spread
 from millwright.sources.tables import read_table
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the classifier rejects. It learns from the folder's labelled documents, and judges null as empty."""
-    return spread(docs).where(quality_model(spark, sf_dir).score("text") >= QUALITY_THRESHOLD)
+    """Drop what the classifier rejects, and null and blank texts. It learns from the folder's labelled documents.
+
+    Each row is judged alone by its whole text, so repeated rows stay or go together. A score at the threshold passes.
+    """
+    worded = spread(docs).where(F.col("text").rlike(r"(?U)\S"))
+    return worded.where(quality_model(spark, sf_dir).score("text") >= QUALITY_THRESHOLD)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each SimHash group. Texts without words form one group."""
+    """Keep the document with the smallest id of each SimHash group. Null, empty and blank texts form one group.
+
+    Of rows that tie on the id, repeated ones included, exactly one stays. A null id stays only in a group of such.
+    """
     return drop_near_duplicates(spread(docs), shingle_words=3, max_distance=2)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out the passages of 50 bytes or more that an earlier document has, and drop those with nothing else."""
-    return remove_repeats(spread(docs), length=50).withColumn("n_chars", F.length("text").cast("long"))
+    """Cut out the passages of 50 bytes or more that an earlier document has, and drop those with nothing else.
+
+    Null and empty texts and rows without an id stay as they are. Rows that tie on the id, repeated ones included, do
+    not cut each other. Where a column ``n_chars`` held a text's length, it still does afterwards.
+    """
+    if ("n_chars", "bigint") not in docs.dtypes:
+        return remove_repeats(spread(docs), length=50)
+    counted, length = unused_name("counted", docs.columns), F.length("text")
+    cut = remove_repeats(spread(docs).withColumn(counted, F.col("n_chars") == length), length=50)
+    return cut.withColumn("n_chars", F.when(F.col(counted), length).otherwise(F.col("n_chars"))).drop(counted)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a test item of the folder's benchmark. Null and empty texts stay."""
-    return decontaminate(spread(docs), read_benchmark(spark, sf_dir))
+    """Drop the documents that hold a test item of the folder's benchmark, or what the cut has left of one.
+
+    For the latter, the folder's uncut documents of the same ids are consulted. Null and empty texts stay. Each row is
+    judged alone, so repeated rows stay or go together. Items of under eight characters are refused with an error.
+    """
+    benchmark, uncut = read_benchmark(spark, sf_dir), spread(read_table(spark, sf_dir, "documents", "doc_id", "text"))
+    return decontaminate(drop_remnants(spread(docs), uncut, benchmark), benchmark)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's byte-pair ``token_ids``, with digests of them and of what they decode to. Null has no tokens."""
+    """Each document's byte-pair ``token_ids``, with digests of them and of what they decode to.
+
+    Null and empty texts have no tokens. Every row gives one row, repeated or not; tied ranks merge from the left.
+    """
     return encoded(spread(docs))
 
 
