@@ -1,9 +1,17 @@
 """The quality and severity models, by their formulas and by held-out accuracy."""
 
+import math
+import unicodedata
+import zlib
+from collections import Counter
+from itertools import pairwise
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
+import regex
+import xxhash
 from pyspark.sql import functions as F
 
 from millwright.llm import queries
@@ -107,3 +115,54 @@ def test_toxicity_grades(spark):
     rows = held_out_labels(spark, queries.toxicity_grades(spark, folder), folder)
     assert rows.toxic[(rows.flagged == 1) & (rows.good == 1)].mean() > 0.95
     assert rows.toxic[rows.flagged == 0].mean() < 0.01
+
+
+def plain_statistics(text: str) -> list[float]:
+    words, lines = text.split(), text.split("\n")
+    pairs, visible = list(pairwise(words)), "".join(words)
+    kinds = Counter("prose" if c in ".,;:?'\"()-‘’“”«»–—¿" else unicodedata.category(c)[0] for c in visible)
+    size, letters = len(words) + 8, kinds["L"] + kinds["M"] + 40
+    symbols = len(visible) - sum(kinds[kind] for kind in ("L", "M", "N", "prose"))
+    repeated_lines = sum(len(line) * (count - 1) for line, count in Counter(lines).items())
+    return [
+        (sum(map(str.isupper, text)) / letters) ** 2,
+        (kinds["N"] / (kinds["N"] + letters)) ** 2,
+        (sum(a == b for a, b in pairs) / size) ** 2,
+        ((len(pairs) - len(set(pairs))) / size) ** 2,
+        (repeated_lines / (len(text) + 48)) ** 2,
+        math.log(1 + kinds["prose"] / size) / 2,
+        math.log(1 + symbols / size),
+        math.log((len(visible) + 40) / size) / 4,
+        math.log(size) / 20,
+    ]
+
+
+def test_the_quality_job_equals_a_plain_fit_on_one_machine(spark, corpus_dir, corpus):
+    labels = pd.read_parquet(f"{corpus_dir}/labels.parquet").set_index("doc_id").quality
+    held_out = np.array([zlib.crc32(str(key).encode()) % 5 == 0 for key, _ in corpus])
+    x, y = np.array([plain_statistics(text) for _, text in corpus]), labels.reindex([key for key, _ in corpus])
+    classes, logs = [x[(y == value) & ~held_out] for value in (0, 1)], []
+    pooled = np.average([np.cov(rows.T, bias=True) for rows in classes], 0, list(map(len, classes)))
+    for rows in classes:
+        blended, gaps = 0.95 * np.cov(rows.T, bias=True) + 0.05 * pooled, x - rows.mean(0)
+        shrunken = 0.9 * blended + (0.1 * np.trace(blended) / 9 + 1e-6) * np.eye(9)
+        distances = (gaps @ np.linalg.inv(shrunken) * gaps).sum(1)
+        logs.append(math.log(len(rows) + 1) - (distances + np.linalg.slogdet(shrunken)[1]) / 2)
+    scores = np.exp(logs[1] - np.logaddexp(*logs))
+    expected = zip([key for key, _ in corpus], held_out, scores, (scores >= 0.3).astype(int))
+    assert_same_rows(queries.quality_scores(spark, corpus_dir), expected, rel=1e-5)
+
+
+def test_the_toxicity_job_equals_plain_scoring_with_its_weights(spark, corpus_dir, corpus):
+    docs, labels = (spark.read.parquet(f"{corpus_dir}/{name}.parquet") for name in ("documents", "labels"))
+    model = fit_severity(docs, labels.where(~queries.held_out()))
+    weights, expected = dict(zip(model.features, model.weights)), []
+    for key, text in corpus:
+        words = regex.findall(r"[\p{L}\p{M}\p{N}]+", text.casefold())
+        features = {xxhash.xxh32_intdigest(term.encode()) % 2**22 for word in words for term in (word, word[:4])}
+        position = sum(weights.get(feature, 0) for feature in features)
+        at_most = [1 / (1 + math.exp(position - threshold)) for threshold in model.thresholds] + [1]
+        median = next(grade for grade, chance in zip(model.grades, at_most) if chance > 0.5)
+        expected.append((key, median > 0, 1 - at_most[0], model.grades @ np.diff([0, *at_most]), median))
+    assert len(model.grades) > 2
+    assert_same_rows(queries.toxicity_grades(spark, corpus_dir), expected, rel=1e-3)

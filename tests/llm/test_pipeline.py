@@ -4,10 +4,12 @@ import hashlib
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrame
 
 import corpus_pipeline
 from millwright.runtime import pin
 from tests.llm import brute_force
+from tests.support import assert_same_rows
 
 
 def stage_results(spark, docs, folder: str) -> list[list]:
@@ -49,3 +51,39 @@ def test_odd_rows_and_an_empty_table_pass_all_stages(spark, cluttered, corpus_di
     docs = cluttered("doc_id long, text string, n_chars long", [(*row, None) for row in rows[:size]])
     keys = [row.doc_id for row in stage_results(spark, docs, corpus_dir)[-1]]
     assert (keys.count(1), keys.count(None), keys.count(5)) == ((1, 1, 0) if size else (0, 0, 0))
+
+
+def test_what_the_cut_leaves_of_a_test_item_is_dropped_too(spark, frame, prose, tmp_path):
+    item = prose(80)[:394]
+    texts = [f"{prose(40)} {item[:98]}", f"{prose(40)} {item}", f"{prose(40)} {item}"]
+    frame("item_id long, text string", [(1, item)]).write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = frame("doc_id long, text string", enumerate(texts, 1))
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    for _, stage in corpus_pipeline.STAGES[2:4]:
+        docs = pin(stage(spark, docs, str(tmp_path)))
+    assert docs.columns == ["doc_id", "text"] and sorted(row.doc_id for row in docs.collect()) == [1, 3]
+
+
+@pytest.mark.parametrize(
+    "name, kept",
+    [
+        ("quality_classifier", [1, 1, None, 5]),
+        ("simhash_near_dedup", [1, 2, None, 4]),
+        ("suffix_array_dedup", [1, 1, 2, 3, None, 4]),
+        ("benchmark_decontamination", [1, 1, 2, 3, None, 4, 5]),
+        ("byte_pair_encoding", [1, 1, 2, 3, None, 4, 5]),
+    ],
+)
+def test_each_stage_meets_the_odd_rows_alone(spark, cluttered, corpus_dir, corpus, name, kept):
+    text = max((text for _, text in corpus), key=lambda text: len(set(text.split())))
+    texts = {1: text, 2: None, 3: "", None: "A text without a key.", 4: "x" * 500_000, 5: text}
+
+    def rows(keys: list) -> DataFrame:
+        return cluttered("doc_id long, text string, n_chars long", [(key, texts[key], -1) for key in keys])
+
+    result = dict(corpus_pipeline.STAGES)[name](spark, rows([1, *texts]), corpus_dir)
+    if "token_ids" in result.columns:
+        digests = [(key, hashlib.sha256((texts[key] or "").encode()).hexdigest()) for key in kept]
+        assert_same_rows(result.select("doc_id", "decoded_sha256"), digests)
+    else:
+        assert_same_rows(result, rows(kept))

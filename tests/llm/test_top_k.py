@@ -55,5 +55,8 @@ def test_quantizing_rounds_down_and_rejects_what_is_not_finite(spark):
 
 
 def test_nearest_by_inner_product(spark, corpus_dir):
-    expected = duck(corpus_dir).sql(queries_sql.NEAREST_BY_INNER_PRODUCT)
-    assert_same_rows(queries.nearest_by_inner_product(spark, corpus_dir), expected)
+    db, found = duck(corpus_dir), queries.nearest_by_inner_product(spark, corpus_dir).collect()
+    assert_same_rows(found, db.sql(queries_sql.NEAREST_BY_INNER_PRODUCT))
+    given = db.sql("SELECT vec_id, embedding FROM embeddings").fetchall()
+    vectors = [(key, [math.floor(1024 * x) for x in vector]) for key, vector in given]
+    assert_same_rows(found, brute_force.top_products([row for row in vectors if row[0] % 100 == 0], vectors, 10))
