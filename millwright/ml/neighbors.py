@@ -11,7 +11,7 @@ from millwright.operators.similarity.neighbors import nearest_neighbors
 def knn_predict(
     train: DataFrame, queries: DataFrame, key: str, vector: str, label: str, k: int, regression: bool = False
 ) -> DataFrame:
-    """Each query's exact ``neighbor_ids``, its ``predicted`` label as in ``neighbor_votes`` and their ``mean_distance``.
+    """Each query's exact ``neighbor_ids``, their ``neighbor_votes`` and their ``mean_distance``.
 
     A row is never its own neighbour, and rows without a label are nobody's.
     """
@@ -23,7 +23,8 @@ def knn_predict(
 def neighbor_votes(neighbors: DataFrame, train: DataFrame, key: str, label: str, regression: bool = False) -> DataFrame:
     """From the result of a search, each query's ``neighbor_ids`` and ``distances``, nearest first, and its prediction.
 
-    ``predicted`` is the commonest label, ties going to the smallest, with its ``votes``; or the mean for ``regression``.
+    ``predicted`` is the commonest label, ties going to the smallest, with its ``votes``; or the mean label for
+    ``regression``.
     """
     found = neighbors.join(train.select(key, label).toDF("neighbor", "label"), "neighbor")
     nearest = found.groupBy(key).agg(

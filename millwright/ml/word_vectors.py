@@ -134,8 +134,9 @@ class SkipGram:
     def _damped(self, pairs: DataFrame, counts: DataFrame, uses: int) -> DataFrame:
         """The pairs of counted words, weighted as if each use of a common word had been kept only by chance."""
         chances = counts.select("word", F.sqrt(F.least(self.common_share * uses / F.col("uses"), F.lit(1.0))))
+        damped = F.col("weight") * F.col("kept")
         for role in ("word", "context"):
-            pairs = pairs.join(chances.toDF(role, "kept"), role).selectExpr("word", "context", "weight * kept AS weight")
+            pairs = pairs.join(chances.toDF(role, "kept"), role).withColumn("weight", damped).drop("kept")
         return pairs
 
     def _untrained(self, counts: DataFrame, pairs: DataFrame, noise: float) -> DataFrame:
@@ -173,8 +174,8 @@ class SkipGram:
             return model
         word, context = words.places(pairs["word"]), contexts.places(pairs["context"])
         order, unpaired = np.lexsort((context, word)), np.setdiff1d(np.arange(len(words.rows)), word)
-        word = np.append(word[order], unpaired)
-        context, weights = (np.pad(values[order], (0, len(unpaired))) for values in (context, pairs["weight"].to_numpy()))
+        word, weights = np.append(word[order], unpaired), pairs["weight"].to_numpy()
+        context, weights = (np.pad(values[order], (0, len(unpaired))) for values in (context, weights))
         visits = np.clip(np.ceil(weights), 1, _MAX_VISITS).astype(np.int64)
         noise_per_visit = self.negatives * words.masses * contexts.masses.sum() / np.bincount(word, visits)
         per_visit = np.array([weights / visits, noise_per_visit[word]], np.float32)

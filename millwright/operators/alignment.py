@@ -62,11 +62,13 @@ def edit_runs(a: str, b: str) -> Iterator[tuple[int, str, int, int, str]]:
 def alignment_steps(df: DataFrame, family: Names, member: str, sequence: str) -> DataFrame:
     """Align the whole sequences within each family, as rows of ``<member>_a``, the greater ``<member>_b`` and a run.
 
-    A run has its ``step`` from 1, its ``op``, the symbols of each sequence before it as ``start_a`` and ``start_b``, and
-    its ``symbols``. Matches and deletions spell the first sequence, matches and insertions the second. Null is empty.
+    A run has its ``step`` from 1, its ``op``, the symbols of each sequence before it as ``start_a`` and ``start_b``,
+    and its ``symbols``. Matches and deletions spell the first sequence, matches and insertions the second. A null
+    sequence is empty.
     """
     keys, a, b = as_list(family), F.col("a"), F.col("b")
     members = df.select(*keys, member, F.coalesce(sequence, F.lit("")).alias(sequence))
     names = [*keys, f"{member}_a", f"{member}_b"]
-    pairs = co_occurring(members, keys, member, tile_size=32).select(*keys, a[member], b[member], a[sequence], b[sequence])
-    return flat_map(pairs.toDF(*names, "_a", "_b"), lambda pair: edit_runs(*pair), _RUNS, keep=names)
+    pairs = co_occurring(members, keys, member, tile_size=32)
+    listed = pairs.select(*keys, a[member], b[member], a[sequence], b[sequence]).toDF(*names, "_a", "_b")
+    return flat_map(listed, lambda pair: edit_runs(*pair), _RUNS, keep=names)

@@ -22,7 +22,7 @@ from millwright.runtime import pin, task_count
 
 
 def product_entries(left: DataFrame, right: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The ``i``, ``j`` and ``value`` of a product at some different places. Places that no term reaches are left out."""
+    """The ``i``, ``j`` and ``value`` of a product at those of some different places that a term reaches."""
     terms = join_in_tiles(wanted.toDF("i", "j"), left.toDF("i", "inner", "factor"), "i")
     products = terms.join(right.toDF("inner", "j", "value"), ["inner", "j"])
     return group_aggregate(products, ["i", "j"], value=F.sum(F.col("factor") * F.col("value")))
@@ -45,7 +45,7 @@ def _seen_entries(factors: DataFrame, heads: DataFrame, barred: DataFrame) -> Da
 
 
 def _settled_rows(factors: DataFrame, seen: DataFrame, margins: DataFrame, k: int) -> DataFrame:
-    """The rows in which only seen entries contend, with the ``bar`` that their ``high`` must reach. Unseen ones have 0."""
+    """The rows whose unseen entries, with a ``high`` of 0, are out of the race, and the ``bar`` for the seen ones."""
     kth = top_k_per_group(seen, "i", desc("low"), k).where(F.col("position") == k).select("i", "low")
     rows = group_aggregate(factors, "i", doubt=F.sum(F.col("gain") - F.col("loss")), has_tail=F.bool_or("has_tail"))
     rated = rows.join(kth, "i", "left").join(margins, "i").withColumn("bar", F.expr("low - doubt - margin"))

@@ -278,7 +278,8 @@ def claim_neighbor_triage(spark: SparkSession, data_dir: str, k: int = 5) -> Dat
     claims = pin(measured_claims(spark, data_dir, SAFETY_FLAG).where(is_finite_vector(double_array(*MEASURES), 6)))
     spreads = [F.when(F.min(name) < F.max(name), F.stddev_pop(name)) for name in MEASURES]
     units = claims.where(is_reviewed()).agg(*spreads).first()
-    scaled = claims.withColumn("point", double_array(*[F.col(name) / (unit or 1) for name, unit in zip(MEASURES, units)]))
+    point = double_array(*[F.col(name) / (unit or 1) for name, unit in zip(MEASURES, units)])
+    scaled = claims.withColumn("point", point)
     reviewed, unreviewed = scaled.where(is_reviewed()), scaled.where(F.isnull(SAFETY_FLAG))
     found = approximate_neighbors(unreviewed, reviewed, "clm_sk", "point", k, exclude_self=False)
     return neighbor_votes(found, reviewed, "clm_sk", SAFETY_FLAG)

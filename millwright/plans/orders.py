@@ -11,7 +11,7 @@ from millwright.sources.tables import read_table
 def revenue_mix_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each nation's monthly revenue per order, beside that of all growing or all shrinking nations and of the whole.
 
-    A nation's ``revenue_group`` for a year is ``Up`` if it earned more, to the cent, in the last month of that year with
+    A nation's ``revenue_group`` for a year is ``Up`` if it earned more, to the cent, in that year's last month with
     any orders than in the first, and otherwise ``Down``. The whole can fall while both groups rise, if the mix shifts.
     """
     orders = read_table(spark, data_dir, "orders", "o_custkey", "o_orderdate", "o_totalprice").dropna()

@@ -93,7 +93,8 @@ class _ArchiveReader(DataSourceReader):
         self.tasks = max(int(options.get("tasks", 1)), math.ceil(len(self.paths) / _ARCHIVES_PER_TASK))
 
     def partitions(self) -> list[InputPartition]:
-        return [InputPartition(self.paths[first :: self.tasks]) for first in range(min(self.tasks, len(self.paths)) or 1)]
+        tasks = max(min(self.tasks, len(self.paths)), 1)
+        return [InputPartition(self.paths[first::tasks]) for first in range(tasks)]
 
     def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
         for path in partition.value:

@@ -28,7 +28,7 @@ _ROWS_PER_STEP = 16
 
 
 class _Examples(NamedTuple):
-    """The entries of some texts' vectors, in order of ``rows``: word counts scaled to length 1, and the intercept's 1."""
+    """The entries of some texts' vectors, by row: word counts scaled to length 1, and the intercept's 1."""
 
     rows: np.ndarray
     places: np.ndarray
@@ -48,7 +48,7 @@ class _Examples(NamedTuple):
 
 @dataclass(frozen=True)
 class Descent:
-    """The number of hashed ``places``, the first step's size, the L2 ``penalty`` per use, and the passes over a batch."""
+    """The number of hashed ``places``, the first step's size, the L2 ``penalty`` per use, and passes per batch."""
 
     places: int = 1 << 20
     rate: float = 0.5

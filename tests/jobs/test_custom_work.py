@@ -24,7 +24,8 @@ def test_sequence_alignment_steps(run, db):
 
 
 def test_meter_load_duration(run, db):
-    meters = db.sql(f"SELECT meter_id, list(value ORDER BY value DESC) FROM {READINGS} WHERE isfinite(value) GROUP BY 1")
+    finite = f"FROM {READINGS} WHERE isfinite(value)"
+    meters = db.sql(f"SELECT meter_id, list(value ORDER BY value DESC) {finite} GROUP BY meter_id")
     expected = [
         (meter, pct, len(values), values[max(1, math.ceil(pct * len(values) / 100)) - 1])
         for meter, values in meters.fetchall()

@@ -32,7 +32,8 @@ def test_stream_sentiment_sgd(run, db):
 
 
 def test_the_descent_equals_plain_python(frame):
-    descent, rows = Descent(places=64, passes=2), [(i, int(score > 3), text) for i, _, score, text in reviews(range(4))] * 9
+    descent = Descent(places=64, passes=2)
+    rows = [(i, int(score > 3), text) for i, _, score, text in reviews(range(4))] * 9
     examples = frame("turn long, label int, text string", rows).withColumn("hashed", descent.hashed(tokenize("text")))
     shard = examples.toArrow().sort_by("turn")
     weights, squares = defaultdict(float, {64: 0.3}), defaultdict(float, {64: 2.0})
@@ -57,7 +58,8 @@ def test_a_batch_continues_from_the_stored_weights_in_any_layout(spark, frame, s
     for tasks in (1, 7):
         for number, rows in enumerate(batches):
             model = OnlineLogistic(spark, f"{tmp_path}/{tasks}")
-            model.learn(frame("id long, y int, text string", rows).repartition(tasks), number, "id", tokenize("text"), "y")
+            batch = frame("id long, y int, text string", rows).repartition(tasks)
+            model.learn(batch, number, "id", tokenize("text"), "y")
         scores.append([row[0] for row in asked.select(model.probability(tokenize("text"))).collect()])
     assert scores[0] == scores[1] and min(scores[0][:2]) > 0.6 > 0.4 > max(scores[0][2:])
 

@@ -1,9 +1,10 @@
 """Jobs on a few made-up rows, against answers worked by hand."""
 
 import json
+import math
 from datetime import date, datetime
 
-from millwright.plans import citations, claim_models, readings, texts, warranty
+from millwright.plans import citations, claim_models, forecasts, orders, readings, texts, warranty
 from millwright.sources.stored import JobOutput
 from tests.support import assert_same_rows
 
@@ -81,3 +82,54 @@ def test_a_page_of_the_week_sheet_and_its_tidy_form(spark, folder_with, tmp_path
     assert_same_rows(page, [(date(2023, 2, 5), 6.0, "P", "power", "sat")])
     tidy = JobOutput(spark, tmp_path).read("tidy_sheet").dropna().select("weekday", "power", "readings")
     assert_same_rows(tidy, [("sat", 3, 1), ("sun", 3, 1), ("mon", 1, 1)])
+
+
+def test_reconciling_keeps_what_either_side_lacks(spark, tables):
+    claims = [(1, "A", "$1,200.00"), (1, "A", "$1,200.00"), (2, "B", "N/A"), (3, "C", "$5")]
+    lines = [(1, "A", 2, 2), (1, "A", 2, 2), (1, "X", 1, -1), (3, "X", None, 0), (4, "A", 1, 1)]
+    folder = tables(
+        claims=("clm_sk long, fail_part_no string, part_cost_usd string", claims),
+        replacements=("clm_sk long, shrt_part_no string, repl_part_qty int, adj_part_qty int", lines),
+    )
+    expected = [
+        (1, "matched", "A", 1200.0, 3, 5, 3, 400.0, True),
+        (2, "no_lines", "B", None, 0, None, None, None, None),
+        (3, "matched", "C", 5.0, 1, None, 0, None, False),
+        (4, "no_claim", None, None, 1, 1, 1, None, None),
+    ]
+    assert_same_rows(warranty.claim_parts_reconciliation(spark, folder, "worked_reconciliation", view=True), expected)
+
+
+def test_variants_with_claims_in_both_years_in_one_and_in_none(spark, folder_with):
+    repairs = [(0, 2021, 10.0), (0, 2022, 25.0), (0, 2022, None), (1, 2021, 7.0), (2, 2020, 9.0), (2, 2023, 9.0)]
+    folder = folder_with(
+        vehicle_models=[{}] * 3,
+        vehicles=[{"mto_sk": variant} for variant in range(3)],
+        claims=[{"vin_sk": vin, "ro_dt": date(year, 12, 31), "usd_remb_clm_amt": cost} for vin, year, cost in repairs],
+    )
+    changes = warranty.variant_yearly_change(spark, folder).select("mto_sk", "claim_change", "cost_change")
+    assert_same_rows(changes, [(0, 1, 15.0), (1, -1, -7.0), (2, None, None)])
+
+
+def test_daily_changes_skip_the_day_after_an_outage(spark, folder_with):
+    days = {1: {1: 1.0, 2: 2.0, 3: 2.0, 5: 4.0, 6: 4.0}, 2: {1: 1.0, 2: 2.0, 3: 4.0}}
+    rows = [{"meter_id": m, "ts": datetime(2023, 1, day), "value": use} for m in days for day, use in days[m].items()]
+    deviation = math.sqrt(2 / 3)
+    expected = (1, 4, 0.0, deviation, 0.5, 1.0, 1.0, *[1 / deviation] * 3, True)
+    assert_same_rows(forecasts.daily_change_normality(spark, folder_with(plant_readings=rows)), [expected])
+
+
+def test_a_shifting_mix_lowers_the_mean_although_every_nation_raises_its_own(spark, folder_with):
+    sales = [(0, 1, 100.0), (0, 1, 100.0), (1, 1, 10.0), (0, 3, 110.0), (1, 3, 11.0), (1, 3, 11.0), (9, 4, 5.0)]
+    folder = folder_with(
+        nation=[{"n_name": "Dear"}, {"n_name": "Cheap"}],
+        customer=[{"c_nationkey": 0}, {"c_nationkey": 1}],
+        orders=[{"o_custkey": who, "o_orderdate": datetime(2020, m, 1), "o_totalprice": p} for who, m, p in sales],
+    )
+    expected = [
+        ("Dear", "2020-01", 2, 200.0, 100.0, "Down", 2, 100.0, 210.0, 70.0),
+        ("Cheap", "2020-01", 1, 10.0, 10.0, "Up", 1, 10.0, 210.0, 70.0),
+        ("Dear", "2020-03", 1, 110.0, 110.0, "Down", 1, 110.0, 132.0, 44.0),
+        ("Cheap", "2020-03", 2, 22.0, 11.0, "Up", 2, 11.0, 132.0, 44.0),
+    ]
+    assert_same_rows(orders.revenue_mix_trend(spark, folder), expected)

@@ -16,7 +16,7 @@ MOVES = ["match", "delete", "insert"]
 
 def all_alignments(a: str, b: str) -> list[tuple[int, ...]]:
     options = [(a and a[:1] == b[:1], a[1:], b[1:]), (a, a[1:], b), (b, a, b[1:])]
-    found = [(move, *rest) for move, (possible, *left) in enumerate(options) if possible for rest in all_alignments(*left)]
+    found = [(move, *rest) for move, (able, *left) in enumerate(options) if able for rest in all_alignments(*left)]
     return found or [()]
 
 
@@ -44,9 +44,8 @@ def test_all_pairs_of_a_large_family_equal_plain_python(frame):
     rng = random.Random(1)
     family = [None, "", "é", *["".join(rng.choices("ACGT", k=rng.randrange(70))) for _ in range(40)]]
     rows = [(1, member, text) for member, text in enumerate(family)] + [(2, 0, "ALONE")]
-    expected = [
-        (1, i, j, *run) for (i, a), (j, b) in combinations(enumerate(family), 2) for run in alignment_runs(a or "", b or "")
-    ]
+    pairs = combinations(enumerate(family), 2)
+    expected = [(1, i, j, *run) for (i, a), (j, b) in pairs for run in alignment_runs(a or "", b or "")]
     assert_same_rows(alignment_steps(frame("f int, m int, s string", rows), "f", "m", "s"), expected)
 
 

@@ -44,7 +44,7 @@ def test_memory_stays_flat_as_a_member_grows(tmp_path, suffix):
 def test_lines_are_whole_and_numbered_across_reads(spark, tmp_path):
     pack(tmp_path / "long.tgz", rows="".join(f"é{i}\r\n" for i in range(400_000)).encode())
     lines = read_archive_lines(spark, str(tmp_path))
-    assert lines.agg(F.count("*"), F.count_if(F.col("line") == F.concat(F.lit("é"), "line_no"))).first() == (400_000,) * 2
+    assert lines.selectExpr("count(*)", "count_if(line = 'é' || line_no)").first() == (400_000, 400_000)
 
 
 def test_damage_anywhere_withholds_the_whole_archive(spark, tmp_path):

@@ -41,7 +41,7 @@ def test_a_run_keeps_what_earlier_runs_wrote_but_not_its_own_steps(frame, reopen
 def test_a_stop_while_writing_changes_nothing(frame, reopened):
     reopened().merge(frame(ROWS, OLD))
     with pytest.raises(Exception, match="lost"):
-        reopened().merge(frame(ROWS, OLD), lambda stored, _: stored.withColumn("version", F.upper(F.raise_error("lost"))))
+        reopened().merge(frame(ROWS, OLD), lambda stored, _: stored.where(F.isnull(F.raise_error("lost"))))
     assert_same_rows(reopened().read(ROWS), OLD)
 
 
