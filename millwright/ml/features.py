@@ -9,7 +9,7 @@ from operator import mul
 from pyspark.ml import Estimator, Pipeline, Transformer
 from pyspark.ml.feature import (
     IDF,
-    CountVectorizer,
+    HashingTF,
     OneHotEncoder,
     RegexTokenizer,
     SQLTransformer,
@@ -33,7 +33,6 @@ from millwright.operators.windows import row_number
 from millwright.runtime import pin
 
 MAX_ONE_HOT_LEVELS = 100_000
-_ALL_TERMS = 2**31 - 1
 
 
 @dataclass(frozen=True)
@@ -154,7 +153,7 @@ def column_pipeline(
 
     Numbers are filled with their mean and standardized. Categories are indexed, with a level for null and unseen
     values, and made into indicators unless ``one_hot`` is off, as suits trees. Text becomes TF-IDF weights of all
-    its terms, and ``vectors`` are taken as they are.
+    its terms, hashed so that no vocabulary is collected, and ``vectors`` are taken as they are.
     """
     stages, parts = [], list(vectors)
     if numeric:
@@ -182,7 +181,7 @@ def column_pipeline(
             RegexTokenizer(
                 inputCol=f"_{name}_text", outputCol=f"_{name}_terms", pattern=TOKEN_PATTERNS["term"], gaps=False
             ),
-            CountVectorizer(inputCol=f"_{name}_terms", outputCol=f"_{name}_counts", vocabSize=_ALL_TERMS),
+            HashingTF(inputCol=f"_{name}_terms", outputCol=f"_{name}_counts"),
             IDF(inputCol=f"_{name}_counts", outputCol=f"_{name}_weights"),
         ]
         parts.append(f"_{name}_weights")
