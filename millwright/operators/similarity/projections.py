@@ -147,7 +147,7 @@ def approximate_neighbors(
         return found.withColumnRenamed("id", key)
 
     radii, pin_found = search.true_radii(sample_size), loop_pin()
-    enough = recall * radii.agg(F.sum("neighbors")).first()[0]
+    enough = recall * radii.agg(F.zeroifnull(F.sum("neighbors"))).first()[0]
     for turn in count():
         bucket_rows = max(setting(queries.sparkSession, "hashBucketRows", 512), wanted) << turn
         more = search.in_buckets(range(turn * tables, (turn + 1) * tables), bucket_rows)

@@ -174,7 +174,8 @@ def test_fifty_batches_with_a_restart_give_the_answer_of_one_and_stay_compact(sp
             pq.write_table(table.slice(i, 1), tmp_path / "in" / f"{i}.parquet")
         windows = streams.stream_reading_windows(spark, "unused", f"{tmp_path}/in", output=tmp_path / "many")
     assert len(list(tmp_path.glob("many/checkpoint/commits/[0-9]*"))) == 50
-    assert [len(list(tmp_path.glob(f"many/{name}/**/*.parquet"))) for name in ("windows", "_versions")] == [1, 1]
+    current, earlier = (list(tmp_path.glob(f"many/{name}/**/*.parquet")) for name in ("windows", "_versions/windows"))
+    assert len(current) == len(earlier) == 1
     settings({"spark.millwright.streamBatchBytes": 1 << 30})
     assert_same_rows(windows, streams.stream_reading_windows(spark, "unused", f"{tmp_path}/in"))
     assert sum(row.readings for row in windows.collect()) == 2 * 40

@@ -68,3 +68,7 @@ def test_a_table_against_itself_in_any_layout(points):
 )
 def test_fewer_rows_than_neighbours(points, queries, candidates, expected):
     assert_same_rows(approximate_neighbors(points(queries), points(candidates), "id", "v", 5, False), expected)
+
+
+def test_a_lone_row_is_not_its_own_neighbour(points):
+    assert approximate_neighbors(points([[1]]), points([[1]]), "id", "v", 5).isEmpty()
