@@ -7,11 +7,12 @@ bytes, rounded up. A list that is too short to divide is one block without a sum
 """
 
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 
-from millwright.llm.support import offsets_of, ranges
+from millwright.llm.support import offsets_of, ranges, run_starts
 from millwright.llm.words import Words, expanded, one_list, squeezed
 
 # Every ASCII character that is not a letter or a digit.
@@ -64,33 +65,47 @@ def cluster(sketches: np.ndarray, count: int) -> np.ndarray:
     return (np.cumsum(np.bincount(nearest) > 0) - 1)[nearest]
 
 
-def build_segment(ids: pa.Array, words: Words, scoring: Scoring, block_size: int) -> pa.RecordBatch:
-    """The stored form of at most ``SEGMENT_DOCUMENTS`` documents, of which at least one has a term."""
-    terms, codes = words.coded()
-    size = len(ids)
-    cells, frequencies = np.unique(codes * size + np.repeat(np.arange(size), words.per_text), return_counts=True)
+def _postings(words: Words) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
+    """The terms from the commonest, their numbers of holders, and list after list each holder's row and frequency."""
+    terms, cells = words.coded()
+    size = len(words.per_text)
+    cells *= size
+    cells += np.repeat(np.arange(size, dtype=np.uint16), words.per_text)
+    cells.sort()
+    firsts = np.flatnonzero(run_starts(cells))
+    frequencies, cells = np.diff(firsts, append=len(cells)), cells[firsts]
     holders = np.bincount(cells // size)
     commonest = np.argsort(-holders, kind="stable")
-    order, holders = ranges(offsets_of(holders)[commonest], holders[commonest]), holders[commonest]
-    rows, frequencies, norms = cells[order] % size, frequencies[order], scoring.norms(words.per_text)
-
-    divided = holders[holders > block_size][:_DIVIDED_LISTS]
-    offsets = offsets_of(divided)
-    head = rows[: offsets[-1]]
-    levels = np.zeros((size, len(divided)), np.uint8)
-    rounded_up = (_impacts(frequencies[: len(head)], norms[head]) + _LEVEL - 1) // _LEVEL
-    levels[head, np.repeat(np.arange(len(divided)), divided)] = rounded_up
-    sketches = _sketches(levels, divided)
-    blocks, summaries = np.zeros(len(head), np.int64), [np.zeros(0, np.uint8)]
-    for term, (start, stop) in enumerate(zip(offsets, offsets[1:])):
-        members = head[start:stop]
+    order = ranges(offsets_of(holders)[commonest], holders[commonest])
+    return terms.take(commonest), holders[commonest], cells[order] % size, frequencies[order]
+
+
+def _blocked(
+    rows: np.ndarray, impacts: np.ndarray, holders: np.ndarray, size: int, block_size: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """For the lists of the commonest terms, the block of every posting, and the summaries of all blocks in turn."""
+    levels, offsets = np.zeros((size, len(holders)), np.uint8), offsets_of(holders)
+    levels[rows, np.repeat(np.arange(len(holders)), holders)] = (impacts + _LEVEL - 1) // _LEVEL
+    sketches = _sketches(levels, holders)
+    blocks, summaries = np.zeros(len(rows), np.uint16), bytearray()
+    for term, (start, stop) in enumerate(pairwise(offsets)):
+        members = rows[start:stop]
         blocks[start:stop] = block = cluster(sketches[members], -(-len(members) // block_size))
-        vectors, bounds = levels[members[np.argsort(block)], : term + 1], offsets_of(np.bincount(block)).tolist()
-        summaries += [vectors[first:end].max(0) for first, end in zip(bounds, bounds[1:])]
+        vectors = levels[members[np.argsort(block)], : term + 1]
+        for first, end in pairwise(offsets_of(np.bincount(block)).tolist()):
+            summaries += vectors[first:end].max(0).data
+    return blocks, np.frombuffer(summaries, np.uint8)
+
 
-    arrays = norms, rows, frequencies, blocks, np.concatenate(summaries)
+def build_segment(ids: pa.Array, words: Words, scoring: Scoring, block_size: int) -> pa.RecordBatch:
+    """The stored form of at most ``SEGMENT_DOCUMENTS`` documents, of which at least one has a term."""
+    terms, holders, rows, frequencies = _postings(words)
+    norms, divided = scoring.norms(words.per_text), holders[holders > block_size][:_DIVIDED_LISTS]
+    head = rows[: divided.sum()]
+    blocked = _blocked(head, _impacts(frequencies[: len(head)], norms[head]), divided, len(ids), block_size)
+    arrays = norms, rows, frequencies, *blocked
     packed = {name: [squeezed(values, dtype)] for (name, dtype), values in zip(_ARRAYS.items(), arrays)}
-    listed = {"ids": ids, "terms": terms.take(commonest), "holders": holders}
+    listed = {"ids": ids, "terms": terms, "holders": holders}
     return pa.record_batch({name: one_list(values) for name, values in listed.items()} | packed)
 
 
