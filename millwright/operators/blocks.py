@@ -40,7 +40,9 @@ from millwright.runtime import setting, task_count
 
 MAX_BLOCKS = 16_384
 _BLOCKS_PER_TASK = 4
-_SAMPLES_PER_BLOCK = 16
+# Block sizes vary by one over the root of their samples. The most blocks get 16 each.
+_SAMPLES_PER_BLOCK = 256
+_MAX_SAMPLES = 16 * MAX_BLOCKS
 _GROUP = "_cut_group"
 _BLOCK = "_block"
 _BORROWED = "_borrowed"
@@ -208,9 +210,9 @@ def _sample_cuts(places: DataFrame) -> list[dict[str, str]]:
     block_rows = max(setting(spark, "minBlockRows", 32_768), math.ceil(total / most_blocks))
     if total <= block_rows:
         return []
-    step = min(_SAMPLES_PER_BLOCK, block_rows)
+    step = min(_SAMPLES_PER_BLOCK, _MAX_SAMPLES // most_blocks, block_rows)
     names = places.schema["place"].dataType.names
-    sample = places.sample(step / block_rows, seed=0).orderBy("place").limit(2 * step * most_blocks)
+    sample = places.sample(fraction=step / block_rows, seed=0).orderBy("place").limit(2 * step * most_blocks)
     texts = sample.select(*[F.col("place")[name].cast("string") for name in names]).collect()
     ends = [tuple(row) for _, rows in groupby(texts, lambda row: row[0]) for row in list(rows)[step - 1 : -1 : step]]
     return [dict(zip(names, end)) for end in dict.fromkeys(ends)]
