@@ -1,5 +1,5 @@
 """Preparing text for language-model training: filtering, deduplication, decontamination, archives and tokens.
 
-Nothing else in the library depends on this package. Beyond the library's own needs it takes ``regex``, ``xxhash``,
-``zstandard`` and ``pyahocorasick``.
+Nothing else in the library depends on this package. Beyond the library's own needs it takes ``regex``, ``xxhash`` and
+``zstandard``.
 """

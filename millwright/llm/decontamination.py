@@ -1,18 +1,18 @@
 """Finding test items of a benchmark in documents, even where they were edited.
 
-An item that occurs with at most k edits keeps one of any k + 1 pieces intact. An Aho-Corasick automaton finds the exact
+An item that occurs with at most k edits keeps one of any k + 1 pieces intact. A table of fingerprints finds the exact
 hits of all pieces in one pass over a text, and Myers' bit-parallel algorithm (1999) measures the edit distance around
-them. The same principle holds for groups of pieces: some group has fewer edits than pieces. A hit is therefore first
-verified against its own group, which fits a machine word. Ahead of each verification a count turns away nearly all
-chance hits: an edit can spoil only one of a pattern's consecutive grams of four characters.
+them. Ahead of that, two counts turn away hits that cannot succeed, since an edit spoils at most one of a pattern's
+consecutive grams of four characters. The first is for chance hits: some group of neighbouring pieces has fewer edits
+than pieces, so most grams of the hit's group must lie beside it. The second is for passages that a text shares with
+only a part of an item: all but k of the whole item's grams must be near.
 """
 
 import math
 from collections.abc import Iterable, Iterator, Sequence
 from functools import reduce
-from itertools import batched, chain, islice
+from itertools import pairwise
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
@@ -20,163 +20,180 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millwright.functions.hashing import hash_bucket
-from millwright.llm.support import code_points, each_text, offsets_of, portions, ranges, readable, unused_name, utf8
+from millwright.llm.piece_table import MAX_PIECE, MIXER, PieceTable, slots_of
+from millwright.llm.support import (
+    code_points,
+    each_text,
+    offsets_of,
+    portions,
+    ranges,
+    readable,
+    run_starts,
+    unused_name,
+    utf8,
+)
 from millwright.runtime import pin, setting
 
 _MATCHES = "array<struct<item_id: long, distance: int>>"
-_WORD_BITS = 64
+_GRAM = 4
 _GROUP_PIECES = 3
+_GROUP_CHARS = 8 * _GRAM
+_MARGIN = 2 * _GROUP_CHARS
 _HITS_AT_ONCE = 1 << 13
-_GRAM, _GRAMS = 4, 8
+_GRAMS_AT_ONCE = 1 << 14
 
 
 def _normalized(text: str) -> str:
     return " ".join(text.casefold().split())
 
 
-def _distances(matches: Iterable, length):
-    """A pattern's least edit distance to any stretch of text that ends at each place in turn.
-
-    ``matches`` has, for each place, the bits of the pattern's positions with that character. They and ``length`` may
-    be Python integers of any size, or arrays of 64-bit words that stand for many patterns at once.
-    """
-    last = 1 << (length - 1)
-    every = last | (last - 1)
-    plus, minus, distance = every, every ^ every, length
-    for equal in matches:
+def substring_distance(pattern: str, text: str) -> int:
+    """The least number of edits that turn a non-empty pattern into some stretch of a text."""
+    if pattern in text:
+        return 0
+    bits = dict.fromkeys(pattern + text, 0)
+    for position, character in enumerate(pattern):
+        bits[character] |= 1 << position
+    last, every = 1 << (len(pattern) - 1), (1 << len(pattern)) - 1
+    plus, minus, distance, least = every, 0, len(pattern), len(pattern)
+    for equal in map(bits.get, text):
         vertical = equal | minus
         horizontal = (((equal & plus) + plus) ^ plus) | equal
-        up, down = minus | (every & ~(horizontal | plus)), plus & horizontal
-        distance = distance + ((up & last) != 0) - ((down & last) != 0)
+        up, down = minus | (every ^ (horizontal | plus)), plus & horizontal
+        if up & last:
+            distance += 1
+        elif down & last:
+            distance -= 1
+            least = min(least, distance)
         up, down = up << 1, down << 1
-        plus, minus = every & (down | ~(vertical | up)), up & vertical
-        yield distance
+        plus, minus = every & (down | (every ^ (vertical | up))), up & vertical
+    return least
 
 
-def _position_bits(pattern: str) -> dict[str, int]:
-    bits = {}
-    for position, character in enumerate(pattern):
-        bits[character] = bits.get(character, 0) | 1 << position
-    return bits
+def _even_parts(length: int, count: int) -> list[tuple[int, int]]:
+    return list(pairwise(length * i // count for i in range(count + 1)))
 
 
-def substring_distance(pattern: str, text: str) -> int:
-    """The least number of edits that turn a non-empty pattern into some stretch of a text."""
-    bits = _position_bits(pattern)
-    return min(_distances((bits.get(character, 0) for character in text), len(pattern)), default=len(pattern))
+def _grouped_pieces(length: int, budget: int) -> list[list[tuple[int, int]]]:
+    """The bounds of an item's pieces, by group. None is left over as a small group, which any chance hit would pass."""
+    pieces = _even_parts(length, budget + 1)
+    return [pieces[first:end] for first, end in _even_parts(len(pieces), max(len(pieces) // _GROUP_PIECES, 1))]
 
 
-def _distance_within(budget: int, pattern: str, text: str) -> int:
-    """The ``substring_distance`` if it is within a budget, and otherwise some greater number."""
-    if pattern in text:
-        return 0
-    spoiled = sum(pattern[at : at + _GRAM] not in text for at in range(0, len(pattern), _GRAM))
-    return spoiled if spoiled > budget else substring_distance(pattern, text)
+def _grams(characters: np.ndarray) -> np.ndarray:
+    """The gram that starts at each place, as a number. It has only low bytes, which can make a count too lenient."""
+    low_bytes = np.pad(characters.astype(np.uint8), (0, _GRAM))
+    return np.ndarray(len(characters), np.uint32, low_bytes, strides=(1,)).copy()
+
+
+def _parts(sizes: np.ndarray, total: int) -> list[np.ndarray]:
+    """The numbers of some rows, in consecutive parts whose sizes add up to about a total."""
+    return np.split(np.arange(len(sizes)), np.flatnonzero(run_starts(np.cumsum(sizes) // total)))[1:]
+
+
+def _joined(stretches: np.ndarray) -> np.ndarray:
+    """Columns of an item, a beginning and an end, with those joined that overlap for one item."""
+    item, begin, end = stretches[:, np.lexsort(stretches[::-1])]
+    apart = item * (end.max(initial=0) + 1)
+    firsts = np.flatnonzero(apart + begin > np.append(-1, np.maximum.accumulate(apart + end))[:-1])
+    return np.array([item[firsts], begin[firsts], np.maximum.reduceat(end, firsts)])
 
 
 class ItemMatcher:
-    """Finds which of some items occur in texts with at most ``error_rate`` edits per character of the item."""
+    """Finds which of some items occur in texts with at most ``error_rate`` edits per character of the item.
+
+    It counts the stretches of text whose edit distance it has ``measured``.
+    """
 
     def __init__(self, items: Iterable[tuple[int | None, str]], error_rate: float):
         self.ids: dict[str, set] = {}
         for item_id, text in items:
             self.ids.setdefault(_normalized(text), set()).add(item_id)
         self.items = [item for item in self.ids if item]
-        self.budgets = [math.floor(len(item) * error_rate + 1e-9) for item in self.items]
+        self.lengths = np.array([len(item) for item in self.items], np.int64)
+        self.budgets = (self.lengths * error_rate + 1e-9).astype(np.int64)
         uses, groups = {}, []
-        for number, (item, budget) in enumerate(zip(self.items, self.budgets)):
-            cuts = [len(item) * i // (budget + 1) for i in range(budget + 2)]
-            for pieces in batched(zip(cuts, cuts[1:]), _GROUP_PIECES):
-                # Any part of a group has no more edits than the group, so a long one is verified by its beginning.
-                begin, end = pieces[0][0], min(pieces[-1][1], pieces[0][0] + _WORD_BITS)
+        for number, (item, budget) in enumerate(zip(self.items, self.budgets.tolist())):
+            for pieces in _grouped_pieces(len(item), budget):
+                # No part has more edits than the whole, so a long piece or group is first sought by its beginning.
+                begin, end = pieces[0][0], min(pieces[-1][1], pieces[0][0] + _GROUP_CHARS)
                 for start, stop in pieces:
+                    stop = min(stop, start + MAX_PIECE)
                     uses.setdefault(item[start:stop], []).append((len(groups), stop - begin, number, stop))
                 groups.append((item[begin:end], len(pieces) - 1))
-        self.automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
-        for number, piece in enumerate(uses):
-            self.automaton.add_word(piece, number)
-        self.automaton.make_automaton()
+        self.pieces = PieceTable(list(uses))
         self.use_offsets = offsets_of([len(found) for found in uses.values()])
-        self.uses = np.array([use for found in uses.values() for use in found], np.int64).reshape(-1, 4)
-        self.group_lengths = np.array([len(text) for text, _ in groups], np.uint64)
-        self.group_budgets = np.array([budget for _, budget in groups], np.int64)
-        self.group_texts = np.array([text for text, _ in groups], f"U{_WORD_BITS}").view(np.uint32)
-        self.group_texts = self.group_texts.reshape(-1, _WORD_BITS)
-        self.group_grams = self.group_texts[:, : _GRAM * _GRAMS].astype(np.uint8).view(np.uint32)
-        self.grams_needed = np.minimum(self.group_lengths.astype(np.int64) // _GRAM, _GRAMS) - self.group_budgets
+        self.uses = np.array([use for found in uses.values() for use in found], np.int32).reshape(-1, 4)
+        padded = "".join(text.ljust(_GROUP_CHARS, "\0") for text, _ in groups)
+        self.group_grams = _grams(code_points(padded))[::_GRAM].reshape(-1, _GROUP_CHARS // _GRAM).copy()
+        self.grams_needed = np.array([len(text) // _GRAM - edits for text, edits in groups], np.int8)
+        self.slack = max((edits for _, edits in groups), default=0)
+        whole_grams = "".join(item[: len(item) // _GRAM * _GRAM] for item in self.items)
+        self.item_grams = _grams(code_points(whole_grams))[::_GRAM].copy()
+        self.gram_offsets = offsets_of(self.lengths // _GRAM)
+        self.measured = 0
 
     def matches(self, texts: Sequence[str]) -> list[list[dict]]:
         """For each text, the ``item_id`` and least ``distance`` of every item that occurs in it."""
         texts = [_normalized(text) for text in texts]
-        found = [[] for _ in texts]
-        for (row, number), starts in self._candidates(texts).items():
-            item, budget = self.items[number], self.budgets[number]
-            stretches = (texts[row][a:b] for a, b in _stretches(starts, len(item), budget))
-            distance = min(_distance_within(budget, item, stretch) for stretch in stretches)
-            if distance <= budget:
-                found[row] += [{"item_id": item_id, "distance": distance} for item_id in self.ids[item]]
-        return found
-
-    def _candidates(self, texts: list[str]) -> dict[tuple[int, int], set[int]]:
-        """For a text and an item, about where the item would start according to the hits whose groups hold."""
         joined, bounds = "\n".join(texts), offsets_of([len(text) + 1 for text in texts])
-        characters = code_points(joined)
-        candidates = {}
-        for last, use in self._plausible_hits(joined, characters):
-            group, into_group, item, into_item = self.uses[use].T
-            holds = self._groups_hold(group, last + 1 - into_group, characters)
-            row = np.searchsorted(bounds, last[holds], "right") - 1
-            starts = (last + 1 - into_item)[holds] - bounds[row]
-            for text, number, start in zip(row.tolist(), item[holds].tolist(), starts.tolist()):
-                candidates.setdefault((text, number), set()).add(start)
-        return candidates
-
-    def _hits(self, text: str) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        stretches = self._candidates(code_points(joined), bounds)
+        self.measured += stretches.shape[1]
+        least = [{} for _ in texts]
+        for row, number, begin, end in zip(np.searchsorted(bounds, stretches[1], "right") - 1, *stretches.tolist()):
+            item = self.items[number]
+            if (distance := substring_distance(item, joined[begin:end])) <= least[row].get(item, self.budgets[number]):
+                least[row][item] = distance
+        return [
+            [{"item_id": item_id, "distance": distance} for item, distance in own.items() for item_id in self.ids[item]]
+            for own in least
+        ]
+
+    def _candidates(self, characters: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """Columns of an item and the beginning and end of a stretch, within one text, where it may occur."""
+        grams, found = _grams(np.pad(characters, _MARGIN)), [np.zeros((3, 0), np.int64)]
+        for last, use in self._plausible_hits(characters, grams):
+            _, _, item, into_item = self.uses.take(use, axis=0).T
+            row, start, budget = np.searchsorted(bounds, last, "right") - 1, last + 1 - into_item, self.budgets[item]
+            ends = np.clip([start - budget, start + self.lengths[item] + budget], bounds[row], bounds[row + 1] - 1)
+            stretches = _joined(np.vstack([item, ends]))
+            for part in _parts(stretches[2] - stretches[1] + self.lengths[stretches[0]], 2 * _GRAMS_AT_ONCE):
+                found.append(stretches[:, part[self._have_enough_grams(*stretches[:, part], grams)]])
+        return _joined(np.hstack(found))
+
+    def _hits(self, characters: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Portions of the exact hits as their last place and a use of their piece. Many items may share a piece."""
-        numbers = chain.from_iterable(self.automaton.iter(text) if self.items else ())
-        while len(some := np.fromiter(islice(numbers, 2 * _HITS_AT_ONCE), np.int64)):
-            last, piece = some.reshape(-1, 2).T
+        for last, piece in self.pieces.hits(characters):
             firsts, counts = self.use_offsets[piece], self.use_offsets[piece + 1] - self.use_offsets[piece]
-            cuts = np.flatnonzero(np.diff(np.cumsum(counts) // _HITS_AT_ONCE)) + 1
-            for part in np.split(np.arange(len(piece)), cuts):
+            for part in _parts(counts, _HITS_AT_ONCE):
                 yield np.repeat(last[part], counts[part]), ranges(firsts[part], counts[part])
 
-    def _plausible_hits(self, text: str, characters: np.ndarray) -> Iterator[np.ndarray]:
-        """Portions of the hits near which enough of their group's grams occur. Only low bytes are compared."""
-        slack = _GROUP_PIECES - 1
-        low_bytes = np.pad(characters.astype(np.uint8), _WORD_BITS)
-        windows, held = sliding_window_view(low_bytes, _GRAM * _GRAMS + 2 * slack), np.zeros((2, 0), np.int64)
-        for last, use in self._hits(text):
+    def _plausible_hits(self, characters: np.ndarray, grams: np.ndarray) -> Iterator[np.ndarray]:
+        """Portions of the hits beside which enough of their group's grams occur."""
+        windows, held = sliding_window_view(grams, _GROUP_CHARS + 2 * self.slack), np.zeros((2, 0), np.int64)
+        for last, use in self._hits(characters):
             group, into_group, _, _ = self.uses.take(use, axis=0).T
-            around = windows[np.maximum(last + 1 - into_group - slack + _WORD_BITS, 0)]
-            grams, found = self.group_grams.take(group, axis=0), False
-            for shift in range(2 * slack + 1):
-                found |= around[:, shift : shift + _GRAM * _GRAMS].copy().view(np.uint32) == grams
-            plausible = np.bitwise_count(found.view(np.uint64)).ravel() >= self.grams_needed[group]
+            around = windows[np.maximum(last + 1 - into_group - self.slack + _MARGIN, 0)].T.copy()
+            wanted, found = self.group_grams.take(group, axis=0).T.copy(), False
+            for shift in range(2 * self.slack + 1):
+                found |= around[shift : shift + _GROUP_CHARS : _GRAM] == wanted
+            plausible = found.sum(0, np.int8) >= self.grams_needed[group]
             held = np.hstack([held, [last[plausible], use[plausible]]])
             if held.shape[1] >= _HITS_AT_ONCE:
                 yield held
                 held = held[:, :0]
-        if held.size:
-            yield held
-
-    def _groups_hold(self, group: np.ndarray, start: np.ndarray, characters: np.ndarray) -> np.ndarray:
-        """Whether each group occurs within its budget about its ``start``. A stretch that is too wide does no harm."""
-        lengths, budgets, patterns = self.group_lengths[group], self.group_budgets[group], self.group_texts[group]
-        steps = range(int(lengths.max()) + 2 * budgets.max())
-        columns = (characters.take(start - budgets + step, mode="clip") for step in steps)
-        matches = (np.packbits(patterns == column[:, None], bitorder="little").view("<u8") for column in columns)
-        return reduce(np.minimum, _distances(matches, lengths)) <= budgets
-
-
-def _stretches(starts: set[int], length: int, budget: int) -> list[list[int]]:
-    """The parts of a text that items starting about here can cover, with overlapping ones joined."""
-    stretches = []
-    for start in sorted(starts):
-        if not stretches or start - budget > stretches[-1][1]:
-            stretches.append([max(start - budget, 0), 0])
-        stretches[-1][1] = start + length + budget
-    return stretches
+        yield held
+
+    def _have_enough_grams(self, item: np.ndarray, begin: np.ndarray, end: np.ndarray, grams: np.ndarray) -> np.ndarray:
+        """Whether each stretch lacks no more of its item's grams than the budget. A collision only lets it pass."""
+        sizes, counts = end - begin, self.lengths[item] // _GRAM
+        owners = np.arange(len(item), dtype=np.uint64) << 32
+        offered = np.repeat(owners, sizes) | grams[ranges(begin + _MARGIN, sizes)]
+        wanted = np.repeat(owners, counts) | self.item_grams[ranges(self.gram_offsets[item], counts)]
+        present = np.zeros(16 << len(offered).bit_length(), bool)
+        present[slots_of(offered * MIXER, len(present))] = True
+        lacking = offsets_of(~present[slots_of(wanted * MIXER, len(present))])
+        return np.diff(lacking[offsets_of(counts)]) <= self.budgets[item]
 
 
 def _block_matches(items: list[tuple], text: str, error_rate: float) -> Column:

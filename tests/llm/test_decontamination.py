@@ -14,6 +14,8 @@ from millwright.llm.decontamination import (
     substring_distance,
     with_benchmark_matches,
 )
+from millwright.llm.piece_table import PieceTable
+from millwright.llm.support import code_points
 from tests.llm import brute_force
 from tests.support import assert_same_rows
 
@@ -24,6 +26,52 @@ def test_the_bit_parallel_distance_is_the_edit_distance(pattern, text):
     assert substring_distance(pattern, text) == brute_force.substring_distance(pattern, text)
 
 
+@pytest.mark.parametrize("size", [0, 3, 70_000])
+def test_the_table_finds_each_occurrence_of_each_piece_once(size):
+    rng = random.Random(size)
+    text = "".join(rng.choices("a\0🙂", k=size))
+    short = {"".join(rng.choices("a\0🙂", k=rng.randint(1, 6))) for _ in range(30)}
+    pieces = [*sorted(short), text[32_760:32_776] or "absent"]
+    found = [hit for last, piece in PieceTable(pieces).hits(code_points(text)) for hit in zip(last, piece)]
+    ending = ((last, number) for last in range(size) for number in range(len(pieces)))
+    assert sorted(found) == [(last, number) for last, number in ending if text.endswith(pieces[number], 0, last + 1)]
+
+
+@settings(deadline=None, max_examples=300, suppress_health_check=[HealthCheck.too_slow])
+@given(
+    strategies.lists(strategies.text("aš\0", min_size=1, max_size=60), max_size=4),
+    strategies.lists(strategies.text("aš\0", max_size=120), max_size=4),
+    strategies.sampled_from([0, 0.1, 0.2, 0.6]),
+)
+def test_repetitive_texts_whose_characters_share_their_low_byte(items, texts, error_rate):
+    for text, matches in zip(texts, ItemMatcher(enumerate(items), error_rate).matches(texts), strict=True):
+        distances = {key: brute_force.substring_distance(item, text) for key, item in enumerate(items)}
+        expected = {key: edits for key, edits in distances.items() if edits <= len(items[key]) * error_rate + 1e-9}
+        assert {match["item_id"]: match["distance"] for match in matches} == expected
+
+
+@pytest.mark.parametrize("length", [19, 39, 49, 69, 79, 259])
+@pytest.mark.parametrize("edit", ["", "#", "#{}"])
+def test_an_item_is_found_by_any_one_intact_piece(length, edit):
+    item, count = "".join(random.Random(length).choices("abcdefghijklmnop", k=length)), length // 10 + 1
+    middles = [length * piece // count + 4 for piece in range(count)]
+    texts = [
+        "".join(edit.format(letter) if at in middles and at != spared else letter for at, letter in enumerate(item))
+        for spared in middles
+    ]
+    expected = [[{"item_id": 0, "distance": brute_force.long_substring_distance(item, text)}] for text in texts]
+    assert ItemMatcher([(0, item)], 0.1).matches(texts) == expected
+
+
+def test_a_preamble_that_all_items_share_is_not_measured_against_each(prose):
+    preamble = prose(8)
+    items = [f"{preamble} {random.Random(key).randbytes(60).hex()}" for key in range(300)]
+    matcher = ItemMatcher(enumerate(items), 0.1)
+    found = matcher.matches([f"{prose(20)} {preamble} {prose(40)}" for _ in range(50)] + [items[7][:-3]])
+    assert found == [[]] * 50 + [[{"item_id": 7, "distance": 3}]]
+    assert matcher.measured == 1
+
+
 @pytest.mark.parametrize("error_rate", [0, 0.03, 0.1, 0.25])
 @pytest.mark.parametrize("alphabet", ["ab", "abcdefgh日🙂"])
 def test_every_item_within_its_budget_is_found_and_no_other(error_rate, alphabet):
