@@ -8,6 +8,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 import pyarrow as pa
+from pyarrow import fs
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -23,6 +24,12 @@ def hadoop_path(spark: SparkSession, location: str):
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
+def open_file(uri: str) -> pa.NativeFile:
+    """A file that Spark has listed, opened through Arrow, which also works within a task."""
+    file_system, location = fs.FileSystem.from_uri(re.sub(r"\As3[an]:", "s3:", uri))
+    return file_system.open_input_file(location)
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run inside this one process."""
     return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None

@@ -8,7 +8,6 @@ archive gives a single row in which that is false.
 import io
 import json
 import math
-import re
 import tarfile
 import zipfile
 import zlib
@@ -19,12 +18,11 @@ from typing import BinaryIO
 
 import numpy as np
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
-from millwright.runtime import task_count
+from millwright.runtime import open_file, task_count
 
 _DAMAGE = (zipfile.BadZipFile, tarfile.TarError, zlib.error, EOFError, OSError, RuntimeError, ValueError)
 _LINES = "member string, line_no long, line string, readable boolean"
@@ -98,8 +96,7 @@ class _ArchiveReader(DataSourceReader):
 
     def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
         for path in partition.value:
-            file_system, location = fs.FileSystem.from_uri(re.sub(r"\As3[an]:", "s3:", path))
-            with file_system.open_input_file(location) as source:
+            with open_file(path) as source:
                 yield from _labelled(archive_lines(source, *self.members), "archive", path)
 
 
