@@ -1,4 +1,4 @@
-"""Inserting and updating rows of a partitioned Parquet table, rewriting only the partitions that they fall in.
+"""Inserting, updating and deleting rows of a Parquet table, rewriting only the partitions that they fall in.
 
 This is a dynamic partition overwrite. Spark's own deletes each old partition before it moves the new one in, so a stop
 between the two loses rows that only the table had. Here the old partition is set aside, and the next run completes any
@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from millwright.columns import ColumnLike, Names, as_column, as_list
 from millwright.operators.lookup import attach
+from millwright.operators.selection import delete_where, update_where
 from millwright.runtime import hadoop_path, local_frame, loop_pin
 from millwright.sources.stored import COMPLETE, STAGED, names_in, stage, swap, versions_of
 
@@ -83,6 +84,27 @@ class BucketedTable:
         self._remove(staged)
         self._written |= touched
 
+    def update_where(self, condition: Column | str, /, **assignments: object) -> None:
+        """As SQL UPDATE, rewriting only the partitions that have a chosen row. Values take their column's type.
+
+        Keys cannot be assigned, since they decide where a row lies.
+        """
+        if (rows := self._stored()) is None:
+            return
+        if refused := sorted(set(assignments) - set(rows.columns).difference(self.keys)):
+            raise ValueError(f"Only stored columns other than the keys can be assigned, not {refused}.")
+        typed = {name: F.lit(value).cast(rows.schema[name].dataType) for name, value in assignments.items()}
+        self.merge(rows.where(condition), lambda stored, _: update_where(stored, condition, **typed))
+
+    def delete_where(self, condition: Column | str) -> None:
+        """As SQL DELETE, rewriting only the partitions that have a chosen row."""
+        if (rows := self._stored()) is not None:
+            self.merge(rows.where(condition), lambda stored, _: delete_where(stored, condition))
+
+    def _stored(self) -> DataFrame | None:
+        """All rows with the columns that their files have, if there are any files."""
+        return self.spark.read.parquet(self.path).drop(self.buckets.name) if self._partitions(self.path) else None
+
     def _replaced(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
         return attach(stored, changes.select(*self.keys), self.keys, "left_anti").unionByName(changes)
 

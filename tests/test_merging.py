@@ -68,3 +68,27 @@ def test_another_layout_is_refused(frame, reopened):
     reopened().merge(frame(ROWS, OLD))
     with pytest.raises(FileExistsError, match="bucket_8_by_20"):
         reopened(width=20)
+
+
+def test_updates_and_deletes_act_as_in_sql_and_leave_other_partitions_alone(frame, reopened, tmp_path):
+    schema, rows = "id long, a int, b int", [(1, 1, 2), (2, None, 5), (11, 7, 0), (21, 3, 3), (None, 0, 1), (31, 9, 9)]
+    reopened().merge(frame(schema, rows))
+    before = set(tmp_path.glob("table/*/*.parquet"))
+    table = reopened()
+    table.update_where("a < b", a=F.col("b") * 10.0, b=F.col("a"))
+    table.delete_where("a = 7")
+    kept = before & set(tmp_path.glob("table/*/*.parquet"))
+    assert sorted(file.parent.name for file in kept) == ["bucket_8_by_10=2", "bucket_8_by_10=3"]
+    expected = [(1, 20, 1), (2, None, 5), (21, 3, 3), (None, 10, 0), (31, 9, 9)]
+    assert_same_rows(table.read(schema), expected)
+    assert_same_rows(duckdb.sql(f"SELECT id, a, b FROM '{tmp_path}/table/*/*.parquet'"), expected)
+
+
+@pytest.mark.parametrize("column", ["id", "ID", "unknown"])
+def test_only_stored_values_can_be_assigned(frame, reopened, column):
+    table = reopened()
+    table.update_where("true", version="nothing is stored yet")
+    table.delete_where("true")
+    table.merge(frame(ROWS, OLD))
+    with pytest.raises(ValueError, match=column):
+        table.update_where("true", **{column: 1})
