@@ -65,6 +65,7 @@ JOBS = {
         citations.citations_clean_publish,
         citations.citations_column_profile,
         citations.citations_latest_merge,
+        citations.citations_retention,
         citations.citation_monthly_trend,
         citations.vehicle_age_tests,
         citations.citations_to_star,
@@ -170,6 +171,7 @@ JOBS = {
         text_models.complaint_clusters,
         text_models.review_topics,
         text_models.similar_words,
+        text_models.review_word_hints,
         text_models.complaint_latent_terms,
         text_models.similar_complaints,
         vectors.embedding_pca,

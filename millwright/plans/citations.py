@@ -90,6 +90,11 @@ def citations_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile(read_table(spark, data_dir, "citations"))
 
 
+def _summonses(results: JobOutput, bucket_width: int) -> BucketedTable:
+    buckets = KeyBuckets("summons_number", bucket_width)
+    return BucketedTable(results.spark, results.path("summonses"), "summons_number", buckets)
+
+
 def citations_latest_merge(
     spark: SparkSession,
     data_dir: str,
@@ -125,13 +130,36 @@ def citations_latest_merge(
         combined = group_aggregate(both, "summons_number", **latest, stored=stored, new=new)
         return combined.select("summons_number", *latest, F.sort_array(F.concat(untouched, "new")).alias("extracts"))
 
-    buckets = KeyBuckets("summons_number", bucket_width)
-    table = BucketedTable(spark, JobOutput(spark, output).path("summonses"), "summons_number", buckets)
+    table = _summonses(JobOutput(spark, output), bucket_width)
     table.merge(incoming, combine)
     versions = F.aggregate("extracts.versions", F.lit(0).cast("long"), lambda total, qty: total + qty)
     return table.read(incoming.schema).select("summons_number", *latest, versions.alias("versions"))
 
 
+def citations_retention(
+    spark: SparkSession,
+    data_dir: str,
+    keep_from: int = 2015,
+    plates_from: int = 2016,
+    bucket_width: int = 1 << 22,
+    output: str | None = None,
+) -> DataFrame:
+    """Age the stored table ``summonses`` in place, and count what each fiscal year has left.
+
+    Summonses last seen before ``keep_from`` are deleted, and those before ``plates_from`` lose their plate. Only
+    partitions with such rows are rewritten, so a rerun rewrites none. A table that is not there yet is first merged
+    from the extracts. Partitions of earlier runs stay under ``_versions`` until their owner clears that folder.
+    """
+    results = JobOutput(spark, output)
+    table = _summonses(results, bucket_width)
+    if not results.has("summonses"):
+        citations_latest_merge(spark, data_dir, bucket_width=bucket_width, output=results.root)
+    table.delete_where(F.col("fiscal_year") < keep_from)
+    table.update_where((F.col("fiscal_year") < plates_from) & F.isnotnull("plate_id"), plate_id=None)
+    left = table.read("fiscal_year int, plate_id string")
+    return group_aggregate(left, "fiscal_year", summonses=F.count("*"), with_plate=F.count("plate_id"))
+
+
 def citation_monthly_trend(
     spark: SparkSession, data_dir: str, first: str = "2014-01-01", last: str = "2017-06-01", output: str | None = None
 ) -> DataFrame:

@@ -57,6 +57,13 @@ QUALIFY 1 = row_number() OVER (
 )
 """
 
+CITATIONS_RETENTION = f"""
+SELECT fiscal_year, count(*) AS summonses, count(plate_id) FILTER (fiscal_year < 2016 IS NOT TRUE) AS with_plate
+FROM ({CITATIONS_LATEST_MERGE})
+WHERE fiscal_year < 2015 IS NOT TRUE
+GROUP BY fiscal_year
+"""
+
 CITATION_MONTHLY_TREND = f"""
 WITH calendar AS (
     SELECT strftime(d, '%Y%m') AS month_year,

@@ -18,6 +18,7 @@ from millwright.ml.metrics import classification_report, confusion_matrix
 from millwright.ml.splits import random_split, training_layout
 from millwright.ml.text_models import TermBayes, classify_multilabel, cluster_texts, count_vectorize
 from millwright.ml.validation import tune
+from millwright.ml.word_questions import most_similar, odd_one_out
 from millwright.ml.word_vectors import analogies, word2vec
 from millwright.operators.sets import union_all
 from millwright.operators.similarity.matrices import truncated_svd
@@ -29,6 +30,7 @@ from millwright.plans.inputs import MARKUP_WORDS, SAFETY_FLAG, complaint_terms,
 from millwright.runtime import concurrently, pin, spread
 from millwright.sources.stored import JobOutput
 from millwright.sources.tables import distinct_claims, read_table
+from millwright.sources.vector_files import read_binary_vectors, read_text_vectors, write_text_vectors
 
 DOCUMENT_LABELS = ["quality", "toxic"]
 SENTIMENT_GRID = {"penalty": ["l1", "l2"], "c": [0.5, 1.0, 2.0]}
@@ -150,6 +152,27 @@ def similar_words(
     )
 
 
+def review_word_hints(
+    spark: SparkSession, data_dir: str, terms: int = 3, vectors_path: str | None = None, output: str | None = None
+) -> DataFrame:
+    """Suggest further search terms for each review, and name the word that fits its text least.
+
+    ``hint`` is ``search_term`` for the other words nearest in meaning to the summary, and ``odd_word`` for the misfit.
+    ``vectors_path`` names a model in a word2vec format, the binary one if it ends in ``.bin``. Without it, vectors are
+    learned from the reviews and published in the text format as ``word_vectors``, for later runs and other tools.
+    """
+    reviews = pin(review_words(spark, data_dir, "summary", stop_words=MARKUP_WORDS))
+    if vectors_path is None:
+        vectors_path = JobOutput(spark, output).path("word_vectors")
+        write_text_vectors(word2vec(reviews, "words", window=3), vectors_path)
+    vectors = (read_binary_vectors if vectors_path.endswith(".bin") else read_text_vectors)(spark, vectors_path)
+    hints = {
+        "search_term": most_similar(vectors, reviews, "review_id", tokenize("summary"), k=terms),
+        "odd_word": odd_one_out(vectors, reviews, "review_id", "words").withColumn("position", F.lit(1)),
+    }
+    return union_all(hints, "hint").select("review_id", "hint", "position", "word", "similarity")
+
+
 def complaint_latent_terms(spark: SparkSession, data_dir: str, components: int = 10) -> DataFrame:
     """Latent semantic analysis of complaints: every term's loading on the leading directions of the TF-IDF matrix."""
     weights = tfidf(complaint_terms(spark, data_dir), "clm_sk", "terms")

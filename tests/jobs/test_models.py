@@ -1,6 +1,7 @@
 """The learning jobs: their accuracy on held-out rows, and their figures against brute force."""
 
 from itertools import combinations
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -200,6 +201,23 @@ def test_similar_words(run, db):
     assert result[result.prompt.isin(praise)].word.isin(praise).mean() >= 0.5
 
 
+def test_review_word_hints(run, db, results):
+    result = run(text_models.review_word_hints).sort_values("position")
+    files = sorted(Path(results.path("word_vectors")).glob("part-*"))
+    header, *lines = [line.split() for file in files for line in file.read_text().splitlines()]
+    units = pd.DataFrame({word: np.array(numbers, float) for word, *numbers in lines}).T
+    assert header == [str(size) for size in units.shape]
+    found = result.groupby(["review_id", "hint"]).similarity.agg(list).to_dict()
+    reviews = db.sql("SELECT review_id, summary, text FROM reviews QUALIFY count(*) OVER (PARTITION BY review_id) = 1")
+    for key, summary, text in reviews.fetchall():
+        for hint, given in ("search_term", summary), ("odd_word", text):
+            known, expected = [word for word in words(given) if word in units.index], []
+            if known:
+                cosines = units @ (target := units.loc[known].to_numpy().sum(0)) / np.linalg.norm(target)
+                expected = [cosines[known].min()] if hint == "odd_word" else sorted(cosines.drop(known))[:-4:-1]
+            assert found.get((key, hint), []) == approx(expected, abs=1e-5)
+
+
 def test_embedding_pca(run, embeddings):
     x = np.stack(embeddings.v)
     _, singular, axes = np.linalg.svd(x - x.mean(0), full_matrices=False)

@@ -238,3 +238,14 @@ def test_the_streamed_model_classifies_new_texts(frame):
     model = training.bernoulli_model(training.bucket_counts(train, "label", tokenize("t")), "label")
     new = frame("id int, t string", [(1, "so good"), (2, "bad jam")])
     assert_same_rows(training.bernoulli_predict(model, "label", new, "id", tokenize("t")), [(1, "up"), (2, "down")])
+
+
+def test_retention_rewrites_only_old_partitions_and_a_rerun_none(spark, folder_with, tmp_path):
+    years = [2014, 2014, 2015, 2015, 2016, 2017, None]
+    folder = folder_with(citations=[{"fiscal_year": year, "plate_id": "PLATE"} for year in years])
+    options, files = {"bucket_width": 2, "output": tmp_path / "out"}, []
+    for job in citations.citations_latest_merge, citations.citations_retention, citations.citations_retention:
+        result = job(spark, folder, **options)
+        files.append(set(tmp_path.glob("out/summonses/*/*.parquet")))
+    assert_same_rows(result, [(2015, 2, 0), (2016, 1, 1), (2017, 1, 1), (None, 1, 1)])
+    assert sorted(file.parent.name[-1] for file in files[0] & files[1]) == ["2", "3"] and files[1] == files[2]
