@@ -1,6 +1,7 @@
 """Models made of weighted Gaussians: discriminant analysis and mixtures."""
 
 import math
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,7 +16,7 @@ from millwright.functions.hashing import uniform
 from millwright.functions.nested import array_literal, bind
 from millwright.functions.vectors import array_sum, rowwise
 from millwright.ml.splits import training_layout
-from millwright.operators.stats.moments import grouped_moments
+from millwright.operators.stats.moments import Moments, grouped_moments
 
 _VARIANCE_FLOOR = 1e-6
 
@@ -72,28 +73,41 @@ class DiscriminantModel(Transformer):
         )
 
 
+def feature_moments(df: DataFrame, by: Names) -> dict[tuple, Moments]:
+    """The moments of the vector ``features`` in each of a few groups."""
+    rows = df.select(vector_to_array("features").alias("x"), *as_list(by))
+    first = rows.first()
+    return grouped_moments(rows, [F.col("x")[i] for i in range(len(first.x))], as_list(by)) if first else {}
+
+
 class Discriminant(Estimator):
-    """``linear`` or ``quadratic`` discriminant analysis, from one aggregate of class means and covariances."""
+    """``linear`` or ``quadratic`` discriminant analysis, from one aggregate of class means and covariances.
+
+    The kind ``naive`` keeps only each class's variances, which is Gaussian naive Bayes.
+    """
 
     def __init__(self, kind: str = "linear"):
         super().__init__()
-        self.pooled = {"linear": True, "quadratic": False}[kind]
+        if kind not in ("linear", "quadratic", "naive"):
+            raise ValueError(f"Unknown kind of discriminant: {kind}")
+        self.kind = kind
 
     def _fit(self, dataset: DataFrame) -> DiscriminantModel:
-        rows = dataset.select(vector_to_array("features").alias("x"), "label")
-        found = dict(
-            sorted(grouped_moments(rows, [F.col("x")[i] for i in range(len(rows.first().x))], ["label"]).items())
-        )
-        n = sum(part.n for part in found.values())
-        within = sum(part.scatter for part in found.values()) / max(n - len(found), 1)
+        return self.from_moments({label: part for (label,), part in feature_moments(dataset, "label").items()})
+
+    def from_moments(self, classes: Mapping[float, Moments]) -> DiscriminantModel:
+        """The model of some classes whose moments are already known."""
+        labels, parts = zip(*sorted(classes.items()))
+        n = sum(part.n for part in parts)
+        within = sum(part.scatter for part in parts) / max(n - len(parts), 1)
         ridge = np.diag(np.where(np.diag(within) > 0, np.diag(within), 1)) * 1e-9
-        covariances = [
-            (within if self.pooled else part.scatter / max(part.n - 1, 1)) + ridge for part in found.values()
-        ]
-        gaussians = Gaussians(
-            [part.n / n for part in found.values()], [part.mean for part in found.values()], covariances
-        )
-        return DiscriminantModel([label for (label,) in found], gaussians)
+
+        def covariance(part: Moments) -> np.ndarray:
+            kinds = {"linear": within, "quadratic": part.scatter / max(part.n - 1, 1), "naive": np.diag(part.std**2)}
+            return kinds[self.kind] + ridge
+
+        weights, means = [part.n / n for part in parts], [part.mean for part in parts]
+        return DiscriminantModel(list(labels), Gaussians(weights, means, [covariance(part) for part in parts]))
 
 
 def gaussian_mixture(df: DataFrame, key: Names, vector: str, k: int, seed: int = 0) -> DataFrame:

@@ -13,18 +13,35 @@ from pyspark.sql import functions as F
 from millwright.columns import Order
 from millwright.functions.numbers import add_up
 from millwright.ml.estimators import fit_or_constant, with_score
+from millwright.ml.gaussians import Discriminant, feature_moments
 from millwright.operators.sets import union_all
 from millwright.operators.stats.moments import Moments, grouped_moments, table_moments
 from millwright.operators.windows import row_number
 from millwright.runtime import concurrently, local_frame
 
 
+def _classes_outside(fold: int, moments: Mapping[tuple, Moments]) -> dict[float, Moments]:
+    """Each class's moments over all folds but one, from those of every fold and class."""
+    classes = {}
+    for (other, label), part in moments.items():
+        if other not in (fold, None):
+            classes[label] = classes[label] + part if label in classes else part
+    return classes
+
+
 def out_of_fold(df: DataFrame, models: Mapping[str, Estimator], folds: int) -> DataFrame:
-    """Add, under each model's name, its ``score`` and ``prediction`` after training on the other ``fold``s only."""
+    """Add, under each model's name, its ``score`` and ``prediction`` after training on the other ``fold``s only.
+
+    All discriminants of all folds come from one pass over the rows, since their moments add up.
+    """
+    shares_moments = any(isinstance(model, Discriminant) for model in models.values())
+    moments = feature_moments(df, ["fold", "label"]) if shares_moments else {}
     ranges = df.groupBy("fold").agg(F.min("label"), F.max("label")).collect()
 
     def learn(task: tuple[str, int]) -> Transformer:
         name, fold = task
+        if isinstance(models[name], Discriminant) and len(classes := _classes_outside(fold, moments)) > 1:
+            return models[name].from_moments(classes)
         labels = [label for other, *ends in ranges if other != fold for label in ends]
         return fit_or_constant(models[name], df.where(F.col("fold") != fold), labels)
 

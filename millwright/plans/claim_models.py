@@ -72,7 +72,7 @@ def _safety_classifiers() -> dict[str, Estimator]:
         "logistic": estimators.logistic_regression(maxIter=15, regParam=1e-3),
         "linear_svm": estimators.linear_svm(maxIter=10, regParam=0.1, weightCol="weight"),
         "decision_tree": estimators.decision_tree(depth=4, minInstancesPerNode=20, weightCol="weight"),
-        "gaussian_bayes": estimators.naive_bayes("gaussian"),
+        "gaussian_bayes": Discriminant("naive"),
         "linear_discriminant": Discriminant("linear"),
         "quadratic_discriminant": Discriminant("quadratic"),
     }
