@@ -15,6 +15,7 @@ from millwright.functions.nested import bind
 from millwright.functions.numbers import snap_to_zero
 from millwright.functions.vectors import array_sum
 from millwright.operators.aggregates import group_aggregate
+from millwright.operators.colocation import Colocated
 from millwright.operators.similarity.matrices import times_thin
 from millwright.operators.sorting import top_k, top_k_per_group
 from millwright.operators.text.counts import word_count
@@ -117,8 +118,10 @@ def _margin_weights(entries: DataFrame, signs: DataFrame, width: int, c: float,
     Texts hold their ``sign``, ``margin`` and its ``slope`` along the search direction; terms hold their ``weight``,
     the ``gradient`` and that ``direction``. A step is one product with the matrix each way and a Newton line search.
     Each term's step has the ``scale`` of its own curvature, or else the commonest words would set the pace for all.
+    The matrix is stored by text and by term, so that no step shuffles it.
     """
     zeros, step = _each(width, "0"), np.zeros(width)
+    by_text, by_term = Colocated.by(entries, "text", "term"), Colocated.by(entries, "term", "text")
     pin_texts, pin_terms = loop_pin(), loop_pin()
     texts = pin_texts(signs.withColumns({"margin": zeros, "slope": zeros}))
     scales = group_aggregate(entries, "term", scale=1 / (1 + 2 * c * F.sum(F.pow("value", 2))))
@@ -128,7 +131,7 @@ def _margin_weights(entries: DataFrame, signs: DataFrame, width: int, c: float,
         texts = texts.withColumn("margin", _each(width, "margin[{i}] + {step} * slope[{i}]", step=step)).drop("slope")
         pulls = texts.select("text", _each(width, "sign[{i}] * greatest(1 - sign[{i}] * margin[{i}], 0)").alias("q"))
         terms = pin_terms(
-            times_thin(entries, pulls, "text", "term", width)
+            times_thin(by_text, pulls, "text", "term", width)
             .join(terms.withColumnRenamed("gradient", "last"), "term")
             .withColumn("weight", _each(width, "weight[{i}] + {step} * direction[{i}]", step=step))
             .withColumn("gradient", _each(width, f"weight[{{i}}] - {2 * c} * q[{{i}}]"))
@@ -144,7 +147,7 @@ def _margin_weights(entries: DataFrame, signs: DataFrame, width: int, c: float,
         keep, before = np.maximum(size - overlap, 0) / np.maximum(before, 1e-300), size
         turned = _each(width, "{keep} * direction[{i}] - scaled[{i}]", keep=keep)
         terms = terms.withColumn("direction", turned).drop("last", "scaled")
-        slopes = times_thin(entries, terms.select("term", F.col("direction").alias("q")), "term", "text", width)
+        slopes = times_thin(by_term, terms.select("term", F.col("direction").alias("q")), "term", "text", width)
         texts = pin_texts(texts.join(slopes.toDF("text", "slope"), "text"))
         (curvature,) = _totals(texts, width, "if(sign[{i}] * margin[{i}] < 1, pow(slope[{i}], 2), 0)")
         length = square - 2 * keep * cross + keep**2 * length

@@ -13,6 +13,7 @@ from millwright.functions.nested import array_literal
 from millwright.functions.numbers import exact_sum
 from millwright.functions.vectors import array_sum, rowwise, sparse_entries, to_matrix
 from millwright.operators.aggregates import AGGREGATES
+from millwright.operators.colocation import Colocated
 from millwright.operators.pairs import join_in_tiles
 from millwright.operators.sorting import top_k
 from millwright.operators.stats.moments import sum_over_batches
@@ -49,7 +50,7 @@ def matrix_multiply(a: DataFrame, b: DataFrame) -> DataFrame:
     return products.groupBy("i", "j").agg(F.sum(F.col("left_value") * F.col("right_value")).alias("value"))
 
 
-def times_thin(entries: DataFrame, thin: DataFrame, inner: str, outer: str, width: int) -> DataFrame:
+def times_thin(entries: DataFrame | Colocated, thin: DataFrame, inner: str, outer: str, width: int) -> DataFrame:
     """A sparse matrix times one of a few columns, held in ``q``."""
     sums = ", ".join(f"sum(value * q[{i}])" for i in range(width))
     return entries.join(thin, inner).groupBy(outer).agg(F.expr(f"array({sums})").alias("q"))
