@@ -249,3 +249,7 @@ def test_retention_rewrites_only_old_partitions_and_a_rerun_none(spark, folder_w
         files.append(set(tmp_path.glob("out/summonses/*/*.parquet")))
     assert_same_rows(result, [(2015, 2, 0), (2016, 1, 1), (2017, 1, 1), (None, 1, 1)])
     assert sorted(file.parent.name[-1] for file in files[0] & files[1]) == ["2", "3"] and files[1] == files[2]
+
+
+def test_retention_of_no_citations(spark, folder_with):
+    assert citations.citations_retention(spark, folder_with(citations=[])).isEmpty()

@@ -61,3 +61,8 @@ def test_hints_from_a_published_model(spark, frame, tmp_path):
     frame("review_id long, summary string, text string", reviews).write.parquet(f"{tmp_path}/reviews.parquet")
     hints = review_word_hints(spark, str(tmp_path), terms=1, vectors_path=f"{tmp_path}/model.bin")
     assert_same_rows(hints, [(1, "search_term", 1, "chai", 0.6), (1, "odd_word", 1, "bolt", 5**-0.5)], rel=1e-6)
+
+
+def test_a_model_without_words_goes_round(spark, frame, tmp_path):
+    write_text_vectors(frame(SCHEMA, []), f"{tmp_path}/model")
+    assert read_text_vectors(spark, f"{tmp_path}/model").isEmpty()
