@@ -18,14 +18,39 @@ from millwright.operators.aggregates import group_aggregate
 from millwright.operators.pairs import join_in_tiles
 from millwright.operators.sorting import top_k_per_group
 from millwright.operators.windows import row_number
-from millwright.runtime import pin, task_count
+from millwright.runtime import pin, setting, task_count
+
+
+def _tile_size(df: DataFrame) -> int:
+    return setting(df.sparkSession, "pairTileSize", 256)
+
+
+def _cheaper_whole(factors: DataFrame, lists: DataFrame, places: DataFrame) -> DataFrame:
+    """The rows of which so many places are wanted that multiplying them out takes fewer terms than looking those up."""
+    many = group_aggregate(places, "i", wanted=F.count("*")).where(F.col("wanted") > 4 * _tile_size(places))
+    if many.isEmpty():
+        return many.select("i").limit(0)
+    costs = factors.join(many, "i").join(group_aggregate(lists, "inner", listed=F.count("*")), "inner", "left")
+    saved = F.sum(F.col("wanted") - F.zeroifnull("listed"))
+    return pin(group_aggregate(costs, "i", saved=saved).where("saved > 0").select("i"))
 
 
 def product_entries(left: DataFrame, right: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The ``i``, ``j`` and ``value`` of a product at those of some different places that a term reaches."""
-    terms = join_in_tiles(wanted.toDF("i", "j"), left.toDF("i", "inner", "factor"), "i")
-    products = terms.join(right.toDF("inner", "j", "value"), ["inner", "j"])
-    return group_aggregate(products, ["i", "j"], value=F.sum(F.col("factor") * F.col("value")))
+    """The ``i``, ``j`` and ``value`` of a product at those of some different places that a term reaches.
+
+    A long row with many wanted places costs no more terms than the right matrix has entries.
+    """
+
+    def summed(terms: DataFrame) -> DataFrame:
+        return group_aggregate(terms, ["i", "j"], value=F.sum(F.col("factor") * F.col("value")))
+
+    factors, lists, places = left.toDF("i", "inner", "factor"), right.toDF("inner", "j", "value"), wanted.toDF("i", "j")
+    whole = _cheaper_whole(factors, lists, places)
+    looked_up = summed(join_in_tiles(places.join(whole, "i", "left_anti"), factors, "i").join(lists, ["inner", "j"]))
+    if whole.isEmpty():
+        return looked_up
+    multiplied = summed(join_in_tiles(factors.join(whole, "i"), lists, "inner"))
+    return looked_up.union(multiplied.join(places, ["i", "j"], "left_semi"))
 
 
 def _bounded_by_tails(factors: DataFrame, tails: DataFrame) -> DataFrame:
@@ -36,10 +61,13 @@ def _bounded_by_tails(factors: DataFrame, tails: DataFrame) -> DataFrame:
     return pin(factors.join(extremes, "inner", "left").withColumns(bounds).drop("most", "least"))
 
 
-def _seen_entries(factors: DataFrame, heads: DataFrame, barred: DataFrame) -> DataFrame:
+def _seen_entries(factors: DataFrame, heads: DataFrame, barred: DataFrame, depth: int) -> DataFrame:
     """Each entry's bounds: it lies from ``low`` plus all its row's losses to ``high`` plus all its row's gains."""
     term = F.col("factor") * F.col("value")
-    terms = factors.repartition(task_count(factors.sparkSession), "i", "inner").join(heads, "inner")
+    if depth > _tile_size(factors):
+        terms = join_in_tiles(factors, heads, "inner")
+    else:
+        terms = factors.repartition(task_count(factors.sparkSession), "i", "inner").join(heads, "inner")
     sums = group_aggregate(terms, ["i", "j"], low=F.sum(term - F.col("loss")), high=F.sum(term - F.col("gain")))
     return pin(sums.join(barred, ["i", "j"], "left_anti"))
 
@@ -64,7 +92,7 @@ def leading_products(left: DataFrame, right: DataFrame, k: int, barred: DataFram
     while not contenders or not pending.isEmpty():
         in_head = F.col("place") <= depth
         factors = _bounded_by_tails(pending, lists.where(~in_head))
-        seen = _seen_entries(factors, lists.where(in_head), barred.toDF("i", "j"))
+        seen = _seen_entries(factors, lists.where(in_head), barred.toDF("i", "j"), depth)
         settled = _settled_rows(factors, seen, margins.toDF("i", "margin"), k)
         contenders.append(seen.join(settled, "i").where("bar IS NULL OR high >= bar"))
         pending, depth = factors.join(settled, "i", "left_anti").select(*pending.columns), 4 * depth

@@ -4,21 +4,39 @@ Users are vectors over all items, with 0 where unrated. A prediction is the user
 all users' deviations from theirs. With unit vectors U and ratings R that takes (U Uᵀ) R, which equals U (Uᵀ R), so the
 raters of a popular item never meet. A prediction rises with its entry of that product, and the best entries of each row
 are found from bounds.
+
+Uᵀ R would pair all items of a heavy rater. Such raters H are kept out of it and bracketed the other way, so that with
+the remaining raters L the product is U (Lᵀ R) + (U Hᵀ) R. That is still one product, of a user's ``steps`` to an item
+or a heavy rater, and the ``links`` from there to the items reached.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millwright.columns import desc
 from millwright.operators.aggregates import group_aggregate
-from millwright.operators.pairs import co_occurring
+from millwright.operators.pairs import co_occurring, join_in_tiles
 from millwright.operators.similarity.leading_products import leading_products, product_entries
 from millwright.operators.similarity.ratings import DECIMALS
 from millwright.operators.sorting import top_k_per_group
 from millwright.operators.windows import group_transform
-from millwright.runtime import pin
+from millwright.runtime import pin, setting
+
+
+def _via(kind: str, key: str) -> Column:
+    """A name for an item or a rater between a step and a link. Keys of the two kinds cannot be confused."""
+    return F.concat(F.lit(f"{kind} "), F.col(key).cast("string")).alias("via")
+
+
+def _similarities(ratings: DataFrame, others: DataFrame) -> DataFrame:
+    """The ``similarity`` of each ``user`` to each ``other`` among some chosen ones, if they have ``shared`` items."""
+    signed = ratings.where("unit <> 0").select("user", "item", "unit")
+    theirs = signed.join(others.distinct(), "user").toDF("other", "item", "theirs")
+    meetings = signed.join(theirs, "item").limit(0) if others.isEmpty() else join_in_tiles(signed, theirs, "item")
+    figures = {"similarity": F.sum(F.col("unit") * F.col("theirs")), "shared": F.count("*")}
+    return group_aggregate(meetings, ["user", "other"], **figures)
 
 
 def _unlike_pairs(ratings: DataFrame) -> DataFrame:
@@ -26,22 +44,41 @@ def _unlike_pairs(ratings: DataFrame) -> DataFrame:
 
     That takes a negative rating, so only those users' pairs are made, and on the usual scales none.
     """
-    signed = ratings.where("unit <> 0")
-    critics = signed.join(signed.where("unit < 0").select("user").distinct(), "user")
-    meetings = critics.join(signed.selectExpr("item", "user AS other", "unit AS theirs"), "item")
-    similarity = F.round(F.sum(F.col("unit") * F.col("theirs")), 12)
-    pairs = group_aggregate(meetings, ["user", "other"], similarity=similarity, shared=F.count("*"))
+    critics = ratings.where("unit < 0").select("user")
+    pairs = _similarities(ratings, critics).withColumn("similarity", F.round("similarity", 12))
     both_ways = pairs.selectExpr("stack(2, user, other, other, user) AS (user, other)", "similarity", "shared")
     return pin(both_ways.where("similarity <= 0").dropDuplicates(["user", "other"]))
 
 
-def _item_links(ratings: DataFrame) -> DataFrame:
-    """Uᵀ R: the ``weight`` with which an ``item`` speaks for a ``reached`` one, through so many raters or ``paths``."""
-    pairs = co_occurring(ratings.drop("mean"), "user", "item").selectExpr("stack(2, a, b, b, a) AS (a, b)")
-    own = ratings.select("item", "unit", "item", "rating")
-    steps = pairs.select("a.item", "a.unit", "b.item", "b.rating").union(own).toDF("item", "unit", "reached", "rating")
+def _heavy_raters(ratings: DataFrame) -> DataFrame:
+    """The users with many items, whose pairs would outnumber the user's meetings with the raters of those items."""
+    of_busy = ratings.where(F.col("rated") > setting(ratings.sparkSession, "heavyRaterItems", 1024))
+    if of_busy.isEmpty():
+        return of_busy.select("user").limit(0)
+    costs = of_busy.join(group_aggregate(ratings, "item", raters=F.count("*")), "item")
+    saved = F.sum(F.col("rated") - F.col("raters"))
+    return pin(group_aggregate(costs, "user", saved=saved).where("saved > 0").select("user"))
+
+
+def _steps(ratings: DataFrame, heavy: DataFrame) -> DataFrame:
+    """U beside U Hᵀ: the ``weight`` of a ``user``'s step ``via`` an item or a heavy rater, and its ``paths``."""
+    to_items = ratings.where("unit <> 0").select("user", _via("item", "item"), "unit", F.lit(1).cast("long"))
+    steps = to_items.toDF("user", "via", "weight", "paths")
+    if heavy.isEmpty():
+        return steps
+    return pin(steps.union(_similarities(ratings, heavy).withColumn("other", _via("user", "other"))))
+
+
+def _links(ratings: DataFrame, heavy: DataFrame) -> DataFrame:
+    """Lᵀ R above the heavy raters' R: the ``weight`` and number of ``paths`` from a ``via`` to a ``reached`` item."""
+    light = ratings.join(heavy, "user", "left_anti").select("user", "item", "unit", "rating")
+    pairs = co_occurring(light, "user", "item").selectExpr("stack(2, a, b, b, a) AS (a, b)")
+    own = light.select("item", "unit", "item", "rating")
+    terms = pairs.select("a.item", "a.unit", "b.item", "b.rating").union(own).toDF("item", "unit", "reached", "rating")
     weight = F.sum(F.col("unit") * F.col("rating"))
-    return pin(group_aggregate(steps.where("unit <> 0"), ["item", "reached"], weight=weight, paths=F.count("*")))
+    of_items = group_aggregate(terms.where("unit <> 0"), ["item", "reached"], weight=weight, paths=F.count("*"))
+    of_raters = ratings.join(heavy, "user").select(_via("user", "user"), "item", "rating", F.lit(1))
+    return pin(of_items.select(_via("item", "item"), "reached", "weight", "paths").union(of_raters))
 
 
 def _user_figures(ratings: DataFrame, unlike: DataFrame) -> DataFrame:
@@ -58,6 +95,7 @@ class LikeMinded:
 
     names: tuple[str, str]
     ratings: DataFrame
+    steps: DataFrame
     links: DataFrame
     unlike: DataFrame
     users: DataFrame
@@ -67,14 +105,15 @@ class LikeMinded:
         """Learn from a table with one rating per user and item."""
         given = ratings.select(user, item, rating).toDF("user", "item", "rating")
         items = max(given.select("item").distinct().count(), 1)
-        sized = group_transform(given, "user", length=F.sqrt(F.sum(F.pow("rating", 2))), mean=F.sum("rating") / items)
+        length, mean = F.sqrt(F.sum(F.pow("rating", 2))), F.sum("rating") / items
+        sized = group_transform(given, "user", length=length, mean=mean, rated=F.count("*"))
         rows = pin(sized.withColumn("unit", F.zeroifnull(F.try_divide("rating", "length"))).drop("length"))
-        unlike = _unlike_pairs(rows)
-        return cls((user, item), rows, _item_links(rows), unlike, _user_figures(rows, unlike))
+        unlike, heavy = _unlike_pairs(rows), _heavy_raters(rows)
+        return cls((user, item), rows, _steps(rows, heavy), _links(rows, heavy), unlike, _user_figures(rows, unlike))
 
     def fitted(self) -> DataFrame:
         """Each known ``rating`` beside the ``predicted`` one. A user who has only given zeros has no predictions."""
-        votes = product_entries(self._units(), self.links.drop("paths"), self.ratings.select("user", "item"))
+        votes = product_entries(*self._factors("weight"), self.ratings.select("user", "item"))
         both = self._predicted(votes).join(self.ratings.select("user", "item", "rating"), ["user", "item"])
         return both.toDF(*self.names, "predicted", "rating")
 
@@ -85,12 +124,12 @@ class LikeMinded:
         """
         barred = pin(self.ratings.select("user", "item").union(self._rated_only_by_strangers()))
         may_round_alike = self.users.select("user", F.col("weight") * 2 / 10**DECIMALS)
-        votes = leading_products(self._units(), self.links.drop("paths"), k, barred, may_round_alike)
+        votes = leading_products(*self._factors("weight"), k, barred, may_round_alike)
         best = top_k_per_group(self._predicted(votes), "user", [desc("predicted"), "item"], k)
         return best.toDF(*self.names, "predicted", "position")
 
-    def _units(self) -> DataFrame:
-        return self.ratings.where("unit <> 0").select("user", "item", "unit")
+    def _factors(self, value: str) -> tuple[DataFrame, DataFrame]:
+        return self.steps.select("user", "via", value), self.links.select("via", "reached", value)
 
     def _predicted(self, votes: DataFrame) -> DataFrame:
         predicted = F.round(F.expr("mean + (votes - base) / weight"), DECIMALS).alias("predicted")
@@ -98,7 +137,9 @@ class LikeMinded:
 
     def _rated_only_by_strangers(self) -> DataFrame:
         """Each user and item between which all paths lead through users whose similarity cancels out to zero."""
-        theirs = self.unlike.where("similarity = 0").join(self.ratings.selectExpr("user AS other", "item"), "other")
-        cancelled = group_aggregate(theirs, ["user", "item"], paths=F.sum("shared"))
-        steps = self._units().withColumn("unit", F.lit(1)), self.links.drop("weight")
-        return cancelled.intersect(product_entries(*steps, cancelled.drop("paths"))).drop("paths")
+        strangers = self.unlike.where("similarity = 0")
+        if strangers.isEmpty():
+            return self.ratings.select("user", "item").limit(0)
+        theirs = join_in_tiles(strangers, self.ratings.selectExpr("user AS other", "item"), "other")
+        cancelled = pin(group_aggregate(theirs, ["user", "item"], paths=F.sum("shared")))
+        return cancelled.intersect(product_entries(*self._factors("paths"), cancelled.drop("paths"))).drop("paths")

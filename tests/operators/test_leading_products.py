@@ -51,8 +51,30 @@ def test_the_leading_entries_are_exact_and_most_others_are_never_made(spark, spa
         assert sum(entries.count() for entries in made) < 0.3 * np.isfinite(product).sum()
 
 
-@pytest.mark.parametrize("scale", [[5], [1, 2, 3, 4, 5], [-1, 1]])
-def test_recommendations_equal_dense_predictions_with_hot_keys_and_ties(sparse, scale):
+def test_a_long_row_is_multiplied_out_and_short_ones_are_looked_up(sparse):
+    left = skewed_ratings([1, 2, 3])
+    right = np.eye(left.shape[1]) + np.eye(left.shape[1], k=1)
+    factors, lists, places = sparse(left), sparse(right), sparse(left).drop("value")
+    whole = pruning._cheaper_whole(factors.toDF("i", "inner", "factor"), lists.toDF("inner", "j", "value"), places)
+    assert_same_rows(whole, [(0,)])
+    assert_same_rows(pruning.product_entries(factors, lists, places), sparse((left @ right) * (left != 0)))
+
+
+def test_the_items_of_a_heavy_rater_are_never_paired(spark):
+    everything = spark.range(3000).selectExpr("-1L AS user", "id AS item")
+    two_each = spark.range(6000).selectExpr("id DIV 2 AS user", "id % 3000 AS item")
+    ratings = everything.union(two_each).withColumn("rating", F.expr("1D + pmod(user + item, 5)"))
+    model = LikeMinded.of(ratings, "user", "item", "rating")
+    # Each item links to itself and its partner, and the heavy rater to each item.
+    assert model.links.count() == 2 * 3000 + 3000
+    assert model.fitted().count() == 9000
+
+
+@pytest.mark.parametrize(
+    "scale, heavy_items", [([5], 1024), ([1, 2, 3, 4, 5], 1024), ([-1, 1], 1024), ([1, 2, 3, 4, 5], 20), ([-1, 1], 20)]
+)
+def test_recommendations_equal_dense_predictions_with_hot_keys_and_ties(sparse, settings, scale, heavy_items):
+    settings({"spark.millwright.heavyRaterItems": heavy_items})
     ratings = skewed_ratings(scale)
     units, means = ratings / np.linalg.norm(ratings, axis=1, keepdims=True), ratings.mean(1, keepdims=True)
     similarity = (units @ units.T).round(12)
