@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from millwright.columns import ColumnLike, Names, as_column, as_list
+from millwright.columns import ColumnLike, Names, as_column, as_list, quoted
 from millwright.operators.lookup import attach
 from millwright.operators.selection import delete_where, update_where
 from millwright.runtime import hadoop_path, local_frame, loop_pin
@@ -40,6 +40,19 @@ class KeyBuckets:
         return F.pmod(F.call_function("div", number, F.lit(self.width)), self.count)
 
 
+def _fields_beyond(schema: StructType, other: StructType) -> StructType:
+    """The fields whose names another schema lacks, in any case."""
+    taken = {name.lower() for name in other.names}
+    return StructType([field for field in schema if field.name.lower() not in taken])
+
+
+def _conformed(rows: DataFrame, schema: StructType) -> DataFrame:
+    """The same rows. The columns that a schema has too come first, in its order and with its spelling and types."""
+    given = {name.lower() for name in rows.columns}
+    fields = [*[field for field in schema if field.name.lower() in given], *_fields_beyond(rows.schema, schema)]
+    return rows.select(*[F.col(quoted(field.name)).cast(field.dataType).alias(field.name) for field in fields])
+
+
 class BucketedTable:
     """A table with one row for each value of ``keys``, null included. It takes one writer at a time."""
 
@@ -61,20 +74,27 @@ class BucketedTable:
     def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame] | None = None) -> None:
         """Store the ``combine`` of the touched partitions' rows and the changes, which are computed once.
 
-        By default a change takes the place of the row with its key, so merging it again has no further effect.
+        By default a change sets its columns in the row with its key and leaves the others, so merging it again has no
+        further effect. Two changes for one key are then refused, as in SQL MERGE.
+
+        Values take their stored column's type. A new column is null in earlier rows, and plain readers see it with
+        ``mergeSchema``. A ``combine`` that loses a stored column is refused.
         """
         bucket, name = self.buckets.column(), self.buckets.name
-        changes = self._pin_changes(changes)
-        touched = {f"{name}={row[0]}" for row in changes.select(bucket).distinct().collect()}
-        if not touched:
+        changes, partitions = self._pin_changes(changes), self._partitions(self.path)
+        if not (touched := self._touched_by(changes, once_per_key=combine is None)):
             return
-        stored = self._rows_of(sorted(touched.intersection(self._partitions(self.path))), changes.schema)
-        merged = (combine or self._replaced)(stored, changes).withColumn(name, bucket).hint("rebalance", name)
+        rewritten = sorted(touched.intersection(partitions))
+        schema = self._schema_of(rewritten or partitions[:1])
+        stored = self._rows_of(rewritten, StructType([*schema, *_fields_beyond(changes.schema, schema)]))
+        merged = _conformed((combine or self._replaced)(stored, _conformed(changes, schema)), schema)
+        if lost := _fields_beyond(schema, merged.schema).names:
+            raise ValueError(f"The combined rows lack the stored columns {lost}.")
 
         def write(folder: str) -> None:
-            merged.write.partitionBy(name).parquet(folder)
+            merged.withColumn(name, bucket).hint("rebalance", name).write.partitionBy(name).parquet(folder)
             for emptied in touched.difference(self._partitions(folder)):
-                changes.limit(0).write.parquet(f"{folder}/{emptied}")
+                merged.limit(0).write.parquet(f"{folder}/{emptied}")
 
         staged = stage(self.spark, self.path, write)
         # A stream would otherwise leave a copy behind with every batch. What earlier runs wrote is always kept.
@@ -101,12 +121,29 @@ class BucketedTable:
         if (rows := self._stored()) is not None:
             self.merge(rows.where(condition), lambda stored, _: delete_where(stored, condition))
 
+    def _schema_of(self, partitions: list[str]) -> StructType:
+        """Every column that a file of some partitions has."""
+        paths = [f"{self.path}/{partition}" for partition in partitions]
+        return self.spark.read.parquet(*paths, mergeSchema=True).schema if paths else StructType()
+
     def _stored(self) -> DataFrame | None:
-        """All rows with the columns that their files have, if there are any files."""
-        return self.spark.read.parquet(self.path).drop(self.buckets.name) if self._partitions(self.path) else None
+        """All rows with all columns, if there are any files."""
+        partitions = self._partitions(self.path)
+        return self._rows_of(partitions, self._schema_of(partitions)) if partitions else None
+
+    def _touched_by(self, changes: DataFrame, once_per_key: bool) -> set[str]:
+        name = self.buckets.name
+        counts = changes.groupBy(self.buckets.column().alias(name), *(self.keys if once_per_key else ()))
+        most = dict(counts.agg(F.count("*").alias("_rows")).groupBy(name).max("_rows").collect())
+        if once_per_key and any(rows > 1 for rows in most.values()):
+            raise ValueError(f"Several changes have the same {self.keys}; drop repeats or say how to combine them.")
+        return {f"{name}={bucket}" for bucket in most}
 
     def _replaced(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
-        return attach(stored, changes.select(*self.keys), self.keys, "left_anti").unionByName(changes)
+        unchanged = attach(stored, changes.select(*self.keys), self.keys, "left_anti")
+        if left_alone := _fields_beyond(stored.schema, changes.schema).names:
+            changes = attach(changes, stored.select(*self.keys, *map(quoted, left_alone)), self.keys, "left")
+        return unchanged.unionByName(changes)
 
     def _partitions(self, folder: str) -> list[str]:
         return [name for name in names_in(self.spark, folder) if not name.startswith(("_", "."))]

@@ -92,3 +92,29 @@ def test_only_stored_values_can_be_assigned(frame, reopened, column):
     table.merge(frame(ROWS, OLD))
     with pytest.raises(ValueError, match=column):
         table.update_where("true", **{column: 1})
+
+
+def test_a_change_leaves_the_columns_that_it_lacks_and_takes_the_stored_types(frame, reopened, tmp_path):
+    reopened().merge(frame("id long, a long, b string", [(None, 0, "n"), (1, 1, "x"), (2, 2, "y")]))
+    reopened().merge(frame("id int, A string", [(None, "9"), (1, "10"), (45, "11")]))
+    expected = [(None, 9, "n"), (1, 10, "x"), (2, 2, "y"), (45, 11, None)]
+    assert_same_rows(duckdb.sql(f"SELECT id, a, b FROM '{tmp_path}/table/*/*.parquet'"), expected)
+
+
+def test_a_column_that_only_some_partitions_have_survives_updates_and_deletes(frame, reopened):
+    wider = f"{ROWS}, note string"
+    reopened().merge(frame(ROWS, [(1, "old"), (21, "old")]))
+    reopened().merge(frame(wider, [(22, "new", "kept"), (23, "new", "gone")]))
+    reopened().delete_where("id = 23")
+    reopened().update_where("id = 1", note="added")
+    assert_same_rows(reopened().read(wider), [(1, "old", "added"), (21, "old", None), (22, "new", "kept")])
+
+
+def test_a_repeated_key_and_a_lost_column_are_refused_before_anything_changes(frame, reopened):
+    table = reopened()
+    table.merge(frame(ROWS, OLD))
+    with pytest.raises(ValueError, match="Several changes"):
+        table.merge(frame(ROWS, [(None, "a"), (None, "b"), (11, "c")]))
+    with pytest.raises(ValueError, match="version"):
+        table.merge(frame(ROWS, OLD), lambda stored, _: stored.select("id"))
+    assert_same_rows(reopened().read(ROWS), OLD)
