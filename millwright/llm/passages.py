@@ -7,7 +7,9 @@ is cut into a bounded number of frames; where the shards are more, relays gather
 """
 
 import math
+import uuid
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from functools import reduce
 from itertools import groupby
@@ -20,7 +22,8 @@ from pyspark.sql import functions as F
 from millwright.columns import ColumnLike
 from millwright.llm.suffix_arrays import Layout, Levels
 from millwright.llm.support import each_text, offsets_of, run_starts, tidy_task, transient_shuffles, unused_name, utf8
-from millwright.runtime import collect_bounded, local_frame, pin, scratch_path, setting, task_count
+from millwright.runtime import collect_bounded, hadoop_path, local_frame, pin, scratch_path, setting, task_count
+from millwright.sources.stored import exists
 
 # A row holds either a frame of packed entries or a span that is settled already. A frame for a run of shards goes by
 # the first of them, and has each entry's own in ``routes``.
@@ -30,6 +33,7 @@ _CENSUS_STEP = 256
 _CROWDED_PER_SHARD = 4
 _TASKS_PER_PARTITION = 8
 _RELAYS_PER_RUN = 64
+_MOST_BUCKETS = 1 << 15
 
 
 def _shard_capacity(spark: SparkSession) -> int:
@@ -134,12 +138,26 @@ def _joined_up(spans: DataFrame) -> DataFrame:
     )
 
 
+@contextmanager
+def _table_of_levels(spark: SparkSession, folder: str, buckets: int) -> Iterator[str]:
+    """A passing catalog name for a folder's levels, which tells Spark of their buckets. Files and frames outlast it."""
+    table, (file_system, path) = f"millwright_{uuid.uuid4().hex}", hadoop_path(spark, f"{folder}/levels")
+    shape = f"(shard int, entries binary) USING parquet CLUSTERED BY (shard) INTO {buckets} BUCKETS"
+    spark.sql(f"CREATE TABLE {table} {shape} LOCATION {{path}}", path=file_system.makeQualified(path).toString())
+    try:
+        yield table
+    finally:
+        spark.sql(f"DROP TABLE {table}")
+
+
 @dataclass(frozen=True)
 class PassageIndex:
     """All passages of ``length`` bytes in the documents added so far, against which further batches are checked.
 
     ``levels`` has a row for each level of each of the ``shards``. ``crowded`` lists the hashes of the suffix keys that
     stand in so many different surroundings, as a common line does, that their windows are dealt out one by one.
+
+    Levels are stored in buckets by shard. A new batch is shuffled to them, and they are read where they lie.
     """
 
     length: int
@@ -175,7 +193,9 @@ class PassageIndex:
     def load(cls, spark: SparkSession, folder: str) -> "PassageIndex":
         """The index that ``extended`` stored in a folder."""
         length, shards, crowded = spark.read.parquet(f"{folder}/layout").first()
-        return cls(length, shards, tuple(crowded), spark.read.parquet(f"{folder}/levels"))
+        index = cls(length, shards, tuple(crowded))
+        with _table_of_levels(spark, folder, index._buckets) as table:
+            return replace(index, levels=spark.table(table))
 
     def extended(
         self, docs: DataFrame, key: str = "doc_id", text: str = "text", folder: str | None = None
@@ -183,14 +203,15 @@ class PassageIndex:
         """The index with a batch of documents added, stored in a new ``folder`` or for this application only."""
         spark = docs.sparkSession
         folder = folder or scratch_path(spark, "passages")
+        if exists(spark, f"{folder}/levels"):
+            raise FileExistsError(f"{folder} holds an index already.")
         texts = _texts(docs, key, text, _version(docs, key, text))
-        with transient_shuffles(spark):
+        with transient_shuffles(spark), _table_of_levels(spark, folder, self._buckets) as table:
             for wave in self._waves(spark):
-                levels = self._updated(texts, wave, with_levels=True).select("shard", "entries").dropna()
-                levels.write.parquet(f"{folder}/levels", "append" if wave.start else "error")
+                self._updated(texts, wave, with_levels=True).select("shard", "entries").dropna().write.insertInto(table)
         shape = [(self.length, self.shards, list(self.crowded))]
         local_frame(spark, shape, "length int, shards int, crowded array<long>").write.parquet(f"{folder}/layout")
-        return replace(self, levels=spark.read.parquet(f"{folder}/levels"))
+        return self.load(spark, folder)
 
     def with_repeats(self, docs: DataFrame, key: str = "doc_id", text: str = "text", name: str = "spans") -> DataFrame:
         """Add to a batch the spans that it or the index has under a smaller key. See ``with_repeated_spans``."""
@@ -203,6 +224,10 @@ class PassageIndex:
         joined = docs.join(spans.toDF(*own), (F.col(key) == F.col(own[0])) & (version == F.col(own[1])), "left")
         return joined.withColumn(name, F.coalesce(own[2], F.array())).drop(*own)
 
+    @property
+    def _buckets(self) -> int:
+        return min(self.shards, _MOST_BUCKETS)
+
     def _waves(self, spark: SparkSession) -> list[range]:
         """Entries are about twice the size of their texts, so only one wave of shards has them on disk at a time."""
         count = min(setting(spark, "suffixWaves", 2), self.shards)
@@ -265,6 +290,9 @@ class PassageIndex:
             for shard, own in groupby(_of_one_shard(batches), lambda batch: batch["shard"][0].as_py()):
                 yield from tidy_task(update(shard, own))
 
+        def update_one(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return tidy_task(update(key[0].as_py(), batches))
+
         # The shards of a very large corpus outnumber what Spark can schedule, so a task may take several in turn.
         tasks = min(len(wave), _TASKS_PER_PARTITION * task_count(texts.sparkSession))
         batch_size, (widest, *finer) = max(capacity // 2, 1), self._runs(texts.sparkSession)
@@ -274,7 +302,8 @@ class PassageIndex:
         rows = rows.withColumn("stored", F.lit(False))
         if self.levels is not None:
             stored = self.levels.where(F.col("shard") % wave.step == wave.start).withColumn("stored", F.lit(True))
-            rows = rows.unionByName(stored, allowMissingColumns=True)
+            both = rows.repartition(self._buckets, "shard").unionByName(stored, allowMissingColumns=True)
+            return both.sortWithinPartitions("shard", F.desc("stored")).groupBy("shard").applyInArrow(update_one, _ROW)
         dealt = rows.repartitionById(tasks, (F.col("shard") / wave.step).cast("int") % tasks)
         return dealt.sortWithinPartitions("shard", F.desc("stored")).mapInArrow(update_each, _ROW)
 

@@ -240,14 +240,21 @@ class Levels:
     def __init__(self, layout: Layout, batch_size: int):
         self.layout, self.batch_size = layout, batch_size
         self.arrays: list[np.ndarray] = []
-        self._batch, self._held, self._spans = [], 0, []
+        self._batch, self._held, self._spans, self._has_new = [], 0, [], False
 
     def restore(self, array: np.ndarray) -> None:
-        """Take back a stored level, whose matches with the other stored levels are known."""
-        self.arrays = sorted([*self.arrays, array], key=len, reverse=True)
+        """Take back a stored level, whose matches with the other stored levels are known.
+
+        One that comes after new entries has yet to meet them, so it is scanned like a batch.
+        """
+        if self._has_new:
+            self.add(array)
+        else:
+            self.arrays = sorted([*self.arrays, array], key=len, reverse=True)
 
     def add(self, entries: np.ndarray) -> None:
         """Take new entries, which are indexed once they fill a batch."""
+        self._has_new = True
         self._batch.append(entries)
         self._held += len(entries)
         if self._held >= self.batch_size:

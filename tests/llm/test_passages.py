@@ -45,6 +45,18 @@ def test_levels_find_every_repeated_window(length, alphabet):
     assert found == {(key, i) for key, spans in expected_spans(rows, length) for span in spans for i in range(*span)}
 
 
+def test_a_stored_level_that_comes_late_still_meets_the_new_entries():
+    layout, text = Layout(50), bytes(random.Random(0).choices(range(97, 123), k=200))
+    earlier, levels = Levels(layout, batch_size=1), Levels(layout, batch_size=1)
+    earlier.add(np.concatenate(list(layout.entries([(1, 0, text)]))))
+    earlier.settle()
+    levels.add(np.concatenate(list(layout.entries([(2, 0, b"<<<" + text[20:120] + b">")]))))
+    levels.restore(*earlier.arrays)
+    levels.settle()
+    found = {(key, i) for key, _, start, end in np.concatenate(levels.take_spans()).tolist() for i in range(start, end)}
+    assert found == {(2, i) for i in range(3, 103)}
+
+
 def test_spans_among_odd_rows(docs, prose):
     long, fifty, shared = prose(20_000), "0123456789" * 4 + "abcdefghij", prose(20)
     rows = [
@@ -74,6 +86,23 @@ def test_batches_checked_against_a_stored_index_give_the_result_of_one_run(spark
     assert_same_rows(found.select("doc_id", "spans"), expected_spans(rows)[60:])
 
 
+def test_only_the_new_batch_is_shuffled_to_a_stored_index(spark, frame, docs, settings, tmp_path, capsys):
+    settings({"spark.millwright.suffixesPerShard": 256})
+    rows, folder = sorted(patchwork(80, "abcdefgh ")), f"{tmp_path}/last month's"
+    index = PassageIndex(50, shards=5).extended(docs(rows[:40]), folder=folder)
+    updated = index._updated(frame("document long, version long, text binary", [(1000, 0, b"abc" * 40)]), range(5))
+    updated.collect()
+    updated.explain()
+    plan = capsys.readouterr().out.split("== Initial Plan ==")[0]
+    assert plan.count("Exchange") == 1 and plan.index("Union") < plan.index("Exchange") and "Bucketed: true" in plan
+    with pytest.raises(FileExistsError):
+        index.extended(docs(rows[40:]), folder=folder)
+
+    # If Spark does shuffle the levels, they may come after the batch.
+    settings({"spark.sql.sources.bucketing.enabled": "false"})
+    assert_same_rows(index.with_repeats(docs(rows[40:])).select("doc_id", "spans"), expected_spans(rows)[40:])
+
+
 @pytest.mark.parametrize("shards, frames, capacity", [(5000, 8192, 1 << 19), (12_700_000, 4096, 1 << 19), (70, 5, 64)])
 def test_more_shards_than_tasks(docs, settings, shards, frames, capacity):
     settings({"spark.millwright.suffixFramesPerBatch": frames, "spark.millwright.suffixesPerShard": capacity})
