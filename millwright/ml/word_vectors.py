@@ -29,6 +29,7 @@ _PAIRS_PER_STEP = 256
 _NOISE_WORDS_PER_STEP = 64
 _NOISE_POWER = 0.75
 _MAX_VISITS = 32
+_MODEL = ["word", "is_context", "vector", "squares"]
 
 
 def context_pairs(df: DataFrame, tokens: str, window: int) -> DataFrame:
@@ -104,9 +105,13 @@ class SkipGram:
     min_count: int = 1
     seed: int = 0
 
-    def fit(self, df: DataFrame, tokens: str) -> DataFrame:
+    def fit(self, df: DataFrame, tokens: str, earlier: DataFrame | None = None) -> DataFrame:
         """The ``vector`` of each ``word``, once as itself and once where it ``is_context``.
 
+        ``squares`` sums a vector's squared slopes so far, which set its step size. Given an ``earlier`` result of the
+        same ``size``, training goes on from there without the earlier texts: new words join the model, and words that
+        these texts lack stay as they were.
+
         The frame is read twice. The result does not depend on the order or the partitioning of its rows.
         """
         spark = df.sparkSession
@@ -118,9 +123,19 @@ class SkipGram:
         shards = max(math.ceil(for_vectors), math.ceil(for_pairs), 2)
 
         tiles, model, pin_model = self._tiled(pairs, shards), self._untrained(counts, pairs, noise or 1), loop_pin()
+        if earlier is not None:
+            model = self._resumed(model, earlier)
         for step in range(self.epochs * shards):
             model = pin_model(self._after_diagonal(model, tiles, shards, step))
-        return model.select("word", "is_context", "vector")
+        trained = model.select(_MODEL)
+        return trained if earlier is None else trained.union(earlier.join(counts, "word", "left_anti").select(_MODEL))
+
+    def _resumed(self, untrained: DataFrame, earlier: DataFrame) -> DataFrame:
+        if not earlier.where(F.size("vector") != self.size).isEmpty():
+            raise ValueError(f"The earlier vectors do not all have {self.size} components.")
+        learned = earlier.select("word", "is_context", F.struct("vector", "squares").alias("learned"))
+        taken_over = {name: F.coalesce(f"learned.{name}", name) for name in ("vector", "squares")}
+        return untrained.join(learned, ["word", "is_context"], "left").withColumns(taken_over).drop("learned")
 
     def _after_diagonal(self, model: DataFrame, tiles: DataFrame, shards: int, step: int) -> DataFrame:
         diagonal, tasks = step % shards, max(task_count(model.sparkSession), shards)
@@ -193,10 +208,25 @@ class SkipGram:
         return pa.concat_tables([words.table(), contexts.table()])
 
 
+def unit_vectors(model: DataFrame) -> DataFrame:
+    """Each ``word`` of a fitted model with its own ``vector``, scaled to length 1."""
+    unit = normalize_rows(F.col("vector").cast("array<double>"))
+    return model.where("NOT is_context").select("word", unit.alias("vector"))
+
+
 def word2vec(df: DataFrame, tokens: str, **options) -> DataFrame:
     """Skip-gram vectors of length 1, as rows of ``word`` and ``vector``, by default for every word."""
-    learned = SkipGram(**options).fit(df, tokens).where("NOT is_context")
-    return learned.select("word", normalize_rows(F.col("vector").cast("array<double>")).alias("vector"))
+    return unit_vectors(SkipGram(**options).fit(df, tokens))
+
+
+def word_drift(earlier: DataFrame, continued: DataFrame) -> DataFrame:
+    """Each ``word``'s ``drift``: one less the cosine between its vectors before and after further training.
+
+    The second model must have started from the first, so that their axes agree (Kim and others, 2014). A word that
+    the first lacks has null.
+    """
+    both = unit_vectors(continued).join(unit_vectors(earlier).toDF("word", "before"), "word", "left")
+    return both.select("word", (1 - dot("vector", "before")).alias("drift"))
 
 
 def analogies(vectors: DataFrame, questions: Sequence[tuple[str, str, str]], k: int = 1) -> DataFrame:

@@ -172,6 +172,7 @@ JOBS = {
         text_models.review_topics,
         text_models.similar_words,
         text_models.review_word_hints,
+        text_models.review_word_drift,
         text_models.complaint_latent_terms,
         text_models.similar_complaints,
         vectors.embedding_pca,

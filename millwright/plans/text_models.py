@@ -19,12 +19,13 @@ from millwright.ml.splits import random_split, training_layout
 from millwright.ml.text_models import TermBayes, classify_multilabel, cluster_texts, count_vectorize
 from millwright.ml.validation import tune
 from millwright.ml.word_questions import most_similar, odd_one_out
-from millwright.ml.word_vectors import analogies, word2vec
+from millwright.ml.word_vectors import SkipGram, analogies, word2vec, word_drift
 from millwright.operators.sets import union_all
 from millwright.operators.similarity.matrices import truncated_svd
 from millwright.operators.similarity.neighbors import vector_similarity
 from millwright.operators.similarity.texts import similar_texts
 from millwright.operators.sorting import top_k_per_group
+from millwright.operators.text.counts import word_count
 from millwright.operators.text.weights import TfIdf, tfidf
 from millwright.plans.inputs import MARKUP_WORDS, SAFETY_FLAG, complaint_terms, is_reviewed, review_words
 from millwright.runtime import concurrently, pin, spread
@@ -173,6 +174,26 @@ def review_word_hints(
     return union_all(hints, "hint").select("review_id", "hint", "position", "word", "similarity")
 
 
+def review_word_drift(
+    spark: SparkSession, data_dir: str, since_year: int = 2022, output: str | None = None
+) -> DataFrame:
+    """Bring word vectors up to date with the newer reviews, and show which words came in or changed their company.
+
+    Vectors are learned from the reviews before ``since_year``, undated ones included, and then trained further on the
+    rest alone. ``drift`` is 0 for a word that the newer reviews lack, and null for one that only they have. The
+    updated model is published as ``word_model``, from which ``SkipGram.fit`` can go on again.
+    """
+    reviews = pin(review_words(spark, data_dir, "review_time", stop_words=MARKUP_WORDS))
+    is_newer = F.coalesce(F.year("review_time") >= since_year, F.lit(False))
+    older, newer, learner = reviews.where(~is_newer), reviews.where(is_newer), SkipGram(window=3)
+    earlier = learner.fit(older, "words")
+    continued = JobOutput(spark, output).publish("word_model", learner.fit(newer, "words", earlier))
+    report = word_drift(earlier, continued)
+    for name, texts in ("uses_before", older), ("uses_since", newer):
+        report = report.join(word_count(texts, "words").toDF("word", name), "word", "left").fillna(0, name)
+    return report.select("word", "uses_before", "uses_since", F.round("drift", 6).alias("drift"))
+
+
 def complaint_latent_terms(spark: SparkSession, data_dir: str, components: int = 10) -> DataFrame:
     """Latent semantic analysis of complaints: every term's loading on the leading directions of the TF-IDF matrix."""
     weights = tfidf(complaint_terms(spark, data_dir), "clm_sk", "terms")

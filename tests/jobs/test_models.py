@@ -1,5 +1,6 @@
 """The learning jobs: their accuracy on held-out rows, and their figures against brute force."""
 
+from collections import Counter
 from itertools import combinations
 from pathlib import Path
 
@@ -218,6 +219,20 @@ def test_review_word_hints(run, db, results):
             assert found.get((key, hint), []) == approx(expected, abs=1e-5)
 
 
+def test_review_word_drift(run, db, results):
+    result = run(text_models.review_word_drift).set_index("word")
+    uses = {False: Counter(), True: Counter()}
+    for is_newer, text in db.sql("SELECT coalesce(year(review_time) >= 2022, false), text FROM reviews").fetchall():
+        uses[is_newer].update(word for word in words(text) if word not in text_models.MARKUP_WORDS)
+    assert result.index.is_unique and set(result.index) == set(uses[False] + uses[True])
+    assert Counter(result.uses_before.to_dict()) == uses[False] and Counter(result.uses_since.to_dict()) == uses[True]
+    assert (result.drift.isna() == (result.uses_before == 0)).all()
+    assert (result.drift[result.uses_since == 0] == 0).all()
+    # The reviews are worded alike in all years. Vectors learned afresh would have unrelated axes and drift by about 1.
+    assert 0 < result.drift[result.uses_since > 0].median() < 0.1
+    assert len(db.sql(f"SELECT word FROM '{results.path('word_model')}/*.parquet'").fetchall()) == 2 * len(result)
+
+
 def test_embedding_pca(run, embeddings):
     x = np.stack(embeddings.v)
     _, singular, axes = np.linalg.svd(x - x.mean(0), full_matrices=False)

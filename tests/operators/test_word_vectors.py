@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pytest import approx
 
-from millwright.ml.word_vectors import SkipGram, analogies, context_pairs, gradients, word2vec
+from millwright.ml.word_vectors import SkipGram, analogies, context_pairs, gradients, unit_vectors, word2vec, word_drift
 from tests.support import assert_same_rows
 
 SENTENCES = "words array<string>"
@@ -71,3 +71,21 @@ def test_no_task_holds_the_whole_model_and_the_layout_does_not_matter(frame, set
 def test_every_word_that_is_frequent_enough_gets_a_vector(frame, texts, min_count, words):
     vectors = word2vec(frame(SENTENCES, zip(map(list, texts))), "words", size=3, epochs=1, min_count=min_count)
     assert sorted(row.word for row in vectors.collect() if np.isfinite(row.vector).all()) == list(words)
+
+
+def test_further_training_places_new_words_and_moves_those_whose_company_changed(frame):
+    """The newer texts lack kind 4, call noun31 by a new name, and use noun00 only where noun53 used to stand."""
+    renamed = {"noun31": "novel", "noun53": "noun00"}
+    kept = [words for (words,) in sentences(6000) if words[1] != "noun00" and not words[1].startswith("noun4")]
+    newer = frame(SENTENCES, [([renamed.get(word, word) for word in words],) for words in kept])
+    learner = SkipGram(size=16, window=1, common_share=1.0, epochs=4)
+    earlier = learner.fit(frame(SENTENCES, sentences(6000)), "words")
+    continued = learner.fit(newer, "words", earlier)
+
+    drift, vectors = dict(word_drift(earlier, continued).collect()), dict(unit_vectors(continued).collect())
+    assert continued.count() == 2 * 55 and drift.pop("novel") is None
+    assert [drift[word] for word in ("noun40", "kind4x", "noun31", "noun53")] == approx([0] * 4, abs=1e-12)
+    assert drift.pop("noun00") > 2 * max(drift.values())
+    assert max(drift, key=lambda word: np.dot(vectors[word], vectors["novel"])) == "noun31"
+    with pytest.raises(ValueError, match="8 components"):
+        SkipGram(size=8).fit(newer, "words", earlier)
