@@ -3,6 +3,7 @@
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 from pyspark.ml.feature import CountVectorizerModel, HashingTF
@@ -19,8 +20,9 @@ from millwright.operators.colocation import Colocated
 from millwright.operators.similarity.matrices import times_thin
 from millwright.operators.sorting import top_k, top_k_per_group
 from millwright.operators.text.counts import word_count
-from millwright.operators.text.weights import TfIdf, tfidf
-from millwright.runtime import collect_bounded, limited_steps, loop_pin, pin
+from millwright.operators.text.term_matrix import TermMatrix
+from millwright.operators.text.weights import TfIdf
+from millwright.runtime import collect_bounded, limited_steps, local_frame, loop_pin, pin
 
 MAX_CLASSES = 1_000
 _MAX_STEPS = 500
@@ -180,6 +182,30 @@ def classify_multilabel(
     return df.join(margins, key, "left").withColumns(named).select(*df.columns, *named)
 
 
+def _placement(
+    texts: np.ndarray, values: np.ndarray, centres: np.ndarray, lengths: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's squared distances to the first half of some centres, and which of the second half is nearest."""
+    products = np.array([np.bincount(texts, values * centre) for centre in centres])
+    gaps, earlier = np.split(np.round(1 - 2 * products + np.where(lengths > 0, lengths, 4)[:, None], 12), 2)
+    return gaps, earlier.argmin(0)
+
+
+def _gap_shares(texts: np.ndarray, values: np.ndarray, centres: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """At each text's first entry: its cluster, and its squared distances to that centre and to the nearest."""
+    gaps, clusters = _placement(texts, values, centres, lengths)
+    figures = np.array([clusters, gaps[clusters, np.arange(len(clusters))], gaps.min(0)])
+    return figures.take(texts, axis=1) * np.diff(texts, prepend=-1)
+
+
+def _member_shares(texts: np.ndarray, values: np.ndarray, centres: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """What each entry adds to the sum and to the size of each next cluster, and to the number of texts that move."""
+    gaps, clusters = _placement(texts, values, centres, lengths)
+    nearest, is_first = gaps.argmin(0), np.diff(texts, prepend=-1)
+    joins = nearest[texts] == np.arange(len(gaps))[:, None]
+    return np.vstack([joins * values, joins * is_first, (nearest != clusters)[texts] * is_first])
+
+
 def cluster_texts(
     df: DataFrame, key: str, tokens: str, k: int, seed: int = 0, tolerance: float = 0.01
 ) -> tuple[DataFrame, DataFrame]:
@@ -188,33 +214,42 @@ def cluster_texts(
     Lloyd steps go on until at most the share ``tolerance`` of the texts has a nearer mean than its own. A cluster
     without a centre, at first or later, gets a text drawn by squared distance (k-means++). Texts without a token are
     left out.
+
+    No step stores or shuffles anything per text. Each term's ``q`` holds the centres followed by those of the step
+    before, from which a task works out its texts' clusters again.
     """
-    entries = term_matrix(tfidf(df, key, tokens), key)
-    centres = entries.select("term", _each(k, "0").alias("q"))
-    placed = entries.select("text").distinct().withColumns({"gaps": _each(k, "2"), "nearest": F.lit(None).cast("int")})
-    lengths, pin_centres, pin_placed = np.zeros(k), loop_pin(), loop_pin()
+    vocabulary = TfIdf.fit(df, tokens)
+    matrix = TermMatrix.of_counts(df.where(F.col(key).isNotNull()), key, tokens).weighted(vocabulary)
+    centres, lengths = vocabulary.frequencies.select("term", _each(2 * k, "0").alias("q")), np.zeros(2 * k)
+    pin_centres, pin_sums, regrouped = loop_pin(), loop_pin(), None
+
+    def placed() -> DataFrame:
+        found = matrix.sums(centres, "term", "text", 3, partial(_gap_shares, lengths=lengths))
+        return found.selectExpr("text", "int(q[0]) AS cluster", "q[1] AS gap", "q[2] AS least_gap")
+
+    def regroup() -> tuple[DataFrame, np.ndarray, float]:
+        sums = pin_sums(matrix.sums(centres, "term", "term", 2 * k + 1, partial(_member_shares, lengths=lengths)))
+        (counts,) = _totals(sums, k + 1, f"q[{k} + {{i}}]")
+        return sums, counts[:k], counts[k]
+
     for step in limited_steps(_MAX_STEPS, "k-means"):
-        members = placed.select("text", F.col("nearest").alias("cluster"))
-        lot = -F.log1p(-uniform("text", seed=f"{seed} {step}")) / F.array_min("gaps")
-        drawn = None if lengths.all() else placed.where(F.array_min("gaps") > 0).orderBy(lot, "text").first()
+        lot = -F.log1p(-uniform("text", seed=f"{seed} {step}")) / F.col("least_gap")
+        drawn = None if lengths[:k].all() else placed().where("least_gap > 0").orderBy(lot, "text").first()
         if drawn:
-            only = np.eye(k)[lengths.argmin()]
-            shares = entries.where(F.col("text") == drawn.text).select("term", _each(k, "value * {only}", only=only))
-            centres = pin_centres(centres.union(shares).groupBy("term").agg(_each(k, "sum(q[{i}])").alias("q")))
+            chosen = local_frame(df.sparkSession, [(drawn.text,)], df.select(F.col(key).alias("text")).schema)
+            only = _each(k, "{only}", only=np.eye(k)[lengths[:k].argmin()])
+            sums = matrix.sums(chosen.withColumn("q", only), "text", "term", k)
+            updated = _each(k, "last[{i}] + zeroifnull(q[{i}])")
         else:
-            (sizes,) = _totals(members, k, "int(cluster = {i})")
-            shares = members.select("text", _each(k, "if(cluster = {i}, 1 / {size}, 0)", size=sizes.clip(1)).alias("q"))
-            centres = pin_centres(times_thin(entries, shares, "text", "term", k))
-        (lengths,) = _totals(centres, k, "pow(q[{i}], 2)")
-        gaps = _each(k, "round(1 - 2 * q[{i}] + {length}, 12)", length=np.where(lengths > 0, lengths, 4))
-        placed = pin_placed(
-            times_thin(entries, centres, "term", "text", k)
-            .select("text", gaps.alias("gaps"))
-            .withColumn("nearest", (F.array_position("gaps", F.array_min("gaps")) - 1).cast("int"))
-            .join(members, "text")
-        )
-        if not drawn and placed.where("cluster <> nearest").count() <= tolerance * sizes.sum():
+            sums, sizes, _ = regrouped or regroup()
+            updated = _each(k, "zeroifnull(q[{i}]) / {size}", size=sizes.clip(1))
+        both = centres.select("term", F.slice("q", 1, k).alias("last")).join(sums, "term", "left")
+        centres = pin_centres(both.select("term", F.concat(updated, "last").alias("q")))
+        lengths = np.append(_totals(centres, k, "pow(q[{i}], 2)"), lengths[:k])
+        regrouped = None if drawn else regroup()
+        if regrouped and regrouped[2] <= tolerance * sizes.sum():
             break
-    distance = F.sqrt(snap_to_zero(F.abs(F.get("gaps", "cluster")), 1e-13)).alias("distance")
-    means = centres.select(F.posexplode("q").alias("cluster", "mean_weight"), "term").where("mean_weight > 0")
-    return placed.select(F.col("text").alias(key), "cluster", distance), means.select("cluster", "term", "mean_weight")
+    distance = F.sqrt(snap_to_zero(F.abs("gap"), 1e-13)).alias("distance")
+    means = centres.select(F.posexplode(F.slice("q", 1, k)).alias("cluster", "mean_weight"), "term")
+    members = placed().select(F.col("text").alias(key), "cluster", distance)
+    return members, means.where("mean_weight > 0").select("cluster", "term", "mean_weight")

@@ -13,6 +13,17 @@ from millwright.runtime import collect_bounded, scratch_path, setting, task_coun
 _PIECE = "_piece"
 
 
+def bucketed(df: DataFrame, buckets: int, *keys: str) -> DataFrame:
+    """A ``pin`` in sorted buckets, whose rows need no shuffle to be joined or grouped by their keys."""
+    spark = df.sparkSession
+    # Only a catalog can tell Spark about buckets. The frame remembers them, so the entry is needed just briefly.
+    table = f"millwright_{uuid.uuid4().hex}"
+    df.write.bucketBy(buckets, *keys).sortBy(*keys).saveAsTable(table, "parquet", path=scratch_path(spark, "colocated"))
+    rows = spark.table(table)
+    spark.sql(f"DROP TABLE {table}")
+    return rows
+
+
 @dataclass(frozen=True)
 class Colocated:
     """Rows in sorted Parquet buckets by a key. Those of a hot key are dealt into several ``pieces``."""
@@ -30,15 +41,8 @@ class Colocated:
         piece_rows = max(math.ceil(total / buckets / 2), setting(spark, "minBlockRows", 1 << 15))
         hot = df.groupBy(key).count().where(F.col("count") > piece_rows)
         pieces = _pieces(key, collect_bounded(hot, 2 * buckets, "hot keys"), piece_rows)
-
-        # Only a catalog can tell Spark about buckets. The frame remembers them, so the entry is needed just briefly.
-        table = f"millwright_{uuid.uuid4().hex}"
         dealt = df.withColumn(_PIECE, hash_bucket(pieces, dealt_by).cast("int")).repartition(buckets, key, _PIECE)
-        writer = dealt.write.bucketBy(buckets, key, _PIECE).sortBy(key, _PIECE)
-        writer.saveAsTable(table, "parquet", path=scratch_path(spark, "colocated"))
-        rows = spark.table(table)
-        spark.sql(f"DROP TABLE {table}")
-        return cls(rows, key, pieces)
+        return cls(bucketed(dealt, buckets, key, _PIECE), key, pieces)
 
     def join(self, other: DataFrame, on: str) -> DataFrame:
         """The inner join with a frame that has few rows for each key. Those of hot keys are copied to every piece."""

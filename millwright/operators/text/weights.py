@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millwright.columns import ColumnLike
@@ -28,6 +28,11 @@ class TfIdf:
         )
         return cls(texts, pin(counts.where(F.col("df").between(min_df, max_df * texts))))
 
+    @property
+    def rarity(self) -> Column:
+        """The inverse document frequency of a row of ``frequencies``."""
+        return F.log((1 + self.texts) / (1 + F.col("df"))) + 1
+
     def transform(self, df: DataFrame, key: str, tokens: ColumnLike, sublinear: bool = False) -> DataFrame:
         """Rows of ``key``, ``term``, ``term_count``, ``df`` and ``weight``, leaving out terms that were not learned.
 
@@ -36,7 +41,7 @@ class TfIdf:
         place, and should have a key of its own.
         """
         count = 1 + F.log("term_count") if sublinear else F.col("term_count")
-        raw = count * (F.log((1 + self.texts) / (1 + F.col("df"))) + 1)
+        raw = count * self.rarity
         # Summing in a fixed order gives equal texts exactly equal weights.
         whole_text = (
             Window.partitionBy(key)
