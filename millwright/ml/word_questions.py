@@ -1,11 +1,14 @@
 """Asking a table of word vectors which words fit some others, and which does not, for any number of questions.
 
 Both sides are joined by word, so neither has to fit one machine. Only the direction of a vector counts. Words without
-one are passed over, and equal questions are answered once.
+one are passed over, and the nearest words of equal questions are searched for once.
 """
 
+from collections.abc import Iterator
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +19,7 @@ from millwright.operators.aggregates import group_aggregate
 from millwright.operators.similarity.matrices import times_thin
 from millwright.operators.similarity.neighbors import nearest_neighbors
 from millwright.operators.sorting import top_k_per_group
+from millwright.operators.text.term_matrix import Entries, TermMatrix
 from millwright.runtime import pin
 
 _DECIMALS = 9
@@ -79,15 +83,28 @@ def most_similar(
     return questions.join(best, "question").select(F.col("asker").alias(key), "position", "word", similarity)
 
 
+def _misfits(block: pa.Table, runs: Iterator[tuple[Entries, np.ndarray]]) -> pa.Table | None:
+    """The word of each of a block's lists whose unit vector is least like their sum."""
+    found = []
+    for entries, units in runs:
+        _, firsts, lists = np.unique(entries.text, return_index=True, return_inverse=True)
+        sums = np.add.reduceat(units * entries.value, firsts, axis=1)
+        squares = np.square(sums).sum(0)
+        targets = sums / np.sqrt(np.where(squares > _CANCELLED, squares, np.inf))
+        fits = np.round(sum(unit * target[lists] for unit, target in zip(units, targets)), _DECIMALS)
+        worst = np.lexsort((entries.term, fits, lists))[firsts]
+        names = {name: block[f"{name}s"][0].values.take(getattr(entries, name)[worst]) for name in ("text", "term")}
+        found.append(pa.table({**names, "similarity": fits[worst]}))
+    return pa.concat_tables(found) if found else None
+
+
 def odd_one_out(vectors: DataFrame, df: DataFrame, key: str, words: ColumnLike) -> DataFrame:
     """For each row's ``key``, the ``word`` of its list with the least cosine ``similarity`` to the mean of them all.
 
     A word counts as often as it is listed, and ties go to the first in code-point order. A row has no answer if none
-    of its words has a vector.
+    of its words has a vector. A vector is sent once to each block of lists that uses it, not once for each use.
     """
-    units, questions = _unit_vectors(vectors), _questions(df, key, words, None)
-    known = _known_words(questions, units)
-    compared = known.join(units, "word").join(_targets(known, units), "question")
-    fit = F.struct(F.round(dot("q", "target"), _DECIMALS).alias("similarity"), "word")
-    worst = pin(group_aggregate(compared, "question", worst=F.min(fit)))
-    return questions.join(worst, "question").select(F.col("asker").alias(key), "worst.word", "worst.similarity")
+    lists = pin(df.select(key, as_column(words).cast("array<string>")).toDF("asker", "words"))
+    matrix = TermMatrix.of_counts(lists, "asker", "words", merge=False)
+    units = _unit_vectors(vectors).toDF("term", "q")
+    return matrix.visit(units, "term", _misfits, ["text", "term"], "similarity double").toDF(key, "word", "similarity")

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from millwright.ml.text_models import cluster_texts
+from millwright.ml.word_questions import odd_one_out
 from millwright.operators.similarity.matrices import times_thin
 from millwright.operators.text.term_matrix import TermMatrix
 from millwright.operators.text.weights import TfIdf
@@ -59,3 +60,9 @@ def test_products_over_many_blocks_equal_those_of_the_long_form(frame, settings)
 def test_clustering_shuffles_no_entries(corpus, shuffled_bytes):
     members, _ = cluster_texts(corpus, "id", "words", 2)
     assert len(members.collect()) == TEXTS and shuffled_bytes() < 3 * ENTRIES
+
+
+def test_the_odd_word_needs_no_vector_shuffled_for_each_use(corpus, shuffled_bytes):
+    words = corpus.select(F.explode("words").alias("word")).distinct()
+    vectors = words.withColumn("vector", F.expr("transform(sequence(1, 8), i -> sin(hash(word, i)))"))
+    assert len(odd_one_out(vectors, corpus, "id", "words").collect()) == TEXTS and shuffled_bytes() < 3 * ENTRIES
