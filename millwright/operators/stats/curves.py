@@ -2,9 +2,11 @@
 
 import inspect
 import math
+from collections import defaultdict, deque
 from collections.abc import Callable, Mapping, Sequence
+from contextlib import suppress
 from fractions import Fraction
-from itertools import product
+from itertools import batched, product
 
 import numpy as np
 import pandas as pd
@@ -27,6 +29,8 @@ from millwright.runtime import limited_steps, local_frame, pin, task_count
 _MAX_STEPS = 200
 _MAX_HUBER_STEPS = 2_000
 _NEWTON_STEPS = 25
+_POINTS_AT_ONCE = 1 << 14
+_POINTS_HELD = 1 << 20
 # The median absolute value of a standard normal variable.
 _NORMAL_MEDIAN_DEVIATION = 0.6745
 
@@ -109,33 +113,54 @@ def curve_fit(df: DataFrame, y: str, model: Callable[..., Column], start: Mappin
     return local_frame(df.sparkSession, [(*values, n, rmse, converged)], schema)
 
 
-def _least_squares(errors: Callable[[np.ndarray], np.ndarray], values: np.ndarray) -> np.ndarray:
-    """Levenberg-Marquardt from each row of starting values at once: the best fit's values and its squared errors.
+def _least_squares(curves: Callable[[np.ndarray], np.ndarray], y: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Levenberg-Marquardt for each row of ``y`` from all its ``starts``: the best fit's values and its squared errors.
 
-    They are NaN unless that fit has come to rest.
+    They are NaN unless that fit has come to rest. All searches step together, and one is no longer computed once its
+    series is decided or no damping can move it any more.
     """
+    series, tries, width = starts.shape
+    values, y, unit = starts.reshape(-1, width).copy(), np.repeat(y, tries, axis=0), np.eye(width)
 
-    def squared(trial: np.ndarray) -> np.ndarray:
-        return np.nan_to_num(np.square(errors(trial)).sum(1), nan=np.inf, posinf=np.inf)
+    def squared(errors: np.ndarray) -> np.ndarray:
+        return np.fmin(np.square(errors).sum(1), np.inf)
 
-    sse, damping, unit = squared(values), np.full(len(values), 1e-2), np.eye(values.shape[1])
-    history = [sse]
-    while len(history) <= 10 * _MAX_STEPS:
-        nudges = 1e-6 * np.maximum(np.abs(values), 1e-3)
-        slopes = np.stack([errors(values - nudges * one) - errors(values + nudges * one) for one in unit], axis=1)
+    errors = y - curves(values)
+    sse, damping, movable = squared(errors), np.full(len(values), 1e-2), np.ones((series, tries), bool)
+    history = deque([sse.reshape(series, tries).copy()], maxlen=15)
+    found, undecided = np.full((series, width + 1), np.nan), np.ones(series, bool)
+
+    def advance(active: np.ndarray) -> None:
+        at, own = values[active], y[active]
+        nudges = 1e-6 * np.maximum(np.abs(at), 1e-3)
+        slopes = np.stack([(own - curves(at - nudges * one)) - (own - curves(at + nudges * one)) for one in unit], 1)
         lengths = np.linalg.norm(slopes, axis=2, keepdims=True)
-        slopes = np.nan_to_num(slopes / lengths)
-        curvature = slopes @ slopes.transpose(0, 2, 1) + damping[:, None, None] * unit
-        step = np.linalg.solve(curvature, slopes @ errors(values)[:, :, None]) / lengths
-        trial = values + 2 * nudges * np.nan_to_num(step[:, :, 0])
-        better = squared(trial) < sse
-        values = np.where(better[:, None], trial, values)
-        sse, damping = squared(values), (damping * np.where(better, 0.2, 8)).clip(1e-12, 1e12)
-        history.append(sse)
-        resting = sse >= (1 - 1e-7) * history[max(len(history) - 15, 0)] - 1e-20
-        if len(history) > 15 and resting[sse.argmin()] and (resting.all() or len(history) > _MAX_STEPS):
-            return np.append(values[sse.argmin()], sse.min()) if sse.min() < np.inf else np.full(len(unit) + 1, np.nan)
-    return np.full(len(unit) + 1, np.nan)
+        slopes /= lengths
+        flawed = ~((lengths > 0) & (lengths < np.inf))[:, :, 0]
+        slopes[flawed] = np.nan_to_num(slopes[flawed])
+        curvature = slopes @ slopes.transpose(0, 2, 1) + damping[active, None, None] * unit
+        step = np.linalg.solve(curvature, slopes @ errors[active, :, None]) / lengths
+        trial = at + 2 * nudges * np.nan_to_num(step[:, :, 0])
+        trial_sse = squared(trial_errors := own - curves(trial))
+        better = trial_sse < sse[active]
+        moved = active[better]
+        values[moved], errors[moved], sse[moved] = trial[better], trial_errors[better], trial_sse[better]
+        movable.flat[active] = better | ((damping[active] < 1e12) & (trial != at).any(1))
+        damping[active] = (damping[active] * np.where(better, 0.2, 8)).clip(1e-12, 1e12)
+
+    for steps in range(1, 10 * _MAX_STEPS + 1):
+        active, at_once = np.flatnonzero(movable & undecided[:, None]), max(_POINTS_AT_ONCE // y.shape[1], 1)
+        for first in range(0, len(active), at_once):
+            advance(active[first : first + at_once])
+        history.append(now := sse.reshape(series, tries).copy())
+        resting, best = now >= (1 - 1e-7) * history[0] - 1e-20, now.argmin(1) + tries * np.arange(series)
+        decided = undecided & (steps >= 15) & resting.flat[best] & (resting.all(1) | (steps >= _MAX_STEPS))
+        fitted = decided & (sse[best] < np.inf)
+        found[fitted] = np.column_stack([values[best[fitted]], sse[best[fitted]]])
+        undecided &= ~decided
+        if not undecided.any():
+            break
+    return found
 
 
 def fit_curves(
@@ -150,29 +175,42 @@ def fit_curves(
 
     A group has one row per day, so the calendar bounds it. ``start`` gives one or several values for each parameter, or
     derives them from a group's days and values; all their combinations are tried. A group whose fit fails, or for
-    which ``formula`` or ``start`` raises a numeric error, gets nulls.
+    which ``formula`` or ``start`` raises a numeric error, gets nulls. Groups with the same days share the calls of
+    ``formula``, which gets each parameter as a column of values.
     """
     keys, names = as_list(by), list(inspect.signature(formula).parameters)[1:]
 
-    def best(x: np.ndarray, values: np.ndarray) -> np.ndarray:
-        first = start(x, values) if callable(start) else start
-        grid = np.array(list(product(*[np.atleast_1d(first[name]) for name in names])), float)
-        with np.errstate(all="ignore"):
-            return _least_squares(lambda trial: values - formula(x, *trial.T[:, :, None]), grid)
-
-    def fit(group: pa.Table) -> pa.Table:
-        x, values = (group.sort_by(day)[name].to_numpy().astype(float) for name in (day, y))
+    def best(x: np.ndarray, values: np.ndarray, grids: np.ndarray) -> np.ndarray:
         try:
-            found = best(x, values)
+            with np.errstate(all="ignore"):
+                return _least_squares(lambda trial: formula(x, *trial.T[:, :, None]), values, grids)
         except (ArithmeticError, ValueError):
-            found = np.full(len(names) + 1, np.nan)
-        figures = [pa.array([figure], pa.float64(), from_pandas=True) for figure in found]
-        return pa.table([*group.select(keys)[:1].columns, pa.array([len(x)], pa.int32()), *figures], schema.names)
+            if len(values) == 1:
+                return np.full((1, len(names) + 1), np.nan)
+            return np.vstack([best(x, *half) for half in zip(np.array_split(values, 2), np.array_split(grids, 2))])
+
+    def fit(groups: pa.RecordBatch) -> pa.RecordBatch:
+        found, alike = np.full((len(groups), len(names) + 1), np.nan), defaultdict(list)
+        for number, points in enumerate(groups["_points"]):
+            x, values = (part.to_numpy(zero_copy_only=False).astype(float) for part in points.values.flatten())
+            with suppress(ArithmeticError, ValueError):
+                first = start(x, values) if callable(start) else start
+                grid = np.array(list(product(*[np.atleast_1d(first[name]) for name in names])), float)
+                alike[x.tobytes(), len(grid)].append((number, values, grid))
+        for (days, tries), members in alike.items():
+            x = np.frombuffer(days).copy()
+            for some in batched(members, max(_POINTS_HELD // max(tries * len(x), 1), 1)):
+                numbers, values, grids = map(np.array, zip(*some))
+                found[numbers] = best(x, values, grids)
+        figures = [pa.array(figure, pa.float64(), from_pandas=True) for figure in found.T]
+        return pa.record_batch([*groups.columns[:-1], groups["_points"].value_lengths(), *figures], schema.names)
 
     doubles = [F.lit(None).cast("double").alias(name) for name in (*names, "sse")]
     schema = df.select(*keys, F.lit(0).alias("n"), *doubles).schema
-    rows = df.where(present(day, y)).repartition(task_count(df.sparkSession), *keys)
-    return rows.groupBy(*keys).applyInArrow(fit, schema)
+    points = F.sort_array(F.collect_list(F.struct(day, y))).alias("_points")
+    series = df.where(present(day, y)).groupBy(*keys).agg(points).where(F.size("_points") > 0)
+    by_days = series.repartitionByRange(task_count(df.sparkSession), F.xxhash64(F.col("_points")[day]), *keys)
+    return by_days.mapInArrow(lambda batches: map(fit, batches), schema)
 
 
 def _best_power(x: np.ndarray, weights: np.ndarray, y: np.ndarray) -> tuple[float, float]:

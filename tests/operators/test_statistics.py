@@ -14,6 +14,7 @@ from millwright.operators.reliability import survival, weibull
 from millwright.operators.reliability.control import control_chart
 from millwright.operators.stats import curves, descriptive, regression, resampling, significance
 from millwright.operators.timeseries import arima, diagnostics, holidays, periods, smoothing
+from millwright.runtime import task_count
 from tests.brute_force import anova_f, arma_errors, with_intercept
 from tests.support import assert_same_rows
 
@@ -294,3 +295,24 @@ def test_a_curve_fit_that_raises_gives_nulls_for_its_group_only(frame):
         lambda days, y: {"level": math.log(y[0]), "rate": 0.5},
     )
     assert_same_rows(fitted, [("grows", 5, math.log(3), math.log(2), 0.0), ("none", 5, None, None, None)], rel=1e-6)
+
+
+def test_curves_are_fitted_in_several_tasks_after_a_shuffle_by_their_key(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.shuffle.partitions": task_count(spark)})
+    points = spark.range(400).selectExpr("id % 80 AS g", "int(id DIV 80) AS day", "id % 80 * (id DIV 80) AS y")
+    rows = points.join(spark.range(80).toDF("g"), "g")
+    fitted = curves.fit_curves(rows, "day", "y", "g", lambda day, slope: slope * day, {"slope": 1})
+    found = fitted.withColumn("task", F.spark_partition_id()).collect()
+    assert {row.g: row.slope for row in found} == approx({g: g for g in range(80)}, abs=1e-6)
+    assert len({row.task for row in found}) > task_count(spark) / 2
+
+
+def test_a_formula_that_raises_spares_the_groups_fitted_along_with_it(spark):
+    def line(day, slope):
+        if (slope < 0).any():
+            raise ValueError("The slope must not be negative.")
+        return slope * day
+
+    rows = spark.range(400).selectExpr("id % 80 AS g", "int(id DIV 80) AS day", "IF(g = 7, -2, 2) * day AS y")
+    fitted = curves.fit_curves(rows, "day", "y", "g", line, {"slope": 1}).select("g", "slope")
+    assert_same_rows(fitted, [(g, None if g == 7 else 2.0) for g in range(80)], rel=1e-6)
