@@ -1,57 +1,39 @@
 """Topic models over all terms. They give rows of ``topic``, ``position``, ``term`` and ``weight``.
 
-The topics are a table of each ``term``'s weights ``q``. In a pass over the corpus they are joined to the texts, each
-text's own mix is fitted in its task and never stored, and the texts' shares of the next weights are summed by term.
+The topics are a table of each ``term``'s weights ``q``. In a pass over the corpus they are sent to the stored blocks
+of texts, each text's own mix is fitted in its task and never stored, and the texts' shares of the next weights are
+summed by term.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Sequence
 from functools import partial
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millwright.columns import desc
 from millwright.functions.hashing import uniform
-from millwright.functions.text import token_counts
-from millwright.functions.vectors import from_matrix, rowwise, to_matrix
-from millwright.ml.text_models import term_matrix
+from millwright.functions.vectors import rowwise
 from millwright.operators.sorting import top_k_per_group
-from millwright.operators.text.weights import tfidf
-from millwright.runtime import limited_steps, loop_pin, pin, task_count
+from millwright.operators.text.term_matrix import TermMatrix
+from millwright.operators.text.weights import TfIdf
+from millwright.runtime import limited_steps, loop_pin, pin
 
 _MAX_STEPS = 500
 _SWEEPS = 20
 
 
-def _random_topics(entries: DataFrame, k: int, seed: int) -> DataFrame:
+def _random_topics(matrix: TermMatrix, k: int, seed: int) -> DataFrame:
     weights = F.array(*[uniform("term", seed=f"{seed} {topic}") for topic in range(k)])
-    return pin(entries.select("term").distinct().withColumn("q", weights))
+    used = matrix.sums(matrix.terms().withColumn("q", F.array(F.lit(1.0))), "term", "term", 1)
+    return pin(used.withColumn("q", weights))
 
 
 def _column_sums(table: DataFrame, expressions: Sequence[str]) -> np.ndarray:
     return np.array(table.selectExpr(*[f"zeroifnull(sum({each}))" for each in expressions]).collect()[0], float)
 
 
-def _corpus_pass(entries: DataFrame, topics: DataFrame, shares: Callable[..., np.ndarray], width: int) -> DataFrame:
-    """Each term's sum of the ``shares`` that follow from the text number, value and topic weights of each entry."""
-
-    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            terms, values, weights = batch[0].flatten().flatten()
-            found = shares(pc.list_parent_indices(batch[0]).to_numpy(), values.to_numpy(), to_matrix(weights).T.copy())
-            coded = terms.dictionary_encode()
-            sums = np.column_stack([np.bincount(coded.indices, share) for share in found])
-            yield pa.record_batch({"term": coded.dictionary, "q": from_matrix(sums)})
-
-    by_text = entries.join(topics, "term").repartition(task_count(entries.sparkSession), "text").groupBy("text")
-    texts = by_text.agg(F.collect_list(F.struct("term", "value", "q"))).drop("text")
-    totals = F.array(*[F.sum(F.col("q")[i]) for i in range(width)]).alias("q")
-    return texts.mapInArrow(summed, "term string, q array<double>").groupBy("term").agg(totals)
-
-
 def _top_terms(topics: DataFrame, divisors: np.ndarray, count: int) -> DataFrame:
     weights = F.array(*[F.round(F.try_divide(F.col("q")[i], F.lit(each)), 12) for i, each in enumerate(divisors)])
     listed = topics.select("term", F.posexplode(weights).alias("topic", "weight")).where("weight > 0")
@@ -80,13 +62,13 @@ def topics_lda(
     df: DataFrame, key: str, tokens: str, k: int, terms: int = 20, passes: int = 10, seed: int = 0
 ) -> DataFrame:
     """Latent Dirichlet allocation by batch variational Bayes. A weight is the term's probability in its topic."""
-    entries = pin(df.select(key, F.inline(token_counts(tokens))).toDF("text", "term", "value"))
-    topics = _random_topics(entries, k, seed).withColumn("q", F.transform("q", lambda weight: weight + 1))
+    matrix = TermMatrix.of_counts(df, key, tokens)
+    topics = _random_topics(matrix, k, seed).withColumn("q", F.transform("q", lambda weight: weight + 1))
     smoothed = [f"q[{topic}] + 1 / {k}" for topic in range(k)]
     pin_topics = loop_pin()
     for _ in range(passes):
         expected = partial(_expected_counts, totals=_column_sums(topics, smoothed))
-        topics = pin_topics(_corpus_pass(entries, topics, expected, k))
+        topics = pin_topics(matrix.sums(topics, "term", "term", k, expected))
     return _top_terms(topics.withColumn("q", F.array(*map(F.expr, smoothed))), _column_sums(topics, smoothed), terms)
 
 
@@ -110,13 +92,13 @@ def topics_nmf(
     df: DataFrame, key: str, tokens: str, k: int, terms: int = 20, tolerance: float = 1e-3, seed: int = 0
 ) -> DataFrame:
     """Non-negative factors of the TF-IDF matrix, by alternating least squares. Each topic has length 1."""
-    entries = term_matrix(tfidf(df, key, tokens), key)
+    matrix = TermMatrix.of_counts(df, key, tokens).weighted(TfIdf.fit(df, tokens))
     pairs = [f"q[{a}] * q[{b}]" for a in range(k) for b in range(k)]
-    topics = _random_topics(entries, k, seed).withColumn("q", F.transform("q", lambda weight: weight**4))
+    topics = _random_topics(matrix, k, seed).withColumn("q", F.transform("q", lambda weight: weight**4))
     gram, explained = _column_sums(topics, pairs).reshape(k, k), 0.0
     pin_sums, pin_topics = loop_pin(), loop_pin()
     for _ in limited_steps(_MAX_STEPS, "The factorization"):
-        sums = pin_sums(_corpus_pass(entries, topics.select("term", "q"), partial(_factor_sums, gram=gram), k + k * k))
+        sums = pin_sums(matrix.sums(topics, "term", "term", k + k * k, partial(_factor_sums, gram=gram)))
         of_mixes = _column_sums(sums, [f"q[{i}]" for i in range(k, k + k * k)]).reshape(k, k)
         refitted = rowwise(lambda rows, by=of_mixes: _nonnegative_fit(by, rows.T).T, "products", "array<double>")
         topics = pin_topics(sums.select("term", F.slice("q", 1, k).alias("products")).withColumn("q", refitted))

@@ -148,16 +148,21 @@ class TermMatrix:
         With ``intercept``, every row of the corpus also holds the empty term, with the value 1.
         """
 
-        def with_factors(blocks: pa.Table, given: pa.Table) -> pa.Table:
-            factors = np.zeros(len(blocks["terms"][0]))
+        def packed(block: pa.Table, given: pa.Table) -> pa.Table:
+            factors = np.zeros(block["size"][0].as_py())
             factors[given["place"].to_numpy()] = given["factor"].to_numpy()
-            return blocks.append_column("factors", [[_to_bytes(factors)]])
+            return block.select(["block"]).append_column("factors", [[_to_bytes(factors)]])
 
         factors = self.vocabulary.join(learned.frequencies.select("term", learned.rarity.alias("factor")), "term")
-        sides = self._beside(self.blocks.drop("factors"), factors, "factor")
-        blocks = bucketed(sides.applyInArrow(with_factors, self.blocks.schema), self.buckets, "block")
+        sides = self._beside(self.blocks.select("block", F.size("terms").alias("size")), factors, "factor")
+        stored = bucketed(sides.applyInArrow(packed, "block long, factors binary"), self.buckets, "block")
+        blocks = self.blocks.drop("factors").join(stored.hint("shuffle_hash"), "block")
         return replace(self, blocks=blocks, intercept=intercept)
 
+    def terms(self) -> DataFrame:
+        """Every ``term`` of the corpus once, and the empty one."""
+        return self.vocabulary.rows.select("term").distinct()
+
     @staticmethod
     def _beside(blocks: DataFrame, routed: DataFrame, column: str):
         sent = routed.select(F.col("block").alias("receiver"), "place", column)

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from millwright.ml.text_models import cluster_texts
+from millwright.ml.topics import topics_lda, topics_nmf
 from millwright.ml.word_questions import odd_one_out
 from millwright.operators.similarity.matrices import times_thin
 from millwright.operators.text.term_matrix import TermMatrix
@@ -66,3 +67,8 @@ def test_the_odd_word_needs_no_vector_shuffled_for_each_use(corpus, shuffled_byt
     words = corpus.select(F.explode("words").alias("word")).distinct()
     vectors = words.withColumn("vector", F.expr("transform(sequence(1, 8), i -> sin(hash(word, i)))"))
     assert len(odd_one_out(vectors, corpus, "id", "words").collect()) == TEXTS and shuffled_bytes() < 3 * ENTRIES
+
+
+@pytest.mark.parametrize("learn", [topics_lda, topics_nmf])
+def test_topic_models_shuffle_no_entries(corpus, shuffled_bytes, learn):
+    assert len(learn(corpus, "id", "words", 2).collect()) == 2 * 20 and shuffled_bytes() < 3 * ENTRIES
