@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millwright.columns import ColumnLike, as_column
+from millwright.functions.conditional import is_true
 from millwright.functions.nested import array_literal
 from millwright.functions.numbers import linear_combination
 from millwright.functions.vectors import to_matrix
@@ -27,15 +28,20 @@ def _margins(x: np.ndarray, stumps: Sequence[dict]) -> np.ndarray:
     return sum(votes, np.zeros(len(x)))
 
 
-def _class_weight_histogram(batch: pa.RecordBatch, thresholds: np.ndarray, stumps: Sequence[dict]) -> np.ndarray:
-    x = to_matrix(batch[0])
-    y = batch[1].to_numpy().astype(int)
+def _class_weight_histogram(x: np.ndarray, y: np.ndarray, thresholds: np.ndarray, stumps: Sequence[dict]) -> np.ndarray:
     weights = np.exp((1 - 2 * y) * _margins(x, stumps))
     return np.array(
         [np.bincount(2 * np.searchsorted(t, v) + y, weights, 2 * len(t) + 2) for t, v in zip(thresholds, x.T)]
     )
 
 
+def _histograms(batch: pa.RecordBatch, thresholds: Sequence[np.ndarray], stumps: Sequence[list[dict]]) -> np.ndarray:
+    """A histogram for each model. The features and the label are followed by a column that marks each one's rows."""
+    x, y = to_matrix(batch[0]), batch[1].to_numpy().astype(int)
+    models = zip((column.to_numpy(zero_copy_only=False) for column in batch.columns[2:]), thresholds, stumps)
+    return np.array([_class_weight_histogram(x[own], y[own], *model) for own, *model in models])
+
+
 class StumpsModel(Transformer):
     """Adds the summed vote of some stumps as ``rawPrediction``, and its sign as ``prediction``."""
 
@@ -74,23 +80,31 @@ class AdaBoost(Estimator):
         self.stages, self.bins = stages, bins
 
     def _fit(self, dataset: DataFrame) -> StumpsModel:
-        rows = dataset.select(vector_to_array("features").alias("x"), "label")
+        return self.fit_subsets(dataset, [F.lit(True)])[0]
+
+    def fit_subsets(self, dataset: DataFrame, subsets: Sequence[Column]) -> list[StumpsModel]:
+        """A model of the rows that meet each condition. All of them share each stage's pass."""
+        flags = {f"in_{i}": is_true(subset) for i, subset in enumerate(subsets)}
+        marked = dataset.withColumns(flags).where(" OR ".join(flags))
+        rows = marked.select(vector_to_array("features").alias("x"), "label", *flags)
         shares = [i / self.bins for i in range(1, self.bins)]
         sketches = [F.percentile_approx(F.col("x")[i], shares) for i in range(len(rows.first().x))]
-        thresholds = np.array(rows.agg(*sketches).first())
-        stumps = []
+        cuts = np.array(concurrently(rows.sparkSession, lambda own: rows.where(own).agg(*sketches).first(), flags))
+        stumps, shape = [[] for _ in flags], (len(flags), len(sketches), self.bins, 2)
         for _ in range(self.stages):
-            histogram = partial(_class_weight_histogram, thresholds=thresholds, stumps=stumps)
-            weights = sum_over_batches(rows, histogram, len(thresholds) * self.bins * 2).reshape(-1, self.bins, 2)
-            below = np.cumsum(weights, 1)[:, :-1] + 0.5
-            above = np.cumsum(weights[:, ::-1], 1)[:, -2::-1] + 0.5
-            loss = np.sqrt(below.prod(2)) + np.sqrt(above.prod(2))
-            best = np.unravel_index(np.round(loss / loss.max(), 12).argmin(), loss.shape)
-            votes = {
-                name: math.log(side[best][1] / side[best][0]) / 2 for name, side in (("below", below), ("above", above))
-            }
-            stumps.append({"feature": int(best[0]), "threshold": thresholds[best], **votes})
-        return StumpsModel(stumps)
+            weights = sum_over_batches(rows, partial(_histograms, thresholds=cuts, stumps=stumps), math.prod(shape))
+            for own, histogram, thresholds in zip(stumps, weights.reshape(shape), cuts):
+                own.append(_best_stump(histogram, thresholds))
+        return [StumpsModel(own) for own in stumps]
+
+
+def _best_stump(weights: np.ndarray, thresholds: np.ndarray) -> dict:
+    below = np.cumsum(weights, 1)[:, :-1] + 0.5
+    above = np.cumsum(weights[:, ::-1], 1)[:, -2::-1] + 0.5
+    loss = np.sqrt(below.prod(2)) + np.sqrt(above.prod(2))
+    best = np.unravel_index(np.round(loss / loss.max(), 12).argmin(), loss.shape)
+    votes = {name: math.log(side[best][1] / side[best][0]) / 2 for name, side in (("below", below), ("above", above))}
+    return {"feature": int(best[0]), "threshold": thresholds[best], **votes}
 
 
 def vote(probabilities: Sequence[ColumnLike], mode: str = "soft", weights: Sequence[float] | None = None) -> Column:

@@ -17,7 +17,7 @@ from millwright.ml.gaussians import Discriminant, feature_moments
 from millwright.operators.sets import union_all
 from millwright.operators.stats.moments import Moments, grouped_moments, table_moments
 from millwright.operators.windows import row_number
-from millwright.runtime import concurrently, local_frame
+from millwright.runtime import cached, concurrently, local_frame
 
 
 def _classes_outside(fold: int, moments: Mapping[tuple, Moments]) -> dict[float, Moments]:
@@ -29,24 +29,42 @@ def _classes_outside(fold: int, moments: Mapping[tuple, Moments]) -> dict[float,
     return classes
 
 
-def out_of_fold(df: DataFrame, models: Mapping[str, Estimator], folds: int) -> DataFrame:
-    """Add, under each model's name, its ``score`` and ``prediction`` after training on the other ``fold``s only.
-
-    All discriminants of all folds come from one pass over the rows, since their moments add up.
-    """
+def _fit_without_each_fold(
+    df: DataFrame, models: Mapping[str, Estimator], folds: int
+) -> dict[tuple[str, int], Transformer]:
     shares_moments = any(isinstance(model, Discriminant) for model in models.values())
     moments = feature_moments(df, ["fold", "label"]) if shares_moments else {}
     ranges = df.groupBy("fold").agg(F.min("label"), F.max("label")).collect()
+    labels = [{label for other, *ends in ranges if other != fold for label in ends} - {None} for fold in range(folds)]
+    varied = [fold for fold in range(folds) if len(labels[fold]) > 1]
 
-    def learn(task: tuple[str, int]) -> Transformer:
-        name, fold = task
+    def learn(name: str, fold: int) -> Transformer:
         if isinstance(models[name], Discriminant) and len(classes := _classes_outside(fold, moments)) > 1:
             return models[name].from_moments(classes)
-        labels = [label for other, *ends in ranges if other != fold for label in ends]
-        return fit_or_constant(models[name], df.where(F.col("fold") != fold), labels)
+        return fit_or_constant(models[name], df.where(F.col("fold") != fold), labels[fold])
+
+    def learn_together(name: str, some: list[int]) -> list[Transformer]:
+        if len(some) > 1:
+            return models[name].fit_subsets(df, [F.col("fold") != fold for fold in some])
+        return [learn(name, fold) for fold in some]
+
+    tasks = []
+    for name, model in models.items():
+        together = varied if hasattr(model, "fit_subsets") else []
+        tasks += [(name, together), *((name, [fold]) for fold in range(folds) if fold not in together)]
+    fitted = concurrently(df.sparkSession, lambda task: learn_together(*task), tasks)
+    return {(name, fold): model for (name, some), own in zip(tasks, fitted) for fold, model in zip(some, own)}
 
-    tasks = list(product(models, range(folds)))
-    fitted = dict(zip(tasks, concurrently(df.sparkSession, learn, tasks)))
+
+def out_of_fold(df: DataFrame, models: Mapping[str, Estimator], folds: int) -> DataFrame:
+    """Add, under each model's name, its ``score`` and ``prediction`` after training on the other ``fold``s only.
+
+    All discriminants of all folds come from one pass over the rows, since their moments add up, and an estimator with
+    ``fit_subsets`` shares its passes among the folds. Every fit reads the rows several times, so they are cached
+    until the last one ends.
+    """
+    with cached(df) as training:
+        fitted = _fit_without_each_fold(training, models, folds)
 
     def held_out(fold: int) -> DataFrame:
         rows = df.where(F.col("fold") == fold)

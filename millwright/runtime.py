@@ -5,6 +5,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
@@ -88,6 +89,18 @@ def loop_pin() -> Callable[[DataFrame], DataFrame]:
     return pin_next
 
 
+@contextmanager
+def cached(df: DataFrame) -> Iterator[DataFrame]:
+    """Keep a frame on the executors for a block of code. A caller's own cache stays."""
+    if df.storageLevel.useMemory or df.storageLevel.useDisk:
+        yield df
+        return
+    try:
+        yield df.persist()
+    finally:
+        df.unpersist()
+
+
 def task_count(spark: SparkSession) -> int:
     """The number of tasks over which to divide work that is heavy in computation rather than in bytes."""
     cores = spark.sparkContext.defaultParallelism
