@@ -16,13 +16,13 @@ from millwright.functions.nested import bind
 from millwright.functions.numbers import snap_to_zero
 from millwright.functions.vectors import array_sum
 from millwright.operators.aggregates import group_aggregate
-from millwright.operators.colocation import Colocated
+from millwright.operators.colocation import bucketed_loop_pin
 from millwright.operators.similarity.matrices import times_thin
 from millwright.operators.sorting import top_k, top_k_per_group
 from millwright.operators.text.counts import word_count
 from millwright.operators.text.term_matrix import TermMatrix
 from millwright.operators.text.weights import TfIdf
-from millwright.runtime import collect_bounded, limited_steps, local_frame, loop_pin, pin
+from millwright.runtime import collect_bounded, limited_steps, local_frame, loop_pin, pin, task_count
 
 MAX_CLASSES = 1_000
 _MAX_STEPS = 500
@@ -40,11 +40,6 @@ def hash_vectorize(tokens: str, size: int = 1 << 18, binary: bool = False) -> Ha
     return HashingTF(inputCol=tokens, outputCol="features", numFeatures=size, binary=binary)
 
 
-def term_matrix(weights: DataFrame, key: str) -> DataFrame:
-    """Long-form TF-IDF weights as a stored sparse matrix of ``text``, ``term`` and ``value``."""
-    return pin(weights.select(key, "term", "weight").toDF("text", "term", "value"))
-
-
 def _each(width: int, expression: str, **figures: np.ndarray) -> Column:
     """An array of a SQL expression for each position ``{i}``, with that position's value of the named figures."""
     values = [{name: f"double('{figure[i]}')" for name, figure in figures.items()} for i in range(width)]
@@ -114,26 +109,27 @@ def class_probabilities(train: DataFrame, df: DataFrame, key: str, tokens: str,
     )
 
 
-def _margin_weights(entries: DataFrame, signs: DataFrame, width: int, c: float, tolerance: float) -> DataFrame:
+def _margin_weights(matrix: TermMatrix, signs: DataFrame, width: int, c: float, tolerance: float) -> DataFrame:
     """The term weights ``q`` of several L2-regularised squared-hinge classifiers, by nonlinear conjugate gradients.
 
     Texts hold their ``sign``, ``margin`` and its ``slope`` along the search direction; terms hold their ``weight``,
     the ``gradient`` and that ``direction``. A step is one product with the matrix each way and a Newton line search.
     Each term's step has the ``scale`` of its own curvature, or else the commonest words would set the pace for all.
-    The matrix is stored by text and by term, so that no step shuffles it.
+    The matrix and the terms are stored in buckets, so that a step shuffles only the two products and their inputs.
     """
     zeros, step = _each(width, "0"), np.zeros(width)
-    by_text, by_term = Colocated.by(entries, "text", "term"), Colocated.by(entries, "term", "text")
-    pin_texts, pin_terms = loop_pin(), loop_pin()
+    pin_texts, pin_terms = loop_pin(), bucketed_loop_pin(task_count(signs.sparkSession), "term")
     texts = pin_texts(signs.withColumns({"margin": zeros, "slope": zeros}))
-    scales = group_aggregate(entries, "term", scale=1 / (1 + 2 * c * F.sum(F.pow("value", 2))))
+    ones = matrix.terms().withColumn("q", _each(1, "1"))
+    squares = matrix.sums(ones, "term", "term", 1, lambda _, values, q: q * values**2)
+    scales = squares.select("term", (1 / (1 + 2 * c * F.col("q")[0])).alias("scale"))
     terms = scales.withColumns(dict.fromkeys(["weight", "gradient", "direction"], zeros))
     first = before = None
     for _ in limited_steps(_MAX_STEPS, "The margin classifier"):
         texts = texts.withColumn("margin", _each(width, "margin[{i}] + {step} * slope[{i}]", step=step)).drop("slope")
         pulls = texts.select("text", _each(width, "sign[{i}] * greatest(1 - sign[{i}] * margin[{i}], 0)").alias("q"))
         terms = pin_terms(
-            times_thin(by_text, pulls, "text", "term", width)
+            matrix.sums(pulls, "text", "term", width)
             .join(terms.withColumnRenamed("gradient", "last"), "term")
             .withColumn("weight", _each(width, "weight[{i}] + {step} * direction[{i}]", step=step))
             .withColumn("gradient", _each(width, f"weight[{{i}}] - {2 * c} * q[{{i}}]"))
@@ -149,7 +145,7 @@ def _margin_weights(entries: DataFrame, signs: DataFrame, width: int, c: float,
         keep, before = np.maximum(size - overlap, 0) / np.maximum(before, 1e-300), size
         turned = _each(width, "{keep} * direction[{i}] - scaled[{i}]", keep=keep)
         terms = terms.withColumn("direction", turned).drop("last", "scaled")
-        slopes = times_thin(by_term, terms.select("term", F.col("direction").alias("q")), "term", "text", width)
+        slopes = matrix.sums(terms.select("term", F.col("direction").alias("q")), "term", "text", width)
         texts = pin_texts(texts.join(slopes.toDF("text", "slope"), "text"))
         (curvature,) = _totals(texts, width, "if(sign[{i}] * margin[{i}] < 1, pow(slope[{i}], 2), 0)")
         length = square - 2 * keep * cross + keep**2 * length
@@ -171,13 +167,12 @@ def classify_multilabel(
     """
     vocabulary = TfIdf.fit(train, tokens)
 
-    def with_intercept(rows: DataFrame) -> DataFrame:
-        weights = vocabulary.transform(rows, key, tokens).select(key, "term", "weight")
-        return weights.union(rows.select(key, F.lit(""), F.lit(1.0))).toDF("text", "term", "value")
+    def with_intercept(rows: DataFrame) -> TermMatrix:
+        return TermMatrix.of_counts(rows, key, tokens).weighted(vocabulary, intercept=True)
 
     signs = train.select(key, F.array(*[2.0 * F.col(label) - 1 for label in labels])).toDF("text", "sign")
-    weights = _margin_weights(pin(with_intercept(train)), signs, len(labels), c, tolerance)
-    margins = times_thin(with_intercept(df), weights, "term", "text", len(labels)).toDF(key, "_margins")
+    weights = _margin_weights(with_intercept(train), signs, len(labels), c, tolerance)
+    margins = with_intercept(df).sums(weights, "term", "text", len(labels)).toDF(key, "_margins")
     named = {f"{label}_margin": F.round(F.zeroifnull(F.get("_margins", i)), 9) for i, label in enumerate(labels)}
     return df.join(margins, key, "left").withColumns(named).select(*df.columns, *named)
 

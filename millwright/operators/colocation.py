@@ -2,23 +2,33 @@
 
 import math
 import uuid
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millwright.functions.hashing import hash_bucket
-from millwright.runtime import collect_bounded, scratch_path, setting, task_count
+from millwright.runtime import collect_bounded, loop_pin, scratch_path, setting, task_count
 
 _PIECE = "_piece"
 
 
 def bucketed(df: DataFrame, buckets: int, *keys: str) -> DataFrame:
     """A ``pin`` in sorted buckets, whose rows need no shuffle to be joined or grouped by their keys."""
+    return _bucketed_at(df, scratch_path(df.sparkSession, "colocated"), buckets, keys)
+
+
+def bucketed_loop_pin(buckets: int, key: str) -> Callable[[DataFrame], DataFrame]:
+    """A ``loop_pin`` for a table that every step joins by its ``key``, so that its rows stay in their buckets."""
+    return loop_pin(lambda df, path: _bucketed_at(df.repartition(buckets, key), path, buckets, [key]))
+
+
+def _bucketed_at(df: DataFrame, path: str, buckets: int, keys: Sequence[str]) -> DataFrame:
     spark = df.sparkSession
     # Only a catalog can tell Spark about buckets. The frame remembers them, so the entry is needed just briefly.
     table = f"millwright_{uuid.uuid4().hex}"
-    df.write.bucketBy(buckets, *keys).sortBy(*keys).saveAsTable(table, "parquet", path=scratch_path(spark, "colocated"))
+    df.write.bucketBy(buckets, *keys).sortBy(*keys).saveAsTable(table, "parquet", path=path)
     rows = spark.table(table)
     spark.sql(f"DROP TABLE {table}")
     return rows

@@ -73,13 +73,13 @@ def _pinned_at(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def loop_pin() -> Callable[[DataFrame], DataFrame]:
+def loop_pin(store: Callable[[DataFrame, str], DataFrame] = _pinned_at) -> Callable[[DataFrame], DataFrame]:
     """A ``pin`` for one variable of a loop, which removes the copy that it made last once the next is complete."""
     made = []
 
     def pin_next(df: DataFrame) -> DataFrame:
         path = scratch_path(df.sparkSession, "step")
-        pinned = _pinned_at(df, path)
+        pinned = store(df, path)
         if made:
             file_system, previous = hadoop_path(df.sparkSession, made.pop())
             file_system.delete(previous, True)

@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from millwright.ml.text_models import cluster_texts
+from millwright.ml.text_models import classify_multilabel, cluster_texts
 from millwright.ml.topics import topics_lda, topics_nmf
 from millwright.ml.word_questions import odd_one_out
 from millwright.operators.similarity.matrices import times_thin
@@ -69,6 +69,12 @@ def test_the_odd_word_needs_no_vector_shuffled_for_each_use(corpus, shuffled_byt
     assert len(odd_one_out(vectors, corpus, "id", "words").collect()) == TEXTS and shuffled_bytes() < 3 * ENTRIES
 
 
+def test_margin_classifiers_shuffle_no_entries(corpus, shuffled_bytes):
+    tagged = classify_multilabel(corpus, corpus, "id", "words", ["flag"]).select("flag", "flag_margin").collect()
+    assert len(tagged) == TEXTS and all((margin > 0) == flag for flag, margin in tagged)
+    assert shuffled_bytes() < 3 * ENTRIES
+
+
 @pytest.mark.parametrize("learn", [topics_lda, topics_nmf])
 def test_topic_models_shuffle_no_entries(corpus, shuffled_bytes, learn):
     assert len(learn(corpus, "id", "words", 2).collect()) == 2 * 20 and shuffled_bytes() < 3 * ENTRIES
