knn_vote: search unprunable vectors in square, screened tiles

Symptom: From 10,256 to 51,282 vectors, CPU rose from 8.5 to 55.6 s (power 1.15) and shuffle from 45 to 453 MB (power 1.42).
Evidence: The search beyond a query's own cell read 331 MB and took 34 of 65 task seconds. Almost no cell was ruled out, so each query was copied per cell and every distance was ranked in full.
Fix: When it takes fewer copies, queries meet all candidates in square tiles. In a tile, one single-precision product with a rounding margin drops candidates beyond the radius; distances are computed as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 707 -> 606 s, shuffle 2.01 -> 1.28 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.55 GB, longest task 4 -> 9 s, peak JVM execution memory of a task 102 -> 103 MB; at 6 GB of input CPU 15548 -> 4771 s, shuffle 49.14 -> 8.64 GB, spill 0.00 -> 0.00 GB, read 3.29 -> 3.29 GB, longest task 113 -> 83 s, peak JVM execution memory of a task 411 -> 252 MB; with hot keys, at 1 GB of input CPU 343 -> 407 s, shuffle 0.56 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -6,6 +6,7 @@ saves depends on the data: nearly everything in a few dimensions, little for uns
 all comparisons are matrix products on tiles of bounded size. Where nothing is ruled out, their number is quadratic.
 
 Vectors that go to the same cells travel together as one packed matrix, in single precision if that loses nothing.
+Where queries would visit most cells, they meet all candidates in square tiles instead, which takes far fewer copies.
 """
 
 import math
@@ -30,6 +31,8 @@ _MIN_TILE_ROWS = 4_096
 _TILE_VALUES = 1 << 22
 _DISTANCES_AT_ONCE = 2_000_000
 _PACKED_ROWS = 256
+_SCREENED_ROWS = 32
+_NO_CELL = -1
 _SLACK = 1e-9
 
 
@@ -56,7 +59,10 @@ def nearest_pivot(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
 
 
 def _packed(rows: DataFrame) -> DataFrame:
-    """Runs of rows with equal ``cells`` as one row each: their ``size``, ``ids``, ``radii`` and ``matrix`` of bytes."""
+    """Runs of rows with equal ``cells`` as one row each: their ``size``, ``ids``, ``radii`` and ``matrix`` of bytes.
+
+    ``searched`` lists the cell that each of them has been through already.
+    """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
@@ -68,13 +74,16 @@ def _packed(rows: DataFrame) -> DataFrame:
             with np.errstate(over="ignore"):
                 narrow = matrix.astype(np.float32)
             parts = np.split(narrow if np.array_equal(narrow, matrix) else matrix, starts[1:])
-            ids, radii = (pa.ListArray.from_arrays(bounds, batch[name]) for name in ("id", "radius"))
-            columns = [batch["cells"].take(starts), np.diff(bounds), ids, radii, [part.tobytes() for part in parts]]
-            yield pa.record_batch(columns, ["cells", "size", "ids", "radii", "matrix"])
+            lists = [pa.ListArray.from_arrays(bounds, batch[name]) for name in ("id", "radius", "searched")]
+            columns = [batch["cells"].take(starts), np.diff(bounds), *lists, [part.tobytes() for part in parts]]
+            yield pa.record_batch(columns, ["cells", "size", "ids", "radii", "searched", "matrix"])
 
     id_type = rows.schema["id"].dataType.simpleString()
-    schema = f"cells array<long>, size int, ids array<{id_type}>, radii array<double>, matrix binary"
-    return rows.select("cells", "id", "radius", "vector").sortWithinPartitions("cells", "id").mapInArrow(pack, schema)
+    lists = f"ids array<{id_type}>, radii array<double>, searched array<int>"
+    needed = rows.select("cells", "id", "radius", F.col("searched").cast("int"), "vector")
+    return needed.sortWithinPartitions("cells", "id").mapInArrow(
+        pack, f"cells array<long>, size int, {lists}, matrix binary"
+    )
 
 
 def _unpacked(tile: pa.Table, width: int) -> tuple[pa.Array, np.ndarray]:
@@ -86,21 +95,52 @@ def _unpacked(tile: pa.Table, width: int) -> tuple[pa.Array, np.ndarray]:
     return tile["ids"].combine_chunks().flatten(), np.vstack(parts, dtype=np.float64)
 
 
+def _shortlists(asking: np.ndarray, radius: np.ndarray, offered: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Runs of queries, each with the candidates that may lie within the radius of one of them, as row numbers.
+
+    ``|a - b| <= r`` means ``2 a.b - |b|^2 >= |a|^2 - r^2``, which takes one product and one comparison per pair. Both
+    sides are loosened by more than rounding can move them, so single precision loses no candidate.
+    """
+    if np.isinf(radius).all():
+        yield from ((run, np.arange(len(offered))) for run in _slices(len(asking), len(offered)))
+        return
+    centre = offered[0]
+    a_squared, b_squared = (np.square(side - centre).sum(1) for side in (asking, offered))
+    precision = np.finfo(np.float32 if max(a_squared.max(), b_squared.max()) < 1e30 else np.float64)
+    margin = 4 * (len(centre) + 4) * float(precision.eps)
+    least = (1 - margin) * a_squared - (1 + margin) * np.square(radius) - len(centre) * float(precision.tiny)
+    least = np.maximum(least, precision.min).astype(precision.dtype)
+    right = np.hstack([offered - centre, (margin - 1) * b_squared[:, None]], dtype=precision.dtype)
+    for run in _slices(len(asking), len(offered)):
+        left = np.hstack([2 * (asking[run] - centre), np.ones((len(run), 1))], dtype=precision.dtype)
+        within = left @ right.T >= least[run, None]
+        for start in range(0, len(run), _SCREENED_ROWS):
+            few = slice(start, start + _SCREENED_ROWS)
+            if len(near := np.flatnonzero(within[few].any(0))):
+                yield run[few], near
+
+
 def _search_tile(queries: pa.Table, candidates: pa.Table, width: int, k: int) -> pa.Table:
     """The ``k`` nearest candidates of each query that are within its radius, and any that tie with them.
 
-    A matrix product picks them with a margin for rounding, and their distances are then computed directly.
+    A matrix product picks them from a shortlist with a margin for rounding, and their distances are then computed
+    directly. The cell that a query has ``searched`` is passed over.
     """
     (asking_ids, asking), (offered_ids, offered) = _unpacked(queries, width), _unpacked(candidates, width)
-    radius = queries["radii"].combine_chunks().flatten().to_numpy()
-    rounding = 1e-13 * np.square(offered - offered[0]).sum(1).max()
-    last = min(k, len(offered)) - 1
-    found = []
-    for run in _slices(len(asking), len(offered)):
-        rough = squared_distances(asking[run], offered)
+    radius, searched = (queries[name].combine_chunks().flatten().to_numpy() for name in ("radii", "searched"))
+    cell = np.repeat(candidates["cell"].to_numpy(), candidates["size"].to_numpy())
+    found = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
+    for run, near in _shortlists(asking, radius, offered):
+        listed = offered if len(near) == len(offered) else offered[near]
+        rounding = 1e-13 * np.square(listed - listed[0]).sum(1).max()
+        rough = squared_distances(asking[run], listed)
+        elsewhere = searched[run, None] != cell[near]
+        rough[~elsewhere] = np.inf
+        last = min(k, len(near)) - 1
         limit = np.minimum(np.partition(rough, last, axis=1)[:, last], np.square(radius[run]))
-        i, j = np.nonzero(rough <= (limit + _SLACK * limit + rounding)[:, None])
-        found.append((run[i], j, np.sqrt(np.square(asking[run[i]] - offered[j]).sum(1))))
+        chosen = elsewhere & (rough <= (limit + _SLACK * limit + rounding)[:, None])
+        i, j = np.divmod(np.flatnonzero(chosen), len(near))
+        found.append((run[i], near[j], np.sqrt(np.square(asking[run[i]] - listed[j]).sum(1))))
     i, j, distance = map(np.concatenate, zip(*found))
     return pa.table({"id": asking_ids.take(i), "neighbor": offered_ids.take(j), "distance": distance})
 
@@ -145,25 +185,40 @@ def nearest_neighbors(
         cell_rows = setting(queries.sparkSession, "neighborCellRows", max(512, width * math.isqrt(count) // 4))
         pivots = sample_vectors(eligible, "vector", min(math.ceil(count / cell_rows), MAX_PIVOTS))
         home = rowwise(lambda rows: nearest_pivot(rows, pivots), "vector", "long")
-        anywhere_at_home = {"cells": F.array("cell"), "radius": F.lit(math.inf)}
+        anywhere_at_home = {"cells": F.array("cell"), "radius": F.lit(math.inf), "searched": F.lit(_NO_CELL)}
         placed = pin(_packed(eligible.withColumn("cell", home).withColumns(anywhere_at_home)))
         asking = pin(standard(queries).withColumn("cell", home))
         # Each side is shuffled once per tile of the other, so tiles are as large as memory and busy cores allow.
-        largest = max(_TILE_VALUES // max(width, 64), _MIN_TILE_ROWS)
-        tile_rows = min(max(asking.count() // task_count(queries.sparkSession), _MIN_TILE_ROWS), largest), largest
+        tasks, largest = task_count(queries.sparkSession), max(_TILE_VALUES // max(width, 64), _MIN_TILE_ROWS)
+        tile_rows = min(max(asking.count() // tasks, _MIN_TILE_ROWS), largest), largest
         search_tile = partial(_search_tile, width=width, k=wanted)
 
         def search(visits: DataFrame) -> DataFrame:
             sides = (side.withColumn("cell", F.explode("cells")).drop("cells") for side in (visits, placed))
             return cogroup_in_tiles(*sides, "cell", tile_rows, search_tile, schema, "size")
 
+        def search_away(routed: DataFrame) -> DataFrame:
+            totals = F.sum("size"), F.sum(F.col("size") * F.size("cells"))
+            travellers, visits = routed.agg(*map(F.zeroifnull, totals)).first()
+            shards = math.ceil(math.sqrt(tasks))
+            square = tuple(min(max(math.ceil(rows / shards), _MIN_TILE_ROWS), largest) for rows in (travellers, count))
+            copies_by_cell = visits * (1 + count / len(pivots) / tile_rows[0])
+            copies_by_square = travellers * math.ceil(count / square[1]) + count * math.ceil(travellers / square[0])
+            # Square tiles rule nothing out, so they must also not come to more than twice the comparisons.
+            if copies_by_square >= copies_by_cell or 2 * visits < travellers * len(pivots):
+                return search(routed)
+            sides = routed, placed.withColumn("cell", F.explode("cells"))
+            together = (side.drop("cells").withColumn("space", F.lit(0)) for side in sides)
+            return cogroup_in_tiles(*together, "space", square, search_tile, schema, "size")
+
         found = search(_packed(asking.withColumns(anywhere_at_home)))
         if len(pivots) > 1:
             at_home = pin(top_k_per_group(found, "id", ["distance", "neighbor"], wanted))
             radii = at_home.where(F.col("position") == wanted).select("id", F.col("distance").alias("radius"))
             bounded = asking.join(radii, "id", "left").fillna(math.inf, ["radius"])
-            routed = pin(_packed(bounded.withColumn("cells", _cells_within_reach(pivots))).where("size(cells) > 0"))
-            found = at_home.drop("position").unionByName(search(routed))
+            routes = {"cells": _cells_within_reach(pivots), "searched": F.col("cell")}
+            routed = pin(_packed(bounded.withColumns(routes)).where("size(cells) > 0"))
+            found = at_home.drop("position").unionByName(search_away(routed))
     others = found.where("id <> neighbor") if exclude_self else found
     return top_k_per_group(others, "id", ["distance", "neighbor"], k).withColumnRenamed("id", key)
 

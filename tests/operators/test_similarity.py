@@ -12,7 +12,7 @@ from millwright.ml.clustering import hierarchical_clusters
 from millwright.ml.dbscan import dbscan
 from millwright.ml.mean_shift import group_compactness, mean_shift
 from millwright.operators.pairs import co_occurring, product_sums
-from millwright.operators.similarity import matrices
+from millwright.operators.similarity import matrices, neighbors
 from millwright.operators.similarity.graphs import connected_components
 from millwright.operators.similarity.members import similar_members
 from millwright.operators.similarity.neighbors import nearest_neighbors, vector_similarity
@@ -77,6 +77,57 @@ def test_nearest_neighbors_are_exact_with_ties_and_a_hot_point(frame, settings,
     assert_same_rows(nearest_neighbors(rows, rows, "id", "v", 4), expected)
 
 
+def _copies_shuffled(found) -> int:
+    """The most packed rows that a frame's finished plan put through one shuffle."""
+    found.collect()
+    written, steps = [0], [found._jdf.queryExecution().executedPlan()]
+    while steps:
+        step = steps.pop()
+        name = step.nodeName()
+        if name == "Exchange" and "matrix" in step.schema().fieldNames():
+            written.append(step.metrics().apply("shuffleRecordsWritten").value())
+        if name == "AdaptiveSparkPlan" or name.endswith("QueryStage"):
+            steps.append(step.executedPlan() if name == "AdaptiveSparkPlan" else step.plan())
+        steps += [step.children().apply(i) for i in range(step.children().size())]
+    return max(written)
+
+
+def test_queries_that_can_rule_nothing_out_are_not_copied_for_every_cell(frame, settings):
+    settings({"spark.millwright.neighborCellRows": 30})
+    points = np.random.default_rng(2).normal(size=(600, 64))
+    rows = frame("id long, v array<double>", enumerate(points.tolist())).coalesce(1)
+    found = nearest_neighbors(rows, rows, "id", "v", 3)
+    assert 0 < _copies_shuffled(found) < 100
+    gaps = distances(points, points) + np.diag([np.inf] * len(points))
+    expected = [(i, j, row[j], n) for i, row in enumerate(gaps) for n, j in enumerate(row.argsort()[:3], start=1)]
+    assert_same_rows(found, expected)
+
+
+def test_square_tiles_find_each_pair_once_with_repeated_and_null_ids(frame, settings, monkeypatch):
+    settings({"spark.millwright.neighborCellRows": 10})
+    monkeypatch.setattr(neighbors, "_MIN_TILE_ROWS", 64)
+    points = np.random.default_rng(4).normal(size=(200, 32))
+    ids = [*range(198), 7, None]
+    points[198] = points[7]
+    rows = frame("id long, v array<double>", zip(ids, points.tolist()))
+    pairs = [(a, gap, b) for a, row in zip(ids, distances(points, points[:-1])) for b, gap in zip(ids, row)]
+    nearest = {own: sorted((gap, b) for a, gap, b in pairs if a == own)[:4] for own in set(ids)}
+    expected = [(a, b, gap, n) for a, best in nearest.items() for n, (gap, b) in enumerate(best, start=1)]
+    assert_same_rows(nearest_neighbors(rows, rows.where("id >= 0"), "id", "v", 4, exclude_self=False), expected)
+
+
+@pytest.mark.parametrize("scale, offset", [(1, 0), (1e-25, 0), (1e25, 0), (1e-4, 1e4)])
+def test_shortlists_keep_candidates_right_on_the_radius_at_any_scale(scale, offset):
+    points = np.random.default_rng(6).normal(size=(3_064, 24)) * scale + offset
+    asking, offered = points[:64], np.vstack([np.zeros(24), points[64:]])
+    gaps = distances(asking, offered)
+    kept = np.zeros(gaps.shape, bool)
+    for run, near in neighbors._shortlists(asking, gaps.min(1), offered):
+        kept[np.ix_(run, near)] = True
+    assert kept[np.arange(64), gaps.argmin(1)].all()
+    assert scale != 1 or kept.mean() < 0.02
+
+
 def test_cosine_similarity_ignores_length_and_zero_vectors(frame):
     rows = frame(
         "id string, v array<double>", [("a", [1.0, 0.0]), ("b", [30.0, 40.0]), ("c", [0.0, 2.0]), ("z", [0.0, 0.0])]
