@@ -44,8 +44,9 @@ def _arrivals(
 
 
 def _kept_current(results: JobOutput, name: str, figures: DataFrame, keys: Names, buckets: KeyBuckets) -> DataFrame:
+    """The stored table of ``figures``, which must be grouped by ``keys``."""
     table = BucketedTable(results.spark, results.path(name), keys, buckets)
-    return store_updates(figures, table, results.path("checkpoint"))
+    return store_updates(figures, table, results.path("checkpoint"), unique_keys=True)
 
 
 def _new_readings(results: JobOutput, data_dir: str, source: str | None) -> DataFrame:

@@ -8,7 +8,7 @@ moves that a stop cut short. The table itself is an ordinary folder with no log
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -71,18 +71,27 @@ class BucketedTable:
         """All rows, without the partition column."""
         return self._rows_of(self._partitions(self.path), schema)
 
-    def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame] | None = None) -> None:
+    def merge(
+        self,
+        changes: DataFrame,
+        combine: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
+        unique_keys: bool = False,
+    ) -> None:
         """Store the ``combine`` of the touched partitions' rows and the changes, which are computed once.
 
         By default a change sets its columns in the row with its key and leaves the others, so merging it again has no
-        further effect. Two changes for one key are then refused, as in SQL MERGE.
+        further effect. Two changes for one key are then refused, as in SQL MERGE. Where there cannot be two, as after
+        grouping by the keys, ``unique_keys`` saves the scan and the shuffles that look for them.
 
         Values take their stored column's type. A new column is null in earlier rows, and plain readers see it with
         ``mergeSchema``. A ``combine`` that loses a stored column is refused.
         """
         bucket, name = self.buckets.column(), self.buckets.name
+        seen = Observation() if unique_keys else None
+        if seen:
+            changes = changes.observe(seen, F.collect_set(bucket).alias(name))
         changes, partitions = self._pin_changes(changes), self._partitions(self.path)
-        if not (touched := self._touched_by(changes, once_per_key=combine is None)):
+        if not (touched := self._touched_by(changes, seen, once_per_key=combine is None)):
             return
         rewritten = sorted(touched.intersection(partitions))
         schema = self._schema_of(rewritten or partitions[:1])
@@ -131,8 +140,11 @@ class BucketedTable:
         partitions = self._partitions(self.path)
         return self._rows_of(partitions, self._schema_of(partitions)) if partitions else None
 
-    def _touched_by(self, changes: DataFrame, once_per_key: bool) -> set[str]:
+    def _touched_by(self, changes: DataFrame, seen: Observation | None, once_per_key: bool) -> set[str]:
+        """The partitions that the changes fall in: those ``seen`` while they were pinned, or else found by a scan."""
         name = self.buckets.name
+        if seen:
+            return {f"{name}={bucket}" for bucket in seen.get[name]}
         counts = changes.groupBy(self.buckets.column().alias(name), *(self.keys if once_per_key else ()))
         most = dict(counts.agg(F.count("*").alias("_rows")).groupBy(name).max("_rows").collect())
         if once_per_key and any(rows > 1 for rows in most.values()):

@@ -40,7 +40,11 @@ def store_rows(stream: DataFrame, path: str, checkpoint: str) -> DataFrame:
     return read_or_empty(stream.sparkSession, path, stream.schema)
 
 
-def store_updates(results: DataFrame, table: BucketedTable, checkpoint: str) -> DataFrame:
-    """Drain a streaming aggregation, merging the rows that each batch changed into a table, and return the table."""
-    drain(results.writeStream.outputMode("update").foreachBatch(lambda changed, _: table.merge(changed)), checkpoint)
+def store_updates(results: DataFrame, table: BucketedTable, checkpoint: str, unique_keys: bool = False) -> DataFrame:
+    """Drain a streaming aggregation, merging the rows that each batch changed into a table, and return the table.
+
+    An aggregation that groups by the table's keys has ``unique_keys``, so its batches need no search for repeats.
+    """
+    updates = results.writeStream.outputMode("update")
+    drain(updates.foreachBatch(lambda changed, _: table.merge(changed, unique_keys=unique_keys)), checkpoint)
     return table.read(results.schema)

@@ -205,6 +205,12 @@ def test_feed_terms_count_each_text_once_across_a_stop(resume):
     )
 
 
+def test_feed_terms_outlast_batches_that_change_no_count(resume):
+    unusable, message = [(1, NOON, None), line(2, None)], [line(3, "quorvane")]
+    counts = resume(streams.stream_feed_term_counts, "feed_lines", unusable, message, message)
+    assert_same_rows(counts, [("quorvane", 1)])
+
+
 def _batch_model(reviews: list[tuple[float, str]]) -> list[tuple]:
     labelled = [("positive" if score > 3 else "negative", text) for score, text in reviews if score is not None]
     sizes = Counter(label for label, _ in labelled)

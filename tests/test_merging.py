@@ -29,6 +29,22 @@ def test_only_touched_partitions_are_rewritten(spark, frame, reopened, tmp_path)
     assert_same_rows(duckdb.sql(f"SELECT id, version FROM '{tmp_path}/table/*/*.parquet'"), dict(OLD + changes).items())
 
 
+def test_unique_keys_give_the_same_table_in_fewer_jobs(spark, frame, tmp_path):
+    changes, jobs = [(None, "new"), (-25, None), (80, "new"), (35, "new")], {}
+    for unique_keys in (False, True):
+        table = BucketedTable(spark, f"{tmp_path}/{unique_keys}", "id", KeyBuckets("id", 10, count=8))
+        table.merge(frame(ROWS, OLD))
+        before = set(tmp_path.glob(f"{unique_keys}/*/*.parquet"))
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", table.path)
+        for rows in (changes, []):
+            table.merge(frame(ROWS, rows), unique_keys=unique_keys)
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        assert_same_rows(table.read(ROWS), dict(OLD + changes).items())
+        assert sorted(file.parent.name[-1] for file in before if file.exists()) == ["1", "2"]
+        jobs[unique_keys] = len(spark.sparkContext.statusTracker().getJobIdsForGroup(table.path))
+    assert jobs[True] <= jobs[False] - 3
+
+
 def test_a_run_keeps_what_earlier_runs_wrote_but_not_its_own_steps(frame, reopened, tmp_path):
     reopened().merge(frame(ROWS, [(1, "earlier run")]))
     table = reopened()
